@@ -1,0 +1,33 @@
+"""The queries that can be run by name on a data folder."""
+
+import inspect
+from collections.abc import Callable
+from dataclasses import dataclass
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SUBJECTS = ("plans.clicks", "plans.assets", "plans.readings", "plans.series", "streaming")
+
+
+@dataclass(frozen=True)
+class Query:
+    """A job of `(spark, data_dir)` and, where SQL can state its result, that SQL."""
+
+    run: Callable[[SparkSession, str], DataFrame]
+    sql: str | None
+
+    @property
+    def purpose(self) -> str:
+        return inspect.getdoc(self.run).splitlines()[0]
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of the `queries` modules, each with the constant of its name in `sql`."""
+    found = {}
+    for subject in _SUBJECTS:
+        queries, sql = (import_module(f"tallyflow.{subject}.{module}") for module in ("queries", "sql"))
+        for name, function in inspect.getmembers(queries, inspect.isfunction):
+            if function.__module__ == queries.__name__ and not name.startswith("_"):
+                found[name] = Query(function, getattr(sql, name.upper(), None))
+    return found
