@@ -1,0 +1,152 @@
+"""The command line. A TABLE is a Parquet path if it contains a slash, and else a name in Spark's catalog."""
+
+import json
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import datetime
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyflow.catalog import all_queries
+from tallyflow.functions.times import parse_duration
+from tallyflow.operators.calculations import Calculation, calculation_from_config
+from tallyflow.plans.assets.points import join_wells
+from tallyflow.plans.clicks.store import open_click_store, publish_clicks, register_clicks
+from tallyflow.plans.series.load import SeriesLoader
+from tallyflow.plans.series.settings import LoadSettings
+from tallyflow.plans.series.target import BY_MONTH
+from tallyflow.session import build_session
+from tallyflow.sources.datasets import SCHEMAS, register_tables
+from tallyflow.sources.feeds import read_feed
+from tallyflow.sources.indexes import Index, JsonFolder, SearchIndex
+from tallyflow.sources.tables import Table, TimePartitioning
+from tallyflow.sources.topics import KafkaTopic, TextFolder
+from tallyflow.streaming.ingest import ReportRefresh, ingest_clicks, open_quarantine, publish_report
+from tallyflow.streaming.runner import StreamOptions
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Parse the arguments and run one command."""
+    args = _parser().parse_args(argv)
+    args.command(args)
+
+
+def _list(_: Namespace) -> None:
+    """List the queries."""
+    for name, query in all_queries().items():
+        print(f"{name:<30}{query.purpose}")
+
+
+def _run(args: Namespace) -> None:
+    """Run a query on a data folder."""
+    _deliver(all_queries()[args.query].run(build_session(), args.data), args.output)
+
+
+def _sql(args: Namespace) -> None:
+    """Run Spark SQL on the tables of a data folder; the view `clicks` is the flattened click store."""
+    spark = build_session()
+    if "click_store" in register_tables(spark, args.data):
+        register_clicks(spark.table("click_store"))
+    _deliver(spark.sql(args.statement), args.output)
+
+
+def _load(args: Namespace) -> None:
+    """Load the meter series: replace it, add one horizon, or add as many as it takes to reach --until."""
+    given = {field.name: getattr(args, field.name) for field in fields(LoadSettings)}
+    settings = LoadSettings(**{name: value for name, value in given.items() if value is not None})
+    spark = build_session()
+    meters, wells, history = (_source(spark, name) for name in (args.meters, args.wells, args.history))
+    target, audit = _table(spark, args.target, BY_MONTH), _table(spark, args.audit)
+    loader = SeriesLoader(join_wells(meters, wells), history, target, audit, settings)
+    {"refresh": loader.refresh, "append": loader.append, "catch-up": loader.catch_up}[args.mode]()
+
+
+def _ingest(args: Namespace) -> None:
+    """Ingest click messages into the store and, given an index, keep the report published."""
+    spark = build_session()
+    if args.brokers:
+        messages = KafkaTopic(args.brokers, args.topic).subscribe(spark)
+    else:
+        messages = read_feed(spark, args.topic, SCHEMAS["click_lines"])
+    store, quarantine = open_click_store(spark, args.store), open_quarantine(spark, args.quarantine)
+    refresh = ReportRefresh(_index(args), args.refresh_every) if args.index else None
+    options = StreamOptions(args.checkpoint, args.interval)
+    ingest_clicks(messages, store, quarantine, options, refresh).awaitTermination()
+
+
+def _report(args: Namespace) -> None:
+    """Publish the page and country report of the store."""
+    publish_report(open_click_store(build_session(), args.store), _index(args))
+
+
+def _publish(args: Namespace) -> None:
+    """Send the clicks of the store to a topic."""
+    topic = KafkaTopic(args.brokers, args.topic) if args.brokers else TextFolder(args.topic)
+    publish_clicks(open_click_store(build_session(), args.store).read(), topic, args.set_aside)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=60)
+
+
+def _source(spark: SparkSession, name: str) -> DataFrame:
+    return spark.read.parquet(name) if "/" in name else spark.table(name)
+
+
+def _table(spark: SparkSession, name: str, partitioning: TimePartitioning | None = None) -> Table:
+    return Table.at(spark, name, partitioning) if "/" in name else Table(spark, name, partitioning)
+
+
+def _index(args: Namespace) -> Index:
+    return SearchIndex(args.search_nodes, args.index) if args.search_nodes else JsonFolder(args.index)
+
+
+def _calculations(path: str) -> list[Calculation]:
+    return [calculation_from_config(entry) for entry in json.loads(Path(path).read_text())]
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tallyflow", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable[[Namespace], None], **required: str) -> ArgumentParser:
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        options.set_defaults(command=run)
+        for option, kind in required.items():
+            options.add_argument(f"--{option.replace('_', '-')}", required=True, metavar=kind)
+        return options
+
+    command("list", _list)
+    run, sql = command("run", _run, data="FOLDER"), command("sql", _sql, data="FOLDER")
+    run.add_argument("query", choices=all_queries(), metavar="QUERY")
+    sql.add_argument("statement")
+    for options in (run, sql):
+        options.add_argument("--output", metavar="FOLDER", help="write the whole result here instead of showing some")
+
+    load = command("load", _load, meters="TABLE", wells="TABLE", history="TABLE", target="TABLE", audit="TABLE")
+    load.add_argument("mode", choices=["refresh", "append", "catch-up"])
+    load.add_argument("--origin", type=datetime.fromisoformat, help="the first slot of the series")
+    load.add_argument("--until", type=datetime.fromisoformat, help="write no slot after this time")
+    load.add_argument("--horizon", type=parse_duration, help="how far one load advances, such as '30 days'")
+    load.add_argument("--step", type=parse_duration, help="the length of a slot, such as '15 minutes'")
+    load.add_argument("--ceiling", type=float, help="drop buckets whose mean is not below this")
+    load.add_argument("--calculations", type=_calculations, metavar="FILE", help="a JSON list of calculated columns")
+    load.add_argument("--cold-start", action="store_true", help="do not continue from stored rows")
+    load.add_argument("--partial-slots", dest="whole_slots", action="store_false", help="read times in (start, end]")
+
+    ingest = command("ingest", _ingest, topic="TOPIC", store="FOLDER", quarantine="FOLDER", checkpoint="FOLDER")
+    ingest.add_argument("--interval", type=parse_duration, help="keep running, with a batch this often")
+    ingest.add_argument("--index")
+    ingest.add_argument("--refresh-every", type=int, default=1, metavar="BATCHES")
+    report = command("report", _report, store="FOLDER", index="INDEX")
+    publish = command("publish", _publish, store="FOLDER", topic="TOPIC", set_aside="FOLDER")
+    for options in (ingest, publish):
+        options.add_argument("--brokers", help="Kafka brokers; without them, TOPIC is a folder")
+    for options in (ingest, report):
+        options.add_argument("--search-nodes", help="Elasticsearch nodes; without them, INDEX is a folder")
+    return parser

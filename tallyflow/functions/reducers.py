@@ -1,7 +1,7 @@
 """Named statistics of a rolling frame.
 
-A reducer is handed `over`, which evaluates a built-in aggregate on the frame. Spark computes each aggregate
-anew for every row's frame, so reducers are built from few of them, which they can share.
+A reducer is handed `over`, which evaluates a built-in aggregate on the frame. Reducers are built from few
+such aggregates, so that several of them on one frame share the work.
 """
 
 from collections.abc import Callable
@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Aggregate = Callable[[Column], Column]
+Aggregate = Callable[[str], Column]
 Over = Callable[[Aggregate], Column]
 
 
@@ -18,16 +18,26 @@ def _median(over: Over) -> Column:
     return (F.get(values, F.shiftright(count - 1, 1)) + F.get(values, F.shiftright(count, 1))) / 2
 
 
+def _sum_of_z_powers(over: Over, power: int) -> Column:
+    """The sum of the standardised values to a power.
+
+    Spark's own `skewness` and `kurtosis` are many times slower than this when they run over a sliding frame.
+    """
+    mean = over(F.sum) / over(F.count)
+    total = F.aggregate(over(F.collect_list), F.lit(0.0), lambda so_far, value: so_far + (value - mean) ** power)
+    return total / over(F.var_samp) ** (power / 2)
+
+
 def _sample_skewness(over: Over) -> Column:
-    n = over(F.count)
-    corrected = over(F.skewness) * F.sqrt(n * (n - 1)) / (n - 2)
-    return F.when(n >= 3, F.when(over(F.var_samp) == 0, 0.0).otherwise(corrected))
+    n = over(F.count).cast("double")
+    skewness = n / ((n - 1) * (n - 2)) * _sum_of_z_powers(over, 3)
+    return F.when(n >= 3, F.when(over(F.var_samp) == 0, 0.0).otherwise(skewness))
 
 
 def _sample_excess_kurtosis(over: Over) -> Column:
-    n = over(F.count)
-    corrected = ((n + 1) * over(F.kurtosis) + 6) * (n - 1) / ((n - 2) * (n - 3))
-    return F.when(n >= 4, F.when(over(F.var_samp) == 0, 0.0).otherwise(corrected))
+    n = over(F.count).cast("double")
+    kurtosis = (n * (n + 1) / (n - 1) * _sum_of_z_powers(over, 4) - 3 * (n - 1) ** 2) / ((n - 2) * (n - 3))
+    return F.when(n >= 4, F.when(over(F.var_samp) == 0, 0.0).otherwise(kurtosis))
 
 
 REDUCERS: dict[str, Callable[[Over], Column]] = {

@@ -64,6 +64,11 @@ def steps_between(start: ColumnOrName, end: ColumnOrName, step: timedelta) -> Co
     return F.call_function("div", as_column(end) - as_column(start), F.lit(step))
 
 
+def epoch_micros(time: ColumnOrName) -> Column:
+    """Microseconds since 1970 began."""
+    return steps_between(time_literal(EPOCH), time, MICROSECOND)
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Fractional seconds from `start` to `end`."""
     return steps_between(start, end, MICROSECOND) / 1e6
@@ -79,6 +84,11 @@ def slot_start(time: ColumnOrName, step: timedelta) -> Column:
     return F.window(time, interval_text(step))["start"]
 
 
+def is_slot_start(time: ColumnOrName, step: timedelta) -> Column:
+    """Whether `time` lies exactly on the clock-aligned grid."""
+    return epoch_micros(time) % (step // MICROSECOND) == 0
+
+
 def date_of(time: ColumnOrName) -> Column:
     """The calendar date."""
     return as_column(time).cast("date")

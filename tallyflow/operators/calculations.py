@@ -10,40 +10,17 @@ from datetime import timedelta
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType, TimestampNTZType, TimestampType
 
 from tallyflow.functions.numbers import nan_to_null
-from tallyflow.functions.reducers import REDUCERS, Aggregate
+from tallyflow.functions.reducers import REDUCERS
 from tallyflow.functions.times import minutes_between, parse_duration
+from tallyflow.operators.frames import Frames
 from tallyflow.operators.sequences import Sequences
 
 
-class Frames:
-    """The window results that one pass over the series must compute, each once however many specs use it."""
-
-    def __init__(self, window: WindowSpec, time: str, step: timedelta):
-        self.window, self.time, self.step = window, time, step
-        self.columns: dict[str, Column] = {}
-        self._names: dict[tuple, str] = {}
-
-    def over(self, aggregate: Aggregate, source: str, first: int, last: int) -> Column:
-        """An aggregate of `source` over the rows at these offsets from the current one."""
-        name = self._names.setdefault((aggregate, source, first, last), f"_frame_{len(self._names)}")
-        if name not in self.columns:
-            self.columns[name] = aggregate(F.col(source)).over(self.window.rowsBetween(first, last))
-        return F.col(name)
-
-    def previous(self, source: str) -> Column:
-        """The latest non-null value before the current row."""
-        return self.over(_last_value, source, Window.unboundedPreceding, -1)
-
-
-def _last_value(column: Column) -> Column:
-    return F.last(column, ignorenulls=True)
-
-
 @dataclass(frozen=True)
 class Calculation:
     """A new column, `target`, made from `source`: an input column or the target of an earlier spec."""
@@ -55,7 +32,7 @@ class Calculation:
         """How many earlier rows a result depends on, where no value is missing."""
         return 1
 
-    def column(self, frames: Frames, source: str) -> Column:
+    def column(self, frames: Frames, source: str, time: str, step: timedelta) -> Column:
         """The result, given the name under which the cleaned source values stand."""
         raise NotImplementedError
 
@@ -64,7 +41,7 @@ class Calculation:
 class ElapsedMinutes(Calculation):
     """Fractional minutes since the previous value of a timestamp column."""
 
-    def column(self, frames: Frames, source: str) -> Column:
+    def column(self, frames: Frames, source: str, time: str, step: timedelta) -> Column:
         return minutes_between(frames.previous(source), source)
 
 
@@ -72,7 +49,7 @@ class ElapsedMinutes(Calculation):
 class Difference(Calculation):
     """The value minus the latest earlier non-null one."""
 
-    def column(self, frames: Frames, source: str) -> Column:
+    def column(self, frames: Frames, source: str, time: str, step: timedelta) -> Column:
         return F.col(source) - frames.previous(source)
 
 
@@ -83,9 +60,9 @@ class CounterRate(Difference):
     A counter falls when it is reset, and the division damps what that does to rolling means.
     """
 
-    def column(self, frames: Frames, source: str) -> Column:
-        change = super().column(frames, source)
-        minutes = minutes_between(frames.previous(frames.time), frames.time)
+    def column(self, frames: Frames, source: str, time: str, step: timedelta) -> Column:
+        change = super().column(frames, source, time, step)
+        minutes = minutes_between(frames.previous(time), time)
         return F.when(change < 0, F.try_divide(change, minutes)).otherwise(change)
 
 
@@ -115,9 +92,9 @@ class Rolling(Calculation):
             raise ValueError(f"{self.target}: min_periods must lie between 0 and the frame's {rows} rows")
         return rows - 1 if self.include_current else rows
 
-    def column(self, frames: Frames, source: str) -> Column:
-        last = 0 if self.include_current else -1
-        over = partial(frames.over, source=source, first=-self.reach(frames.step), last=last)
+    def column(self, frames: Frames, source: str, time: str, step: timedelta) -> Column:
+        rows = parse_duration(self.interval) // step
+        over = partial(frames.over, source=source, rows=rows, skip=0 if self.include_current else 1)
         return F.when(over(F.count) >= self.min_periods, REDUCERS[self.reducer](over))
 
 
@@ -126,13 +103,14 @@ _MOVING_DIFFERENCES = {"diff": ElapsedMinutes, "diff_rate": CounterRate, "delta"
 
 
 def calculation_from_config(entry: Mapping[str, Any]) -> Calculation:
-    """Read one entry of a JSON list of calculations. The README describes the format."""
+    """Read one entry of a JSON list of calculations, as the README describes it. Names may be in any case."""
+    names = [str(entry.get(role, "")).lower() for role in ("target_column", "source_column")]
     match entry:
-        case {"OT": "SMA", "target_column": target, "source_column": source, "interval": _, "calc_type": _}:
-            return Rolling(target, source, entry["interval"], entry["calc_type"], int(entry.get("min_periods", 1)))
-        case {"OT": "Moving_diff", "target_column": target, "source_column": source, "type": kind}:
-            if kind in _MOVING_DIFFERENCES and int(entry.get("periods", 1)) == 1:
-                return _MOVING_DIFFERENCES[kind](target, source)
+        case {"OT": "SMA", "interval": interval, "calc_type": reducer} if all(names):
+            return Rolling(*names, interval, reducer, int(entry.get("min_periods", 1)))
+        case {"OT": "Moving_diff", "type": kind} if all(names) and kind in _MOVING_DIFFERENCES:
+            if int(entry.get("periods", 1)) == 1:
+                return _MOVING_DIFFERENCES[kind](*names)
     raise ValueError(f"Unknown or incomplete calculation: {dict(entry)}")
 
 
@@ -197,14 +175,10 @@ def _passes(calculations: Sequence[Calculation]) -> list[list[Calculation]]:
 
 
 def _one_pass(rows: DataFrame, window: WindowSpec, specs: list[Calculation], time: str, step: timedelta) -> DataFrame:
-    frames = Frames(window, time, step)
-    results = {spec.target: spec.column(frames, _input_name(spec)) for spec in specs}
-    return (
-        rows.withColumns(frames.columns)
-        .withColumns(results)
-        .withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in results})
-        .drop(*frames.columns, *map(_input_name, specs))
-    )
+    frames = Frames(window)
+    results = {spec.target: spec.column(frames, _input_name(spec), time, step) for spec in specs}
+    defined = {name: F.when(~F.isnan(name), F.col(name)) for name in results}
+    return frames.evaluate(rows, results).withColumns(defined).drop(*map(_input_name, specs))
 
 
 def _input_name(spec: Calculation) -> str:

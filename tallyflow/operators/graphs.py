@@ -1,9 +1,11 @@
 """Iterative graph algorithms as joins. Each pass is saved to the shared folder, so none is ever redone."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.joins import broadcast_if_fits, measure
+from tallyflow.operators.joins import broadcast_if_fits, fits_broadcast, measure
 from tallyflow.operators.skew import HotKeys
 from tallyflow.sources.workspace import checkpoint, materialize
 
@@ -51,27 +53,38 @@ def _small_star(links: DataFrame, degree: int) -> DataFrame:
 def weighted_page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Score each distinct `node` by the power method, from `(source, target, weight)` edges.
 
-    A node without outgoing edges spreads its score over all nodes, so the scores always sum to 1. That
-    makes a score `floor + damping * inflow`, with one `floor` for all: whatever the inflows leave over.
+    In an iteration, scores flow along the edges, damped, and every node gets the same top-up so that they
+    sum to 1 again. A final score is thus the sum of all top-ups, each times the `mass` that walks of the
+    matching length bring to the node. The walks do not depend on the top-ups, so an iteration is one join
+    and one aggregation, with no global sum to wait for.
     """
-    nodes = checkpoint(nodes)
-    count, size = measure(nodes.withColumn("inflow", F.lit(0.0)))
-    if count == 0:
-        return nodes.withColumn("score", F.lit(0.0))
+    walks = _walks(checkpoint(nodes.withColumn("mass", F.lit(1.0))), edges, iterations, damping)
+    totals = dict(walks.groupBy("length").sum("mass").collect())
+    top_ups: list[float] = []
+    for _ in range(iterations + 1):
+        flowing = sum(totals.get(length, 0.0) * top_up for length, top_up in enumerate(top_ups, 1))
+        top_ups.insert(0, (1 - flowing) / totals.get(0, 1.0))
+    return walks.groupBy("node").agg(F.sum(F.col("mass") * F.get(F.lit(top_ups), "length")).alias("score"))
+
+
+def _walks(start: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
+    """Where the `mass` in `start` is after each `length` of damped steps, from none to `steps`."""
+    count, size = measure(start)
     edges = checkpoint(edges.withColumnRenamed("source", "node"))
     hot = HotKeys.find(edges, ["node"], at_most=count)
     outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))
-    shares = checkpoint(hot.join(edges, outgoing).select("node", "target", F.expr("weight / outgoing AS share")))
-
-    def with_scores(rows: DataFrame, inflows: DataFrame | None) -> DataFrame:
-        if inflows is None:
-            return rows.withColumn("score", F.lit(1 / count))
-        floor = (1 - damping * inflows.agg(F.zeroifnull(F.sum("inflow"))).scalar()) / count
-        joined = hot.join(rows, broadcast_if_fits(inflows, size), "left")
-        return joined.withColumn("score", floor + damping * F.zeroifnull("inflow"))
-
-    inflows = None
-    for _ in range(iterations):
-        received = with_scores(shares, inflows).groupBy(F.col("target").alias("node"))
-        inflows = checkpoint(received.agg(F.sum(F.col("score") * F.col("share")).alias("inflow")))
-    return with_scores(nodes, inflows).select("node", "score")
+    shares = hot.join(edges, outgoing).select("node", "target", (damping * F.expr("weight / outgoing")).alias("share"))
+    shares = hot.salt(checkpoint(shares))
+    if not fits_broadcast(start.sparkSession, size):
+        # Arranged for the join once, so that only the masses move in each step.
+        shares = shares.repartition(*hot.salted_keys).sortWithinPartitions(*hot.salted_keys).persist()
+
+    received = F.sum(F.col("mass") * F.col("share"))
+    walks = [start]
+    try:
+        for _ in range(steps):
+            moving = shares.join(broadcast_if_fits(hot.copy_per_salt(walks[-1]), size), hot.salted_keys)
+            walks.append(checkpoint(moving.groupBy("target").agg(received).toDF("node", "mass")))
+    finally:
+        shares.unpersist()
+    return reduce(DataFrame.union, (walk.withColumn("length", F.lit(length)) for length, walk in enumerate(walks)))

@@ -75,16 +75,24 @@ class HotKeys:
         return rows.where(~self._is_hot()), rows.where(self._is_hot())
 
     def join(self, skewed: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join on the keys, salting the hot ones in `skewed` and copying them in `other`.
+        """An inner or left join on the keys, which spreads the hot keys of `skewed` over several tasks."""
+        return self.salt(skewed).join(self.copy_per_salt(other), self.salted_keys, how).drop("_salt")
 
-        The salt is a hash of the row, so a task that runs again sends its rows to the same places.
-        """
-        if not self:
-            return skewed.join(other, list(self.keys), how)
-        salts = F.when(self._is_hot(), self.salts).otherwise(1)
-        salted = skewed.withColumn("_salt", F.pmod(F.hash(*skewed.columns), salts))
-        copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+    @property
+    def salted_keys(self) -> list[str]:
+        """The columns on which the results of `salt` and `copy_per_salt` join."""
+        return [*self.keys, "_salt"] if self else list(self.keys)
+
+    def salt(self, rows: DataFrame) -> DataFrame:
+        """Salt with a hash of the row, so that a task that runs again sends its rows to the same places."""
+        return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self._salts())) if self else rows
+
+    def copy_per_salt(self, rows: DataFrame) -> DataFrame:
+        """Repeat the rows of hot keys for each salt."""
+        return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts() - 1))) if self else rows
+
+    def _salts(self) -> Column:
+        return F.when(self._is_hot(), self.salts).otherwise(1)
 
     def _is_hot(self) -> Column:
         # As text, since `isin` calls into the JVM once for each of up to thousands of values.

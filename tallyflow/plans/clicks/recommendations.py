@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import has_text
-from tallyflow.functions.times import EPOCH, MICROSECOND, steps_between, time_literal
+from tallyflow.functions.times import epoch_micros
 from tallyflow.operators.sequences import Sequences
 from tallyflow.operators.skew import HotKeys
 from tallyflow.plans.clicks.journeys import page_moves
@@ -53,8 +53,7 @@ def _rankings(clicks: DataFrame, seen: DataFrame, popularity_votes: float) -> Da
 
 def _ranks_to_consider(seen: DataFrame, places: int) -> DataFrame:
     """Each user's `(from_url, rank)` pairs. Every seen page adds one rank, so a crawler's stay spread out."""
-    age = steps_between("ts", time_literal(EPOCH), MICROSECOND)
-    dated = seen.withColumns({"undated": F.isnull("ts"), "age": age})
+    dated = seen.withColumns({"undated": F.isnull("ts"), "age": -epoch_micros("ts")})
     is_latest = F.col("recency") == 1
     numbered = (
         Sequences.of(dated, ["user_id"], ["undated", "age", "url"])

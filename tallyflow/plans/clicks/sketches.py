@@ -53,7 +53,8 @@ def heavy_pages(views: DataFrame, share: float = 0.005) -> DataFrame:
         .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .agg(F.expr(f"approx_top_k_accumulate(url, {_COUNTERS})").alias("sketch"), F.count("*").alias("views"))
     )
-    merged = partial.agg(
+    # Grouped by a constant, because Spark's merge fails if it is asked for the result of no sketches at all.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {_COUNTERS})").alias("sketch"), F.sum("views").alias("total_views")
     )
     pages = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {_COUNTERS})")), "total_views")

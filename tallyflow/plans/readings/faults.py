@@ -1,20 +1,24 @@
 """Scoring slots for sensor faults against each meter's own joint behaviour."""
 
+import sys
 from collections.abc import Sequence
-from itertools import combinations
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.skew import HotKeys
-from tallyflow.plans.assets.points import METER
-from tallyflow.plans.readings.buckets import SERIES_KEY
-from tallyflow.sources.workspace import materialize
+from tallyflow.functions.times import steps_between, time_literal
+from tallyflow.operators.grid import merge_cells
+from tallyflow.plans.assets.points import METER, PointMap
+from tallyflow.plans.readings.buckets import SERIES_KEY, metric_cells
 
-# Values further outside a metric's 5% to 95% range than this many times its width teach the model nothing.
-_FENCE_WIDTHS = 1.0
+# The functions below travel with the job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_SCHEMA = f"{METER} BIGINT, timestamp TIMESTAMP_NTZ, fault_score DOUBLE, suspect_metric STRING"
 
 # No sensor is taken to be steadier than this share of its level, and no relation tighter than this variance.
 _MIN_RELATIVE_SCALE = 0.01
@@ -24,88 +28,59 @@ _MIN_EIGENVALUE = 0.02
 _MAX_DEVIATION = 1e6
 
 
-def score_faults(measured: DataFrame, metrics: Sequence[str], threshold: float = 6.0) -> DataFrame:
-    """Score each row of a measured series, and name the metric most likely to be at fault.
+def score_faults(
+    history: DataFrame, points: PointMap, threshold: float = 6.0, season: timedelta = timedelta(days=365)
+) -> DataFrame:
+    """Score each meter's measured slots, and name the metric most likely to be at fault in each.
+
+    Normal behaviour is a multivariate normal distribution, fitted without gross outliers. Each value is
+    compared with what the other metrics measured in its slot predict for it. `fault_score` is the largest
+    miss in standard deviations, so a value can stand out even though it lies within its own usual range.
 
-    Each meter's normal behaviour is a multivariate normal distribution, fitted without gross outliers. Each
-    value is compared with what the other metrics measured in its slot predict for it. `fault_score` is the
-    largest miss in standard deviations, so a value can stand out even though it lies in its own usual range.
+    A meter has one model per `season`, counted back from the end of the history. That follows a well as it
+    ages, and bounds the rows that a model is fitted on by the slots of one season.
     """
-    measured = materialize(measured)
-    by_meter = HotKeys.find(measured, [METER])
-    present = sum(F.when(F.isnotnull(name), 1 << index).otherwise(0) for index, name in enumerate(metrics))
-    rows = measured.withColumn("present", present).where("present > 0")
-
-    models = _fit(by_meter.join(rows, _fences(measured, metrics)), metrics)
-    scored = HotKeys.find(rows, [METER, "present"], at_most=None if by_meter else 0).join(rows, models)
-    deviations = {
-        name: F.least(
-            F.greatest(F.zeroifnull((F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_scale")), F.lit(-_MAX_DEVIATION)),
-            F.lit(_MAX_DEVIATION),
-        )
-        for name in metrics
-    }
-    misses = (
-        F.expr(" + ".join(f"weights[{row * len(metrics) + column}] * `{name}`" for column, name in enumerate(metrics)))
-        for row in range(len(metrics))
-    )
-    score = F.array_max("misses")
-    return (
-        scored.withColumns(deviations)
-        .select(*SERIES_KEY, F.array(*(F.when(F.getbit("present", F.lit(index)) == 1, F.abs(miss)) for index, miss in enumerate(misses))).alias("misses"))
-        .select(
-            *SERIES_KEY,
-            score.alias("fault_score"),
-            F.element_at(F.lit(list(metrics)), F.array_position("misses", score).cast("int")).alias("suspect_metric"),
-            (score > threshold).alias("is_fault"),
-        )
+    end = time_literal(history.agg(F.max("capture_date")).first()[0])
+    cells = metric_cells(history, points).withColumn("season", steps_between("timestamp", end, season))
+    measured = merge_cells(cells.repartition(METER, "season"), [*SERIES_KEY, "season"])
+    metrics = list(points.metrics)
+    scores = measured.groupBy(METER, "season").applyInPandas(lambda rows: _score(rows, metrics), _SCHEMA)
+    return scores.withColumn("is_fault", F.col("fault_score") > threshold)
+
+
+def _score(rows: pd.DataFrame, metrics: Sequence[str]) -> pd.DataFrame:
+    values = rows[metrics].to_numpy(float)
+    is_present = ~np.isnan(values)
+    normal = pd.DataFrame(np.apply_along_axis(_without_gross_outliers, 0, values))
+    mean = normal.mean().fillna(0).to_numpy()
+    scale = np.fmax(normal.std().to_numpy(), _MIN_RELATIVE_SCALE * np.fmax(np.abs(mean), 1))
+    deviations = np.where(is_present, (values - mean) / scale, 0).clip(-_MAX_DEVIATION, _MAX_DEVIATION)
+
+    _, examples, pattern = np.unique(is_present @ 2 ** np.arange(len(metrics)), return_index=True, return_inverse=True)
+    weights = _miss_weights(_correlations(normal), is_present[examples])
+    misses = np.where(is_present, np.abs(np.einsum("nij,nj->ni", weights[pattern], deviations)), -1)
+    return rows[list(SERIES_KEY)].assign(
+        fault_score=misses.max(axis=1), suspect_metric=np.array(metrics, dtype=object)[misses.argmax(axis=1)]
     )
 
 
-def _fences(measured: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    ranges = (F.percentile_approx(name, [0.05, 0.95], 1_000).alias(f"{name}_range") for name in metrics)
-    return measured.groupBy(METER).agg(*ranges)
-
-
-def _fit(fenced: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Per meter and combination of `present` metrics: means, scales and the `weights` that give the misses."""
-
-    def inside_fence(name: str) -> Column:
-        low, high = F.col(f"{name}_range")[0], F.col(f"{name}_range")[1]
-        margin = _FENCE_WIDTHS * (high - low)
-        return F.when(F.col(name).between(low - margin, high + margin) & (F.col(name) > float("-inf")), F.col(name))
-
-    def scale(name: str) -> Column:
-        return F.greatest(F.stddev_samp(name), _MIN_RELATIVE_SCALE * F.greatest(F.abs(F.avg(name)), F.lit(1.0)))
-
-    def correlation(a: str, b: str) -> Column:
-        # Two metrics that were seldom measured together get the benefit of the doubt.
-        together = F.regr_count(a, b)
-        strength = F.sqrt(F.regr_r2(a, b)) * together / (together + 2)
-        return F.zeroifnull(F.signum(F.covar_pop(a, b)) * strength)
-
-    meters = fenced.withColumns({name: inside_fence(name) for name in metrics}).groupBy(METER).agg(
-        *(F.avg(name).alias(f"{name}_mean") for name in metrics),
-        *(scale(name).alias(f"{name}_scale") for name in metrics),
-        F.array(*(correlation(a, b) for a, b in combinations(metrics, 2))).alias("correlations"),
-        F.collect_set("present").alias("present"),
-    )
-    weights = _miss_weights(len(metrics))("correlations", "present")
-    return meters.withColumn("present", F.explode("present")).withColumn("weights", weights).drop("correlations")
+def _without_gross_outliers(values: np.ndarray) -> np.ndarray:
+    """Blank the values that lie outside the 5% to 95% range by more than its width."""
+    finite = values[np.isfinite(values)]
+    low, high = np.quantile(finite, [0.05, 0.95]) if finite.size else (np.nan, np.nan)
+    return np.where((values >= 2 * low - high) & (values <= 2 * high - low), values, np.nan)
 
 
-def _miss_weights(size: int):
-    """The inverse correlation matrix of the present metrics, with each row scaled to unit variance."""
+def _correlations(normal: pd.DataFrame) -> np.ndarray:
+    """Pairwise correlations, shrunk where two metrics were seldom measured together."""
+    known = normal.notna().to_numpy(float)
+    together = known.T @ known
+    return normal.corr().fillna(0).to_numpy() * together / (together + 2)
 
-    @F.pandas_udf("array<double>")
-    def invert(correlations: pd.Series, present: pd.Series) -> pd.Series:
-        upper = np.zeros((len(present), size, size))
-        upper[:, *np.triu_indices(size, 1)] = np.stack(correlations)
-        mask = (present.to_numpy()[:, None] >> np.arange(size)) & 1
-        matrices = (upper + upper.swapaxes(1, 2)) * mask[:, :, None] * mask[:, None, :] + np.eye(size)
-        values, vectors = np.linalg.eigh(matrices)
-        inverses = (vectors / np.maximum(values, _MIN_EIGENVALUE)[:, None, :]) @ vectors.swapaxes(1, 2)
-        weights = inverses / np.sqrt(np.diagonal(inverses, axis1=1, axis2=2))[:, :, None]
-        return pd.Series(list(weights.reshape(len(present), -1)))
 
-    return invert
+def _miss_weights(correlations: np.ndarray, patterns: np.ndarray) -> np.ndarray:
+    """For each pattern of present metrics, their inverse correlation matrix with rows scaled to unit variance."""
+    both_present = patterns[:, :, None] & patterns[:, None, :]
+    values, vectors = np.linalg.eigh(np.where(np.eye(len(correlations)), 1, correlations * both_present))
+    inverses = (vectors / np.fmax(values, _MIN_EIGENVALUE)[:, None, :]) @ vectors.swapaxes(1, 2)
+    return inverses / np.sqrt(np.diagonal(inverses, axis1=1, axis2=2))[:, :, None]

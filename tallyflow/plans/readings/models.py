@@ -100,7 +100,7 @@ def daily_profiles(meters: DataFrame, history: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Assign each meter to a k-means `cluster`, with its `distance` from the cluster's mean profile."""
     profiles = checkpoint(profiles.withColumn("features", array_to_vector("profile")))
-    if profiles.isEmpty():
+    if len(profiles.select("profile").distinct().take(2)) < 2:
         return profiles.select(METER, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-9, predictionCol="cluster").fit(profiles)
     assigned = model.transform(profiles)

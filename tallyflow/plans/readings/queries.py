@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.plans.assets.points import METRICS, PointMap
+from tallyflow.plans.assets.points import PointMap
 from tallyflow.plans.readings import buckets, faults, filling, models, production, quality, signals
 from tallyflow.sources.datasets import read_table, read_tables
 
@@ -111,4 +111,4 @@ def meter_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every measured slot by how badly one of its values fits the meter's others."""
-    return faults.score_faults(meter_readings_wide(spark, data_dir), METRICS)
+    return faults.score_faults(_history(spark, data_dir), _points(spark, data_dir))

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.numbers import nan_to_null
-from tallyflow.functions.times import MICROSECOND, ceil_to_step, date_of, floor_to_step, steps_between, time_literal
+from tallyflow.functions.times import (
+    MICROSECOND,
+    ceil_to_step,
+    date_of,
+    floor_to_step,
+    is_slot_start,
+    steps_between,
+    time_literal,
+)
 from tallyflow.operators.grid import last_slot_before
 from tallyflow.operators.sequences import Sequences
 from tallyflow.operators.skew import HotKeys
@@ -14,7 +22,6 @@ from tallyflow.plans.assets.points import METER, METRICS, PointMap
 from tallyflow.plans.readings.buckets import SERIES_KEY, STEP
 from tallyflow.plans.series.settings import LoadSettings
 from tallyflow.plans.series.target import without_nan
-from tallyflow.functions.times import slot_start
 
 
 def daily_summary(series: DataFrame) -> DataFrame:
@@ -37,8 +44,7 @@ def missing_stretches(meters: DataFrame, series: DataFrame, cursor: datetime | N
     start = series.agg(F.min("timestamp")).first()[0]
     first = time_literal(start and ceil_to_step(start, STEP))
     last = time_literal(cursor and floor_to_step(cursor, STEP))
-    stored = series.select(*SERIES_KEY, slot_start("timestamp", STEP).alias("slot"))
-    present = stored.where((F.col("timestamp") == F.col("slot")) & (F.col("timestamp") <= last)).drop("slot")
+    present = series.select(*SERIES_KEY).where(is_slot_start("timestamp", STEP) & (F.col("timestamp") <= last))
     rows = present.union(meters.select(METER, first - F.lit(STEP)))
     hot = HotKeys.find(rows, [METER], at_most=(cursor - start) // STEP + 2 if start and cursor else 0)
 

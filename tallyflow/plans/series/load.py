@@ -10,9 +10,8 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyflow.functions.times import MICROSECOND, time_literal
+from tallyflow.functions.times import MICROSECOND, is_slot_start, time_literal
 from tallyflow.operators.calculations import calculate, check_calculations, rows_of_context, targets
 from tallyflow.operators.grid import last_slot_before, merge_cells, repeat_per_slot
 from tallyflow.operators.joins import broadcast_if_fits, measure, row_bytes
@@ -25,6 +24,7 @@ from tallyflow.plans.series.audit import read_cursor, record_span
 from tallyflow.plans.series.settings import LoadSettings, LoadWindow
 from tallyflow.plans.series.target import as_stored, calculated_fields, without_nan
 from tallyflow.sources.tables import Table
+from tallyflow.sources.workspace import checkpoint
 
 # The grid is far larger than the shuffled readings, so tasks are sized by the rows they will produce.
 _GRID_ROWS_PER_TASK = 2_000_000
@@ -42,29 +42,41 @@ def load_series(
     target: Table,
     audit: Table,
     settings: LoadSettings | None = None,
+    keep_rows: bool = False,
 ) -> DataFrame:
-    """Run one load, and return its rows unrounded. They are computed again only if the caller uses them.
+    """Run one load, and return its rows unrounded.
 
     `refresh` replaces the target with the first horizon from the origin. `append` adds the horizon after
-    the audit cursor, or starts at the origin if there is none.
+    the audit cursor, or starts at the origin if there is none. If you are going to use the returned rows,
+    `keep_rows` saves them in a checkpoint; otherwise using them computes them again.
     """
     mode = LoadMode(mode)
-    loader = SeriesLoader(assets, history, target, audit, settings)
+    loader = SeriesLoader(assets, history, target, audit, settings, keep_rows)
     return loader.refresh() if mode is LoadMode.REFRESH else loader.append()
 
 
 class SeriesLoader:
-    """Loads of one target from one asset table and history. Keys and specs are checked on construction."""
+    """Loads of one target. All of them see the assets as they were, and were checked, on construction."""
 
     def __init__(
-        self, assets: DataFrame, history: DataFrame, target: Table, audit: Table, settings: LoadSettings | None = None
+        self,
+        assets: DataFrame,
+        history: DataFrame,
+        target: Table,
+        audit: Table,
+        settings: LoadSettings | None = None,
+        keep_rows: bool = False,
     ):
-        self.assets, self.history, self.target, self.audit = assets, history, target, audit
+        self.assets = checkpoint(assets)
+        self.history, self.target, self.audit = history, target, audit
         self.settings = settings or LoadSettings()
-        require_key(assets, [METER])
-        self._meter_count, self._asset_bytes = measure(assets)
-        self._points = PointMap.of_assets(assets, self._meter_count)
-        check_calculations(self.settings.calculations, self._base_schema(), self.settings.step)
+        self.keep_rows = keep_rows
+        require_key(self.assets, [METER])
+        self._meter_count, self._asset_bytes = measure(self.assets)
+        self._points = PointMap.of_assets(self.assets, self._meter_count)
+        readings = dict.fromkeys(self._points.metrics, F.lit(None).cast("double"))
+        self._base_schema = assets.withColumns({**readings, "timestamp": time_literal(None)}).schema
+        check_calculations(self.settings.calculations, self._base_schema, self.settings.step)
 
     def refresh(self) -> DataFrame:
         """Replace all of the target with the first window."""
@@ -89,7 +101,7 @@ class SeriesLoader:
             raise ValueError("Catching up needs an end: set `until`")
         self._prepare_target()
         loads, cursor = 0, read_cursor(self.audit)
-        while self._meter_count and not self.settings.window_after(cursor).is_empty:
+        while self._meter_count and self.settings.window_after(cursor).slots:
             self.write_after(cursor)
             self.update_audit()
             loads, cursor = loads + 1, read_cursor(self.audit)
@@ -101,9 +113,11 @@ class SeriesLoader:
         self._prepare_target()
         continues = cursor is not None and not self.settings.cold_start
         rows = self.compute(window, self.context(cursor) if continues else None)
-        if window.is_empty:
+        if not window.slots:
             return rows.limit(0)
-        self.target.append(as_stored(self._not_yet_stored(rows, window), self.settings.calculations))
+        missing = self._not_yet_stored(rows, window)
+        if missing is not None:
+            self.target.append(as_stored(missing, self.settings.calculations))
         return rows
 
     def update_audit(self) -> None:
@@ -118,14 +132,15 @@ class SeriesLoader:
         """
         reach = self.settings.step * max(rows_of_context(self.settings.calculations, self.settings.step), 1)
         columns = [*SERIES_KEY, *self._points.metrics]
-        context = self.target.read_between(cursor - reach + MICROSECOND, cursor).select(*columns)
-        idle = self.assets.select(METER).join(context.select(METER).distinct(), METER, "left_anti")
+        recent = checkpoint(self.target.read_between(cursor - reach + MICROSECOND, cursor).select(*columns))
+        idle = checkpoint(self.assets.select(METER).join(recent.select(METER).distinct(), METER, "left_anti"))
         idle_count = idle.count()
-        if idle_count:
-            idle = broadcast_if_fits(idle, idle_count * row_bytes(1))
-            older = self.target.read_between(None, cursor - reach).select(*columns).join(idle, METER, "left_semi")
-            context = context.unionByName(latest_per_key(older, [METER], ["timestamp"]))
-        return without_nan(context, self._points.metrics)
+        if not idle_count:
+            return without_nan(recent, self._points.metrics)
+        older = self.target.read_between(None, cursor - reach).select(*columns)
+        older = older.join(broadcast_if_fits(idle, idle_count * row_bytes(1)), METER, "left_semi")
+        latest = checkpoint(latest_per_key(older, [METER], ["timestamp"]))
+        return without_nan(recent.unionByName(latest), self._points.metrics)
 
     def compute(self, window: LoadWindow, context: DataFrame | None = None) -> DataFrame:
         """The rows of a window, as one lazy plan that shuffles readings twice and the dense grid never.
@@ -136,6 +151,8 @@ class SeriesLoader:
         grid = self._filled_grid(self._sparse_rows(window, context), window)
         series = Sequences.of(grid, [METER], ["timestamp"], hot=HotKeys([METER]))
         rows = calculate(series, calculations, step).rows().where(F.col("timestamp") >= time_literal(window.first_slot))
+        if self.keep_rows:
+            rows = checkpoint(rows)
         descriptions = broadcast_if_fits(self.assets.drop(*self._points.metrics), self._asset_bytes)
         return rows.join(descriptions, METER).select(*self.assets.columns, "timestamp", *targets(calculations))
 
@@ -147,7 +164,7 @@ class SeriesLoader:
         rows = rows.unionByName(first_slots, allowMissingColumns=True)
         if context is not None:
             rows = rows.unionByName(context)
-        grid_rows = self._meter_count * (self.settings.horizon // self.settings.step)
+        grid_rows = self._meter_count * window.slots
         tasks = max(math.ceil(grid_rows / _GRID_ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
         return merge_cells(rows.repartition(tasks, METER), SERIES_KEY)
 
@@ -168,14 +185,17 @@ class SeriesLoader:
         slots = repeat_per_slot(filled, "timestamp", last.otherwise(F.col("timestamp")), step, "slot")
         return slots.select(METER, F.col("slot").alias("timestamp"), *metrics)
 
-    def _not_yet_stored(self, rows: DataFrame, window: LoadWindow) -> DataFrame:
+    def _not_yet_stored(self, rows: DataFrame, window: LoadWindow) -> DataFrame | None:
+        """`rows` without the keys that a stopped load left behind, or `None` if it left them all."""
         stored = self.target.read_between(window.first_slot, window.last_slot).select(*SERIES_KEY)
-        count, size = measure(stored)
-        return rows.join(broadcast_if_fits(stored, size), list(SERIES_KEY), "left_anti") if count else rows
-
-    def _base_schema(self) -> StructType:
-        readings = dict.fromkeys(self._points.metrics, F.lit(None).cast("double"))
-        return self.assets.withColumns({**readings, "timestamp": time_literal(None)}).schema
+        meters = broadcast_if_fits(self.assets.select(METER), self._asset_bytes)
+        stored = stored.where(is_slot_start("timestamp", self.settings.step)).join(meters, METER, "left_semi")
+        count = stored.count()
+        if count == self._meter_count * window.slots:
+            return None
+        if count == 0:
+            return rows
+        return rows.join(broadcast_if_fits(stored, count * row_bytes(2)), list(SERIES_KEY), "left_anti")
 
     def _prepare_target(self) -> None:
-        self.target.prepare(self._base_schema(), calculated_fields(self.settings.calculations))
+        self.target.prepare(self._base_schema, calculated_fields(self.settings.calculations))

@@ -62,13 +62,13 @@ def _copy_target(spark: SparkSession, data_dir: str) -> Table:
 def meter_series_refresh(spark: SparkSession, data_dir: str, settings: LoadSettings = SINGLE_LOAD) -> DataFrame:
     """Fill a target with the first 30 days of the series, and return those rows."""
     target, audit = _new_table(spark, "meter_series", BY_MONTH), _new_table(spark, "load_audit")
-    return load_series(LoadMode.REFRESH, *_load_inputs(spark, data_dir), target, audit, settings)
+    return load_series(LoadMode.REFRESH, *_load_inputs(spark, data_dir), target, audit, settings, keep_rows=True)
 
 
 def meter_series_append(spark: SparkSession, data_dir: str, settings: LoadSettings = SINGLE_LOAD) -> DataFrame:
     """Add the 30 days after the cursor to the stored series, continuing from its rows, and return them."""
     target, audit = _copy_target(spark, data_dir), _copy(spark, data_dir, "load_audit")
-    return load_series(LoadMode.APPEND, *_load_inputs(spark, data_dir), target, audit, settings)
+    return load_series(LoadMode.APPEND, *_load_inputs(spark, data_dir), target, audit, settings, keep_rows=True)
 
 
 def meter_series_append_cold(spark: SparkSession, data_dir: str) -> DataFrame:

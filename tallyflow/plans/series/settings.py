@@ -25,13 +25,10 @@ class LoadWindow:
 
     first_slot: datetime
     last_slot: datetime
+    slots: int
     first_reading: datetime
     last_reading: datetime
 
-    @property
-    def is_empty(self) -> bool:
-        return self.first_slot > self.last_slot
-
 
 @dataclass(frozen=True)
 class LoadSettings:
@@ -70,9 +67,10 @@ class LoadSettings:
         self._require_on_grid("cursor", start)
         first_slot = cursor + self.step if cursor else self.origin
         last_slot = min(start + self.horizon, floor_to_step(self.until or datetime.max, self.step))
+        slots = max((last_slot - first_slot) // self.step + 1, 0)
         if self.whole_slots:
-            return LoadWindow(first_slot, last_slot, first_slot, last_slot + self.step - MICROSECOND)
-        return LoadWindow(first_slot, last_slot, max(first_slot, start + MICROSECOND), last_slot)
+            return LoadWindow(first_slot, last_slot, slots, first_slot, last_slot + self.step - MICROSECOND)
+        return LoadWindow(first_slot, last_slot, slots, max(first_slot, start + MICROSECOND), last_slot)
 
     def _require_on_grid(self, name: str, moment: datetime) -> None:
         if floor_to_step(moment, self.step) != moment:

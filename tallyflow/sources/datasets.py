@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyflow.sources.folders import path_exists
+
 SCHEMAS = {
     "click_lines": (
         "msg_offset BIGINT, msg_partition INT, arrival_ts TIMESTAMP_NTZ, value STRING, msg_error STRING"
@@ -24,6 +26,7 @@ SCHEMAS = {
     "point_history": "point_id BIGINT, capture_date TIMESTAMP_NTZ, value DOUBLE",
     "load_audit": "start_date TIMESTAMP_NTZ, end_date TIMESTAMP_NTZ",
 }
+TABLES = (*SCHEMAS, "meter_series")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,3 +47,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Scan several tables of a data folder."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def register_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """Offer the tables that a data folder has to `spark.sql` as views, and return their names."""
+    names = [name for name in TABLES if path_exists(spark, table_path(data_dir, name))]
+    for name in names:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return names

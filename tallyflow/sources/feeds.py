@@ -5,6 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyflow.sources.folders import date_in_order, list_names
+
 
 def read_feed(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
@@ -15,12 +17,13 @@ def read_feed(
 
 
 def replay(table: DataFrame, folder: str, batches: int = 3, files_per_batch: int = 4) -> DataFrame:
-    """Stream all rows of a table in about so many micro-batches, for a backfill or a rehearsal.
+    """Stream all rows of a table, as stored, in about so many micro-batches, for a backfill or a rehearsal.
 
     A file source never splits a file between batches, so the rows are first copied to the new `folder`, in
     at least `files_per_batch` files for each batch.
     """
     spark = table.sparkSession
     table.write.option("maxRecordsPerFile", math.ceil(table.count() / (batches * files_per_batch))).parquet(folder)
-    files = spark.read.schema(table.schema).parquet(folder).inputFiles()
+    files = sorted(name for name in list_names(spark, folder) if name.endswith(".parquet"))
+    date_in_order(spark, folder, files)
     return read_feed(spark, folder, table.schema, math.ceil(len(files) / batches))

@@ -5,6 +5,8 @@ that they would pick up. One writer at a time is assumed.
 """
 
 import re
+import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -26,6 +28,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The one spelling of a path that includes its file system and does not depend on the working folder."""
+    file_system, hadoop_path = _hadoop_path(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def date_in_order(spark: SparkSession, folder: str, names: Sequence[str]) -> None:
+    """Give files rising modification times, by which a file stream orders them. Object stores ignore this."""
+    now = time.time_ns() // 1_000_000
+    for position, name in enumerate(names):
+        file_system, path = _hadoop_path(spark, f"{folder}/{name}")
+        file_system.setTimes(path, now + position, -1)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     # PySpark has no file system API of its own.
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)

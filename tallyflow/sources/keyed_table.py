@@ -48,8 +48,10 @@ class KeyedTable:
         versions = self.folder.current()
         if not versions:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        oldest, *later = (self._scan(version).where(key_filter) for version in versions)
-        rows = self._overlay(oldest, reduce(DataFrame.unionByName, later)) if later else oldest
+        rows, *later = (self._scan(version).where(key_filter) for version in versions)
+        if later:
+            log = reduce(DataFrame.unionByName, later)
+            rows = self._overlay(rows, log) if versions[0].is_snapshot else self._winners(rows.unionByName(log))
         return rows.where(~F.col(DELETED)).select(*self.columns)
 
     def upsert(self, changes: DataFrame, label: str) -> DataFrame:
@@ -83,12 +85,12 @@ class KeyedTable:
         else:
             self._write(self._clustered(self._winners(log).drop(_VERSION)), "merged", since=versions[1].since)
 
-    def _overlay(self, oldest: DataFrame, log: DataFrame) -> DataFrame:
-        """Rows of `oldest` that the log does not touch bypass the per-key comparison."""
+    def _overlay(self, snapshot: DataFrame, log: DataFrame) -> DataFrame:
+        """Rows that the log does not touch bypass the comparison, and are not shuffled if the log is small."""
         touched = log.select(*self.keys)
-        untouched = join_matching_nulls(oldest, touched, self.keys, "left_anti")
+        untouched = join_matching_nulls(snapshot, touched, self.keys, "left_anti")
         if self.precedence:
-            log = log.unionByName(join_matching_nulls(oldest, touched, self.keys, "left_semi"))
+            log = log.unionByName(join_matching_nulls(snapshot, touched, self.keys, "left_semi"))
         return untouched.unionByName(self._winners(log))
 
     def _winners(self, rows: DataFrame) -> DataFrame:

@@ -11,10 +11,14 @@ from pyspark.sql.types import StructField, StructType
 
 from tallyflow.functions.times import date_of, time_literal
 from tallyflow.session import session_settings
-from tallyflow.sources.folders import list_names
+from tallyflow.sources.folders import absolute_path, list_names
 from tallyflow.sources.workspace import materialize
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+# A task that writes to no more partitions than this keeps a file open for each instead of sorting its rows.
+_FEW_PARTITIONS = 4
 
 
 class SchemaMismatch(ValueError):
@@ -49,6 +53,7 @@ class Table:
     @classmethod
     def at(cls, spark: SparkSession, location: str, partitioning: TimePartitioning | None = None) -> "Table":
         """The external Parquet table in a folder. Data already there is picked up without a metastore."""
+        location = absolute_path(spark, location)
         name = f"tallyflow_{hashlib.sha256(location.encode()).hexdigest()[:24]}"
         table = cls(spark, name, partitioning, location)
         if any(not entry.startswith(("_", ".")) for entry in list_names(spark, location)) and not table.exists():
@@ -92,7 +97,8 @@ class Table:
         else:
             writer = rows.write
         options = {"path": self.location} if self.location else {}
-        writer.saveAsTable(self.name, format="parquet", **options)
+        with session_settings(self.spark, {_OPEN_FILES: _FEW_PARTITIONS}):
+            writer.saveAsTable(self.name, format="parquet", **options)
 
     def prepare(self, required: StructType, addable: Sequence[StructField] = ()) -> None:
         """Make sure that the table can take these columns, before anything is written.
@@ -117,7 +123,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns are matched by name, and those that `rows` lacks are null."""
-        self._aligned(rows).write.insertInto(self.name)
+        self._insert(self._aligned(rows))
 
     def replace(self, rows: DataFrame, cluster_by: Sequence[str] = ()) -> None:
         """Make `rows`, which must not be read from this table, its whole content.
@@ -128,16 +134,14 @@ class Table:
         if cluster_by:
             order = [self.partitioning.name, *cluster_by] if self._is_partitioned(rows) else cluster_by
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        with session_settings(self.spark, {_OVERWRITE_MODE: "static"}):
-            rows.write.insertInto(self.name, overwrite=True)
+        self._insert(rows, overwrite="static", is_sorted=bool(cluster_by))
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, which may be derived from the table itself."""
-        if not self._is_partitioned(self.spark.table(self.name)):
+        if self._is_partitioned(self.spark.table(self.name)):
+            self._insert(self._aligned(rows), overwrite="dynamic")
+        else:
             self.replace(materialize(rows))
-            return
-        with session_settings(self.spark, {_OVERWRITE_MODE: "dynamic"}):
-            self._aligned(rows).write.insertInto(self.name, overwrite=True)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace whole rows by key, rewriting only the partitions that `changes` touches."""
@@ -147,6 +151,11 @@ class Table:
             stored = stored.where(F.col(self.partitioning.name).isin([row[0] for row in partitions.collect()]))
         self.rewrite(stored.join(changes, list(keys), "left_anti").unionByName(self._aligned(changes)))
 
+    def _insert(self, rows: DataFrame, overwrite: str | None = None, is_sorted: bool = False) -> None:
+        settings = {_OVERWRITE_MODE: overwrite or "static", _OPEN_FILES: 0 if is_sorted else _FEW_PARTITIONS}
+        with session_settings(self.spark, settings):
+            rows.write.insertInto(self.name, overwrite=overwrite is not None)
+
     def _is_partitioned(self, stored: DataFrame) -> bool:
         return self.partitioning is not None and self.partitioning.name in stored.columns
 

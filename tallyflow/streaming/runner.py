@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.functions.columns import ColumnOrName
-from tallyflow.functions.times import EPOCH, MICROSECOND, interval_text, steps_between, time_literal
+from tallyflow.functions.times import epoch_micros, interval_text
 from tallyflow.session import session_settings
+from tallyflow.sources.folders import path_exists
+from tallyflow.sources.workspace import checkpoint
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -48,7 +50,7 @@ class StreamOptions:
         if self.lateness is None:
             return rows, []
         # Watermarks need a timestamp with a zone.
-        instant = F.timestamp_micros(steps_between(time_literal(EPOCH), complete_at, MICROSECOND))
+        instant = F.timestamp_micros(epoch_micros(complete_at))
         marked = rows.withColumn("_event_time", instant).withWatermark("_event_time", interval_text(self.lateness))
         return marked, ["_event_time"]
 
@@ -56,8 +58,13 @@ class StreamOptions:
 def start_stream(rows: DataFrame, write: Callable[[DataFrame, str], object], options: StreamOptions) -> StreamingQuery:
     """Call `write(batch, label)` with the new and updated rows of each micro-batch."""
     spark = rows.sparkSession
+    may_repeat = path_exists(spark, options.checkpoint)
 
     def write_batch(batch: DataFrame, number: int) -> None:
+        nonlocal may_repeat
+        if may_repeat:
+            # The tables may skip a repeated batch, but the stream's state is saved only if it is computed.
+            batch, may_repeat = checkpoint(batch), False
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Spark turns adaptive execution off for a stateful stream, but what follows is ordinary batch work.
         with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):

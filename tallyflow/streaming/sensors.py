@@ -34,11 +34,7 @@ def track_meter_buckets(
     readings: DataFrame, points: PointMap, buckets: KeyedTable, options: StreamOptions
 ) -> StreamingQuery:
     """Keep each meter's buckets current. A late reading may change a bucket, remove it or bring it back."""
-
-    def write(changed: DataFrame, label: str) -> None:
-        buckets.upsert(points.label(changed), label)
-
-    return start_stream(bucket_updates(readings, points, options), write, options)
+    return start_stream(points.label(bucket_updates(readings, points, options)), buckets.upsert, options)
 
 
 def open_latest_readings(spark: SparkSession, path: str) -> KeyedTable:

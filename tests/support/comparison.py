@@ -8,13 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallyflow.sources.datasets import SCHEMAS, table_path
+from tallyflow.sources.datasets import TABLES, table_path
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB, with the tables of a data folder as views."""
     with duckdb.connect() as connection:
-        for name in (*SCHEMAS, "meter_series"):
+        for name in TABLES:
             path = table_path(data_dir, name)
             if os.path.exists(path):
                 connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
