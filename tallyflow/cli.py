@@ -1,6 +1,7 @@
 """The command line. A TABLE is a Parquet path if it contains a slash, and else a name in Spark's catalog."""
 
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -22,7 +23,7 @@ from tallyflow.sources.datasets import SCHEMAS, register_tables
 from tallyflow.sources.feeds import read_feed
 from tallyflow.sources.indexes import Index, JsonFolder, SearchIndex
 from tallyflow.sources.tables import Table, TimePartitioning
-from tallyflow.sources.topics import KafkaTopic, TextFolder
+from tallyflow.sources.topics import KafkaTopic, TextFolder, Topic
 from tallyflow.streaming.ingest import ReportRefresh, ingest_clicks, open_quarantine, publish_report
 from tallyflow.streaming.runner import StreamOptions
 
@@ -30,6 +31,8 @@ from tallyflow.streaming.runner import StreamOptions
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run one command."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyflow").setLevel(logging.INFO)
     args.command(args)
 
 
@@ -66,14 +69,16 @@ def _load(args: Namespace) -> None:
 def _ingest(args: Namespace) -> None:
     """Ingest click messages into the store and, given an index, keep the report published."""
     spark = build_session()
-    if args.brokers:
-        messages = KafkaTopic(args.brokers, args.topic).subscribe(spark)
-    else:
+    if args.parquet:
         messages = read_feed(spark, args.topic, SCHEMAS["click_lines"])
+    else:
+        messages = _topic(args).subscribe(spark)
     store, quarantine = open_click_store(spark, args.store), open_quarantine(spark, args.quarantine)
     refresh = ReportRefresh(_index(args), args.refresh_every) if args.index else None
     options = StreamOptions(args.checkpoint, args.interval)
     ingest_clicks(messages, store, quarantine, options, refresh).awaitTermination()
+    if refresh and refresh.every > 1:
+        publish_report(store, refresh.index)
 
 
 def _report(args: Namespace) -> None:
@@ -83,8 +88,7 @@ def _report(args: Namespace) -> None:
 
 def _publish(args: Namespace) -> None:
     """Send the clicks of the store to a topic."""
-    topic = KafkaTopic(args.brokers, args.topic) if args.brokers else TextFolder(args.topic)
-    publish_clicks(open_click_store(build_session(), args.store).read(), topic, args.set_aside)
+    publish_clicks(open_click_store(build_session(), args.store).read(), _topic(args), args.set_aside)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -102,6 +106,10 @@ def _table(spark: SparkSession, name: str, partitioning: TimePartitioning | None
     return Table.at(spark, name, partitioning) if "/" in name else Table(spark, name, partitioning)
 
 
+def _topic(args: Namespace) -> Topic:
+    return KafkaTopic(args.brokers, args.topic) if args.brokers else TextFolder(args.topic)
+
+
 def _index(args: Namespace) -> Index:
     return SearchIndex(args.search_nodes, args.index) if args.search_nodes else JsonFolder(args.index)
 
@@ -141,12 +149,13 @@ def _parser() -> ArgumentParser:
 
     ingest = command("ingest", _ingest, topic="TOPIC", store="FOLDER", quarantine="FOLDER", checkpoint="FOLDER")
     ingest.add_argument("--interval", type=parse_duration, help="keep running, with a batch this often")
-    ingest.add_argument("--index")
+    ingest.add_argument("--parquet", action="store_true", help="TOPIC is a folder of click_lines files")
+    ingest.add_argument("--index", help="where to publish the report")
     ingest.add_argument("--refresh-every", type=int, default=1, metavar="BATCHES")
     report = command("report", _report, store="FOLDER", index="INDEX")
     publish = command("publish", _publish, store="FOLDER", topic="TOPIC", set_aside="FOLDER")
     for options in (ingest, publish):
-        options.add_argument("--brokers", help="Kafka brokers; without them, TOPIC is a folder")
+        options.add_argument("--brokers", help="Kafka brokers; without them, TOPIC is a folder of text files")
     for options in (ingest, report):
         options.add_argument("--search-nodes", help="Elasticsearch nodes; without them, INDEX is a folder")
     return parser

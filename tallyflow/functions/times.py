@@ -69,6 +69,11 @@ def epoch_micros(time: ColumnOrName) -> Column:
     return steps_between(time_literal(EPOCH), time, MICROSECOND)
 
 
+def in_utc(instant: ColumnOrName) -> Column:
+    """What a clock in UTC shows at an instant, that is, at a timestamp with a time zone."""
+    return time_literal(EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Fractional seconds from `start` to `end`."""
     return steps_between(start, end, MICROSECOND) / 1e6

@@ -19,6 +19,7 @@ from tallyflow.functions.reducers import REDUCERS
 from tallyflow.functions.times import minutes_between, parse_duration
 from tallyflow.operators.frames import Frames
 from tallyflow.operators.sequences import Sequences
+from tallyflow.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -145,8 +146,7 @@ def apply_calculations(
 ) -> DataFrame:
     """Add a column for each spec to rows that are unique by `(key, time)`, in one shuffle and one sort."""
     check_calculations(calculations, rows.schema, step)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    series = Sequences.of(rows, [key], [time], partitions=partitions)
+    series = Sequences.of(rows, [key], [time], partitions=shuffle_partitions(rows.sparkSession))
     return calculate(series, calculations, step).rows().select(*rows.columns, *targets(calculations))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.operators.skew import HotKeys
-from tallyflow.sources.workspace import checkpoint, materialize
+from tallyflow.workspace import checkpoint, materialize
 
 
 def sigma_clip(rows: DataFrame, key: str, value: str, sigmas: float, passes: int) -> DataFrame:

@@ -1,61 +1,83 @@
 """Ridge regression on two categorical factors, with no vector of coefficients held in one place."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.operators.joins import broadcast_if_fits, join_matching_nulls, measure
-from tallyflow.sources.workspace import checkpoint
+from tallyflow.workspace import checkpoint
 
 _RELATIVE_RESIDUAL = 1e-11
 _MOST_ITERATIONS = 1_000
 
 
 def fit_additive_effects(cells: DataFrame, many: str, few: str, penalty: float) -> DataFrame:
-    """Add to each cell the `effect` of its two levels, which may be null.
+    """Add to each cell the summed `effect` of its two levels, which may be null.
 
     `cells` has one row per pair of levels, with the number `n` of its observations and the `total` of their
     centred targets. The effects minimise the squared errors plus `penalty` times their own squares.
 
     Given the effects of the factor with `few` levels, those of the factor with `many` have a closed form.
-    Conjugate gradients solve the system that remains, with one pass over the cells per iteration.
+    Conjugate gradients solve the system that remains, with one pass over the cells per iteration. The cells
+    are arranged by `many` only once; a level has at most one for each level of `few`, however hot it is.
+    """
+    arranged = checkpoint(cells).repartition(many).sortWithinPartitions(many).persist()
+    try:
+        return checkpoint(_Ridge(arranged, many, few, penalty).fitted_cells())
+    finally:
+        arranged.unpersist()
+
+
+@dataclass(frozen=True)
+class _Ridge:
+    """The solver. Its vectors are columns of a table with one row per level of `few`.
+
+    They have their usual letters: `x` is the solution, `r` its residual, `p` the search direction, and `q`
+    the system applied to `p`. `scale` is the diagonal preconditioner.
     """
-    cells = checkpoint(cells)
-    effects = cells.select(few).distinct().withColumn("x", F.lit(0.0))
-    _, size = measure(effects.withColumns({"r": F.col("x"), "p": F.col("x")}))
-
-    def best_other_effect(unexplained: Column) -> Column:
-        level = Window.partitionBy(many)
-        return F.sum(unexplained).over(level) / (F.sum("n").over(level) + penalty)
-
-    def left_over(rows: DataFrame, unexplained: Column, *carried: str) -> DataFrame:
-        """Per level of `few`: what remains of `unexplained` once `many` has explained all it can."""
-        rows = rows.withColumn("left", unexplained - F.col("n") * best_other_effect(unexplained))
-        return rows.groupBy(few, *carried).agg(F.sum("left").alias("left"), (F.sum("n") + penalty).alias("scale"))
-
-    def with_state(state: DataFrame) -> DataFrame:
-        return join_matching_nulls(cells, broadcast_if_fits(state, size), [few])
-
-    # The usual letters: x the solution, r its residual, p the search direction and q the system applied to p.
-    state = left_over(cells, F.col("total")).selectExpr(few, "0D AS x", "left AS r", "left / scale AS p")
-    goal = None
-    for _ in range(_MOST_ITERATIONS):
-        applied = left_over(with_state(state), F.col("n") * F.col("p"), "x", "r", "p")
-        state = checkpoint(applied.withColumn("q", F.col("left") + penalty * F.col("p")))
-        rr, pq, rq, qq = state.selectExpr(
-            "sum(r * r / scale)", "sum(p * q)", "sum(r * q / scale)", "sum(q * q / scale)"
-        ).first()
+
+    cells: DataFrame
+    many: str
+    few: str
+    penalty: float
+
+    def fitted_cells(self) -> DataFrame:
+        start = self._left_over(self.cells, F.col("total"))
+        vectors = checkpoint(start.selectExpr(self.few, "0D AS x", "left AS r", "left / scale AS p"))
+        _, size = measure(vectors)
+        goal = None
+        for _ in range(_MOST_ITERATIONS):
+            vectors, before, after = self._step(self._cells_with(vectors, size))
+            goal = goal or before * _RELATIVE_RESIDUAL**2
+            if after <= goal:
+                effect = F.col("x") + self._effect_of_many(F.col("total") - F.col("n") * F.col("x"))
+                return self._cells_with(vectors, size).select(*self.cells.columns, effect.alias("effect"))
+        raise RuntimeError(f"The effects did not converge in {_MOST_ITERATIONS} iterations")
+
+    def _step(self, cells: DataFrame) -> tuple[DataFrame, float, float]:
+        """The next vectors, and the squared norm of the residual before and after."""
+        applied = self._left_over(cells, F.col("n") * F.col("p"), "x", "r", "p")
+        vectors = checkpoint(applied.withColumn("q", F.col("left") + self.penalty * F.col("p")))
+        products = ("sum(r * r / scale)", "sum(p * q)", "sum(r * q / scale)", "sum(q * q / scale)")
+        rr, pq, rq, qq = vectors.selectExpr(*products).first()
         if not rr:
-            break
-        goal = goal or rr * _RELATIVE_RESIDUAL**2
+            return vectors.select(self.few, "x"), 0.0, 0.0
         length = rr / pq
         next_rr = rr - 2 * length * rq + length**2 * qq
-        residual = F.col("r") - length * F.col("q")
-        direction = residual / F.col("scale") + next_rr / rr * F.col("p")
-        state = state.select(few, (F.col("x") + length * F.col("p")).alias("x"), residual.alias("r"), direction.alias("p"))
-        if next_rr <= goal:
-            break
-    else:
-        raise RuntimeError(f"The effects did not converge in {_MOST_ITERATIONS} iterations")
+        moved = vectors.withColumns({"x": F.col("x") + length * F.col("p"), "r": F.col("r") - length * F.col("q")})
+        direction = F.col("r") / F.col("scale") + next_rr / rr * F.col("p")
+        return moved.select(self.few, "x", "r", direction.alias("p")), rr, next_rr
+
+    def _cells_with(self, vectors: DataFrame, size: int) -> DataFrame:
+        return join_matching_nulls(self.cells, broadcast_if_fits(vectors, size), [self.few])
+
+    def _effect_of_many(self, unexplained: Column) -> Column:
+        level = Window.partitionBy(self.many)
+        return F.sum(unexplained).over(level) / (F.sum("n").over(level) + self.penalty)
 
-    effect = F.col("x") + best_other_effect(F.col("total") - F.col("n") * F.col("x"))
-    return with_state(state.select(few, "x")).select(*cells.columns, effect.alias("effect"))
+    def _left_over(self, cells: DataFrame, unexplained: Column, *kept: str) -> DataFrame:
+        """Per level of `few`, what is `left` of `unexplained` once the other factor has explained its part."""
+        cells = cells.withColumn("left", unexplained - F.col("n") * self._effect_of_many(unexplained))
+        scale = (F.sum("n") + self.penalty).alias("scale")
+        return cells.groupBy(self.few, *kept).agg(F.sum("left").alias("left"), scale)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators.joins import broadcast_if_fits, fits_broadcast, measure
 from tallyflow.operators.skew import HotKeys
-from tallyflow.sources.workspace import checkpoint, materialize
+from tallyflow.workspace import checkpoint, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import ColumnOrName, as_column
@@ -56,3 +56,25 @@ def repeat_per_slot(
 def last_slot_before(next_time: ColumnOrName, otherwise: ColumnOrName, step: timedelta) -> Column:
     """The last slot that a row stands for: the one before the next row, or `otherwise` if none follows."""
     return F.coalesce(as_column(next_time) - F.lit(step), otherwise)
+
+
+def fill_window(sparse: DataFrame, key: str, first_slot: Column, last_slot: Column, step: timedelta) -> DataFrame:
+    """Give each key a row for every slot of a window, carrying the values of all other columns forward.
+
+    Each key needs a row, if only of nulls, at `first_slot`. Rows before that are context: they pass through
+    as they are, and only the last of them hands its values on to the window.
+    """
+    values = [name for name in sparse.columns if name not in (key, "timestamp")]
+    in_order = Window.partitionBy(key).orderBy("timestamp")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hands_on = F.coalesce("_next", "timestamp") >= first_slot
+
+    def carried(name: str) -> Column:
+        return F.coalesce(name, F.last(F.when(hands_on, F.col(name)), ignorenulls=True).over(so_far))
+
+    filled = sparse.withColumn("_next", F.lead("timestamp").over(in_order))
+    filled = filled.withColumns({name: carried(name) for name in values})
+    time = F.col("timestamp")
+    stands_until = F.when(time < first_slot, time).otherwise(last_slot_before("_next", last_slot, step))
+    slots = repeat_per_slot(filled, time, stands_until, step, "_slot")
+    return slots.select(key, F.col("_slot").alias("timestamp"), *values)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.geo import cartesian_km, great_circle_km
 from tallyflow.operators.skew import HotKeys
-from tallyflow.sources.workspace import materialize
+from tallyflow.workspace import materialize
 
 _AXES = ("x", "y", "z")
 _SUBDIVISION = 4
@@ -87,7 +87,8 @@ def _prune(visits: DataFrame) -> DataFrame:
     """Tighten each probe's bound to its closest witness, and leave the cells that lie wholly beyond it."""
     probe, witness, low, high = map(F.col, ("probe", "witness", "low", "high"))
     to_witness = reduce(F.hypot, (probe[axis] - witness[axis] for axis in _AXES))
-    to_box = reduce(F.hypot, (F.greatest(low[axis] - probe[axis], probe[axis] - high[axis], F.lit(0.0)) for axis in _AXES))
+    outside_box = (F.greatest(low[axis] - probe[axis], probe[axis] - high[axis], F.lit(0.0)) for axis in _AXES)
+    to_box = reduce(F.hypot, outside_box)
     bound = F.least("bound", F.min(to_witness).over(Window.partitionBy("probe.probe_id")))
     promising = visits.withColumn("bound", bound).where(to_box <= F.col("bound") + _RESOLUTION_KM)
     return promising.select("probe", "bound", "cell", "sites")

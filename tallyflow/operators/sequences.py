@@ -5,7 +5,7 @@ only ordinary keys take that route. Hot keys are cut into slices of about equal
 slice is processed alone, and what it needs from the others comes from a summary of one row per slice.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import ColumnOrName
 from tallyflow.operators.joins import join_matching_nulls
-from tallyflow.operators.skew import HotKeys, hot_key_rows
-from tallyflow.sources.workspace import checkpoint
+from tallyflow.operators.skew import HotKeys, slice_rows
+from tallyflow.workspace import checkpoint
 
 Transform = Callable[[DataFrame], DataFrame]
 WindowTransform = Callable[[DataFrame, WindowSpec], DataFrame]
@@ -63,6 +63,11 @@ class Sequences:
             sliced = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
         return cls(keys, order, condense(whole), sliced)
 
+    @classmethod
+    def of_bounded(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
+        """Arrange rows of which no key can have many, such as the slots of one load."""
+        return cls(keys, order, rows, None)
+
     def rows(self, finish: Transform = lambda part: part) -> DataFrame:
         """All rows. An aggregation by the keys costs ordinary keys no shuffle if it is passed as `finish`."""
         if self.sliced is None:
@@ -169,7 +174,7 @@ class Sequences:
 
     def _in_even_slices(self, tail: int) -> DataFrame:
         """Cut hot keys anew by row number into slices of at least `tail` rows, and flag their last `tail`."""
-        size = max(tail, hot_key_rows(self.whole.sparkSession))
+        size = max(tail, slice_rows(self.whole.sparkSession))
         position = F.col("_number") - 1
         numbered = self.with_running_sum("_number", F.lit(1)).sliced.withColumns(
             {_SLICE: F.call_function("div", position, F.lit(size)), "_in_tail": position % size >= size - tail}

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import ColumnOrName
+from tallyflow.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.tallyflow.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
@@ -15,7 +16,9 @@ _DEFAULT_HOT_KEY_ROWS = 100_000
 # A key outside the largest 10,000 holds less than 0.01% of the rows, so it is no straggler, and takes the
 # ordinary route with all its rows.
 _MOST_HOT_KEYS = 10_000
-_MOST_SLICES = 20_000
+
+_PIECES_PER_TASK = 4
+_MOST_SLICES = 100_000
 _MOST_SALTS = 1_024
 
 
@@ -24,6 +27,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
+def slice_rows(spark: SparkSession) -> int:
+    """The size of the pieces that hot keys are cut into, allowing for several to hash to one task."""
+    return math.ceil(hot_key_rows(spark) / _PIECES_PER_TASK)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of `keys` that need splitting; false if there are none.
@@ -57,13 +65,11 @@ class HotKeys:
         hot = sizes.where(F.col("size") > limit).orderBy(F.desc("size")).take(_MOST_HOT_KEYS)
         if not hot:
             return cls(keys)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        return cls(
-            keys,
-            hashes=[row["hash"] for row in hot],
-            slices=min(max(math.ceil(sum(row["size"] for row in hot) / limit), cores), _MOST_SLICES),
-            salts=min(math.ceil(hot[0]["size"] / limit), _MOST_SALTS),
-        )
+        pieces = [math.ceil(row["size"] / slice_rows(rows.sparkSession)) for row in hot]
+        # Beyond a few pieces for each task of a shuffle, more would balance nothing.
+        most_pieces = min(_PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), _MOST_SLICES)
+        slices, salts = min(sum(pieces), most_pieces), min(max(pieces), most_pieces, _MOST_SALTS)
+        return cls(keys, [row["hash"] for row in hot], slices, salts)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)

@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.geo import is_position
@@ -19,7 +19,7 @@ def point_ownership(meters: DataFrame, wells: DataFrame, history: DataFrame) ->
     has no readings, `shared` if it is named more than once, and otherwise `ok`.
     """
 
-    def tally(owners: DataFrame, points, name: str) -> DataFrame:
+    def tally(owners: DataFrame, points: Column, name: str) -> DataFrame:
         return owners.select(F.explode(F.array_compact(points)).alias("point_id"), F.lit(1).alias(name))
 
     mentions = [

@@ -7,9 +7,14 @@ from tallyflow.plans.assets.points import DESCRIPTIONS, join_wells, unpivot_poin
 from tallyflow.sources.datasets import read_tables
 
 
+def meter_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every meter with its well: the asset table from which a load starts."""
+    return join_wells(*read_tables(spark, data_dir, "meters", "wells"))
+
+
 def asset_point_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sensor point behind each of the seven metrics of each meter."""
-    return unpivot_points(join_wells(*read_tables(spark, data_dir, "meters", "wells")), DESCRIPTIONS)
+    return unpivot_points(meter_assets(spark, data_dir), DESCRIPTIONS)
 
 
 def point_ownership_check(spark: SparkSession, data_dir: str) -> DataFrame:

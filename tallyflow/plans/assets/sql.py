@@ -13,6 +13,12 @@ WITH RECURSIVE assets AS (
     SELECT container_id, unnest({list(METRICS)}) AS operation, unnest([{METRIC_LIST}]) AS point_id FROM assets
 )"""
 
+ASSET_COLUMNS = """container_id, meter_name, route, location, meter_function, meters_lat, meters_long,
+    differential_pressure, static_pressure, flow_rate, flow_today, flow_yesterday, wells_lat, wells_long,
+    wells_name, casing_pressure, tubing_pressure"""
+
+METER_ASSETS = f"{WITH_ASSETS} SELECT {ASSET_COLUMNS} FROM assets"
+
 ASSET_POINT_MAP = f"""{WITH_ASSETS}
 SELECT * EXCLUDE ({METRIC_LIST}) FROM uses JOIN assets USING (container_id)"""
 

@@ -14,7 +14,7 @@ from tallyflow.functions.columns import has_text
 from tallyflow.functions.times import seconds_between
 from tallyflow.operators.sequences import Sequences
 from tallyflow.operators.skew import HotKeys
-from tallyflow.sources.workspace import checkpoint
+from tallyflow.workspace import checkpoint
 
 # A pause of this length or more ends a visit.
 SESSION_GAP = timedelta(minutes=30)

@@ -9,7 +9,7 @@ from tallyflow.operators.graphs import weighted_page_rank
 from tallyflow.operators.quantiles import aggregate_ranked, mean_capped_at, quantile, value_count
 from tallyflow.plans.clicks.journeys import page_moves, page_visits
 from tallyflow.plans.clicks.reports import REPORT_KEY
-from tallyflow.sources.workspace import checkpoint
+from tallyflow.workspace import checkpoint
 
 
 def _is_timed() -> Column:

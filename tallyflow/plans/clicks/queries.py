@@ -1,48 +1,47 @@
-"""The click jobs, run on a data folder. Those that write do so in a new folder of the shared scratch space."""
+"""The click jobs, run on a data folder. Unless told where, those that write use a new scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.plans.clicks import audience, journeys, messages, pages, recommendations, reports, sketches, store
 from tallyflow.sources.datasets import read_table
-from tallyflow.sources.folders import VersionedFolder
-from tallyflow.sources.indexes import JsonFolder
-from tallyflow.sources.topics import TextFolder
-from tallyflow.sources.workspace import materialize, new_folder
+from tallyflow.sources.folders import write_snapshot
+from tallyflow.sources.indexes import Index, JsonFolder
+from tallyflow.sources.topics import TextFolder, Topic
+from tallyflow.workspace import new_folder
 
 
 def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.flatten(read_table(spark, data_dir, "click_store"))
 
 
-def _published(report: DataFrame) -> DataFrame:
-    index = JsonFolder(new_folder(report.sparkSession, "report-index"))
+def _published(report: DataFrame, index: Index | None) -> DataFrame:
+    index = index or JsonFolder(new_folder(report.sparkSession, "report-index"))
     index.publish(report, reports.REPORT_KEY)
     return index.read(report.sparkSession, reports.REPORT_SCHEMA)
 
 
-def click_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_topic_publish(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
     """Publish the stored clicks as comma-separated records, setting aside those that the format cannot hold."""
-    folder = new_folder(spark, "click-topic")
-    stored = read_table(spark, data_dir, "click_store")
-    return store.publish_clicks(stored, TextFolder(f"{folder}/records"), f"{folder}/set_aside")
+    topic = topic or TextFolder(new_folder(spark, "click-topic"))
+    return store.publish_clicks(read_table(spark, data_dir, "click_store"), topic, new_folder(spark, "set-aside"))
 
 
-def click_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_decode(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write a typed log of every version of every click in the topic."""
-    return materialize(messages.click_log(read_table(spark, data_dir, "click_lines")), "click-log")
+    log = messages.click_log(read_table(spark, data_dir, "click_lines"))
+    return write_snapshot(log, path or new_folder(spark, "click-log"))
 
 
-def click_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_quarantine(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the messages that ingestion cannot use, with the reason, for repair and replay."""
-    return materialize(messages.quarantined(read_table(spark, data_dir, "click_lines")), "quarantine")
+    rejected = messages.quarantined(read_table(spark, data_dir, "click_lines"))
+    return write_snapshot(rejected, path or new_folder(spark, "quarantine"))
 
 
-def click_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a new version of the message log that holds only the latest message of each click."""
+def click_log_compaction(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the latest message of each click as a new log, which takes over only once it is complete."""
     compacted = messages.compacted_log(read_table(spark, data_dir, "click_lines"))
-    folder = VersionedFolder(spark, new_folder(spark, "compacted-log"))
-    version = folder.write(compacted.write.format("parquet"), "compacted", since=0)
-    return spark.read.schema(compacted.schema).parquet(version.path)
+    return write_snapshot(compacted, path or new_folder(spark, "compacted-log"))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +54,14 @@ def click_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.hourly_arrival_lag(read_table(spark, data_dir, "click_lines"))
 
 
-def click_store_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_store_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Export the store for analysts: flat, with real timestamps, in folders by day."""
-    return store.export_by_day(read_table(spark, data_dir, "click_store"), new_folder(spark, "click-export"))
+    return store.export_by_day(read_table(spark, data_dir, "click_store"), path or new_folder(spark, "click-export"))
 
 
-def click_store_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_store_cells(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Export the store as sorted cells for the bulk load of a wide-column database."""
-    return store.export_cells(read_table(spark, data_dir, "click_store"), new_folder(spark, "click-cells"))
+    return store.export_cells(read_table(spark, data_dir, "click_store"), path or new_folder(spark, "click-cells"))
 
 
 def click_store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,15 +70,15 @@ def click_store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.pending_changes(stored, read_table(spark, data_dir, "click_lines"))
 
 
-def click_report_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_report_index(spark: SparkSession, data_dir: str, index: Index | None = None) -> DataFrame:
     """Publish the page and country report of the page views as search documents."""
-    return _published(reports.page_report(read_table(spark, data_dir, "page_views")))
+    return _published(reports.page_report(read_table(spark, data_dir, "page_views")), index)
 
 
-def click_store_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the store to SQL as the view `stored_clicks`, and publish its page and country report."""
-    clicks = store.register_clicks(read_table(spark, data_dir, "click_store"), "stored_clicks")
-    return _published(reports.page_report(clicks))
+def click_store_report(spark: SparkSession, data_dir: str, index: Index | None = None) -> DataFrame:
+    """Offer the store to SQL as the view `clicks`, and publish its page and country report."""
+    clicks = store.register_clicks(read_table(spark, data_dir, "click_store"))
+    return _published(reports.page_report(clicks), index)
 
 
 def report_index_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,10 +142,10 @@ def approx_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.estimated_page_report(read_table(spark, data_dir, "page_views"))
 
 
-def approx_weekly_page_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_weekly_page_users(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write a sketch of each page's users per day, and estimate weekly users from those alone."""
-    daily = materialize(sketches.daily_user_sketches(_clicks(spark, data_dir)), "daily-users")
-    return sketches.weekly_users(daily)
+    daily = sketches.daily_user_sketches(_clicks(spark, data_dir))
+    return sketches.weekly_users(write_snapshot(daily, path or new_folder(spark, "daily-users")))
 
 
 def approx_heavy_pages(spark: SparkSession, data_dir: str) -> DataFrame:

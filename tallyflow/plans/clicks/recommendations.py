@@ -8,7 +8,7 @@ from tallyflow.functions.times import epoch_micros
 from tallyflow.operators.sequences import Sequences
 from tallyflow.operators.skew import HotKeys
 from tallyflow.plans.clicks.journeys import page_moves
-from tallyflow.sources.workspace import checkpoint
+from tallyflow.workspace import checkpoint
 
 # Stands for any previous page. No real one is named so, as clicks with an empty url are left out.
 _ANY_PAGE = ""

@@ -70,9 +70,9 @@ def export_cells(store: DataFrame, path: str) -> DataFrame:
     before they are unfolded into cells, in cell order, which spares sorting eight times the rows.
     """
     names = sorted(f"{family}:{field}" for family, fields in FAMILIES.items() for field in fields)
-    cells = F.array(*(F.struct(F.lit(name).alias("cell"), F.col(name.replace(":", ".")).alias("cell_value")) for name in names))
+    cells = F.array(*(F.struct(F.lit(name), F.col(name.replace(":", ".")).alias("value")) for name in names))
     ordered = store.repartitionByRange("click_id").sortWithinPartitions("click_id")
-    rows = ordered.select(F.col("click_id").alias("row_key"), F.inline(cells)).where(F.isnotnull("cell_value"))
+    rows = ordered.select("click_id", F.inline(cells)).toDF("row_key", "cell", "cell_value").dropna()
     rows.write.parquet(path)
     return store.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -44,7 +44,9 @@ def metric_cells(history: DataFrame, points: PointMap, step: timedelta = STEP, c
     return labelled.select(*SERIES_KEY, *one_column_per("operation", points.metrics, "value"))
 
 
-def measured_series(history: DataFrame, points: PointMap, step: timedelta = STEP, ceiling: float = CEILING) -> DataFrame:
+def measured_series(
+    history: DataFrame, points: PointMap, step: timedelta = STEP, ceiling: float = CEILING
+) -> DataFrame:
     """One row per meter and slot in which anything was measured, with a column per metric."""
     return merge_cells(metric_cells(history, points, step, ceiling), SERIES_KEY)
 

@@ -1,10 +1,12 @@
 """Models of each meter's flow. The per-meter ones are fitted by aggregation, for all meters at once."""
 
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.times import date_of, time_literal
@@ -12,7 +14,8 @@ from tallyflow.operators.quantiles import aggregate_ranked, quantile, value_coun
 from tallyflow.operators.skew import HotKeys
 from tallyflow.plans.assets.points import METER, PointMap
 from tallyflow.plans.readings.buckets import CEILING, SERIES_KEY, kept_buckets, measured_series
-from tallyflow.sources.workspace import checkpoint
+from tallyflow.plans.readings.signals import usable
+from tallyflow.workspace import checkpoint
 
 # An example is an outlier if its flow is off the meter's usual relation by more than this, in log terms.
 _OUTLIER_DISTANCE = 0.25
@@ -30,10 +33,15 @@ def predict_flow(meters: DataFrame, history: DataFrame, train_before: datetime,
     the outliers. A ridge regression on the other examples then refines `c` and the two exponents.
     """
     points = PointMap.of_metrics(meters, "differential_pressure", "static_pressure", "flow_rate")
-    examples = measured_series(history, points).where(" AND ".join(f"{name} > 0" for name in points.metrics))
-    examples = examples.withColumns({"d": F.log("differential_pressure"), "s": F.log("static_pressure")})
+    is_example = reduce(and_, (F.col(name) > 0 for name in points.metrics))
+    # In logs, with `d` and `s` for the two pressures, the relation is linear.
     orifice = (F.col("d") + F.col("s")) / 2
-    examples = checkpoint(examples.select(*SERIES_KEY, "flow_rate", "d", "s", (F.log("flow_rate") - orifice).alias("c")))
+    examples = checkpoint(
+        measured_series(history, points)
+        .where(is_example)
+        .selectExpr(*SERIES_KEY, "flow_rate", "ln(differential_pressure) AS d", "ln(static_pressure) AS s")
+        .withColumn("c", F.log("flow_rate") - orifice)
+    )
     is_training = F.col("timestamp") < time_literal(train_before)
     hot = HotKeys.find(examples, [METER])
 
@@ -73,7 +81,7 @@ def forecast_decline(meters: DataFrame, history: DataFrame, days_ahead: int = 30
     )
     slope = F.regr_slope("log_rate", "day")
 
-    def rate_on(day):
+    def rate_on(day: Column) -> Column:
         return F.exp(F.avg("log_rate") + slope * (day - F.avg("day")))
 
     fits = days.groupBy("point_id").agg(
@@ -89,11 +97,12 @@ def forecast_decline(meters: DataFrame, history: DataFrame, days_ahead: int = 30
 def daily_profiles(meters: DataFrame, history: DataFrame) -> DataFrame:
     """Each meter's `profile`: its median flow in the eight three-hour blocks of the day, scaled to average 1."""
     points = PointMap.of_metrics(meters, "flow_rate")
-    flowing = points.prefilter(history).where(F.isnotnull("capture_date") & (F.col("value") > 0) & (F.col("value") < CEILING))
+    flowing = usable(points.prefilter(history)).where("value > 0")
     blocks = flowing.withColumn("block", F.floor(F.hour("capture_date") * _PROFILE_BLOCKS / 24))
     medians = aggregate_ranked(blocks, ["point_id", "block"], "value", quantile(0.5).alias("median"))
-    shape = (F.max(F.when(F.col("block") == block, F.col("median"))) / F.avg("median") for block in range(_PROFILE_BLOCKS))
-    profiles = medians.groupBy("point_id").agg(F.array(*shape).alias("profile"), F.count("*").alias("blocks"))
+    in_order = (F.max(F.when(F.col("block") == block, F.col("median"))) for block in range(_PROFILE_BLOCKS))
+    profile = F.array(*(median / F.avg("median") for median in in_order))
+    profiles = medians.groupBy("point_id").agg(profile.alias("profile"), F.count("*").alias("blocks"))
     return points.label(profiles.where(F.col("blocks") == _PROFILE_BLOCKS)).select(METER, "profile")
 
 

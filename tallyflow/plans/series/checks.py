@@ -84,7 +84,8 @@ def reading_fates(history: DataFrame, points: PointMap, settings: LoadSettings)
         F.isnull(value).alias("lacks_value"),
     ).agg(F.count("*").alias("readings"), F.avg(value).alias("mean"))
 
-    was_written_before = (F.col("load_number") > 1) & (F.col("slot") == (F.col("load_number") - 1).cast("long") * slots_per_load)
+    last_slot_of_previous_load = (F.col("load_number") - 1).cast("long") * slots_per_load
+    was_written_before = (F.col("load_number") > 1) & (F.col("slot") == last_slot_of_previous_load)
     fate = (
         F.when(F.isnull("slot"), "no_time")
         .when(F.isnull("load_number"), "before_origin")

@@ -4,30 +4,25 @@ A load writes its rows first and the audit row last. If it stops in between, run
 starts from the same cursor and skips the keys that are already stored.
 """
 
-import math
+import logging
 from datetime import datetime
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from tallyflow.functions.times import MICROSECOND, is_slot_start, time_literal
-from tallyflow.operators.calculations import calculate, check_calculations, rows_of_context, targets
-from tallyflow.operators.grid import last_slot_before, merge_cells, repeat_per_slot
-from tallyflow.operators.joins import broadcast_if_fits, measure, row_bytes
-from tallyflow.operators.keys import latest_per_key, require_key
-from tallyflow.operators.sequences import Sequences
-from tallyflow.operators.skew import HotKeys
-from tallyflow.plans.assets.points import METER, PointMap
-from tallyflow.plans.readings.buckets import SERIES_KEY, metric_cells
+from pyspark.sql import DataFrame
+
+from tallyflow.functions.times import is_slot_start
+from tallyflow.operators.calculations import check_calculations
+from tallyflow.operators.joins import broadcast_if_fits, row_bytes
+from tallyflow.plans.assets.points import METER
+from tallyflow.plans.readings.buckets import SERIES_KEY
 from tallyflow.plans.series.audit import read_cursor, record_span
+from tallyflow.plans.series.rows import Estate, stored_context, window_rows
 from tallyflow.plans.series.settings import LoadSettings, LoadWindow
-from tallyflow.plans.series.target import as_stored, calculated_fields, without_nan
+from tallyflow.plans.series.target import as_stored, calculated_fields
 from tallyflow.sources.tables import Table
-from tallyflow.sources.workspace import checkpoint
+from tallyflow.workspace import checkpoint
 
-# The grid is far larger than the shuffled readings, so tasks are sized by the rows they will produce.
-_GRID_ROWS_PER_TASK = 2_000_000
+logger = logging.getLogger(__name__)
 
 
 class LoadMode(StrEnum):
@@ -67,21 +62,18 @@ class SeriesLoader:
         settings: LoadSettings | None = None,
         keep_rows: bool = False,
     ):
-        self.assets = checkpoint(assets)
-        self.history, self.target, self.audit = history, target, audit
+        self.estate = Estate.of(assets)
+        self.history = history
+        self.target = target
+        self.audit = audit
         self.settings = settings or LoadSettings()
         self.keep_rows = keep_rows
-        require_key(self.assets, [METER])
-        self._meter_count, self._asset_bytes = measure(self.assets)
-        self._points = PointMap.of_assets(self.assets, self._meter_count)
-        readings = dict.fromkeys(self._points.metrics, F.lit(None).cast("double"))
-        self._base_schema = assets.withColumns({**readings, "timestamp": time_literal(None)}).schema
-        check_calculations(self.settings.calculations, self._base_schema, self.settings.step)
+        check_calculations(self.settings.calculations, self.estate.base_schema(), self.settings.step)
 
     def refresh(self) -> DataFrame:
         """Replace all of the target with the first window."""
         self._prepare_target()
-        rows = self.compute(self.settings.window_after(None))
+        rows = self._rows(self.settings.window_after(None))
         if self.audit.exists():
             # Should the refresh stop, the old cursor must not vouch for rows that are gone.
             record_span(self.audit, None, None)
@@ -101,7 +93,7 @@ class SeriesLoader:
             raise ValueError("Catching up needs an end: set `until`")
         self._prepare_target()
         loads, cursor = 0, read_cursor(self.audit)
-        while self._meter_count and self.settings.window_after(cursor).slots:
+        while self.estate.count and self.settings.window_after(cursor).slots:
             self.write_after(cursor)
             self.update_audit()
             loads, cursor = loads + 1, read_cursor(self.audit)
@@ -111,91 +103,38 @@ class SeriesLoader:
         """The first half of an append: store those rows of the next window that the target lacks."""
         window = self.settings.window_after(cursor)
         self._prepare_target()
-        continues = cursor is not None and not self.settings.cold_start
-        rows = self.compute(window, self.context(cursor) if continues else None)
         if not window.slots:
-            return rows.limit(0)
-        missing = self._not_yet_stored(rows, window)
-        if missing is not None:
-            self.target.append(as_stored(missing, self.settings.calculations))
+            return self._rows(window)
+        continues = cursor is not None and not self.settings.cold_start
+        context = stored_context(self.estate, self.target, self.settings, cursor) if continues else None
+        rows = self._rows(window, context)
+        self._append_missing(as_stored(rows, self.settings.calculations), window)
         return rows
 
     def update_audit(self) -> None:
         """The second half of any load: record the target's time span."""
         record_span(self.audit, *self.target.time_span())
 
-    def context(self, cursor: datetime) -> DataFrame:
-        """The stored readings that new rows continue from.
-
-        That is as many steps up to the cursor as the calculations reach back or, for a meter with no row in
-        that time, its latest row. Stored calculations are rounded, so they are made anew from the readings.
-        """
-        reach = self.settings.step * max(rows_of_context(self.settings.calculations, self.settings.step), 1)
-        columns = [*SERIES_KEY, *self._points.metrics]
-        recent = checkpoint(self.target.read_between(cursor - reach + MICROSECOND, cursor).select(*columns))
-        idle = checkpoint(self.assets.select(METER).join(recent.select(METER).distinct(), METER, "left_anti"))
-        idle_count = idle.count()
-        if not idle_count:
-            return without_nan(recent, self._points.metrics)
-        older = self.target.read_between(None, cursor - reach).select(*columns)
-        older = older.join(broadcast_if_fits(idle, idle_count * row_bytes(1)), METER, "left_semi")
-        latest = checkpoint(latest_per_key(older, [METER], ["timestamp"]))
-        return without_nan(recent.unionByName(latest), self._points.metrics)
-
-    def compute(self, window: LoadWindow, context: DataFrame | None = None) -> DataFrame:
-        """The rows of a window, as one lazy plan that shuffles readings twice and the dense grid never.
-
-        A meter has at most one row per slot of the horizon and its context, so none can be a hot key.
-        """
-        step, calculations = self.settings.step, self.settings.calculations
-        grid = self._filled_grid(self._sparse_rows(window, context), window)
-        series = Sequences.of(grid, [METER], ["timestamp"], hot=HotKeys([METER]))
-        rows = calculate(series, calculations, step).rows().where(F.col("timestamp") >= time_literal(window.first_slot))
-        if self.keep_rows:
-            rows = checkpoint(rows)
-        descriptions = broadcast_if_fits(self.assets.drop(*self._points.metrics), self._asset_bytes)
-        return rows.join(descriptions, METER).select(*self.assets.columns, "timestamp", *targets(calculations))
-
-    def _sparse_rows(self, window: LoadWindow, context: DataFrame | None) -> DataFrame:
-        """By meter: the context, the measured slots, and the window's first slot even if it is empty."""
-        in_window = F.col("capture_date").between(time_literal(window.first_reading), time_literal(window.last_reading))
-        rows = metric_cells(self.history.where(in_window), self._points, self.settings.step, self.settings.ceiling)
-        first_slots = self.assets.select(METER, time_literal(window.first_slot).alias("timestamp"))
-        rows = rows.unionByName(first_slots, allowMissingColumns=True)
-        if context is not None:
-            rows = rows.unionByName(context)
-        grid_rows = self._meter_count * window.slots
-        tasks = max(math.ceil(grid_rows / _GRID_ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
-        return merge_cells(rows.repartition(tasks, METER), SERIES_KEY)
-
-    def _filled_grid(self, sparse: DataFrame, window: LoadWindow) -> DataFrame:
-        """Carry values forward, then repeat each new row up to the next one.
-
-        Context rows stay as they were stored. Only the last of them hands its values on to the new rows.
-        """
-        step, metrics = self.settings.step, self._points.metrics
-        in_order = Window.partitionBy(METER).orderBy("timestamp")
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        is_new = F.col("timestamp") >= time_literal(window.first_slot)
-        hands_on = F.coalesce("next_time", "timestamp") >= time_literal(window.first_slot)
-        carried = {name: F.last(F.when(hands_on, F.col(name)), ignorenulls=True).over(so_far) for name in metrics}
-        filled = sparse.withColumn("next_time", F.lead("timestamp").over(in_order))
-        filled = filled.withColumns({name: F.coalesce(name, carried[name]) for name in metrics})
-        last = F.when(is_new, last_slot_before("next_time", time_literal(window.last_slot), step))
-        slots = repeat_per_slot(filled, "timestamp", last.otherwise(F.col("timestamp")), step, "slot")
-        return slots.select(METER, F.col("slot").alias("timestamp"), *metrics)
-
-    def _not_yet_stored(self, rows: DataFrame, window: LoadWindow) -> DataFrame | None:
-        """`rows` without the keys that a stopped load left behind, or `None` if it left them all."""
-        stored = self.target.read_between(window.first_slot, window.last_slot).select(*SERIES_KEY)
-        meters = broadcast_if_fits(self.assets.select(METER), self._asset_bytes)
-        stored = stored.where(is_slot_start("timestamp", self.settings.step)).join(meters, METER, "left_semi")
-        count = stored.count()
-        if count == self._meter_count * window.slots:
-            return None
-        if count == 0:
-            return rows
-        return rows.join(broadcast_if_fits(stored, count * row_bytes(2)), list(SERIES_KEY), "left_anti")
-
     def _prepare_target(self) -> None:
-        self.target.prepare(self._base_schema, calculated_fields(self.settings.calculations))
+        self.target.prepare(self.estate.base_schema(), calculated_fields(self.settings.calculations))
+
+    def _rows(self, window: LoadWindow, context: DataFrame | None = None) -> DataFrame:
+        logger.info("Loading %d slots from %s for %d meters", window.slots, window.first_slot, self.estate.count)
+        rows = window_rows(self.estate, self.history, self.settings, window, context)
+        return checkpoint(rows) if self.keep_rows else rows
+
+    def _append_missing(self, rows: DataFrame, window: LoadWindow) -> None:
+        """Skip the keys that a stopped load left behind. Usually that is none of them, or all."""
+        stored = (
+            self.target.read_between(window.first_slot, window.last_slot)
+            .select(*SERIES_KEY)
+            .where(is_slot_start("timestamp", self.settings.step))
+            .join(self.estate.descriptions(), METER, "left_semi")
+        )
+        count = stored.count()
+        if count:
+            logger.warning("%d rows after the cursor are already stored, and stay as they are", count)
+            stored = broadcast_if_fits(stored, count * row_bytes(len(SERIES_KEY)))
+            rows = rows.join(stored, list(SERIES_KEY), "left_anti")
+        if count != self.estate.count * window.slots:
+            self.target.append(rows)

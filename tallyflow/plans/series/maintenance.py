@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.times import floor_to_step, time_literal
 from tallyflow.operators.calculations import Calculation, apply_calculations, targets
-from tallyflow.operators.joins import broadcast_if_fits, measure
+from tallyflow.operators.grid import repeat_per_slot
 from tallyflow.operators.keys import require_key
-from tallyflow.plans.assets.points import DESCRIPTIONS, METER, PointMap
+from tallyflow.operators.sequences import Sequences
+from tallyflow.operators.skew import HotKeys
+from tallyflow.plans.assets.points import DESCRIPTIONS, METER
 from tallyflow.plans.readings.buckets import SERIES_KEY, STEP, measured_series
+from tallyflow.plans.series.checks import missing_stretches
+from tallyflow.plans.series.rows import Estate
 from tallyflow.plans.series.settings import STANDARD_CALCULATIONS
-from tallyflow.plans.series.target import as_stored, calculated_fields
+from tallyflow.plans.series.target import as_stored, calculated_fields, without_nan
 from tallyflow.sources.tables import Table
-from tallyflow.sources.workspace import materialize
+from tallyflow.workspace import materialize
 
 
 def backfill_calculations(target: Table, calculations: Sequence[Calculation] = STANDARD_CALCULATIONS) -> None:
@@ -26,41 +30,58 @@ def backfill_calculations(target: Table, calculations: Sequence[Calculation] = S
     target.rewrite(as_stored(calculated, calculations))
 
 
-def merge_late_readings(target: Table, assets: DataFrame, history: DataFrame, cursor: datetime) -> DataFrame:
+def merge_late_readings(target: Table, estate: Estate, history: DataFrame, cursor: datetime | None) -> DataFrame:
     """Upsert the buckets at or before the cursor, which no append will read. Returns each key's `action`.
 
     A stored row takes the late metrics and keeps its others. A missing row is inserted with the meter's
     present descriptions. Nothing is carried forward or calculated; `backfill_calculations` does the latter.
     """
-    points = PointMap.of_assets(assets)
-    behind_cursor = history.where(F.col("capture_date") < time_literal(floor_to_step(cursor, STEP) + STEP))
-    late = measured_series(behind_cursor, points).join(assets.drop(*points.metrics), METER)
-    late = materialize(late.select(*SERIES_KEY, F.struct(*points.metrics, *DESCRIPTIONS).alias("late")))
-    earliest = late.agg(F.min("timestamp")).first()[0] or cursor
+    metrics = estate.points.metrics
+    is_late = F.col("capture_date") < time_literal(cursor and floor_to_step(cursor, STEP) + STEP)
+    late = measured_series(history.where(is_late), estate.points).join(estate.descriptions(), METER)
+    late = materialize(late.select(*SERIES_KEY, F.struct(*metrics, *DESCRIPTIONS).alias("late")))
+    stored = target.read_between(*late.agg(F.min("timestamp"), F.max("timestamp")).first())
 
-    stored = target.read_between(earliest, cursor).withColumn("action", F.lit("updated"))
     is_new, incoming = F.isnull("action"), F.col("late")
-    merged = late.join(stored, list(SERIES_KEY), "left").withColumns(
-        {
-            **{name: F.coalesce(incoming[name], name) for name in points.metrics},
-            **{name: F.when(is_new, incoming[name]).otherwise(F.col(name)) for name in DESCRIPTIONS},
-            "action": F.coalesce("action", F.lit("inserted")),
-        }
+    merged = (
+        late.join(stored.withColumn("action", F.lit("updated")), list(SERIES_KEY), "left")
+        .withColumns({name: F.coalesce(incoming[name], name) for name in metrics})
+        .withColumns({name: F.when(is_new, incoming[name]).otherwise(F.col(name)) for name in DESCRIPTIONS})
+        .fillna({"action": "inserted"})
     )
     changes = materialize(merged.drop("late"))
     target.upsert(changes, SERIES_KEY)
     return changes.select(*SERIES_KEY, "action")
 
 
-def sync_descriptions(target: Table, assets: DataFrame) -> DataFrame:
+def repair_gaps(target: Table, estate: Estate, history: DataFrame, cursor: datetime | None) -> None:
+    """Append the slots that meters lack up to the cursor. Stored rows stay as they are.
+
+    The new rows hold the buckets that the history has for them, and otherwise carry on from the row before.
+    """
+    metrics, gap_key = estate.points.metrics, [METER, "first_missing"]
+    gaps = materialize(missing_stretches(estate.assets, target.read(), cursor))
+    first, last, longest = gaps.agg(F.min("first_missing"), F.max("last_missing"), F.max("missing_slots")).first()
+    if not longest:
+        return
+    in_reach = F.col("capture_date").between(time_literal(first), time_literal(last + STEP))
+    slots = repeat_per_slot(gaps, "first_missing", "last_missing", STEP, "timestamp").select(*gap_key, "timestamp")
+    slots = slots.join(measured_series(history.where(in_reach), estate.points), list(SERIES_KEY), "left")
+
+    stored = without_nan(target.read_between(first - STEP, last), metrics).select(*SERIES_KEY, *metrics)
+    seeds = stored.withColumn("first_missing", F.col("timestamp") + F.lit(STEP)).join(gaps, gap_key, "left_semi")
+    hot = HotKeys.find(gaps, gap_key, "missing_slots", at_most=longest)
+    filled = Sequences.of(slots.unionByName(seeds), gap_key, ["timestamp"], hot).carry_forward(metrics).rows()
+    target.append(filled.where("timestamp >= first_missing").join(estate.descriptions(), METER))
+
+
+def sync_descriptions(target: Table, estate: Estate) -> DataFrame:
     """Give stored rows the present descriptions of their meter. Returns the keys of the rows that changed.
 
     Rows of meters that no longer exist stay as they are.
     """
-    _, size = measure(assets)
-    present = assets.select(METER, F.struct(*DESCRIPTIONS).alias("present"))
-    joined = target.read().join(broadcast_if_fits(present, size), METER)
-    outdated = joined.where(F.struct(*DESCRIPTIONS) != F.col("present"))
+    present = estate.descriptions().select(METER, F.struct(*DESCRIPTIONS).alias("present"))
+    outdated = target.read().join(present, METER).where(F.struct(*DESCRIPTIONS) != F.col("present"))
     changes = materialize(outdated.drop(*DESCRIPTIONS).select("*", "present.*").drop("present"))
     target.upsert(changes, SERIES_KEY)
     return changes.select(*SERIES_KEY)

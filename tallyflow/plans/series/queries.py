@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.times import time_literal
 from tallyflow.operators.calculations import Calculation, CounterRate, Difference, ElapsedMinutes, Rolling, targets
-from tallyflow.plans.assets.points import DESCRIPTIONS, METRICS, PointMap, join_wells
+from tallyflow.plans.assets.points import DESCRIPTIONS, METRICS, PointMap
+from tallyflow.plans.assets.queries import meter_assets
 from tallyflow.plans.readings.buckets import SERIES_KEY
 from tallyflow.plans.series import analytics, checks, maintenance
 from tallyflow.plans.series.audit import cursor_of, read_cursor, resync_audit
 from tallyflow.plans.series.load import LoadMode, SeriesLoader, load_series
+from tallyflow.plans.series.rows import Estate, stored_context
 from tallyflow.plans.series.settings import STANDARD_CALCULATIONS, LoadSettings
 from tallyflow.plans.series.target import BY_DATE, BY_MONTH, without_nan
 from tallyflow.sources.datasets import read_table, read_tables
 from tallyflow.sources.tables import Table, TimePartitioning
-from tallyflow.sources.workspace import new_folder
+from tallyflow.workspace import new_folder
 
 # Single loads read capture times in (start, end], which is how the rows already stored were made.
 SINGLE_LOAD = LoadSettings(whole_slots=False)
@@ -37,12 +39,12 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "meter_series")
 
 
-def _assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return join_wells(*read_tables(spark, data_dir, "meters", "wells"))
+def _estate(spark: SparkSession, data_dir: str) -> Estate:
+    return Estate.of(meter_assets(spark, data_dir))
 
 
 def _load_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _assets(spark, data_dir), read_table(spark, data_dir, "point_history")
+    return meter_assets(spark, data_dir), read_table(spark, data_dir, "point_history")
 
 
 def _new_table(spark: SparkSession, name: str, partitioning: TimePartitioning | None = None) -> Table:
@@ -93,6 +95,12 @@ def meter_series_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_nan(target.read()).select(*SERIES_KEY, *METRICS, audit_end_date)
 
 
+def series_load_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the stored rows that the next append continues from, which explain its first values."""
+    cursor = cursor_of(read_table(spark, data_dir, "load_audit")) or SINGLE_LOAD.origin
+    return stored_context(_estate(spark, data_dir), _copy_target(spark, data_dir), SINGLE_LOAD, cursor)
+
+
 def load_audit_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the audit row up to date with the real span of the stored series."""
     return resync_audit(_series(spark, data_dir), _copy(spark, data_dir, "load_audit"))
@@ -108,8 +116,8 @@ def series_calc_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_reading_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the readings behind the cursor into the stored series, and say what became of each row."""
     target = _copy_target(spark, data_dir)
-    cursor = cursor_of(read_table(spark, data_dir, "load_audit")) or datetime.min
-    actions = maintenance.merge_late_readings(target, *_load_inputs(spark, data_dir), cursor)
+    history, audit = read_tables(spark, data_dir, "point_history", "load_audit")
+    actions = maintenance.merge_late_readings(target, _estate(spark, data_dir), history, cursor_of(audit))
     merged = without_nan(target.read()).select(*SERIES_KEY, *METRICS)
     return merged.join(actions, list(SERIES_KEY), "left").fillna({"action": "kept"})
 
@@ -117,7 +125,7 @@ def late_reading_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_attribute_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the descriptions in stored rows after meters and wells were renamed, moved or reassigned."""
     target = _copy_target(spark, data_dir)
-    changed = maintenance.sync_descriptions(target, _assets(spark, data_dir)).withColumn("changed", F.lit(True))
+    changed = maintenance.sync_descriptions(target, _estate(spark, data_dir)).withColumn("changed", F.lit(True))
     synced = target.read().select(*SERIES_KEY, *DESCRIPTIONS)
     return synced.join(changed, list(SERIES_KEY), "left").fillna({"changed": False})
 
@@ -135,6 +143,14 @@ def series_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.missing_stretches(meters, series, cursor_of(audit))
 
 
+def series_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the missing stretches into the stored series, and return its keys and readings."""
+    target = _copy_target(spark, data_dir)
+    history, audit = read_tables(spark, data_dir, "point_history", "load_audit")
+    maintenance.repair_gaps(target, _estate(spark, data_dir), history, cursor_of(audit))
+    return without_nan(target.read()).select(*SERIES_KEY, *METRICS)
+
+
 def load_reading_accounting(spark: SparkSession, data_dir: str, settings: LoadSettings = SINGLE_LOAD) -> DataFrame:
     """Account for every raw reading under a refresh and the appends that follow it."""
     points = PointMap.of_meters(*read_tables(spark, data_dir, "meters", "wells"))

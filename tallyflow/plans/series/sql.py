@@ -2,7 +2,7 @@
 
 from tallyflow.operators.calculations import targets
 from tallyflow.plans.assets.points import DESCRIPTIONS
-from tallyflow.plans.assets.sql import METRIC_LIST, WITH_ASSETS
+from tallyflow.plans.assets.sql import ASSET_COLUMNS, METRIC_LIST, WITH_ASSETS
 from tallyflow.plans.readings.sql import WITH_BUCKETS, buckets_of, per_metric
 from tallyflow.plans.series.settings import STANDARD_CALCULATIONS
 
@@ -13,9 +13,7 @@ _MINUTES = "date_diff('microsecond', lag(timestamp) OVER w, timestamp) / 6e7"
 _CALCULATED = targets(STANDARD_CALCULATIONS)
 _ROUNDED = ", ".join(f"CAST(CAST({name} AS DECIMAL(38, 8)) AS DECIMAL(38, 2)) AS {name}" for name in _CALCULATED)
 
-_BASE_COLUMNS = """container_id, meter_name, route, location, meter_function, meters_lat, meters_long,
-    differential_pressure, static_pressure, flow_rate, flow_today, flow_yesterday, wells_lat, wells_long,
-    wells_name, casing_pressure, tubing_pressure, timestamp"""
+_BASE_COLUMNS = f"{ASSET_COLUMNS}, timestamp"
 
 _STORED = f"""stored AS (
     SELECT * REPLACE ({per_metric("CASE WHEN NOT isnan({m}) THEN {m} END AS {m}")}) FROM meter_series
@@ -89,6 +87,9 @@ SELECT *, max(timestamp) OVER () AS audit_end_date FROM (
     UNION ALL
     SELECT container_id, timestamp, {METRIC_LIST} FROM loaded ANTI JOIN stored USING (container_id, timestamp))"""
 
+SERIES_LOAD_CONTEXT = f"""
+SELECT container_id, timestamp, {METRIC_LIST} FROM ({_APPEND_CONTEXT}) SEMI JOIN meters USING (container_id)"""
+
 LOAD_AUDIT_UPSERT = f"""
 SELECT min(timestamp) AS start_date, max(timestamp) AS end_date, count(*) AS row_count,
     {_CURSOR} AS previous_end_date, count(*) FILTER (coalesce(timestamp > {_CURSOR}, true)) AS rows_after_cursor,
@@ -140,6 +141,19 @@ SELECT container_id, min(timestamp) AS first_missing, max(timestamp) AS last_mis
         WHEN max(slot) = slots THEN 'trailing' ELSE 'inner' END AS gap_kind
 FROM missing GROUP BY container_id, run, slots"""
 
+SERIES_GAP_REPAIR = f"""{WITH_BUCKETS}, {_STORED}, slots AS (
+    SELECT container_id, first_missing,
+        unnest(generate_series(first_missing, last_missing, INTERVAL 15 MINUTE)) AS timestamp
+    FROM ({SERIES_GAP_CHECK})
+)
+SELECT container_id, timestamp, {METRIC_LIST} FROM stored
+UNION ALL
+SELECT s.container_id, s.timestamp, {per_metric("coalesce(last_value(wide.{m} IGNORE NULLS) OVER gap, seed.{m})")}
+FROM slots s
+LEFT JOIN wide ON wide.container_id = s.container_id AND wide.timestamp = s.timestamp
+LEFT JOIN stored seed ON seed.container_id = s.container_id AND seed.timestamp = first_missing - INTERVAL 15 MINUTE
+WINDOW gap AS (PARTITION BY s.container_id, first_missing ORDER BY s.timestamp)"""
+
 LOAD_READING_ACCOUNTING = f"""{WITH_ASSETS}, numbered AS (
     SELECT point_id, capture_date, CASE WHEN NOT isnan(value) THEN value END AS value,
         CASE WHEN capture_date > {_ORIGIN}

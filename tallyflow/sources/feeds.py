@@ -3,27 +3,31 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tallyflow.sources.folders import date_in_order, list_names
+from tallyflow.sources.folders import date_in_order
 
 
-def read_feed(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
-) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the files in a folder, oldest first, and those that arrive later."""
     reader = spark.readStream.schema(schema)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay(table: DataFrame, folder: str, batches: int = 3, files_per_batch: int = 4) -> DataFrame:
-    """Stream all rows of a table, as stored, in about so many micro-batches, for a backfill or a rehearsal.
+def replay(spark: SparkSession, path: str, schema: str, scratch: str, batches: int = 3) -> DataFrame:
+    """Stream all rows of a Parquet table in about so many micro-batches, for a backfill or a rehearsal.
 
-    A file source never splits a file between batches, so the rows are first copied to the new `folder`, in
-    at least `files_per_batch` files for each batch.
+    A file is never split between batches. A table with too few files is therefore first copied, in its
+    stored order, to smaller ones in the new folder `scratch`. Any other is streamed where it lies.
     """
-    spark = table.sparkSession
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / (batches * files_per_batch))).parquet(folder)
-    files = sorted(name for name in list_names(spark, folder) if name.endswith(".parquet"))
-    date_in_order(spark, folder, files)
-    return read_feed(spark, folder, table.schema, math.ceil(len(files) / batches))
+    table = spark.read.schema(schema).parquet(path)
+    files = table.inputFiles()
+    if len(files) < batches:
+        path, files = scratch, _split(table, scratch, pieces=4 * batches)
+    return read_feed(spark, path, schema, math.ceil(len(files) / batches))
+
+
+def _split(table: DataFrame, folder: str, pieces: int) -> list[str]:
+    table.write.option("maxRecordsPerFile", math.ceil(table.count() / pieces)).parquet(folder)
+    files = sorted(table.sparkSession.read.schema(table.schema).parquet(folder).inputFiles())
+    date_in_order(table.sparkSession, folder, [file.rpartition("/")[2] for file in files])
+    return files

@@ -9,7 +9,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _VERSION_NAME = re.compile(r"(\d+)-since-(\d+)-([\w-]+)")
 
@@ -106,3 +106,17 @@ class VersionedFolder:
 
     def _is_complete(self, version: Version) -> bool:
         return path_exists(self.spark, f"{version.path}/_SUCCESS")
+
+
+def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
+    """Make `rows` the newest version of the Parquet output at `path`, and return them as read back."""
+    version = VersionedFolder(rows.sparkSession, path).write(rows.write.format("parquet"), "snapshot", since=0)
+    return rows.sparkSession.read.schema(rows.schema).parquet(version.path)
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version that `write_snapshot` has left at `path`."""
+    versions = VersionedFolder(spark, path).current()
+    if not versions:
+        raise FileNotFoundError(f"{path} holds no complete version")
+    return spark.read.parquet(versions[-1].path)

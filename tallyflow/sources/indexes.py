@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.sources.folders import VersionedFolder
-from tallyflow.sources.workspace import materialize
+from tallyflow.workspace import materialize
 
 DOCUMENT_ID = "document_id"
 
@@ -17,6 +17,9 @@ class Index(Protocol):
     def publish(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Make `rows` the index's documents, identified by `keys`; all other documents are withdrawn."""
 
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The given fields of the published documents; no rows before the first publication."""
+
 
 def with_document_id(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add an id of fixed length that depends on the keys alone, and tells null from empty text."""
@@ -35,10 +38,11 @@ class SearchIndex:
     def publish(self, rows: DataFrame, keys: Sequence[str]) -> None:
         documents = materialize(with_document_id(rows, keys))
         self._send(documents, "index")
-        indexed = rows.sparkSession.read.load(format=self.connector, **self._connection())
-        if DOCUMENT_ID in indexed.columns:
-            withdrawn = indexed.select(DOCUMENT_ID).dropna().join(documents, DOCUMENT_ID, "left_anti")
-            self._send(materialize(withdrawn), "delete")
+        indexed = self.read(rows.sparkSession, f"{DOCUMENT_ID} STRING").dropna()
+        self._send(materialize(indexed.join(documents, DOCUMENT_ID, "left_anti")), "delete")
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        return spark.read.load(format=self.connector, schema=schema, **self._connection())
 
     def _send(self, documents: DataFrame, operation: str) -> None:
         options = {**self._connection(), "es.mapping.id": DOCUMENT_ID, "es.write.operation": operation}
@@ -60,6 +64,5 @@ class JsonFolder:
         VersionedFolder(rows.sparkSession, self.path).write(writer, "edition", since=0)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The documents of the latest edition; none before the first."""
         editions = VersionedFolder(spark, self.path).current()
         return spark.read.schema(schema).json([edition.path for edition in editions])

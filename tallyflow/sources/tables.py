@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from tallyflow.functions.times import date_of, time_literal
 from tallyflow.session import session_settings
 from tallyflow.sources.folders import absolute_path, list_names
-from tallyflow.sources.workspace import materialize
+from tallyflow.workspace import materialize
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"

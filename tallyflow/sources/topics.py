@@ -4,16 +4,19 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.functions.times import EPOCH, MICROSECOND, time_literal
+from tallyflow.functions.times import in_utc
 
 
 class Topic(Protocol):
     def publish(self, records: DataFrame) -> None:
         """Send each `value` without a key. Returns once all are delivered, and raises otherwise."""
 
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        """Stream the messages as `click_lines` rows, from the earliest unless a checkpoint says otherwise."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -33,26 +36,41 @@ class KafkaTopic:
         records.select("value").write.save(format=self.connector, mode="append", **{**options, **self.options})
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        """Stream the messages as `click_lines` rows, from the earliest unless a checkpoint says otherwise.
-
-        Arrival times are in UTC. The connector retries or fails on transport errors, so `msg_error` is null.
-        """
         options = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name, "startingOffsets": "earliest"}
-        messages = spark.readStream.load(format=self.connector, **{**options, **self.options})
-        return messages.select(
-            F.col("offset").alias("msg_offset"),
-            F.col("partition").alias("msg_partition"),
-            (time_literal(EPOCH) + F.lit(MICROSECOND) * F.unix_micros("timestamp")).alias("arrival_ts"),
-            F.col("value").cast("string"),
-            F.lit(None).cast("string").alias("msg_error"),
-        )
+        records = spark.readStream.load(format=self.connector, **{**options, **self.options})
+        return _as_messages(records, F.col("offset"), F.col("partition"), F.col("timestamp"))
 
 
 @dataclass(frozen=True)
 class TextFolder:
-    """A folder that gains one line of text per record."""
+    """A folder of text files with one record per line.
+
+    A record arrives when its file is written, and the lines of a file keep their order. To number them,
+    each file is read in one piece, so files should be no larger than `publish` makes them.
+    """
 
     path: str
+    records_per_file: int = 200_000
 
     def publish(self, records: DataFrame) -> None:
-        records.select("value").write.mode("append").text(self.path)
+        records.select("value").write.mode("append").option("maxRecordsPerFile", self.records_per_file).text(self.path)
+
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        files = spark.readStream.text(self.path, wholetext=True).where("value <> ''")
+        lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
+        records = files.select(F.col("_metadata").alias("file"), F.posexplode(lines).alias("line", "value"))
+        # Two hashes of the file name, together, tell its messages from those of any other file.
+        first_offset = F.shiftleft(F.shiftrightunsigned(F.xxhash64("file.file_name"), 33), 32)
+        offset, partition = first_offset + F.col("line"), F.hash("file.file_name")
+        return _as_messages(records, offset, partition, F.col("file.file_modification_time"))
+
+
+def _as_messages(records: DataFrame, offset: Column, partition: Column, arrival: Column) -> DataFrame:
+    """Spark's sources retry or fail on a transport error, so no message that they deliver carries one."""
+    return records.select(
+        offset.alias("msg_offset"),
+        partition.alias("msg_partition"),
+        in_utc(arrival).alias("arrival_ts"),
+        F.col("value").cast("string"),
+        F.lit(None).cast("string").alias("msg_error"),
+    )

@@ -8,13 +8,13 @@ from tallyflow.functions.times import time_literal
 from tallyflow.operators.calculations import CounterRate, Rolling, calculate, rows_of_context
 from tallyflow.operators.grid import last_slot_before, repeat_per_slot
 from tallyflow.operators.sequences import Sequences
-from tallyflow.operators.skew import HotKeys
 from tallyflow.plans.assets.points import METER, PointMap
 from tallyflow.plans.readings.buckets import STEP
+from tallyflow.session import shuffle_partitions
 from tallyflow.sources.keyed_table import DELETED, KeyedTable
-from tallyflow.sources.workspace import checkpoint
 from tallyflow.streaming.runner import StreamOptions, start_stream
 from tallyflow.streaming.sensors import bucket_updates
+from tallyflow.workspace import checkpoint
 
 _CALCULATIONS = (CounterRate("prod_rate", "flow_today"), Rolling("prod_rate_4h_mean", "prod_rate", "4 hours", "mean"))
 _REACH = STEP * rows_of_context(_CALCULATIONS, STEP)
@@ -39,53 +39,50 @@ def track_production(
 ) -> StreamingQuery:
     """Keep one row per meter and slot, from the first to the last kept bucket of its `flow_today` point.
 
-    A batch revises each meter's rows from its earliest changed bucket on, and reads only four hours more.
+    A batch revises each meter's rows from its earliest changed bucket on, and looks back only four hours
+    further. Readings become buckets first, so a meter's work is bounded by the slots under revision.
     """
     points = PointMap.of_metrics(meters, "flow_today")
+    changed_buckets = points.label(bucket_updates(readings, points, options)).select(
+        METER, F.col("timestamp").alias("measured_at"), F.when(~F.col(DELETED), F.col("value")).alias("flow_today")
+    )
 
     def write(batch: DataFrame, label: str) -> None:
-        value = F.when(~F.col(DELETED), F.col("value")).alias("flow_today")
-        changed = checkpoint(points.label(batch).select(METER, F.col("timestamp").alias("measured_at"), value))
-        written = series.upsert(_revised_rows(changed, series, ends.read()), label)
-        last_kept = F.max(F.when(~F.col(DELETED), F.col("timestamp")))
-        last_slot = F.coalesce(last_kept, F.min("timestamp") - F.lit(STEP)).alias("last_slot")
-        ends.upsert(written.groupBy(METER).agg(last_slot), label)
+        buckets = _buckets_to_revise(checkpoint(batch), series, ends.read())
+        grid = Sequences.of_bounded(_fill(buckets), [METER], ["timestamp"])
+        rows = calculate(grid, _CALCULATIONS, STEP).rows()
+        written = series.upsert(rows.where(F.col(DELETED) | (F.col("timestamp") >= F.col("revise_from"))), label)
+        ends.upsert(_new_ends(written), label)
 
-    return start_stream(bucket_updates(readings, points, options), write, options)
+    return start_stream(changed_buckets, write, options)
 
 
-def _revised_rows(changed: DataFrame, series: KeyedTable, ends: DataFrame) -> DataFrame:
-    """The upserts and deletes that follow from changed buckets, in which a null value means dropped."""
-    spans = changed.groupBy(METER).agg(F.min("measured_at").alias("first"), F.max("measured_at").alias("last"))
-    revisions = spans.join(ends, METER, "left").select(
-        METER,
-        F.least("first", F.col("last_slot") + F.lit(STEP)).alias("revise_from"),
-        F.greatest("last", "last_slot").alias("revise_to"),
-        "last_slot",
-    )
-    start, end = revisions.agg(F.min("revise_from"), F.max("revise_to")).first()
+def _buckets_to_revise(changed: DataFrame, series: KeyedTable, ends: DataFrame) -> DataFrame:
+    """For each meter with a change: where to `revise_from`, and the buckets needed, null if now dropped.
 
-    # Each stored row names the bucket it carries, so the series itself tells the buckets, of whatever age.
-    stored = series.read(F.col("timestamp") >= time_literal(start) - F.lit(_REACH))
-    known = changed.withColumn("is_new", F.lit(True)).unionByName(
-        stored.select(*changed.columns, "timestamp", F.lit(False).alias("is_new")), allowMissingColumns=True
-    )
-    buckets = (
-        known.repartition(METER)
+    Each stored row names the bucket that it carries, so the series itself supplies the unchanged buckets,
+    including the one, of whatever age, that holds at the start of the revision.
+    """
+    revisions = changed.groupBy(METER).agg(F.min("measured_at").alias("first_change")).join(ends, METER, "left")
+    revise_from = F.least("first_change", F.col("last_slot") + F.lit(STEP))
+    revisions = checkpoint(revisions.select(METER, revise_from.alias("revise_from")))
+    earliest = revisions.agg(F.min("revise_from")).first()[0]
+
+    stored = series.read(F.col("timestamp") >= time_literal(earliest) - F.lit(_REACH))
+    both = changed.unionByName(stored.select(*changed.columns, "timestamp"), allowMissingColumns=True)
+    is_change = F.isnull("timestamp")
+    return (
+        both.repartition(shuffle_partitions(changed.sparkSession), METER)
         .join(revisions, METER)
-        .where(F.col("is_new") | (F.col("timestamp") >= F.col("revise_from") - F.lit(_REACH)))
+        .where(is_change | (F.col("timestamp") >= F.col("revise_from") - F.lit(_REACH)))
         .groupBy(METER, "revise_from", "measured_at")
-        .agg(F.max_by("flow_today", "is_new").alias("flow_today"), F.bool_and("is_new").alias("was_absent"))
-        .where(F.isnotnull("flow_today") | ~F.col("was_absent"))
+        .agg(F.max_by("flow_today", is_change).alias("flow_today"), F.bool_or(~is_change).alias("was_stored"))
+        .where(F.isnotnull("flow_today") | F.col("was_stored"))
     )
-    grid = _fill(buckets)
-    hot = HotKeys.find(grid, [METER], at_most=(end - start + _REACH) // STEP + 1 if start else 0)
-    rows = calculate(Sequences.of(grid, [METER], ["timestamp"], hot), _CALCULATIONS, STEP).rows()
-    return rows.where(F.col(DELETED) | (F.col("timestamp") >= F.col("revise_from")))
 
 
 def _fill(buckets: DataFrame) -> DataFrame:
-    """Every slot that the buckets span. Those that now lie outside the kept ones are marked as deleted."""
+    """The slots that the buckets span. Those that now lie outside the kept ones are marked as deleted."""
     in_order = Window.partitionBy(METER).orderBy("measured_at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -103,3 +100,9 @@ def _fill(buckets: DataFrame) -> DataFrame:
     slots = repeat_per_slot(carried, "first", "last", STEP, "timestamp").withColumn(DELETED, is_outside)
     needed = slots.where(F.col(DELETED) | (F.col("timestamp") >= F.col("revise_from") - F.lit(_REACH)))
     return needed.drop("first", "last", "series_end")
+
+
+def _new_ends(written: DataFrame) -> DataFrame:
+    """A revision runs to the end of a meter's series, unless all that it does is cut that end off."""
+    last_kept = F.max(F.when(~F.col(DELETED), F.col("timestamp")))
+    return written.groupBy(METER).agg(F.coalesce(last_kept, F.min("timestamp") - F.lit(STEP)).alias("last_slot"))

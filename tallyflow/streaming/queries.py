@@ -5,37 +5,54 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyflow.plans.assets.points import PointMap
 from tallyflow.plans.clicks.messages import CLICK_FIELDS
 from tallyflow.plans.clicks.reports import REPORT_SCHEMA
-from tallyflow.plans.clicks.store import flatten, open_click_store
-from tallyflow.sources.datasets import read_table, read_tables
+from tallyflow.plans.clicks.store import flatten, open_click_store, publish_clicks
+from tallyflow.sources.datasets import SCHEMAS, read_table, read_tables, table_path
 from tallyflow.sources.feeds import replay
-from tallyflow.sources.indexes import JsonFolder
-from tallyflow.sources.workspace import new_folder
+from tallyflow.sources.indexes import Index, JsonFolder
+from tallyflow.sources.keyed_table import KeyedTable
+from tallyflow.sources.topics import TextFolder
 from tallyflow.streaming import ingest, production, sensors, traffic
 from tallyflow.streaming.runner import StreamOptions
+from tallyflow.workspace import new_folder
 
 
 def _replayed(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, StreamOptions, str]:
     """The stream of a table, options to run it with, and a new folder for the job's tables."""
     folder = new_folder(spark, f"{table}-stream")
-    return replay(read_table(spark, data_dir, table), f"{folder}/feed"), StreamOptions(f"{folder}/progress"), folder
+    rows = replay(spark, table_path(data_dir, table), SCHEMAS[table], scratch=f"{folder}/feed")
+    return rows, StreamOptions(f"{folder}/progress"), folder
+
+
+def _store_and_quarantine(spark: SparkSession, folder: str) -> tuple[KeyedTable, KeyedTable]:
+    return open_click_store(spark, f"{folder}/store"), ingest.open_quarantine(spark, f"{folder}/quarantine")
 
 
 def click_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the topic's clicks into a copy of the store, and return the store."""
     messages, options, folder = _replayed(spark, data_dir, "click_lines")
-    store, quarantine = open_click_store(spark, f"{folder}/store"), ingest.open_quarantine(spark, f"{folder}/rejected")
+    store, quarantine = _store_and_quarantine(spark, folder)
     store.replace(read_table(spark, data_dir, "click_store"))
     ingest.ingest_clicks(messages, store, quarantine, options).awaitTermination()
     return flatten(store.read()).select(*CLICK_FIELDS)
 
 
-def click_topic_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_topic_to_index(spark: SparkSession, data_dir: str, index: Index | None = None) -> DataFrame:
     """Ingest the topic into an empty store, publishing the report after each batch, and return the documents."""
     messages, options, folder = _replayed(spark, data_dir, "click_lines")
-    store, quarantine = open_click_store(spark, f"{folder}/store"), ingest.open_quarantine(spark, f"{folder}/rejected")
-    index = JsonFolder(f"{folder}/index")
-    ingest.ingest_clicks(messages, store, quarantine, options, ingest.ReportRefresh(index)).awaitTermination()
-    return index.read(spark, REPORT_SCHEMA)
+    refresh = ingest.ReportRefresh(index or JsonFolder(f"{folder}/index"))
+    ingest.ingest_clicks(messages, *_store_and_quarantine(spark, folder), options, refresh).awaitTermination()
+    return refresh.index.read(spark, REPORT_SCHEMA)
+
+
+def click_store_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse moving the store: publish it to a topic, ingest that into a new store, and return the new one."""
+    folder = new_folder(spark, "store-rebuild")
+    topic = TextFolder(f"{folder}/topic")
+    publish_clicks(read_table(spark, data_dir, "click_store"), topic, f"{folder}/set-aside")
+    store, quarantine = _store_and_quarantine(spark, folder)
+    options = StreamOptions(f"{folder}/progress")
+    ingest.ingest_clicks(topic.subscribe(spark), store, quarantine, options).awaitTermination()
+    return flatten(store.read()).select(*CLICK_FIELDS)
 
 
 def stream_page_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ from tallyflow.functions.columns import ColumnOrName
 from tallyflow.functions.times import epoch_micros, interval_text
 from tallyflow.session import session_settings
 from tallyflow.sources.folders import path_exists
-from tallyflow.sources.workspace import checkpoint
+from tallyflow.workspace import checkpoint
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # State lives on the executors' disks instead of their heaps, and only its changes go to the checkpoint.
@@ -59,6 +60,8 @@ def start_stream(rows: DataFrame, write: Callable[[DataFrame, str], object], opt
     """Call `write(batch, label)` with the new and updated rows of each micro-batch."""
     spark = rows.sparkSession
     may_repeat = path_exists(spark, options.checkpoint)
+    # The stream runs with its own values of these, but what `write` does is ordinary batch work.
+    batch_settings = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", _SHUFFLE_PARTITIONS)}
 
     def write_batch(batch: DataFrame, number: int) -> None:
         nonlocal may_repeat
@@ -66,8 +69,7 @@ def start_stream(rows: DataFrame, write: Callable[[DataFrame, str], object], opt
             # The tables may skip a repeated batch, but the stream's state is saved only if it is computed.
             batch, may_repeat = checkpoint(batch), False
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # Spark turns adaptive execution off for a stateful stream, but what follows is ordinary batch work.
-        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with session_settings(batch.sparkSession, batch_settings):
             write(batch, f"{stream_id}-{number}")
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", options.checkpoint)
@@ -76,6 +78,6 @@ def start_stream(rows: DataFrame, write: Callable[[DataFrame, str], object], opt
     else:
         writer = writer.trigger(processingTime=interval_text(options.interval))
     settings = {name: spark.conf.get(name, None) or default for name, default in _STATE_DEFAULTS.items()}
-    settings["spark.sql.shuffle.partitions"] = options.state_partitions or spark.sparkContext.defaultParallelism
+    settings[_SHUFFLE_PARTITIONS] = options.state_partitions or spark.sparkContext.defaultParallelism
     with session_settings(spark, settings):
         return writer.foreachBatch(write_batch).start()

@@ -12,6 +12,7 @@ from tallyflow.operators.grid import slot_means
 from tallyflow.plans.assets.points import METER, PointMap
 from tallyflow.plans.readings.buckets import CEILING, STEP, slotted
 from tallyflow.plans.readings.signals import usable
+from tallyflow.sources.datasets import SCHEMAS
 from tallyflow.sources.keyed_table import DELETED, KeyedTable, changes_between
 from tallyflow.streaming.runner import StreamOptions, start_stream
 from tallyflow.streaming.spans import absorb_events
@@ -39,30 +40,41 @@ def track_meter_buckets(
 
 def open_latest_readings(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `track_latest_readings` keeps."""
-    schema = "point_id BIGINT, capture_date TIMESTAMP_NTZ, value DOUBLE, previous_date TIMESTAMP_NTZ, previous_value DOUBLE"
+    schema = f"{SCHEMAS['point_history']}, previous_date TIMESTAMP_NTZ, previous_value DOUBLE"
     return KeyedTable(spark, path, schema, keys=["point_id"])
 
 
 def track_latest_readings(readings: DataFrame, latest: KeyedTable, options: StreamOptions) -> StreamingQuery:
     """Keep each point's two latest usable readings, in whatever order they arrive. The table is the only state."""
-    newest_first = Window.partitionBy("point_id").orderBy(F.desc("capture_date"))
 
     def write(batch: DataFrame, label: str) -> None:
-        arrived = usable(batch).select("point_id", "capture_date", "value", F.lit(True).alias("is_new"))
-        stored = latest.read().selectExpr("point_id", "stack(2, capture_date, value, previous_date, previous_value)", "false")
-        instants = (
-            arrived.union(stored)
-            .groupBy("point_id", "capture_date")
-            .agg(F.max("value").alias("value"), F.max("is_new").alias("is_new"))
-        )
-        two_latest = instants.withColumn("age", F.row_number().over(newest_first)).where("age <= 2")
-        picks = (F.max(F.when(F.col("age") == age, F.col(name))) for age in (1, 2) for name in ("capture_date", "value"))
-        rows = two_latest.groupBy("point_id").agg(*picks, F.max("is_new")).toDF(*latest.columns, "is_new")
-        latest.upsert(rows.where("is_new"), label)
+        latest.upsert(_advance(latest.read(), usable(batch)), label)
 
     return start_stream(readings, write, options)
 
 
+def _advance(latest: DataFrame, arrived: DataFrame) -> DataFrame:
+    """New rows for the points where something that has arrived is among the two latest readings."""
+    stored = latest.selectExpr("point_id", "stack(2, capture_date, value, previous_date, previous_value)", "false")
+    candidates = arrived.selectExpr("point_id", "capture_date", "value", "true AS is_new").union(stored)
+    newest_first = Window.partitionBy("point_id").orderBy(F.desc("capture_date"))
+    return (
+        candidates.groupBy("point_id", "capture_date")
+        .agg(F.max("value").alias("value"), F.max("is_new").alias("is_new"))
+        .withColumn("age", F.row_number().over(newest_first))
+        .where("age <= 2")
+        .groupBy("point_id")
+        .agg(
+            F.max("capture_date").alias("capture_date"),
+            F.min_by("value", "age").alias("value"),
+            F.max(F.when(F.col("age") == 2, F.col("capture_date"))).alias("previous_date"),
+            F.max(F.when(F.col("age") == 2, F.col("value"))).alias("previous_value"),
+            F.max("is_new").alias("is_new"),
+        )
+        .where("is_new")
+    )
+
+
 def open_heard_spans(spark: SparkSession, path: str) -> KeyedTable:
     """The working table of `track_outages`: the spans in which each point was heard without an outage."""
     schema = "point_id BIGINT, first_heard TIMESTAMP_NTZ, last_heard TIMESTAMP_NTZ"

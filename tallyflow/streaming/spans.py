@@ -1,14 +1,14 @@
 """Keeping a table of time spans, such as visits, that late events may extend or join up."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.times import slot_start, time_literal
 from tallyflow.sources.keyed_table import DELETED, KeyedTable
-from tallyflow.sources.workspace import checkpoint
+from tallyflow.workspace import checkpoint
 
 
 def absorb_events(
@@ -17,7 +17,8 @@ def absorb_events(
     """Merge `(owner, time)` events into a table of spans, which a pause beyond `longest_pause` separates.
 
     The table's keys must be the owner, the start and the end of a span. A `count` column, if named, holds
-    its number of events. Only spans that end late enough to be reached are read, and only changes written.
+    its number of events. Only those spans of the events' owners are merged that end late enough to be
+    reached, and only what changes is written.
     """
     owner, start, end = spans.keys
     counts = [count] if count else []
@@ -27,8 +28,9 @@ def absorb_events(
         F.min(time).alias(start), F.max(time).alias(end), *(F.count("*").alias(name) for name in counts)
     )
     arrived = checkpoint(arrived.select(*spans.columns))
-    earliest = arrived.agg(F.min(start)).first()[0] or datetime.max
+    earliest = arrived.agg(F.min(start)).first()[0]
     stored = spans.read(F.col(end) >= time_literal(earliest) - F.lit(longest_pause))
+    stored = stored.join(arrived.select(owner).distinct(), owner, "left_semi")
     spans.upsert(_merge(arrived, stored, spans.keys, counts, longest_pause), label)
 
 

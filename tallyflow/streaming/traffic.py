@@ -33,8 +33,8 @@ def track_page_traffic(
     Streams cannot count distinct values, so each id is let through once per page and period, and then
     counted. The state is keyed by id too, which spreads a hot page over all partitions.
     """
-    clicks = decode(accepted(messages)).withColumn("period", F.window("ts", interval_text(period), interval_text(slide)))
-    clicks = clicks.select(F.col("period.start").alias("period_start"), "url", "click_id", "user_id")
+    period_start = F.window("ts", interval_text(period), interval_text(slide))["start"]
+    clicks = decode(accepted(messages)).select(period_start.alias("period_start"), "url", "click_id", "user_id")
     ids = clicks.unpivot(traffic.keys, ["click_id", "user_id"], "kind", "id")
     ids, expiry = options.with_watermark(ids, F.col("period_start") + F.lit(period))
     counts = ids.dropDuplicates().groupBy(*traffic.keys, *expiry).agg(

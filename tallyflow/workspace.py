@@ -32,12 +32,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, purpose: str = "scratch") -> DataFrame:
-    """Write `rows` as a Parquet table in a new folder, and return them as read back.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and cut their lineage with a scratch Parquet table.
 
     This costs a little more than `checkpoint`, but later steps can prune columns and Spark knows the real
     size. A checkpoint keeps the estimate, which explodes in a loop that joins a result with itself.
     """
-    path = new_folder(rows.sparkSession, purpose)
+    path = new_folder(rows.sparkSession, "scratch")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

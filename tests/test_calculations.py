@@ -22,13 +22,16 @@ STEP = timedelta(minutes=15)
 
 
 def calculate(spark, values, specs, slots=None):
-    rows = [(1, at("00:00") + slot * STEP, value) for slot, value in zip(slots or range(len(values)), values, strict=True)]
+    slots = slots or range(len(values))
+    rows = [(1, at("00:00") + slot * STEP, value) for slot, value in zip(slots, values, strict=True)]
     series = frame(spark, rows, "meter INT, time TIMESTAMP_NTZ, x DOUBLE")
     return apply_calculations(series, specs, "meter", "time", STEP).orderBy("time")
 
 
 @pytest.mark.filterwarnings("ignore:Mean of empty slice")
-@pytest.mark.parametrize("rows, min_periods, include_current", [(1, 0, True), (5, 2, True), (21, 0, True), (35, 4, False)])
+@pytest.mark.parametrize(
+    "rows, min_periods, include_current", [(1, 0, True), (5, 2, True), (21, 0, True), (35, 4, False)]
+)
 def test_reducers_agree_with_pandas(spark, rows, min_periods, include_current):
     random = Random(rows)
     noise = [random.choice([None, NAN, 0.0, -0.0, random.uniform(-3, 3), 1.25]) for _ in range(60)]
@@ -64,7 +67,11 @@ def test_a_rise_stays_whole_and_a_fall_is_divided_by_the_minutes_since_the_previ
 
 
 def test_undefined_results_are_null_and_an_infinity_leaves_with_its_frame(spark):
-    specs = [Difference("change", "x"), Rolling("std", "x", "30 minutes", "std"), Rolling("mean", "x", "4 hours", "mean")]
+    specs = [
+        Difference("change", "x"),
+        Rolling("std", "x", "30 minutes", "std"),
+        Rolling("mean", "x", "4 hours", "mean"),
+    ]
     result = calculate(spark, [-INF, -INF, *[1.0] * 16], specs).collect()
     assert result[1][-3:] == (None, None, -INF)
     assert result[-1][-3:] == (0, 0, 1)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyflow.functions.times import time_literal, week_of
 from tallyflow.operators.keys import latest_per_key
 from tallyflow.plans.assets.points import PointMap
-from tallyflow.plans.clicks import queries as click_queries
 from tallyflow.plans.clicks import sketches
+from tallyflow.plans.clicks import queries as click_queries
 from tallyflow.plans.clicks.journeys import is_tracked, page_visits
 from tallyflow.plans.clicks.pages import typical_time_spent
 from tallyflow.plans.clicks.recommendations import recommend_pages
@@ -32,9 +32,9 @@ def test_estimated_report_is_exact_for_small_groups(spark, odd_dir):
 
 
 def test_estimated_report_is_close_for_large_groups_and_zero_without_users(spark):
-    views = spark.range(300_000, numPartitions=7).selectExpr(
-        "string(id % 3) AS url", "'' AS country", "if(id % 3 > 0, string(id % 50000), NULL) AS user_id", "1D AS time_spent"
-    )
+    user = "if(id % 3 > 0, string(id % 50000), NULL)"
+    views = spark.range(300_000, numPartitions=7).selectExpr("string(id % 3)", "''", user, "1D")
+    views = views.toDF("url", "country", "user_id", "time_spent")
     estimates = rows_of(sketches.estimated_page_report(views), "url", "approx_unique_users")
     assert [users for _, users in estimates] == pytest.approx([0, 50_000, 50_000], rel=0.05)
 
@@ -59,9 +59,9 @@ def test_heavy_pages_are_found_among_far_more_pages_than_counters(spark):
 
 
 def test_heavy_pages_of_the_page_views(spark, data_dir):
-    counts = run_sql("SELECT url FROM page_views", data_dir).to_pandas().url.value_counts()
+    shares = run_sql("SELECT url FROM page_views", data_dir).to_pandas().url.value_counts(normalize=True)
     found = {url for (url,) in rows_of(click_queries.approx_heavy_pages(spark, data_dir), "url")}
-    assert set(counts.index[counts >= 0.005 * counts.sum()]) <= found <= set(counts.index[counts >= 0.004 * counts.sum()])
+    assert set(shares.index[shares >= 0.005]) <= found <= set(shares.index[shares >= 0.004])
 
 
 def test_estimated_quantiles_are_readings_of_nearly_the_right_rank(spark, data_dir):
@@ -82,7 +82,8 @@ def test_time_spent_model_is_the_ridge_optimum(spark, odd_dir):
     is_training = (views.time_spent >= 0).to_numpy()
     known, target = design[is_training], np.log1p(views.time_spent[is_training])
     effects = np.linalg.solve(known.T @ known + 10 * np.eye(design.shape[1]), known.T @ (target - target.mean()))
-    expected = dict(zip(zip(views.url, views.country, strict=True), np.expm1(target.mean() + design @ effects), strict=True))
+    predictions = np.expm1(target.mean() + design @ effects)
+    expected = {(view.url, view.country): predictions[view.Index] for view in views.itertuples()}
 
     fitted = click_queries.time_spent_model(spark, odd_dir).collect()
     assert {(row.url, row.country): row.predicted_time_spent for row in fitted} == pytest.approx(expected, rel=1e-9)
@@ -109,7 +110,8 @@ def test_flow_model_is_accurate_on_later_examples_and_never_sees_their_flow(spar
     examples = f"""
         SELECT container_id, timestamp, flow_rate FROM ({METER_READINGS_WIDE})
         WHERE differential_pressure > 0 AND static_pressure > 0 AND flow_rate > 0
-        QUALIFY timestamp >= '2006-02-15' AND count_if(timestamp < '2006-02-15') OVER (PARTITION BY container_id) >= 20"""
+        QUALIFY timestamp >= '2006-02-15'
+            AND count_if(timestamp < '2006-02-15') OVER (PARTITION BY container_id) >= 20"""
     predicted = reading_queries.flow_rate_model(spark, data_dir).toArrow()
     assert_same_rows(predicted.drop_columns("predicted_flow_rate"), run_sql(examples, data_dir))
     assert predicted.to_pandas().eval("abs(predicted_flow_rate / flow_rate - 1)").median() < 0.025
@@ -119,7 +121,8 @@ def test_flow_model_is_accurate_on_later_examples_and_never_sees_their_flow(spar
     flow_points = [point for (point,) in rows_of(meters, "flow_rate")]
     is_later_flow = F.col("point_id").isin(flow_points) & (F.col("capture_date") >= time_literal(cutoff))
     altered = history.withColumn("value", F.when(is_later_flow, 1.0).otherwise(F.col("value")))
-    again = models.predict_flow(meters, altered, cutoff).toArrow().join(predicted, ["container_id", "timestamp"], join_type="left semi")
+    again = models.predict_flow(meters, altered, cutoff).toArrow()
+    again = again.join(predicted, ["container_id", "timestamp"], join_type="left semi")
     assert_same_rows(again.drop_columns("flow_rate"), predicted.drop_columns("flow_rate"))
 
 
@@ -128,8 +131,8 @@ def test_profile_clusters_are_tight_and_every_meter_is_in_its_nearest(spark, dat
         SELECT container_id, hour(capture_date) // 3 AS block, median(value) AS value
         FROM meters JOIN point_history ON point_id = flow_rate
         WHERE value > 0 AND value < 10000 AND capture_date IS NOT NULL GROUP BY ALL"""
-    blocks = run_sql(medians, data_dir).to_pandas().pivot(index="container_id", columns="block", values="value").dropna()
-    profiles = blocks.div(blocks.mean(axis=1), axis=0)
+    blocks = run_sql(medians, data_dir).to_pandas().pivot(index="container_id", columns="block", values="value")
+    profiles = blocks.div(blocks.mean(axis=1), axis=0).dropna()
     result = reading_queries.meter_profile_clusters(spark, data_dir).toPandas().set_index("container_id").sort_index()
     assert result.index.equals(profiles.index)
 

@@ -47,7 +47,8 @@ def test_additive_effects_reach_the_optimum_on_a_weakly_connected_design(spark):
     expected = design @ np.linalg.solve(normal, design.T @ [cell[3] for cell in cells])
 
     table = frame(spark, cells, "page STRING, country STRING, n BIGINT, total DOUBLE")
-    fitted = {(row.page, row.country): row.effect for row in fit_additive_effects(table, "page", "country", 10).collect()}
+    effects = fit_additive_effects(table, "page", "country", penalty=10)
+    fitted = {(row.page, row.country): row.effect for row in effects.collect()}
     assert [fitted[pair] for pair in pairs] == pytest.approx(expected, abs=1e-9)
 
 
@@ -89,13 +90,14 @@ def test_nearest_sites_in_crowded_cells_at_a_pole_and_across_the_date_line(spark
     site_lat, site_long = np.radians(sites).T
     expected = []
     for probe, (lat, long) in enumerate(np.radians(probes)):
-        haversine = np.sin((site_lat - lat) / 2) ** 2 + np.cos(lat) * np.cos(site_lat) * np.sin((site_long - long) / 2) ** 2
-        distances = 2 * 6371 * np.arcsin(np.sqrt(haversine))
+        north, east = np.sin((site_lat - lat) / 2), np.sin((site_long - long) / 2)
+        distances = 2 * 6371 * np.arcsin(np.sqrt(north**2 + np.cos(lat) * np.cos(site_lat) * east**2))
         if distances.min() <= 5:
             expected.append((probe, distances.argmin(), pytest.approx(distances.min())))
 
     def numbered(positions, name):
-        return frame(spark, [(n, *position) for n, position in enumerate(positions)], f"{name} INT, lat DOUBLE, long DOUBLE")
+        rows = [(number, *position) for number, position in enumerate(positions)]
+        return frame(spark, rows, f"{name} INT, lat DOUBLE, long DOUBLE")
 
     found = nearest_sites(numbered(probes, "probe_id"), numbered(sites, "site_id"), radius_km=5, cell_capacity=4)
     assert 0 < len(expected) < len(probes)

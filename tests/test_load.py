@@ -132,14 +132,15 @@ def test_refresh_replaces_everything_and_adds_new_calculations(loader, target, a
     loader(origin=at("00:00") + timedelta(days=60), until=None).refresh()
     peak = Rolling("peak", "differential_pressure", "1 hour", "max")
     loader(calculations=[peak], until=at("00:15")).refresh()
-    assert rows_of(target.read(), "timestamp", "peak", "prod_rate") == [(at("00:00"), 43, None), (at("00:15"), 43, None)]
+    stored = rows_of(target.read(), "timestamp", "peak", "prod_rate")
+    assert stored == [(at("00:00"), 43, None), (at("00:15"), 43, None)]
     assert dict(target.read().dtypes)["peak"] == "decimal(38,2)"
     assert rows_of(audit.read()) == [(at("00:00"), at("00:15"))]
 
 
 def test_step_and_ceiling_are_settings(loader):
     hourly = loader(step=timedelta(hours=1), horizon=timedelta(hours=2), ceiling=3000, calculations=[])
-    rows = hourly.compute(hourly.settings.window_after(None))
+    rows = hourly.refresh()
     expected = [(at("00:00"), 2031.8), (at("01:00"), 2031.8), (at("02:00"), 70)]
     assert rows_of(rows, "timestamp", "differential_pressure") == expected
 

@@ -4,16 +4,20 @@ from itertools import pairwise
 import pyarrow.parquet as pq
 import pytest
 
-from tallyflow.operators.keys import KeyViolation
+from tallyflow.operators.keys import KeyViolation, require_key
 from tallyflow.plans.assets.points import DESCRIPTIONS, METER, METRICS, join_wells
 from tallyflow.plans.readings.buckets import SERIES_KEY
 from tallyflow.plans.series import maintenance
+from tallyflow.plans.series.checks import missing_stretches
+from tallyflow.plans.series.rows import Estate
 from tallyflow.plans.series.target import BY_DATE, BY_MONTH
 from tallyflow.session import session_settings
 from tallyflow.sources.datasets import read_table, read_tables
 from tallyflow.sources.tables import SchemaMismatch, Table
 from tests.support.comparison import assert_same_rows
 
+CURSOR = datetime(2006, 1, 1)
+
 
 @pytest.fixture
 def series(spark, odd_dir):
@@ -41,7 +45,7 @@ def test_backfill_keeps_the_base_columns_and_can_be_repeated(series, target):
 
 
 def test_late_merge_describes_only_inserted_rows_and_can_be_repeated(spark, odd_dir, series, assets, target):
-    inputs = (target, assets, read_table(spark, odd_dir, "point_history"), datetime(2006, 1, 1))
+    inputs = (target, Estate.of(assets), read_table(spark, odd_dir, "point_history"), CURSOR)
     inserted = maintenance.merge_late_readings(*inputs).where("action = 'inserted'")
     described = [*SERIES_KEY, *DESCRIPTIONS]
     assert not inserted.isEmpty()
@@ -53,10 +57,18 @@ def test_late_merge_describes_only_inserted_rows_and_can_be_repeated(spark, odd_
     assert_same_rows(target.read(), once)
 
 
+def test_no_gap_is_left_after_a_repair(spark, odd_dir, assets, target):
+    assert not missing_stretches(assets, target.read(), CURSOR).isEmpty()
+    for _ in range(2):
+        maintenance.repair_gaps(target, Estate.of(assets), read_table(spark, odd_dir, "point_history"), CURSOR)
+    assert missing_stretches(assets, target.read(), CURSOR).isEmpty()
+    require_key(target.read(), SERIES_KEY)
+
+
 def test_sync_keeps_the_readings_and_finds_nothing_the_second_time(series, assets, target):
-    assert not maintenance.sync_descriptions(target, assets).isEmpty()
+    assert not maintenance.sync_descriptions(target, Estate.of(assets)).isEmpty()
     files = set(target.read().inputFiles())
-    assert maintenance.sync_descriptions(target, assets).isEmpty()
+    assert maintenance.sync_descriptions(target, Estate.of(assets)).isEmpty()
     assert set(target.read().inputFiles()) == files
     assert_same_rows(target.read().select(*SERIES_KEY, *METRICS), series.select(*SERIES_KEY, *METRICS))
 

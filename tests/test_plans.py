@@ -6,11 +6,12 @@ from datetime import datetime
 import pytest
 from pyspark.sql import DataFrame
 
+from tallyflow import workspace
 from tallyflow.catalog import all_queries
 from tallyflow.plans.assets.points import join_wells
-from tallyflow.plans.series.load import SeriesLoader
+from tallyflow.plans.series.rows import Estate, window_rows
+from tallyflow.plans.series.settings import LoadSettings
 from tallyflow.plans.series.target import BY_MONTH
-from tallyflow.sources import workspace
 from tallyflow.sources.datasets import read_table, read_tables
 from tallyflow.sources.tables import Table
 
@@ -32,8 +33,8 @@ def plan(spark, small_data_dir, explain):
 @pytest.fixture
 def load_plan(spark, small_data_dir, explain):
     meters, wells, history = read_tables(spark, small_data_dir, "meters", "wells", "point_history")
-    loader = SeriesLoader(join_wells(meters, wells), history, Table(spark, "no_target"), Table(spark, "no_audit"))
-    return explain(loader.compute(loader.settings.window_after(None)))
+    settings = LoadSettings()
+    return explain(window_rows(Estate.of(join_wells(meters, wells)), history, settings, settings.window_after(None)))
 
 
 def steps(plan: str) -> list[str]:

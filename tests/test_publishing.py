@@ -4,12 +4,14 @@ from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
 from tallyflow.plans.clicks import store
-from tallyflow.plans.clicks.messages import CLICK_FIELDS, decode
+from tallyflow.plans.clicks.messages import ARRIVAL_ORDER, CLICK_FIELDS, compacted_log, decode
 from tallyflow.session import session_settings
 from tallyflow.sources.datasets import read_table
+from tallyflow.sources.folders import read_snapshot, write_snapshot
 from tallyflow.sources.indexes import DOCUMENT_ID, JsonFolder
 from tallyflow.sources.topics import TextFolder
 from tests.support.comparison import assert_same_rows
@@ -46,6 +48,17 @@ def test_publishing_again_replaces_and_withdraws_documents(spark, tmp_path):
     assert publish([(None, "", 7)]) == [ids[1]]
 
 
+def test_a_log_stays_readable_through_a_failed_compaction_and_compacts_to_itself(spark, odd_dir, tmp_path):
+    path, message = str(tmp_path / "log"), ["click_id", *ARRIVAL_ORDER, "value"]
+    once = write_snapshot(compacted_log(read_table(spark, odd_dir, "click_lines")), path)
+    with pytest.raises(PySparkException, match="disk full"):
+        write_snapshot(once.withColumn("value", F.raise_error("disk full").cast("string")), path)
+    assert_same_rows(read_snapshot(spark, path), once)
+
+    write_snapshot(compacted_log(read_snapshot(spark, path).withColumn("msg_error", F.lit(None))), path)
+    assert_same_rows(read_snapshot(spark, path).where("versions = 1").select(message), once.select(message))
+
+
 def test_cell_files_are_sorted_and_do_not_overlap(spark, stored, tmp_path):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         store.export_cells(stored, str(tmp_path / "cells"))

@@ -51,7 +51,8 @@ def test_hot_keys_are_cut_into_small_slices(sequences):
 
 
 def test_next_row(rows, sequences):
-    assert_same_rows(sequences.with_next(after="value").rows(), rows.withColumn("after", F.lead("value").over(in_order())))
+    expected = rows.withColumn("after", F.lead("value").over(in_order()))
+    assert_same_rows(sequences.with_next(after="value").rows(), expected)
 
 
 def test_running_sum(rows, sequences):

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 from datetime import timedelta
-from itertools import count
+from itertools import chain, count
 from random import Random
 
 import pyarrow.parquet as pq
@@ -16,6 +16,7 @@ from tallyflow.sources.datasets import SCHEMAS, read_table, table_path
 from tallyflow.sources.feeds import read_feed, replay
 from tallyflow.sources.indexes import JsonFolder
 from tallyflow.sources.keyed_table import KeyedTable
+from tallyflow.sources.topics import TextFolder
 from tallyflow.streaming import ingest, production, sensors, sql, traffic
 from tallyflow.streaming.runner import StreamOptions, start_stream
 from tests.support.comparison import assert_same_rows, run_sql
@@ -59,12 +60,27 @@ def message(click, user, clock, url, arrival="12:00", error=None):
     return next(OFFSETS), 0, at(arrival), f"{click},{user},{at(clock)},{url},North,,,,", error
 
 
-def test_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
+@pytest.mark.parametrize("files", [1, 6])
+def test_replay_delivers_every_row_once_and_copies_only_if_it_must(spark, tmp_path, files):
+    spark.range(24, numPartitions=files).write.parquet(f"{tmp_path}/table")
+    rows = replay(spark, f"{tmp_path}/table", "id BIGINT", scratch=f"{tmp_path}/copy")
     batches = []
-    rows = replay(spark.range(24, numPartitions=2), str(tmp_path / "feed"))
-    options = StreamOptions(str(tmp_path / "progress"))
+    options = StreamOptions(f"{tmp_path}/progress")
     start_stream(rows, lambda batch, _: batches.append([n for (n,) in rows_of(batch)]), options).awaitTermination()
-    assert batches == [list(range(start, start + 8)) for start in (0, 8, 16)]
+    assert list(map(len, batches)) == [8, 8, 8]
+    assert sorted(chain(*batches)) == list(range(24))
+    assert (tmp_path / "copy").exists() == (files == 1)
+
+
+def test_the_last_line_of_a_text_topic_wins(spark, tmp_path):
+    (tmp_path / "topic").mkdir()
+    versions = "".join(f"k1,u1,noon,/{number},North,,,,phone\r\n" for number in range(20))
+    (tmp_path / "topic" / "clicks.txt").write_bytes(f"{versions}\nk2,cut short\n".encode())
+    store, rejected = open_click_store(spark, f"{tmp_path}/store"), ingest.open_quarantine(spark, f"{tmp_path}/bad")
+    messages = TextFolder(f"{tmp_path}/topic").subscribe(spark)
+    ingest.ingest_clicks(messages, store, rejected, StreamOptions(f"{tmp_path}/progress")).awaitTermination()
+    assert rows_of(flatten(store.read()), "click_id", "url", "device") == [("k1", "/19", "phone")]
+    assert rows_of(rejected.read(), "value") == [("",), ("k2,cut short",)]
 
 
 def test_ingestion_keeps_store_quarantine_and_report_current(spark, tmp_path):
@@ -135,15 +151,24 @@ def test_late_readings_remove_and_restore_a_bucket(spark, tmp_path):
 
 def test_a_late_reading_can_only_become_the_previous_one(spark, tmp_path):
     table = sensors.open_latest_readings(spark, f"{tmp_path}/latest")
-    feed = Feed(spark, tmp_path, "point_history", lambda rows, options: sensors.track_latest_readings(rows, table, options))
+
+    def start(rows, options):
+        return sensors.track_latest_readings(rows, table, options)
+
+    feed = Feed(spark, tmp_path, "point_history", start)
     feed.send((1, at("10:00"), 5), (1, at("08:00"), 3), (2, at("10:00"), 1), (2, at("11:00"), 10000))
     feed.send((1, at("09:00"), 4), (1, at("10:00"), 2), crash=True)
     assert rows_of(table.read()) == [(1, at("10:00"), 5, at("09:00"), 4), (2, at("10:00"), 1, None, None)]
 
 
 def test_outage_alerts_grow_and_are_withdrawn(spark, tmp_path):
-    heard, alerts = sensors.open_heard_spans(spark, f"{tmp_path}/heard"), sensors.open_outages(spark, f"{tmp_path}/alerts")
-    feed = Feed(spark, tmp_path, "point_history", lambda rows, options: sensors.track_outages(rows, heard, alerts, options))
+    heard = sensors.open_heard_spans(spark, f"{tmp_path}/heard")
+    alerts = sensors.open_outages(spark, f"{tmp_path}/alerts")
+
+    def start(rows, options):
+        return sensors.track_outages(rows, heard, alerts, options)
+
+    feed = Feed(spark, tmp_path, "point_history", start)
     first, second, third, fourth = (at("00:00", day) for day in (1, 2, 3, 4))
     feed.send((1, first, 1), (1, second, NAN), (1, third, 1), (2, first, 1))
     assert rows_of(alerts.read()) == [(1, first, third, 48), (2, first, None, 48)]

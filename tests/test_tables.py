@@ -27,7 +27,7 @@ def test_an_absent_table_is_created_empty(spark):
     assert table.time_span() == (None, None)
 
 
-@pytest.mark.parametrize("required, complaint", [("id INT, unit STRING", "unit is missing"), ("id BIGINT", "id is int")])
+@pytest.mark.parametrize("required, complaint", [("unit STRING", "unit is missing"), ("id BIGINT", "id is int")])
 def test_a_mismatch_stops_everything_including_new_columns(table, required, complaint):
     with pytest.raises(SchemaMismatch, match=complaint):
         table.prepare(StructType.fromDDL(required), StructType.fromDDL("rate DOUBLE"))
