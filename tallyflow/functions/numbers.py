@@ -1,5 +1,7 @@
 """Expressions on measurements."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -25,4 +27,8 @@ def to_stored_decimal(value: ColumnOrName) -> Column:
     Rounding to eight decimals first removes floating-point noise, so that a mean that is a tie on paper
     rounds the same way whatever the order in which it was summed.
     """
-    return as_column(value).try_cast("decimal(38,8)").cast(STORED_DECIMAL)
+    value = as_column(value)
+    # Spark casts a double by printing and parsing it. Values of ordinary size go through an integer instead.
+    hundred_millionths = (value * 1e8 + F.signum(value) / 2).cast("long")
+    eight_places = F.when(F.abs(value) < 1e6, hundred_millionths * F.lit(Decimal("0.00000001")))
+    return eight_places.otherwise(value.try_cast("decimal(38,8)")).cast(STORED_DECIMAL)

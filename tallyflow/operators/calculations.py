@@ -120,9 +120,7 @@ def check_calculations(calculations: Sequence[Calculation], schema: StructType,
     times = {field.name for field in schema if isinstance(field.dataType, TimestampNTZType | TimestampType)}
     numbers = {field.name for field in schema if isinstance(field.dataType, NumericType)}
     taken = {name.lower() for name in schema.names}
-    for spec in calculations:
-        if not isinstance(spec, Calculation):
-            raise ValueError(f"Unknown operation: {spec!r}")
+    for spec in map(_known, calculations):
         usable = times if isinstance(spec, ElapsedMinutes) else numbers
         if spec.source not in usable:
             raise ValueError(f"{spec.target}: the source {spec.source!r} is not among {sorted(usable)}")
@@ -163,7 +161,18 @@ def calculate(series: Sequences, calculations: Sequence[Calculation], step: time
 
 def targets(calculations: Sequence[Calculation]) -> list[str]:
     """The names of the calculated columns."""
-    return [spec.target for spec in calculations]
+    return [_known(spec).target for spec in calculations]
+
+
+def inputs(calculations: Sequence[Calculation]) -> set[str]:
+    """The names of the columns that the specs read but do not calculate."""
+    return {_known(spec).source for spec in calculations} - set(targets(calculations))
+
+
+def _known(spec: object) -> Calculation:
+    if not isinstance(spec, Calculation):
+        raise ValueError(f"Unknown operation: {spec!r}")
+    return spec
 
 
 def _passes(calculations: Sequence[Calculation]) -> list[list[Calculation]]:

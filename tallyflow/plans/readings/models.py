@@ -109,10 +109,11 @@ def daily_profiles(meters: DataFrame, history: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Assign each meter to a k-means `cluster`, with its `distance` from the cluster's mean profile."""
     profiles = checkpoint(profiles.withColumn("features", array_to_vector("profile")))
-    if len(profiles.select("profile").distinct().take(2)) < 2:
+    if profiles.isEmpty():
         return profiles.select(METER, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-9, predictionCol="cluster").fit(profiles)
-    assigned = model.transform(profiles)
+    # Unlike the default solver, this one copes with fewer distinct profiles than clusters.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-9, solver="row", predictionCol="cluster")
+    assigned = k_means.fit(profiles).transform(profiles)
     parts = [F.col("profile")[block] for block in range(_PROFILE_BLOCKS)]
     centres = assigned.groupBy("cluster").agg(F.array(*map(F.avg, parts)).alias("centre"))
     distance = F.sqrt(sum((part - F.col("centre")[block]) ** 2 for block, part in enumerate(parts)))

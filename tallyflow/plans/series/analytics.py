@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.numbers import nan_to_null
 from tallyflow.functions.times import DAY, midnight
-from tallyflow.operators.calculations import Calculation, Rolling, apply_calculations, targets
+from tallyflow.operators.calculations import Calculation, Rolling, apply_calculations, inputs, targets
 from tallyflow.operators.grid import last_slot_before, repeat_per_slot
 from tallyflow.operators.keys import latest_per_key
 from tallyflow.plans.assets.points import METER, METRICS
@@ -16,10 +16,10 @@ from tallyflow.plans.series.target import without_nan
 
 
 def calculated_columns(series: DataFrame, calculations: Sequence[Calculation], keep: Sequence[str] = ()) -> DataFrame:
-    """The key of every row, the columns to `keep`, and the results of the specs."""
-    needed = {*SERIES_KEY, *keep, *(getattr(spec, "source", None) for spec in calculations)}
-    inputs = series.select(*(name for name in series.columns if name in needed))
-    calculated = apply_calculations(inputs, calculations, METER, "timestamp", STEP)
+    """The key of every row, the columns to `keep`, and the results of the specs, whether stored already or not."""
+    needed = {*SERIES_KEY, *keep, *inputs(calculations)}
+    narrow = series.select(*(name for name in series.columns if name in needed))
+    calculated = apply_calculations(narrow, calculations, METER, "timestamp", STEP)
     return calculated.select(*SERIES_KEY, *keep, *targets(calculations))
 
 

@@ -144,10 +144,13 @@ def test_profile_clusters_are_tight_and_every_meter_is_in_its_nearest(spark, dat
     assert (result.distance**2).sum() < 0.25 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
-def test_equal_profiles_share_a_cluster_even_if_there_are_few(spark):
-    profiles = frame(spark, [(1, [1.0] * 8), (2, [1.0] * 8)], "container_id BIGINT, profile ARRAY<DOUBLE>")
-    assert rows_of(models.cluster_profiles(profiles)) == [(1, 0, 0.0), (2, 0, 0.0)]
-    assert models.cluster_profiles(profiles.limit(0)).isEmpty()
+@pytest.mark.parametrize("shapes", [0, 1, 3])
+def test_equal_profiles_share_a_cluster_even_if_there_are_fewer_shapes_than_clusters(spark, shapes):
+    rows = [(meter, [float(meter // 2)] * 8) for meter in range(2 * shapes)]
+    clustered = rows_of(models.cluster_profiles(frame(spark, rows, "container_id BIGINT, profile ARRAY<DOUBLE>")))
+    clusters = [cluster for _, cluster, _ in clustered]
+    assert clusters[::2] == clusters[1::2] and sorted(clusters[::2]) == list(range(shapes))
+    assert all(distance == 0 for *_, distance in clustered)
 
 
 def test_fault_scores_catch_planted_faults_even_inside_the_usual_range(spark):

@@ -75,8 +75,8 @@ def test_other_durations_are_rejected(text):
 
 
 def test_stored_decimals_round_ties_away_from_zero_despite_noise(spark):
-    values = [2.675, -2.675, 0.125 - 1e-13, 0.12499, NAN, INF, 1e40, None]
-    expected = [*map(Decimal, ["2.68", "-2.68", "0.13", "0.12"]), None, None, None, None]
+    values = [2.675, -2.675, 0.125 - 1e-13, 0.12499, -123456789.005, NAN, INF, 1e40, None]
+    expected = [*map(Decimal, ["2.68", "-2.68", "0.13", "0.12", "-123456789.01"]), None, None, None, None]
     assert evaluate(spark, to_stored_decimal("x"), values, "DOUBLE") == expected
 
 
