@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyflow.catalog import all_queries
 from tallyflow.functions.times import parse_duration
 from tallyflow.operators.calculations import Calculation, calculation_from_config
+from tallyflow.operators.keys import require_key
 from tallyflow.plans.assets.points import join_wells
 from tallyflow.plans.clicks.store import open_click_store, publish_clicks, register_clicks
+from tallyflow.plans.readings.buckets import SERIES_KEY
+from tallyflow.plans.series.audit import record_span
 from tallyflow.plans.series.load import SeriesLoader
 from tallyflow.plans.series.settings import LoadSettings
 from tallyflow.plans.series.target import BY_MONTH
@@ -22,7 +25,7 @@ from tallyflow.session import build_session
 from tallyflow.sources.datasets import SCHEMAS, register_tables
 from tallyflow.sources.feeds import read_feed
 from tallyflow.sources.indexes import Index, JsonFolder, SearchIndex
-from tallyflow.sources.tables import Table, TimePartitioning
+from tallyflow.sources.tables import Table
 from tallyflow.sources.topics import KafkaTopic, TextFolder, Topic
 from tallyflow.streaming.ingest import ReportRefresh, ingest_clicks, open_quarantine, publish_report
 from tallyflow.streaming.runner import StreamOptions
@@ -61,11 +64,27 @@ def _load(args: Namespace) -> None:
     settings = LoadSettings(**{name: value for name, value in given.items() if value is not None})
     spark = build_session()
     meters, wells, history = (_source(spark, name) for name in (args.meters, args.wells, args.history))
-    target, audit = _table(spark, args.target, BY_MONTH), _table(spark, args.audit)
-    loader = SeriesLoader(join_wells(meters, wells), history, target, audit, settings)
+    loader = SeriesLoader(join_wells(meters, wells), history, *_target_and_audit(spark, args), settings)
     {"refresh": loader.refresh, "append": loader.append, "catch-up": loader.catch_up}[args.mode]()
 
 
+def _import_series(args: Namespace) -> None:
+    """Start a target from an existing series, so that appends continue from its last slot."""
+    spark = build_session()
+    series, (target, audit) = _source(spark, args.source), _target_and_audit(spark, args)
+    require_key(series, SERIES_KEY)
+    target.create(series)
+    record_span(audit, *target.time_span())
+
+
+def _import_clicks(args: Namespace) -> None:
+    """Make an existing table of clicks, laid out like click_store, the content of a store."""
+    spark = build_session()
+    clicks = _source(spark, args.source)
+    require_key(clicks, ["click_id"])
+    open_click_store(spark, args.store).replace(clicks)
+
+
 def _ingest(args: Namespace) -> None:
     """Ingest click messages into the store and, given an index, keep the report published."""
     spark = build_session()
@@ -102,8 +121,8 @@ def _source(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(name) if "/" in name else spark.table(name)
 
 
-def _table(spark: SparkSession, name: str, partitioning: TimePartitioning | None = None) -> Table:
-    return Table.at(spark, name, partitioning) if "/" in name else Table(spark, name, partitioning)
+def _target_and_audit(spark: SparkSession, args: Namespace) -> tuple[Table, Table]:
+    return Table(spark, args.target, BY_MONTH, args.target_name), Table(spark, args.audit)
 
 
 def _topic(args: Namespace) -> Topic:
@@ -136,7 +155,7 @@ def _parser() -> ArgumentParser:
     for options in (run, sql):
         options.add_argument("--output", metavar="FOLDER", help="write the whole result here instead of showing some")
 
-    load = command("load", _load, meters="TABLE", wells="TABLE", history="TABLE", target="TABLE", audit="TABLE")
+    load = command("load", _load, meters="TABLE", wells="TABLE", history="TABLE", target="FOLDER", audit="FOLDER")
     load.add_argument("mode", choices=["refresh", "append", "catch-up"])
     load.add_argument("--origin", type=datetime.fromisoformat, help="the first slot of the series")
     load.add_argument("--until", type=datetime.fromisoformat, help="write no slot after this time")
@@ -146,7 +165,11 @@ def _parser() -> ArgumentParser:
     load.add_argument("--calculations", type=_calculations, metavar="FILE", help="a JSON list of calculated columns")
     load.add_argument("--cold-start", action="store_true", help="do not continue from stored rows")
     load.add_argument("--partial-slots", dest="whole_slots", action="store_false", help="read times in (start, end]")
+    import_series = command("import-series", _import_series, source="TABLE", target="FOLDER", audit="FOLDER")
+    for options in (load, import_series):
+        options.add_argument("--target-name", help="the name under which SQL finds the target")
 
+    command("import-clicks", _import_clicks, source="TABLE", store="FOLDER")
     ingest = command("ingest", _ingest, topic="TOPIC", store="FOLDER", quarantine="FOLDER", checkpoint="FOLDER")
     ingest.add_argument("--interval", type=parse_duration, help="keep running, with a batch this often")
     ingest.add_argument("--parquet", action="store_true", help="TOPIC is a folder of click_lines files")

@@ -1,8 +1,6 @@
 """Models of each meter's flow. The per-meter ones are fitted by aggregation, for all meters at once."""
 
 from datetime import datetime
-from functools import reduce
-from operator import and_
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -17,60 +15,31 @@ from tallyflow.plans.readings.buckets import CEILING, SERIES_KEY, kept_buckets,
 from tallyflow.plans.readings.signals import usable
 from tallyflow.workspace import checkpoint
 
-# An example is an outlier if its flow is off the meter's usual relation by more than this, in log terms.
-_OUTLIER_DISTANCE = 0.25
-
-# Keeps the exponents near one half for a meter whose pressures hardly vary.
-_EXPONENT_PENALTY = 0.1
-
 _PROFILE_BLOCKS = 8
 
 
 def predict_flow(meters: DataFrame, history: DataFrame, train_before: datetime, min_examples: int = 20) -> DataFrame:
     """Learn each meter's flow rate from its two pressures, and predict it from `train_before` on.
 
-    Flow through an orifice is `c * sqrt(differential * static)`. A median gives each meter's `c` whatever
-    the outliers. A ridge regression on the other examples then refines `c` and the two exponents.
+    Flow through an orifice is `coefficient * sqrt(differential * static)`. A meter's coefficient is the median
+    of what its training examples imply, which sensor faults cannot pull away as they would a least-squares fit.
     """
     points = PointMap.of_metrics(meters, "differential_pressure", "static_pressure", "flow_rate")
-    is_example = reduce(and_, (F.col(name) > 0 for name in points.metrics))
-    # In logs, with `d` and `s` for the two pressures, the relation is linear.
-    orifice = (F.col("d") + F.col("s")) / 2
     examples = checkpoint(
         measured_series(history, points)
-        .where(is_example)
-        .selectExpr(*SERIES_KEY, "flow_rate", "ln(differential_pressure) AS d", "ln(static_pressure) AS s")
-        .withColumn("c", F.log("flow_rate") - orifice)
+        .where("differential_pressure > 0 AND static_pressure > 0 AND flow_rate > 0")
+        .selectExpr(*SERIES_KEY, "flow_rate", "sqrt(differential_pressure) * sqrt(static_pressure) AS drive")
     )
-    is_training = F.col("timestamp") < time_literal(train_before)
     hot = HotKeys.find(examples, [METER])
+    is_training = F.col("timestamp") < time_literal(train_before)
+    training = examples.where(is_training).withColumn("implied", F.col("flow_rate") / F.col("drive"))
+    fit = quantile(0.5).alias("coefficient"), value_count().alias("examples")
+    model = aggregate_ranked(training, [METER], "implied", *fit, hot=hot).where(F.col("examples") >= min_examples)
 
-    training = examples.where(is_training)
-    usual = aggregate_ranked(training, [METER], "c", quantile(0.5).alias("usual"), value_count().alias("n"), hot=hot)
-    model = _fit_exponents(hot.join(training, usual.where(F.col("n") >= min_examples)))
-
-    log_flow = orifice + F.expr("intercept + d_slope * d + s_slope * s")
-    predicted = F.least(F.exp(log_flow), F.lit(CEILING)).alias("predicted_flow_rate")
+    predicted = F.least(F.col("coefficient") * F.col("drive"), F.lit(CEILING)).alias("predicted_flow_rate")
     return hot.join(examples.where(~is_training), model).select(*SERIES_KEY, "flow_rate", predicted)
 
 
-def _fit_exponents(training: DataFrame) -> DataFrame:
-    """Regress `c` on `d` and `s` per meter, by solving the two normal equations."""
-    is_inlier = F.abs(F.col("c") - F.col("usual")) <= _OUTLIER_DISTANCE
-    inliers = training.withColumns({name: F.when(is_inlier, F.col(name)) for name in "dsc"})
-    moments = inliers.groupBy(METER, "usual").agg(
-        *(F.avg(name).alias(f"mean_{name}") for name in "dsc"),
-        *(F.regr_sxy(*pair).alias(pair) for pair in ("ds", "dc", "sc")),
-        *((F.regr_sxy(*pair) + _EXPONENT_PENALTY).alias(pair) for pair in ("dd", "ss")),
-    )
-    return moments.selectExpr(
-        METER,
-        "zeroifnull((dc * ss - sc * ds) / (dd * ss - ds * ds)) AS d_slope",
-        "zeroifnull((sc * dd - dc * ds) / (dd * ss - ds * ds)) AS s_slope",
-        "coalesce(mean_c - d_slope * mean_d - s_slope * mean_s, usual) AS intercept",
-    )
-
-
 def forecast_decline(meters: DataFrame, history: DataFrame, days_ahead: int = 30, min_days: int = 7) -> DataFrame:
     """Fit an exponential decline to each meter's daily median flow rate, and extend it past its last day."""
     points = PointMap.of_metrics(meters, "flow_rate")

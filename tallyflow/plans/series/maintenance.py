@@ -27,7 +27,7 @@ def backfill_calculations(target: Table, calculations: Sequence[Calculation] = S
     base = target.read().drop(*targets(calculations))
     calculated = apply_calculations(base, calculations, METER, "timestamp", STEP)
     target.prepare(base.schema, calculated_fields(calculations))
-    target.rewrite(as_stored(calculated, calculations))
+    target.replace(as_stored(calculated, calculations))
 
 
 def merge_late_readings(target: Table, estate: Estate, history: DataFrame, cursor: datetime | None) -> DataFrame:

@@ -48,7 +48,7 @@ def _load_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def _new_table(spark: SparkSession, name: str, partitioning: TimePartitioning | None = None) -> Table:
-    return Table.at(spark, new_folder(spark, name), partitioning)
+    return Table(spark, new_folder(spark, name), partitioning)
 
 
 def _copy(spark: SparkSession, data_dir: str, name: str, partitioning: TimePartitioning | None = None) -> Table:

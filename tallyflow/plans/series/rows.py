@@ -92,9 +92,10 @@ def stored_context(estate: Estate, target: Table, settings: LoadSettings, cursor
     idle_size = idle.count() * row_bytes(len(SERIES_KEY))
     if idle_size:
         # Only keys are searched through the whole past. Readings are then read no further back than needed.
-        older = target.read_between(None, cursor - reach).join(broadcast_if_fits(idle, idle_size), METER, "left_semi")
+        older = target.read_between(datetime.min, cursor - reach)
+        older = older.join(broadcast_if_fits(idle, idle_size), METER, "left_semi")
         last_keys = checkpoint(older.groupBy(METER).agg(F.max("timestamp").alias("timestamp")))
-        earliest = last_keys.agg(F.min("timestamp")).first()[0] or cursor
+        earliest = last_keys.agg(F.min("timestamp")).first()[0]
         candidates = target.read_between(earliest, cursor - reach).select(*columns)
         last_rows = candidates.join(broadcast_if_fits(last_keys, idle_size), list(SERIES_KEY), "left_semi")
         context = context.unionByName(checkpoint(last_rows))

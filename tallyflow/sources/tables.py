@@ -1,4 +1,8 @@
-"""Catalog tables with a checked schema, optionally partitioned by time."""
+"""Catalog tables with a checked schema, optionally partitioned by time.
+
+Nothing is overwritten in place. New contents go to a new folder, and the catalog is pointed there once they
+are complete, so a write that dies leaves the table as it was.
+"""
 
 import hashlib
 from collections.abc import Iterable, Sequence
@@ -11,14 +15,11 @@ from pyspark.sql.types import StructField, StructType
 
 from tallyflow.functions.times import date_of, time_literal
 from tallyflow.session import session_settings
-from tallyflow.sources.folders import absolute_path, list_names
-from tallyflow.workspace import materialize
-
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+from tallyflow.sources.folders import VersionedFolder, absolute_path
+from tallyflow.sources.metastore import CatalogEntry
 
-# A task that writes to no more partitions than this keeps a file open for each instead of sorting its rows.
-_FEW_PARTITIONS = 4
+# A task that writes to no more than four partitions keeps a file open for each instead of sorting its rows.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": 4}
 
 
 class SchemaMismatch(ValueError):
@@ -37,68 +38,47 @@ class TimePartitioning:
         return date_of(time) if self.unit == "day" else F.trunc(date_of(time), self.unit)
 
 
-@dataclass(frozen=True)
 class Table:
-    """A table in the session's catalog, which need not exist yet.
+    """An external Parquet table, kept in the folder `path`, which need not exist yet.
 
-    The partition column is derived on write and hidden on read. An existing table without it works too,
-    only without pruning.
+    SQL finds it in the catalog under `name`. The folder holds all there is to know, so the table is picked
+    up again in a session without a metastore. The partition column is derived on write and hidden on read.
     """
 
-    spark: SparkSession
-    name: str
-    partitioning: TimePartitioning | None = None
-    location: str | None = None
-
-    @classmethod
-    def at(cls, spark: SparkSession, location: str, partitioning: TimePartitioning | None = None) -> "Table":
-        """The external Parquet table in a folder. Data already there is picked up without a metastore."""
-        location = absolute_path(spark, location)
-        name = f"tallyflow_{hashlib.sha256(location.encode()).hexdigest()[:24]}"
-        table = cls(spark, name, partitioning, location)
-        if any(not entry.startswith(("_", ".")) for entry in list_names(spark, location)) and not table.exists():
-            spark.catalog.createTable(name, path=location, source="parquet", mergeSchema="true")
-            if any(column.isPartition for column in spark.catalog.listColumns(name)):
-                spark.catalog.recoverPartitions(name)
-        return table
+    def __init__(
+        self, spark: SparkSession, path: str, partitioning: TimePartitioning | None = None, name: str | None = None
+    ):
+        self.spark = spark
+        self.folder = VersionedFolder(spark, absolute_path(spark, path))
+        self.partitioning = partitioning
+        self.name = name or f"tallyflow_{hashlib.sha256(self.folder.path.encode()).hexdigest()[:24]}"
+        self._entry = CatalogEntry(spark, self.name, self.folder, partitioning and partitioning.name)
+        self._entry.sync()
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+        return self._entry.exists()
 
     def read(self) -> DataFrame:
-        return self._without_partition(self.spark.table(self.name))
-
-    def read_between(self, first: datetime | None, last: datetime) -> DataFrame:
-        """Rows from `first` (or the beginning) through `last`, read from only the partitions concerned."""
         rows = self.spark.table(self.name)
-        bounds = time_literal(first or datetime.min), time_literal(last)
-        if self._is_partitioned(rows):
-            rows = rows.where(F.col(self.partitioning.name).between(*map(self.partitioning.of, bounds)))
-        return self._without_partition(rows.where(F.col(self.partitioning.time).between(*bounds)))
+        return rows.drop(self.partitioning.name) if self.partitioning else rows
+
+    def read_between(self, first: datetime | None, last: datetime | None) -> DataFrame:
+        """Rows from `first` through `last`, read from only the partitions concerned; none if an end is missing."""
+        by, bounds = self.partitioning, (time_literal(first), time_literal(last))
+        rows = self.spark.table(self.name).where(F.col(by.name).between(*map(by.of, bounds)))
+        return rows.where(F.col(by.time).between(*bounds)).drop(by.name)
 
     def time_span(self) -> tuple[datetime | None, datetime | None]:
-        """The least and greatest time. The outermost partitions tell, unless one of them is empty."""
-        rows = self.spark.table(self.name)
-        extremes = F.min(self.partitioning.time), F.max(self.partitioning.time)
-        if self._is_partitioned(rows):
-            partition = F.col(self.partitioning.name)
-            dates = [row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
-            outermost = [min(dates, default=""), max(dates, default="")]
-            edges = rows.where(partition.cast("string").isin(outermost))
-            first, last, *found = edges.agg(*extremes, F.min(partition), F.max(partition)).first()
-            if list(map(str, found)) == outermost:
-                return first, last
-        return tuple(rows.agg(*extremes).first())
+        """The least and greatest time, for which only the first and the last partition are read."""
+        dates = self._entry.partitions()
+        edges = self._read_partitions(dates[:1] + dates[-1:])
+        return tuple(edges.agg(F.min(self.partitioning.time), F.max(self.partitioning.time)).first())
 
     def create(self, rows: DataFrame) -> None:
-        """Create the table with the schema and content of `rows`. Fails if it exists."""
-        if self.partitioning:
-            writer = self._with_partition(rows).write.partitionBy(self.partitioning.name)
-        else:
-            writer = rows.write
-        options = {"path": self.location} if self.location else {}
-        with session_settings(self.spark, {_OPEN_FILES: _FEW_PARTITIONS}):
-            writer.saveAsTable(self.name, format="parquet", **options)
+        """Create the table with the schema and content of `rows`."""
+        if self.exists():
+            raise FileExistsError(f"{self.folder.path} already holds a table")
+        self._write(self._with_partition(rows), is_whole=True)
 
     def prepare(self, required: StructType, addable: Sequence[StructField] = ()) -> None:
         """Make sure that the table can take these columns, before anything is written.
@@ -116,56 +96,50 @@ class Table:
             if actual.get(name) != expected
         ]
         if faults:
-            raise SchemaMismatch(f"Table {self.location or self.name}: {'; '.join(faults)}")
+            raise SchemaMismatch(f"In {self.folder.path}, {'; '.join(faults)}")
         missing = [field for field in addable if field.name.lower() not in actual]
         if missing:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(missing).toDDL()})")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns are matched by name, and those that `rows` lacks are null."""
-        self._insert(self._aligned(rows))
+        with session_settings(self.spark, _WITHOUT_SORTING):
+            self._aligned(rows).write.insertInto(self.name)
 
     def replace(self, rows: DataFrame, cluster_by: Sequence[str] = ()) -> None:
-        """Make `rows`, which must not be read from this table, its whole content.
+        """Make `rows`, which may be derived from the table itself, its whole content.
 
         With `cluster_by`, the files of each partition are sorted by these columns and do not overlap in them.
         """
         rows = self._aligned(rows)
         if cluster_by:
-            order = [self.partitioning.name, *cluster_by] if self._is_partitioned(rows) else cluster_by
+            order = [*self._partition_columns(), *cluster_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        self._insert(rows, overwrite="static", is_sorted=bool(cluster_by))
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows`, which may be derived from the table itself."""
-        if self._is_partitioned(self.spark.table(self.name)):
-            self._insert(self._aligned(rows), overwrite="dynamic")
-        else:
-            self.replace(materialize(rows))
+        self._write(rows, is_whole=True, is_sorted=bool(cluster_by))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace whole rows by key, rewriting only the partitions that `changes` touches."""
-        stored = self.spark.table(self.name)
-        if self._is_partitioned(stored):
-            partitions = self._with_partition(changes).select(self.partitioning.name).distinct()
-            stored = stored.where(F.col(self.partitioning.name).isin([row[0] for row in partitions.collect()]))
-        self.rewrite(stored.join(changes, list(keys), "left_anti").unionByName(self._aligned(changes)))
+        changes = self._aligned(changes)
+        dates = [str(date) for (date,) in changes.select(self.partitioning.name).distinct().collect()]
+        if dates:
+            unchanged = self._read_partitions(dates).join(changes, list(keys), "left_anti")
+            self._write(changes.unionByName(unchanged), is_whole=False)
 
-    def _insert(self, rows: DataFrame, overwrite: str | None = None, is_sorted: bool = False) -> None:
-        settings = {_OVERWRITE_MODE: overwrite or "static", _OPEN_FILES: 0 if is_sorted else _FEW_PARTITIONS}
-        with session_settings(self.spark, settings):
-            rows.write.insertInto(self.name, overwrite=overwrite is not None)
+    def _write(self, rows: DataFrame, is_whole: bool, is_sorted: bool = False) -> None:
+        writer = rows.write.format("parquet").partitionBy(self._partition_columns())
+        with session_settings(self.spark, {} if is_sorted else _WITHOUT_SORTING):
+            self.folder.write(writer, "snapshot" if is_whole else "partitions", since=0 if is_whole else None)
+        self._entry.sync(rows.schema)
 
-    def _is_partitioned(self, stored: DataFrame) -> bool:
-        return self.partitioning is not None and self.partitioning.name in stored.columns
+    def _read_partitions(self, dates: Sequence[str]) -> DataFrame:
+        return self.spark.table(self.name).where(F.col(self.partitioning.name).cast("string").isin(dates))
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        if self.partitioning is None:
-            return rows
-        return rows.withColumn(self.partitioning.name, self.partitioning.of(F.col(self.partitioning.time)))
+    def _partition_columns(self) -> list[str]:
+        return [self.partitioning.name] if self.partitioning else []
 
-    def _without_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.drop(self.partitioning.name) if self.partitioning else rows
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        by = self.partitioning
+        return rows.withColumn(by.name, by.of(F.col(by.time))) if by else rows
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
         return self._with_partition(rows).to(self.spark.table(self.name).schema)

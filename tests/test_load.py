@@ -75,12 +75,12 @@ def history(spark):
 
 @pytest.fixture
 def target(spark, tmp_path):
-    return Table.at(spark, str(tmp_path / "target"), BY_MONTH)
+    return Table(spark, str(tmp_path / "target"), BY_MONTH)
 
 
 @pytest.fixture
 def audit(spark, tmp_path):
-    return Table.at(spark, str(tmp_path / "audit"))
+    return Table(spark, str(tmp_path / "audit"))
 
 
 @pytest.fixture

@@ -31,7 +31,7 @@ def assets(spark, odd_dir):
 
 @pytest.fixture
 def target(spark, series, tmp_path):
-    table = Table.at(spark, str(tmp_path / "target"), BY_MONTH)
+    table = Table(spark, str(tmp_path / "target"), BY_MONTH)
     table.create(series)
     return table
 
@@ -74,7 +74,7 @@ def test_sync_keeps_the_readings_and_finds_nothing_the_second_time(series, asset
 
 
 def test_rewrite_gives_the_same_rows_in_sorted_files_that_do_not_overlap(spark, series, tmp_path):
-    destination = Table.at(spark, str(tmp_path / "sorted"), BY_DATE)
+    destination = Table(spark, str(tmp_path / "sorted"), BY_DATE)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         maintenance.rewrite_sorted(series, destination)
     assert_same_rows(destination.read(), series)
@@ -82,7 +82,7 @@ def test_rewrite_gives_the_same_rows_in_sorted_files_that_do_not_overlap(spark,
     def keys(file):
         return [tuple(row.values()) for row in pq.read_table(file, columns=list(SERIES_KEY)).to_pylist()]
 
-    dates = [sorted(map(keys, folder.glob("*.parquet"))) for folder in tmp_path.glob("sorted/series_date=*")]
+    dates = [sorted(map(keys, folder.glob("*.parquet"))) for folder in tmp_path.glob("sorted/*/series_date=*")]
     assert max(map(len, dates)) > 1
     for files in dates:
         assert all(file == sorted(file) for file in files)
@@ -90,7 +90,7 @@ def test_rewrite_gives_the_same_rows_in_sorted_files_that_do_not_overlap(spark,
 
 
 def test_rewrite_refuses_repeated_keys_and_a_mistyped_table(spark, series, tmp_path):
-    destination = Table.at(spark, str(tmp_path / "sorted"), BY_DATE)
+    destination = Table(spark, str(tmp_path / "sorted"), BY_DATE)
     with pytest.raises(KeyViolation):
         maintenance.rewrite_sorted(series.union(series.limit(1)), destination)
     assert not destination.exists()

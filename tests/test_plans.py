@@ -90,7 +90,7 @@ def test_top_rows_are_chosen_before_the_shuffle_too(plan, name):
 
 
 def test_a_time_range_prunes_partitions(spark, small_data_dir, explain, tmp_path):
-    target = Table.at(spark, str(tmp_path / "target"), BY_MONTH)
+    target = Table(spark, str(tmp_path / "target"), BY_MONTH)
     target.create(read_table(spark, small_data_dir, "meter_series"))
     recent = target.read_between(datetime(2006, 1, 1), datetime(2006, 1, 2))
     assert re.search(r"PartitionFilters: .*series_month#\d+ >= 2006-01-01", explain(recent))

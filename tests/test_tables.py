@@ -1,9 +1,12 @@
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyflow.operators.keys import KeyViolation, require_key
+from tallyflow.sources.metastore import CatalogEntry
 from tallyflow.sources.tables import SchemaMismatch, Table, TimePartitioning
 from tests.support.rows import frame, rows_of
 
@@ -13,18 +16,32 @@ JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 10, 2, 30) for month in (1, 2,
 ROWS = [(1, JANUARY, 1.0), (1, FEBRUARY, 2.0), (2, FEBRUARY, 3.0)]
 
 
-@pytest.fixture(params=["partitioned", "unpartitioned"])
-def table(request, spark, tmp_path):
-    location = str(tmp_path / "table")
-    Table.at(spark, location, BY_MONTH if request.param == "partitioned" else None).create(frame(spark, ROWS, SCHEMA))
-    return Table.at(spark, location, BY_MONTH)
+@pytest.fixture
+def table(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "the team's table"), BY_MONTH)
+    table.create(frame(spark, ROWS, SCHEMA))
+    return table
 
 
-def test_an_absent_table_is_created_empty(spark):
-    table = Table(spark, "created_by_name", BY_MONTH)
+def in_a_new_catalog(table):
+    table.spark.sql(f"DROP TABLE {table.name}")
+    return Table(table.spark, table.folder.path, table.partitioning)
+
+
+def test_an_absent_table_is_created_empty_and_sql_finds_it_by_name(spark, tmp_path):
+    table = Table(spark, str(tmp_path), BY_MONTH, name="created_by_name")
     table.prepare(StructType.fromDDL(SCHEMA), StructType.fromDDL("rate DECIMAL(38,2)"))
     assert table.read().schema == StructType.fromDDL(f"{SCHEMA}, rate DECIMAL(38,2)")
     assert table.time_span() == (None, None)
+    table.replace(frame(spark, ROWS, SCHEMA))
+    assert rows_of(spark.sql("SELECT id, time, value FROM created_by_name")) == ROWS
+
+
+def test_neither_a_folder_nor_a_name_that_is_in_use_is_taken_over(spark, table, tmp_path):
+    with pytest.raises(FileExistsError):
+        table.create(frame(spark, [], SCHEMA))
+    with pytest.raises(ValueError, match="already has a table"):
+        Table(spark, str(tmp_path / "elsewhere"), BY_MONTH, name=table.name)
 
 
 @pytest.mark.parametrize("required, complaint", [("unit STRING", "unit is missing"), ("id BIGINT", "id is int")])
@@ -40,23 +57,50 @@ def test_added_and_omitted_columns_are_null(spark, table):
     expected = [(*row, None) for row in ROWS] + [(3, MARCH, None, 9.0)]
     assert rows_of(table.read()) == expected
 
-    spark.sql(f"DROP TABLE {table.name}")
-    picked_up_again = Table.at(spark, table.location, BY_MONTH)
-    assert rows_of(picked_up_again.read()) == expected
-    assert picked_up_again.time_span() == (JANUARY, MARCH)
+    table = in_a_new_catalog(table)
+    assert rows_of(table.read()) == expected
+    assert table.time_span() == (JANUARY, MARCH)
+
+
+@pytest.mark.parametrize("partitioning", [BY_MONTH, None])
+def test_replace_swaps_all_rows_and_removes_no_file(spark, tmp_path, partitioning):
+    table = Table(spark, str(tmp_path), partitioning)
+    table.create(frame(spark, ROWS, SCHEMA))
+    files = set(tmp_path.rglob("*.parquet"))
+    replacement = [(5, FEBRUARY, 5.0), (5, MARCH, 5.0)]
+    table.replace(frame(spark, replacement, SCHEMA))
+    assert rows_of(table.read()) == rows_of(in_a_new_catalog(table).read()) == replacement
+    assert files < set(tmp_path.rglob("*.parquet"))
+
+
+def test_a_failed_replace_leaves_the_table_as_it_was(table):
+    with pytest.raises(PySparkException, match="disk full"):
+        table.replace(table.read().withColumn("value", F.raise_error("disk full").cast("double")))
+    assert rows_of(table.read()) == rows_of(in_a_new_catalog(table).read()) == ROWS
+
+
+def test_a_replace_that_stopped_before_the_catalog_knew_is_finished_on_opening(spark, table, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(CatalogEntry, "sync", lambda *_: None)
+        table.replace(table.read().where("id = 2"))
+    assert rows_of(Table(spark, table.folder.path, BY_MONTH).read()) == ROWS[2:]
 
 
-def test_replace_clears_all_partitions(spark, table):
-    table.replace(frame(spark, [(5, MARCH, 5.0)], SCHEMA))
-    assert rows_of(table.read()) == [(5, MARCH, 5.0)]
-    assert table.time_span() == (MARCH, MARCH)
+def test_rows_of_an_append_that_stopped_before_the_catalog_knew_are_found_on_opening(spark, table):
+    table.upsert(frame(spark, [(1, JANUARY, 6.0)], SCHEMA), ["id", "time"])
+    table.append(frame(spark, [(3, MARCH, 8.0)], SCHEMA))
+    spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (month = '2024-03-01')")
+    expected = [(1, JANUARY, 6.0), *ROWS[1:], (3, MARCH, 8.0)]
+    assert rows_of(Table(spark, table.folder.path, BY_MONTH).read()) == expected
 
 
-def test_upsert_leaves_other_partitions_untouched(spark, table):
+def test_upsert_leaves_other_partitions_untouched_and_appends_follow_it(spark, table):
     january_files = {path for path in table.read().inputFiles() if "2024-01" in path}
-    table.upsert(frame(spark, [(2, FEBRUARY, 7.0), (3, FEBRUARY, 8.0)], SCHEMA), ["id", "time"])
-    assert rows_of(table.read()) == [*ROWS[:2], (2, FEBRUARY, 7.0), (3, FEBRUARY, 8.0)]
-    assert january_files <= set(table.read().inputFiles())
+    table.upsert(frame(spark, [(2, FEBRUARY, 7.0), (3, MARCH, 8.0)], SCHEMA), ["id", "time"])
+    table.append(frame(spark, [(4, FEBRUARY, 9.0)], SCHEMA))
+    assert january_files and january_files <= set(table.read().inputFiles())
+    expected = [*ROWS[:2], (2, FEBRUARY, 7.0), (3, MARCH, 8.0), (4, FEBRUARY, 9.0)]
+    assert rows_of(table.read()) == rows_of(in_a_new_catalog(table).read()) == expected
 
 
 def test_upsert_of_nothing_changes_nothing(spark, table):
@@ -66,7 +110,7 @@ def test_upsert_of_nothing_changes_nothing(spark, table):
 
 def test_time_range_includes_both_ends(table):
     assert rows_of(table.read_between(FEBRUARY, FEBRUARY)) == ROWS[1:]
-    assert rows_of(table.read_between(None, JANUARY)) == ROWS[:1]
+    assert rows_of(table.read_between(datetime.min, JANUARY)) == ROWS[:1]
 
 
 @pytest.mark.parametrize("extra", [(1, JANUARY, 9.0), (None, MARCH, 9.0)])
