@@ -5,10 +5,11 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add, mul
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyflow.functions.reducers import Aggregate
+from tallyflow.functions.windows import BEFORE, last_value
 
 _SMALLEST_BLOCK = 8
 
@@ -52,7 +53,7 @@ class Frames:
 
     def previous(self, source: str) -> Column:
         """The latest non-null value before the current row."""
-        return F.col(self._aggregate(_last_value, source, Window.unboundedPreceding, -1))
+        return F.col(self._aggregate(last_value, source, *BEFORE))
 
     def evaluate(self, rows: DataFrame, results: dict[str, Column]) -> DataFrame:
         """Add `results`, which are expressions of the columns that this object has handed out."""
@@ -74,7 +75,3 @@ class Frames:
             name = self._names[identity] = f"_frame_{len(self._names)}"
             layer[name] = build()
         return self._names[identity]
-
-
-def _last_value(column: str) -> Column:
-    return F.last(column, ignorenulls=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import ColumnOrName, as_column
 from tallyflow.functions.times import slot_start, steps_between
+from tallyflow.functions.windows import SO_FAR, last_value
 
 # Long stretches are generated in blocks of this many slots, so that no array grows with a gap.
 _BLOCK_SLOTS = 10_000
@@ -66,11 +67,10 @@ def fill_window(sparse: DataFrame, key: str, first_slot: Column, last_slot: Colu
     """
     values = [name for name in sparse.columns if name not in (key, "timestamp")]
     in_order = Window.partitionBy(key).orderBy("timestamp")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hands_on = F.coalesce("_next", "timestamp") >= first_slot
 
     def carried(name: str) -> Column:
-        return F.coalesce(name, F.last(F.when(hands_on, F.col(name)), ignorenulls=True).over(so_far))
+        return F.coalesce(name, last_value(F.when(hands_on, F.col(name))).over(in_order.rowsBetween(*SO_FAR)))
 
     filled = sparse.withColumn("_next", F.lead("timestamp").over(in_order))
     filled = filled.withColumns({name: carried(name) for name in values})

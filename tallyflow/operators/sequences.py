@@ -2,17 +2,18 @@
 
 A window partitioned by key sends a crawler's clicks, or a chatty sensor's readings, to a single core. Here
 only ordinary keys take that route. Hot keys are cut into slices of about equal size along their order. Each
-slice is processed alone, and what it needs from the others comes from a summary of one row per slice.
+slice borrows a few rows that stand in for the rest of its key, such as the sum so far or the next value, so
+that the same window functions give the same results on the slice alone.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyflow.functions.columns import ColumnOrName
-from tallyflow.operators.joins import join_matching_nulls
+from tallyflow.functions.columns import ColumnOrName, as_column
+from tallyflow.functions.windows import ALL_ROWS, BEFORE, SO_FAR, last_value
 from tallyflow.operators.skew import HotKeys, slice_rows
 from tallyflow.workspace import checkpoint
 
@@ -20,19 +21,28 @@ Transform = Callable[[DataFrame], DataFrame]
 WindowTransform = Callable[[DataFrame, WindowSpec], DataFrame]
 
 _SLICE = "_slice"
-_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
-_BEFORE = (Window.unboundedPreceding, -1)
-_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+# Where a row stands in a slice: 0 for its own rows, and less or more for those borrowed from before or after.
+_SIDE = "_side"
 
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows in `order` within `keys`. The order must tell any two rows of a key apart; nulls come first."""
+    """Rows in `order` within `keys`. The order must tell any two rows of a key apart; nulls come first.
+
+    Attributes:
+        whole: The rows of ordinary keys.
+        sliced: The rows of hot keys with their slice, if there are any.
+        even_slice_rows: The size of all slices but a key's last, once they have been cut by row number.
+        is_saved: Whether `sliced` can be read again without repeating a shuffle.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     whole: DataFrame
     sliced: DataFrame | None
+    even_slice_rows: int = 0
+    is_saved: bool = True
 
     @classmethod
     def of(
@@ -72,79 +82,63 @@ class Sequences:
         """All rows. An aggregation by the keys costs ordinary keys no shuffle if it is passed as `finish`."""
         if self.sliced is None:
             return finish(self.whole)
-        return finish(self.whole).unionByName(finish(self.sliced.drop(_SLICE)))
+        return finish(self.whole).unionByName(finish(self.sliced.drop(_SLICE, "_rows_left")))
 
     def with_columns(self, **columns: Column) -> "Sequences":
         """Add columns that depend on the row alone."""
-        return self._map(lambda part: part.withColumns(columns), lambda part: part.withColumns(columns))
+        sliced = None if self.sliced is None else self.sliced.withColumns(columns)
+        return replace(self, whole=self.whole.withColumns(columns), sliced=sliced)
 
     def with_next(self, **columns: str) -> "Sequences":
         """Add columns of the following row under new names; they are null on a key's last row."""
-        following = F.struct(*columns.values())
 
-        def in_slices(part: DataFrame) -> DataFrame:
-            heads = self._per_slice(part, F.min_by(following, F.struct(*self.order)).alias("_head"))
-            beyond = heads.select(*self.keys, _SLICE, F.lead("_head").over(self._across()).alias("_next"))
-            return (
-                join_matching_nulls(part, beyond, [*self.keys, _SLICE])
-                .withColumn("_next", F.coalesce(F.lead(following).over(self._within(_SLICE)), "_next"))
-                .withColumns({name: F.col("_next")[source] for name, source in columns.items()})
-                .drop("_next")
-            )
+        def lead(part: DataFrame, window: WindowSpec) -> DataFrame:
+            return part.withColumns({name: F.lead(source).over(window) for name, source in columns.items()})
+
+        def first_of_next_slice(part: DataFrame) -> Iterator[DataFrame]:
+            heads = self._per_slice(part, {name: F.min_by(name, F.struct(*self.order)) for name in columns.values()})
+            following = {name: F.lead(name).over(self._slice_order()) for name in columns.values()}
+            yield heads.withColumns({**following, _SIDE: F.lit(1)})
 
-        leads = {name: F.lead(source).over(self._within()) for name, source in columns.items()}
-        return self._map(lambda part: part.withColumns(leads), in_slices)
+        return self._apply(lead, first_of_next_slice)
 
     def with_running_sum(self, name: str, amount: ColumnOrName, total: str | None = None) -> "Sequences":
-        """Add the sum of a non-null `amount` up to and including each row, and optionally the key's total."""
-
-        def in_one_piece(part: DataFrame) -> DataFrame:
-            frames = {name: _SO_FAR, total: _ALL} if total else {name: _SO_FAR}
-            return part.withColumns(
-                {alias: F.sum(amount).over(self._within().rowsBetween(*frame)) for alias, frame in frames.items()}
-            )
-
-        def in_slices(part: DataFrame) -> DataFrame:
-            offsets = self._per_slice(part, F.sum(amount).alias("_sum")).select(
-                *self.keys,
-                _SLICE,
-                F.zeroifnull(F.sum("_sum").over(self._across().rowsBetween(*_BEFORE))).alias("_offset"),
-                F.sum("_sum").over(self._across().rowsBetween(*_ALL)).alias(total or "_total"),
-            )
-            running = F.col("_offset") + F.sum(amount).over(self._within(_SLICE).rowsBetween(*_SO_FAR))
-            joined = join_matching_nulls(part, offsets, [*self.keys, _SLICE])
-            return joined.withColumn(name, running).drop("_offset", "_total")
-
-        return self._map(in_one_piece, in_slices)
+        """Add the sum of `amount` up to and including each row, and optionally the key's `total`."""
+        frames = {name: SO_FAR, total: ALL_ROWS} if total else {name: SO_FAR}
+
+        def add_up(part: DataFrame, window: WindowSpec) -> DataFrame:
+            return part.withColumns({to: F.sum(name).over(window.rowsBetween(*rows)) for to, rows in frames.items()})
+
+        def sums_of_other_slices(part: DataFrame) -> Iterator[DataFrame]:
+            sums, order = self._per_slice(part, {name: F.sum(name)}), self._slice_order()
+            yield sums.withColumns({name: F.sum(name).over(order.rowsBetween(*BEFORE)), _SIDE: F.lit(-1)})
+            if total:
+                after = F.sum(name).over(order.rowsBetween(*ALL_ROWS)) - F.sum(name).over(order.rowsBetween(*SO_FAR))
+                yield sums.withColumns({name: after, _SIDE: F.lit(1)})
+
+        return self.with_columns(**{name: as_column(amount)})._apply(add_up, sums_of_other_slices)
 
     def carry_forward(self, columns: Sequence[str]) -> "Sequences":
         """Replace nulls by the latest earlier value, however far back; leading nulls stay."""
 
         def fill(part: DataFrame, window: WindowSpec) -> DataFrame:
-            so_far = window.rowsBetween(*_SO_FAR)
-            return part.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
+            return part.withColumns({name: last_value(name).over(window.rowsBetween(*SO_FAR)) for name in columns})
 
         return self.look_back(fill, carried=columns)
 
     def look_back(self, compute: WindowTransform, rows: int = 0, carried: Sequence[str] = ()) -> "Sequences":
-        """Apply window functions that see `rows` rows back, or the latest value of a `carried` column.
+        """Apply window functions that see `rows` rows back, or the latest value of a `carried` column."""
 
-        Each slice borrows just that from the slices before it, and drops the borrowed rows afterwards.
-        """
-
-        def in_slices(part: DataFrame) -> DataFrame:
-            own = self._in_even_slices(rows) if rows else part
-            context = own.withColumn("_borrowed", F.lit(0))
+        def from_earlier_slices(part: DataFrame) -> Iterator[DataFrame]:
             if rows:
-                tails = own.where("_in_tail").withColumns({_SLICE: F.col(_SLICE) + 1, "_borrowed": F.lit(1)})
-                context = context.unionByName(tails)
+                yield part.where(F.col("_rows_left") < rows).withColumns({_SLICE: F.col(_SLICE) + 1, _SIDE: F.lit(-1)})
             if carried:
-                seeds = self._carried_into_slices(own, carried).withColumn("_borrowed", F.lit(2))
-                context = context.unionByName(seeds, allowMissingColumns=True)
-            window = Window.partitionBy(*self.keys, _SLICE).orderBy(F.desc("_borrowed"), *self.order)
-            return compute(context, window).where("_borrowed = 0").drop("_borrowed", "_in_tail")
+                position, earlier = F.struct(*self.order), self._slice_order().rowsBetween(*BEFORE)
+                latest = {name: F.max_by(name, F.when(F.isnotnull(name), position)) for name in carried}
+                handed_on = {name: last_value(name).over(earlier) for name in carried}
+                yield self._per_slice(part, latest).withColumns({**handed_on, _SIDE: F.lit(-2)})
 
-        return self._map(lambda part: compute(part, self._within()), in_slices)
+        return self._with_slices_of_at_least(rows)._apply(compute, from_earlier_slices)
 
     def runs(self, ends_run: Column, **measures: Callable[[str], Column]) -> DataFrame:
         """Collapse successive rows, up to and including each one for which `ends_run` is true or null.
@@ -156,7 +150,7 @@ class Sequences:
         combined = [combine(name).alias(name) for name, combine in measures.items()]
 
         def collapse(part: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-            earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(*_BEFORE)
+            earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(*BEFORE)
             numbered = part.withColumn("_run", F.zeroifnull(F.sum("_ends").over(earlier)))
             return numbered.groupBy(*groups, "_run").agg(*combined, F.max("_ends").alias("_ends"))
 
@@ -172,31 +166,31 @@ class Sequences:
         stitched = collapse(pieces, [*self.keys, "_group"], [_SLICE, "_piece"])
         return runs.unionByName(stitched.select(*self.keys, *measures))
 
-    def _in_even_slices(self, tail: int) -> DataFrame:
-        """Cut hot keys anew by row number into slices of at least `tail` rows, and flag their last `tail`."""
-        size = max(tail, slice_rows(self.whole.sparkSession))
+    def _apply(self, compute: WindowTransform, borrow: Callable[[DataFrame], Iterator[DataFrame]]) -> "Sequences":
+        whole = compute(self.whole, Window.partitionBy(*self.keys).orderBy(*self.order))
+        if self.sliced is None:
+            return replace(self, whole=whole)
+        # The slices are read more than once below, so the work of earlier steps is saved first.
+        own = self.sliced if self.is_saved else checkpoint(self.sliced)
+        padded = own.withColumn(_SIDE, F.lit(0))
+        for borrowed in borrow(own):
+            padded = padded.unionByName(borrowed, allowMissingColumns=True)
+        computed = compute(padded, Window.partitionBy(*self.keys, _SLICE).orderBy(_SIDE, *self.order))
+        return replace(self, whole=whole, sliced=computed.where(F.col(_SIDE) == 0).drop(_SIDE), is_saved=False)
+
+    def _with_slices_of_at_least(self, rows: int) -> "Sequences":
+        """Cut hot keys anew by row number, and give each row the number of `_rows_left` in its slice."""
+        if self.sliced is None or self.even_slice_rows >= rows:
+            return self
+        size = max(rows, slice_rows(self.whole.sparkSession))
         position = F.col("_number") - 1
         numbered = self.with_running_sum("_number", F.lit(1)).sliced.withColumns(
-            {_SLICE: F.call_function("div", position, F.lit(size)), "_in_tail": position % size >= size - tail}
+            {_SLICE: F.call_function("div", position, F.lit(size)), "_rows_left": size - 1 - position % size}
         )
-        return checkpoint(numbered.drop("_number"))
+        return replace(self, sliced=checkpoint(numbered.drop("_number")), even_slice_rows=size, is_saved=True)
 
-    def _carried_into_slices(self, part: DataFrame, columns: Sequence[str]) -> DataFrame:
-        position = F.struct(*self.order)
-        latest = [F.max_by(name, F.when(F.isnotnull(name), position)).alias(name) for name in columns]
-        earlier = self._across().rowsBetween(*_BEFORE)
-        carried = {name: F.last(name, ignorenulls=True).over(earlier) for name in columns}
-        return self._per_slice(part, *latest).withColumns(carried)
+    def _per_slice(self, part: DataFrame, summaries: dict[str, Column]) -> DataFrame:
+        return part.groupBy(*self.keys, _SLICE).agg(*(summary.alias(name) for name, summary in summaries.items()))
 
-    def _per_slice(self, part: DataFrame, *summaries: Column) -> DataFrame:
-        return part.groupBy(*self.keys, _SLICE).agg(*summaries)
-
-    def _within(self, *more_keys: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *more_keys).orderBy(*self.order)
-
-    def _across(self) -> WindowSpec:
+    def _slice_order(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)
-
-    def _map(self, in_one_piece: Transform, in_slices: Transform) -> "Sequences":
-        sliced = None if self.sliced is None else in_slices(self.sliced)
-        return replace(self, whole=in_one_piece(self.whole), sliced=sliced)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.functions.times import time_literal
+from tallyflow.functions.windows import ALL_ROWS, SO_FAR, last_value
 from tallyflow.operators.calculations import CounterRate, Rolling, calculate, rows_of_context
 from tallyflow.operators.grid import last_slot_before, repeat_per_slot
 from tallyflow.operators.sequences import Sequences
@@ -84,17 +85,16 @@ def _buckets_to_revise(changed: DataFrame, series: KeyedTable, ends: DataFrame)
 def _fill(buckets: DataFrame) -> DataFrame:
     """The slots that the buckets span. Those that now lie outside the kept ones are marked as deleted."""
     in_order = Window.partitionBy(METER).orderBy("measured_at")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = in_order.rowsBetween(*SO_FAR)
     kept_at = F.when(F.isnotnull("flow_today"), F.col("measured_at"))
     carried = buckets.select(
         METER,
         "revise_from",
         F.col("measured_at").alias("first"),
         last_slot_before(F.lead("measured_at").over(in_order), "measured_at", STEP).alias("last"),
-        F.last("flow_today", ignorenulls=True).over(so_far).alias("flow_today"),
+        last_value("flow_today").over(so_far).alias("flow_today"),
         F.max(kept_at).over(so_far).alias("measured_at"),
-        F.max(kept_at).over(everything).alias("series_end"),
+        F.max(kept_at).over(in_order.rowsBetween(*ALL_ROWS)).alias("series_end"),
     )
     is_outside = F.isnull("measured_at") | (F.col("timestamp") > F.col("series_end"))
     slots = repeat_per_slot(carried, "first", "last", STEP, "timestamp").withColumn(DELETED, is_outside)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.times import slot_start, time_literal
+from tallyflow.functions.windows import BEFORE
 from tallyflow.sources.keyed_table import DELETED, KeyedTable
 from tallyflow.workspace import checkpoint
 
@@ -41,7 +42,7 @@ def _merge(
     owner, start, end = keys
     parts = arrived.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
     in_order = Window.partitionBy(owner).orderBy(start, end, "is_new")
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.max(end).over(in_order.rowsBetween(*BEFORE))
     parts = parts.withColumn("opens", F.coalesce(F.col(start) - reached > F.lit(longest_pause), F.lit(True)))
     parts = parts.withColumn("span", F.count_if("opens").over(in_order))
 
