@@ -1,5 +1,6 @@
 """Exact nearest neighbours on the globe, without pairing everything in a neighbourhood."""
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import product
 
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.geo import cartesian_km, great_circle_km
 from tallyflow.operators.skew import HotKeys
-from tallyflow.workspace import materialize
+from tallyflow.workspace import checkpoint, materialize
 
 _AXES = ("x", "y", "z")
-_SUBDIVISION = 4
+_SUBDIVISION = 8
 
 # Rounding in the coordinates stays far below this, so pruning with such slack loses no tie.
 _RESOLUTION_KM = 1e-9
@@ -26,37 +27,40 @@ def nearest_sites(probes: DataFrame, sites: DataFrame, radius_km: float, cell_ca
     with the sites of a cube only if they are at most `cell_capacity`. A fuller cube is subdivided, and the
     probe follows only into parts that could hold something closer than a site that it already knows of.
     """
+    distinct_sites = sites.groupBy("lat", "long").agg(F.min("site_id").alias("site_id"))
+    levels = _candidates(_located(probes, "probe"), _located(distinct_sites, "site"), radius_km, cell_capacity)
+    distance = great_circle_km("probe.lat", "probe.long", "site.lat", "site.long")
+    return (
+        reduce(DataFrame.union, levels)
+        .select("probe.probe_id", "site.site_id", distance.alias("distance_km"))
+        .where(F.col("distance_km") <= radius_km)
+        .groupBy("probe_id")
+        .agg(F.min(F.struct("distance_km", "site_id")).alias("closest"))
+        .select("probe_id", "closest.site_id", "closest.distance_km")
+    )
+
+
+def _candidates(probes: DataFrame, sites: DataFrame, radius_km: float, cell_capacity: int) -> Iterator[DataFrame]:
+    """The `(probe, site)` pairs worth measuring, level by level. A probe visits the cells of its `region`s."""
     side = 2.0 * radius_km
+    sites = materialize(sites.withColumns({"region": _cell(side), "cell": _cell(side)}))
+    frontier = probes.withColumn("bound", F.lit(side / 2)).withColumn("region", F.explode(_cells_in_reach(side)))
     most_pairs = probes.count() * cell_capacity
-    sites = _located(sites.groupBy("lat", "long").agg(F.min("site_id").alias("site_id")), "site")
-    sites = materialize(sites.withColumn("cell", _cell(side)))
-    frontier = _located(probes, "probe").select(
-        "probe", F.lit(float(radius_km)).alias("bound"), F.explode(_cells_in_reach(side)).alias("cell")
-    )
 
-    def by_cell(visits: DataFrame, contents: DataFrame) -> DataFrame:
-        return HotKeys.find(visits, ["cell"], F.lit(cell_capacity), most_pairs).join(visits, contents)
+    def join(visits: DataFrame, contents: DataFrame, key: str) -> DataFrame:
+        return HotKeys.find(visits, [key], F.lit(cell_capacity), most_pairs).join(visits, contents)
 
-    pairs = []
-    is_full = F.col("sites") > cell_capacity
     while True:
-        cells = _describe_cells(sites)
-        if side < _RESOLUTION_KM or cells.where(is_full).isEmpty():
-            pairs.append(by_cell(frontier, sites))
-            break
-        visits = materialize(_prune(by_cell(frontier, cells)))
-        pairs.append(by_cell(visits.where(~is_full), sites))
+        cells = checkpoint(_describe_cells(sites))
+        visits = checkpoint(_prune(join(frontier, cells, "region")))
+        is_full = (F.col("sites") > cell_capacity) & F.lit(side > _RESOLUTION_KM)
+        yield join(visits.where(~is_full), sites, "cell").select("probe", "site")
+        if visits.where(is_full).isEmpty():
+            return
         side /= _SUBDIVISION
-        crowded = materialize(sites.join(cells.where(is_full), "cell", "left_semi").withColumn("part", _cell(side)))
-        frontier = by_cell(visits.where(is_full), crowded.select("cell", "part").distinct())
-        frontier = frontier.select("probe", "bound", F.col("part").alias("cell"))
-        sites = crowded.select("site", F.col("part").alias("cell"))
-
-    distance = great_circle_km("probe.lat", "probe.long", "site.lat", "site.long").alias("distance_km")
-    measured = reduce(DataFrame.union, (part.select("probe.probe_id", "site.site_id", distance) for part in pairs))
-    in_range = measured.where(F.col("distance_km") <= radius_km)
-    closest = in_range.groupBy("probe_id").agg(F.min(F.struct("distance_km", "site_id")).alias("closest"))
-    return closest.select("probe_id", "closest.site_id", "closest.distance_km")
+        frontier = visits.where(is_full).select("probe", "bound", F.col("cell").alias("region"))
+        crowded = sites.join(cells.where(is_full), "cell", "left_semi")
+        sites = materialize(crowded.withColumns({"region": F.col("cell"), "cell": _cell(side)}))
 
 
 def _located(rows: DataFrame, name: str) -> DataFrame:
@@ -75,7 +79,7 @@ def _cells_in_reach(side: float) -> Column:
 
 def _describe_cells(sites: DataFrame) -> DataFrame:
     """Each cell's number of sites, the box around them, and one of them as a witness."""
-    return sites.groupBy("cell").agg(
+    return sites.groupBy("region", "cell").agg(
         F.count("*").alias("sites"),
         F.struct(*(F.min(F.col("site")[axis]).alias(axis) for axis in _AXES)).alias("low"),
         F.struct(*(F.max(F.col("site")[axis]).alias(axis) for axis in _AXES)).alias("high"),

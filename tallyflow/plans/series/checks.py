@@ -1,6 +1,6 @@
 """Is everything loaded that should be?"""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,30 +35,32 @@ def daily_summary(series: DataFrame) -> DataFrame:
     )
 
 
-def missing_stretches(meters: DataFrame, series: DataFrame, cursor: datetime | None) -> DataFrame:
+def missing_stretches(
+    meters: DataFrame, series: DataFrame, cursor: datetime | None, step: timedelta = STEP
+) -> DataFrame:
     """Each meter's runs of slots without a stored row, from the start of the whole series to the cursor.
 
     Gaps are read off successive stored rows, so the expected grid is never built. A marker row just before
     the first slot reveals leading gaps, and meters with no rows at all.
     """
     start = series.agg(F.min("timestamp")).first()[0]
-    first = time_literal(start and ceil_to_step(start, STEP))
-    last = time_literal(cursor and floor_to_step(cursor, STEP))
-    present = series.select(*SERIES_KEY).where(is_slot_start("timestamp", STEP) & (F.col("timestamp") <= last))
-    rows = present.union(meters.select(METER, first - F.lit(STEP)))
-    hot = HotKeys.find(rows, [METER], at_most=(cursor - start) // STEP + 2 if start and cursor else 0)
+    first = time_literal(start and ceil_to_step(start, step))
+    last = time_literal(cursor and floor_to_step(cursor, step))
+    present = series.select(*SERIES_KEY).where(is_slot_start("timestamp", step) & (F.col("timestamp") <= last))
+    rows = present.union(meters.select(METER, first - F.lit(step)))
+    hot = HotKeys.find(rows, [METER], at_most=(cursor - start) // step + 2 if start and cursor else 0)
 
     gaps = Sequences.of(rows, [METER], ["timestamp"], hot).with_next(next_time="timestamp").rows().select(
         METER,
-        (F.col("timestamp") + F.lit(STEP)).alias("first_missing"),
-        last_slot_before("next_time", last, STEP).alias("last_missing"),
+        (F.col("timestamp") + F.lit(step)).alias("first_missing"),
+        last_slot_before("next_time", last, step).alias("last_missing"),
     )
     from_start, to_end = F.col("first_missing") == first, F.col("last_missing") == last
     kind = F.when(from_start & to_end, "absent").when(from_start, "leading").when(to_end, "trailing").otherwise("inner")
     return (
         gaps.where("first_missing <= last_missing")
         .join(meters.select(METER), METER)
-        .withColumns({"missing_slots": steps_between("first_missing", "last_missing", STEP) + 1, "gap_kind": kind})
+        .withColumns({"missing_slots": steps_between("first_missing", "last_missing", step) + 1, "gap_kind": kind})
     )
 
 

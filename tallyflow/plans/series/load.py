@@ -17,7 +17,7 @@ from tallyflow.plans.assets.points import METER
 from tallyflow.plans.readings.buckets import SERIES_KEY
 from tallyflow.plans.series.audit import read_cursor, record_span
 from tallyflow.plans.series.rows import Estate, stored_context, window_rows
-from tallyflow.plans.series.settings import LoadSettings, LoadWindow
+from tallyflow.plans.series.settings import STANDARD_SETTINGS, LoadSettings, LoadWindow
 from tallyflow.plans.series.target import as_stored, calculated_fields
 from tallyflow.sources.tables import Table
 from tallyflow.workspace import checkpoint
@@ -36,7 +36,7 @@ def load_series(
     history: DataFrame,
     target: Table,
     audit: Table,
-    settings: LoadSettings | None = None,
+    settings: LoadSettings = STANDARD_SETTINGS,
     keep_rows: bool = False,
 ) -> DataFrame:
     """Run one load, and return its rows unrounded.
@@ -59,14 +59,14 @@ class SeriesLoader:
         history: DataFrame,
         target: Table,
         audit: Table,
-        settings: LoadSettings | None = None,
+        settings: LoadSettings = STANDARD_SETTINGS,
         keep_rows: bool = False,
     ):
         self.estate = Estate.of(assets)
         self.history = history
         self.target = target
         self.audit = audit
-        self.settings = settings or LoadSettings()
+        self.settings = settings
         self.keep_rows = keep_rows
         check_calculations(self.settings.calculations, self.estate.base_schema(), self.settings.step)
 

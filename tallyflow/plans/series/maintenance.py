@@ -1,44 +1,51 @@
-"""Corrections to a stored series. Each can be repeated without further effect."""
+"""Corrections to a stored series. Each takes the settings that it was loaded with, and is safe to repeat."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.times import floor_to_step, time_literal
-from tallyflow.operators.calculations import Calculation, apply_calculations, targets
+from tallyflow.operators.calculations import apply_calculations, targets
 from tallyflow.operators.grid import repeat_per_slot
 from tallyflow.operators.keys import require_key
 from tallyflow.operators.sequences import Sequences
 from tallyflow.operators.skew import HotKeys
 from tallyflow.plans.assets.points import DESCRIPTIONS, METER
-from tallyflow.plans.readings.buckets import SERIES_KEY, STEP, measured_series
+from tallyflow.plans.readings.buckets import SERIES_KEY, measured_series
 from tallyflow.plans.series.checks import missing_stretches
 from tallyflow.plans.series.rows import Estate
-from tallyflow.plans.series.settings import STANDARD_CALCULATIONS
+from tallyflow.plans.series.settings import STANDARD_SETTINGS, LoadSettings
 from tallyflow.plans.series.target import as_stored, calculated_fields, without_nan
 from tallyflow.sources.tables import Table
 from tallyflow.workspace import materialize
 
 
-def backfill_calculations(target: Table, calculations: Sequence[Calculation] = STANDARD_CALCULATIONS) -> None:
+def backfill_calculations(target: Table, settings: LoadSettings = STANDARD_SETTINGS) -> None:
     """Add the calculated columns that the target lacks, and compute them all for every stored row."""
+    calculations = settings.calculations
     base = target.read().drop(*targets(calculations))
-    calculated = apply_calculations(base, calculations, METER, "timestamp", STEP)
+    calculated = apply_calculations(base, calculations, METER, "timestamp", settings.step)
     target.prepare(base.schema, calculated_fields(calculations))
     target.replace(as_stored(calculated, calculations))
 
 
-def merge_late_readings(target: Table, estate: Estate, history: DataFrame, cursor: datetime | None) -> DataFrame:
+def merge_late_readings(
+    target: Table,
+    estate: Estate,
+    history: DataFrame,
+    cursor: datetime | None,
+    settings: LoadSettings = STANDARD_SETTINGS,
+) -> DataFrame:
     """Upsert the buckets at or before the cursor, which no append will read. Returns each key's `action`.
 
     A stored row takes the late metrics and keeps its others. A missing row is inserted with the meter's
     present descriptions. Nothing is carried forward or calculated; `backfill_calculations` does the latter.
     """
-    metrics = estate.points.metrics
-    is_late = F.col("capture_date") < time_literal(cursor and floor_to_step(cursor, STEP) + STEP)
-    late = measured_series(history.where(is_late), estate.points).join(estate.descriptions(), METER)
+    metrics, step = estate.points.metrics, settings.step
+    is_late = F.col("capture_date") < time_literal(cursor and floor_to_step(cursor, step) + step)
+    late = measured_series(history.where(is_late), estate.points, step, settings.ceiling)
+    late = late.join(estate.descriptions(), METER)
     late = materialize(late.select(*SERIES_KEY, F.struct(*metrics, *DESCRIPTIONS).alias("late")))
     stored = target.read_between(*late.agg(F.min("timestamp"), F.max("timestamp")).first())
 
@@ -54,22 +61,29 @@ def merge_late_readings(target: Table, estate: Estate, history: DataFrame, curso
     return changes.select(*SERIES_KEY, "action")
 
 
-def repair_gaps(target: Table, estate: Estate, history: DataFrame, cursor: datetime | None) -> None:
+def repair_gaps(
+    target: Table,
+    estate: Estate,
+    history: DataFrame,
+    cursor: datetime | None,
+    settings: LoadSettings = STANDARD_SETTINGS,
+) -> None:
     """Append the slots that meters lack up to the cursor. Stored rows stay as they are.
 
     The new rows hold the buckets that the history has for them, and otherwise carry on from the row before.
     """
-    metrics, gap_key = estate.points.metrics, [METER, "first_missing"]
-    gaps = materialize(missing_stretches(estate.assets, target.read(), cursor))
+    metrics, step, gap_key = estate.points.metrics, settings.step, [METER, "first_missing"]
+    gaps = materialize(missing_stretches(estate.assets, target.read(), cursor, step))
     first, last, longest = gaps.agg(F.min("first_missing"), F.max("last_missing"), F.max("missing_slots")).first()
     if not longest:
         return
-    in_reach = F.col("capture_date").between(time_literal(first), time_literal(last + STEP))
-    slots = repeat_per_slot(gaps, "first_missing", "last_missing", STEP, "timestamp").select(*gap_key, "timestamp")
-    slots = slots.join(measured_series(history.where(in_reach), estate.points), list(SERIES_KEY), "left")
+    in_reach = F.col("capture_date").between(time_literal(first), time_literal(last + step))
+    slots = repeat_per_slot(gaps, "first_missing", "last_missing", step, "timestamp").select(*gap_key, "timestamp")
+    measured = measured_series(history.where(in_reach), estate.points, step, settings.ceiling)
+    slots = slots.join(measured, list(SERIES_KEY), "left")
 
-    stored = without_nan(target.read_between(first - STEP, last), metrics).select(*SERIES_KEY, *metrics)
-    seeds = stored.withColumn("first_missing", F.col("timestamp") + F.lit(STEP)).join(gaps, gap_key, "left_semi")
+    stored = without_nan(target.read_between(first - step, last), metrics).select(*SERIES_KEY, *metrics)
+    seeds = stored.withColumn("first_missing", F.col("timestamp") + F.lit(step)).join(gaps, gap_key, "left_semi")
     hot = HotKeys.find(gaps, gap_key, "missing_slots", at_most=longest)
     filled = Sequences.of(slots.unionByName(seeds), gap_key, ["timestamp"], hot).carry_forward(metrics).rows()
     target.append(filled.where("timestamp >= first_missing").join(estate.descriptions(), METER))

@@ -75,3 +75,6 @@ class LoadSettings:
     def _require_on_grid(self, name: str, moment: datetime) -> None:
         if floor_to_step(moment, self.step) != moment:
             raise ValueError(f"The {name}, {moment}, is not the start of a slot of {self.step}")
+
+
+STANDARD_SETTINGS = LoadSettings()

@@ -23,7 +23,8 @@ class KafkaTopic:
     """A Kafka topic. Spark's `spark-sql-kafka-0-10` package must be on the class path.
 
     Kafka delivery is at least once: a retried task sends its records again. Ingestion upserts by click id,
-    so the repeats change nothing downstream.
+    so the repeats change nothing downstream. `options` go to the connector, such as `kafka.group.id` where the
+    brokers demand a consumer group. Progress is kept in the stream's checkpoint either way.
     """
 
     brokers: str
