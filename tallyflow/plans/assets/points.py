@@ -110,3 +110,10 @@ class PointMap:
         if self.is_small:
             return rows.join(F.broadcast(self.uses), "point_id")
         return HotKeys.find(self.uses, ["point_id"], F.lit(_ROWS_PER_USE)).join(self.uses, rows)
+
+    def label_readings(self, readings: DataFrame, counts: DataFrame) -> DataFrame:
+        """`label` for rows of which a point may have any number, up to its `count` in `counts`."""
+        chatty = HotKeys(["point_id"]) if self.is_small else HotKeys.find(counts, ["point_id"], "count")
+        ordinary, hot = chatty.split(readings)
+        labelled = self.label(ordinary)
+        return labelled if hot is None else labelled.unionByName(chatty.join(hot, self.uses))

@@ -41,8 +41,9 @@ def daily_coverage(history: DataFrame, points: PointMap) -> DataFrame:
         .select("point_id", "report_date", F.size(slots).alias("measured"), F.array_max(gaps).alias("gap"))
     )
     dates = history.select(date_of("capture_date").alias("date")).distinct().agg(F.collect_list("date")).scalar()
-    expected = points.uses.withColumn("dates", dates).withColumn("report_date", F.explode("dates"))
-    return expected.join(measured, ["point_id", "report_date"], "left").select(
+    expected = points.uses.select("point_id").distinct().withColumn("dates", dates)
+    expected = expected.select("point_id", F.explode("dates").alias("report_date"))
+    return points.label(expected.join(measured, ["point_id", "report_date"], "left")).select(
         METER,
         "operation",
         "report_date",

@@ -77,10 +77,11 @@ def casing_with_latest_tubing(wells: DataFrame, history: DataFrame) -> DataFrame
     casing = wells.selectExpr("casing_pressure AS point_id", "tubing_pressure AS timeline", "container_id AS well_id")
     tubing = casing.dropna().selectExpr("timeline AS point_id", "timeline", "NULL AS well_id").distinct()
     points = PointMap.of_metrics(wells, *WELL_METRICS).with_uses(casing.dropna(subset="point_id").union(tubing))
-    hot = HotKeys.find(points.label(history.groupBy("point_id").count()), ["timeline"], "count")
+    counts = history.groupBy("point_id").count()
+    hot = HotKeys.find(points.label(counts), ["timeline"], "count")
 
     is_tubing = F.isnull("well_id")
-    events = points.label(_one_per_instant(usable(points.prefilter(history)))).drop("point_id")
+    events = points.label_readings(_one_per_instant(usable(points.prefilter(history))), counts).drop("point_id")
     # A null well id sorts first, so a tubing reading already counts for a casing reading at the same time.
     paired = (
         Sequences.of(events, ["timeline"], ["capture_date", "well_id"], hot)

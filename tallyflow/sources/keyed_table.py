@@ -51,7 +51,7 @@ class KeyedTable:
         rows, *later = (self._scan(version).where(key_filter) for version in versions)
         if later:
             log = reduce(DataFrame.unionByName, later)
-            rows = self._overlay(rows, log) if versions[0].is_snapshot else self._winners(rows.unionByName(log))
+            rows = self._overlay(rows, log) if versions[0].is_snapshot else self._one_per_key(rows.unionByName(log))
         return rows.where(~F.col(DELETED)).select(*self.columns)
 
     def upsert(self, changes: DataFrame, label: str) -> DataFrame:
@@ -83,17 +83,20 @@ class KeyedTable:
         if log.count() >= _REWRITE_SHARE * self._scan(versions[0]).count():
             self.compact()
         else:
-            self._write(self._clustered(self._winners(log).drop(_VERSION)), "merged", since=versions[1].since)
+            self._write(self._clustered(self._one_per_key(log).drop(_VERSION)), "merged", since=versions[1].since)
 
     def _overlay(self, snapshot: DataFrame, log: DataFrame) -> DataFrame:
         """Rows that the log does not touch bypass the comparison, and are not shuffled if the log is small."""
         touched = log.select(*self.keys)
         untouched = join_matching_nulls(snapshot, touched, self.keys, "left_anti")
-        if self.precedence:
+        if self._keeps_older_values():
             log = log.unionByName(join_matching_nulls(snapshot, touched, self.keys, "left_semi"))
-        return untouched.unionByName(self._winners(log))
+        return untouched.unionByName(self._one_per_key(log))
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
+    def _keeps_older_values(self) -> bool:
+        return bool(self.precedence)
+
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.precedence, _VERSION])
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
@@ -108,6 +111,17 @@ class KeyedTable:
         return self.folder.write(rows.write.format("parquet"), label, since)
 
 
+class CounterTable(KeyedTable):
+    """A keyed table in which an upsert adds to the stored numbers, without having to read them."""
+
+    def _keeps_older_values(self) -> bool:
+        return True
+
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in self.columns if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*totals, F.lit(False).alias(DELETED), F.max(_VERSION).alias(_VERSION))
+
+
 def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The upserts and deletes that turn `old` into `new`, in the form that `KeyedTable.upsert` takes."""
     values = F.struct(*(name for name in new.columns if name not in keys))

@@ -18,6 +18,8 @@ from tallyflow.session import session_settings
 from tallyflow.sources.folders import path_exists
 from tallyflow.workspace import checkpoint
 
+EVENT_TIME = "_event_time"
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -34,7 +36,8 @@ class StreamOptions:
     """How a streaming job runs.
 
     Attributes:
-        checkpoint: A shared folder for the job's progress and state. Reuse it to resume.
+        checkpoint: A shared folder for the job's progress and state. Reuse it to resume. With a new one the job
+            reads its input again, and so needs new tables too.
         interval: The time between micro-batches. Without it, the job stops once it has read all there is.
         lateness: How long jobs that keep state per click or bucket wait for late data, before they free that
             state and ignore what still comes. By default nothing is too late, and the state keeps growing.
@@ -46,14 +49,11 @@ class StreamOptions:
     lateness: timedelta | None = None
     state_partitions: int | None = None
 
-    def with_watermark(self, rows: DataFrame, complete_at: ColumnOrName) -> tuple[DataFrame, list[str]]:
-        """Apply `lateness`, and name the columns to add to a state key so that its state can be freed."""
-        if self.lateness is None:
-            return rows, []
+    def with_watermark(self, rows: DataFrame, complete_at: ColumnOrName) -> DataFrame:
+        """Add the column `_event_time`. State that is keyed by it is freed `lateness` after `complete_at`."""
         # Watermarks need a timestamp with a zone.
-        instant = F.timestamp_micros(epoch_micros(complete_at))
-        marked = rows.withColumn("_event_time", instant).withWatermark("_event_time", interval_text(self.lateness))
-        return marked, ["_event_time"]
+        rows = rows.withColumn(EVENT_TIME, F.timestamp_micros(epoch_micros(complete_at)))
+        return rows if self.lateness is None else rows.withWatermark(EVENT_TIME, interval_text(self.lateness))
 
 
 def start_stream(rows: DataFrame, write: Callable[[DataFrame, str], object], options: StreamOptions) -> StreamingQuery:

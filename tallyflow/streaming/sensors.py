@@ -14,14 +14,14 @@ from tallyflow.plans.readings.buckets import CEILING, STEP, slotted
 from tallyflow.plans.readings.signals import usable
 from tallyflow.sources.datasets import SCHEMAS
 from tallyflow.sources.keyed_table import DELETED, KeyedTable, changes_between
-from tallyflow.streaming.runner import StreamOptions, start_stream
+from tallyflow.streaming.runner import EVENT_TIME, StreamOptions, start_stream
 from tallyflow.streaming.spans import absorb_events
 
 
 def bucket_updates(readings: DataFrame, points: PointMap, options: StreamOptions) -> DataFrame:
     """The stream of buckets whose mean has changed; `_deleted` marks those that are not below the ceiling."""
-    readings, expiry = options.with_watermark(slotted(points.prefilter(readings)), F.col("timestamp") + F.lit(STEP))
-    means = slot_means(readings, ["point_id", *expiry], "value").drop(*expiry)
+    readings = options.with_watermark(slotted(points.prefilter(readings)), F.col("timestamp") + F.lit(STEP))
+    means = slot_means(readings, ["point_id", EVENT_TIME], "value").drop(EVENT_TIME)
     return means.withColumn(DELETED, F.col("value") >= CEILING)
 
 

@@ -10,38 +10,43 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyflow.functions.times import MICROSECOND, interval_text
 from tallyflow.plans.clicks.journeys import SESSION_GAP, is_tracked
 from tallyflow.plans.clicks.messages import accepted, decode
-from tallyflow.sources.keyed_table import KeyedTable
+from tallyflow.sources.keyed_table import CounterTable, KeyedTable
+from tallyflow.streaming.repeats import first_sightings
 from tallyflow.streaming.runner import StreamOptions, start_stream
 from tallyflow.streaming.spans import absorb_events
 
 
-def open_page_traffic(spark: SparkSession, path: str) -> KeyedTable:
+def open_page_traffic(spark: SparkSession, path: str) -> CounterTable:
     """The table that `track_page_traffic` keeps."""
     schema = "period_start TIMESTAMP_NTZ, url STRING, num_clicks BIGINT, num_unique_users BIGINT"
-    return KeyedTable(spark, path, schema, keys=["period_start", "url"])
+    return CounterTable(spark, path, schema, keys=["period_start", "url"])
 
 
 def track_page_traffic(
     messages: DataFrame,
-    traffic: KeyedTable,
+    traffic: CounterTable,
     options: StreamOptions,
     period: timedelta = timedelta(hours=1),
     slide: timedelta = timedelta(minutes=15),
 ) -> StreamingQuery:
     """Keep exact counts of distinct clicks and users per page over sliding periods.
 
-    Streams cannot count distinct values, so each id is let through once per page and period, and then
-    counted. The state is keyed by id too, which spreads a hot page over all partitions.
+    Streams cannot count distinct values, so each id is let through once per page and period, and added to
+    the table's count. The state is keyed by id too, which spreads a hot page over all partitions.
     """
     period_start = F.window("ts", interval_text(period), interval_text(slide))["start"]
     clicks = decode(accepted(messages)).select(period_start.alias("period_start"), "url", "click_id", "user_id")
     ids = clicks.unpivot(traffic.keys, ["click_id", "user_id"], "kind", "id")
-    ids, expiry = options.with_watermark(ids, F.col("period_start") + F.lit(period))
-    counts = ids.dropDuplicates().groupBy(*traffic.keys, *expiry).agg(
-        F.count_if(F.col("kind") == "click_id").alias("num_clicks"),
-        F.count_if(F.col("kind") == "user_id").alias("num_unique_users"),
-    )
-    return start_stream(counts, traffic.upsert, options)
+    ids = options.with_watermark(ids, F.col("period_start") + F.lit(period))
+
+    def write(new_ids: DataFrame, label: str) -> None:
+        increments = new_ids.groupBy(*traffic.keys).agg(
+            F.count_if(F.col("kind") == "click_id").alias("num_clicks"),
+            F.count_if(F.col("kind") == "user_id").alias("num_unique_users"),
+        )
+        traffic.upsert(increments, label)
+
+    return start_stream(first_sightings(ids), write, options)
 
 
 def open_sessions(spark: SparkSession, path: str) -> KeyedTable:
@@ -59,6 +64,6 @@ def track_sessions(
     visits too, and needs no limit on lateness.
     """
     clicks = decode(accepted(messages)).where(is_tracked()).select("click_id", "user_id", "ts")
-    clicks, _ = options.with_watermark(clicks, "ts")
+    new_clicks = first_sightings(options.with_watermark(clicks, "ts"))
     absorb = partial(absorb_events, sessions, longest_pause=gap - MICROSECOND, count="num_clicks")
-    return start_stream(clicks.dropDuplicates().select("user_id", "ts"), absorb, options)
+    return start_stream(new_clicks.select("user_id", "ts"), absorb, options)

@@ -4,7 +4,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyflow.sources.keyed_table import KeyedTable, changes_between
+from tallyflow.sources.keyed_table import CounterTable, KeyedTable, changes_between
 from tests.support.rows import frame, rows_of
 
 SCHEMA = "key STRING, value INT"
@@ -52,6 +52,15 @@ def test_precedence_beats_the_order_of_writing(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 5), ("b", 1)]
 
 
+def test_counters_add_up_through_compactions_and_repeats(spark, tmp_path):
+    schema = "key STRING, value BIGINT"
+    table = CounterTable(spark, str(tmp_path), schema, ["key"], compact_after=2)
+    table.replace(frame(spark, [(str(number), 10) for number in range(20)], schema))
+    for batch in (0, 1, 2, 2, 3, 4, 5):
+        table.upsert(frame(spark, [(None, 1), (str(batch), 1)], schema), f"batch-{batch}")
+    assert dict(table.read().collect()) == {None: 6, **{str(number): 10 + (number < 6) for number in range(20)}}
+
+
 def test_a_write_that_did_not_finish_is_ignored_and_can_be_repeated(spark, table):
     table.upsert(frame(spark, [("a", 1)], SCHEMA), "first")
     table.upsert(frame(spark, [("a", 2)], SCHEMA), "second")
