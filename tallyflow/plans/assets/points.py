@@ -13,6 +13,8 @@ from tallyflow.operators.joins import fits_broadcast, row_bytes
 from tallyflow.operators.skew import HotKeys
 
 METER = "container_id"
+
+# The point columns of a meter and of a well.
 METER_METRICS = ("differential_pressure", "static_pressure", "flow_rate", "flow_today", "flow_yesterday")
 WELL_METRICS = ("casing_pressure", "tubing_pressure")
 METRICS = (*METER_METRICS, *WELL_METRICS)

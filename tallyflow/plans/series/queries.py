@@ -1,4 +1,8 @@
-"""The series jobs, run on a data folder. Those that write work on copies in the shared scratch space."""
+"""The series jobs, run on a data folder.
+
+Those that write work on their own target and audit in `folder`, by default a new scratch folder. Given the
+folder of an earlier run, they carry on from the tables there.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -22,7 +26,7 @@ from tallyflow.sources.datasets import read_table, read_tables
 from tallyflow.sources.tables import Table, TimePartitioning
 from tallyflow.workspace import new_folder
 
-# Single loads read capture times in (start, end], which is how the rows already stored were made.
+# The single loads here read capture times in (start, end], to be comparable with loaders that do the same.
 SINGLE_LOAD = LoadSettings(whole_slots=False)
 CATCH_UP = LoadSettings(until=datetime(2006, 3, 4, 23, 45))
 
@@ -47,92 +51,107 @@ def _load_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return meter_assets(spark, data_dir), read_table(spark, data_dir, "point_history")
 
 
-def _new_table(spark: SparkSession, name: str, partitioning: TimePartitioning | None = None) -> Table:
-    return Table(spark, new_folder(spark, name), partitioning)
+def _own_table(spark: SparkSession, folder: str | None, name: str, by: TimePartitioning | None = None) -> Table:
+    return Table(spark, f"{folder}/{name}" if folder else new_folder(spark, name), by)
 
 
-def _copy(spark: SparkSession, data_dir: str, name: str, partitioning: TimePartitioning | None = None) -> Table:
-    table = _new_table(spark, name, partitioning)
-    table.create(read_table(spark, data_dir, name))
+def _own_copy(
+    spark: SparkSession, data_dir: str, folder: str | None, name: str, by: TimePartitioning | None = None
+) -> Table:
+    table = _own_table(spark, folder, name, by)
+    if not table.exists():
+        table.create(read_table(spark, data_dir, name))
     return table
 
 
-def _copy_target(spark: SparkSession, data_dir: str) -> Table:
-    return _copy(spark, data_dir, "meter_series", BY_MONTH)
+def _target_copy(spark: SparkSession, data_dir: str, folder: str | None) -> Table:
+    return _own_copy(spark, data_dir, folder, "meter_series", BY_MONTH)
 
 
-def meter_series_refresh(spark: SparkSession, data_dir: str, settings: LoadSettings = SINGLE_LOAD) -> DataFrame:
-    """Fill a target with the first 30 days of the series, and return those rows."""
-    target, audit = _new_table(spark, "meter_series", BY_MONTH), _new_table(spark, "load_audit")
+def meter_series_refresh(
+    spark: SparkSession, data_dir: str, folder: str | None = None, settings: LoadSettings = SINGLE_LOAD
+) -> DataFrame:
+    """Replace the target with the first 30 days of the series, and return those rows."""
+    target, audit = _own_table(spark, folder, "meter_series", BY_MONTH), _own_table(spark, folder, "load_audit")
     return load_series(LoadMode.REFRESH, *_load_inputs(spark, data_dir), target, audit, settings, keep_rows=True)
 
 
-def meter_series_append(spark: SparkSession, data_dir: str, settings: LoadSettings = SINGLE_LOAD) -> DataFrame:
+def meter_series_append(
+    spark: SparkSession, data_dir: str, folder: str | None = None, settings: LoadSettings = SINGLE_LOAD
+) -> DataFrame:
     """Add the 30 days after the cursor to the stored series, continuing from its rows, and return them."""
-    target, audit = _copy_target(spark, data_dir), _copy(spark, data_dir, "load_audit")
+    target, audit = _target_copy(spark, data_dir, folder), _own_copy(spark, data_dir, folder, "load_audit")
     return load_series(LoadMode.APPEND, *_load_inputs(spark, data_dir), target, audit, settings, keep_rows=True)
 
 
-def meter_series_append_cold(spark: SparkSession, data_dir: str) -> DataFrame:
+def meter_series_append_cold(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Append with fills and calculations starting afresh, to match the numbers of a loader that has no memory."""
-    return meter_series_append(spark, data_dir, replace(SINGLE_LOAD, cold_start=True))
+    return meter_series_append(spark, data_dir, folder, replace(SINGLE_LOAD, cold_start=True))
 
 
-def meter_series_catch_up(spark: SparkSession, data_dir: str, settings: LoadSettings = CATCH_UP) -> DataFrame:
+def meter_series_catch_up(
+    spark: SparkSession, data_dir: str, folder: str | None = None, settings: LoadSettings = CATCH_UP
+) -> DataFrame:
     """Build the series from nothing, 30 days at a time, and return the target."""
-    target, audit = _new_table(spark, "meter_series", BY_MONTH), _new_table(spark, "load_audit")
+    target, audit = _own_table(spark, folder, "meter_series", BY_MONTH), _own_table(spark, folder, "load_audit")
     SeriesLoader(*_load_inputs(spark, data_dir), target, audit, settings).catch_up()
     return target.read()
 
 
-def meter_series_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def meter_series_restart(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Rehearse a recovery: stop an append before its audit write, run it again, and return the target."""
-    target, audit = _copy_target(spark, data_dir), _copy(spark, data_dir, "load_audit")
-    inputs = _load_inputs(spark, data_dir)
-    SeriesLoader(*inputs, target, audit, SINGLE_LOAD).write_after(read_cursor(audit))
-    load_series(LoadMode.APPEND, *inputs, target, audit, SINGLE_LOAD)
-    audit_end_date = time_literal(read_cursor(audit)).alias("audit_end_date")
-    return without_nan(target.read()).select(*SERIES_KEY, *METRICS, audit_end_date)
+    folder = folder or new_folder(spark, "restart")
+
+    def start() -> SeriesLoader:
+        target, audit = _target_copy(spark, data_dir, folder), _own_copy(spark, data_dir, folder, "load_audit")
+        return SeriesLoader(*_load_inputs(spark, data_dir), target, audit, SINGLE_LOAD)
+
+    stopped = start()
+    stopped.write_after(read_cursor(stopped.audit))
+    restarted = start()
+    restarted.append()
+    audit_end_date = time_literal(read_cursor(restarted.audit)).alias("audit_end_date")
+    return without_nan(restarted.target.read()).select(*SERIES_KEY, *METRICS, audit_end_date)
 
 
-def series_load_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_load_context(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Show the stored rows that the next append continues from, which explain its first values."""
-    cursor = cursor_of(read_table(spark, data_dir, "load_audit")) or SINGLE_LOAD.origin
-    return stored_context(_estate(spark, data_dir), _copy_target(spark, data_dir), SINGLE_LOAD, cursor)
+    cursor = read_cursor(_own_copy(spark, data_dir, folder, "load_audit")) or SINGLE_LOAD.origin
+    return stored_context(_estate(spark, data_dir), _target_copy(spark, data_dir, folder), SINGLE_LOAD, cursor)
 
 
-def load_audit_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the audit row up to date with the real span of the stored series."""
-    return resync_audit(_series(spark, data_dir), _copy(spark, data_dir, "load_audit"))
+def load_audit_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Bring the audit row up to date with the real span of the data folder's series."""
+    return resync_audit(_series(spark, data_dir), _own_copy(spark, data_dir, folder, "load_audit"))
 
 
-def series_calc_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_calc_backfill(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Widen the stored series with the standard calculated columns, filled in for all its rows."""
-    target = _copy_target(spark, data_dir)
+    target = _target_copy(spark, data_dir, folder)
     maintenance.backfill_calculations(target)
     return target.read().select(*SERIES_KEY, *targets(STANDARD_CALCULATIONS))
 
 
-def late_reading_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_reading_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the readings behind the cursor into the stored series, and say what became of each row."""
-    target = _copy_target(spark, data_dir)
+    target = _target_copy(spark, data_dir, folder)
     history, audit = read_tables(spark, data_dir, "point_history", "load_audit")
     actions = maintenance.merge_late_readings(target, _estate(spark, data_dir), history, cursor_of(audit))
     merged = without_nan(target.read()).select(*SERIES_KEY, *METRICS)
     return merged.join(actions, list(SERIES_KEY), "left").fillna({"action": "kept"})
 
 
-def series_attribute_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_attribute_sync(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Update the descriptions in stored rows after meters and wells were renamed, moved or reassigned."""
-    target = _copy_target(spark, data_dir)
+    target = _target_copy(spark, data_dir, folder)
     changed = maintenance.sync_descriptions(target, _estate(spark, data_dir)).withColumn("changed", F.lit(True))
     synced = target.read().select(*SERIES_KEY, *DESCRIPTIONS)
     return synced.join(changed, list(SERIES_KEY), "left").fillna({"changed": False})
 
 
-def series_sorted_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_sorted_rewrite(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Rewrite the stored series for lookups by date and meter, and summarise the new table by date."""
-    destination = _new_table(spark, "sorted_series", BY_DATE)
+    destination = _own_table(spark, folder, "sorted_series", BY_DATE)
     maintenance.rewrite_sorted(_series(spark, data_dir), destination)
     return checks.daily_summary(destination.read())
 
@@ -143,9 +162,9 @@ def series_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.missing_stretches(meters, series, cursor_of(audit))
 
 
-def series_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_gap_repair(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the missing stretches into the stored series, and return its keys and readings."""
-    target = _copy_target(spark, data_dir)
+    target = _target_copy(spark, data_dir, folder)
     history, audit = read_tables(spark, data_dir, "point_history", "load_audit")
     maintenance.repair_gaps(target, _estate(spark, data_dir), history, cursor_of(audit))
     return without_nan(target.read()).select(*SERIES_KEY, *METRICS)

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.sources.folders import date_in_order
+from tallyflow.sources.folders import Version, VersionedFolder, date_by_name
 
 
 def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -17,17 +17,18 @@ def replay(spark: SparkSession, path: str, schema: str, scratch: str, batches: i
     """Stream all rows of a Parquet table in about so many micro-batches, for a backfill or a rehearsal.
 
     A file is never split between batches. A table with too few files is therefore first copied, in its
-    stored order, to smaller ones in the new folder `scratch`. Any other is streamed where it lies.
+    stored order, to smaller ones in `scratch`, unless an earlier run has. Any other is streamed where it lies.
     """
     table = spark.read.schema(schema).parquet(path)
-    files = table.inputFiles()
-    if len(files) < batches:
-        path, files = scratch, _split(table, scratch, pieces=4 * batches)
-    return read_feed(spark, path, schema, math.ceil(len(files) / batches))
-
-
-def _split(table: DataFrame, folder: str, pieces: int) -> list[str]:
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / pieces)).parquet(folder)
-    files = sorted(table.sparkSession.read.schema(table.schema).parquet(folder).inputFiles())
-    date_in_order(table.sparkSession, folder, [file.rpartition("/")[2] for file in files])
-    return files
+    if len(table.inputFiles()) < batches:
+        copies = VersionedFolder(spark, scratch)
+        path = (copies.find("split") or _split(table, copies, pieces=4 * batches)).path
+        table = spark.read.schema(schema).parquet(path)
+    return read_feed(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
+
+
+def _split(table: DataFrame, copies: VersionedFolder, pieces: int) -> Version:
+    writer = table.write.format("parquet").option("maxRecordsPerFile", math.ceil(table.count() / pieces))
+    copy = copies.write(writer, "split", since=0)
+    date_by_name(table.sparkSession, copy.path)
+    return copy

@@ -6,7 +6,6 @@ that they would pick up. One writer at a time is assumed.
 
 import re
 import time
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -15,11 +14,12 @@ _VERSION_NAME = re.compile(r"(\d+)-since-(\d+)-([\w-]+)")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder on any file system that Spark can reach; none if there is no such folder."""
+    """The names in a folder, if it exists, without the hidden ones that Spark also skips."""
     file_system, path = _hadoop_path(spark, folder)
     if not file_system.exists(path):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+    names = (status.getPath().getName() for status in file_system.listStatus(path))
+    return [name for name in names if not name.startswith(("_", "."))]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -34,10 +34,10 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def date_in_order(spark: SparkSession, folder: str, names: Sequence[str]) -> None:
-    """Give files rising modification times, by which a file stream orders them. Object stores ignore this."""
+def date_by_name(spark: SparkSession, folder: str) -> None:
+    """Make modification times, which a file stream goes by, follow the file names. Object stores ignore this."""
     now = time.time_ns() // 1_000_000
-    for position, name in enumerate(names):
+    for position, name in enumerate(sorted(list_names(spark, folder))):
         file_system, path = _hadoop_path(spark, f"{folder}/{name}")
         file_system.setTimes(path, now + position, -1)
 
@@ -101,7 +101,9 @@ class VersionedFolder:
         return [old.path for old in self._newest_first() if old < current[-1] and old not in current]
 
     def _newest_first(self) -> list[Version]:
-        matches = filter(None, map(_VERSION_NAME.fullmatch, list_names(self.spark, self.path)))
+        matches = [_VERSION_NAME.fullmatch(name) for name in list_names(self.spark, self.path)]
+        if not all(matches):
+            raise FileExistsError(f"{self.path} holds other data; choose a new folder, and import into that")
         return sorted((Version(int(m[1]), int(m[2]), m[3], f"{self.path}/{m[0]}") for m in matches), reverse=True)
 
     def _is_complete(self, version: Version) -> bool:

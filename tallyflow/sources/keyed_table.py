@@ -38,6 +38,7 @@ class KeyedTable:
         self.folder = VersionedFolder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.columns = self.schema.names
+        self._change_schema = StructType([*self.schema]).add(DELETED, "boolean")
         self.keys = list(keys)
         self.precedence = list(precedence)
         self.compact_after = compact_after
@@ -64,7 +65,7 @@ class KeyedTable:
         if version is None:
             self._keep_log_short()
             deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-            version = self._write(changes.select(*self.columns, deleted.alias(DELETED)), label)
+            version = self._write(changes.select(*self.columns, deleted.alias(DELETED)).to(self._change_schema), label)
         return self._scan(version).drop(_VERSION)
 
     def replace(self, rows: DataFrame) -> None:
@@ -103,7 +104,7 @@ class KeyedTable:
         return rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
 
     def _scan(self, version: Version) -> DataFrame:
-        rows = self.spark.read.schema(StructType([*self.schema]).add(DELETED, "boolean")).parquet(version.path)
+        rows = self.spark.read.schema(self._change_schema).parquet(version.path)
         deleted = F.lit(False) if version.is_snapshot else F.col(DELETED)
         return rows.withColumns({DELETED: deleted, _VERSION: F.lit(version.number)})
 

@@ -89,18 +89,15 @@ class CatalogEntry:
         return "LOCATION " + _quoted(f"{version.path}/{self.partition_column}={date}")
 
     def _dates_in(self, version: Version) -> set[str]:
-        return {name.partition("=")[2] for name in self._data_in(version)}
+        return {name.partition("=")[2] for name in list_names(self.spark, version.path)}
 
     def _stored_schema(self, versions: Sequence[Version]) -> StructType | None:
-        paths = [version.path for version in versions if self._data_in(version)]
+        paths = [version.path for version in versions if list_names(self.spark, version.path)]
         if not paths:
             return None
         schema = self.spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True).schema
         return schema.add(self.partition_column, "date") if self.partition_column else schema
 
-    def _data_in(self, version: Version) -> list[str]:
-        return [name for name in list_names(self.spark, version.path) if not name.startswith(("_", "."))]
-
     def _sql(self, command: str, *clauses: str) -> DataFrame:
         return self.spark.sql(" ".join([command, self.name, *clauses]))
 

@@ -1,4 +1,8 @@
-"""The streaming jobs, run to the end of a replay of a data folder's tables, in the shared scratch space."""
+"""The streaming jobs, run to the end of a replay of a data folder's tables.
+
+A job keeps its progress and its tables in `folder`, by default a new scratch folder. Given the folder of an
+earlier run, it resumes where that one stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +20,11 @@ from tallyflow.streaming.runner import StreamOptions
 from tallyflow.workspace import new_folder
 
 
-def _replayed(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, StreamOptions, str]:
-    """The stream of a table, options to run it with, and a new folder for the job's tables."""
-    folder = new_folder(spark, f"{table}-stream")
+def _replayed(
+    spark: SparkSession, data_dir: str, table: str, folder: str | None
+) -> tuple[DataFrame, StreamOptions, str]:
+    """The stream of a table, options to run it with, and the folder for the job's tables."""
+    folder = folder or new_folder(spark, f"{table}-stream")
     rows = replay(spark, table_path(data_dir, table), SCHEMAS[table], scratch=f"{folder}/feed")
     return rows, StreamOptions(f"{folder}/progress"), folder
 
@@ -27,78 +33,81 @@ def _store_and_quarantine(spark: SparkSession, folder: str) -> tuple[KeyedTable,
     return open_click_store(spark, f"{folder}/store"), ingest.open_quarantine(spark, f"{folder}/quarantine")
 
 
-def click_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_stream_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert the topic's clicks into a copy of the store, and return the store."""
-    messages, options, folder = _replayed(spark, data_dir, "click_lines")
+    messages, options, folder = _replayed(spark, data_dir, "click_lines", folder)
     store, quarantine = _store_and_quarantine(spark, folder)
-    store.replace(read_table(spark, data_dir, "click_store"))
+    if not store.folder.current():
+        store.replace(read_table(spark, data_dir, "click_store"))
     ingest.ingest_clicks(messages, store, quarantine, options).awaitTermination()
     return flatten(store.read()).select(*CLICK_FIELDS)
 
 
-def click_topic_to_index(spark: SparkSession, data_dir: str, index: Index | None = None) -> DataFrame:
+def click_topic_to_index(
+    spark: SparkSession, data_dir: str, folder: str | None = None, index: Index | None = None
+) -> DataFrame:
     """Ingest the topic into an empty store, publishing the report after each batch, and return the documents."""
-    messages, options, folder = _replayed(spark, data_dir, "click_lines")
+    messages, options, folder = _replayed(spark, data_dir, "click_lines", folder)
     refresh = ingest.ReportRefresh(index or JsonFolder(f"{folder}/index"))
     ingest.ingest_clicks(messages, *_store_and_quarantine(spark, folder), options, refresh).awaitTermination()
     return refresh.index.read(spark, REPORT_SCHEMA)
 
 
-def click_store_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_store_rebuild(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Rehearse moving the store: publish it to a topic, ingest that into a new store, and return the new one."""
-    folder = new_folder(spark, "store-rebuild")
+    folder = folder or new_folder(spark, "store-rebuild")
     topic = TextFolder(f"{folder}/topic")
-    publish_clicks(read_table(spark, data_dir, "click_store"), topic, f"{folder}/set-aside")
+    publish_clicks(read_table(spark, data_dir, "click_store"), topic, new_folder(spark, "set-aside"))
     store, quarantine = _store_and_quarantine(spark, folder)
     options = StreamOptions(f"{folder}/progress")
     ingest.ingest_clicks(topic.subscribe(spark), store, quarantine, options).awaitTermination()
     return flatten(store.read()).select(*CLICK_FIELDS)
 
 
-def stream_page_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_page_traffic(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep click and user counts per page over one-hour periods that start every quarter hour."""
-    messages, options, folder = _replayed(spark, data_dir, "click_lines")
+    messages, options, folder = _replayed(spark, data_dir, "click_lines", folder)
     table = traffic.open_page_traffic(spark, f"{folder}/traffic")
     traffic.track_page_traffic(messages, table, options).awaitTermination()
     return table.read()
 
 
-def stream_click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_click_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep users' visits current, extending and merging them as late clicks arrive."""
-    messages, options, folder = _replayed(spark, data_dir, "click_lines")
+    messages, options, folder = _replayed(spark, data_dir, "click_lines", folder)
     table = traffic.open_sessions(spark, f"{folder}/sessions")
     traffic.track_sessions(messages, table, options).awaitTermination()
     return table.read()
 
 
-def stream_meter_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_meter_buckets(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the 15-minute means of every meter and metric current."""
-    readings, options, folder = _replayed(spark, data_dir, "point_history")
+    readings, options, folder = _replayed(spark, data_dir, "point_history", folder)
     points = PointMap.of_meters(*read_tables(spark, data_dir, "meters", "wells"))
     table = sensors.open_meter_buckets(spark, f"{folder}/buckets")
     sensors.track_meter_buckets(readings, points, table, options).awaitTermination()
     return table.read()
 
 
-def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_readings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep every sensor's current and previous value."""
-    readings, options, folder = _replayed(spark, data_dir, "point_history")
+    readings, options, folder = _replayed(spark, data_dir, "point_history", folder)
     table = sensors.open_latest_readings(spark, f"{folder}/latest")
     sensors.track_latest_readings(readings, table, options).awaitTermination()
     return table.read()
 
 
-def stream_point_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_point_outages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep alerts for the sensors that are, or were, silent for more than a day."""
-    readings, options, folder = _replayed(spark, data_dir, "point_history")
+    readings, options, folder = _replayed(spark, data_dir, "point_history", folder)
     heard, alerts = sensors.open_heard_spans(spark, f"{folder}/heard"), sensors.open_outages(spark, f"{folder}/alerts")
     sensors.track_outages(readings, heard, alerts, options).awaitTermination()
     return alerts.read()
 
 
-def stream_production_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_production_rate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep every meter's gap-filled counter, production rate and 4-hour mean current."""
-    readings, options, folder = _replayed(spark, data_dir, "point_history")
+    readings, options, folder = _replayed(spark, data_dir, "point_history", folder)
     series = production.open_production(spark, f"{folder}/series")
     ends = production.open_series_ends(spark, f"{folder}/ends")
     meters = read_table(spark, data_dir, "meters")

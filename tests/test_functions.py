@@ -19,6 +19,7 @@ def evaluate(spark, expression, values, kind):
 
 
 def test_timestamps_are_parsed_strictly(spark):
+    # Made up for the test.
     malformed = [
         "2023-02-29 00:00:00",
         "2024-01-01 24:00:00",

@@ -17,7 +17,7 @@ from tallyflow.sources.feeds import read_feed, replay
 from tallyflow.sources.indexes import JsonFolder
 from tallyflow.sources.keyed_table import KeyedTable
 from tallyflow.sources.topics import TextFolder
-from tallyflow.streaming import ingest, production, sensors, sql, traffic
+from tallyflow.streaming import ingest, production, queries, sensors, sql, traffic
 from tallyflow.streaming.runner import StreamOptions, start_stream
 from tests.support.comparison import assert_same_rows, run_sql
 from tests.support.rows import NAN, arrow_table, at, frame, rows_of
@@ -57,6 +57,7 @@ class Feed:
 
 
 def message(click, user, clock, url, arrival="12:00", error=None):
+    """A click message. All of them, and the damaged ones below, are made up for the tests."""
     return next(OFFSETS), 0, at(arrival), f"{click},{user},{at(clock)},{url},North,,,,", error
 
 
@@ -72,6 +73,21 @@ def test_replay_delivers_every_row_once_and_copies_only_if_it_must(spark, tmp_pa
     assert (tmp_path / "copy").exists() == (files == 1)
 
 
+def test_a_replay_that_fails_in_its_second_batch_resumes_from_its_folder(spark, odd_dir, tmp_path, monkeypatch):
+    upsert = KeyedTable.upsert
+
+    def fail_in_second_batch(table, changes, label):
+        if label.endswith("-1"):
+            raise OSError("power cut")
+        return upsert(table, changes, label)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(KeyedTable, "upsert", fail_in_second_batch)
+        queries.click_stream_ingest(spark, odd_dir, str(tmp_path))
+    resumed = queries.click_stream_ingest(spark, odd_dir, str(tmp_path))
+    assert_same_rows(resumed, run_sql(sql.CLICK_STREAM_INGEST, odd_dir))
+
+
 def test_the_last_line_of_a_text_topic_wins(spark, tmp_path):
     (tmp_path / "topic").mkdir()
     versions = "".join(f"k1,u1,noon,/{number},North,,,,phone\r\n" for number in range(20))

@@ -40,6 +40,8 @@ def test_an_absent_table_is_created_empty_and_sql_finds_it_by_name(spark, tmp_pa
 def test_neither_a_folder_nor_a_name_that_is_in_use_is_taken_over(spark, table, tmp_path):
     with pytest.raises(FileExistsError):
         table.create(frame(spark, [], SCHEMA))
+    with pytest.raises(FileExistsError, match="other data"):
+        Table(spark, str(tmp_path), BY_MONTH)
     with pytest.raises(ValueError, match="already has a table"):
         Table(spark, str(tmp_path / "elsewhere"), BY_MONTH, name=table.name)
 
