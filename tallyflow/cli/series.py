@@ -19,7 +19,7 @@ from tallyflow.plans.series.audit import read_cursor, record_span
 from tallyflow.plans.series.load import SeriesLoader
 from tallyflow.plans.series.rows import Estate
 from tallyflow.plans.series.settings import LoadSettings
-from tallyflow.plans.series.target import BY_MONTH
+from tallyflow.plans.series.target import open_series
 from tallyflow.session import build_session
 from tallyflow.sources.tables import Table
 
@@ -95,7 +95,7 @@ def _assets(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _target(spark: SparkSession, args: Namespace) -> Table:
-    return Table(spark, args.target, BY_MONTH, args.target_name)
+    return open_series(spark, args.target, args.target_name)
 
 
 def _settings(args: Namespace) -> LoadSettings:

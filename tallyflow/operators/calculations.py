@@ -4,6 +4,7 @@ Every spec looks backwards along one key's rows in time order. Missing slots are
 null, and whatever is undefined comes out as null.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -23,7 +24,7 @@ from tallyflow.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
-class Calculation:
+class Calculation(ABC):
     """A new column, `target`, made from `source`: an input column or the target of an earlier spec."""
 
     target: str
@@ -33,9 +34,9 @@ class Calculation:
         """How many earlier rows a result depends on, where no value is missing."""
         return 1
 
+    @abstractmethod
     def column(self, frames: Frames, source: str, time: str, step: timedelta) -> Column:
         """The result, given the name under which the cleaned source values stand."""
-        raise NotImplementedError
 
 
 @dataclass(frozen=True)

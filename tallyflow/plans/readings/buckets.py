@@ -1,9 +1,8 @@
 """Buckets: the mean of one point's readings over one clock-aligned slot."""
 
 from datetime import timedelta
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.times import midnight, slot_start, week_of
@@ -65,26 +64,21 @@ def buckets_with_outliers(history: DataFrame, ceiling: float = CEILING) -> DataF
 
 
 def resolutions(history: DataFrame) -> DataFrame:
-    """Each point's kept buckets summarised by hour, day and week. Each level is built from the one below."""
-
-    def coarsen(periods: DataFrame, resolution: str, period_start: Column) -> DataFrame:
-        return periods.groupBy("point_id", period_start.alias("start")).agg(
-            F.lit(resolution).alias("resolution"),
-            F.sum("buckets").alias("buckets"),
-            F.sum("total").alias("total"),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
-            F.min_by("open_value", "start").alias("open_value"),
-            F.max_by("close_value", "start").alias("close_value"),
+    """Each point's kept buckets summarised by hour, day and week. One shuffle by week serves all three."""
+    buckets = kept_buckets(history).withColumn("week", week_of("timestamp")).repartition("point_id", "week")
+    buckets = buckets.withColumn("hour", slot_start("timestamp", timedelta(hours=1)))
+    starts = F.array("hour", midnight("timestamp"), midnight("week"))
+    periods = F.explode(F.map_from_arrays(F.lit(["hour", "day", "week"]), starts))
+    return (
+        buckets.select("*", periods.alias("resolution", "period_start"))
+        .groupBy("point_id", "week", "resolution", "period_start")
+        .agg(
+            F.count("*").alias("buckets"),
+            F.avg("value").alias("mean_value"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.min_by("value", "timestamp").alias("open_value"),
+            F.max_by("value", "timestamp").alias("close_value"),
         )
-
-    figures = ("min_value", "max_value", "open_value", "close_value")
-    slots = kept_buckets(history).withColumns(
-        {"start": F.col("timestamp"), "buckets": F.lit(1), **dict.fromkeys(("total", *figures), F.col("value"))}
-    )
-    hours = coarsen(slots, "hour", slot_start("start", timedelta(hours=1)))
-    days = coarsen(hours, "day", midnight("start"))
-    weeks = coarsen(days, "week", midnight(week_of("start")))
-    return reduce(DataFrame.union, (hours, days, weeks)).selectExpr(
-        "point_id", "resolution", "start AS period_start", "buckets", "total / buckets AS mean_value", *figures
+        .drop("week")
     )

@@ -2,20 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tallyflow.functions.numbers import STORED_DECIMAL, nan_to_null, to_stored_decimal
 from tallyflow.operators.calculations import Calculation, targets
 from tallyflow.plans.assets.points import METRICS
-from tallyflow.sources.tables import TimePartitioning
+from tallyflow.sources.tables import Table, TimePartitioning
 
 # A 30-day load touches at most three months, so each of its tasks writes few files, and large ones.
 BY_MONTH = TimePartitioning("series_month", "timestamp", "month")
 BY_DATE = TimePartitioning("series_date", "timestamp", "day")
 
 
+def open_series(spark: SparkSession, path: str, name: str | None = None) -> Table:
+    """The series in a folder, partitioned by month. SQL finds it under `name`."""
+    return Table(spark, path, BY_MONTH, name)
+
+
 def calculated_fields(calculations: Sequence[Calculation]) -> list[StructField]:
     """The columns in which calculations are stored."""
     return [StructField(name, STORED_DECIMAL) for name in targets(calculations)]

@@ -13,7 +13,7 @@ from tallyflow.plans.series.audit import read_cursor, record_span, resync_audit
 from tallyflow.plans.series.checks import reading_fates
 from tallyflow.plans.series.load import SeriesLoader, load_series
 from tallyflow.plans.series.settings import STANDARD_CALCULATIONS, LoadSettings
-from tallyflow.plans.series.target import BY_MONTH
+from tallyflow.plans.series.target import open_series
 from tallyflow.sources.datasets import SCHEMAS
 from tallyflow.sources.tables import SchemaMismatch, Table
 from tests.support.rows import at, frame, rows_of
@@ -75,7 +75,7 @@ def history(spark):
 
 @pytest.fixture
 def target(spark, tmp_path):
-    return Table(spark, str(tmp_path / "target"), BY_MONTH)
+    return open_series(spark, str(tmp_path / "target"))
 
 
 @pytest.fixture

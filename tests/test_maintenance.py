@@ -10,7 +10,7 @@ from tallyflow.plans.readings.buckets import SERIES_KEY
 from tallyflow.plans.series import maintenance
 from tallyflow.plans.series.checks import missing_stretches
 from tallyflow.plans.series.rows import Estate
-from tallyflow.plans.series.target import BY_DATE, BY_MONTH
+from tallyflow.plans.series.target import BY_DATE, open_series
 from tallyflow.session import session_settings
 from tallyflow.sources.datasets import read_table, read_tables
 from tallyflow.sources.tables import SchemaMismatch, Table
@@ -31,7 +31,7 @@ def assets(spark, odd_dir):
 
 @pytest.fixture
 def target(spark, series, tmp_path):
-    table = Table(spark, str(tmp_path / "target"), BY_MONTH)
+    table = open_series(spark, str(tmp_path / "target"))
     table.create(series)
     return table
 

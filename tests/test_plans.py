@@ -11,9 +11,8 @@ from tallyflow.catalog import all_queries
 from tallyflow.plans.assets.points import join_wells
 from tallyflow.plans.series.rows import Estate, window_rows
 from tallyflow.plans.series.settings import LoadSettings
-from tallyflow.plans.series.target import BY_MONTH
+from tallyflow.plans.series.target import open_series
 from tallyflow.sources.datasets import read_table, read_tables
-from tallyflow.sources.tables import Table
 
 
 @pytest.fixture
@@ -90,7 +89,7 @@ def test_top_rows_are_chosen_before_the_shuffle_too(plan, name):
 
 
 def test_a_time_range_prunes_partitions(spark, small_data_dir, explain, tmp_path):
-    target = Table(spark, str(tmp_path / "target"), BY_MONTH)
+    target = open_series(spark, str(tmp_path / "target"))
     target.create(read_table(spark, small_data_dir, "meter_series"))
     recent = target.read_between(datetime(2006, 1, 1), datetime(2006, 1, 2))
     assert re.search(r"PartitionFilters: .*series_month#\d+ >= 2006-01-01", explain(recent))
