@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.joins import broadcast_if_fits, fits_broadcast, measure
+from tallyflow.operators.joins import broadcast_if_fits, fits_broadcast, row_bytes
 from tallyflow.operators.skew import HotKeys
 from tallyflow.workspace import checkpoint, materialize
 
@@ -58,33 +58,48 @@ def weighted_page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damp
     matching length bring to the node. The walks do not depend on the top-ups, so an iteration is one join
     and one aggregation, with no global sum to wait for.
     """
-    walks = _walks(checkpoint(nodes.withColumn("mass", F.lit(1.0))), edges, iterations, damping)
+    # Nodes may be long texts, so the iterations work on numbers.
+    numbered = checkpoint(nodes.withColumn("id", F.monotonically_increasing_id()))
+    count = numbered.count()
+    walks = _walks(numbered.select("id"), _shares(edges, numbered, count), count, iterations, damping)
     totals = dict(walks.groupBy("length").sum("mass").collect())
     top_ups: list[float] = []
     for _ in range(iterations + 1):
         flowing = sum(totals.get(length, 0.0) * top_up for length, top_up in enumerate(top_ups, 1))
-        top_ups.insert(0, (1 - flowing) / totals.get(0, 1.0))
-    return walks.groupBy("node").agg(F.sum(F.col("mass") * F.get(F.lit(top_ups), "length")).alias("score"))
-
-
-def _walks(start: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
-    """Where the `mass` in `start` is after each `length` of damped steps, from none to `steps`."""
-    count, size = measure(start)
-    edges = checkpoint(edges.withColumnRenamed("source", "node"))
-    hot = HotKeys.find(edges, ["node"], at_most=count)
-    outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))
-    shares = hot.join(edges, outgoing).select("node", "target", (damping * F.expr("weight / outgoing")).alias("share"))
-    shares = hot.salt(checkpoint(shares))
-    if not fits_broadcast(start.sparkSession, size):
+        top_ups.insert(0, (1 - flowing) / max(count, 1))
+    scores = walks.groupBy("id").agg(F.sum(F.col("mass") * F.get(F.lit(top_ups), "length")).alias("score"))
+    return numbered.join(scores, "id").select("node", "score")
+
+
+def _shares(edges: DataFrame, numbered: DataFrame, count: int) -> DataFrame:
+    """The edges from `id` to `target` by number, with the `share` that each has of all that leave `id`."""
+    edges = checkpoint(edges)
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    ends = {
+        "source": numbered.selectExpr("node AS source", "id").join(outgoing, "source"),
+        "target": numbered.selectExpr("node AS target", "id AS target_id"),
+    }
+    labelled = edges
+    for end, numbers in ends.items():
+        labelled = HotKeys.find(edges, [end], at_most=count).join(labelled, numbers)
+    return checkpoint(labelled.selectExpr("id", "target_id AS target", "weight / outgoing AS share"))
+
+
+def _walks(ids: DataFrame, shares: DataFrame, count: int, steps: int, damping: float) -> DataFrame:
+    """Where a `mass` of 1 on every node is after each `length` of damped steps, from none to `steps`."""
+    hot = HotKeys.find(shares, ["id"], at_most=count)
+    size = (count + len(hot.hashes) * hot.salts) * row_bytes(3)
+    shares = hot.salt(shares)
+    if not fits_broadcast(ids.sparkSession, size):
         # Arranged for the join once, so that only the masses move in each step.
         shares = shares.repartition(*hot.salted_keys).sortWithinPartitions(*hot.salted_keys).persist()
 
-    received = F.sum(F.col("mass") * F.col("share"))
-    walks = [start]
+    received = damping * F.sum(F.col("mass") * F.col("share"))
+    walks = [ids.withColumn("mass", F.lit(1.0))]
     try:
         for _ in range(steps):
             moving = shares.join(broadcast_if_fits(hot.copy_per_salt(walks[-1]), size), hot.salted_keys)
-            walks.append(checkpoint(moving.groupBy("target").agg(received).toDF("node", "mass")))
+            walks.append(checkpoint(moving.groupBy("target").agg(received).toDF("id", "mass")))
     finally:
         shares.unpersist()
     return reduce(DataFrame.union, (walk.withColumn("length", F.lit(length)) for length, walk in enumerate(walks)))

@@ -177,6 +177,25 @@ def test_a_late_reading_can_only_become_the_previous_one(spark, tmp_path):
     assert rows_of(table.read()) == [(1, at("10:00"), 5, at("09:00"), 4), (2, at("10:00"), 1, None, None)]
 
 
+def test_with_an_interval_a_job_keeps_running_and_leaves_the_session_as_it_was(spark, tmp_path):
+    landing, schema = tmp_path / "landing", SCHEMAS["point_history"]
+    landing.mkdir()
+    table = sensors.open_latest_readings(spark, f"{tmp_path}/latest")
+    options = StreamOptions(f"{tmp_path}/progress", interval=timedelta(milliseconds=200), state_partitions=7)
+    settings = spark.conf.getAll
+    job = sensors.track_latest_readings(read_feed(spark, str(landing), schema), table, options)
+    try:
+        for value, clock in enumerate(["10:00", "11:00"]):
+            frame(spark, [(1, at(clock), value)], schema).write.mode("append").parquet(str(landing))
+            # The first wait may be ended by a trigger that listed the folder just before the file came.
+            job.processAllAvailable()
+            job.processAllAvailable()
+            assert rows_of(table.read(), "value") == [(value,)]
+    finally:
+        job.stop()
+    assert spark.conf.getAll == settings
+
+
 def test_outage_alerts_grow_and_are_withdrawn(spark, tmp_path):
     heard = sensors.open_heard_spans(spark, f"{tmp_path}/heard")
     alerts = sensors.open_outages(spark, f"{tmp_path}/alerts")
