@@ -4,9 +4,9 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame
 
-from tallyflow.catalog import all_queries
 from tallyflow.cli.arguments import Commands
 from tallyflow.plans.clicks.store import register_clicks
+from tallyflow.registry import all_queries
 from tallyflow.session import build_session
 from tallyflow.sources.datasets import register_tables
 

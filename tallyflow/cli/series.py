@@ -17,7 +17,7 @@ from tallyflow.plans.readings.buckets import SERIES_KEY
 from tallyflow.plans.series import maintenance
 from tallyflow.plans.series.audit import read_cursor, record_span
 from tallyflow.plans.series.load import SeriesLoader
-from tallyflow.plans.series.rows import Estate
+from tallyflow.plans.series.rows import CheckedAssets
 from tallyflow.plans.series.settings import LoadSettings
 from tallyflow.plans.series.target import open_series
 from tallyflow.session import build_session
@@ -66,7 +66,7 @@ def _mend(args: Namespace) -> None:
     settings, spark = _settings(args), build_session()
     mend = maintenance.merge_late_readings if args.what == "late-readings" else maintenance.repair_gaps
     history, cursor = read_input(spark, args.history), read_cursor(Table(spark, args.audit))
-    mend(_target(spark, args), Estate.of(_assets(spark, args)), history, cursor, settings)
+    mend(_target(spark, args), CheckedAssets.of(_assets(spark, args)), history, cursor, settings)
 
 
 def _backfill(args: Namespace) -> None:
@@ -77,7 +77,7 @@ def _backfill(args: Namespace) -> None:
 def _sync_descriptions(args: Namespace) -> None:
     """Give the stored rows of the series the present descriptions of their meters and wells."""
     spark = build_session()
-    maintenance.sync_descriptions(_target(spark, args), Estate.of(_assets(spark, args)))
+    maintenance.sync_descriptions(_target(spark, args), CheckedAssets.of(_assets(spark, args)))
 
 
 def _import_series(args: Namespace) -> None:

@@ -69,7 +69,7 @@ def unpivot_points(assets: DataFrame, descriptions: Sequence[str] = ()) -> DataF
 class PointMap:
     """The `uses` of points by their owners, and how to join them with readings.
 
-    The map grows with the estate, so it is broadcast only if `is_small`, which comes from a count.
+    The map grows with the number of meters, so it is broadcast only if `is_small`, which comes from a count.
     """
 
     uses: DataFrame

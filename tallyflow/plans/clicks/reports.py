@@ -11,6 +11,7 @@ from tallyflow.functions.columns import has_text
 from tallyflow.functions.numbers import nan_to_null
 from tallyflow.operators.joins import join_matching_nulls
 from tallyflow.plans.clicks.journeys import with_time_spent
+from tallyflow.workspace import materialize
 
 REPORT_KEY = ("url", "country")
 REPORT_SCHEMA = "url STRING, country STRING, num_clicks BIGINT, num_unique_users BIGINT, avg_time_spent DOUBLE"
@@ -61,22 +62,23 @@ def with_click_share(groups: DataFrame, clicks: DataFrame) -> DataFrame:
 
 def report_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The report rows whose counts change when the flat clicks in `arrived` are upserted into `stored`."""
-    member = F.struct(*REPORT_KEY, "user_id")
-    old, new = stored.select("click_id", member.alias("old")), arrived.select("click_id", member.alias("new"))
-    before = F.struct(F.col("old").alias("member"), F.lit(1).alias("old"), F.isnull("new").cast("int").alias("new"))
-    after = F.struct(F.col("new").alias("member"), F.lit(0).alias("old"), F.lit(1).alias("new"))
-    members = old.join(new, "click_id", "full").select(F.inline(F.array(before, after))).where(F.isnotnull("member"))
-    users = members.select("member.*", "old", "new").groupBy(*REPORT_KEY, "user_id").agg(
-        F.sum("old").alias("old"), F.sum("new").alias("new")
-    )
-    counts = [
-        *(F.sum(side).alias(f"{side}_clicks") for side in ("old", "new")),
-        *(F.count(F.when(F.col(side) > 0, F.col("user_id"))).alias(f"{side}_unique_users") for side in ("old", "new")),
-    ]
+    # Written out so that Spark knows their size, and need not shuffle the store to join a small batch.
+    arrived = materialize(arrived.select("click_id", *REPORT_KEY, "user_id"))
+    marked = stored.join(arrived.selectExpr("click_id", "true AS is_replaced"), "click_id", "left")
+    old = marked.selectExpr(*REPORT_KEY, "user_id", "true AS in_old", "is_replaced IS NULL AS in_new")
+    new = arrived.selectExpr(*REPORT_KEY, "user_id", "false AS in_old", "true AS in_new")
     action = F.when(F.col("old_clicks") == 0, "create").when(F.col("new_clicks") == 0, "delete").otherwise("update")
     return (
-        users.groupBy(*REPORT_KEY)
-        .agg(*counts)
+        old.union(new)
+        .groupBy(*REPORT_KEY, "user_id")
+        .agg(F.count_if("in_old").alias("old"), F.count_if("in_new").alias("new"))
+        .groupBy(*REPORT_KEY)
+        .agg(
+            F.sum("old").alias("old_clicks"),
+            F.sum("new").alias("new_clicks"),
+            F.count(F.when(F.col("old") > 0, F.col("user_id"))).alias("old_unique_users"),
+            F.count(F.when(F.col("new") > 0, F.col("user_id"))).alias("new_unique_users"),
+        )
         .where("old_clicks <> new_clicks OR old_unique_users <> new_unique_users")
         .select(*REPORT_KEY, action.alias("action"), "old_clicks", "new_clicks", "old_unique_users", "new_unique_users")
     )

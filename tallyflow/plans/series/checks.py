@@ -1,8 +1,9 @@
 """Is everything loaded that should be?"""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.numbers import nan_to_null
@@ -50,7 +51,8 @@ def missing_stretches(
     rows = present.union(meters.select(METER, first - F.lit(step)))
     hot = HotKeys.find(rows, [METER], at_most=(cursor - start) // step + 2 if start and cursor else 0)
 
-    gaps = Sequences.of(rows, [METER], ["timestamp"], hot).with_next(next_time="timestamp").rows().select(
+    successive = Sequences.of(rows, [METER], ["timestamp"], hot).with_next(next_time="timestamp").rows()
+    gaps = successive.select(
         METER,
         (F.col("timestamp") + F.lit(step)).alias("first_missing"),
         last_slot_before("next_time", last, step).alias("last_missing"),
@@ -70,36 +72,36 @@ def reading_fates(history: DataFrame, points: PointMap, settings: LoadSettings)
     A reading's `fate` is the first that applies of `no_time`, `before_origin`, `unowned`, `no_value`,
     `boundary_lost`, `over_ceiling` and `loaded`. Only loads without `whole_slots` lose any at a boundary.
     """
-    slots_per_load = settings.horizon // settings.step
-    origin = time_literal(settings.origin)
-    slot = steps_between(origin, "capture_date", settings.step)
-    if settings.whole_slots:
-        loads_before = F.call_function("div", F.greatest(slot - 1, F.lit(0)), F.lit(slots_per_load))
-    else:
-        loads_before = steps_between(time_literal(settings.origin + MICROSECOND), "capture_date", settings.horizon)
-    is_read = F.col("capture_date") >= time_literal(settings.window_after(None).first_reading)
     value = nan_to_null("value")
-    groups = history.groupBy(
-        "point_id",
-        F.when(is_read, loads_before + 1).cast("int").alias("load_number"),
-        slot.alias("slot"),
-        F.isnull(value).alias("lacks_value"),
-    ).agg(F.count("*").alias("readings"), F.avg(value).alias("mean"))
-
-    last_slot_of_previous_load = (F.col("load_number") - 1).cast("long") * slots_per_load
-    was_written_before = (F.col("load_number") > 1) & (F.col("slot") == last_slot_of_previous_load)
-    fate = (
+    slot = steps_between(time_literal(settings.origin), "capture_date", settings.step)
+    owned = points.uses.select("point_id", F.lit(True).alias("is_owned")).distinct()
+    return (
+        history.withColumns({"slot": slot, "lacks_value": F.isnull(value)})
+        .withColumn("load_number", _load_number(settings))
+        .groupBy("point_id", "load_number", "slot", "lacks_value")
+        .agg(F.count("*").alias("readings"), F.avg(value).alias("mean"))
+        .join(F.broadcast(owned) if points.is_small else owned, "point_id", "left")
+        .groupBy("load_number", _fate(settings).alias("fate"))
+        .agg(F.sum("readings").alias("readings"), F.count_distinct("point_id").alias("points"))
+    )
+
+
+def _load_number(settings: LoadSettings) -> Column:
+    """The load, counted from 1, that reads a capture time; null if none does."""
+    first = replace(settings, until=None).window_after(None)
+    time, first_ends = F.col("capture_date"), time_literal(first.last_reading)
+    later_load = 2 + steps_between(time_literal(first.last_reading + MICROSECOND), time, settings.horizon)
+    return F.when(time > first_ends, later_load).when(time >= time_literal(first.first_reading), 1).cast("int")
+
+
+def _fate(settings: LoadSettings) -> Column:
+    last_slot_of_previous_load = (F.col("load_number") - 1).cast("long") * (settings.horizon // settings.step)
+    return (
         F.when(F.isnull("slot"), "no_time")
         .when(F.isnull("load_number"), "before_origin")
         .when(F.isnull("is_owned"), "unowned")
         .when(F.col("lacks_value"), "no_value")
-        .when(was_written_before, "boundary_lost")
+        .when((F.col("load_number") > 1) & (F.col("slot") == last_slot_of_previous_load), "boundary_lost")
         .when(F.col("mean") >= settings.ceiling, "over_ceiling")
         .otherwise("loaded")
     )
-    owned = points.uses.select("point_id", F.lit(True).alias("is_owned")).distinct()
-    return (
-        groups.join(F.broadcast(owned) if points.is_small else owned, "point_id", "left")
-        .groupBy("load_number", fate.alias("fate"))
-        .agg(F.sum("readings").alias("readings"), F.count_distinct("point_id").alias("points"))
-    )

@@ -16,7 +16,7 @@ from tallyflow.operators.joins import broadcast_if_fits, row_bytes
 from tallyflow.plans.assets.points import METER
 from tallyflow.plans.readings.buckets import SERIES_KEY
 from tallyflow.plans.series.audit import read_cursor, record_span
-from tallyflow.plans.series.rows import Estate, stored_context, window_rows
+from tallyflow.plans.series.rows import CheckedAssets, stored_context, window_rows
 from tallyflow.plans.series.settings import STANDARD_SETTINGS, LoadSettings, LoadWindow
 from tallyflow.plans.series.target import as_stored, calculated_fields
 from tallyflow.sources.tables import Table
@@ -62,13 +62,13 @@ class SeriesLoader:
         settings: LoadSettings = STANDARD_SETTINGS,
         keep_rows: bool = False,
     ):
-        self.estate = Estate.of(assets)
+        self.assets = CheckedAssets.of(assets)
         self.history = history
         self.target = target
         self.audit = audit
         self.settings = settings
         self.keep_rows = keep_rows
-        check_calculations(self.settings.calculations, self.estate.base_schema(), self.settings.step)
+        check_calculations(self.settings.calculations, self.assets.base_schema(), self.settings.step)
 
     def refresh(self) -> DataFrame:
         """Replace all of the target with the first window."""
@@ -93,7 +93,7 @@ class SeriesLoader:
             raise ValueError("Catching up needs an end: set `until`")
         self._prepare_target()
         loads, cursor = 0, read_cursor(self.audit)
-        while self.estate.count and self.settings.window_after(cursor).slots:
+        while self.assets.count and self.settings.window_after(cursor).slots:
             self.write_after(cursor)
             self.update_audit()
             loads, cursor = loads + 1, read_cursor(self.audit)
@@ -106,7 +106,7 @@ class SeriesLoader:
         if not window.slots:
             return self._rows(window)
         continues = cursor is not None and not self.settings.cold_start
-        context = stored_context(self.estate, self.target, self.settings, cursor) if continues else None
+        context = stored_context(self.assets, self.target, self.settings, cursor) if continues else None
         rows = self._rows(window, context)
         self._append_missing(as_stored(rows, self.settings.calculations), window)
         return rows
@@ -116,11 +116,11 @@ class SeriesLoader:
         record_span(self.audit, *self.target.time_span())
 
     def _prepare_target(self) -> None:
-        self.target.prepare(self.estate.base_schema(), calculated_fields(self.settings.calculations))
+        self.target.prepare(self.assets.base_schema(), calculated_fields(self.settings.calculations))
 
     def _rows(self, window: LoadWindow, context: DataFrame | None = None) -> DataFrame:
-        logger.info("Loading %d slots from %s for %d meters", window.slots, window.first_slot, self.estate.count)
-        rows = window_rows(self.estate, self.history, self.settings, window, context)
+        logger.info("Loading %d slots from %s for %d meters", window.slots, window.first_slot, self.assets.count)
+        rows = window_rows(self.assets, self.history, self.settings, window, context)
         return checkpoint(rows) if self.keep_rows else rows
 
     def _append_missing(self, rows: DataFrame, window: LoadWindow) -> None:
@@ -129,12 +129,12 @@ class SeriesLoader:
             self.target.read_between(window.first_slot, window.last_slot)
             .select(*SERIES_KEY)
             .where(is_slot_start("timestamp", self.settings.step))
-            .join(self.estate.descriptions(), METER, "left_semi")
+            .join(self.assets.descriptions(), METER, "left_semi")
         )
         count = stored.count()
         if count:
             logger.warning("%d rows after the cursor are already stored, and stay as they are", count)
             stored = broadcast_if_fits(stored, count * row_bytes(len(SERIES_KEY)))
             rows = rows.join(stored, list(SERIES_KEY), "left_anti")
-        if count != self.estate.count * window.slots:
+        if count != self.assets.count * window.slots:
             self.target.append(rows)

@@ -14,7 +14,7 @@ from tallyflow.operators.skew import HotKeys
 from tallyflow.plans.assets.points import DESCRIPTIONS, METER
 from tallyflow.plans.readings.buckets import SERIES_KEY, measured_series
 from tallyflow.plans.series.checks import missing_stretches
-from tallyflow.plans.series.rows import Estate
+from tallyflow.plans.series.rows import CheckedAssets
 from tallyflow.plans.series.settings import STANDARD_SETTINGS, LoadSettings
 from tallyflow.plans.series.target import as_stored, calculated_fields, without_nan
 from tallyflow.sources.tables import Table
@@ -32,7 +32,7 @@ def backfill_calculations(target: Table, settings: LoadSettings = STANDARD_SETTI
 
 def merge_late_readings(
     target: Table,
-    estate: Estate,
+    assets: CheckedAssets,
     history: DataFrame,
     cursor: datetime | None,
     settings: LoadSettings = STANDARD_SETTINGS,
@@ -42,10 +42,10 @@ def merge_late_readings(
     A stored row takes the late metrics and keeps its others. A missing row is inserted with the meter's
     present descriptions. Nothing is carried forward or calculated; `backfill_calculations` does the latter.
     """
-    metrics, step = estate.points.metrics, settings.step
+    metrics, step = assets.points.metrics, settings.step
     is_late = F.col("capture_date") < time_literal(cursor and floor_to_step(cursor, step) + step)
-    late = measured_series(history.where(is_late), estate.points, step, settings.ceiling)
-    late = late.join(estate.descriptions(), METER)
+    late = measured_series(history.where(is_late), assets.points, step, settings.ceiling)
+    late = late.join(assets.descriptions(), METER)
     late = materialize(late.select(*SERIES_KEY, F.struct(*metrics, *DESCRIPTIONS).alias("late")))
     stored = target.read_between(*late.agg(F.min("timestamp"), F.max("timestamp")).first())
 
@@ -63,7 +63,7 @@ def merge_late_readings(
 
 def repair_gaps(
     target: Table,
-    estate: Estate,
+    assets: CheckedAssets,
     history: DataFrame,
     cursor: datetime | None,
     settings: LoadSettings = STANDARD_SETTINGS,
@@ -72,29 +72,29 @@ def repair_gaps(
 
     The new rows hold the buckets that the history has for them, and otherwise carry on from the row before.
     """
-    metrics, step, gap_key = estate.points.metrics, settings.step, [METER, "first_missing"]
-    gaps = materialize(missing_stretches(estate.assets, target.read(), cursor, step))
+    metrics, step, gap_key = assets.points.metrics, settings.step, [METER, "first_missing"]
+    gaps = materialize(missing_stretches(assets.rows, target.read(), cursor, step))
     first, last, longest = gaps.agg(F.min("first_missing"), F.max("last_missing"), F.max("missing_slots")).first()
     if not longest:
         return
     in_reach = F.col("capture_date").between(time_literal(first), time_literal(last + step))
     slots = repeat_per_slot(gaps, "first_missing", "last_missing", step, "timestamp").select(*gap_key, "timestamp")
-    measured = measured_series(history.where(in_reach), estate.points, step, settings.ceiling)
+    measured = measured_series(history.where(in_reach), assets.points, step, settings.ceiling)
     slots = slots.join(measured, list(SERIES_KEY), "left")
 
     stored = without_nan(target.read_between(first - step, last), metrics).select(*SERIES_KEY, *metrics)
     seeds = stored.withColumn("first_missing", F.col("timestamp") + F.lit(step)).join(gaps, gap_key, "left_semi")
     hot = HotKeys.find(gaps, gap_key, "missing_slots", at_most=longest)
     filled = Sequences.of(slots.unionByName(seeds), gap_key, ["timestamp"], hot).carry_forward(metrics).rows()
-    target.append(filled.where("timestamp >= first_missing").join(estate.descriptions(), METER))
+    target.append(filled.where("timestamp >= first_missing").join(assets.descriptions(), METER))
 
 
-def sync_descriptions(target: Table, estate: Estate) -> DataFrame:
+def sync_descriptions(target: Table, assets: CheckedAssets) -> DataFrame:
     """Give stored rows the present descriptions of their meter. Returns the keys of the rows that changed.
 
     Rows of meters that no longer exist stay as they are.
     """
-    present = estate.descriptions().select(METER, F.struct(*DESCRIPTIONS).alias("present"))
+    present = assets.descriptions().select(METER, F.struct(*DESCRIPTIONS).alias("present"))
     outdated = target.read().join(present, METER).where(F.struct(*DESCRIPTIONS) != F.col("present"))
     changes = materialize(outdated.drop(*DESCRIPTIONS).select("*", "present.*").drop("present"))
     target.upsert(changes, SERIES_KEY)

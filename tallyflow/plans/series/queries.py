@@ -19,7 +19,7 @@ from tallyflow.plans.readings.buckets import SERIES_KEY
 from tallyflow.plans.series import analytics, checks, maintenance
 from tallyflow.plans.series.audit import cursor_of, read_cursor, resync_audit
 from tallyflow.plans.series.load import LoadMode, SeriesLoader, load_series
-from tallyflow.plans.series.rows import Estate, stored_context
+from tallyflow.plans.series.rows import CheckedAssets, stored_context
 from tallyflow.plans.series.settings import STANDARD_CALCULATIONS, LoadSettings
 from tallyflow.plans.series.target import BY_DATE, BY_MONTH, without_nan
 from tallyflow.sources.datasets import read_table, read_tables
@@ -43,8 +43,8 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "meter_series")
 
 
-def _estate(spark: SparkSession, data_dir: str) -> Estate:
-    return Estate.of(meter_assets(spark, data_dir))
+def _checked_assets(spark: SparkSession, data_dir: str) -> CheckedAssets:
+    return CheckedAssets.of(meter_assets(spark, data_dir))
 
 
 def _load_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -117,7 +117,7 @@ def meter_series_restart(spark: SparkSession, data_dir: str, folder: str | None
 def series_load_context(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Show the stored rows that the next append continues from, which explain its first values."""
     cursor = read_cursor(_own_copy(spark, data_dir, folder, "load_audit")) or SINGLE_LOAD.origin
-    return stored_context(_estate(spark, data_dir), _target_copy(spark, data_dir, folder), SINGLE_LOAD, cursor)
+    return stored_context(_checked_assets(spark, data_dir), _target_copy(spark, data_dir, folder), SINGLE_LOAD, cursor)
 
 
 def load_audit_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -136,7 +136,7 @@ def late_reading_merge(spark: SparkSession, data_dir: str, folder: str | None =
     """Merge the readings behind the cursor into the stored series, and say what became of each row."""
     target = _target_copy(spark, data_dir, folder)
     history, audit = read_tables(spark, data_dir, "point_history", "load_audit")
-    actions = maintenance.merge_late_readings(target, _estate(spark, data_dir), history, cursor_of(audit))
+    actions = maintenance.merge_late_readings(target, _checked_assets(spark, data_dir), history, cursor_of(audit))
     merged = without_nan(target.read()).select(*SERIES_KEY, *METRICS)
     return merged.join(actions, list(SERIES_KEY), "left").fillna({"action": "kept"})
 
@@ -144,7 +144,7 @@ def late_reading_merge(spark: SparkSession, data_dir: str, folder: str | None =
 def series_attribute_sync(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Update the descriptions in stored rows after meters and wells were renamed, moved or reassigned."""
     target = _target_copy(spark, data_dir, folder)
-    changed = maintenance.sync_descriptions(target, _estate(spark, data_dir)).withColumn("changed", F.lit(True))
+    changed = maintenance.sync_descriptions(target, _checked_assets(spark, data_dir)).withColumn("changed", F.lit(True))
     synced = target.read().select(*SERIES_KEY, *DESCRIPTIONS)
     return synced.join(changed, list(SERIES_KEY), "left").fillna({"changed": False})
 
@@ -166,7 +166,7 @@ def series_gap_repair(spark: SparkSession, data_dir: str, folder: str | None = N
     """Load the missing stretches into the stored series, and return its keys and readings."""
     target = _target_copy(spark, data_dir, folder)
     history, audit = read_tables(spark, data_dir, "point_history", "load_audit")
-    maintenance.repair_gaps(target, _estate(spark, data_dir), history, cursor_of(audit))
+    maintenance.repair_gaps(target, _checked_assets(spark, data_dir), history, cursor_of(audit))
     return without_nan(target.read()).select(*SERIES_KEY, *METRICS)
 
 

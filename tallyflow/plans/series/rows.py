@@ -26,16 +26,16 @@ _GRID_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
-class Estate:
-    """The assets, frozen at one moment, with their key checked and their size measured."""
+class CheckedAssets:
+    """The assets, frozen at one moment, with their key checked and their `size` in bytes measured."""
 
-    assets: DataFrame
+    rows: DataFrame
     points: PointMap
     count: int
     size: int
 
     @classmethod
-    def of(cls, assets: DataFrame) -> "Estate":
+    def of(cls, assets: DataFrame) -> "CheckedAssets":
         """Raises `KeyViolation` if a meter's key is null or repeated."""
         assets = checkpoint(assets)
         require_key(assets, [METER])
@@ -44,16 +44,20 @@ class Estate:
 
     def descriptions(self) -> DataFrame:
         """Each meter's key and descriptions, ready for a join."""
-        return broadcast_if_fits(self.assets.drop(*self.points.metrics), self.size)
+        return broadcast_if_fits(self.rows.drop(*self.points.metrics), self.size)
 
     def base_schema(self) -> StructType:
         """The columns of the series before any calculation: readings take the place of point ids."""
         readings = dict.fromkeys(self.points.metrics, F.lit(None).cast("double"))
-        return self.assets.withColumns({**readings, "timestamp": time_literal(None)}).schema
+        return self.rows.withColumns({**readings, "timestamp": time_literal(None)}).schema
 
 
 def window_rows(
-    estate: Estate, history: DataFrame, settings: LoadSettings, window: LoadWindow, context: DataFrame | None = None
+    assets: CheckedAssets,
+    history: DataFrame,
+    settings: LoadSettings,
+    window: LoadWindow,
+    context: DataFrame | None = None,
 ) -> DataFrame:
     """One row per meter and slot of the window, continuing from the `context` rows if there are any.
 
@@ -62,33 +66,33 @@ def window_rows(
     """
     first_slot, last_slot = time_literal(window.first_slot), time_literal(window.last_slot)
     in_window = F.col("capture_date").between(time_literal(window.first_reading), time_literal(window.last_reading))
-    cells = metric_cells(history.where(in_window), estate.points, settings.step, settings.ceiling)
-    cells = cells.unionByName(estate.assets.select(METER, first_slot.alias("timestamp")), allowMissingColumns=True)
+    cells = metric_cells(history.where(in_window), assets.points, settings.step, settings.ceiling)
+    cells = cells.unionByName(assets.rows.select(METER, first_slot.alias("timestamp")), allowMissingColumns=True)
     if context is not None:
         cells = cells.unionByName(context)
 
     cores = history.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(estate.count * window.slots / _GRID_ROWS_PER_TASK), cores)
+    tasks = max(math.ceil(assets.count * window.slots / _GRID_ROWS_PER_TASK), cores)
     sparse = merge_cells(cells.repartition(tasks, METER), SERIES_KEY)
     grid = fill_window(sparse, METER, first_slot, last_slot, settings.step)
     series = Sequences.of_bounded(grid, [METER], ["timestamp"])
     rows = calculate(series, settings.calculations, settings.step).rows().where(F.col("timestamp") >= first_slot)
-    columns = [*estate.assets.columns, "timestamp", *targets(settings.calculations)]
-    return rows.join(estate.descriptions(), METER).select(*columns)
+    columns = [*assets.rows.columns, "timestamp", *targets(settings.calculations)]
+    return rows.join(assets.descriptions(), METER).select(*columns)
 
 
-def stored_context(estate: Estate, target: Table, settings: LoadSettings, cursor: datetime) -> DataFrame:
+def stored_context(assets: CheckedAssets, target: Table, settings: LoadSettings, cursor: datetime) -> DataFrame:
     """The stored readings that the rows after the cursor continue from.
 
     That is as many steps up to the cursor as the calculations reach back or, for a meter with no row in
     that time, its latest row. Stored calculations are rounded, so they are made anew from the readings.
     """
     reach = settings.step * max(rows_of_context(settings.calculations, settings.step), 1)
-    columns = [*SERIES_KEY, *estate.points.metrics]
+    columns = [*SERIES_KEY, *assets.points.metrics]
     recent = target.read_between(cursor - reach + MICROSECOND, cursor).select(*columns)
-    context = checkpoint(recent.join(estate.descriptions(), METER, "left_semi"))
+    context = checkpoint(recent.join(assets.descriptions(), METER, "left_semi"))
 
-    idle = checkpoint(estate.assets.select(METER).join(context.select(METER).distinct(), METER, "left_anti"))
+    idle = checkpoint(assets.rows.select(METER).join(context.select(METER).distinct(), METER, "left_anti"))
     idle_size = idle.count() * row_bytes(len(SERIES_KEY))
     if idle_size:
         # Only keys are searched through the whole past. Readings are then read no further back than needed.
@@ -99,4 +103,4 @@ def stored_context(estate: Estate, target: Table, settings: LoadSettings, cursor
         candidates = target.read_between(earliest, cursor - reach).select(*columns)
         last_rows = candidates.join(broadcast_if_fits(last_keys, idle_size), list(SERIES_KEY), "left_semi")
         context = context.unionByName(checkpoint(last_rows))
-    return without_nan(context, estate.points.metrics)
+    return without_nan(context, assets.points.metrics)

@@ -1 +1 @@
-"""Where data comes from and goes to: tables, topics, search indexes and scratch space."""
+"""Where data comes from and goes to: tables, topics, search indexes and file feeds."""

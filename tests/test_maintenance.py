@@ -9,7 +9,7 @@ from tallyflow.plans.assets.points import DESCRIPTIONS, METER, METRICS, join_wel
 from tallyflow.plans.readings.buckets import SERIES_KEY
 from tallyflow.plans.series import maintenance
 from tallyflow.plans.series.checks import missing_stretches
-from tallyflow.plans.series.rows import Estate
+from tallyflow.plans.series.rows import CheckedAssets
 from tallyflow.plans.series.target import BY_DATE, open_series
 from tallyflow.session import session_settings
 from tallyflow.sources.datasets import read_table, read_tables
@@ -45,7 +45,7 @@ def test_backfill_keeps_the_base_columns_and_can_be_repeated(series, target):
 
 
 def test_late_merge_describes_only_inserted_rows_and_can_be_repeated(spark, odd_dir, series, assets, target):
-    inputs = (target, Estate.of(assets), read_table(spark, odd_dir, "point_history"), CURSOR)
+    inputs = (target, CheckedAssets.of(assets), read_table(spark, odd_dir, "point_history"), CURSOR)
     inserted = maintenance.merge_late_readings(*inputs).where("action = 'inserted'")
     described = [*SERIES_KEY, *DESCRIPTIONS]
     assert not inserted.isEmpty()
@@ -60,15 +60,15 @@ def test_late_merge_describes_only_inserted_rows_and_can_be_repeated(spark, odd_
 def test_no_gap_is_left_after_a_repair(spark, odd_dir, assets, target):
     assert not missing_stretches(assets, target.read(), CURSOR).isEmpty()
     for _ in range(2):
-        maintenance.repair_gaps(target, Estate.of(assets), read_table(spark, odd_dir, "point_history"), CURSOR)
+        maintenance.repair_gaps(target, CheckedAssets.of(assets), read_table(spark, odd_dir, "point_history"), CURSOR)
     assert missing_stretches(assets, target.read(), CURSOR).isEmpty()
     require_key(target.read(), SERIES_KEY)
 
 
 def test_sync_keeps_the_readings_and_finds_nothing_the_second_time(series, assets, target):
-    assert not maintenance.sync_descriptions(target, Estate.of(assets)).isEmpty()
+    assert not maintenance.sync_descriptions(target, CheckedAssets.of(assets)).isEmpty()
     files = set(target.read().inputFiles())
-    assert maintenance.sync_descriptions(target, Estate.of(assets)).isEmpty()
+    assert maintenance.sync_descriptions(target, CheckedAssets.of(assets)).isEmpty()
     assert set(target.read().inputFiles()) == files
     assert_same_rows(target.read().select(*SERIES_KEY, *METRICS), series.select(*SERIES_KEY, *METRICS))
 

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallyflow import workspace
-from tallyflow.catalog import all_queries
 from tallyflow.plans.assets.points import join_wells
-from tallyflow.plans.series.rows import Estate, window_rows
+from tallyflow.plans.series.rows import CheckedAssets, window_rows
 from tallyflow.plans.series.settings import LoadSettings
 from tallyflow.plans.series.target import open_series
+from tallyflow.registry import all_queries
 from tallyflow.sources.datasets import read_table, read_tables
 
 
@@ -32,8 +32,8 @@ def plan(spark, small_data_dir, explain):
 @pytest.fixture
 def load_plan(spark, small_data_dir, explain):
     meters, wells, history = read_tables(spark, small_data_dir, "meters", "wells", "point_history")
-    settings = LoadSettings()
-    return explain(window_rows(Estate.of(join_wells(meters, wells)), history, settings, settings.window_after(None)))
+    assets, settings = CheckedAssets.of(join_wells(meters, wells)), LoadSettings()
+    return explain(window_rows(assets, history, settings, settings.window_after(None)))
 
 
 def steps(plan: str) -> list[str]:

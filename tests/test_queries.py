@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyflow.catalog import all_queries
+from tallyflow.registry import all_queries
 from tests.support.comparison import assert_same_rows, run_sql
 
 STATED = {name: query for name, query in all_queries().items() if query.sql}
