@@ -12,7 +12,7 @@ from tallyflow.operators.skew import HotKeys
 from tallyflow.workspace import checkpoint, materialize
 
 _AXES = ("x", "y", "z")
-_SUBDIVISION = 8
+_SUBDIVISION = 4
 
 # Rounding in the coordinates stays far below this, so pruning with such slack loses no tie.
 _RESOLUTION_KM = 1e-9
@@ -90,9 +90,15 @@ def _describe_cells(sites: DataFrame) -> DataFrame:
 def _prune(visits: DataFrame) -> DataFrame:
     """Tighten each probe's bound to its closest witness, and leave the cells that lie wholly beyond it."""
     probe, witness, low, high = map(F.col, ("probe", "witness", "low", "high"))
-    to_witness = reduce(F.hypot, (probe[axis] - witness[axis] for axis in _AXES))
-    outside_box = (F.greatest(low[axis] - probe[axis], probe[axis] - high[axis], F.lit(0.0)) for axis in _AXES)
-    to_box = reduce(F.hypot, outside_box)
-    bound = F.least("bound", F.min(to_witness).over(Window.partitionBy("probe.probe_id")))
-    promising = visits.withColumn("bound", bound).where(to_box <= F.col("bound") + _RESOLUTION_KM)
-    return promising.select("probe", "bound", "cell", "sites")
+    to_witness = _length(probe[axis] - witness[axis] for axis in _AXES)
+    to_box = _length(F.greatest(low[axis] - probe[axis], probe[axis] - high[axis], F.lit(0.0)) for axis in _AXES)
+    return (
+        visits.select("probe", "cell", "sites", F.least("bound", to_witness).alias("bound"), to_box.alias("to_box"))
+        .withColumn("bound", F.min("bound").over(Window.partitionBy("probe.probe_id")))
+        .where(F.col("to_box") <= F.col("bound") + _RESOLUTION_KM)
+        .drop("to_box")
+    )
+
+
+def _length(offsets: Iterator[Column]) -> Column:
+    return F.sqrt(sum(offset * offset for offset in offsets))
