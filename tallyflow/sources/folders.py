@@ -4,6 +4,7 @@ Readers keep seeing the previous state until a write is complete, and a write th
 that they would pick up. One writer at a time is assumed.
 """
 
+import hashlib
 import re
 import time
 from dataclasses import dataclass
@@ -69,6 +70,11 @@ class VersionedFolder:
     spark: SparkSession
     path: str
 
+    @property
+    def fingerprint(self) -> str:
+        """Stands for the path where that would not be a valid name, or where Spark might redact it."""
+        return hashlib.sha256(self.path.encode()).hexdigest()[:24]
+
     def write(self, writer: DataFrameWriter, label: str, since: int | None = None) -> Version:
         """Add a version. `since=0` makes it a snapshot; by default it replaces nothing."""
         number = max((version.number for version in self._newest_first()), default=0) + 1

@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from tallyflow.sources.folders import Version, VersionedFolder, list_names
 
-# The table property that holds the path of the latest version that the catalog has been pointed to.
+# Table properties: the folder that an entry belongs to, and the latest version that it has been pointed to.
+_FOLDER_PROPERTY = "tallyflow.folder"
 _VERSION_PROPERTY = "tallyflow.version"
 
 
@@ -42,11 +43,11 @@ class CatalogEntry:
             if schema is None:
                 return
             self._create(schema, versions[0])
-        seen = dict(self._sql("SHOW TBLPROPERTIES").collect()).get(_VERSION_PROPERTY, "")
-        if seen.rpartition("/")[0] != self.folder.path:
+        properties = dict(self._sql("SHOW TBLPROPERTIES").collect())
+        if properties.get(_FOLDER_PROPERTY) != self.folder.fingerprint:
             raise ValueError(f"The catalog already has a table {self.name}, which is not kept in {self.folder.path}")
         for version in versions:
-            if version.path > seen:
+            if version.number > int(properties[_VERSION_PROPERTY]):
                 self._point_to(version)
             elif version.is_snapshot and self.partition_column:
                 # An append that was stopped may have left a partition folder that the catalog does not know.
@@ -57,7 +58,7 @@ class CatalogEntry:
             "CREATE TABLE",
             f"({schema.toNullable().toDDL()}) USING parquet LOCATION {_quoted(snapshot.path)}",
             f"PARTITIONED BY ({self.partition_column})" if self.partition_column else "",
-            _seen_up_to(f"{self.folder.path}/"),
+            f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = '{self.folder.fingerprint}', '{_VERSION_PROPERTY}' = '0')",
         )
 
     def _point_to(self, version: Version) -> None:
@@ -65,7 +66,7 @@ class CatalogEntry:
             self._sql("ALTER TABLE", f"SET LOCATION {_quoted(version.path)}")
         if self.partition_column:
             self._point_partitions_to(version)
-        self._sql("ALTER TABLE", "SET", _seen_up_to(version.path))
+        self._sql("ALTER TABLE", f"SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{version.number}')")
         self.spark.catalog.refreshTable(self.name)
 
     def _point_partitions_to(self, version: Version) -> None:
@@ -102,9 +103,5 @@ class CatalogEntry:
         return self.spark.sql(" ".join([command, self.name, *clauses]))
 
 
-def _seen_up_to(path: str) -> str:
-    return f"TBLPROPERTIES ({_quoted(_VERSION_PROPERTY)} = {_quoted(path)})"
-
-
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -4,7 +4,6 @@ Nothing is overwritten in place. New contents go to a new folder, and the catalo
 are complete, so a write that dies leaves the table as it was.
 """
 
-import hashlib
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -51,7 +50,7 @@ class Table:
         self.spark = spark
         self.folder = VersionedFolder(spark, absolute_path(spark, path))
         self.partitioning = partitioning
-        self.name = name or f"tallyflow_{hashlib.sha256(self.folder.path.encode()).hexdigest()[:24]}"
+        self.name = name or f"tallyflow_{self.folder.fingerprint}"
         self._entry = CatalogEntry(spark, self.name, self.folder, partitioning and partitioning.name)
         self._entry.sync()
 

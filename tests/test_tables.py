@@ -18,7 +18,8 @@ ROWS = [(1, JANUARY, 1.0), (1, FEBRUARY, 2.0), (2, FEBRUARY, 3.0)]
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "the team's table"), BY_MONTH)
+    # SQL must quote this folder name, and Spark hides any property value that contains "url".
+    table = Table(spark, str(tmp_path / "the team's hourly table"), BY_MONTH)
     table.create(frame(spark, ROWS, SCHEMA))
     return table
 
