@@ -43,6 +43,15 @@ def date_by_name(spark: SparkSession, folder: str) -> None:
         file_system.setTimes(path, now + position, -1)
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a job has just written to a new folder the suffix of their real format."""
+    for name in list_names(spark, folder):
+        if name.endswith(old):
+            file_system, path = _hadoop_path(spark, f"{folder}/{name}")
+            if not file_system.rename(path, _hadoop_path(spark, f"{folder}/{name.removesuffix(old)}{new}")[1]):
+                raise OSError(f"Could not rename {folder}/{name}")
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     # PySpark has no file system API of its own.
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
