@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.llm.batches import text_or_empty
 from tallyflow.operators.joins import broadcast_if_fits, row_bytes
 from tallyflow.operators.skew import HotKeys
 from tallyflow.workspace import materialize
@@ -18,6 +19,17 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def document_keys(text: str) -> dict[str, Column]:
+    """What finds a document again. The hash only tells apart rows that share an id, or have none."""
+    return {"doc_id": F.col("doc_id").cast("long"), "text_hash": F.hash(text_or_empty(text))}
+
+
+def keyed_texts(docs: DataFrame, text: str) -> DataFrame:
+    """The `document_keys` and the `text`, which is never null."""
+    keys = (key.alias(name) for name, key in document_keys(text).items())
+    return docs.select(*keys, text_or_empty(text).alias("text"))
+
+
 def attach(rows: DataFrame, keys: Mapping[str, Column], found: DataFrame, size: int) -> tuple[DataFrame, str]:
     """Give each row its row of `found`, or null, as a struct in a new column, whose name is returned too.
 
