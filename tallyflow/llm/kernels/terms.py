@@ -12,9 +12,8 @@ from tallyflow.llm.kernels.ragged import count_pairs, flat_bytes, owners, split_
 _STEM_LENGTHS = (4, 5, 6, 7)
 _PUNCTUATION = string.punctuation.encode()
 _WITHOUT_PUNCTUATION = np.frombuffer(bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION)), np.uint8)
-# In a text of so many words, one occurrence gives a term half of its full value.
-_HALF_VALUE_WORDS = 200
-_LENGTH_POWER = 0.75
+# A term that occurs once in so many words has half of its full value.
+_HALF_VALUE_WORDS = 100
 
 
 class Terms:
@@ -35,10 +34,10 @@ class Terms:
         return vocabulary, np.bincount(self.examples(vocabulary).features, minlength=len(vocabulary))
 
     def examples(self, vocabulary: pa.Array) -> Examples:
-        """Each text's terms of the vocabulary. A value rises towards 1 with the count, more slowly in a long text."""
+        """Each text's terms of the vocabulary. A value rises towards 1 with the term's share of the words."""
         numbers = pc.index_in(pa.concat_arrays(self._kinds), vocabulary).fill_null(-1).to_numpy()
         features = numbers.reshape(len(self._kinds), -1).take(self._words, axis=1)
         is_known, rows = features >= 0, np.broadcast_to(owners(self._offsets), features.shape)
         rows, features, counts = count_pairs(rows[is_known], features[is_known])
-        dilution = (np.diff(self._offsets) / _HALF_VALUE_WORDS) ** _LENGTH_POWER
+        dilution = np.diff(self._offsets) / _HALF_VALUE_WORDS
         return Examples(rows, features, counts / (counts + dilution[rows]), len(dilution))

@@ -27,7 +27,7 @@ DEFAULT_THRESHOLD = 0.7
 # A term is used if its likelihood-ratio statistic, and its rate in positives over that in any text, reach these.
 _LEAST_EVIDENCE = 11
 _LEAST_LIFT = 3
-_PENALTY = 1e-5
+_PENALTY = 1e-6
 _LEAST_PRIOR = 1e-4
 
 
