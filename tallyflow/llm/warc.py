@@ -149,7 +149,7 @@ def _record_id(page_id: int | None, digest: str, date: str) -> str:
 
 
 def _open_stream(name: str) -> BinaryIO:
-    file_system, path = pyarrow.fs.FileSystem.from_uri(name.replace("s3a://", "s3://", 1))
+    file_system, path = pyarrow.fs.FileSystem.from_uri(quote(name.replace("s3a://", "s3://", 1), safe="/:@"))
     return file_system.open_input_stream(path, compression=None, buffer_size=_MEBIBYTE)
 
 
