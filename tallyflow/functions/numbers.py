@@ -22,13 +22,15 @@ def is_finite(value: ColumnOrName) -> Column:
 
 
 def to_stored_decimal(value: ColumnOrName) -> Column:
-    """Round half away from zero to two decimals; null for what no decimal can hold.
+    """Round half away from zero to two decimals; null for what the stored type cannot hold.
 
     Rounding to eight decimals first removes floating-point noise, so that a mean that is a tie on paper
     rounds the same way whatever the order in which it was summed.
     """
     value = as_column(value)
-    # Spark casts a double by printing and parsing it. Values of ordinary size go through an integer instead.
-    hundred_millionths = (value * 1e8 + F.signum(value) / 2).cast("long")
-    eight_places = F.when(F.abs(value) < 1e6, hundred_millionths * F.lit(Decimal("0.00000001")))
-    return eight_places.otherwise(value.try_cast("decimal(38,8)")).cast(STORED_DECIMAL)
+    # A double too large for eight decimals is a whole number, which that step would not change.
+    by_the_rule = F.coalesce(value.try_cast("decimal(38,8)").cast(STORED_DECIMAL), value.try_cast(STORED_DECIMAL))
+    # Those casts print and parse the double. Far from a tie, the nearest hundredth is the same and much cheaper.
+    hundredths = F.rint(value * 100)
+    is_clear = (F.abs(value) < 1e9) & (F.abs(value * 100 - hundredths) < 0.499)
+    return F.when(is_clear, hundredths.cast("long") * F.lit(Decimal("0.01"))).otherwise(by_the_rule)

@@ -1,5 +1,5 @@
 from datetime import datetime, timedelta
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from hypothesis import given
@@ -81,6 +81,16 @@ def test_stored_decimals_round_ties_away_from_zero_despite_noise(spark):
     assert evaluate(spark, to_stored_decimal("x"), values, "DOUBLE") == expected
 
 
+def test_stored_decimals_follow_one_rule_at_every_size(spark):
+    near_ties = [0.254999995, 0.254999994, 0.255, 0.25499, 0.25498, 0.25501, 0.25, 0.995, 0.004]
+    wholes = [0, 999_999, 1_000_000, 999_999_999, 10**9, 10**13]
+    values = [sign * (whole + part) for sign in (1, -1) for whole in wholes for part in near_ties] + [1e31, -9e35]
+    with localcontext(prec=60, rounding=ROUND_HALF_UP):
+        expected = [Decimal(repr(value)).quantize(Decimal("1e-8")).quantize(Decimal("0.01")) for value in values]
+    assert expected[:2] == [Decimal("0.26"), Decimal("0.25")]
+    assert evaluate(spark, to_stored_decimal("x"), [*values, 1e36], "DOUBLE") == [*expected, None]
+
+
 def test_records_split_at_every_comma(spark):
     lines = ['a,"b,c",', "", "é, x\n"]
     assert evaluate(spark, records.split_fields("x"), lines, "STRING") == [line.split(",") for line in lines]
