@@ -22,13 +22,14 @@ def slotted(history: DataFrame, step: timedelta = STEP) -> DataFrame:
     return in_slots(history, "capture_date", "value", step)
 
 
-def kept_buckets(history: DataFrame, step: timedelta = STEP, ceiling: float = CEILING) -> DataFrame:
-    """All buckets below the ceiling, which applies to the mean and never to single readings.
+def kept_buckets(history: DataFrame, step: timedelta = STEP, ceiling: float | None = CEILING) -> DataFrame:
+    """All buckets below the ceiling, if there is one. It applies to the mean and never to single readings.
 
     This is also what tames a chatty point: tasks combine its readings before the shuffle, and from here on
     it has at most one row per slot like any other.
     """
-    return slot_means(slotted(history, step), ["point_id"], "value").where(F.col("value") < ceiling)
+    buckets = slot_means(slotted(history, step), ["point_id"], "value")
+    return buckets if ceiling is None else buckets.where(F.col("value") < ceiling)
 
 
 def downsample(history: DataFrame, points: PointMap, step: timedelta = STEP, ceiling: float = CEILING) -> DataFrame:
@@ -37,7 +38,9 @@ def downsample(history: DataFrame, points: PointMap, step: timedelta = STEP, cei
     return buckets if points.is_small else points.in_use(buckets)
 
 
-def metric_cells(history: DataFrame, points: PointMap, step: timedelta = STEP, ceiling: float = CEILING) -> DataFrame:
+def metric_cells(
+    history: DataFrame, points: PointMap, step: timedelta = STEP, ceiling: float | None = CEILING
+) -> DataFrame:
     """One row per meter, metric and kept bucket, with the value in that metric's column."""
     labelled = points.label(kept_buckets(points.prefilter(history), step, ceiling))
     return labelled.select(*SERIES_KEY, *one_column_per("operation", points.metrics, "value"))

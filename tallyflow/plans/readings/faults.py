@@ -2,7 +2,6 @@
 
 import sys
 from collections.abc import Sequence
-from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -10,10 +9,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.times import steps_between, time_literal
 from tallyflow.operators.grid import merge_cells
 from tallyflow.plans.assets.points import METER, PointMap
-from tallyflow.plans.readings.buckets import SERIES_KEY, metric_cells
+from tallyflow.plans.readings.buckets import CEILING, SERIES_KEY, metric_cells
 
 # The functions below travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,43 +22,48 @@ _SCHEMA = f"{METER} BIGINT, timestamp TIMESTAMP_NTZ, fault_score DOUBLE, suspect
 _MIN_RELATIVE_SCALE = 0.01
 _MIN_EIGENVALUE = 0.02
 
-# Deviations are cut off here, so that even an infinite reading has a finite score.
-_MAX_DEVIATION = 1e6
+# What a miss that is not finite counts as.
+_INFINITE_MISS = 1e6
 
 
-def score_faults(
-    history: DataFrame, points: PointMap, threshold: float = 6.0, season: timedelta = timedelta(days=365)
-) -> DataFrame:
+def score_faults(history: DataFrame, points: PointMap, threshold: float = 6.0, ceiling: float = CEILING) -> DataFrame:
     """Score each meter's measured slots, and name the metric most likely to be at fault in each.
 
     Normal behaviour is a multivariate normal distribution, fitted without gross outliers. Each value is
     compared with what the other metrics measured in its slot predict for it. `fault_score` is the largest
     miss in standard deviations, so a value can stand out even though it lies within its own usual range.
 
-    A meter has one model per `season`, counted back from the end of the history. That follows a well as it
-    ages, and bounds the rows that a model is fitted on by the slots of one season.
+    A bucket at or above the `ceiling`, or an infinite one, is an error code and always a fault. It is scored by
+    its own deviation, at least twice the `threshold`, and informs neither the fit nor the other metrics' scores.
+    A meter has one model, fitted on one row per slot however many readings it has, and on nobody else's rows.
     """
-    end = time_literal(history.agg(F.max("capture_date")).first()[0])
-    cells = metric_cells(history, points).withColumn("season", steps_between("timestamp", end, season))
-    measured = merge_cells(cells.repartition(METER, "season"), [*SERIES_KEY, "season"])
     metrics = list(points.metrics)
-    scores = measured.groupBy(METER, "season").applyInPandas(lambda rows: _score(rows, metrics), _SCHEMA)
+    cells = metric_cells(history, points, ceiling=None)
+    # In pandas, a mean of NaN, as infinities of both signs give, would pass for a missing one.
+    measured = merge_cells(cells.repartition(METER), SERIES_KEY).replace(float("nan"), float("inf"), metrics)
+    scores = measured.groupBy(METER).applyInPandas(lambda rows: _score(rows, metrics, ceiling, 2 * threshold), _SCHEMA)
     return scores.withColumn("is_fault", F.col("fault_score") > threshold)
 
 
-def _score(rows: pd.DataFrame, metrics: Sequence[str]) -> pd.DataFrame:
+def _score(rows: pd.DataFrame, metrics: Sequence[str], ceiling: float, least_code_score: float) -> pd.DataFrame:
     values = rows[metrics].to_numpy(float)
-    is_present = ~np.isnan(values)
-    normal = pd.DataFrame(np.apply_along_axis(_without_gross_outliers, 0, values))
+    is_valid = np.isfinite(values) & (values < ceiling)
+    is_code = ~np.isnan(values) & ~is_valid
+    normal = pd.DataFrame(np.apply_along_axis(_without_gross_outliers, 0, np.where(is_valid, values, np.nan)))
     mean = normal.mean().fillna(0).to_numpy()
-    scale = np.fmax(normal.std().to_numpy(), _MIN_RELATIVE_SCALE * np.fmax(np.abs(mean), 1))
-    deviations = np.where(is_present, (values - mean) / scale, 0).clip(-_MAX_DEVIATION, _MAX_DEVIATION)
+    deviations = (values - mean) / np.fmax(normal.std().to_numpy(), _MIN_RELATIVE_SCALE * np.fmax(np.abs(mean), 1))
 
-    _, examples, pattern = np.unique(is_present @ 2 ** np.arange(len(metrics)), return_index=True, return_inverse=True)
-    weights = _miss_weights(_correlations(normal), is_present[examples])
-    misses = np.where(is_present, np.abs(np.einsum("nij,nj->ni", weights[pattern], deviations)), -1)
+    misses = np.where(is_code, np.fmax(np.abs(deviations), least_code_score), -1)
+    _, examples, pattern = np.unique(is_valid @ 2 ** np.arange(len(metrics)), return_index=True, return_inverse=True)
+    for number, weights in enumerate(_miss_weights(_correlations(normal), is_valid[examples])):
+        valid = is_valid[examples[number]]
+        cells = np.ix_(pattern == number, valid)
+        misses[cells] = np.abs(deviations[cells] @ weights[np.ix_(valid, valid)].T)
+    misses[~np.isfinite(misses)] = _INFINITE_MISS
+
+    suspects = np.where(is_code | ~is_code.any(axis=1, keepdims=True), misses, -1).argmax(axis=1)
     return rows[list(SERIES_KEY)].assign(
-        fault_score=misses.max(axis=1), suspect_metric=np.array(metrics, dtype=object)[misses.argmax(axis=1)]
+        fault_score=misses.max(axis=1), suspect_metric=np.array(metrics, dtype=object)[suspects]
     )
 
 

@@ -1,5 +1,6 @@
 """Models of each meter's flow. The per-meter ones are fitted by aggregation, for all meters at once."""
 
+import sys
 from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
@@ -11,7 +12,7 @@ from tallyflow.functions.times import date_of, time_literal
 from tallyflow.operators.quantiles import aggregate_ranked, quantile, value_count
 from tallyflow.operators.skew import HotKeys
 from tallyflow.plans.assets.points import METER, PointMap
-from tallyflow.plans.readings.buckets import CEILING, SERIES_KEY, kept_buckets, measured_series
+from tallyflow.plans.readings.buckets import SERIES_KEY, kept_buckets, measured_series
 from tallyflow.plans.readings.signals import usable
 from tallyflow.workspace import checkpoint
 
@@ -36,7 +37,8 @@ def predict_flow(meters: DataFrame, history: DataFrame, train_before: datetime,
     fit = quantile(0.5).alias("coefficient"), value_count().alias("examples")
     model = aggregate_ranked(training, [METER], "implied", *fit, hot=hot).where(F.col("examples") >= min_examples)
 
-    predicted = F.least(F.col("coefficient") * F.col("drive"), F.lit(CEILING)).alias("predicted_flow_rate")
+    # The bound is the largest double, so it only replaces an overflow.
+    predicted = F.least(F.col("coefficient") * F.col("drive"), F.lit(sys.float_info.max)).alias("predicted_flow_rate")
     return hot.join(examples.where(~is_training), model).select(*SERIES_KEY, "flow_rate", predicted)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.times import time_literal, week_of
 from tallyflow.operators.keys import latest_per_key
 from tallyflow.plans.assets.points import PointMap
+from tallyflow.plans.assets.sql import WITH_ASSETS
 from tallyflow.plans.clicks import sketches
 from tallyflow.plans.clicks import queries as click_queries
 from tallyflow.plans.clicks.journeys import is_tracked, page_visits
@@ -158,16 +159,42 @@ def test_fault_scores_catch_planted_faults_even_inside_the_usual_range(spark):
     values = 100 + 30 * np.sin(np.arange(600) / 10)[:, None] + random.normal(0, 1, (600, 3))
     # Slot 16 is at the top of the cycle, where a value that is ordinary at the bottom contradicts the others.
     values[16, 0], values[200, 1], values[300, 2] = 75, 9000, -INF
-    times = [at("00:00") + slot * timedelta(minutes=15) for slot in range(600)]
+    values[400, 1], values[500, :2] = 99999, (10000, -9999)
+    times = [at("00:00") + slot * timedelta(minutes=15) for slot in range(601)]
     readings = [(point, times[slot], value) for (slot, point), value in np.ndenumerate(values) if (slot + point) % 11]
-    assets = frame(spark, [(1, 0, 1, 2, None)], "container_id BIGINT, a BIGINT, b BIGINT, c BIGINT, unwired BIGINT")
+    readings.append((2, times[600], 99999))
+    schema = "container_id BIGINT, a BIGINT, b BIGINT, c BIGINT, unwired BIGINT"
+    points = PointMap.of_assets(frame(spark, [(1, 0, 1, 2, None), (2, 3, None, None, None)], schema))
 
-    scores = score_faults(frame(spark, readings, SCHEMAS["point_history"]), PointMap.of_assets(assets))
-    expected = [(times[16], "a"), (times[200], "b"), (times[300], "c")]
+    scores = score_faults(frame(spark, readings, SCHEMAS["point_history"]), points)
+    expected = [(times[slot], metric) for slot, metric in zip((16, 200, 300, 400, 500, 600), "abcbac")]
     assert rows_of(scores.where("is_fault"), "timestamp", "suspect_metric") == expected
 
-
-def test_every_measured_slot_gets_a_finite_fault_score(spark, odd_dir):
-    scores, key = reading_queries.sensor_fault_scores(spark, odd_dir).toArrow(), ["container_id", "timestamp"]
-    assert_same_rows(scores.select(key), run_sql(METER_READINGS_WIDE, odd_dir).select(key))
-    assert np.isfinite(scores["fault_score"].to_numpy()).all()
+    stray = (3, times[300] + timedelta(days=365), 99999)
+    with_stray = score_faults(frame(spark, [*readings, stray], SCHEMAS["point_history"]), points)
+    assert_same_rows(with_stray.where("container_id = 1"), scores)
+    assert rows_of(with_stray.where("container_id = 2"), "is_fault") == [(True,)]
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "data_dir"])
+def test_every_measured_slot_is_scored_and_every_error_code_is_a_fault(spark, request, folder):
+    slots = f"""{WITH_ASSETS}
+    SELECT container_id, timestamp, list(operation) FILTER (value >= 10000 OR isinf(value)) AS codes
+    FROM uses JOIN (
+        SELECT point_id, time_bucket(INTERVAL 15 MINUTE, capture_date) AS timestamp, avg(value) AS value
+        FROM point_history WHERE capture_date IS NOT NULL AND NOT isnan(value) GROUP BY ALL) USING (point_id)
+    GROUP BY ALL ORDER BY ALL"""
+    expected = run_sql(slots, request.getfixturevalue(folder)).to_pylist()
+    scores = rows_of(reading_queries.sensor_fault_scores(spark, request.getfixturevalue(folder)))
+    assert any(slot["codes"] for slot in expected)
+    for (meter, time, score, suspect, is_fault), slot in zip(scores, expected, strict=True):
+        assert (meter, time) == (slot["container_id"], slot["timestamp"]) and 0 <= score < INF
+        assert not slot["codes"] or (is_fault and suspect in slot["codes"])
+
+
+def test_flow_predictions_are_not_capped(spark):
+    meters = frame(spark, [(1, 1, 2, 3)], "container_id long, differential_pressure long, static_pressure long, flow_rate long")
+    examples = {"00:00": (1, 1, 5000), "01:00": (9, 9, 1)}
+    readings = [(point, at(clock), value) for clock, values in examples.items() for point, value in enumerate(values, 1)]
+    predicted = models.predict_flow(meters, frame(spark, readings, SCHEMAS["point_history"]), at("00:30"), min_examples=1)
+    assert rows_of(predicted, "predicted_flow_rate") == [(45_000,)]
