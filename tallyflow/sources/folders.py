@@ -1,18 +1,25 @@
 """Outputs that are renewed by writing a new numbered folder, never by overwriting an old one.
 
 Readers keep seeing the previous state until a write is complete, and a write that dies leaves nothing
-that they would pick up. One writer at a time is assumed.
+that they would pick up. One writer at a time is assumed. A write ends by adding a small numbered manifest
+that names the versions still needed, so nobody has to list the old ones.
 """
 
 import hashlib
 import re
 import time
+import uuid
+from contextlib import closing
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _VERSION_NAME = re.compile(r"(\d+)-since-(\d+)-([\w-]+)")
 
+# A manifest also names the last few versions that were replaced, by whose labels a repeated write is known.
+_RECENT_VERSIONS = 8
+
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, if it exists, without the hidden ones that Spark also skips."""
@@ -47,9 +54,28 @@ def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> Non
     """Give the files that a job has just written to a new folder the suffix of their real format."""
     for name in list_names(spark, folder):
         if name.endswith(old):
-            file_system, path = _hadoop_path(spark, f"{folder}/{name}")
-            if not file_system.rename(path, _hadoop_path(spark, f"{folder}/{name.removesuffix(old)}{new}")[1]):
-                raise OSError(f"Could not rename {folder}/{name}")
+            _rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix(old)}{new}")
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    file_system, hadoop_path = _hadoop_path(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a new small file appear whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    file_system, hadoop_path = _hadoop_path(spark, draft)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+    _rename(spark, draft, path)
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    file_system, path = _hadoop_path(spark, old)
+    if not file_system.rename(path, _hadoop_path(spark, new)[1]):
+        raise OSError(f"Could not rename {old} to {new}")
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -72,12 +98,13 @@ class Version:
         return self.since == 0
 
 
-@dataclass(frozen=True)
 class VersionedFolder:
     """A folder of versions, each written once by one Spark job."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._manifests_seen = 0
 
     @property
     def fingerprint(self) -> str:
@@ -86,43 +113,65 @@ class VersionedFolder:
 
     def write(self, writer: DataFrameWriter, label: str, since: int | None = None) -> Version:
         """Add a version. `since=0` makes it a snapshot; by default it replaces nothing."""
-        number = max((version.number for version in self._newest_first()), default=0) + 1
-        since = number if since is None else since
-        name = f"{number:08d}-since-{since:08d}-{label}"
-        if not _VERSION_NAME.fullmatch(name):
+        if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"The label {label!r} may hold only letters, digits, '-' and '_'")
-        version = Version(number, since, label, f"{self.path}/{name}")
+        known = self._known()
+        # A write that died may have left a folder under the next number.
+        numbers = count(known[-1].number + 1 if known else 1)
+        names = (f"{number:08d}-since-{number if since is None else since:08d}-{label}" for number in numbers)
+        version = self._version(next(name for name in names if not path_exists(self.spark, f"{self.path}/{name}")))
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(version.path)
+
+        needed = sorted({*_live([*known, version]), *known[-_RECENT_VERSIONS:]})
+        manifest = "\n".join(kept.path.rpartition("/")[2] for kept in needed)
+        _write_text(self.spark, self._manifest_path(self._manifests_seen + 1), manifest)
         return version
 
     def current(self) -> list[Version]:
         """The complete versions that make up the present state, oldest first."""
-        current: list[Version] = []
-        for version in self._newest_first():
-            if (not current or version.number < current[-1].since) and self._is_complete(version):
-                current.append(version)
-        return current[::-1]
+        return _live(self._known())
 
     def find(self, label: str) -> Version | None:
-        """The complete version with this label, even if a later one has replaced it."""
-        labelled = (version for version in self._newest_first() if version.label == label)
-        return next(filter(self._is_complete, labelled), None)
+        """The complete version with this label, even if one of the last few writes has replaced it."""
+        return next((version for version in reversed(self._known()) if version.label == label), None)
 
     def superseded(self) -> list[str]:
         """Replaced and abandoned folders, for a retention job to clear once no reader needs them."""
         current = self.current()
-        if not current:
-            return []
-        return [old.path for old in self._newest_first() if old < current[-1] and old not in current]
-
-    def _newest_first(self) -> list[Version]:
-        matches = [_VERSION_NAME.fullmatch(name) for name in list_names(self.spark, self.path)]
-        if not all(matches):
+        newest = current[-1].number if current else 0
+        return [old.path for old in reversed(self._listed()) if old.number <= newest and old not in current]
+
+    def _known(self) -> list[Version]:
+        """The versions in the newest manifest, oldest first. Before the first manifest, all complete ones."""
+        stride = 1
+        while stride:
+            if path_exists(self.spark, self._manifest_path(self._manifests_seen + stride)):
+                self._manifests_seen, stride = self._manifests_seen + stride, stride * 2
+            else:
+                stride //= 2
+        if not self._manifests_seen:
+            return [version for version in self._listed() if path_exists(self.spark, f"{version.path}/_SUCCESS")]
+        return list(map(self._version, _read_text(self.spark, self._manifest_path(self._manifests_seen)).split()))
+
+    def _listed(self) -> list[Version]:
+        return sorted(map(self._version, list_names(self.spark, self.path)))
+
+    def _version(self, name: str) -> Version:
+        if not (match := _VERSION_NAME.fullmatch(name)):
             raise FileExistsError(f"{self.path} holds other data; choose a new folder, and import into that")
-        return sorted((Version(int(m[1]), int(m[2]), m[3], f"{self.path}/{m[0]}") for m in matches), reverse=True)
+        return Version(int(match[1]), int(match[2]), match[3], f"{self.path}/{name}")
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/_manifests/{number:08d}"
+
 
-    def _is_complete(self, version: Version) -> bool:
-        return path_exists(self.spark, f"{version.path}/_SUCCESS")
+def _live(versions: list[Version]) -> list[Version]:
+    """Those of the versions, oldest first, that no later one stands in for."""
+    live: list[Version] = []
+    for version in reversed(versions):
+        if not live or version.number < live[-1].since:
+            live.append(version)
+    return live[::-1]
 
 
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:

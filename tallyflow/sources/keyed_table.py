@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyflow.operators.joins import join_matching_nulls
+from tallyflow.operators.joins import broadcast_if_fits, fits_broadcast, join_matching_nulls, measure
 from tallyflow.operators.keys import latest_per_key
 from tallyflow.sources.folders import Version, VersionedFolder
 
@@ -18,6 +18,9 @@ _VERSION = "_version"
 # in proportion to the changes instead of the table.
 _REWRITE_SHARE = 0.25
 
+# So many of the owners that reach furthest back are named in the scans' filter.
+_NAMED_OWNERS = 100
+
 
 class KeyedTable:
     """A table with one row per key, where a write costs only as much as the rows that it changes.
@@ -55,6 +58,23 @@ class KeyedTable:
             rows = self._overlay(rows, log) if versions[0].is_snapshot else self._one_per_key(rows.unionByName(log))
         return rows.where(~F.col(DELETED)).select(*self.columns)
 
+    def read_since(self, bounds: DataFrame) -> DataFrame:
+        """The present rows of some owners from a time on. `bounds` has an owner and a time, named like two keys.
+
+        The scans go back to the earliest times only for the few owners that need it, so that one late owner
+        does not bring the past of all the others into a shuffle.
+        """
+        owner, time = bounds.columns
+        as_text = bounds.orderBy(time).limit(_NAMED_OWNERS + 1).select(owner, F.col(time).cast("string")).collect()
+        if not as_text:
+            return self.read(F.lit(False))
+        owners, times = zip(*as_text)
+        earliest, usual = (F.col(time) >= F.lit(times[at]).cast(self.schema[time].dataType) for at in (0, -1))
+        of_named = F.col(owner).isin(*owners) & earliest
+        rows = self.read(of_named | usual if len(owners) > _NAMED_OWNERS else of_named)
+        starts = broadcast_if_fits(bounds.withColumnRenamed(time, "_since"), measure(bounds)[1])
+        return rows.join(starts, owner).where(F.col(time) >= F.col("_since")).select(*self.columns)
+
     def upsert(self, changes: DataFrame, label: str) -> DataFrame:
         """Store at most one row per key; a row whose optional `_deleted` column is true removes its key.
 
@@ -72,9 +92,12 @@ class KeyedTable:
         """Make `rows`, which must have unique keys, the whole table. Columns that they lack are null."""
         self._write(rows.to(self.schema), "snapshot", since=0)
 
-    def compact(self) -> None:
-        """Fold the log into a new snapshot, clustered by key so that key filters can skip most of it."""
-        self.replace(self._clustered(self.read()))
+    def compact(self) -> str:
+        """Fold the log into a new snapshot, clustered by key so that key filters can skip most of it.
+
+        Returns its folder, in which any Parquet reader finds each present row once and nothing else.
+        """
+        return self._write(self._clustered(self.read()), "snapshot", since=0).path
 
     def _keep_log_short(self) -> None:
         versions = self.folder.current()
@@ -87,8 +110,11 @@ class KeyedTable:
             self._write(self._clustered(self._one_per_key(log).drop(_VERSION)), "merged", since=versions[1].since)
 
     def _overlay(self, snapshot: DataFrame, log: DataFrame) -> DataFrame:
-        """Rows that the log does not touch bypass the comparison, and are not shuffled if the log is small."""
+        """Beside a small log the snapshot is not shuffled. Beside a large one it is scanned and shuffled once."""
         touched = log.select(*self.keys)
+        if not fits_broadcast(self.spark, measure(touched)[1]):
+            return self._one_per_key(snapshot.unionByName(log))
+        touched = F.broadcast(touched)
         untouched = join_matching_nulls(snapshot, touched, self.keys, "left_anti")
         if self._keeps_older_values():
             log = log.unionByName(join_matching_nulls(snapshot, touched, self.keys, "left_semi"))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyflow.functions.times import time_literal
 from tallyflow.functions.windows import ALL_ROWS, SO_FAR, last_value
 from tallyflow.operators.calculations import CounterRate, Rolling, calculate, rows_of_context
 from tallyflow.operators.grid import last_slot_before, repeat_per_slot
@@ -41,7 +40,7 @@ def track_production(
     """Keep one row per meter and slot, from the first to the last kept bucket of its `flow_today` point.
 
     A batch revises each meter's rows from its earliest changed bucket on, and looks back only four hours
-    further. Readings become buckets first, so a meter's work is bounded by the slots under revision.
+    further. A meter's work thus grows with how late its readings are, at one row per slot; other meters' does not.
     """
     points = PointMap.of_metrics(meters, "flow_today")
     changed_buckets = points.label(bucket_updates(readings, points, options)).select(
@@ -67,15 +66,13 @@ def _buckets_to_revise(changed: DataFrame, series: KeyedTable, ends: DataFrame)
     revisions = changed.groupBy(METER).agg(F.min("measured_at").alias("first_change")).join(ends, METER, "left")
     revise_from = F.least("first_change", F.col("last_slot") + F.lit(STEP))
     revisions = checkpoint(revisions.select(METER, revise_from.alias("revise_from")))
-    earliest = revisions.agg(F.min("revise_from")).first()[0]
 
-    stored = series.read(F.col("timestamp") >= time_literal(earliest) - F.lit(_REACH))
+    stored = series.read_since(revisions.select(METER, (F.col("revise_from") - F.lit(_REACH)).alias("timestamp")))
     both = changed.unionByName(stored.select(*changed.columns, "timestamp"), allowMissingColumns=True)
     is_change = F.isnull("timestamp")
     return (
         both.repartition(shuffle_partitions(changed.sparkSession), METER)
         .join(revisions, METER)
-        .where(is_change | (F.col("timestamp") >= F.col("revise_from") - F.lit(_REACH)))
         .groupBy(METER, "revise_from", "measured_at")
         .agg(F.max_by("flow_today", is_change).alias("flow_today"), F.bool_or(~is_change).alias("was_stored"))
         .where(F.isnotnull("flow_today") | F.col("was_stored"))

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.functions.times import slot_start, time_literal
+from tallyflow.functions.times import slot_start
 from tallyflow.functions.windows import BEFORE
 from tallyflow.sources.keyed_table import DELETED, KeyedTable
 from tallyflow.workspace import checkpoint
@@ -29,9 +29,7 @@ def absorb_events(
         F.min(time).alias(start), F.max(time).alias(end), *(F.count("*").alias(name) for name in counts)
     )
     arrived = checkpoint(arrived.select(*spans.columns))
-    earliest = arrived.agg(F.min(start)).first()[0]
-    stored = spans.read(F.col(end) >= time_literal(earliest) - F.lit(longest_pause))
-    stored = stored.join(arrived.select(owner).distinct(), owner, "left_semi")
+    stored = spans.read_since(arrived.groupBy(owner).agg((F.min(start) - F.lit(longest_pause)).alias(end)))
     spans.upsert(_merge(arrived, stored, spans.keys, counts, longest_pause), label)
 
 

@@ -1,9 +1,9 @@
-from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyflow.sources import folders
 from tallyflow.sources.keyed_table import CounterTable, KeyedTable, changes_between
 from tests.support.rows import frame, rows_of
 
@@ -21,7 +21,10 @@ def test_a_new_table_is_empty(table):
 
 
 @pytest.mark.parametrize("snapshot_rows, compaction", [(0, "snapshot"), (500, "merged")])
-def test_behaves_like_a_dictionary_through_compactions(spark, table, snapshot_rows, compaction):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_behaves_like_a_dictionary_through_compactions(spark, request, table, snapshot_rows, compaction, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
     random = Random(5)
     expected = {str(number): number for number in range(snapshot_rows)}
     if expected:
@@ -61,25 +64,53 @@ def test_counters_add_up_through_compactions_and_repeats(spark, tmp_path):
     assert dict(table.read().collect()) == {None: 6, **{str(number): 10 + (number < 6) for number in range(20)}}
 
 
-def test_a_write_that_did_not_finish_is_ignored_and_can_be_repeated(spark, table):
+def test_a_write_that_did_not_finish_is_ignored_and_can_be_repeated(spark, table, monkeypatch):
+    def fail(*_):
+        raise OSError("power cut")
+
     table.upsert(frame(spark, [("a", 1)], SCHEMA), "first")
-    table.upsert(frame(spark, [("a", 2)], SCHEMA), "second")
-    unfinished = table.folder.find("second").path
-    Path(unfinished, "_SUCCESS").unlink()
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(folders, "_rename", fail)
+        table.upsert(frame(spark, [("a", 2)], SCHEMA), "second")
     assert rows_of(table.read()) == [("a", 1)]
 
     table.upsert(frame(spark, [("a", 3)], SCHEMA), "second")
     assert rows_of(table.read()) == [("a", 3)]
-    assert table.folder.superseded() == [unfinished]
+    (unfinished,) = table.folder.superseded()
+    assert rows_of(spark.read.parquet(unfinished)) == [("a", 2, False)]
+
+
+def test_the_file_system_calls_of_an_upsert_do_not_grow_with_old_versions(spark, table, monkeypatch):
+    rows, calls, hadoop_path = frame(spark, [("a", 1)], SCHEMA), [], folders._hadoop_path
+
+    def calls_of_an_upsert(label):
+        calls.clear()
+        table.upsert(rows, label)
+        return len(calls)
+
+    table.replace(rows)
+    monkeypatch.setattr(folders, "_hadoop_path", lambda *place: calls.append(place) or hadoop_path(*place))
+    monkeypatch.delattr(folders, "list_names")
+    at_first = calls_of_an_upsert("early")
+    for _ in range(20):
+        table.replace(rows)
+    assert calls_of_an_upsert("late") == at_first
+    assert KeyedTable(spark, table.folder.path, SCHEMA, ["key"]).folder.current() == table.folder.current()
+
+
+def test_each_owner_is_read_from_its_own_time_on(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "owner BIGINT, time BIGINT", ["time", "owner"])
+    table.replace(spark.range(1500).selectExpr("id DIV 10 AS owner", "id % 10 AS time"))
+    for owners in (0, 3, 140):
+        bounds = spark.range(owners).selectExpr("id AS owner", "id % 7 AS time")
+        assert rows_of(table.read_since(bounds)) == [(o, time) for o in range(owners) for time in range(o % 7, 10)]
 
 
 def test_compaction_leaves_plain_parquet_and_does_not_disturb_readers(spark, table):
     table.upsert(frame(spark, [("a", 1), ("b", 1)], SCHEMA), "first")
     table.upsert(frame(spark, [("a", 2, False), ("b", 1, True)], CHANGES), "second")
     reader = table.read(F.col("key") <= "b")
-    table.compact()
-    (snapshot,) = table.folder.current()
-    assert rows_of(spark.read.parquet(snapshot.path)) == rows_of(reader) == [("a", 2)]
+    assert rows_of(spark.read.parquet(table.compact())) == rows_of(reader) == [("a", 2)]
 
 
 def test_changes_between_two_states(spark):
