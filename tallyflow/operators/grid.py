@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.columns import ColumnOrName, as_column
 from tallyflow.functions.times import slot_start, steps_between
 from tallyflow.functions.windows import SO_FAR, last_value
+from tallyflow.session import shuffle_partitions
 
 # Long stretches are generated in blocks of this many slots, so that no array grows with a gap.
 _BLOCK_SLOTS = 10_000
@@ -36,22 +37,23 @@ def merge_cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def repeat_per_slot(
-    rows: DataFrame, first: ColumnOrName, last: ColumnOrName, step: timedelta, name: str
+    rows: DataFrame, first: ColumnOrName, last: ColumnOrName, step: timedelta, name: str, spread: bool = False
 ) -> DataFrame:
     """Repeat each row for every slot from `first` through `last`, and not at all if there is none.
 
-    This makes a dense grid where the rows are, with no join against a calendar and no shuffle.
+    This makes a dense grid where the rows are, with no join against a calendar and no shuffle. With `spread`,
+    a very long stretch is shared out over the tasks block by block, at the price of computing `rows` twice.
     """
     bounded = rows.withColumns({"_first": as_column(first), "_last": as_column(last)})
     block_length = step * _BLOCK_SLOTS
     blocks = F.sequence(F.lit(0), steps_between("_first", "_last", block_length))
     start = F.col("_first") + F.col("_block") * F.lit(block_length)
     slots = F.sequence(start, F.least("_last", start + F.lit(block_length - step)), F.lit(step))
-    return (
-        bounded.withColumn("_block", F.explode(F.when(F.col("_first") <= F.col("_last"), blocks)))
-        .withColumn(name, F.explode(slots))
-        .drop("_first", "_last", "_block")
-    )
+    cut = bounded.withColumn("_block", F.explode(F.when(F.col("_first") <= F.col("_last"), blocks)))
+    if spread:
+        further = cut.where("_block > 0").repartition(shuffle_partitions(rows.sparkSession))
+        cut = cut.where("_block = 0").union(further)
+    return cut.withColumn(name, F.explode(slots)).drop("_first", "_last", "_block")
 
 
 def last_slot_before(next_time: ColumnOrName, otherwise: ColumnOrName, step: timedelta) -> Column:

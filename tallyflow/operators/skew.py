@@ -23,7 +23,7 @@ _MOST_SALTS = 1_024
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows above which a key is spread over several tasks."""
+    """The number of rows up to which a key is never spread over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
@@ -55,6 +55,9 @@ class HotKeys:
     ) -> "HotKeys":
         """Count rows per key, each standing for `weight` rows. This reads the key columns only.
 
+        A key is hot if it has more than `hot_key_rows` and, unless that number was set by hand, more than an
+        average shuffle partition. Many keys of equal size thus stay whole however large they are.
+
         If the caller knows that a key has `at_most` so many rows, and that is few, nothing is read.
         """
         limit = hot_key_rows(rows.sparkSession)
@@ -63,6 +66,9 @@ class HotKeys:
         size = F.count("*") if weight is None else F.sum(weight)
         sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(size.alias("size"))
         hot = sizes.where(F.col("size") > limit).orderBy(F.desc("size")).take(_MOST_HOT_KEYS)
+        if hot and rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None) is None:
+            partition_rows = rows.agg(size).first()[0] / shuffle_partitions(rows.sparkSession)
+            hot = [row for row in hot if row["size"] > partition_rows]
         if not hot:
             return cls(keys)
         pieces = [math.ceil(row["size"] / slice_rows(rows.sparkSession)) for row in hot]

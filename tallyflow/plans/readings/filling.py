@@ -3,25 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.times import minutes_between
+from tallyflow.functions.times import minutes_between, steps_between
 from tallyflow.operators.grid import last_slot_before, merge_cells, repeat_per_slot
 from tallyflow.operators.sequences import Sequences
-from tallyflow.operators.skew import HotKeys
+from tallyflow.operators.skew import HotKeys, hot_key_rows
 from tallyflow.plans.assets.points import METER, PointMap
 from tallyflow.plans.readings.buckets import SERIES_KEY, STEP, metric_cells
+from tallyflow.workspace import checkpoint
 
 
-def _measured_in_order(history: DataFrame, points: PointMap) -> Sequences:
-    """A meter has at most one row per slot, so only a history of several years can make it a hot key."""
-    first, last = history.agg(F.min("capture_date"), F.max("capture_date")).first()
-    slots = (last - first) // STEP + 2 if first else 0
+def _measured_in_order(history: DataFrame, points: PointMap) -> tuple[Sequences, bool]:
+    """The meters' buckets, and whether the history is so long that one gap may be too much for a task.
+
+    A point has at most one bucket per reading and per slot, so one summary row for each tells the hot meters.
+    """
+    times = F.min("capture_date").alias("first"), F.max("capture_date").alias("last")
+    spans = checkpoint(history.groupBy("point_id").agg(F.count("*").alias("readings"), *times))
+    slots = spans.agg(steps_between(F.min("first"), F.max("last"), STEP) + 2).first()[0] or 0
+    is_long = slots > hot_key_rows(history.sparkSession)
+    most_buckets = F.least("readings", steps_between("first", "last", STEP) + 2)
+    hot = HotKeys.find(points.uses.join(spans, "point_id"), [METER], most_buckets, at_most=slots)
     cells = metric_cells(history, points)
-    hot = HotKeys.find(cells, [METER], at_most=slots)
-    return Sequences.of(cells, [METER], ["timestamp"], hot, condense=lambda part: merge_cells(part, SERIES_KEY))
+    return Sequences.of(cells, [METER], ["timestamp"], hot, lambda part: merge_cells(part, SERIES_KEY)), is_long
 
 
-def _until_next_row(rows: DataFrame) -> DataFrame:
-    return repeat_per_slot(rows, "timestamp", last_slot_before("next_time", "timestamp", STEP), STEP, "slot")
+def _until_next_row(rows: DataFrame, spread: bool) -> DataFrame:
+    return repeat_per_slot(rows, "timestamp", last_slot_before("next_time", "timestamp", STEP), STEP, "slot", spread)
 
 
 def carried_series(history: DataFrame, points: PointMap) -> DataFrame:
@@ -31,14 +38,14 @@ def carried_series(history: DataFrame, points: PointMap) -> DataFrame:
     stalest. Values are carried along the measured rows only; empty slots are added last, and never shuffled.
     """
     measured_at = {f"{name}_at": F.when(F.isnotnull(name), F.col("timestamp")) for name in points.metrics}
+    measured, is_long = _measured_in_order(history, points)
     carried = (
-        _measured_in_order(history, points)
-        .with_columns(fresh=sum(F.isnotnull(name).cast("int") for name in points.metrics), **measured_at)
+        measured.with_columns(fresh=sum(F.isnotnull(name).cast("int") for name in points.metrics), **measured_at)
         .carry_forward([*points.metrics, *measured_at])
         .with_next(next_time="timestamp")
         .rows()
     )
-    return _until_next_row(carried.withColumn("oldest", F.least("timestamp", *measured_at))).select(
+    return _until_next_row(carried.withColumn("oldest", F.least("timestamp", *measured_at)), is_long).select(
         METER,
         F.col("slot").alias("timestamp"),
         *points.metrics,
@@ -49,8 +56,8 @@ def carried_series(history: DataFrame, points: PointMap) -> DataFrame:
 
 def interpolated_series(meters: DataFrame, history: DataFrame, metric: str) -> DataFrame:
     """Every slot from the first to the last bucket of one metric, on straight lines between the buckets."""
-    measured = _measured_in_order(history, PointMap.of_metrics(meters, metric))
-    slots = _until_next_row(measured.with_next(next_time="timestamp", next_value=metric).rows())
+    measured, is_long = _measured_in_order(history, PointMap.of_metrics(meters, metric))
+    slots = _until_next_row(measured.with_next(next_time="timestamp", next_value=metric).rows(), is_long)
     is_gap, value = F.col("slot") != F.col("timestamp"), F.col(metric)
     progress = minutes_between("timestamp", "slot") / minutes_between("timestamp", "next_time")
     filled = F.when(is_gap, value + (F.col("next_value") - value) * progress).otherwise(value)

@@ -1,18 +1,24 @@
 """The shape of the plans that matter most on large data."""
 
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyflow import workspace
+from tallyflow.operators import skew
+from tallyflow.operators.grid import repeat_per_slot
+from tallyflow.operators.sequences import Sequences
 from tallyflow.plans.assets.points import join_wells
 from tallyflow.plans.series.rows import CheckedAssets, window_rows
 from tallyflow.plans.series.settings import LoadSettings
 from tallyflow.plans.series.target import open_series
 from tallyflow.registry import all_queries
 from tallyflow.sources.datasets import read_table, read_tables
+from tallyflow.sources.keyed_table import KeyedTable
+from tests.support.rows import at, frame, rows_of
 
 
 @pytest.fixture
@@ -95,6 +101,49 @@ def test_a_time_range_prunes_partitions(spark, small_data_dir, explain, tmp_path
     assert re.search(r"PartitionFilters: .*series_month#\d+ >= 2006-01-01", explain(recent))
 
 
+@pytest.fixture
+def logged_table(spark, tmp_path):
+    schema = "meter BIGINT, time TIMESTAMP_NTZ, edition INT"
+    table = KeyedTable(spark, str(tmp_path), schema, ["time", "meter"], precedence=["edition"])
+    table.replace(frame(spark, [(1, at("01:00"), 1), (2, at("01:00"), 1)], schema))
+    table.upsert(frame(spark, [(1, at("01:00"), 2)], schema), "change")
+    return table
+
+
+def test_a_small_log_leaves_the_snapshot_unshuffled(logged_table, explain):
+    operators = steps(explain(logged_table.read()))
+    assert "Exchange" not in operators[: operators.index("BroadcastHashJoin")]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_with_a_large_log_the_snapshot_is_scanned_and_shuffled_once(logged_table, explain):
+    operators = steps(explain(logged_table.read()))
+    assert (operators.count("Scan"), operators.count("Exchange")) == (2, 1)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_late_meter_is_singled_out_in_the_scans(spark, logged_table, explain):
+    plan = explain(logged_table.read_since(frame(spark, [(2, at("00:00"))], "meter BIGINT, time TIMESTAMP_NTZ")))
+    assert len(re.findall(r"PushedFilters: .*EqualTo\(meter,2\)", plan)) == steps(plan).count("Scan") == 2
+
+
+@pytest.mark.parametrize("dominant_rows", [0, 2000])
+def test_only_a_key_that_dominates_is_split(spark, explain, monkeypatch, dominant_rows):
+    monkeypatch.setattr(skew, "_DEFAULT_HOT_KEY_ROWS", 10)
+    rows = spark.range(-dominant_rows, 4000).selectExpr("greatest(id DIV 100, 0) AS key", "id")
+    assert len(skew.HotKeys.find(rows, ["key"]).hashes) == bool(dominant_rows)
+    numbered = Sequences.of(rows, ["key"], ["id"]).with_running_sum("number", F.lit(1)).rows()
+    assert (steps(explain(numbered)).count("Exchange") == 1) == (not dominant_rows)
+    assert [number for *_, number in rows_of(numbered)] == [*range(1, dominant_rows + 101), *[*range(1, 101)] * 39]
+
+
+def test_a_long_gap_is_filled_by_several_tasks(spark):
+    gap = frame(spark, [(at("00:00"), at("00:00", day=2))], "first TIMESTAMP_NTZ, last TIMESTAMP_NTZ")
+    slots = repeat_per_slot(gap, "first", "last", timedelta(seconds=1), "slot", spread=True)
+    assert slots.count() == slots.distinct().count() == 86_401
+    assert max(rows for _, rows in slots.groupBy(F.spark_partition_id()).count().collect()) <= 30_000
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     (file,) = workspace.materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert workspace.shared_folder(spark).removeprefix("file:") in file
