@@ -1,19 +1,38 @@
 """Streams of Parquet files: a landing folder, or the replay of a table."""
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyflow.sources.folders import Version, VersionedFolder, date_by_name
 
+# By default Spark skips, without a word, a file that is dated a week before the newest that it has seen.
+_ANY_AGE = {"maxFileAge": "3650000d"}
+_BATCH_LIMIT = {"maxBytesPerTrigger": str(8 * 1024**3)}
 
-def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+
+def file_stream(spark: SparkSession, options: Mapping[str, str] | None = None) -> DataStreamReader:
+    """A reader that takes files of any age, and a backlog in batches of 8 GB unless `options` set another limit."""
+    options = options or {}
+    has_limit = any(name.lower().endswith("pertrigger") for name in options)
+    return spark.readStream.options(**{**_ANY_AGE, **({} if has_limit else _BATCH_LIMIT), **options})
+
+
+def read_feed(spark: SparkSession, folder: str, schema: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Stream the files in a folder, oldest first, and those that arrive later."""
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    return file_stream(spark, options).schema(schema).parquet(folder)
 
 
-def replay(spark: SparkSession, path: str, schema: str, scratch: str, batches: int = 3) -> DataFrame:
+def replay(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    scratch: str,
+    batches: int = 3,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Stream all rows of a Parquet table in about so many micro-batches, for a backfill or a rehearsal.
 
     A file is never split between batches. A table with too few files is therefore first copied, in its
@@ -24,7 +43,8 @@ def replay(spark: SparkSession, path: str, schema: str, scratch: str, batches: i
         copies = VersionedFolder(spark, scratch)
         path = (copies.find("split") or _split(table, copies, pieces=4 * batches)).path
         table = spark.read.schema(schema).parquet(path)
-    return read_feed(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
+    limit = {"maxFilesPerTrigger": str(math.ceil(len(table.inputFiles()) / batches))}
+    return read_feed(spark, path, schema, {**limit, **(options or {})})
 
 
 def _split(table: DataFrame, copies: VersionedFolder, pieces: int) -> Version:

@@ -1,13 +1,19 @@
 """Message topics: Kafka, or a folder of text files where there is no broker."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.times import in_utc
+from tallyflow.sources.feeds import file_stream
+
+# A backlog is read in batches of at most so many messages.
+_MESSAGES_PER_BATCH = 50_000_000
 
 
 class Topic(Protocol):
@@ -38,6 +44,7 @@ class KafkaTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         options = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name, "startingOffsets": "earliest"}
+        options["maxOffsetsPerTrigger"] = str(_MESSAGES_PER_BATCH)
         records = spark.readStream.load(format=self.connector, **{**options, **self.options})
         return _as_messages(records, F.col("offset"), F.col("partition"), F.col("timestamp"))
 
@@ -46,24 +53,39 @@ class KafkaTopic:
 class TextFolder:
     """A folder of text files with one record per line.
 
-    A record arrives when its file is written, and the lines of a file keep their order. To number them,
-    each file is read in one piece, so files should be no larger than `publish` makes them.
+    A record arrives when its file is written, and the lines of a file keep their order. Files may be of any
+    size and age. `options` go to Spark's file source, such as `maxBytesPerTrigger`.
     """
 
     path: str
     records_per_file: int = 200_000
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, records: DataFrame) -> None:
         records.select("value").write.mode("append").option("maxRecordsPerFile", self.records_per_file).text(self.path)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        files = spark.readStream.text(self.path, wholetext=True).where("value <> ''")
-        lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-        records = files.select(F.col("_metadata").alias("file"), F.posexplode(lines).alias("line", "value"))
+        records = file_stream(spark, self.options).text(self.path).select("value", F.col("_metadata").alias("file"))
+        # A block of a file has no more lines than bytes, so this rises through the whole file.
+        position = F.col("file.file_block_start") + _line_in_block(F.xxhash64("file.file_path", "file.file_block_start"))
         # Two hashes of the file name, together, tell its messages from those of any other file.
-        first_offset = F.shiftleft(F.shiftrightunsigned(F.xxhash64("file.file_name"), 33), 32)
-        offset, partition = first_offset + F.col("line"), F.hash("file.file_name")
-        return _as_messages(records, offset, partition, F.col("file.file_modification_time"))
+        offset = F.shiftleft(F.shiftrightunsigned(F.xxhash64("file.file_name"), 34), 32) + position
+        return _as_messages(records, offset, F.hash("file.file_name"), F.col("file.file_modification_time"))
+
+
+def _line_in_block(block: Column) -> Column:
+    """Number the lines of each block as a task reads them. Spark has no such counter for streams."""
+
+    def count_lines(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        open_block, lines_before = None, 0
+        for batch in batches:
+            blocks, rows = batch.to_numpy(), np.arange(len(batch))
+            opens = np.append(blocks[0] != open_block, blocks[1:] != blocks[:-1])
+            lines = rows - np.maximum.accumulate(np.where(opens, rows, -lines_before))
+            open_block, lines_before = blocks[-1], lines[-1] + 1
+            yield pa.array(lines)
+
+    return F.arrow_udf(count_lines, "long").asNondeterministic()(block)
 
 
 def _as_messages(records: DataFrame, offset: Column, partition: Column, arrival: Column) -> DataFrame:

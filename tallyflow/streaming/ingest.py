@@ -31,7 +31,7 @@ def publish_report(store: KeyedTable, index: Index) -> None:
 
 @dataclass(frozen=True)
 class ReportRefresh:
-    """Publish the report to `index` after the first batch of a run, and then after `every` so many."""
+    """Publish the report to `index` after the first batch of a run, then after `every` so many, and at its end."""
 
     index: Index
     every: int = 1
@@ -47,17 +47,25 @@ def ingest_clicks(
     """Upsert the clicks in a stream of messages into the store, and quarantine the other messages.
 
     The stream keeps no state and never reads the store, so a batch costs the same however large that is.
+    A run with a `refresh` and no interval is awaited here, so that it always leaves the report current.
     """
-    batches_done = count()
+    batches_done, is_published = count(), False
 
     def write(batch: DataFrame, label: str) -> None:
+        nonlocal is_published
         batch.persist()
         try:
             quarantine.upsert(quarantined(batch), label)
             store.upsert(nest(latest_clicks(batch)), label)
         finally:
             batch.unpersist()
-        if refresh and next(batches_done) % refresh.every == 0:
+        is_published = bool(refresh) and next(batches_done) % refresh.every == 0
+        if is_published:
             publish_report(store, refresh.index)
 
-    return start_stream(messages, write, options)
+    stream = start_stream(messages, write, options)
+    if refresh and options.interval is None:
+        stream.awaitTermination()
+        if not is_published:
+            publish_report(store, refresh.index)
+    return stream

@@ -38,7 +38,7 @@ class FolderBroker(DataSource):
         return Producer(Path(self.options["kafka.bootstrap.servers"], self.options["topic"]))
 
     def simpleStreamReader(self, schema):
-        assert self.options["startingOffsets"] == "earliest"
+        assert self.options["startingOffsets"] == "earliest" and int(self.options["maxOffsetsPerTrigger"]) > 0
         return Consumer(Path(self.options["kafka.bootstrap.servers"], self.options["subscribe"]))
 
 

@@ -1,5 +1,7 @@
 """Streaming jobs, fed batch by batch. Every batch is a restart from the checkpoint, and some follow a crash."""
 
+import os
+import time
 from dataclasses import replace
 from datetime import timedelta
 from itertools import chain, count
@@ -12,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from tallyflow.plans.assets.points import PointMap
 from tallyflow.plans.clicks.reports import REPORT_SCHEMA
 from tallyflow.plans.clicks.store import flatten, open_click_store
+from tallyflow.session import session_settings
 from tallyflow.sources.datasets import SCHEMAS, read_table, table_path
 from tallyflow.sources.feeds import read_feed, replay
 from tallyflow.sources.indexes import JsonFolder
@@ -88,17 +91,49 @@ def test_a_replay_that_fails_in_its_second_batch_resumes_from_its_folder(spark,
     assert_same_rows(resumed, run_sql(sql.CLICK_STREAM_INGEST, odd_dir))
 
 
-def test_the_last_line_of_a_text_topic_wins(spark, tmp_path):
+@pytest.mark.parametrize("kind", ["parquet", "text"])
+def test_old_files_are_read_and_a_backlog_comes_in_several_batches(spark, tmp_path, kind):
+    landing, limit, batches = tmp_path / "landing", {"maxBytesPerTrigger": "1"}, []
+    landing.mkdir()
+    for ages in ([0], [30, 4000, 400]):
+        for days in ages:
+            file, dated = landing / f"{days}.{kind}", time.time() - 86_400 * days
+            if kind == "text":
+                file.write_text(f"{days}\n")
+            else:
+                pq.write_table(arrow_table([(str(days),)], "value STRING"), file)
+            os.utime(file, (dated, dated))
+        if kind == "text":
+            rows = TextFolder(str(landing), options=limit).subscribe(spark)
+        else:
+            rows = read_feed(spark, str(landing), "value STRING", limit)
+        options = StreamOptions(f"{tmp_path}/progress")
+        start_stream(rows, lambda batch, _: batches.append(rows_of(batch, "value")), options).awaitTermination()
+    assert batches == [[("0",)], [("4000",)], [("400",)], [("30",)]]
+
+
+@pytest.mark.parametrize("block_bytes", [200, 2**20])
+def test_the_last_line_of_a_text_topic_wins(spark, tmp_path, block_bytes):
     (tmp_path / "topic").mkdir()
     versions = "".join(f"k1,u1,noon,/{number},North,,,,phone\r\n" for number in range(20))
     (tmp_path / "topic" / "clicks.txt").write_bytes(f"{versions}\nk2,cut short\n".encode())
     store, rejected = open_click_store(spark, f"{tmp_path}/store"), ingest.open_quarantine(spark, f"{tmp_path}/bad")
     messages = TextFolder(f"{tmp_path}/topic").subscribe(spark)
-    ingest.ingest_clicks(messages, store, rejected, StreamOptions(f"{tmp_path}/progress")).awaitTermination()
+    pieces = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 3}
+    with session_settings(spark, pieces):
+        ingest.ingest_clicks(messages, store, rejected, StreamOptions(f"{tmp_path}/progress")).awaitTermination()
     assert rows_of(flatten(store.read()), "click_id", "url", "device") == [("k1", "/19", "phone")]
     assert rows_of(rejected.read(), "value") == [("",), ("k2,cut short",)]
 
 
+def test_a_finished_run_leaves_the_report_current(spark, odd_dir, tmp_path):
+    store, rejected = open_click_store(spark, f"{tmp_path}/store"), ingest.open_quarantine(spark, f"{tmp_path}/bad")
+    messages = replay(spark, table_path(odd_dir, "click_lines"), SCHEMAS["click_lines"], f"{tmp_path}/feed")
+    refresh = ingest.ReportRefresh(JsonFolder(f"{tmp_path}/index"), every=100)
+    ingest.ingest_clicks(messages, store, rejected, StreamOptions(f"{tmp_path}/progress"), refresh).awaitTermination()
+    assert_same_rows(refresh.index.read(spark, REPORT_SCHEMA), run_sql(sql.CLICK_TOPIC_TO_INDEX, odd_dir))
+
+
 def test_ingestion_keeps_store_quarantine_and_report_current(spark, tmp_path):
     store, rejected = open_click_store(spark, f"{tmp_path}/store"), ingest.open_quarantine(spark, f"{tmp_path}/bad")
     index = JsonFolder(f"{tmp_path}/index")
