@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tallyflow.operators.joins import fits_broadcast, row_bytes
 from tallyflow.operators.skew import HotKeys
@@ -54,14 +55,17 @@ def join_wells(meters: DataFrame, wells: DataFrame) -> DataFrame:
     )
 
 
-def point_columns(assets: DataFrame) -> list[str]:
-    """The metrics of an asset table: every column but the key and the descriptions."""
-    return [name for name in assets.columns if name not in (METER, *DESCRIPTIONS)]
+def point_columns(assets: DataFrame, descriptions: Sequence[str] = DESCRIPTIONS) -> list[str]:
+    """The metrics of an asset table: every column but the key and the descriptions. They must be numeric."""
+    fields = [field for field in assets.schema if field.name not in (METER, *descriptions)]
+    if others := [field.name for field in fields if not isinstance(field.dataType, NumericType)]:
+        raise ValueError(f"The asset columns {others} hold no point ids; name them as descriptions, or drop them")
+    return [field.name for field in fields]
 
 
 def unpivot_points(assets: DataFrame, descriptions: Sequence[str] = ()) -> DataFrame:
     """One row per asset and metric, with the metric's name as `operation`. Null points stay."""
-    rows = assets.unpivot([METER, *descriptions], point_columns(assets), "operation", "point_id")
+    rows = assets.unpivot([METER, *descriptions], point_columns(assets, descriptions), "operation", "point_id")
     return rows.select(METER, "operation", F.col("point_id").try_cast("long"), *descriptions)
 
 
@@ -77,11 +81,13 @@ class PointMap:
     is_small: bool
 
     @classmethod
-    def of_assets(cls, assets: DataFrame, count: int | None = None) -> "PointMap":
+    def of_assets(
+        cls, assets: DataFrame, count: int | None = None, descriptions: Sequence[str] = DESCRIPTIONS
+    ) -> "PointMap":
         """The map of all point columns in `assets`. Pass their `count` if it is known."""
-        metrics = point_columns(assets)
+        metrics = point_columns(assets, descriptions)
         size = (assets.count() if count is None else count) * len(metrics) * _USE_BYTES
-        uses = unpivot_points(assets).where(F.isnotnull("point_id"))
+        uses = unpivot_points(assets.select(METER, *metrics)).where(F.isnotnull("point_id"))
         return cls(uses, metrics, fits_broadcast(assets.sparkSession, size))
 
     @classmethod

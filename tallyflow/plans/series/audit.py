@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.times import time_literal
-from tallyflow.sources.tables import Table
+from tallyflow.plans.assets.points import METER
+from tallyflow.plans.readings.buckets import SERIES_KEY
+from tallyflow.sources.folders import VersionedFolder
+from tallyflow.sources.tables import ExistingTable, Table
 
 
 def read_cursor(audit: Table) -> datetime | None:
@@ -30,6 +33,28 @@ def record_span(audit: Table, start: datetime | None, end: datetime | None) -> N
         audit.create(row)
 
 
+def last_slots_of(series: DataFrame) -> DataFrame:
+    """The key of each meter's latest row."""
+    return series.groupBy(METER).agg(F.max("timestamp").alias("timestamp"))
+
+
+def advance_last_slots(audit: Table, target: Table | ExistingTable, cursor: datetime) -> DataFrame:
+    """Each meter's last stored slot up to the cursor, from a table beside the audit that this brings up to date.
+
+    Only the keys since the previous call are read, so a new meter causes no search of the past. All keys are
+    read the first time, and once more after stored rows were rewritten.
+    """
+    folder, revision = VersionedFolder(audit.spark, f"{audit.folder.path}/_last_slots"), target.revision()
+    keys = target.read_between(datetime.min, cursor).select(*SERIES_KEY)
+    reader = audit.spark.read.schema(keys.schema)
+    for saved in folder.current():
+        saved_revision, _, saved_cursor = saved.label.rpartition("-")
+        if saved_revision == revision and (since := datetime.fromisoformat(saved_cursor)) <= cursor:
+            keys = target.read_between(since, cursor).select(*SERIES_KEY).union(reader.parquet(saved.path))
+    written = folder.write(last_slots_of(keys).write.format("parquet"), f"{revision}-{cursor:%Y%m%dT%H%M%S}", since=0)
+    return reader.parquet(written.path)
+
+
 def resync_audit(series: DataFrame, audit: Table) -> DataFrame:
     """Set the audit row to the real span of the series, and report in one row how far off it was."""
     had_row = audit.exists() and not audit.read().isEmpty()

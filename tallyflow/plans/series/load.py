@@ -15,11 +15,11 @@ from tallyflow.operators.calculations import check_calculations
 from tallyflow.operators.joins import broadcast_if_fits, row_bytes
 from tallyflow.plans.assets.points import METER
 from tallyflow.plans.readings.buckets import SERIES_KEY
-from tallyflow.plans.series.audit import read_cursor, record_span
+from tallyflow.plans.series.audit import advance_last_slots, read_cursor, record_span
 from tallyflow.plans.series.rows import CheckedAssets, stored_context, window_rows
 from tallyflow.plans.series.settings import STANDARD_SETTINGS, LoadSettings, LoadWindow
 from tallyflow.plans.series.target import as_stored, calculated_fields
-from tallyflow.sources.tables import Table
+from tallyflow.sources.tables import ExistingTable, Table
 from tallyflow.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ def load_series(
     mode: LoadMode | str,
     assets: DataFrame,
     history: DataFrame,
-    target: Table,
+    target: Table | ExistingTable,
     audit: Table,
     settings: LoadSettings = STANDARD_SETTINGS,
     keep_rows: bool = False,
@@ -57,12 +57,12 @@ class SeriesLoader:
         self,
         assets: DataFrame,
         history: DataFrame,
-        target: Table,
+        target: Table | ExistingTable,
         audit: Table,
         settings: LoadSettings = STANDARD_SETTINGS,
         keep_rows: bool = False,
     ):
-        self.assets = CheckedAssets.of(assets)
+        self.assets = CheckedAssets.of(assets, settings.descriptions)
         self.history = history
         self.target = target
         self.audit = audit
@@ -72,6 +72,8 @@ class SeriesLoader:
 
     def refresh(self) -> DataFrame:
         """Replace all of the target with the first window."""
+        if isinstance(self.target, ExistingTable):
+            raise ValueError(f"A refresh would remove the files of {self.target.name}; empty it yourself, and append")
         self._prepare_target()
         rows = self._rows(self.settings.window_after(None))
         if self.audit.exists():
@@ -105,8 +107,10 @@ class SeriesLoader:
         self._prepare_target()
         if not window.slots:
             return self._rows(window)
-        continues = cursor is not None and not self.settings.cold_start
-        context = stored_context(self.assets, self.target, self.settings, cursor) if continues else None
+        context = None
+        if cursor is not None and not self.settings.cold_start:
+            last_slots = advance_last_slots(self.audit, self.target, cursor)
+            context = stored_context(self.assets, self.target.read_between, last_slots, self.settings, cursor)
         rows = self._rows(window, context)
         self._append_missing(as_stored(rows, self.settings.calculations), window)
         return rows
@@ -120,8 +124,7 @@ class SeriesLoader:
 
     def _rows(self, window: LoadWindow, context: DataFrame | None = None) -> DataFrame:
         logger.info("Loading %d slots from %s for %d meters", window.slots, window.first_slot, self.assets.count)
-        rows = window_rows(self.assets, self.history, self.settings, window, context)
-        return checkpoint(rows) if self.keep_rows else rows
+        return window_rows(self.assets, self.history, self.settings, window, context, self.keep_rows)
 
     def _append_missing(self, rows: DataFrame, window: LoadWindow) -> None:
         """Skip the keys that a stopped load left behind. Usually that is none of them, or all."""

@@ -10,8 +10,8 @@ from tallyflow.operators.calculations import apply_calculations, targets
 from tallyflow.operators.grid import repeat_per_slot
 from tallyflow.operators.keys import require_key
 from tallyflow.operators.sequences import Sequences
-from tallyflow.operators.skew import HotKeys
-from tallyflow.plans.assets.points import DESCRIPTIONS, METER
+from tallyflow.operators.skew import HotKeys, hot_key_rows
+from tallyflow.plans.assets.points import METER
 from tallyflow.plans.readings.buckets import SERIES_KEY, measured_series
 from tallyflow.plans.series.checks import missing_stretches
 from tallyflow.plans.series.rows import CheckedAssets
@@ -42,18 +42,18 @@ def merge_late_readings(
     A stored row takes the late metrics and keeps its others. A missing row is inserted with the meter's
     present descriptions. Nothing is carried forward or calculated; `backfill_calculations` does the latter.
     """
-    metrics, step = assets.points.metrics, settings.step
+    metrics, descriptions, step = assets.points.metrics, assets.description_names, settings.step
     is_late = F.col("capture_date") < time_literal(cursor and floor_to_step(cursor, step) + step)
     late = measured_series(history.where(is_late), assets.points, step, settings.ceiling)
     late = late.join(assets.descriptions(), METER)
-    late = materialize(late.select(*SERIES_KEY, F.struct(*metrics, *DESCRIPTIONS).alias("late")))
+    late = materialize(late.select(*SERIES_KEY, F.struct(*metrics, *descriptions).alias("late")))
     stored = target.read_between(*late.agg(F.min("timestamp"), F.max("timestamp")).first())
 
     is_new, incoming = F.isnull("action"), F.col("late")
     merged = (
         late.join(stored.withColumn("action", F.lit("updated")), list(SERIES_KEY), "left")
         .withColumns({name: F.coalesce(incoming[name], name) for name in metrics})
-        .withColumns({name: F.when(is_new, incoming[name]).otherwise(F.col(name)) for name in DESCRIPTIONS})
+        .withColumns({name: F.when(is_new, incoming[name]).otherwise(F.col(name)) for name in descriptions})
         .fillna({"action": "inserted"})
     )
     changes = materialize(merged.drop("late"))
@@ -67,26 +67,34 @@ def repair_gaps(
     history: DataFrame,
     cursor: datetime | None,
     settings: LoadSettings = STANDARD_SETTINGS,
-) -> None:
-    """Append the slots that meters lack up to the cursor. Stored rows stay as they are.
+) -> DataFrame:
+    """Append the slots that meters lack up to the cursor, and return each missing key's `origin`.
 
-    The new rows hold the buckets that the history has for them, and otherwise carry on from the row before.
+    A slot is `measured` if the history has a bucket for it, and `carried` if all its values come from earlier
+    rows. One with neither is `empty`: it is not stored, and so still shows as a gap. Stored rows stay as they
+    are, and calculated columns are left to `backfill_calculations`.
     """
     metrics, step, gap_key = assets.points.metrics, settings.step, [METER, "first_missing"]
     gaps = materialize(missing_stretches(assets.rows, target.read(), cursor, step))
     first, last, longest = gaps.agg(F.min("first_missing"), F.max("last_missing"), F.max("missing_slots")).first()
     if not longest:
-        return
+        return gaps.selectExpr(METER, "first_missing AS timestamp", "'empty' AS origin")
     in_reach = F.col("capture_date").between(time_literal(first), time_literal(last + step))
-    slots = repeat_per_slot(gaps, "first_missing", "last_missing", step, "timestamp").select(*gap_key, "timestamp")
+    is_long = longest > hot_key_rows(history.sparkSession)
+    slots = repeat_per_slot(gaps, "first_missing", "last_missing", step, "timestamp", spread=is_long)
     measured = measured_series(history.where(in_reach), assets.points, step, settings.ceiling)
-    slots = slots.join(measured, list(SERIES_KEY), "left")
+    measured = measured.withColumn("origin", F.lit("measured"))
+    slots = slots.select(*gap_key, "timestamp").join(measured, list(SERIES_KEY), "left")
 
     stored = without_nan(target.read_between(first - step, last), metrics).select(*SERIES_KEY, *metrics)
     seeds = stored.withColumn("first_missing", F.col("timestamp") + F.lit(step)).join(gaps, gap_key, "left_semi")
     hot = HotKeys.find(gaps, gap_key, "missing_slots", at_most=longest)
-    filled = Sequences.of(slots.unionByName(seeds), gap_key, ["timestamp"], hot).carry_forward(metrics).rows()
-    target.append(filled.where("timestamp >= first_missing").join(assets.descriptions(), METER))
+    seeded = Sequences.of(slots.unionByName(seeds, allowMissingColumns=True), gap_key, ["timestamp"], hot)
+    filled = seeded.carry_forward(metrics).rows().where("timestamp >= first_missing")
+    origin = F.when(F.coalesce(*metrics).isNull(), "empty").otherwise(F.coalesce("origin", F.lit("carried")))
+    filled = materialize(filled.withColumn("origin", origin))
+    target.append(filled.where("origin <> 'empty'").select(*SERIES_KEY, *metrics).join(assets.descriptions(), METER))
+    return filled.select(*SERIES_KEY, "origin")
 
 
 def sync_descriptions(target: Table, assets: CheckedAssets) -> DataFrame:
@@ -94,9 +102,10 @@ def sync_descriptions(target: Table, assets: CheckedAssets) -> DataFrame:
 
     Rows of meters that no longer exist stay as they are.
     """
-    present = assets.descriptions().select(METER, F.struct(*DESCRIPTIONS).alias("present"))
-    outdated = target.read().join(present, METER).where(F.struct(*DESCRIPTIONS) != F.col("present"))
-    changes = materialize(outdated.drop(*DESCRIPTIONS).select("*", "present.*").drop("present"))
+    descriptions = assets.description_names
+    present = assets.descriptions().select(METER, F.struct(*descriptions).alias("present"))
+    outdated = target.read().join(present, METER).where(F.struct(*descriptions) != F.col("present"))
+    changes = materialize(outdated.drop(*descriptions).select("*", "present.*").drop("present"))
     target.upsert(changes, SERIES_KEY)
     return changes.select(*SERIES_KEY)
 

@@ -4,12 +4,15 @@ Those that write work on their own target and audit in `folder`, by default a ne
 folder of an earlier run, they carry on from the tables there.
 """
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyflow.functions.times import time_literal
 from tallyflow.operators.calculations import Calculation, CounterRate, Difference, ElapsedMinutes, Rolling, targets
@@ -17,13 +20,13 @@ from tallyflow.plans.assets.points import DESCRIPTIONS, METRICS, PointMap
 from tallyflow.plans.assets.queries import meter_assets
 from tallyflow.plans.readings.buckets import SERIES_KEY
 from tallyflow.plans.series import analytics, checks, maintenance
-from tallyflow.plans.series.audit import cursor_of, read_cursor, resync_audit
+from tallyflow.plans.series.audit import cursor_of, last_slots_of, read_cursor, resync_audit
 from tallyflow.plans.series.load import LoadMode, SeriesLoader, load_series
 from tallyflow.plans.series.rows import CheckedAssets, stored_context
 from tallyflow.plans.series.settings import STANDARD_CALCULATIONS, LoadSettings
 from tallyflow.plans.series.target import BY_DATE, BY_MONTH, without_nan
 from tallyflow.sources.datasets import read_table, read_tables
-from tallyflow.sources.tables import Table, TimePartitioning
+from tallyflow.sources.tables import ExistingTable, Table, TimePartitioning, rows_between
 from tallyflow.workspace import new_folder
 
 # The single loads here read capture times in (start, end], to be comparable with loaders that do the same.
@@ -38,6 +41,17 @@ CASING_CALCULATIONS = (
     Rolling("casing_std_peak", "casing_rate_std", "1 week", "max"),
 )
 
+WELL_LOAD = replace(
+    CATCH_UP,
+    descriptions=("name", "lat", "long"),
+    calculations=(Rolling("casing_4h_mean", "casing_pressure", "4 hours", "mean"),),
+)
+# A table for the wells' series as its owner might have made it: in an order of its own, and with a column more.
+_WELL_TABLE = (
+    "note STRING, timestamp TIMESTAMP_NTZ, tubing_pressure DOUBLE, casing_pressure DOUBLE, "
+    "long DOUBLE, lat DOUBLE, name STRING, container_id BIGINT"
+)
+
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "meter_series")
@@ -114,10 +128,33 @@ def meter_series_restart(spark: SparkSession, data_dir: str, folder: str | None
     return without_nan(restarted.target.read()).select(*SERIES_KEY, *METRICS, audit_end_date)
 
 
-def series_load_context(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Show the stored rows that the next append continues from, which explain its first values."""
-    cursor = read_cursor(_own_copy(spark, data_dir, folder, "load_audit")) or SINGLE_LOAD.origin
-    return stored_context(_checked_assets(spark, data_dir), _target_copy(spark, data_dir, folder), SINGLE_LOAD, cursor)
+def asset_catalog_load(
+    spark: SparkSession, data_dir: str, folder: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Append the series of all wells, 30 days at a time, to a catalog table that the loader did not make.
+
+    Unless such a `table` is named, an empty one is set up in `folder` first.
+    """
+    folder = folder or new_folder(spark, "well-series")
+    if table is None:
+        table = f"well_series_{hashlib.sha256(folder.encode()).hexdigest()[:24]}"
+        if not spark.catalog.tableExists(table):
+            empty = spark.createDataFrame([], StructType.fromDDL(_WELL_TABLE)).limit(0)
+            empty.write.saveAsTable(table, "parquet", path=f"{folder}/well_series")
+    wells, history = read_tables(spark, data_dir, "wells", "point_history")
+    audit = _own_table(spark, folder, "load_audit")
+    SeriesLoader(wells, history, ExistingTable(spark, table), audit, WELL_LOAD).catch_up()
+    return spark.table(table).select(*wells.columns, "timestamp", "note", *targets(WELL_LOAD.calculations))
+
+
+def series_load_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the stored rows that the next append continues from; without a cursor, there are none."""
+    series, cursor = _series(spark, data_dir), cursor_of(read_table(spark, data_dir, "load_audit"))
+    if cursor is None:
+        return series.select(*SERIES_KEY, *METRICS).limit(0)
+    read_between = partial(rows_between, series, "timestamp")
+    last_slots = last_slots_of(read_between(datetime.min, cursor))
+    return stored_context(_checked_assets(spark, data_dir), read_between, last_slots, SINGLE_LOAD, cursor)
 
 
 def load_audit_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -163,11 +200,15 @@ def series_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_gap_repair(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Load the missing stretches into the stored series, and return its keys and readings."""
+    """Load the missing stretches that readings or earlier rows can fill, and say where each row comes from.
+
+    `origin` is `stored`, `measured` or `carried`, or else `empty` for a slot that remains a gap.
+    """
     target = _target_copy(spark, data_dir, folder)
     history, audit = read_tables(spark, data_dir, "point_history", "load_audit")
-    maintenance.repair_gaps(target, _checked_assets(spark, data_dir), history, cursor_of(audit))
-    return without_nan(target.read()).select(*SERIES_KEY, *METRICS)
+    origins = maintenance.repair_gaps(target, _checked_assets(spark, data_dir), history, cursor_of(audit))
+    repaired = without_nan(target.read()).select(*SERIES_KEY, *METRICS)
+    return repaired.join(origins, list(SERIES_KEY), "full").fillna({"origin": "stored"})
 
 
 def load_reading_accounting(spark: SparkSession, data_dir: str, settings: LoadSettings = SINGLE_LOAD) -> DataFrame:

@@ -1,6 +1,7 @@
 """Computing the rows of a load. Nothing here writes to the target."""
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,11 +15,10 @@ from tallyflow.operators.grid import fill_window, merge_cells
 from tallyflow.operators.joins import broadcast_if_fits, measure, row_bytes
 from tallyflow.operators.keys import require_key
 from tallyflow.operators.sequences import Sequences
-from tallyflow.plans.assets.points import METER, PointMap
+from tallyflow.plans.assets.points import DESCRIPTIONS, METER, PointMap
 from tallyflow.plans.readings.buckets import SERIES_KEY, metric_cells
 from tallyflow.plans.series.settings import LoadSettings, LoadWindow
 from tallyflow.plans.series.target import without_nan
-from tallyflow.sources.tables import Table
 from tallyflow.workspace import checkpoint
 
 # The grid is far larger than the shuffled readings, so tasks are sized by the rows that they will produce.
@@ -35,12 +35,16 @@ class CheckedAssets:
     size: int
 
     @classmethod
-    def of(cls, assets: DataFrame) -> "CheckedAssets":
-        """Raises `KeyViolation` if a meter's key is null or repeated."""
+    def of(cls, assets: DataFrame, descriptions: Sequence[str] = DESCRIPTIONS) -> "CheckedAssets":
+        """Raises a `ValueError` if a key is null or repeated, or a column is neither a description nor numeric."""
         assets = checkpoint(assets)
         require_key(assets, [METER])
         count, size = measure(assets)
-        return cls(assets, PointMap.of_assets(assets, count), count, size)
+        return cls(assets, PointMap.of_assets(assets, count, descriptions), count, size)
+
+    @property
+    def description_names(self) -> list[str]:
+        return [name for name in self.rows.columns if name not in (METER, *self.points.metrics)]
 
     def descriptions(self) -> DataFrame:
         """Each meter's key and descriptions, ready for a join."""
@@ -58,11 +62,13 @@ def window_rows(
     settings: LoadSettings,
     window: LoadWindow,
     context: DataFrame | None = None,
+    keep: bool = False,
 ) -> DataFrame:
     """One row per meter and slot of the window, continuing from the `context` rows if there are any.
 
     This is one lazy plan. It shuffles the readings by bucket and the buckets by meter; the dense grid is
     made after that and never shuffled. The window bounds each meter's rows, so none can be a hot key.
+    With `keep`, the grid is saved in a checkpoint before the descriptions are added to it.
     """
     first_slot, last_slot = time_literal(window.first_slot), time_literal(window.last_slot)
     in_window = F.col("capture_date").between(time_literal(window.first_reading), time_literal(window.last_reading))
@@ -78,29 +84,30 @@ def window_rows(
     series = Sequences.of_bounded(grid, [METER], ["timestamp"])
     rows = calculate(series, settings.calculations, settings.step).rows().where(F.col("timestamp") >= first_slot)
     columns = [*assets.rows.columns, "timestamp", *targets(settings.calculations)]
-    return rows.join(assets.descriptions(), METER).select(*columns)
+    return (checkpoint(rows) if keep else rows).join(assets.descriptions(), METER).select(*columns)
 
 
-def stored_context(assets: CheckedAssets, target: Table, settings: LoadSettings, cursor: datetime) -> DataFrame:
+def stored_context(
+    assets: CheckedAssets,
+    read_between: Callable[[datetime, datetime], DataFrame],
+    last_slots: DataFrame,
+    settings: LoadSettings,
+    cursor: datetime,
+) -> DataFrame:
     """The stored readings that the rows after the cursor continue from.
 
     That is as many steps up to the cursor as the calculations reach back or, for a meter with no row in
-    that time, its latest row. Stored calculations are rounded, so they are made anew from the readings.
+    that time, the row that `last_slots` names. Stored calculations are rounded, so they are made anew.
     """
     reach = settings.step * max(rows_of_context(settings.calculations, settings.step), 1)
     columns = [*SERIES_KEY, *assets.points.metrics]
-    recent = target.read_between(cursor - reach + MICROSECOND, cursor).select(*columns)
-    context = checkpoint(recent.join(assets.descriptions(), METER, "left_semi"))
-
-    idle = checkpoint(assets.rows.select(METER).join(context.select(METER).distinct(), METER, "left_anti"))
-    idle_size = idle.count() * row_bytes(len(SERIES_KEY))
-    if idle_size:
-        # Only keys are searched through the whole past. Readings are then read no further back than needed.
-        older = target.read_between(datetime.min, cursor - reach)
-        older = older.join(broadcast_if_fits(idle, idle_size), METER, "left_semi")
-        last_keys = checkpoint(older.groupBy(METER).agg(F.max("timestamp").alias("timestamp")))
-        earliest = last_keys.agg(F.min("timestamp")).first()[0]
-        candidates = target.read_between(earliest, cursor - reach).select(*columns)
-        last_rows = candidates.join(broadcast_if_fits(last_keys, idle_size), list(SERIES_KEY), "left_semi")
-        context = context.unionByName(checkpoint(last_rows))
-    return without_nan(context, assets.points.metrics)
+    recent = read_between(cursor - reach + MICROSECOND, cursor).select(*columns)
+    context = recent.join(assets.descriptions(), METER, "left_semi")
+
+    idle = last_slots.where(F.col("timestamp") <= time_literal(cursor - reach))
+    idle = idle.join(assets.descriptions(), METER, "left_semi")
+    count, *span = idle.agg(F.count("*"), F.min("timestamp"), F.max("timestamp")).first()
+    if count:
+        keys = broadcast_if_fits(idle, count * row_bytes(len(SERIES_KEY)))
+        context = context.unionByName(read_between(*span).select(*columns).join(keys, list(SERIES_KEY), "left_semi"))
+    return checkpoint(without_nan(context, assets.points.metrics))

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from tallyflow.functions.times import MICROSECOND, floor_to_step
 from tallyflow.operators.calculations import Calculation, CounterRate, ElapsedMinutes, Rolling
+from tallyflow.plans.assets.points import DESCRIPTIONS
 from tallyflow.plans.readings.buckets import CEILING, STEP
 
 # The calculated columns of the standard series.
@@ -45,6 +46,7 @@ class LoadSettings:
         whole_slots: Read every slot in full. Otherwise a load reads capture times in `(start, end]`, so its
             last slot sees only what was read at its very start, and no later load makes up for that.
         cold_start: Let fills and calculations start afresh instead of continuing from stored rows.
+        descriptions: The asset columns that are copied into the series. Any other, but the key, names a point.
     """
 
     origin: datetime = datetime(2006, 1, 1)
@@ -55,6 +57,7 @@ class LoadSettings:
     until: datetime | None = None
     whole_slots: bool = True
     cold_start: bool = False
+    descriptions: Sequence[str] = DESCRIPTIONS
 
     def __post_init__(self) -> None:
         if not timedelta(0) < self.step <= self.horizon or self.horizon % self.step:

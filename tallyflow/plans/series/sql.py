@@ -145,14 +145,34 @@ SERIES_GAP_REPAIR = f"""{WITH_BUCKETS}, {_STORED}, slots AS (
     SELECT container_id, first_missing,
         unnest(generate_series(first_missing, last_missing, INTERVAL 15 MINUTE)) AS timestamp
     FROM ({SERIES_GAP_CHECK})
+), filled AS (
+    SELECT s.container_id, s.timestamp, wide.timestamp IS NOT NULL AS is_measured,
+        {per_metric("coalesce(last_value(wide.{m} IGNORE NULLS) OVER gap, seed.{m}) AS {m}")}
+    FROM slots s
+    LEFT JOIN wide ON wide.container_id = s.container_id AND wide.timestamp = s.timestamp
+    LEFT JOIN stored seed
+        ON seed.container_id = s.container_id AND seed.timestamp = first_missing - INTERVAL 15 MINUTE
+    WINDOW gap AS (PARTITION BY s.container_id, first_missing ORDER BY s.timestamp)
 )
-SELECT container_id, timestamp, {METRIC_LIST} FROM stored
+SELECT container_id, timestamp, {METRIC_LIST}, 'stored' AS origin FROM stored
 UNION ALL
-SELECT s.container_id, s.timestamp, {per_metric("coalesce(last_value(wide.{m} IGNORE NULLS) OVER gap, seed.{m})")}
-FROM slots s
-LEFT JOIN wide ON wide.container_id = s.container_id AND wide.timestamp = s.timestamp
-LEFT JOIN stored seed ON seed.container_id = s.container_id AND seed.timestamp = first_missing - INTERVAL 15 MINUTE
-WINDOW gap AS (PARTITION BY s.container_id, first_missing ORDER BY s.timestamp)"""
+SELECT container_id, timestamp, {METRIC_LIST},
+    CASE WHEN is_measured THEN 'measured' WHEN coalesce({METRIC_LIST}) IS NULL THEN 'empty' ELSE 'carried' END
+FROM filled"""
+
+ASSET_CATALOG_LOAD = f"""{WITH_BUCKETS}, filled AS (
+    SELECT container_id, name, lat, long, last_value(casing.value IGNORE NULLS) OVER w AS casing_pressure,
+        last_value(tubing.value IGNORE NULLS) OVER w AS tubing_pressure, grid.timestamp
+    FROM (
+        SELECT *, unnest(generate_series({_ORIGIN}, TIMESTAMP '2006-03-04 23:45:00', INTERVAL 15 MINUTE)) AS timestamp
+        FROM wells) grid
+    LEFT JOIN buckets casing ON casing.point_id = grid.casing_pressure AND casing.timestamp = grid.timestamp
+    LEFT JOIN buckets tubing ON tubing.point_id = grid.tubing_pressure AND tubing.timestamp = grid.timestamp
+    WINDOW w AS (PARTITION BY container_id ORDER BY grid.timestamp)
+)
+SELECT *, CAST(NULL AS VARCHAR) AS note,
+    CAST(CAST(avg(casing_pressure) OVER (w ROWS 15 PRECEDING) AS DECIMAL(38, 8)) AS DECIMAL(38, 2)) AS casing_4h_mean
+FROM filled {_BY_METER}"""
 
 LOAD_READING_ACCOUNTING = f"""{WITH_ASSETS}, numbered AS (
     SELECT point_id, capture_date, CASE WHEN NOT isnan(value) THEN value END AS value,

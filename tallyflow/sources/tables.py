@@ -4,6 +4,7 @@ Nothing is overwritten in place. New contents go to a new folder, and the catalo
 are complete, so a write that dies leaves the table as it was.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -57,15 +58,16 @@ class Table:
     def exists(self) -> bool:
         return self._entry.exists()
 
+    def revision(self) -> str:
+        """A label that changes whenever stored rows are rewritten, but not when rows are appended."""
+        return f"{self.folder.fingerprint}_{max((version.number for version in self.folder.current()), default=0)}"
+
     def read(self) -> DataFrame:
         rows = self.spark.table(self.name)
         return rows.drop(self.partitioning.name) if self.partitioning else rows
 
     def read_between(self, first: datetime | None, last: datetime | None) -> DataFrame:
-        """Rows from `first` through `last`, read from only the partitions concerned; none if an end is missing."""
-        by, bounds = self.partitioning, (time_literal(first), time_literal(last))
-        rows = self.spark.table(self.name).where(F.col(by.name).between(*map(by.of, bounds)))
-        return rows.where(F.col(by.time).between(*bounds)).drop(by.name)
+        return rows_between(self.spark.table(self.name), self.partitioning.time, first, last, self.partitioning)
 
     def time_span(self) -> tuple[datetime | None, datetime | None]:
         """The least and greatest time, for which only the first and the last partition are read."""
@@ -77,7 +79,7 @@ class Table:
         """Create the table with the schema and content of `rows`."""
         if self.exists():
             raise FileExistsError(f"{self.folder.path} already holds a table")
-        self._write(self._with_partition(rows), is_whole=True)
+        self._write(_with_partition(rows, self.partitioning), is_whole=True)
 
     def prepare(self, required: StructType, addable: Sequence[StructField] = ()) -> None:
         """Make sure that the table can take these columns, before anything is written.
@@ -88,17 +90,7 @@ class Table:
         if not self.exists():
             self.create(self.spark.createDataFrame([], StructType([*required, *addable])).limit(0))
             return
-        actual = _types(self.spark.table(self.name).schema)
-        faults = [
-            f"{name} is {actual.get(name, 'missing')}, expected {expected}"
-            for name, expected in _types(required).items()
-            if actual.get(name) != expected
-        ]
-        if faults:
-            raise SchemaMismatch(f"In {self.folder.path}, {'; '.join(faults)}")
-        missing = [field for field in addable if field.name.lower() not in actual]
-        if missing:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(missing).toDDL()})")
+        _admit_columns(self.spark, self.name, required, addable)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns are matched by name, and those that `rows` lacks are null."""
@@ -136,12 +128,69 @@ class Table:
     def _partition_columns(self) -> list[str]:
         return [self.partitioning.name] if self.partitioning else []
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        by = self.partitioning
-        return rows.withColumn(by.name, by.of(F.col(by.time))) if by else rows
-
     def _aligned(self, rows: DataFrame) -> DataFrame:
-        return self._with_partition(rows).to(self.spark.table(self.name).schema)
+        return _with_partition(rows, self.partitioning).to(self.spark.table(self.name).schema)
+
+
+@dataclass(frozen=True)
+class ExistingTable:
+    """A catalog table, in any format, that somebody else has made. It is widened and appended to, never replaced.
+
+    If it is partitioned by the day, week, month or year of `time`, `partitioning` fills and prunes that column.
+    """
+
+    spark: SparkSession
+    name: str
+    time: str = "timestamp"
+    partitioning: TimePartitioning | None = None
+
+    def revision(self) -> str:
+        """Only appends are expected, so this label stays the same."""
+        return re.sub(r"\W", "_", self.name)
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def read_between(self, first: datetime | None, last: datetime | None) -> DataFrame:
+        return rows_between(self.read(), self.time, first, last, self.partitioning)
+
+    def time_span(self) -> tuple[datetime | None, datetime | None]:
+        """The least and greatest time, for which that one column is read."""
+        return tuple(self.read().agg(F.min(self.time), F.max(self.time)).first())
+
+    def prepare(self, required: StructType, addable: Sequence[StructField] = ()) -> None:
+        """Insist on every `required` column, and add the `addable` ones that the table lacks."""
+        _admit_columns(self.spark, self.name, required, addable)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in place. Columns are matched by name, and those that `rows` lacks are null."""
+        _with_partition(rows, self.partitioning).to(self.read().schema).write.insertInto(self.name)
+
+
+def rows_between(
+    rows: DataFrame, time: str, first: datetime | None, last: datetime | None, by: TimePartitioning | None = None
+) -> DataFrame:
+    """Rows from `first` through `last`, read from only the partitions concerned; none if an end is missing."""
+    bounds = time_literal(first), time_literal(last)
+    rows = rows.where(F.col(time).between(*bounds))
+    return rows.where(F.col(by.name).between(*map(by.of, bounds))).drop(by.name) if by else rows
+
+
+def _admit_columns(spark: SparkSession, table: str, required: StructType, addable: Sequence[StructField]) -> None:
+    actual = _types(spark.table(table).schema)
+    faults = [
+        f"{name} is {actual.get(name, 'missing')}, expected {expected}"
+        for name, expected in _types(required).items()
+        if actual.get(name) != expected
+    ]
+    if faults:
+        raise SchemaMismatch(f"In {table}, {'; '.join(faults)}")
+    if missing := [field for field in addable if field.name.lower() not in actual]:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(missing).toDDL()})")
+
+
+def _with_partition(rows: DataFrame, by: TimePartitioning | None) -> DataFrame:
+    return rows.withColumn(by.name, by.of(F.col(by.time))) if by else rows
 
 
 def _types(fields: Iterable[StructField]) -> dict[str, str]:

@@ -2,6 +2,8 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,9 +15,9 @@ from tallyflow.plans.series.audit import read_cursor, record_span, resync_audit
 from tallyflow.plans.series.checks import reading_fates
 from tallyflow.plans.series.load import SeriesLoader, load_series
 from tallyflow.plans.series.settings import STANDARD_CALCULATIONS, LoadSettings
-from tallyflow.plans.series.target import open_series
+from tallyflow.plans.series.target import BY_DATE, open_series
 from tallyflow.sources.datasets import SCHEMAS
-from tallyflow.sources.tables import SchemaMismatch, Table
+from tallyflow.sources.tables import ExistingTable, SchemaMismatch, Table
 from tests.support.rows import at, frame, rows_of
 
 PRESSURE, COUNTER = 101, 104
@@ -174,6 +176,50 @@ def test_bad_requests_are_refused_before_any_write(assets, history, target, audi
     assert not target.exists()
 
 
+def test_a_text_column_must_be_named_as_a_description(assets, history, target, audit):
+    owned = assets.withColumn("owner", F.lit("north field"))
+    with pytest.raises(ValueError, match="owner"):
+        load_series("refresh", owned, history, target, audit, SETTINGS)
+    assert not target.exists()
+    load_series("refresh", owned, history, target, audit, replace(SETTINGS, descriptions=[*SETTINGS.descriptions, "owner"]))
+    assert rows_of(target.read(), "owner") == [("north field",)] * 7
+
+
+def test_an_existing_catalog_table_is_widened_and_continued_in_place(spark, history, audit):
+    columns = "note STRING, timestamp TIMESTAMP_NTZ, Counter DOUBLE, container_id BIGINT, series_date DATE"
+    spark.sql(f"CREATE TABLE theirs ({columns}) USING parquet PARTITIONED BY (series_date)")
+    spark.sql("INSERT INTO theirs VALUES ('old', TIMESTAMP_NTZ '2024-01-01 00:30', 20, 1, DATE '2024-01-01')")
+    record_span(audit, at("00:30"), at("00:30"))
+    assets, target = frame(spark, [(1, COUNTER)], "container_id long, counter long"), ExistingTable(spark, "theirs", partitioning=BY_DATE)
+    settings = replace(SETTINGS, until=at("01:00"), calculations=[Rolling("mean", "counter", "1 hour", "mean")])
+
+    with pytest.raises(SchemaMismatch, match="other is missing"):
+        load_series("append", assets.withColumn("other", F.lit(1)), history, target, audit, settings)
+    with pytest.raises(ValueError, match="refresh"):
+        load_series("refresh", assets, history, target, audit, settings)
+    assert [SeriesLoader(assets, history, target, audit, settings).catch_up() for _ in range(2)] == [1, 0]
+    assert rows_of(spark.sql("SELECT timestamp, note, counter, string(mean) FROM theirs")) == [
+        (at("00:30"), "old", 20, None),
+        (at("00:45"), None, 20, "20.00"),
+        (at("01:00"), None, 10, "16.67"),
+    ]
+
+
+def test_new_and_returning_meters_cause_no_search_of_old_months(spark, history, target, audit):
+    settings = LoadSettings(origin=at("00:00"), step=timedelta(days=1), horizon=timedelta(days=100), calculations=[])
+
+    def append(*meters):
+        assets = frame(spark, [(meter, COUNTER) for meter in meters], "container_id BIGINT, counter BIGINT")
+        return load_series("append", assets, history, target, audit, settings)
+
+    for meters in ([1, 2], [1], [1]):
+        append(*meters)
+    # Meter 2 was last stored in April, and the last load began in July. Any read of another old month now fails.
+    for file in target.read().where("month(timestamp) IN (2, 3, 5, 6)").select(F.input_file_name()).distinct().collect():
+        Path(urlparse(file[0]).path).write_text("damaged for the test")
+    assert rows_of(append(1, 2, 3).select("container_id", "counter").distinct()) == [(1, 64), (2, 64), (3, None)]
+
+
 def test_catching_up_without_meters_ends(assets, history, target, audit):
     assert SeriesLoader(assets.limit(0), history, target, audit, SETTINGS).catch_up() == 0
     assert target.read().isEmpty()

@@ -12,9 +12,10 @@ from tallyflow.plans.series.checks import missing_stretches
 from tallyflow.plans.series.rows import CheckedAssets
 from tallyflow.plans.series.target import BY_DATE, open_series
 from tallyflow.session import session_settings
-from tallyflow.sources.datasets import read_table, read_tables
+from tallyflow.sources.datasets import SCHEMAS, read_table, read_tables
 from tallyflow.sources.tables import SchemaMismatch, Table
 from tests.support.comparison import assert_same_rows
+from tests.support.rows import NAN, at, frame, rows_of
 
 CURSOR = datetime(2006, 1, 1)
 
@@ -57,11 +58,21 @@ def test_late_merge_describes_only_inserted_rows_and_can_be_repeated(spark, odd_
     assert_same_rows(target.read(), once)
 
 
-def test_no_gap_is_left_after_a_repair(spark, odd_dir, assets, target):
-    assert not missing_stretches(assets, target.read(), CURSOR).isEmpty()
-    for _ in range(2):
-        maintenance.repair_gaps(target, CheckedAssets.of(assets), read_table(spark, odd_dir, "point_history"), CURSOR)
-    assert missing_stretches(assets, target.read(), CURSOR).isEmpty()
+def test_a_repair_says_where_rows_come_from_and_hides_no_gap(spark, tmp_path):
+    target = open_series(spark, str(tmp_path / "small"))
+    stored = [(1, 5.0, at("00:00")), (1, 9.0, at("01:00")), (2, NAN, at("00:00"))]
+    target.create(frame(spark, stored, "container_id BIGINT, flow DOUBLE, timestamp TIMESTAMP_NTZ"))
+    assets = frame(spark, [(1, 11), (2, 22)], "container_id BIGINT, flow BIGINT")
+    history = frame(spark, [(11, at("00:31"), 7), (11, at("01:00"), 0), (22, at("00:45"), 3)], SCHEMAS["point_history"])
+
+    def repair():
+        origins = maintenance.repair_gaps(target, CheckedAssets.of(assets), history, at("01:00"))
+        return [origin for *_, origin in rows_of(origins)]
+
+    assert repair() == ["carried", "measured", "carried", "empty", "empty", "measured", "carried"]
+    assert repair() == ["empty", "empty"]
+    assert [flow for *_, flow in rows_of(target.read().dropna(), *SERIES_KEY, "flow")] == [5, 5, 7, 7, 9, 3, 3]
+    assert rows_of(missing_stretches(assets, target.read(), at("01:00"))) == [(2, at("00:15"), at("00:30"), 2, "inner")]
     require_key(target.read(), SERIES_KEY)
 
 
