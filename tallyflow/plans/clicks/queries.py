@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.plans.clicks import audience, journeys, messages, pages, recommendations, reports, sketches, store
+from tallyflow.plans.clicks import audience, journeys, messages, pages, paths, recommendations, reports, sketches, store
 from tallyflow.sources.datasets import read_table
 from tallyflow.sources.folders import write_snapshot
 from tallyflow.sources.indexes import Index, JsonFolder
@@ -20,10 +20,13 @@ def _published(report: DataFrame, index: Index | None) -> DataFrame:
     return index.read(report.sparkSession, reports.REPORT_SCHEMA)
 
 
-def click_topic_publish(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
+def click_topic_publish(
+    spark: SparkSession, data_dir: str, topic: Topic | None = None, set_aside_path: str | None = None
+) -> DataFrame:
     """Publish the stored clicks as comma-separated records, setting aside those that the format cannot hold."""
     topic = topic or TextFolder(new_folder(spark, "click-topic"))
-    return store.publish_clicks(read_table(spark, data_dir, "click_store"), topic, new_folder(spark, "set-aside"))
+    set_aside_path = set_aside_path or new_folder(spark, "set-aside")
+    return store.publish_clicks(read_table(spark, data_dir, "click_store"), topic, set_aside_path)
 
 
 def click_decode(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -112,6 +115,11 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.transitions(_clicks(spark, data_dir))
 
 
+def frequent_click_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover the routes of three or more pages that at least three users follow within a visit."""
+    return paths.frequent_paths(_clicks(spark, data_dir))
+
+
 def click_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where users drop out between product page, cart and checkout."""
     return journeys.funnel(_clicks(spark, data_dir))

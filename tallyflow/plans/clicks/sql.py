@@ -1,13 +1,13 @@
 """The results of the click queries as plain DuckDB SQL, over views named after the input tables."""
 
-_TIME = r"""CASE WHEN regexp_full_match(timestamp, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
+CLICK_TIME = r"""CASE WHEN regexp_full_match(timestamp, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
         AND timestamp NOT LIKE '0000%' THEN try_cast(timestamp AS TIMESTAMP) END"""
 
 _FIELDS = "click_id, user_id, timestamp, url, country, city, browser, os, device"
 
 WITH_MESSAGES = f"""
 WITH decoded AS (
-    SELECT *, {_TIME} AS ts FROM (
+    SELECT *, {CLICK_TIME} AS ts FROM (
         SELECT msg_partition, msg_offset, arrival_ts, value, f[1] AS click_id, f[2] AS user_id,
             f[3] AS timestamp, f[4] AS url, f[5] AS country, f[6] AS city, f[7] AS browser, f[8] AS os,
             f[9] AS device, CAST(len(f) - 9 AS INTEGER) AS extra_fields
@@ -20,7 +20,7 @@ WITH decoded AS (
 )"""
 
 _CLICKS = f"""clicks AS (
-    SELECT *, {_TIME} AS ts FROM (
+    SELECT *, {CLICK_TIME} AS ts FROM (
         SELECT click_id, click_data.user_id, click_data.timestamp, click_data.url, geo_data.country,
             geo_data.city, user_agent_data.browser, user_agent_data.os, user_agent_data.device
         FROM click_store)
@@ -178,6 +178,24 @@ SELECT user_id, min(ts) AS session_start, max(ts) AS session_end,
 FROM (SELECT *, count_if(opens) OVER (PARTITION BY user_id ORDER BY ts, click_id) AS visit FROM marked)
 GROUP BY user_id, visit"""
 
+FREQUENT_CLICK_PATHS = f"""
+WITH RECURSIVE {_CLICKS}, steps AS (
+    SELECT user_id, url, row_number() OVER w AS place, count_if(opens) OVER w AS visit
+    FROM (
+        SELECT *, coalesce(ts >= lag(ts) OVER (PARTITION BY user_id ORDER BY ts, click_id) + INTERVAL 30 MINUTE, true)
+            AS opens
+        FROM tracked WHERE url <> '')
+    WINDOW w AS (PARTITION BY user_id ORDER BY ts, click_id)
+), followed AS (
+    SELECT user_id, visit, place, [url] AS path FROM steps
+    UNION ALL
+    SELECT user_id, visit, steps.place, list_append(path, url) FROM followed JOIN steps USING (user_id, visit)
+    WHERE steps.place = followed.place + 1 QUALIFY count(DISTINCT user_id) OVER (PARTITION BY path, url) >= 3
+)
+SELECT path, CAST(len(path) AS INTEGER) AS path_length, count(DISTINCT user_id) AS users,
+    count(DISTINCT (user_id, visit)) AS visits
+FROM followed WHERE len(path) >= 3 GROUP BY path"""
+
 PAGE_TRANSITIONS = f"""
 WITH {_MOVES}
 SELECT from_url, to_url, count(*) AS moves, count(DISTINCT user_id) AS users,

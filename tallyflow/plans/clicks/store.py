@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.records import join_fields
 from tallyflow.functions.times import date_of, format_timestamp, parse_timestamp
+from tallyflow.plans.clicks.journeys import with_time_spent
 from tallyflow.plans.clicks.messages import ARRIVAL_ORDER, CLICK_FIELDS, latest_clicks
 from tallyflow.sources.datasets import SCHEMAS
 from tallyflow.sources.keyed_table import KeyedTable
@@ -42,6 +43,12 @@ def register_clicks(store: DataFrame, view: str = "clicks") -> DataFrame:
     return clicks
 
 
+def query_store(store: KeyedTable, statement: str, view: str = "clicks") -> DataFrame:
+    """Answer Spark SQL over a live store. In `view` are its present clicks, flat and with their `time_spent`."""
+    with_time_spent(flatten(store.read())).createOrReplaceTempView(view)
+    return store.spark.sql(statement)
+
+
 def publish_clicks(store: DataFrame, topic: Topic, set_aside_path: str) -> DataFrame:
     """Send stored clicks to a topic, and return each click's record and whether it was `published`.
 

@@ -1,12 +1,16 @@
 """Daily production volumes. A meter's `flow_today` counts up from midnight, so a day's last bucket is its volume."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.functions.times import date_of
+from tallyflow.functions.times import DAY, date_of, minutes_between
 from tallyflow.operators.grid import merge_cells
+from tallyflow.operators.sequences import Sequences
 from tallyflow.plans.assets.points import METER, PointMap
-from tallyflow.plans.readings.buckets import kept_buckets
+from tallyflow.plans.readings.buckets import STEP, kept_buckets
+from tallyflow.workspace import checkpoint
 
 
 def _daily_closes(history: DataFrame, points: PointMap) -> DataFrame:
@@ -47,3 +51,31 @@ def production_totals(meters: DataFrame, history: DataFrame) -> DataFrame:
     month = Window.partitionBy(*group, F.trunc("production_date", "month")).orderBy("production_date")
     month_to_date = F.sum("volume").over(month).alias("month_to_date")
     return totals.select(*group, "production_date", "meter_count", "volume", month_to_date)
+
+
+def downtime_losses(meters: DataFrame, history: DataFrame, look_back: timedelta = 7 * DAY) -> DataFrame:
+    """Each run of a meter's flow rate buckets that are 0, and the volume lost at the rate before it.
+
+    That rate is the median of the positive buckets in the `look_back` before the stop. Negative buckets and
+    missing slots do not end a run. One that has not ended counts until the end of its last slot.
+    """
+    points = PointMap.of_metrics(meters, "flow_rate")
+    buckets = checkpoint(kept_buckets(points.prefilter(history)).where("value >= 0").drop("readings"))
+    time = F.col("timestamp")
+    runs = (
+        Sequences.of(buckets, ["point_id"], ["timestamp"])
+        .with_next(next_time="timestamp", next_value="value")
+        .with_columns(stopped_at=time, last_slot=time, resumed_at=F.expr("if(next_value > 0, next_time, NULL)"))
+        .runs(F.expr("(value = 0) <> (next_value = 0)"), value=F.max, stopped_at=F.min, last_slot=F.max, resumed_at=F.max)
+    )
+    down_hours = minutes_between("stopped_at", F.coalesce("resumed_at", F.col("last_slot") + F.lit(STEP))) / 60
+    stops = runs.where("value = 0").select("point_id", "stopped_at", "resumed_at", down_hours.alias("down_hours"))
+
+    # A stop meets only the buckets of the dates that it looks back on, so the built-in median is safe here.
+    since = F.col("stopped_at") - F.lit(look_back)
+    dated = stops.withColumn("date", F.explode(F.sequence(date_of(since), date_of("stopped_at"))))
+    flowing = buckets.where("value > 0").withColumn("date", date_of(time))
+    baseline = F.median(F.when((time >= since) & (time < F.col("stopped_at")), F.col("value"))).alias("baseline_rate")
+    losses = dated.join(flowing, ["point_id", "date"], "left").groupBy(*stops.columns).agg(baseline)
+    losses = losses.withColumn("lost_volume", F.expr("baseline_rate * down_hours / 24"))
+    return points.label(losses).select(METER, *losses.columns[1:])

@@ -94,6 +94,11 @@ def route_production_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return production.production_totals(*read_tables(spark, data_dir, "meters", "point_history"))
 
 
+def meter_downtime_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find when each meter's flow stopped, and estimate the production lost from the week before."""
+    return production.downtime_losses(*read_tables(spark, data_dir, "meters", "point_history"))
+
+
 def flow_rate_model(spark: SparkSession, data_dir: str, train_before: datetime = FLOW_MODEL_CUTOFF) -> DataFrame:
     """Predict flow rates from pressures, as a stand-in for a failed flow sensor."""
     return models.predict_flow(*read_tables(spark, data_dir, "meters", "point_history"), train_before)

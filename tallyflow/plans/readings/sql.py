@@ -176,3 +176,18 @@ SELECT container_id, min(day) AS first_date, CAST(count(*) AS INTEGER) AS days_u
     exp(regr_intercept(y, x) + regr_slope(y, x) * (max(x) + 30)) AS forecast_rate
 FROM (SELECT *, day - min(day) OVER (PARTITION BY container_id) AS x FROM days)
 GROUP BY container_id HAVING count(*) >= 7"""
+
+METER_DOWNTIME_LOSSES = f"""{WITH_BUCKETS}, rates AS (
+    SELECT container_id, timestamp, flow_rate, min(timestamp) FILTER (flow_rate > 0)
+        OVER (PARTITION BY container_id ORDER BY timestamp DESC) AS resumed_at
+    FROM wide WHERE flow_rate >= 0
+), stops AS (
+    SELECT container_id, min(timestamp) AS stopped_at, resumed_at,
+        date_diff('minute', stopped_at, coalesce(resumed_at, max(timestamp) + INTERVAL 15 MINUTE)) / 60 AS down_hours
+    FROM rates WHERE flow_rate = 0 GROUP BY container_id, resumed_at
+)
+SELECT *, baseline_rate * down_hours / 24 AS lost_volume FROM (
+    SELECT *, (
+        SELECT median(flow_rate) FROM rates WHERE rates.container_id = stops.container_id AND flow_rate > 0
+            AND timestamp >= stopped_at - INTERVAL 7 DAY AND timestamp < stopped_at) AS baseline_rate
+    FROM stops)"""

@@ -4,14 +4,18 @@ A job keeps its progress and its tables in `folder`, by default a new scratch fo
 earlier run, it resumes where that one stopped.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyflow.plans.assets.points import PointMap
 from tallyflow.plans.clicks.messages import CLICK_FIELDS
 from tallyflow.plans.clicks.reports import REPORT_SCHEMA
-from tallyflow.plans.clicks.store import flatten, open_click_store, publish_clicks
+from tallyflow.plans.clicks.store import flatten, open_click_store, publish_clicks, query_store
 from tallyflow.sources.datasets import SCHEMAS, read_table, read_tables, table_path
 from tallyflow.sources.feeds import replay
+from tallyflow.sources.folders import path_exists, write_snapshot
 from tallyflow.sources.indexes import Index, JsonFolder
 from tallyflow.sources.keyed_table import KeyedTable
 from tallyflow.sources.topics import TextFolder
@@ -19,13 +23,18 @@ from tallyflow.streaming import ingest, production, sensors, traffic
 from tallyflow.streaming.runner import StreamOptions
 from tallyflow.workspace import new_folder
 
+PAGE_REPORT_STATEMENT = """
+SELECT url, country, count(*) AS num_clicks, count(DISTINCT user_id) AS num_unique_users,
+    avg(time_spent) AS avg_time_spent
+FROM clicks GROUP BY ALL"""
+
 
 def _replayed(
-    spark: SparkSession, data_dir: str, table: str, folder: str | None
+    spark: SparkSession, data_dir: str, table: str, folder: str | None, source_options: Mapping[str, str] | None = None
 ) -> tuple[DataFrame, StreamOptions, str]:
     """The stream of a table, options to run it with, and the folder for the job's tables."""
     folder = folder or new_folder(spark, f"{table}-stream")
-    rows = replay(spark, table_path(data_dir, table), SCHEMAS[table], scratch=f"{folder}/feed")
+    rows = replay(spark, table_path(data_dir, table), SCHEMAS[table], scratch=f"{folder}/feed", options=source_options)
     return rows, StreamOptions(f"{folder}/progress"), folder
 
 
@@ -33,14 +42,38 @@ def _store_and_quarantine(spark: SparkSession, folder: str) -> tuple[KeyedTable,
     return open_click_store(spark, f"{folder}/store"), ingest.open_quarantine(spark, f"{folder}/quarantine")
 
 
-def click_stream_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Upsert the topic's clicks into a copy of the store, and return the store."""
-    messages, options, folder = _replayed(spark, data_dir, "click_lines", folder)
+def _ingested_copy(
+    spark: SparkSession, data_dir: str, folder: str | None, source_options: Mapping[str, str] | None = None
+) -> KeyedTable:
+    messages, options, folder = _replayed(spark, data_dir, "click_lines", folder, source_options)
     store, quarantine = _store_and_quarantine(spark, folder)
     if not store.folder.current():
         store.replace(read_table(spark, data_dir, "click_store"))
     ingest.ingest_clicks(messages, store, quarantine, options).awaitTermination()
-    return flatten(store.read()).select(*CLICK_FIELDS)
+    return store
+
+
+def click_stream_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Upsert the topic's clicks into a copy of the store, and return the store."""
+    return flatten(_ingested_copy(spark, data_dir, folder).read()).select(*CLICK_FIELDS)
+
+
+def live_store_sql(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    statement: str = PAGE_REPORT_STATEMENT,
+    source_options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Answer SQL over a freshly ingested store, compact the store, and answer again from the compacted one.
+
+    The first answer is there without waiting for the compaction. It is left in `early_answer`, beside the store.
+    """
+    folder = folder or new_folder(spark, "live-store")
+    store = _ingested_copy(spark, data_dir, folder, source_options)
+    write_snapshot(query_store(store, statement), f"{folder}/early_answer")
+    store.compact()
+    return query_store(store, statement)
 
 
 def click_topic_to_index(
@@ -54,14 +87,29 @@ def click_topic_to_index(
 
 
 def click_store_rebuild(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Rehearse moving the store: publish it to a topic, ingest that into a new store, and return the new one."""
+    """Rehearse moving the store through a topic into a new one, and say what becomes of every click.
+
+    `status` is `intact`; `nulls_emptied`, as a record cannot tell null from empty text; `set_aside` for a click
+    that no record can hold, which is in the table `set_aside` in the folder; or `missing`, which none should be.
+    """
     folder = folder or new_folder(spark, "store-rebuild")
-    topic = TextFolder(f"{folder}/topic")
-    publish_clicks(read_table(spark, data_dir, "click_store"), topic, new_folder(spark, "set-aside"))
+    old, topic = read_table(spark, data_dir, "click_store"), TextFolder(f"{folder}/topic")
+    if not path_exists(spark, f"{topic.path}/_SUCCESS"):
+        publish_clicks(old, topic, f"{folder}/set_aside")
     store, quarantine = _store_and_quarantine(spark, folder)
     options = StreamOptions(f"{folder}/progress")
     ingest.ingest_clicks(topic.subscribe(spark), store, quarantine, options).awaitTermination()
-    return flatten(store.read()).select(*CLICK_FIELDS)
+
+    def fields_as(name: str, clicks: DataFrame) -> DataFrame:
+        return clicks.select("click_id", F.struct(*CLICK_FIELDS[1:]).alias(name))
+
+    compared = fields_as("old", flatten(old)).join(fields_as("new", flatten(store.read())), "click_id", "left")
+    compared = compared.join(fields_as("aside", spark.read.parquet(f"{folder}/set_aside").distinct()), "click_id", "left")
+    status = F.expr(
+        "CASE WHEN new = old THEN 'intact' WHEN new IS NOT NULL THEN 'nulls_emptied' "
+        "WHEN aside IS NOT NULL THEN 'set_aside' ELSE 'missing' END AS status"
+    )
+    return compared.withColumn("now", F.coalesce("new", "aside")).select("click_id", "now.*", status)
 
 
 def stream_page_traffic(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -1,16 +1,28 @@
 """The final results of the streaming queries as plain DuckDB SQL, over views named after the input tables."""
 
-from tallyflow.plans.clicks.sql import CLICK_TOPIC_PUBLISH, REPORT_OF_CLICKS, WITH_MESSAGES, WITH_UPSERTED_CLICKS
+from tallyflow.plans.clicks.messages import CLICK_FIELDS
+from tallyflow.plans.clicks.sql import (
+    CLICK_TIME,
+    CLICK_TOPIC_PUBLISH,
+    REPORT_OF_CLICKS,
+    WITH_MESSAGES,
+    WITH_UPSERTED_CLICKS,
+)
 from tallyflow.plans.readings.sql import WITH_BUCKETS, WITH_USABLE, slots_spanned_by
 
 CLICK_STREAM_INGEST = f"{WITH_UPSERTED_CLICKS} SELECT * FROM upserted"
 
 CLICK_TOPIC_TO_INDEX = f"{WITH_MESSAGES}, clicks AS (SELECT * FROM winners), {REPORT_OF_CLICKS}"
 
-CLICK_STORE_REBUILD = f"""
-SELECT f[1] AS click_id, f[2] AS user_id, f[3] AS timestamp, f[4] AS url, f[5] AS country, f[6] AS city,
-    f[7] AS browser, f[8] AS os, f[9] AS device
-FROM (SELECT string_split(value, ',') AS f FROM ({CLICK_TOPIC_PUBLISH}) WHERE published)"""
+LIVE_STORE_SQL = f"""
+WITH clicks AS ({WITH_UPSERTED_CLICKS} SELECT *, {CLICK_TIME} AS ts FROM upserted), {REPORT_OF_CLICKS}"""
+
+_AS_MOVED = ", ".join(f"if(published, coalesce({name}, ''), {name}) AS {name}" for name in CLICK_FIELDS)
+
+CLICK_STORE_REBUILD = f"""{WITH_UPSERTED_CLICKS}
+SELECT {_AS_MOVED}, CASE WHEN NOT published THEN 'set_aside'
+    WHEN {" || ".join(f"clicks.{name}" for name in CLICK_FIELDS)} IS NULL THEN 'nulls_emptied' ELSE 'intact' END AS status
+FROM clicks JOIN ({CLICK_TOPIC_PUBLISH}) USING (click_id)"""
 
 STREAM_PAGE_TRAFFIC = f"""{WITH_MESSAGES}
 SELECT time_bucket(INTERVAL 15 MINUTE, ts) - to_minutes(back) AS period_start, url,
