@@ -1,6 +1,6 @@
 """What the commands have in common."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,7 @@ class Commands:
         """Add a command with the options that `stream_options` reads."""
         parser = self.add(name, run, **required, checkpoint="FOLDER")
         parser.add_argument("--interval", type=parse_duration, help="keep running, with a batch this often")
+        add_connector_options(parser, "option", "source")
         parser.set_defaults(lateness=None, state_partitions=None)
         if has_state:
             parser.add_argument("--lateness", type=parse_duration, help="ignore what is later, to bound the state")
@@ -36,6 +37,32 @@ class Commands:
         return parser
 
 
+def add_connector_options(parser: ArgumentParser, name: str, connector: str) -> None:
+    """Add an option that may be repeated, and that gathers the pairs for a `dict`."""
+    purpose = f"passed on to the {connector}; may be repeated"
+    parser.add_argument(f"--{name}", type=_key_and_value, action="append", default=[], metavar="KEY=VALUE", help=purpose)
+
+
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not (key and equals):
+        raise ArgumentTypeError("expected KEY=VALUE")
+    return key, value
+
+
+def add_output(parser: ArgumentParser) -> None:
+    """Add the option that `deliver` takes."""
+    parser.add_argument("--output", metavar="FOLDER", help="write the whole result here instead of showing some")
+
+
+def deliver(rows: DataFrame, output: str | None) -> None:
+    """Write a result to a new folder, or show its first rows."""
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=60)
+
+
 def stream_options(args: Namespace) -> StreamOptions:
     """The options of a streaming command."""
     return StreamOptions(args.checkpoint, args.interval, args.lateness, args.state_partitions)

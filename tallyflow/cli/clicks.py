@@ -4,9 +4,9 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.cli.arguments import Commands, read_input, stream_options
+from tallyflow.cli.arguments import Commands, add_connector_options, add_output, deliver, read_input, stream_options
 from tallyflow.operators.keys import require_key
-from tallyflow.plans.clicks.store import open_click_store, publish_clicks
+from tallyflow.plans.clicks.store import open_click_store, publish_clicks, query_store
 from tallyflow.session import build_session
 from tallyflow.sources.datasets import SCHEMAS
 from tallyflow.sources.feeds import read_feed
@@ -22,6 +22,11 @@ def add_commands(commands: Commands) -> None:
     ingest.add_argument("--refresh-every", type=int, default=1, metavar="BATCHES")
     report = commands.add("report", _report, store="FOLDER", index="INDEX")
     publish = commands.add("publish", _publish, store="FOLDER", topic="TOPIC", set_aside="FOLDER")
+    add_connector_options(publish, "option", "Kafka sink")
+    sql = commands.add("store-sql", _store_sql, store="FOLDER")
+    sql.add_argument("statement")
+    add_output(sql)
+    commands.add("compact", _compact, store="FOLDER")
     commands.add("import-clicks", _import_clicks, source="TABLE", store="FOLDER")
     pages = commands.add_stream("track-traffic", _track_traffic, has_state=True, topic="TOPIC", table="FOLDER")
     visits = commands.add_stream("track-sessions", _track_sessions, has_state=True, topic="TOPIC", table="FOLDER")
@@ -32,6 +37,7 @@ def add_commands(commands: Commands) -> None:
         parser.add_argument("--brokers", help="Kafka brokers; without them, TOPIC is a folder of text files")
     for parser in (ingest, report):
         parser.add_argument("--search-nodes", help="Elasticsearch nodes; without them, INDEX is a folder")
+        add_connector_options(parser, "search-option", "Elasticsearch connector")
 
 
 def _ingest(args: Namespace) -> None:
@@ -40,8 +46,6 @@ def _ingest(args: Namespace) -> None:
     store, quarantine = open_click_store(spark, args.store), open_quarantine(spark, args.quarantine)
     refresh = ReportRefresh(_index(args), args.refresh_every) if args.index else None
     ingest_clicks(_messages(spark, args), store, quarantine, stream_options(args), refresh).awaitTermination()
-    if refresh and refresh.every > 1:
-        publish_report(store, refresh.index)
 
 
 def _report(args: Namespace) -> None:
@@ -54,6 +58,16 @@ def _publish(args: Namespace) -> None:
     publish_clicks(open_click_store(build_session(), args.store).read(), _topic(args), args.set_aside)
 
 
+def _store_sql(args: Namespace) -> None:
+    """Run Spark SQL on a store; the view `clicks` holds its present clicks with their time spent."""
+    deliver(query_store(open_click_store(build_session(), args.store), args.statement), args.output)
+
+
+def _compact(args: Namespace) -> None:
+    """Compact a store that nothing is writing to, and print the folder in which any reader finds each click once."""
+    print(open_click_store(build_session(), args.store).compact())
+
+
 def _import_clicks(args: Namespace) -> None:
     """Make an existing table of clicks, laid out like click_store, the content of a store."""
     spark = build_session()
@@ -77,12 +91,17 @@ def _track_sessions(args: Namespace) -> None:
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_feed(spark, args.topic, SCHEMAS["click_lines"]) if args.parquet else _topic(args).subscribe(spark)
+    if args.parquet:
+        return read_feed(spark, args.topic, SCHEMAS["click_lines"], dict(args.option))
+    return _topic(args).subscribe(spark)
 
 
 def _topic(args: Namespace) -> Topic:
-    return KafkaTopic(args.brokers, args.topic) if args.brokers else TextFolder(args.topic)
+    options = dict(args.option)
+    return KafkaTopic(args.brokers, args.topic, options) if args.brokers else TextFolder(args.topic, options=options)
 
 
 def _index(args: Namespace) -> Index:
-    return SearchIndex(args.search_nodes, args.index) if args.search_nodes else JsonFolder(args.index)
+    if args.search_nodes:
+        return SearchIndex(args.search_nodes, args.index, dict(args.search_option))
+    return JsonFolder(args.index)

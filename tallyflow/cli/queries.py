@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame
 
-from tallyflow.cli.arguments import Commands
+from tallyflow.cli.arguments import Commands, add_output, deliver
 from tallyflow.plans.clicks.store import register_clicks
 from tallyflow.registry import all_queries
 from tallyflow.session import build_session
@@ -17,7 +17,7 @@ def add_commands(commands: Commands) -> None:
     run.add_argument("query", choices=all_queries(), metavar="QUERY")
     sql.add_argument("statement")
     for parser in (run, sql):
-        parser.add_argument("--output", metavar="FOLDER", help="write the whole result here instead of showing some")
+        add_output(parser)
 
 
 def _list(_: Namespace) -> None:
@@ -28,7 +28,7 @@ def _list(_: Namespace) -> None:
 
 def _run(args: Namespace) -> None:
     """Run a query on a data folder."""
-    _deliver(all_queries()[args.query].run(build_session(), args.data), args.output)
+    deliver(all_queries()[args.query].run(build_session(), args.data), args.output)
 
 
 def _sql(args: Namespace) -> None:
@@ -36,11 +36,4 @@ def _sql(args: Namespace) -> None:
     spark = build_session()
     if "click_store" in register_tables(spark, args.data):
         register_clicks(spark.table("click_store"))
-    _deliver(spark.sql(args.statement), args.output)
-
-
-def _deliver(rows: DataFrame, output: str | None) -> None:
-    if output:
-        rows.write.parquet(output)
-    else:
-        rows.show(truncate=60)
+    deliver(spark.sql(args.statement), args.output)

@@ -51,4 +51,4 @@ def _production(args: Namespace) -> None:
 
 
 def _readings(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_feed(spark, args.feed, SCHEMAS["point_history"])
+    return read_feed(spark, args.feed, SCHEMAS["point_history"], dict(args.option))

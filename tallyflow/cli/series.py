@@ -2,7 +2,7 @@
 
 import json
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import datetime
 from pathlib import Path
 
@@ -21,23 +21,24 @@ from tallyflow.plans.series.rows import CheckedAssets
 from tallyflow.plans.series.settings import LoadSettings
 from tallyflow.plans.series.target import open_series
 from tallyflow.session import build_session
-from tallyflow.sources.tables import Table
+from tallyflow.sources.tables import ExistingTable, Table
 
 
 def add_commands(commands: Commands) -> None:
     assets, stored = {"meters": "TABLE", "wells": "TABLE"}, {"target": "FOLDER", "audit": "FOLDER"}
     load = commands.add("load", _load, **assets, history="TABLE", **stored)
     load.add_argument("mode", choices=["refresh", "append", "catch-up"])
-    load.add_argument("--origin", type=datetime.fromisoformat, help="the first slot of the series")
-    load.add_argument("--until", type=datetime.fromisoformat, help="write no slot after this time")
-    load.add_argument("--horizon", type=parse_duration, help="how far one load advances, such as '30 days'")
-    load.add_argument("--cold-start", action="store_true", help="do not continue from stored rows")
-    load.add_argument("--partial-slots", dest="whole_slots", action="store_false", help="read times in (start, end]")
+    extend = commands.add("load-table", _load_table, assets="TABLE", history="TABLE", table="NAME", audit="FOLDER")
+    extend.add_argument("mode", choices=["append", "catch-up"])
+    extend.add_argument("--wells", metavar="TABLE", help="the assets are meters, to be joined to these wells first")
+    extend.add_argument("--descriptions", type=lambda names: names.split(","), metavar="A,B", help="the columns to copy")
+    for parser in (load, extend):
+        _add_window_options(parser)
 
     mend = commands.add("mend", _mend, **assets, history="TABLE", **stored)
     mend.add_argument("what", choices=["late-readings", "gaps"])
     backfill = commands.add("backfill", _backfill, target="FOLDER")
-    for parser in (load, mend, backfill):
+    for parser in (load, extend, mend, backfill):
         _add_series_options(parser)
 
     sync = commands.add("sync-descriptions", _sync_descriptions, **assets, target="FOLDER")
@@ -47,6 +48,14 @@ def add_commands(commands: Commands) -> None:
         parser.add_argument("--target-name", help="the name under which SQL finds the target")
 
 
+def _add_window_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--origin", type=datetime.fromisoformat, help="the first slot of the series")
+    parser.add_argument("--until", type=datetime.fromisoformat, help="write no slot after this time")
+    parser.add_argument("--horizon", type=parse_duration, help="how far one load advances, such as '30 days'")
+    parser.add_argument("--cold-start", action="store_true", help="do not continue from stored rows")
+    parser.add_argument("--partial-slots", dest="whole_slots", action="store_false", help="read times in (start, end]")
+
+
 def _add_series_options(parser: ArgumentParser) -> None:
     parser.add_argument("--step", type=parse_duration, help="the length of a slot, such as '15 minutes'")
     parser.add_argument("--ceiling", type=float, help="drop buckets whose mean is not below this")
@@ -61,6 +70,19 @@ def _load(args: Namespace) -> None:
     {"refresh": loader.refresh, "append": loader.append, "catch-up": loader.catch_up}[args.mode]()
 
 
+def _load_table(args: Namespace) -> None:
+    """Append the series of any assets, keyed by container_id, to a catalog table that exists already."""
+    settings, spark = _settings(args), build_session()
+    assets, history = read_input(spark, args.assets), read_input(spark, args.history)
+    if args.wells:
+        assets = join_wells(assets, read_input(spark, args.wells))
+    elif args.calculations is None:
+        # The standard calculations need a meter's metrics.
+        settings = replace(settings, calculations=())
+    loader = SeriesLoader(assets, history, ExistingTable(spark, args.table), Table(spark, args.audit), settings)
+    {"append": loader.append, "catch-up": loader.catch_up}[args.mode]()
+
+
 def _mend(args: Namespace) -> None:
     """Merge late readings into the series, or fill its gaps, up to the cursor. Follow this with a backfill."""
     settings, spark = _settings(args), build_session()
