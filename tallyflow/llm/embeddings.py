@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import map_arrays, map_batches
-from tallyflow.llm.joins import crowded_groups, salted_join, with_part_count
+from tallyflow.llm.joins import bounded_sample, crowded_groups, salted_join, with_part_count
 from tallyflow.llm.kernels.cover_trees import SLACK, CoverTree, DualTraversal, chord, cover, directions
 from tallyflow.llm.kernels.forests import unite
 from tallyflow.llm.kernels.ragged import offsets_of
@@ -90,8 +90,7 @@ def _in_cells(distinct: DataFrame, threshold: float, tree_size: int) -> DataFram
     group, reach = F.xxhash64("label", "dimensions"), float(chord(threshold)) + SLACK
     count, widest = distinct.agg(F.count("*"), F.max("dimensions")).first()
     wanted = min(count // tree_size, _MOST_CENTRE_NUMBERS // (widest or 1))
-    drawn = distinct.where(F.pmod(F.xxhash64("digest"), F.lit(max(count, 1))) < 2 * wanted)
-    sample = drawn.orderBy("digest").limit(wanted).select(group, "embedding").toArrow()
+    sample = bounded_sample(distinct, "digest", wanted).select(group, "embedding").toArrow()
     groups, embeddings = (column.combine_chunks() for column in sample.columns)
     sampled = ((key, directions(_matrix(embeddings.take(rows)))) for key, rows in _by_group(groups))
     centres = {key: units[np.unique(cover(units, 2 * reach))] for key, units in sampled}

@@ -1,4 +1,4 @@
-"""Joins and groups that stay balanced when one key holds much of the data."""
+"""Joins, groups and samples that stay balanced when one key holds much of the data."""
 
 from collections.abc import Mapping, Sequence
 
@@ -46,6 +46,15 @@ def salted_join(skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: s
     return HotKeys.find(skewed, keys).join(skewed, other, how)
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most `size` rows, chosen by a hash of `key`: the same ones in every run, and all if there are no more.
+
+    About twice as many pass a filter first. A plain top-k would send `size` rows from every task to one.
+    """
+    draw = F.pmod(F.xxhash64(key), F.lit(max(rows.count(), 1)))
+    return rows.where(draw < 2 * size).orderBy(draw, key).limit(size)
+
+
 def crowded_groups(rows: DataFrame, key: str, limit: int) -> DataFrame | None:
     """The values of a numeric `key` with more than `limit` rows, and their `count`; None if there are none."""
     crowded = materialize(rows.groupBy(key).count().where(F.col("count") > limit))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import ColumnOrName
 from tallyflow.llm.batches import map_batches, map_texts, text_or_empty, text_slices
+from tallyflow.llm.joins import bounded_sample
 from tallyflow.llm.kernels.pu_learning import Examples, fit, sigmoid
 from tallyflow.llm.kernels.ragged import flat_lists, owners, to_lists
 from tallyflow.llm.kernels.terms import Terms
@@ -29,6 +30,7 @@ _LEAST_EVIDENCE = 11
 _LEAST_LIFT = 3
 _PENALTY = 1e-6
 _LEAST_PRIOR = 1e-4
+_ROLES = ("is_unlabelled", "is_positive")
 
 
 @dataclass(frozen=True)
@@ -58,8 +60,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose `doc_id` is `confirmed` toxic, against all `docs` as unlabelled text.
 
-    `prior` is the share of toxic texts among `docs`. The samples are the `max_positives` and `max_unlabelled`
-    ids with the least hashes, so a run can be repeated. Only their values for `max_terms` terms are collected.
+    `prior` is the share of toxic texts among `docs`. Up to `max_positives` and `max_unlabelled` ids are
+    sampled by their hashes, so a run can be repeated. Only their values for `max_terms` terms are collected.
 
     A null text is an empty one, rows with a null id are not sampled, and an id is sampled once however often
     it repeats. Without positives, or terms that set them apart, every text scores the prior, or 0.5 at most.
@@ -76,7 +78,7 @@ def train_toxicity(
 
     features = map_texts(lambda texts: _feature_lists(texts, terms), "array<struct<term: int, value: float>>", "text")
     table = sample.withColumn("features", features).drop("text").toArrow().sort_by("doc_id")
-    positive, unlabelled = (_examples(table["features"].filter(table[kind])) for kind in ("is_positive", "is_unlabelled"))
+    unlabelled, positive = (_examples(table["features"].filter(table[role])) for role in _ROLES)
     return ToxicityModel(terms, fit(positive, unlabelled, prior, len(terms), _PENALTY))
 
 
@@ -86,22 +88,25 @@ def train_from_labels(docs: DataFrame, labels: DataFrame, **options) -> Toxicity
     Those that are 0 only serve to estimate the prior, and are not negative examples.
     """
     is_toxic = F.col("toxic") == 1
-    return train_toxicity(docs, labels.where(is_toxic), labels.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0, **options)
+    prior = labels.agg(F.avg(is_toxic.cast("int"))).first()[0]
+    return train_toxicity(docs, labels.where(is_toxic), prior or 0, **options)
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = DEFAULT_THRESHOLD, text: str = "text") -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, threshold: float = DEFAULT_THRESHOLD, text: str = "text"
+) -> DataFrame:
     """The rows that score below `threshold`, with all their columns and repeats."""
     return docs.where(model.score(text) < threshold)
 
 
 def _draw_samples(docs: DataFrame, confirmed: DataFrame, positives: int, unlabelled: int, text: str) -> DataFrame:
-    def draw(ids: DataFrame, count: int, is_positive: bool) -> DataFrame:
-        drawn = ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
-        return drawn.withColumn("is_positive", F.lit(is_positive))
-
     ids = docs.select("doc_id").dropna()
-    drawn = draw(ids.join(confirmed.select("doc_id"), "doc_id", "semi"), positives, True).union(draw(ids, unlabelled, False))
-    roles = drawn.groupBy("doc_id").agg(F.max("is_positive").alias("is_positive"), (~F.min("is_positive")).alias("is_unlabelled"))
+    known = bounded_sample(ids.join(confirmed.select("doc_id"), "doc_id", "semi"), "doc_id", positives)
+    unknown = bounded_sample(ids, "doc_id", unlabelled)
+    drawn = known.withColumn("is_known", F.lit(True)).union(unknown.withColumn("is_known", F.lit(False)))
+    roles = drawn.groupBy("doc_id").agg(
+        F.expr("any(is_known) AS is_positive"), F.expr("any(NOT is_known) AS is_unlabelled")
+    )
     # The two limits bound this broadcast.
     texts = docs.select("doc_id", text_or_empty(text).alias("text")).join(F.broadcast(materialize(roles)), "doc_id")
     return materialize(texts.groupBy(*roles.columns).agg(F.min("text").alias("text")))
@@ -111,8 +116,8 @@ def _telling_terms(sample: DataFrame, positives: int, unlabelled: int, lift: flo
     """The terms with the strongest evidence of being more common among positives than among all texts."""
 
     def count_terms(batch: pa.RecordBatch) -> Iterator[list]:
-        for is_positive, kind in enumerate(("is_unlabelled", "is_positive")):
-            texts = batch["text"].filter(batch[kind])
+        for is_positive, role in enumerate(_ROLES):
+            texts = batch["text"].filter(batch[role])
             for rows in text_slices(texts):
                 terms, counts = Terms(texts[rows]).document_counts()
                 yield [terms, counts * is_positive, counts * (1 - is_positive)]
