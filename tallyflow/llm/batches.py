@@ -19,8 +19,8 @@ TEXT_BYTES_AT_ONCE = 2 * 1024 * 1024
 
 
 def text_or_empty(text: ColumnOrName) -> Column:
-    """All operators read a null text as an empty one."""
-    return F.coalesce(as_column(text).cast("string"), F.lit(""))
+    """All operators read a null text as an empty one, and bytes that are not UTF-8 as replacement characters."""
+    return F.make_valid_utf8(F.coalesce(as_column(text).cast("string"), F.lit("")))
 
 
 def null_where_null(text: ColumnOrName, rewritten: Column) -> Column:

@@ -7,7 +7,7 @@ Spark reaches, and the files of a failed or repeated task never show.
 
 import io
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from typing import BinaryIO
 from urllib.parse import quote
@@ -17,7 +17,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.batches import map_batches, map_partitions, text_or_empty, text_slices
+from tallyflow.llm.batches import map_batches, map_partitions, text_slices
 from tallyflow.llm.joins import attach, salted_join
 from tallyflow.llm.kernels.warc_format import (
     EMPTY_SKIPPABLE_FRAME,
@@ -33,6 +33,9 @@ from tallyflow.sources.folders import change_suffixes
 from tallyflow.workspace import materialize
 
 _MEBIBYTE = 1024 * 1024
+_BATCH_BYTES = 4 * _MEBIBYTE
+_HEADER_BYTES = 1024
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 # The columns of a record that are plain copies of a header.
@@ -70,7 +73,7 @@ def read_warc(
         for name, content in zip(files["path"].to_pylist(), files["content"]):
             with io.BytesIO(content.as_py()) if content.is_valid else _open_stream(name) as stream:
                 records = read_archive(stream, max_record_bytes)
-                for chunk in _chunks(((record, 1024 + len(record.payload or b"")) for record in records), 4 * _MEBIBYTE):
+                for chunk in _chunks(records, lambda record: _HEADER_BYTES + len(record.payload or b""), _BATCH_BYTES):
                     yield _record_columns(name, chunk, keep_errors)
 
     files = spark.read.format("binaryFile").load(path)
@@ -98,12 +101,12 @@ def write_warc(
     folder holds no record. Other columns are ignored.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    pages = pages.select(F.col("page_id").cast("long"), "url", text_or_empty("html").cast("binary").alias("payload"))
+    pages = pages.selectExpr("bigint(page_id) AS page_id", "url", "coalesce(binary(html), X'') AS payload")
 
     def to_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         rows = (row for batch in batches for some in text_slices(batch["payload"]) for row in batch[some].to_pylist())
         records = (_page_record(date=date, **row) for row in rows)
-        for chunk in _chunks(((record, len(record)) for record in records), archive_bytes):
+        for chunk in _chunks(records, len, archive_bytes):
             yield [[format_archive(chunk)]]
 
     archives = map_partitions(_with_originals(pages, min_revisit_bytes), to_archives, "archive binary")
@@ -127,7 +130,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 def _page_record(page_id: int | None, url: str | None, payload: bytes, original: int | None, date: str) -> bytes:
     digest, is_revisit = sha1_label(payload), original is not None
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = _HTTP_HEAD % len(payload)
     headers = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": _record_id(page_id, digest, date),
@@ -153,12 +156,12 @@ def _open_stream(name: str) -> BinaryIO:
     return file_system.open_input_stream(path, compression=None, buffer_size=_MEBIBYTE)
 
 
-def _chunks(sized_items: Iterable[tuple[object, int]], limit: int) -> Iterator[list]:
+def _chunks(items: Iterable, size_of: Callable[..., int], limit: int) -> Iterator[list]:
     """Gather items into lists, each ending with the item at which their sizes reach `limit`."""
     chunk, total = [], 0
-    for item, size in sized_items:
+    for item in items:
         chunk.append(item)
-        total += size
+        total += size_of(item)
         if total >= limit:
             yield chunk
             chunk, total = [], 0

@@ -32,13 +32,15 @@ def test_the_decisions_of_each_stage_take_effect(spark, folder):
         (503, prose(502, 2001)),
         (504, "my password=hunter22 is safe"),
     ]
-    docs = documents(spark, odd_rows() + ordinary + special).selectExpr("*", "bigint(length(text)) AS n_chars", "7 AS n_lines")
+    docs = documents(spark, odd_rows() + ordinary + special)
+    docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars", "7 AS n_lines")
     results = stage_results(spark, docs, folder)
 
     *filtered, packed = results.values()
     assert all(result.dtypes == docs.dtypes for result in filtered)
     ids = [{doc_id for (doc_id,) in rows_of(result, "doc_id")} for result in (docs, *filtered, packed)]
-    assert [before - after for before, after in zip(ids, ids[1:])] == [set(range(100, 420, 8)), set(), {2, 3, 6, 503}, set(), set()]
+    dropped = [before - after for before, after in zip(ids, ids[1:])]
+    assert dropped == [set(range(100, 420, 8)), set(), {2, 3, 6, 503}, set(), set()]
     assert rows_of(filtered[-1].where("doc_id IN (1, 500, 501, 504)"), "doc_id", "text", "n_lines") == [
         (1, None, 7),
         (500, special[0][1], 7),
@@ -48,6 +50,14 @@ def test_the_decisions_of_each_stage_take_effect(spark, folder):
     assert filtered[-1].where("NOT n_chars <=> length(text)").isEmpty()
 
 
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark, folder):
+    # Corrupted on purpose.
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'61FF2062C3') AS text")
+    results = stage_results(spark, docs, folder)
+    assert rows_of(results["secret_scan"]) == [(1, "a\ufffd b\ufffd")]
+    assert results["packing"].count() == 1
+
+
 def test_no_documents(spark, folder):
     documents(spark, []).write.parquet(table_path(folder, "documents"))
     packed = corpus_pipeline.run(spark, folder)
