@@ -111,7 +111,8 @@ class _Graph:
         for kind, value in reversed(list(items)) if self.backwards else items:
             if kind is _parser.SUBPATTERN:
                 _, flags_on, flags_off, inner = value
-                node = self.add_sequence(inner, node, bool((any_case * IGNORECASE | flags_on) & ~flags_off & IGNORECASE))
+                inner_any_case = bool(flags_on & IGNORECASE) or (any_case and not flags_off & IGNORECASE)
+                node = self.add_sequence(inner, node, inner_any_case)
             elif kind is _parser.BRANCH:
                 node = self.follow(*(self.add_sequence(option, self.follow(node), any_case) for option in value[1]))
             elif kind is _parser.MAX_REPEAT:

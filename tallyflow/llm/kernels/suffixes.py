@@ -38,7 +38,8 @@ class PrefixHashes:
         while unknown:
             step = (unknown + 1) // 2
             tried = agreed + step
-            agreed += step * (sums.take(first + tried) * first_scale - sums.take(second + tried) * second_scale == difference)
+            reached = sums.take(first + tried) * first_scale - sums.take(second + tried) * second_scale
+            agreed += step * (reached == difference)
             unknown -= step
         return agreed
 

@@ -124,7 +124,8 @@ class _Lines:
         stays[positions] = False
         kept_offsets, counts = offsets_of(stays)[self.offsets], np.diff(self.offsets)
         texts = pc.binary_join(to_lists(self.lines.filter(stays), kept_offsets), "\n")
-        return pa.StructArray.from_arrays([texts, counts, counts - np.diff(kept_offsets)], ["text", "n_lines", "n_dropped"])
+        dropped = counts - np.diff(kept_offsets)
+        return pa.StructArray.from_arrays([texts, counts, dropped], ["text", "n_lines", "n_dropped"])
 
 
 def _hashed_lines(docs: DataFrame, min_chars: int, text: str) -> DataFrame:
@@ -140,7 +141,9 @@ def _hashed_lines(docs: DataFrame, min_chars: int, text: str) -> DataFrame:
 
 
 def _probe_in_place(shards: DataFrame, shard_count: int, min_chars: int, text: str) -> Column:
-    index = shards.sparkSession.sparkContext.broadcast({shard: pickle.loads(arrays) for shard, arrays in shards.collect()})
+    """The rewritten texts, for shards that are known to fit a broadcast."""
+    loaded = {shard: pickle.loads(arrays) for shard, arrays in shards.collect()}
+    index = shards.sparkSession.sparkContext.broadcast(loaded)
 
     def drop_shared(texts: pa.Array, doc_ids: pa.Array) -> pa.Array:
         lines = _Lines(texts)

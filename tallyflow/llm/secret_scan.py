@@ -112,13 +112,13 @@ class SecretScanner:
         starts = np.flatnonzero((self._combined.accepts != 0)[states])
         matching = self._combined.accepts[states[starts]]
         for number, (rule, forwards) in enumerate(zip(self._rules, self._forwards)):
-            end = 0
-            for start in starts[matching >> number & 1 == 1].tolist():
-                if start < end:
-                    continue
+            own, end = starts[matching >> number & 1 == 1], 0
+            while len(own := own[np.searchsorted(own, end) :]):
+                start, own = int(own[0]), own[1:]
                 ends = forwards.longest_matches(data.data, start)
                 end = max(place for patterns, place in ends.items() if patterns & _WHOLE)
-                secret = max((place for found, place in ends.items() if found & _CONTEXT and place < end), default=start)
+                context_ends = (place for patterns, place in ends.items() if patterns & _CONTEXT and place < end)
+                secret = max(context_ends, default=start)
                 if end - secret >= rule.min_length:
                     yield start, number, secret, end
 

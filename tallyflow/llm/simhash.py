@@ -110,7 +110,8 @@ def simhash_texts(texts: pa.Array, shingle_words: int) -> pa.Array:
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
         hashes, counts = _shingle_hashes(texts[first : first + _TEXTS_AT_ONCE], shingle_words)
         cells = owners(offsets_of(counts)) * 256
-        tallies = (np.bincount(cells + byte, minlength=256 * len(counts)) for byte in hashes.view(np.uint8).reshape(-1, 8).T)
+        each_byte = hashes.view(np.uint8).reshape(-1, 8).T
+        tallies = (np.bincount(cells + byte, minlength=256 * len(counts)) for byte in each_byte)
         votes = np.hstack([tally.reshape(-1, 256) @ _BITS_OF_BYTE for tally in tallies])
         fingerprints.append(np.packbits(2 * votes > counts[:, None], bitorder="little").view("<i8"))
     return pa.array(np.concatenate(fingerprints))

@@ -30,8 +30,8 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (1, None),
         (2, ""),
         (3, " \t\n\x0b\x0c\r"),
-        (4, "one"),
-        (5, f"{prose(3, 40)}\n{shared}\n\x00 \U0001f600 é ▁   �\n"),
+        (4, "one\x1cword\x85by\xa0any\u2003rule"),
+        (5, f"{prose(3, 40)}\n{shared}\n\x00 \U0001f600 e\u0301 ▁ \u00a0 \ufffd\n"),
         (6, shared),
         (7, prose(4, 70)),
         (7, prose(4, 70)),

@@ -48,7 +48,7 @@ def test_worked_example(spark):
         (2, "ten chars!\nten chars!\nnine char\nÉÉÉÉÉÉÉÉÉÉ\nééééééééé"),
         (3, " \tTEN CHARS!\r\nnine char\n\néééééééééé\nééééééééé\nten chars!"),
         (4, "ten chars!"),
-        (5, " ten chars!\n"),
+        (5, "\u00a0ten chars!\n"),
     ]
     assert rows_of(drop_shared_lines(documents(spark, rows)), *COLUMNS) == [
         (2, rows[0][1], 5, 0),

@@ -55,7 +55,7 @@ def test_patterns_fit_and_meet_the_demand_exactly(histogram):
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_library(spark, vocabulary):
     path = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
-    rows = [*odd_rows(), (20, "It's <|endoftext|>ΟΔΟΣ ́x\x1c\x85 3.14")]
+    rows = [*odd_rows(), (20, "It's <|endoftext|>ΟΔΟΣ \u0301x\x1c\x85 3.14")]
     assert rows_of(packing.cut_into_pieces(documents(spark, rows), path, 2, 1000)) == library_pieces(rows, path, 1000)
 
 
@@ -90,7 +90,8 @@ def test_no_documents(spark, word_vocabulary):
 
 def test_the_layout_is_complete_and_has_little_padding(spark, data_dir, word_vocabulary):
     layout = packing_layout(spark, data_dir)
-    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in library_pieces(stored_rows(data_dir), word_vocabulary, 4096)]
+    pieces = library_pieces(stored_rows(data_dir), word_vocabulary, 4096)
+    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in pieces]
     assert rows_of(layout, "doc_id", "start", "length", "doc_tokens", "ids_crc32") == expected
     lengths = sequence_lengths(layout)
     assert max(lengths) <= 4096 and np.mean(lengths) > 0.985 * 4096

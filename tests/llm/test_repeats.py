@@ -58,7 +58,7 @@ def test_the_suffix_order_is_exact_even_if_hashes_collide(base):
 
 
 def test_worked_example(spark):
-    rows = [(1, "1abcde2"), (2, "3abcde4bcde5"), (3, "zzzzzz"), (4, "yyyyy"), (5, "6ab"), (6, "cde7"), (7, "mnopé mnopè")]
+    rows = enumerate(["1abcde2", "3abcde4bcde5", "zzzzzz", "yyyyy", "6ab", "cde7", "mnopé mnopè"], 1)
     assert listed(remove_repeats(documents(spark, rows), min_bytes=5)) == [
         (1, [(1, 6)], b"12"),
         (2, [(1, 6)], b"34bcde5"),

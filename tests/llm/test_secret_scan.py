@@ -16,7 +16,7 @@ from tests.llm.corpora import assert_extra_columns_pass, documents, in_order, od
 from tests.support.rows import rows_of
 
 FRAGMENTS = (
-    *("password", "PassWd", "secret", "TOKEN", "api_key", "apikey", "toKen", "AKIA", "Z9" * 7, "ab12" * 3, "ghp_"),
+    *("password", "PassWd", "secret", "TOKEN", "api_key", "apikey", "to\u212aen", "AKIA", "Z9" * 7, "ab12" * 3, "ghp_"),
     *("=", ":", " ", "'", '"', "\n", "é", "\U0001f600", "x", "-", "eyJa.", "Authorization: Bearer "),
 )
 
@@ -47,7 +47,8 @@ def test_one_pass_finds_what_each_regex_finds(scanner, texts):
 
 
 def test_a_dropped_match_still_uses_up_its_text(scanner):
-    assert scan(scanner, ["token=token: abcdefgh", "é token: abcdefgh", "token=abcde"]) == [[], [("assign", 2, 9, 17)], []]
+    texts = ["token=token: abcdefgh", "é token: abcdefgh", "token=abcde"]
+    assert scan(scanner, texts) == [[], [("assign", 2, 9, 17)], []]
 
 
 def test_matches_may_be_longer_than_a_lane_but_never_cross_texts(scanner):
@@ -68,7 +69,8 @@ def test_unsupported_syntax_is_refused(pattern):
 
 
 def test_odd_rows(spark):
-    rows = [*odd_rows(), (20, "é" * 300_000 + " AKIA" + "A1" * 8), (21, "password = 'hunter22'"), (21, "token:hunter22")]
+    rows = [*odd_rows(), (20, "é" * 300_000 + " AKIA" + "A1" * 8)]
+    rows += [(21, "password = 'hunter22'"), (21, "token:hunter22")]
     result = find_secrets(documents(spark, rows))
     found = [(doc_id, list(map(tuple, spans))) for doc_id, spans in result.select("doc_id", "secrets").collect()]
     assert in_order(found) == in_order((doc_id, by_regex(text)) for doc_id, text in rows)

@@ -57,5 +57,6 @@ def test_held_out_accuracy(spark, large_data_dir):
 def test_held_out_labels_change_no_score(spark, data_dir, tmp_path):
     read_table(spark, data_dir, "documents").write.parquet(table_path(str(tmp_path), "documents"))
     flipped = "if(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic) AS toxic"
-    read_table(spark, data_dir, "labels").selectExpr("doc_id", flipped).write.parquet(table_path(str(tmp_path), "labels"))
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", flipped)
+    labels.write.parquet(table_path(str(tmp_path), "labels"))
     assert rows_of(toxicity_scores(spark, str(tmp_path))) == rows_of(toxicity_scores(spark, data_dir))
