@@ -40,10 +40,10 @@ class Commands:
 def add_connector_options(parser: ArgumentParser, name: str, connector: str) -> None:
     """Add an option that may be repeated, and that gathers the pairs for a `dict`."""
     purpose = f"passed on to the {connector}; may be repeated"
-    parser.add_argument(f"--{name}", type=_key_and_value, action="append", default=[], metavar="KEY=VALUE", help=purpose)
+    parser.add_argument(f"--{name}", type=_pair, action="append", default=[], metavar="KEY=VALUE", help=purpose)
 
 
-def _key_and_value(text: str) -> tuple[str, str]:
+def _pair(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not (key and equals):
         raise ArgumentTypeError("expected KEY=VALUE")

@@ -31,7 +31,7 @@ def add_commands(commands: Commands) -> None:
     extend = commands.add("load-table", _load_table, assets="TABLE", history="TABLE", table="NAME", audit="FOLDER")
     extend.add_argument("mode", choices=["append", "catch-up"])
     extend.add_argument("--wells", metavar="TABLE", help="the assets are meters, to be joined to these wells first")
-    extend.add_argument("--descriptions", type=lambda names: names.split(","), metavar="A,B", help="the columns to copy")
+    extend.add_argument("--descriptions", type=lambda names: names.split(","), metavar="A,B", help="columns to copy")
     for parser in (load, extend):
         _add_window_options(parser)
 

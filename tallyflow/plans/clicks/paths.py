@@ -51,7 +51,8 @@ def _frequent_prefixes(candidates: DataFrame, min_length: int, min_users: int) -
     """The frequent paths among the beginnings of the candidates, and the longest of them at each start."""
     lengths = candidates.withColumn("length", F.explode(F.sequence(F.lit(min_length), F.size("path"))))
     prefixes = lengths.select(*_START, F.slice("path", 1, F.col("length")).alias("path"))
-    per_user = prefixes.groupBy("path", "user_id").agg(F.count_distinct("visit").alias("visits"), F.count("*").alias("uses"))
+    own_counts = F.count_distinct("visit").alias("visits"), F.count("*").alias("uses")
+    per_user = prefixes.groupBy("path", "user_id").agg(*own_counts)
     counts = F.count("*").alias("users"), F.sum("visits").alias("visits"), F.sum("uses").alias("uses")
     frequent = materialize(per_user.groupBy("path").agg(*counts).where(F.col("users") >= min_users))
     followed = HotKeys.find(frequent, ["path"], "uses").join(prefixes, frequent.select("path"))

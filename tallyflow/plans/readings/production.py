@@ -61,12 +61,12 @@ def downtime_losses(meters: DataFrame, history: DataFrame, look_back: timedelta
     """
     points = PointMap.of_metrics(meters, "flow_rate")
     buckets = checkpoint(kept_buckets(points.prefilter(history)).where("value >= 0").drop("readings"))
-    time = F.col("timestamp")
+    time, turns = F.col("timestamp"), F.expr("(value = 0) <> (next_value = 0)")
     runs = (
         Sequences.of(buckets, ["point_id"], ["timestamp"])
         .with_next(next_time="timestamp", next_value="value")
         .with_columns(stopped_at=time, last_slot=time, resumed_at=F.expr("if(next_value > 0, next_time, NULL)"))
-        .runs(F.expr("(value = 0) <> (next_value = 0)"), value=F.max, stopped_at=F.min, last_slot=F.max, resumed_at=F.max)
+        .runs(turns, value=F.max, stopped_at=F.min, last_slot=F.max, resumed_at=F.max)
     )
     down_hours = minutes_between("stopped_at", F.coalesce("resumed_at", F.col("last_slot") + F.lit(STEP))) / 60
     stops = runs.where("value = 0").select("point_id", "stopped_at", "resumed_at", down_hours.alias("down_hours"))

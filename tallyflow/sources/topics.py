@@ -66,8 +66,9 @@ class TextFolder:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         records = file_stream(spark, self.options).text(self.path).select("value", F.col("_metadata").alias("file"))
-        # A block of a file has no more lines than bytes, so this rises through the whole file.
-        position = F.col("file.file_block_start") + _line_in_block(F.xxhash64("file.file_path", "file.file_block_start"))
+        # A block of a file has no more lines than bytes, so the position rises through the whole file.
+        block_start = F.col("file.file_block_start")
+        position = block_start + _line_in_block(F.xxhash64("file.file_path", block_start))
         # Two hashes of the file name, together, tell its messages from those of any other file.
         offset = F.shiftleft(F.shiftrightunsigned(F.xxhash64("file.file_name"), 34), 32) + position
         return _as_messages(records, offset, F.hash("file.file_name"), F.col("file.file_modification_time"))

@@ -104,7 +104,8 @@ def click_store_rebuild(spark: SparkSession, data_dir: str, folder: str | None =
         return clicks.select("click_id", F.struct(*CLICK_FIELDS[1:]).alias(name))
 
     compared = fields_as("old", flatten(old)).join(fields_as("new", flatten(store.read())), "click_id", "left")
-    compared = compared.join(fields_as("aside", spark.read.parquet(f"{folder}/set_aside").distinct()), "click_id", "left")
+    set_aside = spark.read.parquet(f"{folder}/set_aside").distinct()
+    compared = compared.join(fields_as("aside", set_aside), "click_id", "left")
     status = F.expr(
         "CASE WHEN new = old THEN 'intact' WHEN new IS NOT NULL THEN 'nulls_emptied' "
         "WHEN aside IS NOT NULL THEN 'set_aside' ELSE 'missing' END AS status"

@@ -21,7 +21,8 @@ _AS_MOVED = ", ".join(f"if(published, coalesce({name}, ''), {name}) AS {name}" f
 
 CLICK_STORE_REBUILD = f"""{WITH_UPSERTED_CLICKS}
 SELECT {_AS_MOVED}, CASE WHEN NOT published THEN 'set_aside'
-    WHEN {" || ".join(f"clicks.{name}" for name in CLICK_FIELDS)} IS NULL THEN 'nulls_emptied' ELSE 'intact' END AS status
+    WHEN {" || ".join(f"clicks.{name}" for name in CLICK_FIELDS)} IS NULL THEN 'nulls_emptied'
+    ELSE 'intact' END AS status
 FROM clicks JOIN ({CLICK_TOPIC_PUBLISH}) USING (click_id)"""
 
 STREAM_PAGE_TRAFFIC = f"""{WITH_MESSAGES}

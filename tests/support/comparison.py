@@ -38,7 +38,8 @@ def _sorted(table: pa.Table) -> pa.Table:
     """Lists, which Arrow can neither sort nor compare, become their text."""
     for position, field in enumerate(table.schema):
         if pa.types.is_list(field.type):
-            table = table.set_column(position, field.name, pa.array(map(repr, table[position].to_pylist()), pa.string()))
+            texts = pa.array(map(repr, table[position].to_pylist()), pa.string())
+            table = table.set_column(position, field.name, texts)
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 

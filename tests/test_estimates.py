@@ -193,8 +193,9 @@ def test_every_measured_slot_is_scored_and_every_error_code_is_a_fault(spark, re
 
 
 def test_flow_predictions_are_not_capped(spark):
-    meters = frame(spark, [(1, 1, 2, 3)], "container_id long, differential_pressure long, static_pressure long, flow_rate long")
+    schema = "container_id BIGINT, differential_pressure BIGINT, static_pressure BIGINT, flow_rate BIGINT"
     examples = {"00:00": (1, 1, 5000), "01:00": (9, 9, 1)}
-    readings = [(point, at(clock), value) for clock, values in examples.items() for point, value in enumerate(values, 1)]
-    predicted = models.predict_flow(meters, frame(spark, readings, SCHEMAS["point_history"]), at("00:30"), min_examples=1)
+    readings = [(point, at(clock), value) for clock, row in examples.items() for point, value in enumerate(row, 1)]
+    meters, history = frame(spark, [(1, 1, 2, 3)], schema), frame(spark, readings, SCHEMAS["point_history"])
+    predicted = models.predict_flow(meters, history, at("00:30"), min_examples=1)
     assert rows_of(predicted, "predicted_flow_rate") == [(45_000,)]

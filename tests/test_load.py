@@ -181,7 +181,8 @@ def test_a_text_column_must_be_named_as_a_description(assets, history, target, a
     with pytest.raises(ValueError, match="owner"):
         load_series("refresh", owned, history, target, audit, SETTINGS)
     assert not target.exists()
-    load_series("refresh", owned, history, target, audit, replace(SETTINGS, descriptions=[*SETTINGS.descriptions, "owner"]))
+    settings = replace(SETTINGS, descriptions=[*SETTINGS.descriptions, "owner"])
+    load_series("refresh", owned, history, target, audit, settings)
     assert rows_of(target.read(), "owner") == [("north field",)] * 7
 
 
@@ -190,7 +191,8 @@ def test_an_existing_catalog_table_is_widened_and_continued_in_place(spark, hist
     spark.sql(f"CREATE TABLE theirs ({columns}) USING parquet PARTITIONED BY (series_date)")
     spark.sql("INSERT INTO theirs VALUES ('old', TIMESTAMP_NTZ '2024-01-01 00:30', 20, 1, DATE '2024-01-01')")
     record_span(audit, at("00:30"), at("00:30"))
-    assets, target = frame(spark, [(1, COUNTER)], "container_id long, counter long"), ExistingTable(spark, "theirs", partitioning=BY_DATE)
+    assets = frame(spark, [(1, COUNTER)], "container_id BIGINT, counter BIGINT")
+    target = ExistingTable(spark, "theirs", partitioning=BY_DATE)
     settings = replace(SETTINGS, until=at("01:00"), calculations=[Rolling("mean", "counter", "1 hour", "mean")])
 
     with pytest.raises(SchemaMismatch, match="other is missing"):
@@ -215,7 +217,8 @@ def test_new_and_returning_meters_cause_no_search_of_old_months(spark, history,
     for meters in ([1, 2], [1], [1]):
         append(*meters)
     # Meter 2 was last stored in April, and the last load began in July. Any read of another old month now fails.
-    for file in target.read().where("month(timestamp) IN (2, 3, 5, 6)").select(F.input_file_name()).distinct().collect():
+    other_months = target.read().where("month(timestamp) IN (2, 3, 5, 6)")
+    for file in other_months.select(F.input_file_name()).distinct().collect():
         Path(urlparse(file[0]).path).write_text("damaged for the test")
     assert rows_of(append(1, 2, 3).select("container_id", "counter").distinct()) == [(1, 64), (2, 64), (3, None)]
 

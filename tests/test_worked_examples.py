@@ -80,7 +80,8 @@ def test_page_transitions(run):
         ("a", at("10:32"), "/z"),
         *[("b", at(clock), url) for clock, url in [("10:00", "/x"), ("10:01", None), ("10:29:59", "/y")]],
     )
-    assert run("page_transitions", click_store=stored) == [("/x", "/x", 1, 1, 1 / 3, 0), ("/x", "/y", 2, 2, 2 / 3, 959.5)]
+    expected = [("/x", "/x", 1, 1, 1 / 3, 0), ("/x", "/y", 2, 2, 2 / 3, 959.5)]
+    assert run("page_transitions", click_store=stored) == expected
 
 
 def test_frequent_click_paths(run):
@@ -97,7 +98,8 @@ def test_frequent_click_paths(run):
 
 def test_user_retention(run):
     sunday_night, monday = at("23:59:59.999999", 7), at("00:00", 8)
-    stored = clicks(("a", sunday_night), ("a", monday), ("b", at("00:00")), ("b", at("00:00", 22)), ("c", monday), ("", monday))
+    returning = [("a", sunday_night), ("a", monday), ("b", at("00:00")), ("b", at("00:00", 22))]
+    stored = clicks(*returning, ("c", monday), ("", monday))
     assert run("user_retention", click_store=stored) == [
         (january(1), 0, 2, 2, 1),
         (january(1), 1, 1, 2, 0.5),
@@ -154,7 +156,8 @@ def test_report_index_changes(run):
 
 
 def test_click_store_rebuild_accounts_for_every_click_and_publishes_once(spark, run, tmp_path):
-    stored, rest = clicks(("a", "noon"), (None, "noon"), (None, "noon", "/a,b")), ("North", "city", "browser", "os", "device")
+    stored = clicks(("a", "noon"), (None, "noon"), (None, "noon", "/a,b"))
+    rest = ("North", "city", "browser", "os", "device")
     for _ in range(2):
         assert run("click_store_rebuild", f"{tmp_path}/move", click_store=stored) == [
             ("k000", "a", "noon", "/", *rest, "intact"),
@@ -166,7 +169,7 @@ def test_click_store_rebuild_accounts_for_every_click_and_publishes_once(spark,
 
 
 def test_time_weighted_means(run):
-    readings = [(1, at("12:00"), 1), (1, at("12:00"), 1), (1, at("12:00"), 4), (1, at("21:00"), 10), (1, at("00:00", 3), 99)]
+    readings = [*((1, at("12:00"), value) for value in (1, 1, 4)), (1, at("21:00"), 10), (1, at("00:00", 3), 99)]
     readings += [(1, at("22:00"), 10000), (1, at("23:00"), NAN), (1, None, 5), (2, at("12:00"), 5)]
     assert run("time_weighted_means", point_history=readings) == [(1, january(1), 43200, 4), (1, january(2), 86400, 10)]
 
@@ -231,7 +234,8 @@ def test_meter_downtime_losses(run):
 
 def test_series_load_context(run):
     cursor, nulls = datetime(2006, 1, 1, 12), (None,) * 6
-    recent, idle = [(7, cursor - 47 * QUARTER, 1, *nulls), (7, cursor, 2, *nulls)], (8, cursor - 48 * QUARTER, 3, *nulls)
+    recent = [(7, cursor - 47 * QUARTER, 1, *nulls), (7, cursor, 2, *nulls)]
+    idle = (8, cursor - 48 * QUARTER, 3, *nulls)
     unused = [(7, cursor - 48 * QUARTER), (7, cursor + QUARTER), (8, cursor - 49 * QUARTER), (9, cursor)]
     series = [*recent, idle, *((*key, 0, *nulls) for key in unused)]
     tables = {"meters": [meter(7), meter(8)], "wells": [], "meter_series": series}
