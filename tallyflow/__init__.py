@@ -1,3 +1,3 @@
-"""Clickstream and meter telemetry jobs for Apache Spark."""
+"""Clickstream, meter telemetry and text corpus jobs for Apache Spark."""
 
 __version__ = "0.1.0"
