@@ -64,10 +64,12 @@ def packing_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document into SentencePiece ids and decode them again, with digests of both."""
-    model = _vocabulary_path(tokenizer_dir, PIECE_MODEL)
-    decoded = sentence_pieces.decode_pieces(sentence_pieces.encode_pieces(_documents(spark, data_dir), model), model)
+    decoded = sentence_pieces.round_trip(_documents(spark, data_dir), _vocabulary_path(tokenizer_dir, PIECE_MODEL))
     return decoded.selectExpr(
-        "doc_id", "length(ids) DIV 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+        "doc_id",
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

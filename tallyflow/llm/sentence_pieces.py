@@ -7,6 +7,7 @@ fails the job. Nothing is shuffled.
 """
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyflow.llm.batches import map_arrays, map_texts, text_slices
+from tallyflow.llm.batches import map_arrays, map_batches, map_texts, text_or_empty, text_slices
 from tallyflow.llm.kernels.memo import TOKEN, WordMemo
 from tallyflow.llm.kernels.merges import merge_symbols
 from tallyflow.llm.kernels.ragged import flat_bytes, to_binary
@@ -43,7 +44,8 @@ def encode_pieces(
     raises a `ValueError` at once.
     """
     model = _share_model(docs, model_path)
-    return docs.withColumn("ids", map_texts(lambda texts: _codec(model.value).encode(texts, check_every), "binary", text))
+    ids = map_texts(lambda texts: _codec(model.value).encode(texts, check_every), "binary", text)
+    return docs.withColumn("ids", ids)
 
 
 def decode_pieces(
@@ -58,6 +60,22 @@ def decode_pieces(
     return rows.withColumn("decoded", map_arrays(decode, "string", F.coalesce(ids, F.lit(b""))))
 
 
+def round_trip(
+    docs: DataFrame, model_path: str, check_every: int = DEFAULT_CHECK_EVERY, text: str = "text"
+) -> DataFrame:
+    """Each row's `doc_id`, `ids` and `decoded` text, in one Python worker where the two steps would take two."""
+    model = _share_model(docs, model_path)
+
+    def encode_and_decode(batch: pa.RecordBatch) -> Iterator[list]:
+        codec = _codec(model.value)
+        for rows in text_slices(batch["text"]):
+            ids = codec.encode(batch["text"][rows], check_every)
+            yield [batch["doc_id"][rows], ids, codec.decode(ids, check_every)]
+
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty(text).alias("text"))
+    return map_batches(texts, encode_and_decode, "doc_id long, ids binary, decoded string")
+
+
 def _share_model(rows: DataFrame, model_path: str) -> Broadcast:
     """The model file, whose size does not depend on the data, need only exist where the job is started."""
     model = Path(model_path).read_bytes()
