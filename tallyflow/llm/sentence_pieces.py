@@ -2,8 +2,8 @@
 
 Merges come from a score-ordered agenda of adjacent symbol pairs. No merge can join two characters that no
 piece holds side by side, so texts are first cut at such places and each distinct segment is merged once.
-The sentencepiece library reads the model, normalises the texts and checks every Arrow batch; a difference
-fails the job. Nothing is shuffled.
+The sentencepiece library reads the model, normalises the texts and checks every Arrow batch: all segments
+that it merged, and some whole texts. A difference fails the job. Nothing is shuffled.
 """
 
 import re
@@ -30,7 +30,10 @@ _SPACE_SYMBOL = "\u2581"
 _REPLACEMENT = "\ufffd"
 # Control ids decode to nothing but end a run of byte pieces. This byte, never valid in UTF-8, stands for them.
 _CONTROL_BYTE = b"\xff"
+# A noncharacter, which no vocabulary holds, keeps segments apart when the library checks them in one call.
+_DIVIDER = "\uffff"
 _UNDECODABLE = re.compile("[\udc80-\udcff]")
+_MISMATCH = "The library encodes a text differently; is the model a plain merge-type one?"
 
 
 def encode_pieces(
@@ -38,7 +41,7 @@ def encode_pieces(
 ) -> DataFrame:
     """Add `ids`: those of each whole text between the begin and end ids, as little-endian 32-bit integers.
 
-    The first text of each batch and every `check_every`th after it are also encoded by the library; 1 checks
+    The first text of each batch and every `check_every`th after it are also checked whole; 1 checks
     them all. A null text is an empty one and has just the two ids. Every row is treated by itself, repeated
     ones too. Other columns pass through, except that one named `ids` is replaced. A model of another type
     raises a `ValueError` at once.
@@ -123,7 +126,7 @@ class PieceCodec:
         self._may_cut[:, 0x80:0xC0] = False
         for left, right in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
             self._may_cut[left, right] = False
-        self._memo = WordMemo(lambda segments: map(self._encode_segment, segments))
+        self._memo = WordMemo(self._encode_segments)
 
     def encode(self, texts: pa.Array, check_every: int) -> pa.Array:
         """The packed ids of each text."""
@@ -142,7 +145,7 @@ class PieceCodec:
 
         for row in range(0, len(texts), check_every):
             if ids[offsets[row] : offsets[row + 1]].tolist() != library.encode(texts[row], add_bos=True, add_eos=True):
-                raise ValueError("The library encodes a text differently; is the model a plain merge-type one?")
+                raise ValueError(_MISMATCH)
         return to_binary(ids, offsets)
 
     def decode(self, packed: pa.Array, check_every: int) -> pa.Array:
@@ -162,6 +165,13 @@ class PieceCodec:
                 raise ValueError("The library decodes some ids differently")
         return pa.array(texts, pa.string())
 
+    def _encode_segments(self, segments: list[str]) -> list[bytes]:
+        encoded = list(map(self._encode_segment, segments))
+        by_library = np.array(self._library.encode(_DIVIDER.join(["", *segments, ""])), TOKEN).tobytes()
+        if not by_library.endswith(self._spell(_DIVIDER).join([b"", *encoded, b""])):
+            raise ValueError(_MISMATCH)
+        return encoded
+
     def _encode_segment(self, segment: str) -> bytes:
         known = self._ids.get
         return b"".join([known(piece) or self._spell(piece) for piece in merge_symbols(segment, self._costs)])
