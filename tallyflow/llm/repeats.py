@@ -11,7 +11,7 @@ suffixes mostly share an anchor and travel together as one *stretch* of text.
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,8 @@ _BYTES_AT_ONCE = 2**18
 _SUFFIXES_AT_ONCE = 2**16
 _NARROWING = 4
 _DOCUMENT = ("doc_id", "text_hash")
+_ANCHORS = "doc_id long, text_hash int, start long, length int, anchor long"
+_STRETCHES = f"{_ANCHORS}, lead int, text binary"
 _SPANS = "doc_id long, text_hash int, start long, end long"
 
 
@@ -67,7 +69,9 @@ def remove_repeats(
     passages = suspects.select(*_DOCUMENT, F.col("text").cast("binary"), F.inline(F.col(found)["spans"]))
     passages = passages.selectExpr(*_DOCUMENT, "start", "substring(text, int(start) + 1, int(end - start)) AS text")
 
-    stretches, copied = _in_small_buckets(_stretches(passages, min_bytes, with_text=True), min_bytes, bucket_stretches)
+    cut = materialize(map_batches(passages, partial(_cut_stretches, min_bytes=min_bytes), _STRETCHES))
+    stretches, copied = _in_small_buckets(cut.where("anchor IS NOT NULL").drop("length"), min_bytes, bucket_stretches)
+    copied.append(cut.where("anchor IS NULL").selectExpr(*_DOCUMENT, "start", "start + length AS end"))
     members = F.collect_list(F.struct(*_DOCUMENT, "start", "lead", "text")).alias("stretches")
     buckets = stretches.repartition("anchor").groupBy("anchor").agg(members).where("size(stretches) > 1")
     repeated = map_batches(buckets, lambda batch: _sort_buckets(batch["stretches"], min_bytes), _SPANS)
@@ -78,7 +82,7 @@ def remove_repeats(
 
 
 def _spans_of_shared_anchors(passages: DataFrame, min_bytes: int) -> DataFrame:
-    anchored = materialize(_stretches(passages, min_bytes, with_text=False))
+    anchored = materialize(map_batches(passages, partial(_list_anchors, min_bytes=min_bytes), _ANCHORS))
     shared = materialize(anchored.groupBy("anchor").count().where("count > 1"))
     suspects = HotKeys.find(shared, ["anchor"], weight="count").join(anchored, shared.drop("count"))
     return suspects.selectExpr(*_DOCUMENT, "start", "start + length AS end")
@@ -96,22 +100,37 @@ def _with_spans(docs: DataFrame, spans: DataFrame, text: str) -> tuple[DataFrame
     return attach(docs, document_keys(text), merged, size)
 
 
-def _stretches(passages: DataFrame, min_bytes: int, with_text: bool) -> DataFrame:
-    """Each stretch's `anchor` hash and `start`, and either its `length` or its `text` and the anchor's `lead` in it."""
+def _list_anchors(passages: pa.RecordBatch, min_bytes: int) -> Iterator[list]:
+    """The document, start, length and anchor hash of each stretch."""
+    data, offsets = flat_bytes(passages["text"])
+    for anchors, firsts, lengths, _ in _find_stretches(data, offsets, min_bytes):
+        yield [*_places(passages, offsets, firsts), lengths, anchors]
 
-    def cut(batch: pa.RecordBatch) -> Iterator[list]:
-        data, offsets = flat_bytes(batch["text"])
-        for anchors, firsts, lengths, leads in _find_stretches(data, offsets, min_bytes):
-            rows = np.searchsorted(offsets, firsts, "right") - 1
-            keys = [anchors, *(batch[name].take(rows) for name in _DOCUMENT)]
-            keys.append(batch["start"].to_numpy()[rows] + firsts - offsets[rows])
-            if with_text:
-                yield [*keys, leads, to_binary(data[ranges(firsts, lengths)], offsets_of(lengths))]
-            else:
-                yield [*keys, lengths]
 
-    extra = "lead int, text binary" if with_text else "length int"
-    return map_batches(passages, cut, f"anchor long, doc_id long, text_hash int, start long, {extra}")
+def _cut_stretches(passages: pa.RecordBatch, min_bytes: int) -> Iterator[list]:
+    """Like `_list_anchors`, with the anchor's lead in the stretch and the text.
+
+    Of equal stretches that lie close together only one goes on. The runs that they all cover are repeats
+    for certain, and become rows without an anchor.
+    """
+    data, offsets = flat_bytes(passages["text"])
+    for anchors, firsts, lengths, leads in _find_stretches(data, offsets, min_bytes):
+        texts = to_binary(data[ranges(firsts, lengths)], offsets_of(lengths)).dictionary_encode()
+        _, kept, copies = np.unique(texts.indices, return_index=True, return_counts=True)
+        yield [*_places(passages, offsets, firsts[kept]), lengths[kept], anchors[kept], leads[kept], texts.dictionary]
+
+        is_copy = copies[texts.indices.to_numpy()] > 1
+        starts, ends = firsts[is_copy], (firsts + lengths)[is_copy]
+        runs = run_offsets(np.cumsum(starts >= np.roll(ends, 1)))
+        starts, ends = starts[runs[:-1]], ends[runs[1:] - 1]
+        yield [*_places(passages, offsets, starts), ends - starts, *[pa.nulls(len(starts))] * 3]
+
+
+def _places(passages: pa.RecordBatch, offsets: np.ndarray, positions: np.ndarray) -> list:
+    """The document of each position in the bytes of a batch, and where that is in the document's text."""
+    rows = np.searchsorted(offsets, positions, "right") - 1
+    starts = passages["start"].to_numpy()[rows] + positions - offsets[rows]
+    return [*(passages[name].take(rows) for name in _DOCUMENT), starts]
 
 
 def _find_stretches(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -133,7 +152,6 @@ def _find_stretches(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> It
 def _in_small_buckets(stretches: DataFrame, min_bytes: int, limit: int) -> tuple[DataFrame, list[DataFrame]]:
     """Stretches with at most `limit` for each anchor, and the spans of the copies that were merged on the way."""
     settled, copied, width = [], [], min_bytes
-    stretches = materialize(stretches)
     while (crowded := crowded_groups(stretches, "anchor", limit)) is not None:
         counted = with_part_count(stretches, crowded, limit)
         settled.append(counted.where("parts = 1").drop("parts"))
