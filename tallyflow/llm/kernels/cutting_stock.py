@@ -8,9 +8,10 @@ import numpy as np
 
 _EPSILON = 1e-9
 # The search ends when the number of bins is proven to be within this share of the least possible.
-_GAP = 1e-4
-_MOST_PRICINGS = 2_000
-_PIVOTS_PER_PRICING = 32
+_GAP = 1e-5
+# Every basis is a valid packing, so stopping early can only cost padding.
+_MOST_PRICINGS = 500
+_PIVOTS_PER_PRICING = 4
 
 
 def plan_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -37,10 +38,9 @@ def plan_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[
 
 def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The patterns, one per row, and their fractional numbers of bins, by the revised simplex method."""
-    basis = np.diag(capacity // sizes)
-    inverse = np.diag(1 / (capacity // sizes))
     # Slightly uneven demands keep the method from cycling through equally good bases.
-    bins = inverse @ (demand + np.linspace(1e-6, 2e-6, len(sizes)))
+    basis, bins = _starting_basis(sizes, demand + np.linspace(1e-6, 2e-6, len(sizes)), capacity)
+    inverse = np.linalg.inv(basis.T)
     least = sizes @ demand / capacity
 
     for _ in range(_MOST_PRICINGS):
@@ -72,6 +72,21 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return contents[capacity - sizes] + np.eye(len(sizes))
 
 
+def _starting_basis(sizes: np.ndarray, left: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns of one or two sizes and their bins. Each uses up one size, so they are independent."""
+    basis, bins = np.zeros((len(sizes), len(sizes)), np.int64), np.zeros(len(sizes))
+    unserved = np.argsort(-sizes)
+    while len(unserved):
+        pattern = np.zeros_like(sizes)
+        pattern[unserved[0]], room = divmod(capacity, sizes[unserved[0]])
+        pattern[unserved[sizes[unserved] <= room][:1]] = 1
+        used = np.flatnonzero(pattern)
+        row = used[(left[used] / pattern[used]).argmin()]
+        basis[row], bins[row] = pattern, left[row] / pattern[row]
+        left, unserved = np.maximum(left - bins[row] * pattern, 0), unserved[unserved != row]
+    return basis, bins
+
+
 def _pivot(inverse: np.ndarray, bins: np.ndarray, column: np.ndarray) -> int:
     """Bring `column` into the basis, in place, and return the row that it takes."""
     used = np.flatnonzero(column)
