@@ -5,7 +5,6 @@ over that small histogram chooses which lengths share a sequence, and each piece
 rank among the pieces of its length.
 """
 
-import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -14,12 +13,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tallyflow.llm.batches import map_batches, text_or_empty, text_slices
 from tallyflow.llm.kernels.cutting_stock import plan_patterns
-from tallyflow.llm.kernels.memo import TOKEN, WordMemo
-from tallyflow.llm.kernels.ragged import offsets_of, owners, ranges, split_words, to_binary
+from tallyflow.llm.kernels.memo import TOKEN
+from tallyflow.llm.kernels.ragged import offsets_of, owners, ranges, to_binary
+from tallyflow.llm.kernels.tokens import BatchTokenizer
 from tallyflow.operators.joins import broadcast_if_fits, row_bytes
 from tallyflow.workspace import materialize
 
@@ -28,7 +27,6 @@ DEFAULT_CAPACITY = 4096
 # Lengths are rounded up to at most this many sizes, each a row of the linear program.
 _MOST_SIZES = 512
 _PIECES_PER_BUCKET = 20_000
-_SPACING_PROBE = "It's a\tTest,  of\n\n12 \r\nwords \u0301 .\x0b\x0c\u03a3 end "
 
 
 def cut_into_pieces(
@@ -122,25 +120,5 @@ def _slots(spark: SparkSession, histogram: dict[int, int], room: int) -> DataFra
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> "_BatchTokenizer":
-    return _BatchTokenizer(definition)
-
-
-class _BatchTokenizer:
-    """A tokenizer that drops white space sees each distinct word once. Any other sees whole texts."""
-
-    def __init__(self, definition: str):
-        self._library = Tokenizer.from_str(definition)
-        self._library.no_padding()
-        self._library.no_truncation()
-        self._memo = WordMemo(self._encode)
-        self._drops_white_space = b"".join(self._encode(_SPACING_PROBE.split())) == self._encode([_SPACING_PROBE])[0]
-
-    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, text_offsets = split_words(texts) if self._drops_white_space else (texts, np.arange(len(texts) + 1))
-        ids, word_offsets = self._memo.ids(words)
-        return ids, word_offsets[text_offsets]
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        encodings = self._library.encode_batch_fast(words, add_special_tokens=False)
-        return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
+def _tokenizer(definition: str) -> BatchTokenizer:
+    return BatchTokenizer(definition)
