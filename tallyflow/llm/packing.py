@@ -26,7 +26,8 @@ DEFAULT_CAPACITY = 4096
 
 # Lengths are rounded up to at most this many sizes, each a row of the linear program.
 _MOST_SIZES = 512
-_PIECES_PER_BUCKET = 20_000
+# One task ranks a bucket, which holds at most this share of the pieces and at most so many.
+_BUCKET_SHARE, _MOST_PER_BUCKET = 1 / 1024, 20_000
 
 
 def cut_into_pieces(
@@ -97,7 +98,8 @@ def padded_length(tokens: Column, capacity: int = DEFAULT_CAPACITY) -> Column:
 
 def _rank(sized: DataFrame, histogram: dict[int, int], room: int) -> DataFrame:
     """Number the pieces of each size from 0. A common size is ranked in buckets, which are then lined up."""
-    buckets = [histogram.get(size, 0) // _PIECES_PER_BUCKET + 1 for size in range(room + 1)]
+    per_bucket = min(int(sum(histogram.values()) * _BUCKET_SHARE) + 1, _MOST_PER_BUCKET)
+    buckets = [histogram.get(size, 0) // per_bucket + 1 for size in range(room + 1)]
     spread = sized.withColumn("draw", F.xxhash64("piece"))
     spread = spread.withColumn("bucket", F.expr(f"pmod(draw, array({', '.join(map(str, buckets))})[int(size)])"))
     earlier = F.sum("count").over(Window.partitionBy("size").orderBy("bucket")) - F.col("count")
