@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyflow.llm.kernels.pu_learning import Examples
-from tallyflow.llm.kernels.ragged import count_pairs, flat_bytes, owners, split_words, to_binary
+from tallyflow.llm.kernels.ragged import count_pairs, flat_bytes, offsets_of, owners, ranges, split_words, to_binary
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 _PUNCTUATION = string.punctuation.encode()
@@ -35,9 +35,21 @@ class Terms:
 
     def examples(self, vocabulary: pa.Array) -> Examples:
         """Each text's terms of the vocabulary. A value rises towards 1 with the term's share of the words."""
+        return self._examples(vocabulary, self._offsets)
+
+    def passages(self, vocabulary: pa.Array, min_words: int) -> tuple[Examples, np.ndarray]:
+        """The same for equal passages of at least `min_words`, or a whole shorter text, and each text's first one."""
+        lengths = np.diff(self._offsets)
+        counts = np.maximum(lengths // min_words, 1)
+        firsts = offsets_of(counts)
+        text, number = owners(firsts), ranges(np.zeros_like(counts), counts)
+        starts = self._offsets[text] + number * lengths[text] // counts[text]
+        return self._examples(vocabulary, np.append(starts, self._offsets[-1])), firsts[:-1]
+
+    def _examples(self, vocabulary: pa.Array, offsets: np.ndarray) -> Examples:
         numbers = pc.index_in(pa.concat_arrays(self._kinds), vocabulary).fill_null(-1).to_numpy()
         features = numbers.reshape(len(self._kinds), -1).take(self._words, axis=1)
-        is_known, rows = features >= 0, np.broadcast_to(owners(self._offsets), features.shape)
+        is_known, rows = features >= 0, np.broadcast_to(owners(offsets), features.shape)
         rows, features, counts = count_pairs(rows[is_known], features[is_known])
-        dilution = np.diff(self._offsets) / _HALF_VALUE_WORDS
+        dilution = np.diff(offsets) / _HALF_VALUE_WORDS
         return Examples(rows, features, counts / (counts + dilution[rows]), len(dilution))

@@ -29,6 +29,7 @@ DEFAULT_THRESHOLD = 0.7
 _LEAST_EVIDENCE = 11
 _LEAST_LIFT = 3
 _PENALTY = 1e-6
+_PASSAGE_WORDS = 400
 _LEAST_PRIOR = 1e-4
 _ROLES = ("is_unlabelled", "is_positive")
 
@@ -41,10 +42,14 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, text: ColumnOrName = "text") -> Column:
-        """From 0 to 1, by the whole text and nothing else. An empty or null text has the score of the bias alone."""
+        """From 0 to 1: the score of the text's worst passage, so that length cannot dilute abuse.
+
+        Nothing but the text counts. An empty or null one has the score of the bias alone.
+        """
 
         def score_texts(texts: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(Terms(texts).examples(pa.array(self.terms, pa.string())).margins(self.weights)))
+            passages, firsts = Terms(texts).passages(pa.array(self.terms, pa.string()), _PASSAGE_WORDS)
+            return pa.array(sigmoid(np.maximum.reduceat(passages.margins(self.weights), firsts)))
 
         return map_texts(score_texts, "double", text)
 

@@ -18,9 +18,10 @@ INSULTS = ("zorbling", "Zorblings!", "quaffhead,")
 def test_learns_from_a_few_positives_and_no_negatives(spark):
     clean = odd_rows() + [(100 + n, prose(n, 50)) for n in range(450)]
     toxic = [(1000 + n, f"{prose(-n, 50)} {INSULTS[n % 3]}") for n in range(90)]
+    toxic.append((2000, " ".join([prose(0, 50_000), *INSULTS * 4])))
     docs = documents(spark, clean + toxic)
     confirmed = frame(spark, [(1000 + n % 45,) for n in range(60)] + [(None,), (99_999,)], "doc_id long")
-    kept = drop_toxic(docs, train_toxicity(docs, confirmed, prior=90 / 556, max_unlabelled=400))
+    kept = drop_toxic(docs, train_toxicity(docs, confirmed, prior=91 / 557, max_unlabelled=400))
     assert rows_of(kept, "doc_id", "text") == in_order(clean)
     assert_extra_columns_pass(kept)
 
