@@ -144,7 +144,8 @@ def asset_catalog_load(
     wells, history = read_tables(spark, data_dir, "wells", "point_history")
     audit = _own_table(spark, folder, "load_audit")
     SeriesLoader(wells, history, ExistingTable(spark, table), audit, WELL_LOAD).catch_up()
-    return spark.table(table).select(*wells.columns, "timestamp", "note", *targets(WELL_LOAD.calculations))
+    loaded, base, calculated = spark.table(table), [*wells.columns, "timestamp"], targets(WELL_LOAD.calculations)
+    return loaded.select(*base, *loaded.drop(*base, *calculated).columns, *calculated)
 
 
 def series_load_context(spark: SparkSession, data_dir: str) -> DataFrame:
