@@ -17,6 +17,10 @@ from tallyflow.llm.kernels.ragged import bounded_slices
 # The kernels need some tens of bytes for each byte of text, and Spark's batches may hold many megabytes.
 TEXT_BYTES_AT_ONCE = 2 * 1024 * 1024
 
+# A batch is held several times over outside the executor's heap. This is a little under four slices.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
+
 
 def text_or_empty(text: ColumnOrName) -> Column:
     """All operators read a null text as an empty one, and bytes that are not UTF-8 as replacement characters."""
@@ -49,7 +53,7 @@ def map_arrays(function: Callable[..., pa.Array], returns: str, *columns: Column
     def on_batch(*arrays: pa.Array) -> pa.Array:
         return function(*arrays)
 
-    _let_workers_import(SparkSession.active())
+    _prepare_workers(SparkSession.active())
     return F.arrow_udf(on_batch, returns)(*columns)
 
 
@@ -57,7 +61,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[list]], returns: str
 ) -> DataFrame:
     """Turn the batches of each partition into lists of arrays, one array for each column of `returns`."""
-    _let_workers_import(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(returns))
     return rows.mapInArrow(lambda batches: (pa.record_batch(arrays, schema) for arrays in function(batches)), returns)
 
@@ -67,8 +71,11 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[l
     return map_partitions(rows, lambda batches: (arrays for batch in batches for arrays in function(batch)), returns)
 
 
-def _let_workers_import(spark: SparkSession) -> None:
-    """Local Python workers do not inherit `sys.path`. On a cluster, the package comes by `--py-files`."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Give the session a byte limit for Arrow batches unless it has one, and let local workers find this package."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    # Local workers do not inherit `sys.path`. On a cluster, the package comes by `--py-files`.
     context, root = spark.sparkContext, str(Path(__file__).resolve().parents[2])
     paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if context.master.startswith("local") and root not in paths:
