@@ -40,7 +40,10 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
     """The patterns, one per row, and their fractional numbers of bins, by the revised simplex method."""
     # Slightly uneven demands keep the method from cycling through equally good bases.
     basis, bins = _starting_basis(sizes, demand + np.linspace(1e-6, 2e-6, len(sizes)), capacity)
-    inverse = np.linalg.inv(basis.T)
+    # Not `np.linalg.inv`: with several threads, it can hang in a process that has forked, as to start Spark.
+    inverse = np.eye(len(sizes))
+    for row, pattern in enumerate(basis):
+        _exchange(inverse, _direction(inverse, pattern), row)
     least = sizes @ demand / capacity
 
     for _ in range(_MOST_PRICINGS):
@@ -89,18 +92,28 @@ def _starting_basis(sizes: np.ndarray, left: np.ndarray, capacity: int) -> tuple
 
 def _pivot(inverse: np.ndarray, bins: np.ndarray, column: np.ndarray) -> int:
     """Bring `column` into the basis, in place, and return the row that it takes."""
-    used = np.flatnonzero(column)
-    direction = inverse[:, used] @ column[used]
+    direction = _direction(inverse, column)
     falling = np.flatnonzero(direction > 1e-7)
     row = falling[(bins[falling] / direction[falling]).argmin()]
-    step, scaled = bins[row] / direction[row], inverse[row] / direction[row]
-    moving = np.flatnonzero(np.abs(direction) > _EPSILON)
+    step = bins[row] / direction[row]
     bins[:] = np.maximum(bins - step * direction, 0)
-    inverse[moving] -= np.outer(direction[moving], scaled)
-    bins[row], inverse[row] = step, scaled
+    bins[row] = step
+    _exchange(inverse, direction, row)
     return row
 
 
+def _direction(inverse: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """`column` in terms of the patterns of the basis."""
+    used = np.flatnonzero(column)
+    return inverse[:, used] @ column[used]
+
+
+def _exchange(inverse: np.ndarray, direction: np.ndarray, row: int) -> None:
+    scaled, moving = inverse[row] / direction[row], np.flatnonzero(np.abs(direction) > _EPSILON)
+    inverse[moving] -= np.outer(direction[moving], scaled)
+    inverse[row] = scaled
+
+
 def _largest_first(sizes: np.ndarray, left: np.ndarray, capacity: int) -> np.ndarray:
     """Fill one bin from the few items that rounding has left over."""
     pattern, room = np.zeros_like(left), capacity
