@@ -6,7 +6,6 @@ the smaller weights over the sum of the larger ones. All random numbers come fro
 fingerprints from different runs and corpora can be compared, and nothing is shuffled.
 """
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
