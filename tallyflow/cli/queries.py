@@ -2,8 +2,6 @@
 
 from argparse import Namespace
 
-from pyspark.sql import DataFrame
-
 from tallyflow.cli.arguments import Commands, add_output, deliver
 from tallyflow.plans.clicks.store import register_clicks
 from tallyflow.registry import all_queries

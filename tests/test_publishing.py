@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from tallyflow.plans.clicks import store
+from tallyflow.plans.clicks import queries, store
 from tallyflow.plans.clicks.messages import ARRIVAL_ORDER, CLICK_FIELDS, compacted_log, decode
 from tallyflow.session import session_settings
 from tallyflow.sources.datasets import read_table
@@ -23,9 +23,9 @@ def stored(spark, odd_dir):
     return read_table(spark, odd_dir, "click_store")
 
 
-def test_every_click_is_either_read_back_from_the_topic_or_set_aside(spark, stored, tmp_path):
+def test_every_click_is_either_read_back_from_the_topic_or_set_aside(spark, odd_dir, stored, tmp_path):
     topic, set_aside = str(tmp_path / "topic"), str(tmp_path / "set_aside")
-    outcome = store.publish_clicks(stored, TextFolder(topic), set_aside)
+    outcome = queries.click_topic_publish(spark, odd_dir, TextFolder(topic), set_aside)
     received = decode(spark.read.text(topic)).select(*CLICK_FIELDS)
     assert 0 < received.count() == outcome.where("published").count() < stored.count()
     everything = received.union(spark.read.parquet(set_aside))
