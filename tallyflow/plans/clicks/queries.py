@@ -2,7 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.plans.clicks import audience, journeys, messages, pages, paths, recommendations, reports, sketches, store
+from tallyflow.plans.clicks import (
+    audience,
+    interests,
+    journeys,
+    messages,
+    pages,
+    paths,
+    recommendations,
+    reports,
+    sketches,
+    store,
+)
 from tallyflow.sources.datasets import read_table
 from tallyflow.sources.folders import write_snapshot
 from tallyflow.sources.indexes import Index, JsonFolder
@@ -179,3 +190,8 @@ def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest five unseen pages to each user."""
     return recommendations.recommend_pages(_clicks(spark, data_dir))
+
+
+def interest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest ten unseen pages to each returning user, from the lasting interests in the click archive."""
+    return interests.recommend_by_interest(read_table(spark, data_dir, "click_history"))

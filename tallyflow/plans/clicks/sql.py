@@ -299,3 +299,21 @@ FROM (
     SELECT user_id, url, coalesce(users, 0) + votes AS score
     FROM latest JOIN popular ON true LEFT JOIN followers USING (from_url, url) ANTI JOIN seen USING (user_id, url))
 QUALIFY place <= 5"""
+
+INTEREST_RECOMMENDATIONS = """
+WITH known AS (
+    SELECT user_id, url, row_number() OVER (PARTITION BY user_id ORDER BY min(ts) NULLS FIRST, url) AS number,
+        count(*) OVER (PARTITION BY url) AS users
+    FROM click_history WHERE user_id <> '' AND url <> '' GROUP BY user_id, url
+), votes AS (
+    SELECT a.url, b.url AS other, count(*) * 1000000 // a.users AS vote
+    FROM known a JOIN known b ON a.user_id = b.user_id AND abs(a.number - b.number) BETWEEN 1 AND 10
+    GROUP BY a.url, a.users, b.url
+    QUALIFY row_number() OVER (PARTITION BY a.url ORDER BY count(*) DESC, b.url) <= 20
+), scores AS (
+    SELECT user_id, other AS url, CAST(sum(vote) AS DOUBLE) / 1000000 AS score
+    FROM known JOIN votes USING (url) GROUP BY user_id, other
+)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, url) AS INTEGER) AS place, url, score
+FROM scores ANTI JOIN known USING (user_id, url)
+QUALIFY place <= 10"""

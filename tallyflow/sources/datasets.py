@@ -14,6 +14,7 @@ SCHEMAS = {
         "user_agent_data STRUCT<browser: STRING, os: STRING, device: STRING>"
     ),
     "page_views": "url STRING, country STRING, user_id STRING, time_spent DOUBLE",
+    "click_history": "click_no BIGINT, user_id STRING, url STRING, ts TIMESTAMP_NTZ",
     "meters": (
         "container_id BIGINT, container_name STRING, route STRING, location STRING, meter_function STRING, "
         "lat DOUBLE, long DOUBLE, well_id BIGINT, differential_pressure BIGINT, static_pressure BIGINT, "

@@ -40,6 +40,7 @@ def write_odd_tables(folder: str, seed: int = 7) -> None:
         "point_history": _history(random),
         "meter_series": _series(random),
         "load_audit": [(datetime(2005, 1, 1), _CURSOR), (datetime(2004, 1, 1), datetime(2005, 6, 1))],
+        "click_history": _click_history(Random(seed)),
     }
     for name, rows in tables.items():
         random.shuffle(rows)
@@ -83,6 +84,15 @@ def _page_views(random: Random) -> list[tuple]:
     return [tuple(map(random.choice, (_URLS, _COUNTRIES, _USERS, times))) for _ in range(500)]
 
 
+def _click_history(random: Random) -> list[tuple]:
+    users = [*_USERS * 3, *(f"regular {number}" for number in range(20))]
+    urls = [*_URLS, *(f"/product/{number}" for number in range(120))]
+    times = [None, *(_CLOCK_CHANGE + timedelta(hours=hours) for hours in range(-9, 9))]
+    clicks = [tuple(map(random.choice, (users, urls, times))) for _ in range(700)]
+    clicks += [(f"passer-by {number}", "/", _CLOCK_CHANGE) for number in range(70)]
+    return [(2**40 + number, *click) for number, click in enumerate(clicks)]
+
+
 def _meters(random: Random) -> list[tuple]:
     assets = [
         ((10.0, 20.0), 1, (1, 2, 3, 4, 5)),
