@@ -84,11 +84,12 @@ def _load_table(args: Namespace) -> None:
 
 
 def _mend(args: Namespace) -> None:
-    """Merge late readings into the series, or fill its gaps, up to the cursor. Follow this with a backfill."""
+    """Merge late readings into the series, or fill its gaps, up to the cursor, and recalculate those meters."""
     settings, spark = _settings(args), build_session()
     mend = maintenance.merge_late_readings if args.what == "late-readings" else maintenance.repair_gaps
     history, cursor = read_input(spark, args.history), read_cursor(Table(spark, args.audit))
-    mend(_target(spark, args), CheckedAssets.of(_assets(spark, args)), history, cursor, settings)
+    target, assets = _target(spark, args), CheckedAssets.of(_assets(spark, args))
+    maintenance.recalculate(target, mend(target, assets, history, cursor, settings), settings)
 
 
 def _backfill(args: Namespace) -> None:

@@ -4,12 +4,14 @@ from itertools import pairwise
 import pyarrow.parquet as pq
 import pytest
 
+from tallyflow.operators.calculations import Difference
 from tallyflow.operators.keys import KeyViolation, require_key
 from tallyflow.plans.assets.points import DESCRIPTIONS, METER, METRICS, join_wells
 from tallyflow.plans.readings.buckets import SERIES_KEY
 from tallyflow.plans.series import maintenance
 from tallyflow.plans.series.checks import missing_stretches
 from tallyflow.plans.series.rows import CheckedAssets
+from tallyflow.plans.series.settings import LoadSettings
 from tallyflow.plans.series.target import BY_DATE, open_series
 from tallyflow.session import session_settings
 from tallyflow.sources.datasets import SCHEMAS, read_table, read_tables
@@ -76,6 +78,28 @@ def test_a_repair_says_where_rows_come_from_and_hides_no_gap(spark, tmp_path):
     require_key(target.read(), SERIES_KEY)
 
 
+def test_recalculating_rewrites_only_what_differs_for_the_changed_meters(spark, tmp_path):
+    schema = "container_id BIGINT, flow DOUBLE, timestamp TIMESTAMP_NTZ"
+    settings = LoadSettings(calculations=[Difference(source="flow", target="rise")])
+    target = Table(spark, str(tmp_path / "small"), BY_DATE)
+    stored = [(meter, day * day, at("00:00", day)) for meter in (1, 2) for day in (1, 3, 4)]
+    target.create(frame(spark, stored, schema))
+    added = frame(spark, [(meter, 4, at("00:00", 2)) for meter in (1, 2)], schema)
+    maintenance.recalculate(target, added, settings)
+    assert "rise" not in target.read().columns
+
+    def rewritten_days():
+        files = set(target.read().inputFiles())
+        maintenance.recalculate(target, added.where("container_id = 1"), settings)
+        return {file.split("/")[-2][-2:] for file in set(target.read().inputFiles()) - files}
+
+    maintenance.backfill_calculations(target, settings)
+    target.append(added)
+    assert rewritten_days() == {"02", "03"}
+    assert [rise for *_, rise in rows_of(target.read(), *SERIES_KEY, "rise")] == [None, 3, 5, 7, None, None, 8, 7]
+    assert rewritten_days() == set()
+
+
 def test_sync_keeps_the_readings_and_finds_nothing_the_second_time(series, assets, target):
     assert not maintenance.sync_descriptions(target, CheckedAssets.of(assets)).isEmpty()
     files = set(target.read().inputFiles())
