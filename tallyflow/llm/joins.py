@@ -47,12 +47,13 @@ def salted_join(skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: s
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """At most `size` rows, chosen by a hash of `key`: the same ones in every run, and all if there are no more.
+    """A row for each of at most `size` values of `key`, chosen by hash: the same in every run, and all if they fit.
 
     About twice as many pass a filter first. A plain top-k would send `size` rows from every task to one.
     """
-    draw = F.pmod(F.xxhash64(key), F.lit(max(rows.count(), 1)))
-    return rows.where(draw < 2 * size).orderBy(draw, key).limit(size)
+    values = rows.agg(F.approx_count_distinct(key)).first()[0]
+    draw = F.pmod(F.xxhash64(key), F.lit(max(values, 1)))
+    return rows.where(draw < 2 * size).dropDuplicates([key]).orderBy(draw, key).limit(size)
 
 
 def crowded_groups(rows: DataFrame, key: str, limit: int) -> DataFrame | None:

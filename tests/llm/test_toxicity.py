@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
+from tallyflow.llm.joins import bounded_sample
 from tallyflow.llm.kernels.pu_learning import Examples, fit, risks
 from tallyflow.llm.queries import toxicity_scores
 from tallyflow.llm.toxicity import drop_toxic, train_from_labels, train_toxicity
@@ -26,6 +27,12 @@ def test_learns_from_a_few_positives_and_no_negatives(spark):
     assert_extra_columns_pass(kept)
 
 
+def test_copies_of_one_row_cannot_crowd_the_others_out_of_a_sample(spark):
+    ids = spark.range(100)
+    flooded = ids.union(spark.range(50).selectExpr("7L AS id"))
+    assert rows_of(bounded_sample(flooded, "id", 100)) == rows_of(ids)
+
+
 def test_the_risk_of_negatives_is_kept_from_going_below_zero():
     # Each positive has a feature of its own, by which the uncorrected risk could fall without end.
     positive = Examples(np.arange(20), np.arange(20), np.ones(20), 20)
