@@ -23,11 +23,11 @@ def signatures(
     # Ties go to the first pair, so the order must not depend on what else is in the batch.
     order = np.argsort(term_hashes[pairs >> 32])
     pairs, pair_of_entry = pairs[order], np.argsort(order)[pair_of_entry]
-    hashes, log_weights = term_hashes[pairs >> 32], np.log(pairs & 0xFFFFFFFF).astype(np.float32)
+    hashes, pair_weights = term_hashes[pairs >> 32], (pairs & 0xFFFFFFFF).astype(np.float32)
     starts, numbers = run_offsets(rows)[:-1], np.arange(len(pairs))
 
     for sample in range(shape[1]):
-        a, t = _draw(hashes, log_weights, sample)
+        a, t = _draw(hashes, pair_weights, sample)
         # Positive floats are ordered like their bits, so one minimum finds both the least `a` and its pair.
         ranked = a.view(np.int32).astype(np.int64) << 32 | numbers
         chosen = np.minimum.reduceat(ranked.take(pair_of_entry), starts) & 0xFFFFFFFF
@@ -35,12 +35,23 @@ def signatures(
     return result
 
 
-def _draw(hashes: np.ndarray, log_weights: np.ndarray, sample: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each weighted term, the value `a` with which it competes and the step `t` of its weight."""
-    first, second = mix(hashes, 2 * sample), mix(hashes, 2 * sample + 1)
-    r, c, beta = _gamma(first), _gamma(second), _uniform(first, 2)
-    t = np.floor(log_weights / r + beta)
-    return c * np.exp(r * (beta - t - 1)), t
+def _draw(hashes: np.ndarray, weights: np.ndarray, sample: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each weighted term, the value `a` with which it competes and the step `t` of its weight.
+
+    The gamma variable `r` is the sum of two exponentials, and the uniform `beta` is the first one's share of it.
+    Step 0 thus reaches from the first below a log weight of 0 to the second above. Most weights lie in that step,
+    and need only its upper end.
+    """
+    bits = mix(hashes, 2 * sample)
+    c, inverse_end = _gamma(bits), _uniform(bits, 2)
+    a, t = c * inverse_end, np.zeros_like(c)
+
+    heavy = np.flatnonzero(weights * inverse_end >= 1)
+    below = -np.log(_uniform(mix(hashes[heavy], 2 * sample + 1), 0))
+    r = below - np.log(inverse_end[heavy])
+    t[heavy] = steps = np.floor((np.log(weights[heavy]) + below) / r)
+    a[heavy] *= np.exp(-r * steps)
+    return a, t
 
 
 def _gamma(bits: np.ndarray) -> np.ndarray:
