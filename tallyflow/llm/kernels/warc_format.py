@@ -2,8 +2,10 @@
 
 import base64
 import hashlib
+import math
 import struct
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import BinaryIO
 
@@ -71,31 +73,37 @@ def format_archive(records: Sequence[bytes]) -> bytes:
     return b"".join([leading, *map(compressor.compress, records)])
 
 
-def read_archive(stream: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
-    """The records of an archive, one in memory at a time.
+def read_archive(stream: BinaryIO, max_record_bytes: int, start: int = 0, end: float = math.inf) -> Iterator[Record]:
+    """The records of an archive, one in memory at a time, from the frame at `start` to the last before `end`.
 
     A bad record is returned with its error, and reading goes on. If the frames themselves cannot be told
     apart any more, or the dictionary is unusable, that error is the last record.
     """
     decompressor, offset = zstandard.ZstdDecompressor(), 0
     try:
-        while start := stream.read(4):
-            magic = int.from_bytes(start, "little")
-            if magic in _SKIPPABLE_MAGICS:
-                size = int.from_bytes(_read(stream, 4), "little")
-                _require(size <= max_record_bytes, "a skippable frame is too large")
-                content = _read(stream, size)
-                if magic == _DICTIONARY_MAGIC:
-                    _require(offset == 0, "the dictionary frame is not the first")
-                    decompressor = _with_dictionary(content, max_record_bytes)
-                offset += 8 + size
-            else:
-                _require(magic == _DATA_MAGIC, "no Zstandard frame starts here")
-                frame = _read_frame(stream, start, max_record_bytes)
+        while offset < end and (frame := _next_frame(stream, offset, max_record_bytes)):
+            if _magic(frame) == _DICTIONARY_MAGIC:
+                decompressor = _with_dictionary(frame[len(EMPTY_SKIPPABLE_FRAME) :], max_record_bytes)
+            elif _magic(frame) == _DATA_MAGIC and offset >= start:
                 yield _decode_frame(offset, frame, decompressor, max_record_bytes)
-                offset += len(frame)
+            offset = stream.seek(start) if offset < start else offset + len(frame)
     except (WarcError, zstandard.ZstdError) as error:
-        yield Record(offset, error=f"{error}; the rest of the file is unreadable")
+        if offset >= start:
+            yield Record(offset, error=f"{error}; the rest of the file is unreadable")
+
+
+def range_starts(stream: BinaryIO, max_record_bytes: int, range_bytes: int) -> list[int]:
+    """Offsets of frames, from 0 on and a little over `range_bytes` apart. Nothing is decompressed.
+
+    Whatever cannot be told apart into frames belongs to the last range, whose reader reports it.
+    """
+    starts, offset = [0], 0
+    with suppress(WarcError, zstandard.ZstdError):
+        while frame := _next_frame(stream, offset, max_record_bytes):
+            if offset - starts[-1] > range_bytes:
+                starts.append(offset)
+            offset += len(frame)
+    return starts
 
 
 def _require(condition: object, complaint: str) -> None:
@@ -109,7 +117,24 @@ def _read(stream: BinaryIO, size: int) -> bytes:
     return content
 
 
-def _read_frame(stream: BinaryIO, magic: bytes, limit: int) -> bytes:
+def _magic(frame: bytes) -> int:
+    return int.from_bytes(frame[:4], "little")
+
+
+def _next_frame(stream: BinaryIO, offset: int, limit: int) -> bytes:
+    """The whole frame at `offset`, where the stream stands; empty at its end."""
+    if not (magic := stream.read(4)):
+        return b""
+    if _magic(magic) == _DATA_MAGIC:
+        return _read_data_frame(stream, magic, limit)
+    _require(_magic(magic) in _SKIPPABLE_MAGICS, "no Zstandard frame starts here")
+    _require(_magic(magic) != _DICTIONARY_MAGIC or offset == 0, "the dictionary frame is not the first")
+    size = int.from_bytes(stated := _read(stream, 4), "little")
+    _require(size <= limit, "a skippable frame is too large")
+    return magic + stated + _read(stream, size)
+
+
+def _read_data_frame(stream: BinaryIO, magic: bytes, limit: int) -> bytes:
     """Follow the block headers to the end of a frame, so that a frame that fails to decode can be stepped over."""
     frame = bytearray(magic + _read(stream, 1))
     frame += _read(stream, zstandard.frame_header_size(bytes(frame)) - len(frame))
@@ -129,7 +154,7 @@ def _decompress(frame: bytes, decompressor: zstandard.ZstdDecompressor, limit: i
 
 
 def _with_dictionary(content: bytes, limit: int) -> zstandard.ZstdDecompressor:
-    if int.from_bytes(content[:4], "little") == _DATA_MAGIC:
+    if _magic(content) == _DATA_MAGIC:
         content = _decompress(content, zstandard.ZstdDecompressor(), limit)
     return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
 

@@ -25,10 +25,12 @@ from tallyflow.llm.kernels.warc_format import (
     WarcError,
     format_archive,
     format_record,
+    range_starts,
     read_archive,
     sha1_label,
 )
 from tallyflow.operators.joins import row_bytes
+from tallyflow.session import shuffle_partitions
 from tallyflow.sources.folders import change_suffixes
 from tallyflow.workspace import materialize
 
@@ -65,21 +67,25 @@ def read_warc(
     A row has its `file` and `offset`, the main headers as columns, all `headers` and `http_headers` by their
     names in lower case, and the `payload`. Checksums, required headers, lengths and digests are validated. A
     fault, or a record above `max_record_bytes`, fails the job; with `keep_errors` it is a row with an `error`.
-    An empty file has no rows. Spark hands over a file whole, so one above `stream_above_bytes` is streamed by
-    `pyarrow.fs` instead, which must know its file system.
+    An empty file has no rows. Spark hands over a file whole, so one above `stream_above_bytes` is instead cut into
+    ranges of about that size, which tasks stream in parallel by `pyarrow.fs`. That must know its file system.
     """
 
-    def parse(files: pa.RecordBatch) -> Iterator[list]:
-        for name, content in zip(files["path"].to_pylist(), files["content"]):
+    def parse(parts: pa.RecordBatch) -> Iterator[list]:
+        places = zip(*(parts[column].to_pylist() for column in ("path", "start", "end")))
+        for (name, start, end), content in zip(places, parts["content"]):
             with io.BytesIO(content.as_py()) if content.is_valid else _open_stream(name) as stream:
-                records = read_archive(stream, max_record_bytes)
+                records = read_archive(stream, max_record_bytes, start, end)
                 for chunk in _chunks(records, lambda record: _HEADER_BYTES + len(record.payload or b""), _BATCH_BYTES):
                     yield _record_columns(name, chunk, keep_errors)
 
     files = spark.read.format("binaryFile").load(path)
-    small = files.where(F.col("length") <= stream_above_bytes).select("path", "content")
-    large = files.where(F.col("length") > stream_above_bytes).select("path", F.lit(None).cast("binary"))
-    records = map_batches(small.union(large), parse, _RECORDS)
+    is_large = F.col("length") > stream_above_bytes
+    parts = files.where(~is_large).selectExpr("path", "0L AS start", "length AS end", "content")
+    large = files.where(is_large).select("path", "length")
+    if not large.isEmpty():
+        parts = parts.unionByName(_in_ranges(large, max_record_bytes, stream_above_bytes), allowMissingColumns=True)
+    records = map_batches(parts, parse, _RECORDS)
     return records.withColumns({column: F.col("headers")[header] for column, header in _HEADER_COLUMNS.items()})
 
 
@@ -116,6 +122,20 @@ def write_warc(
     change_suffixes(pages.sparkSession, folder, ".txt", ".warc.zst")
 
 
+def _in_ranges(files: DataFrame, max_record_bytes: int, range_bytes: int) -> DataFrame:
+    """Cut archives between frames, found by following their headers: a payload may hold a frame's magic number."""
+
+    def cut(batch: pa.RecordBatch) -> Iterator[list]:
+        for name, length in zip(batch["path"].to_pylist(), batch["length"].to_pylist()):
+            with _open_stream(name) as stream:
+                starts = range_starts(stream, max_record_bytes, range_bytes)
+            yield [[name] * len(starts), starts, [*starts[1:], length]]
+
+    # A fixed number of tasks, since the bytes of these rows say nothing about their work.
+    tasks = shuffle_partitions(files.sparkSession)
+    return map_batches(files, cut, "path string, start long, end long").repartition(tasks, "path", "start")
+
+
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add the id of the `original` that a page revisits, or null. Only digests are grouped, never payloads."""
     keys = {"page_id": F.col("page_id"), "digest": F.unhex(F.sha2("payload", 256))}
@@ -153,7 +173,7 @@ def _record_id(page_id: int | None, digest: str, date: str) -> str:
 
 def _open_stream(name: str) -> BinaryIO:
     file_system, path = pyarrow.fs.FileSystem.from_uri(quote(name.replace("s3a://", "s3://", 1), safe="/:@"))
-    return file_system.open_input_stream(path, compression=None, buffer_size=_MEBIBYTE)
+    return io.BufferedReader(file_system.open_input_file(path), _BATCH_BYTES)
 
 
 def _chunks(items: Iterable, size_of: Callable[..., int], limit: int) -> Iterator[list]:

@@ -1,13 +1,15 @@
 """The pages here are made up, and some archives are damaged on purpose."""
 
 import io
+import random
 import struct
+from itertools import pairwise
 
 import pytest
 import zstandard
 from pyspark.errors import PythonException
 
-from tallyflow.llm.kernels.warc_format import format_archive, format_record, read_archive, sha1_label
+from tallyflow.llm.kernels.warc_format import format_archive, format_record, range_starts, read_archive, sha1_label
 from tallyflow.llm.warc import read_warc, write_warc
 from tests.llm.corpora import in_order, prose
 from tests.support.rows import frame, rows_of
@@ -26,6 +28,11 @@ def read(archive: bytes, limit: int = 2**20) -> list:
     return list(read_archive(io.BytesIO(archive), limit))
 
 
+def outcome(record) -> tuple:
+    """A record without the decoder's own wording of a fault, which depends on what it has decoded before."""
+    return record.offset, record.headers, record.payload, (record.error or "").partition(":")[0]
+
+
 def listed(records) -> list[tuple]:
     ids = (f"bigint(headers['{name}'])" for name in ("page-id", "refers-to-page-id"))
     return rows_of(records.selectExpr(*ids, "record_type", "string(payload)"))
@@ -78,6 +85,28 @@ def test_damaged_frames():
     assert read(b"") == []
 
 
+@pytest.mark.parametrize("range_bytes", [0, 700])
+def test_ranges_hold_the_records_and_errors_of_the_whole_archive(range_bytes):
+    whole = format_archive([format_record(HEADERS, prose(seed, 40).encode()) for seed in range(30)])
+    # Random bytes do not compress, so the frame in this payload shows in the outer archive.
+    nested = zstandard.compress(format_record(HEADERS, random.Random(1).randbytes(9000) + format_archive([GOOD])))
+    flipped = [whole[:at] + bytes([whole[at] ^ 0xFF]) + whole[at + 1 :] for at in range(0, len(whole), 97)]
+    assert len(range_starts(io.BytesIO(whole), 2**20, range_bytes)) > 1
+    for archive in (whole, whole[:-9], whole + whole, nested * 3, *flipped):
+        bounds = pairwise([*range_starts(io.BytesIO(archive), 2**20, range_bytes), len(archive)])
+        parts = [read_archive(io.BytesIO(archive), 2**20, start, end) for start, end in bounds]
+        assert [outcome(record) for part in parts for record in part] == list(map(outcome, read(archive)))
+
+
+def test_one_large_archive_is_decoded_by_several_tasks(spark, tmp_path):
+    archive = format_archive([format_record(HEADERS, prose(seed, 100).encode()) for seed in range(200)])
+    (tmp_path / "large.warc.zst").write_bytes(archive)
+    records = read_warc(spark, str(tmp_path), stream_above_bytes=2000)
+    found = rows_of(records.selectExpr("offset", "payload", "spark_partition_id()"))
+    assert [row[:2] for row in found] == [(record.offset, record.payload) for record in read(archive)]
+    assert len({task for *_, task in found}) > 1
+
+
 def test_errors_fail_the_job_unless_they_are_wanted(spark, tmp_path):
     (tmp_path / "cut.warc.zst").write_bytes(format_archive([GOOD, GOOD])[:-9])
     assert rows_of(read_warc(spark, str(tmp_path), keep_errors=True), "payload") == [(None,), (b"hello",)]
