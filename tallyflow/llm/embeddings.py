@@ -5,6 +5,9 @@ cells. A vector lives in the cell of its nearest centre, and visits the later ce
 reach, so every linked pair meets in exactly one cell. Residents and visitors are built into cover trees of
 bounded size, several if a cell is crowded, and a task traverses two trees at a time. It reports link counts
 and a spanning forest, never all pairs. The sample decides where work is done, not what is found.
+
+The vectors within half the reach of a centre are its *core*, a cell of its own with a negative number. They all
+link with each other, so they are only counted, and a flood of near copies takes linear work.
 """
 
 import pickle
@@ -22,6 +25,7 @@ from tallyflow.llm.kernels.cover_trees import SLACK, CoverTree, DualTraversal, c
 from tallyflow.llm.kernels.forests import unite
 from tallyflow.llm.kernels.ragged import offsets_of
 from tallyflow.operators.graphs import connected_components
+from tallyflow.operators.joins import broadcast_if_fits, measure
 from tallyflow.session import shuffle_partitions
 from tallyflow.workspace import materialize
 
@@ -31,6 +35,7 @@ DEFAULT_THRESHOLD = 0.98
 _MOST_CENTRE_NUMBERS = 2**21
 _COSINES_AT_ONCE = 2**19
 _CELL = ("label", "dimensions", "cell")
+_IS_CORE = "cell < 0 AND NOT is_visitor"
 
 
 def near_duplicate_vectors(
@@ -63,7 +68,8 @@ def near_duplicate_vectors(
     distinct = distinct.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id())
     distinct = materialize(distinct.withColumn("dimensions", F.size("embedding")))
 
-    found = materialize(_traverse(_trees(_in_cells(distinct, threshold, tree_size), tree_size), threshold))
+    trees = _trees(_in_cells(distinct, threshold, tree_size), tree_size)
+    found = materialize(_traverse(trees, threshold).union(_link_cores(trees)))
     reached = found.groupBy("node").agg((F.sum("reached") - 1).alias("n_links"))
     nodes = distinct.select("node", "digest", "first_id").join(reached, "node")
     nodes = nodes.join(connected_components(found.select("node", "root")), "node", "left")
@@ -93,7 +99,7 @@ def _in_cells(distinct: DataFrame, threshold: float, tree_size: int) -> DataFram
     sample = bounded_sample(distinct, "digest", wanted).select(group, "embedding").toArrow()
     groups, embeddings = (column.combine_chunks() for column in sample.columns)
     sampled = ((key, directions(_matrix(embeddings.take(rows)))) for key, rows in _by_group(groups))
-    centres = {key: units[np.unique(cover(units, 2 * reach))] for key, units in sampled}
+    centres = {key: _centres(units, reach) for key, units in sampled}
     shared = distinct.sparkSession.sparkContext.broadcast(centres)
 
     def list_cells(groups: pa.Array, embeddings: pa.Array) -> pa.Array:
@@ -110,13 +116,24 @@ def _in_cells(distinct: DataFrame, threshold: float, tree_size: int) -> DataFram
     return placed.withColumn("is_visitor", F.col("place") > 0).drop("place")
 
 
+def _centres(units: np.ndarray, reach: float) -> np.ndarray:
+    """Well-separated directions of a sample, each moved to the middle of those that it covers."""
+    chosen, covering = np.unique(cover(units, 2 * reach), return_inverse=True)
+    sums = np.zeros_like(units[chosen])
+    np.add.at(sums, covering, units)
+    return directions(np.where(sums.any(axis=1, keepdims=True), sums, units[chosen]))
+
+
 def _cells_of(units: np.ndarray, centres: np.ndarray, reach: float) -> list[list[int]]:
-    """For each direction, its nearest centre and the later ones whose bisector with that is within `reach`."""
-    cosines = units @ centres.T
-    homes = cosines.argmax(axis=1)
-    is_near = cosines.max(axis=1)[:, None] - cosines <= reach * (chord(centres[homes] @ centres.T) + SLACK)
-    is_visited = is_near & (np.arange(len(centres)) > homes[:, None])
-    return [[home, *np.flatnonzero(visited).tolist()] for home, visited in zip(homes.tolist(), is_visited)]
+    """For each direction, its own cell and the later ones within `reach`. Cores come after all other cells."""
+    cosines, numbers, core_radius = units @ centres.T, np.arange(len(centres)), reach / 2 - SLACK
+    nearest, best = cosines.argmax(axis=1), cosines.max(axis=1, keepdims=True)
+    in_core, is_later = chord(best) <= core_radius, numbers > nearest[:, None]
+    near_border = best - cosines <= reach * (chord(centres[nearest] @ centres.T) + SLACK)
+    near_core = chord(cosines) <= core_radius + reach
+    is_visited = np.hstack([near_border & is_later & ~in_core, near_core & (is_later | ~in_core)])
+    cells, homes = np.append(numbers, ~numbers), np.where(in_core[:, 0], ~nearest, nearest)
+    return [[home, *cells[visited].tolist()] for home, visited in zip(homes.tolist(), is_visited)]
 
 
 @dataclass(frozen=True)
@@ -135,7 +152,7 @@ class _Block:
 
 
 def _trees(placed: DataFrame, tree_size: int) -> DataFrame:
-    """A `block` for each `part` of the residents of each cell, and of its visitors."""
+    """A `block` for each `part` of the residents of each cell, and of its visitors, with its `nodes` and `rows`."""
 
     def build(members: pa.Array) -> pa.Array:
         blocks = []
@@ -150,15 +167,25 @@ def _trees(placed: DataFrame, tree_size: int) -> DataFrame:
     keys = [*_CELL, "is_visitor", "part"]
     parts = placed.withColumn("part", F.pmod(F.hash("node"), "parts"))
     parts = parts.repartition(shuffle_partitions(placed.sparkSession), *keys).groupBy(*keys)
-    parts = parts.agg(F.collect_list(F.struct("node", "copies", "embedding")).alias("members"))
-    return materialize(parts.select(*keys, map_arrays(build, "binary", "members").alias("block")))
+    members = F.collect_list(F.struct("node", "copies", "embedding"))
+    parts = parts.agg(members.alias("members"), F.sum("copies").alias("rows"))
+    built = {"nodes": F.col("members.node"), "block": map_arrays(build, "binary", "members")}
+    return materialize(parts.withColumns(built).drop("members"))
+
+
+def _link_cores(trees: DataFrame) -> DataFrame:
+    """Each `node` of a core has `reached` all the rows of that core, and they have one `root`."""
+    cores = trees.where(_IS_CORE)
+    totals = cores.groupBy(*_CELL).agg(F.sum("rows").alias("reached"), F.min(F.array_min("nodes")).alias("root"))
+    counted = cores.join(broadcast_if_fits(totals, measure(totals)[1]), list(_CELL))
+    return counted.select(F.explode("nodes").alias("node"), "reached", "root")
 
 
 def _traverse(trees: DataFrame, threshold: float) -> DataFrame:
     """From each meeting of two trees, the rows that a `node` has `reached` there and its `root` in a forest."""
     residents = trees.where("NOT is_visitor").select(*_CELL, "part", F.col("block").alias("host"))
     last_parts = residents.groupBy(*_CELL).agg(F.max("part").alias("last_part"))
-    guests = trees.join(last_parts, list(_CELL)).selectExpr(
+    guests = trees.where(~F.expr(_IS_CORE)).join(last_parts, list(_CELL)).selectExpr(
         *_CELL,
         "explode(sequence(0, if(is_visitor, last_part, part))) AS part",
         "if(is_visitor, -1, part) AS own_part",

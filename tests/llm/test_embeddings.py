@@ -41,6 +41,21 @@ def test_a_chain_is_one_component_and_a_flood_of_copies_is_counted(spark):
     assert rows_of(near_duplicate_vectors(rows, tree_size=4)) == brute_force(vectors, np.ones(320), 0.98)
 
 
+def test_a_flood_of_near_copies_links_with_the_vectors_around_it(spark):
+    draw = np.random.default_rng(3)
+    noise = np.append(np.full(500, 0.01), draw.uniform(0.02, 0.12, 300))[:, None]
+    vectors = (np.eye(8)[0] + noise * draw.normal(size=(800, 8))).astype(np.float32)
+    rows = frame(spark, ((row, vector, 1) for row, vector in enumerate(vectors.tolist())), SCHEMA)
+    assert rows_of(near_duplicate_vectors(rows, tree_size=32)) == brute_force(vectors, np.ones(800), 0.98)
+
+
+def test_the_trees_of_a_flood_of_near_copies_do_not_meet(spark):
+    # Pairing off these thousand trees would take half a million traversals.
+    rows = spark.range(8000).selectExpr("id AS vec_id", "array(1D, sin(id) / 50, cos(id * 7) / 50) AS embedding")
+    found = near_duplicate_vectors(rows.selectExpr("*", "'one' AS label"), tree_size=8)
+    assert rows_of(found.groupBy("n_links", "component_id").count()) == [(7999, 0, 8000)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INF, 1.0]]
     rows = [(100 + row, vector, 1) for row, vector in enumerate(unusable * 2)]
