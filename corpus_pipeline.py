@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm import lines, queries, secret_scan, simhash, toxicity
 from tallyflow.sources.datasets import read_table
-from tallyflow.workspace import materialize
+from tallyflow.sources.folders import VersionedFolder
+from tallyflow.workspace import new_folder
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,14 +51,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to the `documents` in `sf_dir`. Each result is written to `folder` and read again.
+
+    By default that is a new one in the shared folder. Given the `folder` of an earlier run over the same input,
+    this goes on after the last stage that was written completely.
+    """
+    results = VersionedFolder(spark, folder or new_folder(spark, "corpus"))
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not results.find(name):
+            results.write(stage(spark, docs, sf_dir).write.format("parquet"), name)
+        docs = stage_result(spark, results.path, name)
     return docs
 
 
+def stage_result(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """What a stage has written to the `folder` of a run. That of `secret_scan` is the cleaned corpus."""
+    version = VersionedFolder(spark, folder).find(name)
+    if version is None:
+        raise ValueError(f"{folder} holds no finished stage {name!r}")
+    return spark.read.parquet(version.path)
+
+
 def _recount(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
