@@ -58,6 +58,25 @@ def test_bytes_that_are_not_utf8_become_replacement_characters(spark, folder):
     assert results["packing"].count() == 1
 
 
+def test_a_run_goes_on_after_its_last_finished_stage(spark, folder, monkeypatch):
+    documents(spark, [(1, "my password=hunter22"), (2, None)]).write.parquet(table_path(folder, "documents"))
+    results, (masking, packing) = f"{folder}/results", corpus_pipeline.STAGES[-2:]
+
+    def fail_while_writing(spark, docs, sf_dir):
+        return docs.where("raise_error('stopped at ' || doc_id) IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [masking, ("packing", fail_while_writing)])
+    with pytest.raises(Exception, match="stopped at"):
+        corpus_pipeline.run(spark, folder, results)
+    with pytest.raises(ValueError, match="no finished stage"):
+        corpus_pipeline.stage_result(spark, results, "packing")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("secret_scan", fail_while_writing), packing])
+    assert rows_of(corpus_pipeline.run(spark, folder, results), "doc_id") == [(1,), (2,)]
+    cleaned = corpus_pipeline.stage_result(spark, results, "secret_scan")
+    assert rows_of(cleaned, "doc_id", "text") == [(1, "my password=[SECRET]"), (2, None)]
+
+
 def test_no_documents(spark, folder):
     documents(spark, []).write.parquet(table_path(folder, "documents"))
     packed = corpus_pipeline.run(spark, folder)
