@@ -1,10 +1,11 @@
 """Near-duplicate embeddings: an exact cosine threshold join by dual traversal of cover trees.
 
 Equal vectors are merged first. A bounded sample of well-separated centres divides each large label into
-cells. A vector lives in the cell of its nearest centre, and visits the later cells whose border is within
-reach, so every linked pair meets in exactly one cell. Residents and visitors are built into cover trees of
-bounded size, several if a cell is crowded, and a task traverses two trees at a time. It reports link counts
-and a spanning forest, never all pairs. The sample decides where work is done, not what is found.
+cells. A vector lives in the cell of its nearest centre, and visits those whose border is within half the reach
+of a link. Of two linked vectors at least one is that close to the border between them; if both are, the link
+counts only in the later cell. Residents and visitors are built into cover trees of bounded size, several if a
+cell is crowded, and a task traverses two trees at a time. It reports link counts and a spanning forest, never
+all pairs. The sample decides where work is done, not what is found.
 
 The vectors within half the reach of a centre are its *core*, a cell of its own with a negative number. They all
 link with each other, so they are only counted, and a flood of near copies takes linear work.
@@ -23,7 +24,7 @@ from tallyflow.llm.batches import map_arrays, map_batches
 from tallyflow.llm.joins import bounded_sample, crowded_groups, salted_join, with_part_count
 from tallyflow.llm.kernels.cover_trees import SLACK, CoverTree, DualTraversal, chord, cover, directions
 from tallyflow.llm.kernels.forests import unite
-from tallyflow.llm.kernels.ragged import offsets_of
+from tallyflow.llm.kernels.ragged import bounded_slices, flat_lists, offsets_of, owners
 from tallyflow.operators.graphs import connected_components
 from tallyflow.operators.joins import broadcast_if_fits, measure
 from tallyflow.session import shuffle_partitions
@@ -34,6 +35,7 @@ DEFAULT_THRESHOLD = 0.98
 # The sampled centres hold at most so many numbers in all, whatever the corpus.
 _MOST_CENTRE_NUMBERS = 2**21
 _COSINES_AT_ONCE = 2**19
+_PAIRS_AT_ONCE = 2**18
 _CELL = ("label", "dimensions", "cell")
 _IS_CORE = "cell < 0 AND NOT is_visitor"
 
@@ -92,7 +94,7 @@ def _by_group(groups: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _in_cells(distinct: DataFrame, threshold: float, tree_size: int) -> DataFrame:
-    """Each vector once for its own `cell` and once, as a visitor, for each later cell within reach."""
+    """Each vector once for the `cell` that is its `home`, with all its `cells`, and once for each that it visits."""
     group, reach = F.xxhash64("label", "dimensions"), float(chord(threshold)) + SLACK
     count, widest = distinct.agg(F.count("*"), F.max("dimensions")).first()
     wanted = min(count // tree_size, _MOST_CENTRE_NUMBERS // (widest or 1))
@@ -111,9 +113,10 @@ def _in_cells(distinct: DataFrame, threshold: float, tree_size: int) -> DataFram
                         cells[row] = listed
         return pa.array(cells, pa.list_(pa.int32()))
 
-    cells = F.posexplode(map_arrays(list_cells, "array<int>", group, "embedding")).alias("place", "cell")
-    placed = distinct.select("label", "dimensions", "node", "copies", "embedding", cells)
-    return placed.withColumn("is_visitor", F.col("place") > 0).drop("place")
+    listed = distinct.withColumn("cells", map_arrays(list_cells, "array<int>", group, "embedding"))
+    # A plain `explode` would first filter on the lists, and so compute them twice.
+    placed = listed.drop("digest", "first_id").selectExpr("*", "cells[0] AS home", "explode_outer(cells) AS cell")
+    return placed.withColumns({"is_visitor": F.expr("cell <> home"), "cells": F.expr("if(cell = home, cells, NULL)")})
 
 
 def _centres(units: np.ndarray, reach: float) -> np.ndarray:
@@ -125,26 +128,39 @@ def _centres(units: np.ndarray, reach: float) -> np.ndarray:
 
 
 def _cells_of(units: np.ndarray, centres: np.ndarray, reach: float) -> list[list[int]]:
-    """For each direction, its own cell and the later ones within `reach`. Cores come after all other cells."""
+    """For each direction, its own cell and then those that it visits. From a core, only later cores are visited."""
     cosines, numbers, core_radius = units @ centres.T, np.arange(len(centres)), reach / 2 - SLACK
     nearest, best = cosines.argmax(axis=1), cosines.max(axis=1, keepdims=True)
-    in_core, is_later = chord(best) <= core_radius, numbers > nearest[:, None]
-    near_border = best - cosines <= reach * (chord(centres[nearest] @ centres.T) + SLACK)
+    in_core, is_other, is_later = chord(best) <= core_radius, numbers != nearest[:, None], numbers > nearest[:, None]
+    near_border = best - cosines <= reach / 2 * (chord(centres[nearest] @ centres.T) + SLACK)
     near_core = chord(cosines) <= core_radius + reach
-    is_visited = np.hstack([near_border & is_later & ~in_core, near_core & (is_later | ~in_core)])
+    is_visited = np.hstack([near_border & is_other & ~in_core, near_core & (is_later | ~in_core)])
     cells, homes = np.append(numbers, ~numbers), np.where(in_core[:, 0], ~nearest, nearest)
     return [[home, *cells[visited].tolist()] for home, visited in zip(homes.tolist(), is_visited)]
 
 
 @dataclass(frozen=True)
 class _Block:
-    """Some vectors of one cell with their tree. Each stands for `copies` rows."""
+    """Some vectors of one cell with their tree. Each stands for `copies` rows. Only residents list their `visits`."""
 
     nodes: np.ndarray
     copies: np.ndarray
+    homes: np.ndarray
+    visits: np.ndarray
     vectors: np.ndarray
     tree: CoverTree
 
+    @classmethod
+    def build(cls, members: pa.StructArray) -> "_Block":
+        *numbers, cell_lists, embeddings = members.flatten()
+        vectors, (cells, offsets) = _matrix(embeddings), flat_lists(cell_lists)
+        visits = (owners(offsets) << 32) + cells.to_numpy()
+        return cls(*(column.to_numpy() for column in numbers), visits, vectors, CoverTree.build(vectors))
+
+    def is_visiting(self, points: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Whether each of these residents visits the cell that is given for it."""
+        return np.isin((points << 32) + cells, self.visits)
+
     def rows_under(self) -> np.ndarray:
         """How many rows each node of the tree stands for."""
         before = offsets_of(self.copies[self.tree.order])
@@ -155,19 +171,14 @@ def _trees(placed: DataFrame, tree_size: int) -> DataFrame:
     """A `block` for each `part` of the residents of each cell, and of its visitors, with its `nodes` and `rows`."""
 
     def build(members: pa.Array) -> pa.Array:
-        blocks = []
-        for row in members:
-            nodes, copies, embeddings = row.values.flatten()
-            vectors = _matrix(embeddings)
-            blocks.append(pickle.dumps(_Block(nodes.to_numpy(), copies.to_numpy(), vectors, CoverTree.build(vectors))))
-        return pa.array(blocks, pa.binary())
+        return pa.array([pickle.dumps(_Block.build(row.values)) for row in members], pa.binary())
 
     placed = placed.withColumn("crowd", F.xxhash64(*_CELL, "is_visitor"))
     placed = with_part_count(placed, crowded_groups(placed, "crowd", tree_size), tree_size)
     keys = [*_CELL, "is_visitor", "part"]
     parts = placed.withColumn("part", F.pmod(F.hash("node"), "parts"))
     parts = parts.repartition(shuffle_partitions(placed.sparkSession), *keys).groupBy(*keys)
-    members = F.collect_list(F.struct("node", "copies", "embedding"))
+    members = F.collect_list(F.struct("node", "copies", "home", "cells", "embedding"))
     parts = parts.agg(members.alias("members"), F.sum("copies").alias("rows"))
     built = {"nodes": F.col("members.node"), "block": map_arrays(build, "binary", "members")}
     return materialize(parts.withColumns(built).drop("members"))
@@ -215,6 +226,9 @@ def _meet(host: _Block, guest: _Block, threshold: float) -> list[np.ndarray]:
         np.add.at(host_gains, left, guest_rows[right])
         np.add.at(guest_gains, right, host_rows[left] * ((left != right) | (host is not guest)))
         unite(roots, host_numbers[host.tree.centres(left)], guest_numbers[guest.tree.centres(right)])
+        for hosts, guests in _meeting_again(host, guest, left, right):
+            np.subtract.at(reached, host_numbers[hosts], guest.copies[guests])
+            np.subtract.at(reached, guest_numbers[guests], host.copies[hosts])
 
     for tree, gains, own in ((host.tree, host_gains, host_numbers), (guest.tree, guest_gains, guest_numbers)):
         linked = np.flatnonzero(gains)
@@ -222,3 +236,17 @@ def _meet(host: _Block, guest: _Block, threshold: float) -> list[np.ndarray]:
         np.add.at(reached, points, np.repeat(gains[linked], sizes))
         unite(roots, points, np.repeat(own[tree.centres(linked)], sizes))
     return [column[reached > 0] for column in (nodes, reached, nodes[roots])]
+
+
+def _meeting_again(
+    host: _Block, guest: _Block, left: np.ndarray, right: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of points under these linked nodes that also meet in a later cell, the guest's home."""
+    cell = host.homes[0]
+    if not 0 <= cell < guest.homes.max():
+        return
+    points, nodes = host.tree.points(left), np.repeat(right, host.tree.sizes[left])
+    for some in bounded_slices(guest.tree.sizes[nodes], _PAIRS_AT_ONCE):
+        hosts, guests = np.repeat(points[some], guest.tree.sizes[nodes[some]]), guest.tree.points(nodes[some])
+        again = (guest.homes[guests] > cell) & host.is_visiting(hosts, guest.homes[guests])
+        yield hosts[again], guests[again]
