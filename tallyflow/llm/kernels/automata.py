@@ -1,8 +1,9 @@
 """Regular expressions compiled together into one minimal deterministic automaton over bytes."""
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from re import IGNORECASE, _parser
+from re import DOTALL, IGNORECASE, _parser
 
 import numpy as np
 
@@ -10,6 +11,12 @@ import numpy as np
 SEPARATOR = 0xFF
 
 _ANY_BYTE = frozenset(range(SEPARATOR))
+# The ASCII characters of each shorthand class, after the names of that class and of its opposite.
+_SHORTHANDS = (
+    (_parser.CATEGORY_DIGIT, _parser.CATEGORY_NOT_DIGIT, string.digits),
+    (_parser.CATEGORY_SPACE, _parser.CATEGORY_NOT_SPACE, string.whitespace),
+    (_parser.CATEGORY_WORD, _parser.CATEGORY_NOT_WORD, string.ascii_letters + string.digits + "_"),
+)
 _MOST_PATTERNS = 63
 _MOST_STATES = 50_000
 # Odd, so that the lanes of a scan do not compete for the same cache lines.
@@ -59,11 +66,11 @@ class Automaton:
 
 
 def compile_patterns(patterns: Sequence[str], anywhere: bool = False, backwards: bool = False) -> Automaton:
-    """One automaton for all patterns, by subset construction and minimisation.
+    r"""One automaton for all patterns, by subset construction and minimisation.
 
     With `anywhere`, a match may begin at any byte. With `backwards`, the automaton reads reversed text, so
-    that it accepts where a match starts. Patterns may hold literals, sets, groups, `(?i:...)`, alternatives
-    and greedy repeats; anything else raises a `ValueError`.
+    that it accepts where a match starts. Patterns may hold literals, sets, `\d`, `\s`, `\w` and their opposites,
+    groups, the flags `i` and `s`, alternatives and greedy repeats; anything else raises a `ValueError`.
     """
     if len(patterns) > _MOST_PATTERNS:
         raise ValueError(f"One automaton takes at most {_MOST_PATTERNS} patterns")
@@ -72,7 +79,7 @@ def compile_patterns(patterns: Sequence[str], anywhere: bool = False, backwards:
     if anywhere:
         graph.moves[start].append((_ANY_BYTE | {SEPARATOR}, start))
     parsed = [_parser.parse(pattern.encode()) for pattern in patterns]
-    finals = [graph.add_sequence(items, graph.follow(start), bool(items.state.flags & IGNORECASE)) for items in parsed]
+    finals = [graph.add_sequence(items, graph.follow(start), items.state.flags) for items in parsed]
     byte_classes, table, accepts = _determinise(graph, start, finals)
     table, accepts = _minimise(table, accepts)
     return Automaton(np.ascontiguousarray(table[:, byte_classes], np.int32), accepts)
@@ -106,45 +113,49 @@ class _Graph:
             pending += fresh
         return frozenset(reached)
 
-    def add_sequence(self, items: Sequence, node: int, any_case: bool) -> int:
+    def add_sequence(self, items: Sequence, node: int, flags: int) -> int:
         """Add the paths that spell parsed `items` from `node`, and return the node in which they end."""
         for kind, value in reversed(list(items)) if self.backwards else items:
             if kind is _parser.SUBPATTERN:
                 _, flags_on, flags_off, inner = value
-                inner_any_case = bool(flags_on & IGNORECASE) or (any_case and not flags_off & IGNORECASE)
-                node = self.add_sequence(inner, node, inner_any_case)
+                node = self.add_sequence(inner, node, (flags | flags_on) & ~flags_off)
             elif kind is _parser.BRANCH:
-                node = self.follow(*(self.add_sequence(option, self.follow(node), any_case) for option in value[1]))
+                node = self.follow(*(self.add_sequence(option, self.follow(node), flags) for option in value[1]))
             elif kind is _parser.MAX_REPEAT:
-                node = self._add_repeat(*value, node, any_case)
+                node = self._add_repeat(*value, node, flags)
             else:
                 target = self.new_node()
-                self.moves[node].append((_byte_set(kind, value, any_case), target))
+                self.moves[node].append((_byte_set(kind, value, flags), target))
                 node = target
         return node
 
-    def _add_repeat(self, least: int, most: int, items: Sequence, node: int, any_case: bool) -> int:
+    def _add_repeat(self, least: int, most: int, items: Sequence, node: int, flags: int) -> int:
         for _ in range(least):
-            node = self.add_sequence(items, node, any_case)
+            node = self.add_sequence(items, node, flags)
         if most == _parser.MAXREPEAT:
             loop = self.follow(node)
-            self.skips[self.add_sequence(items, loop, any_case)].append(loop)
+            self.skips[self.add_sequence(items, loop, flags)].append(loop)
             return self.follow(loop)
         exits = [node]
         for _ in range(most - least):
-            exits.append(self.add_sequence(items, exits[-1], any_case))
+            exits.append(self.add_sequence(items, exits[-1], flags))
         return self.follow(*exits)
 
 
-def _byte_set(kind, value, any_case: bool) -> frozenset[int]:
+def _byte_set(kind, value, flags: int) -> frozenset[int]:
     if kind in (_parser.LITERAL, _parser.RANGE):
         chosen = bytes([value] if kind is _parser.LITERAL else range(value[0], value[1] + 1))
-        return _ANY_BYTE & frozenset(chosen + chosen.swapcase() if any_case else chosen)
+        return _ANY_BYTE & frozenset(chosen + chosen.swapcase() if flags & IGNORECASE else chosen)
+    if kind is _parser.CATEGORY:
+        name, _, characters = next(shorthand for shorthand in _SHORTHANDS if value in shorthand)
+        return frozenset(characters.encode()) if value is name else _ANY_BYTE.difference(characters.encode())
+    if kind is _parser.ANY and flags & DOTALL:
+        return _ANY_BYTE
     if kind in (_parser.NOT_LITERAL, _parser.ANY):
-        return _ANY_BYTE - _byte_set(_parser.LITERAL, ord("\n") if kind is _parser.ANY else value, any_case)
+        return _ANY_BYTE - _byte_set(_parser.LITERAL, ord("\n") if kind is _parser.ANY else value, flags)
     if kind is _parser.IN:
         is_negated = value[0][0] is _parser.NEGATE
-        listed = frozenset().union(*(_byte_set(*item, any_case) for item in value[is_negated:]))
+        listed = frozenset().union(*(_byte_set(*item, flags) for item in value[is_negated:]))
         return _ANY_BYTE - listed if is_negated else listed
     raise ValueError(f"A pattern may not use {str(kind).lower()} ({value})")
 

@@ -62,7 +62,7 @@ def test_the_automaton_is_minimal():
     assert automaton.accepts[automaton.scan(np.frombuffer(b"abbacb", np.uint8))].tolist() == [0, 0, 3, 0, 0, 2]
 
 
-@pytest.mark.parametrize("pattern", [r"a\b", r"(a)\1", r"a(?=b)", r"a+?", r"\w"])
+@pytest.mark.parametrize("pattern", [r"a\b", r"(a)\1", r"a(?=b)", r"a+?", r"^a"])
 def test_unsupported_syntax_is_refused(pattern):
     with pytest.raises(ValueError, match="may not use"):
         compile_patterns([pattern])
@@ -97,3 +97,12 @@ def test_report(spark, data_dir):
         return doc_id, *counts, hashlib.sha256(listed[0].encode()).hexdigest(), listed[1]
 
     assert rows_of(secret_report(spark, data_dir)) == in_order(report(*row) for row in stored_rows(data_dir))
+
+
+@pytest.mark.parametrize(
+    "pattern", [r"\d", r"\D", r"\s", r"\S", r"\w", r"\W", r"[^\W_]", ".", "(?s).", "(?s)(?-s:.)", r"(?i)[^\da-c]"]
+)
+def test_shorthand_classes_and_flags_match_the_same_bytes_as_in_re(pattern):
+    automaton = compile_patterns([pattern])
+    accepted = [bool(automaton.accepts[state]) for state in automaton.transitions[0]]
+    assert accepted == [bool(re.match(pattern.encode(), bytes([byte]))) for byte in range(255)] + [False]
