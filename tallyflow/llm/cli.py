@@ -67,7 +67,7 @@ def _dedup_documents(args: Namespace) -> None:
 
 def _dedup_bytes(args: Namespace) -> None:
     """Cut every repeat of 200 bytes or more out of documents."""
-    repeats.remove_repeats(_read(args.input)).write.parquet(args.output)
+    repeats.drop_repeated_passages(_read(args.input)).write.parquet(args.output)
 
 
 def _drop_toxic(args: Namespace) -> None:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.llm.batches import map_batches, map_texts
+from tallyflow.llm.batches import map_batches, map_texts, null_where_null
 from tallyflow.llm.joins import attach, crowded_groups, document_keys, keyed_texts, with_part_count
 from tallyflow.llm.kernels.ragged import (
     bounded_slices,
@@ -37,6 +37,7 @@ from tallyflow.operators.skew import HotKeys
 from tallyflow.workspace import materialize
 
 DEFAULT_MIN_BYTES = 200
+DEFAULT_BUCKET_STRETCHES = 4096
 
 _MOST_MIN_BYTES = 2**16
 _ANCHOR_BYTES = 32
@@ -50,7 +51,10 @@ _SPANS = "doc_id long, text_hash int, start long, end long"
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = DEFAULT_MIN_BYTES, bucket_stretches: int = 4096, text: str = "text"
+    docs: DataFrame,
+    min_bytes: int = DEFAULT_MIN_BYTES,
+    bucket_stretches: int = DEFAULT_BUCKET_STRETCHES,
+    text: str = "text",
 ) -> DataFrame:
     """Add `removed`, the maximal runs of repeated bytes with `start` and exclusive `end`, and the `kept` bytes.
 
@@ -61,6 +65,23 @@ def remove_repeats(
     Every row stays, and a null text is an empty one. Repeated rows are copies like any others, and ids may be
     null. Other columns pass through, except that those named like the two new ones are replaced.
     """
+    marked, found = _with_repeats(docs, min_bytes, bucket_stretches, text)
+    removed = F.coalesce(F.col(found)["spans"], F.array())
+    return marked.withColumns({"removed": removed, "kept": map_texts(_cut_out, "binary", text, removed)}).drop(found)
+
+
+def drop_repeated_passages(docs: DataFrame, min_bytes: int = DEFAULT_MIN_BYTES, text: str = "text") -> DataFrame:
+    """Rewrite each text without the runs that `remove_repeats` finds. A character that loses a byte goes whole.
+
+    All rows stay, and so do null texts and all other columns.
+    """
+    marked, found = _with_repeats(docs, min_bytes, DEFAULT_BUCKET_STRETCHES, text)
+    rewritten = map_texts(_cut_out_characters, "string", text, F.col(found)["spans"])
+    return marked.withColumn(text, null_where_null(text, rewritten)).drop(found)
+
+
+def _with_repeats(docs: DataFrame, min_bytes: int, bucket_stretches: int, text: str) -> tuple[DataFrame, str]:
+    """Attach to each document the `spans` of its repeats."""
     if not 1 <= min_bytes <= _MOST_MIN_BYTES or bucket_stretches < 2:
         raise ValueError(f"Repeats must have 1 to {_MOST_MIN_BYTES} bytes, and a bucket at least two stretches")
     texts = keyed_texts(docs, text)
@@ -75,10 +96,7 @@ def remove_repeats(
     members = F.collect_list(F.struct(*_DOCUMENT, "start", "lead", "text")).alias("stretches")
     buckets = stretches.repartition("anchor").groupBy("anchor").agg(members).where("size(stretches) > 1")
     repeated = map_batches(buckets, lambda batch: _sort_buckets(batch["stretches"], min_bytes), _SPANS)
-
-    marked, found = _with_spans(docs, reduce(DataFrame.union, copied, repeated), text)
-    removed = F.coalesce(F.col(found)["spans"], F.array())
-    return marked.withColumns({"removed": removed, "kept": map_texts(_cut_out, "binary", text, removed)}).drop(found)
+    return _with_spans(docs, reduce(DataFrame.union, copied, repeated), text)
 
 
 def _spans_of_shared_anchors(passages: DataFrame, min_bytes: int) -> DataFrame:
@@ -233,8 +251,22 @@ def _repeated_runs(
 
 
 def _cut_out(texts: pa.Array, removed: pa.Array) -> pa.Array:
-    (data, offsets), (spans, span_offsets) = flat_bytes(texts), flat_lists(removed)
+    data, offsets = flat_bytes(texts)
+    stays, kept_offsets = _staying_bytes(offsets, removed)
+    return to_binary(data[stays], kept_offsets)
+
+
+def _cut_out_characters(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    data, offsets = flat_bytes(texts)
+    (stays, _), firsts = _staying_bytes(offsets, removed), np.flatnonzero(data >> 6 != 0b10)
+    stays = np.repeat(np.logical_and.reduceat(stays, firsts), np.diff(firsts, append=len(data)))
+    return to_binary(data[stays], offsets_of(stays)[offsets]).cast(pa.string())
+
+
+def _staying_bytes(offsets: np.ndarray, removed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each byte of a batch is outside the `removed` spans, and the offsets of the texts among those."""
+    spans, span_offsets = flat_lists(removed)
     starts, ends = (offsets[owners(span_offsets)] + column.to_numpy() for column in spans.flatten())
-    lengths = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
+    lengths = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=offsets[-1])
     stays = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
-    return to_binary(data[stays], offsets - offsets_of(ends - starts)[span_offsets])
+    return stays, offsets - offsets_of(ends - starts)[span_offsets]

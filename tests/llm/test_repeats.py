@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tallyflow.llm.kernels.suffixes import BASES, PrefixHashes, SuffixSorter, merge_sort
 from tallyflow.llm.queries import repeated_bytes_report
-from tallyflow.llm.repeats import remove_repeats
+from tallyflow.llm.repeats import drop_repeated_passages, remove_repeats
 from tests.llm.corpora import assert_extra_columns_pass, documents, in_order, odd_rows, prose, stored_rows
 from tests.support.rows import rows_of
 
@@ -95,3 +95,12 @@ def test_report(spark, data_dir):
         removed = sum(end - start for start, end in spans)
         expected.append((doc_id, len(kept) + removed, removed, len(spans), hashlib.sha256(kept).hexdigest()))
     assert rows_of(repeated_bytes_report(spark, data_dir)) == expected
+
+
+def test_rewritten_texts_lose_whole_characters(spark):
+    # The letters before the passage end in the same byte, and those after it begin with the same byte.
+    rows = [(1, "aé0123456789äb"), (2, "cũ0123456789öd"), (3, "stays é"), (4, None), (5, ""), (None, "0123456789")]
+    docs = documents(spark, rows).selectExpr("*", "1 AS kept", "2 AS removed")
+    cut = drop_repeated_passages(docs, min_bytes=10)
+    assert cut.dtypes == docs.dtypes
+    assert rows_of(cut, "doc_id", "text") == [(None, ""), (1, "ab"), (2, "cd"), (3, "stays é"), (4, None), (5, "")]
