@@ -1,5 +1,7 @@
 """Suggesting pages from months of history: what other users came to at about the time of the pages that one knows."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -10,15 +12,20 @@ from tallyflow.workspace import materialize
 
 # Votes are whole millionths, so that no score or tie depends on the order in which they are added.
 _FULL_VOTE = 1_000_000
+# Each pass reads so many times as far down the pages' votes as the one before.
+_DEEPENING = 8
 
 
 def recommend_by_interest(clicks: DataFrame, places: int = 10, reach: int = 10, neighbours: int = 20) -> DataFrame:
     """For each user, up to `places` pages that they have not seen, by `score` and then by url.
 
     Put each user's distinct pages in the order of their first click. A user relates two pages that are at most
-    `reach` apart there. Each page votes for the `neighbours` that most users relate to it, with the share of its
-    users who do, and a score is the sum of the votes from all pages that the user knows. The work is thus linear
-    in the clicks, and a crawler counts once for a pair of pages like anybody else.
+    `reach` apart there. Each page votes for every page related to it, with the share of its users who relate them,
+    and a score is the sum of the votes from all pages that the user knows. A crawler thus counts once for a pair
+    of pages like anybody else.
+
+    The result is that of adding up all votes. `neighbours` has no effect on it: so many of each page's strongest
+    votes are read first, and more only for the users whose best pages are still in doubt.
 
     Clicks without a user or a url are left out, and a page with no dated click comes first. A user whose pages
     vote for nothing new gets no row.
@@ -33,15 +40,68 @@ def recommend_by_interest(clicks: DataFrame, places: int = 10, reach: int = 10,
     names = pages.select("url", "page")
     known = materialize(HotKeys.find(pages, ["url"], "users").join(seen, names).drop("url"))
 
-    related = _best(_related_pages(known, reach), "page", "together", "other", neighbours).join(pages, "page")
-    votes = related.selectExpr("page", "other", f"together * {_FULL_VOTE} DIV users AS vote")
-    cast = HotKeys.find(pages, ["page"], "users").join(known.drop("ts"), votes)
-    scores = cast.groupBy("user_id", F.col("other").alias("page")).agg((F.sum("vote") / _FULL_VOTE).alias("score"))
-    unseen = scores.join(known, ["user_id", "page"], "left_anti")
-    best = materialize(_best(unseen, "user_id", "score", "page", places))
+    votes, hot_pages = _ranked_votes(known, pages, reach), HotKeys.find(pages, ["page"], "users")
+    scores = _leading_scores(known.drop("ts"), votes, hot_pages, places, neighbours)
+    best = materialize(_best(scores, "user_id", "score", "page", places))
     return HotKeys.find(best, ["page"]).join(best, names).select("user_id", "place", "url", "score")
 
 
+def _ranked_votes(known: DataFrame, pages: DataFrame, reach: int) -> DataFrame:
+    """The `vote` of each `page` for each `other`, with its `rank` among that page's votes, the strongest first."""
+    related = materialize(_related_pages(known, reach))
+    votes = HotKeys.find(related, ["page"]).join(related, pages.select("page", "users"))
+    votes = votes.selectExpr("page", "other", f"together * {_FULL_VOTE} DIV users AS vote", "-together AS lack")
+    ranked = Sequences.of(votes, ["page"], ["lack", "other"]).with_running_sum("rank", F.lit(1))
+    return materialize(ranked.rows().drop("lack"))
+
+
+def _leading_scores(known: DataFrame, votes: DataFrame, hot_pages: HotKeys, places: int, depth: int) -> DataFrame:
+    """The whole `score` of each unseen `page` that may be among a user's best `places`.
+
+    Casting all votes would pair nearly every user with every page, by way of the home page. But below `depth`, no
+    page gives more than its next vote, and the sum of these is the user's `slack`. Once `places` unseen pages have
+    reached a `bar` above the slack, a page without a vote so far can neither beat nor tie them. The pages that can
+    still reach the bar then have their remaining votes looked up. All other users go on to a deeper pass.
+    """
+    hot_users, counted, missing = HotKeys.find(known, ["user_id"]), [], []
+    while True:
+        next_votes = votes.where(F.col("rank") == depth + 1).selectExpr("page", "vote AS next_vote")
+        voters = materialize(hot_pages.join(known, next_votes, "left"))
+        unseen = _partial_scores(voters, votes.where(F.col("rank") <= depth), hot_pages)
+        bounds = _bounds(voters, unseen, places)
+
+        contenders = hot_users.join(unseen, bounds.where("settled"))
+        contenders = contenders.where("surplus + zeroifnull(slack) >= bar").select("user_id", "other", "vote")
+        counted.append(contenders := materialize(contenders))
+        unfinished = voters.where("next_vote IS NOT NULL").select("user_id", "page", F.lit(depth).alias("depth"))
+        missing.append(hot_users.join(unfinished, contenders.drop("vote")))
+
+        in_doubt = bounds.where("NOT settled").select("user_id")
+        if in_doubt.isEmpty():
+            break
+        known, depth = hot_users.join(voters.drop("next_vote"), in_doubt), depth * _DEEPENING
+
+    wanted = materialize(reduce(DataFrame.unionByName, missing))
+    found = HotKeys.find(wanted, ["page", "other"]).join(wanted, votes).where("rank > depth")
+    cast = reduce(DataFrame.unionByName, counted, found.select("user_id", "other", "vote"))
+    return cast.groupBy("user_id", F.col("other").alias("page")).agg((F.sum("vote") / _FULL_VOTE).alias("score"))
+
+
+def _partial_scores(voters: DataFrame, votes: DataFrame, hot_pages: HotKeys) -> DataFrame:
+    """For each user and unseen `other`, the total `vote`, and its `surplus` over its voters' next votes."""
+    sums = F.expr("sum(vote) AS vote"), F.expr("sum(vote - zeroifnull(next_vote)) AS surplus")
+    scores = hot_pages.join(voters, votes).groupBy("user_id", "other").agg(*sums)
+    return materialize(scores.join(voters.selectExpr("user_id", "page AS other"), ["user_id", "other"], "left_anti"))
+
+
+def _bounds(voters: DataFrame, unseen: DataFrame, places: int) -> DataFrame:
+    """Each user's `slack`, null if no vote is left, and `bar`, 0 if places are free, and whether they are `settled`."""
+    last = _best(unseen, "user_id", "vote", "other", places).where(F.col("place") == places)
+    bounds = voters.groupBy("user_id").agg(F.sum("next_vote").alias("slack")).join(last, "user_id", "left")
+    bounds = bounds.selectExpr("user_id", "slack", "zeroifnull(vote) AS bar")
+    return materialize(bounds.withColumn("settled", F.expr("slack IS NULL OR bar > slack")))
+
+
 def _related_pages(known: DataFrame, reach: int) -> DataFrame:
     """Each `page` and `other`, in both orders, with the number of users who have them close `together`."""
 

@@ -309,7 +309,6 @@ WITH known AS (
     SELECT a.url, b.url AS other, count(*) * 1000000 // a.users AS vote
     FROM known a JOIN known b ON a.user_id = b.user_id AND abs(a.number - b.number) BETWEEN 1 AND 10
     GROUP BY a.url, a.users, b.url
-    QUALIFY row_number() OVER (PARTITION BY a.url ORDER BY count(*) DESC, b.url) <= 20
 ), scores AS (
     SELECT user_id, other AS url, CAST(sum(vote) AS DOUBLE) / 1000000 AS score
     FROM known JOIN votes USING (url) GROUP BY user_id, other

@@ -27,12 +27,26 @@ def test_votes_worked_out_by_hand(spark):
         ("u4", 1, "b", 0.666666),
     ]
     assert rows_of(recommend_by_interest(clicks, places=1, reach=2, neighbours=2)) == [
+        ("u1", 1, "d", 0.333333),
         ("u2", 1, "c", 0.666666),
         ("u3", 1, "a", 0.666666),
         ("u4", 1, "b", 0.666666),
     ]
 
 
+def test_weak_votes_add_up_and_outlast_the_strong_ones(spark):
+    # The made-up pages x and y each have 20 partners of their own, and then z. Three users relate each pair.
+    pairs = [(hub, url) for hub in "xy" for url in [*(f"{hub}{number:02}" for number in range(20)), "z"]] * 3
+    rows = [(f"u{user}", url, at("01:00")) for user, pair in enumerate(pairs) for url in pair]
+    rows += [("both", url, at("01:00")) for url in "xy"]
+    rows += [("thorough", url, at("01:00")) for url in {url for pair in pairs for url in pair} - {"z"}]
+    suggested = recommend_by_interest(frame(spark, rows, CLICKS), places=1)
+    assert rows_of(suggested.where("user_id IN ('both', 'thorough')")) == [
+        ("both", 1, "z", 0.092306),
+        ("thorough", 1, "z", 0.092306),
+    ]
+
+
 def test_no_clicks(spark):
     assert rows_of(recommend_by_interest(frame(spark, [], CLICKS))) == []
 
