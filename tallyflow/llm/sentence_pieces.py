@@ -3,7 +3,7 @@
 Merges come from a score-ordered agenda of adjacent symbol pairs. No merge can join two characters that no
 piece holds side by side, so texts are first cut at such places and each distinct segment is merged once.
 The sentencepiece library reads the model, normalises the texts and checks every Arrow batch: all segments
-that it merged, and some whole texts. A difference fails the job. Nothing is shuffled.
+that it merged, and every whole text. A difference fails the job. Nothing is shuffled.
 """
 
 import re
@@ -24,7 +24,7 @@ from tallyflow.llm.kernels.memo import TOKEN, WordMemo
 from tallyflow.llm.kernels.merges import merge_symbols
 from tallyflow.llm.kernels.ragged import flat_bytes, to_binary
 
-DEFAULT_CHECK_EVERY = 16
+DEFAULT_CHECK_EVERY = 1
 
 _SPACE_SYMBOL = "\u2581"
 _REPLACEMENT = "\ufffd"
@@ -41,7 +41,7 @@ def encode_pieces(
 ) -> DataFrame:
     """Add `ids`: those of each whole text between the begin and end ids, as little-endian 32-bit integers.
 
-    The first text of each batch and every `check_every`th after it are also checked whole; 1 checks
+    The first text of each batch and every `check_every`th after it are also checked whole; the default checks
     them all. A null text is an empty one and has just the two ids. Every row is treated by itself, repeated
     ones too. Other columns pass through, except that one named `ids` is replaced. A model of another type
     raises a `ValueError` at once.

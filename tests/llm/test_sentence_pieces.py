@@ -54,6 +54,21 @@ def test_a_difference_from_the_library_fails(piece_model, monkeypatch):
         PieceCodec(Path(piece_model).read_bytes()).encode(pa.array(["the end"]), 1)
 
 
+def test_a_wrong_cut_in_any_text_fails(piece_model):
+    faulty = PieceCodec(Path(piece_model).read_bytes())
+    faulty._may_cut[ord("t"), ord("h")] = True
+    with pytest.raises(ValueError, match="encodes a text differently"):
+        faulty.encode(pa.array(["an end", "the end"]), sentence_pieces.DEFAULT_CHECK_EVERY)
+
+
+def test_a_wrong_decoding_of_any_text_fails(codec, library, monkeypatch):
+    to_text = sentence_pieces._to_text
+    monkeypatch.setattr(sentence_pieces, "_to_text", lambda raw: to_text(raw).lower())
+    ids = pa.array([packed(library.encode(text)) for text in ("an end", "The End")])
+    with pytest.raises(ValueError, match="decodes some ids differently"):
+        codec.decode(ids, sentence_pieces.DEFAULT_CHECK_EVERY)
+
+
 def test_odd_rows(spark, piece_model, library):
     rows = [*odd_rows(), (20, " " * 5000), (21, "a" * 50_000)]
     result = decode_pieces(encode_pieces(documents(spark, rows), piece_model), piece_model)
