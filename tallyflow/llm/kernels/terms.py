@@ -28,10 +28,12 @@ class Terms:
         self._kinds = [whole, *(pc.utf8_slice_codeunits(whole, 0, length) for length in _STEM_LENGTHS)]
         self._kinds[1:] = (pc.if_else(pc.equal(stems, whole), None, stems) for stems in self._kinds[1:])
 
-    def document_counts(self) -> tuple[pa.Array, np.ndarray]:
-        """The distinct terms, and how many of the texts hold each."""
+    def document_counts(self, *subsets: np.ndarray) -> list:
+        """The distinct terms, how many of the texts hold each, and the same for each mask in `subsets`."""
         vocabulary = pa.concat_arrays(self._kinds).drop_null().unique()
-        return vocabulary, np.bincount(self.examples(vocabulary).features, minlength=len(vocabulary))
+        held = self.examples(vocabulary)
+        counted = [held.features, *(held.features[subset[held.rows]] for subset in subsets)]
+        return [vocabulary, *(np.bincount(features, minlength=len(vocabulary)) for features in counted)]
 
     def examples(self, vocabulary: pa.Array) -> Examples:
         """Each text's terms of the vocabulary. A value rises towards 1 with the term's share of the words."""

@@ -3,10 +3,11 @@
 Moderation yields reports of toxic texts, but seldom a trustworthy list of clean ones. Non-negative
 positive-unlabelled learning needs none: only the share of toxic texts in the corpus, the class prior.
 
-Spark counts the terms of two bounded samples, and picks those that are markedly more common among the
-positives. A linear model over these is fitted with numpy, and then scores every whole text where it is read.
+Spark counts the terms of all documents, and picks those that are markedly more common among the positives. A linear
+model over these is fitted to two bounded samples with numpy, and then scores every whole text where it is read.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import ColumnOrName
 from tallyflow.llm.batches import map_batches, map_texts, text_or_empty, text_slices
-from tallyflow.llm.joins import bounded_sample
+from tallyflow.llm.joins import bounded_sample, crowded_groups
 from tallyflow.llm.kernels.pu_learning import Examples, fit, sigmoid
 from tallyflow.llm.kernels.ragged import flat_lists, owners, to_lists
 from tallyflow.llm.kernels.terms import Terms
+from tallyflow.operators.joins import broadcast_if_fits, row_bytes
 from tallyflow.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_THRESHOLD = 0.7
 
 # A term is used if its likelihood-ratio statistic, and its rate in positives over that in any text, reach these.
@@ -32,6 +36,7 @@ _PENALTY = 1e-6
 _PASSAGE_WORDS = 400
 _LEAST_PRIOR = 1e-4
 _ROLES = ("is_unlabelled", "is_positive")
+_MARKS = ("is_positive", "is_sampled")
 
 
 @dataclass(frozen=True)
@@ -60,24 +65,30 @@ def train_toxicity(
     prior: float,
     max_positives: int = 10_000,
     max_unlabelled: int = 30_000,
-    max_terms: int = 2_048,
+    max_terms: int | None = None,
     text: str = "text",
 ) -> ToxicityModel:
     """Learn from the documents whose `doc_id` is `confirmed` toxic, against all `docs` as unlabelled text.
 
-    `prior` is the share of toxic texts among `docs`. Up to `max_positives` and `max_unlabelled` ids are
-    sampled by their hashes, so a run can be repeated. Only their values for `max_terms` terms are collected.
+    `prior` is the share of toxic texts among `docs`. Terms are chosen by their counts in all documents, and all
+    that pass are used; if `max_terms` is given and cuts some, a warning is logged. For the fit of their weights,
+    up to `max_positives` and `max_unlabelled` ids are sampled by their hashes, so a run can be repeated.
 
-    A null text is an empty one, rows with a null id are not sampled, and an id is sampled once however often
-    it repeats. Without positives, or terms that set them apart, every text scores the prior, or 0.5 at most.
+    A null text is an empty one, rows with a null id are counted but not sampled, and an id is counted and sampled
+    once however often it repeats. Without positives, or terms that set them apart, every text scores the prior,
+    or 0.5 at most.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share, from 0 to 1")
     prior = min(max(prior, _LEAST_PRIOR), 1 - _LEAST_PRIOR)
     sample = _draw_samples(docs, confirmed, max_positives, max_unlabelled, text)
-    sizes = sample.agg(F.count_if("is_positive"), F.count_if("is_unlabelled")).first()
+    corpus = _mark_documents(docs, confirmed, sample, text)
+    sizes = corpus.agg(F.count_if("is_positive"), F.count("*")).first()
     # No term can be more than `1 / prior` times as common among positives.
-    terms = _telling_terms(sample, *sizes, min(_LEAST_LIFT, prior**-0.5), max_terms) if all(sizes) else []
+    terms = _telling_terms(corpus, *sizes, min(_LEAST_LIFT, prior**-0.5)) if all(sizes) else []
+    if max_terms is not None and len(terms) > max_terms:
+        logger.warning("max_terms keeps %d of the %d terms that passed the evidence test", max_terms, len(terms))
+        terms = terms[:max_terms]
     if not terms:
         return ToxicityModel([], np.array([min(np.log(prior / (1 - prior)), 0)]))
 
@@ -117,23 +128,42 @@ def _draw_samples(docs: DataFrame, confirmed: DataFrame, positives: int, unlabel
     return materialize(texts.groupBy(*roles.columns).agg(F.min("text").alias("text")))
 
 
-def _telling_terms(sample: DataFrame, positives: int, unlabelled: int, lift: float, limit: int) -> list[str]:
-    """The terms with the strongest evidence of being more common among positives than among all texts."""
+def _mark_documents(docs: DataFrame, confirmed: DataFrame, sample: DataFrame, text: str) -> DataFrame:
+    """Each document's `text`, the least if its id repeats, and whether it `is_positive` and `is_sampled`."""
+
+    def ids_of(rows: DataFrame) -> DataFrame:
+        ids = rows.select("doc_id").distinct()
+        return broadcast_if_fits(ids, ids.count() * row_bytes(2))
+
+    texts = docs.select("doc_id", text_or_empty(text).alias("text"))
+    if (crowded := crowded_groups(docs.select("doc_id").dropna(), "doc_id", 1)) is not None:
+        repeated = ids_of(crowded)
+        once = texts.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(F.min("text").alias("text"))
+        texts = texts.join(repeated, "doc_id", "anti").unionByName(once)
+    for mark, rows in zip(_MARKS, (confirmed, sample)):
+        texts = texts.join(ids_of(rows).withColumn(mark, F.lit(True)), "doc_id", "left")
+    return texts.select("text", *_MARKS).fillna(False)
+
+
+def _telling_terms(corpus: DataFrame, positives: int, unlabelled: int, lift: float) -> list[str]:
+    """The terms with evidence of being more common among positives than among all texts, the strongest first."""
 
     def count_terms(batch: pa.RecordBatch) -> Iterator[list]:
-        for is_positive, role in enumerate(_ROLES):
-            texts = batch["text"].filter(batch[role])
-            for rows in text_slices(texts):
-                terms, counts = Terms(texts[rows]).document_counts()
-                yield [terms, counts * is_positive, counts * (1 - is_positive)]
-
-    counts = map_batches(sample, count_terms, "term string, positives long, unlabelled long").groupBy("term")
-    rates = counts.agg(
-        (F.sum("positives") / (positives + 1)).alias("p"), ((F.sum("unlabelled") + 1) / (unlabelled + 2)).alias("u")
+        for rows in text_slices(batch["text"]):
+            marks = (batch[mark][rows].to_numpy(zero_copy_only=False) for mark in _MARKS)
+            yield Terms(batch["text"][rows]).document_counts(*marks)
+
+    counts = map_batches(corpus, count_terms, "term string, unlabelled long, positives long, sampled long")
+    rates = counts.groupBy("term").agg(
+        (F.sum("positives") / (positives + 1)).alias("p"),
+        ((F.sum("unlabelled") + 1) / (unlabelled + 2)).alias("u"),
+        F.sum("sampled").alias("sampled"),
     )
     evidence = 2 * positives * F.expr("p * ln(p / u) + (1 - p) * ln((1 - p) / (1 - u))")
     telling = rates.where((F.col("p") > lift * F.col("u")) & (evidence >= _LEAST_EVIDENCE))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").take(limit)]
+    # A term that no sampled text holds would keep a weight of 0, so the samples bound what is collected.
+    ranked = telling.where("sampled > 0").select(-evidence, "term").collect()
+    return [term for _, term in sorted(ranked)]
 
 
 def _feature_lists(texts: pa.Array, terms: list[str]) -> pa.Array:

@@ -27,6 +27,21 @@ def test_learns_from_a_few_positives_and_no_negatives(spark):
     assert_extra_columns_pass(kept)
 
 
+def test_terms_are_chosen_by_their_counts_in_all_documents(spark):
+    rows = [(n, "some zorb" if n < 10 else "some text") for n in range(200)] + [(0, "some zorb")] * 500
+    model = train_toxicity(documents(spark, rows), spark.range(10).toDF("doc_id"), 0.05, 2, max_unlabelled=2)
+    assert model.terms == ["zorb", "zorb "]
+
+
+def test_a_large_lexicon_is_kept_whole_and_a_cut_is_reported(spark, caplog):
+    lexicon = [f"{n:04}zorbling " for n in range(500)]
+    docs = documents(spark, [(n, "".join(lexicon) if n < 10 else "some text") for n in range(200)])
+    confirmed = spark.range(10).toDF("doc_id")
+    assert set(lexicon) <= set(train_toxicity(docs, confirmed, 0.05).terms)
+    assert len(train_toxicity(docs, confirmed, 0.05, max_terms=100).terms) == 100
+    assert "keeps 100 of the 2500 terms" in caplog.text
+
+
 def test_copies_of_one_row_cannot_crowd_the_others_out_of_a_sample(spark):
     ids = spark.range(100)
     flooded = ids.union(spark.range(50).selectExpr("7L AS id"))
