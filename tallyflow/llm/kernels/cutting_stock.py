@@ -9,8 +9,6 @@ import numpy as np
 _EPSILON = 1e-9
 # The search ends when the number of bins is proven to be within this share of the least possible.
 _GAP = 1e-5
-# Every basis is a valid packing, so stopping early can only cost padding.
-_MOST_PRICINGS = 500
 _PIVOTS_PER_PRICING = 4
 
 
@@ -46,7 +44,8 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
         _exchange(inverse, _direction(inverse, pattern), row)
     least = sizes @ demand / capacity
 
-    for _ in range(_MOST_PRICINGS):
+    # Once no pattern gains, the lower bound equals the number of bins, which closes the gap.
+    while True:
         prices = inverse.sum(axis=0)
         columns = best_patterns(sizes, prices, capacity)
         least = max(least, bins.sum() / (columns @ prices).max())

@@ -42,6 +42,12 @@ def test_the_textbook_problem_reaches_its_known_optimum():
     assert sum(times for _, times in plan_patterns(sizes, demand, 100)) == 453
 
 
+def test_a_slowly_converging_histogram_is_solved_until_the_gap_closes():
+    sizes = np.arange(1, 201)
+    demand = (10**5 * np.exp(-(((sizes - 58) / 16) ** 2))).astype(int) + 1
+    assert solve_relaxation(sizes, demand, 200)[1].sum() == pytest.approx(sizes @ demand / 200, rel=2e-5)
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 10**9), min_size=1))
 def test_patterns_fit_and_meet_the_demand_exactly(histogram):
