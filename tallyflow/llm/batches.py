@@ -1,7 +1,9 @@
 """Running array code on the executors, in Arrow batches of bounded size."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyflow.functions.columns import ColumnOrName, as_column
-from tallyflow.llm.kernels.ragged import bounded_slices
+from tallyflow.llm.kernels.ragged import bounded_slices, run_offsets
 
 # The kernels need some tens of bytes for each byte of text, and Spark's batches may hold many megabytes.
 TEXT_BYTES_AT_ONCE = 2 * 1024 * 1024
@@ -71,6 +73,27 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[l
     return map_partitions(rows, lambda batches: (arrays for batch in batches for arrays in function(batch)), returns)
 
 
+def map_groups(
+    rows: DataFrame,
+    key: str,
+    function: Callable[[int, Iterator[pa.RecordBatch]], Iterator[list]],
+    returns: str,
+    order: Sequence[ColumnOrName] = (),
+) -> DataFrame:
+    """`map_partitions` for each value of a whole-number `key`. Its rows are streamed in `order`, not held at once."""
+
+    def per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        runs = (
+            (batch[key][start].as_py(), batch[start:stop])
+            for batch in batches
+            for start, stop in pairwise(run_offsets(batch[key].to_numpy()))
+        )
+        for value, group in groupby(runs, itemgetter(0)):
+            yield from function(value, map(itemgetter(1), group))
+
+    return map_partitions(rows.repartition(key).sortWithinPartitions(key, *order), per_key, returns)
+
+
 def _prepare_workers(spark: SparkSession) -> None:
     """Give the session a byte limit for Arrow batches unless it has one, and let local workers find this package."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 
 from tallyflow.cli.arguments import Commands, read_input
 from tallyflow.llm import (
+    conversations,
     embeddings,
     fingerprints,
+    language_model,
     lines,
     packing,
     repeats,
@@ -17,6 +19,7 @@ from tallyflow.llm import (
     simhash,
     toxicity,
     warc,
+    whitening,
 )
 from tallyflow.session import build_session
 
@@ -32,6 +35,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     pack = commands.add("pack", _pack, **places, tokenizer="FILE")
     pack.add_argument("--end-id", type=int, required=True, help="the id that ends each document, and pads")
     pack.add_argument("--capacity", type=int, default=packing.DEFAULT_CAPACITY, help="the tokens in a sequence")
+    whiten = commands.add("whiten", _whiten, **places)
+    whiten.add_argument("--components", type=int, help="how many to keep; default: all")
+    train = commands.add("train-language-model", _train_language_model, **places)
+    train.add_argument("--order", type=int, default=language_model.DEFAULT_ORDER, help="the words in an n-gram")
+    commands.add("score", _score, **places, model="FOLDER")
+    commands.add("prefix-trie", _prefix_trie, **places)
     args = parser.parse_args(arguments)
     args.run(args)
 
@@ -96,3 +105,25 @@ def _write_warc(args: Namespace) -> None:
 def _read_warc(args: Namespace) -> None:
     """Read .warc.zst archives into a table of records, with an error in place of each damaged one."""
     warc.read_warc(build_session(), args.input, keep_errors=True).write.parquet(args.output)
+
+
+def _whiten(args: Namespace) -> None:
+    """Add to each embedding its uncorrelated components of variance 1."""
+    vectors = _read(args.input)
+    whitening.fit_whitening(vectors, args.components).apply(vectors).write.parquet(args.output)
+
+
+def _train_language_model(args: Namespace) -> None:
+    """Count the n-grams of documents, and store a model with Katz backoff."""
+    language_model.train_katz(_read(args.input), args.output, args.order)
+
+
+def _score(args: Namespace) -> None:
+    """Give each document its probability and perplexity under a stored language model."""
+    language_model.KatzModel.load(build_session(), args.model).score(_read(args.input)).write.parquet(args.output)
+
+
+def _prefix_trie(args: Namespace) -> None:
+    """List the openings of conversations with their last turns, and the tokens that sharing them saves."""
+    turns = _read(args.input)
+    conversations.prefix_trie(turns).with_turns(turns).write.parquet(args.output)

@@ -1,6 +1,6 @@
 """Rows of varying length, held as one flat array and the offsets at which the rows start."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,19 @@ def bounded_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def chunks(items: Iterable, size_of: Callable[..., int], limit: int) -> Iterator[list]:
+    """Gather items into lists, each ending with the item at which their sizes reach `limit`."""
+    chunk, total = [], 0
+    for item in items:
+        chunk.append(item)
+        total += size_of(item)
+        if total >= limit:
+            yield chunk
+            chunk, total = [], 0
+    if chunk:
+        yield chunk
+
+
 def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of 31-bit numbers in ascending order, and how often each occurs."""
     pairs = np.sort(first.astype(np.int64) << 32 | second)

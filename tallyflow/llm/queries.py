@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm import embeddings, lines, packing, repeats, secret_scan, sentence_pieces, simhash, toxicity, warc
 from tallyflow.llm.batches import text_or_empty
+from tallyflow.llm.language_model import train_katz
 from tallyflow.sources.datasets import read_table
 from tallyflow.workspace import new_folder
 
@@ -104,6 +105,22 @@ def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Score every document with a Katz model, which is kept in `folder` and learns from all but a tenth of them."""
+    docs, is_held_out = _documents(spark, data_dir), _is_held_out(folds=10, fold=0)
+    model = train_katz(docs.where(~is_held_out), folder)
+    return model.score(docs).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     """The classifier for `docs`, from those of a data folder's labels that are not held out."""
     return toxicity.train_from_labels(docs, read_table(docs.sparkSession, data_dir, "labels").where(~_is_held_out()))
@@ -119,8 +136,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
-def _is_held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+def _is_held_out(folds: int = 3, fold: int = 1) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
 def _vocabulary_path(folder: str | None, name: str) -> str:

@@ -17,3 +17,20 @@ def test_pages_are_archived_and_read_back(spark, small_data_dir, tmp_path):
     cli.main(["read-warc", f"--input={tmp_path}/crawl/*.warc.zst", f"--output={tmp_path}/records"])
     payloads = rows_of(spark.read.parquet(f"{tmp_path}/records").selectExpr("string(payload)"))
     assert payloads == sorted(stored_rows(small_data_dir, "pages", ["html"]))
+
+
+def test_a_stored_language_model_prefers_the_word_order_that_it_has_seen(spark, tmp_path):
+    frame(spark, enumerate(["the cat sat", "the dog sat", "the cat ran"]), DOCUMENTS).write.parquet(f"{tmp_path}/old")
+    frame(spark, [(1, "sat cat the"), (2, "The cat sat")], DOCUMENTS).write.parquet(f"{tmp_path}/new")
+    cli.main(["train-language-model", f"--input={tmp_path}/old", f"--output={tmp_path}/model"])
+    cli.main(["score", f"--input={tmp_path}/new", f"--output={tmp_path}/scores", f"--model={tmp_path}/model"])
+    assert [doc_id for _, doc_id in rows_of(spark.read.parquet(f"{tmp_path}/scores"), "perplexity", "doc_id")] == [2, 1]
+
+
+def test_embeddings_are_whitened_and_conversations_become_a_trie(spark, small_data_dir, tmp_path):
+    vectors, turns = (table_path(small_data_dir, name) for name in ("embeddings", "conversations"))
+    cli.main(["whiten", f"--input={vectors}", f"--output={tmp_path}/white", "--components=3"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/white").selectExpr("size(whitened)").distinct()) == [(3,)]
+    cli.main(["prefix-trie", f"--input={turns}", f"--output={tmp_path}/trie"])
+    members = spark.read.parquet(f"{tmp_path}/trie").where("text IS NOT NULL").selectExpr("sum(n_convs)")
+    assert rows_of(members) == [(spark.read.parquet(turns).count(),)]
