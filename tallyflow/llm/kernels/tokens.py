@@ -1,7 +1,8 @@
 """The ids that the `tokenizers` library gives a batch of texts, with as few calls into it as its rules allow."""
 
+import json
 import os
-from collections.abc import Callable
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +12,38 @@ from tokenizers import Tokenizer
 from tallyflow.llm.kernels.memo import WordMemo
 from tallyflow.llm.kernels.ragged import flat_bytes, flat_lists, offsets_of, split_words, to_binary
 
-Split = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
-
 _STOPS = ".,;:!?"
-_PROBE = "It's a\tTest,  of\n\n12. \r\nWORDS... \u0301 .\x0b\x0cΣ Été?! McEnd; x: "
+# Latin and Cyrillic letters, each of which is still one letter once it is composed and in lower case. Some others
+# become a letter and a mark, which would join the stops after it.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿА-я]+$"
+
+# How a tokenizer declares that it lowers the case, drops white space and keeps letters apart from punctuation.
+_BY_LOWER_CASE_WORDS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
 
 
 class BatchTokenizer:
-    """Tokenises each distinct word once, if a probe shows that the tokenizer treats words independently."""
+    """Tokenises each distinct word once if the declared rules make that exact. Any other tokenizer gets whole texts."""
 
     def __init__(self, definition: str):
         # A task has one core.
@@ -27,19 +52,11 @@ class BatchTokenizer:
         self._library.no_padding()
         self._library.no_truncation()
         self._memo = WordMemo(self._encode)
-
-        added = [token.content for token in self._library.get_added_tokens_decoder().values()]
-        probe = pa.array([" ".join([_PROBE, *added, *map(str.upper, added)])])
-        expected = self._ids(probe, _whole_texts)[0]
-        splits = (_folded_words, split_words, _whole_texts)
-        self._split = next(split for split in splits if np.array_equal(self._ids(probe, split)[0], expected))
+        self._split = _folded_words if _treats_words_alone(json.loads(definition)) else _whole_texts
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without special tokens, and the offsets of each text's ids."""
-        return self._ids(texts, self._split)
-
-    def _ids(self, texts: pa.Array, split: Split) -> tuple[np.ndarray, np.ndarray]:
-        words, text_offsets = split(texts)
+        words, text_offsets = self._split(texts)
         ids, word_offsets = self._memo.ids(words)
         return ids, word_offsets[text_offsets]
 
@@ -49,15 +66,24 @@ class BatchTokenizer:
         return to_binary(ids.to_numpy(), offsets).to_numpy(zero_copy_only=False)
 
 
+def _treats_words_alone(declared: dict) -> bool:
+    """Added tokens are looked for before all else, so none may hold white space or be part of a plain word."""
+    return (
+        all(declared.get(step) == rules for step, rules in _BY_LOWER_CASE_WORDS.items())
+        and not declared["model"].get("dropout")
+        and all(re.fullmatch("<[!-~]+>", token["content"]) for token in declared.get("added_tokens", ()))
+    )
+
+
 def _whole_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return texts, np.arange(len(texts) + 1)
 
 
 def _folded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Like `split_words`, but a word of letters has A-Z in lower case, and the stops after it are another word."""
+    """Like `split_words`, but a plain word has A-Z in lower case, and the stops after it are another word."""
     words, text_offsets = split_words(texts)
     stems = pc.ascii_rtrim(words, _STOPS)
-    is_plain = pc.utf8_is_alpha(stems)
+    is_plain = pc.match_substring_regex(stems, _PLAIN_WORD)
     data, starts = flat_bytes(pc.if_else(is_plain, pc.ascii_lower(words), words))
     stem_ends = starts[:-1] + pc.binary_length(stems).to_numpy()
     has_stops = is_plain.to_numpy(zero_copy_only=False) & (stem_ends < starts[1:])

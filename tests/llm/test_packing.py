@@ -1,8 +1,11 @@
 import os
+import unicodedata
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +13,8 @@ from tokenizers import Tokenizer
 
 from tallyflow.llm import packing
 from tallyflow.llm.kernels.cutting_stock import plan_patterns, solve_relaxation
-from tallyflow.llm.queries import packing_layout
+from tallyflow.llm.kernels.tokens import BatchTokenizer
+from tallyflow.llm.queries import lay_out, packing_layout
 from tests.llm.corpora import documents, in_order, odd_rows, stored_rows
 from tests.support.rows import frame, rows_of
 
@@ -101,3 +105,39 @@ def test_the_layout_is_complete_and_has_little_padding(spark, data_dir, word_voc
     assert rows_of(layout, "doc_id", "start", "length", "doc_tokens", "ids_crc32") == expected
     lengths = sequence_lengths(layout)
     assert max(lengths) <= 4096 and np.mean(lengths) > 0.985 * 4096
+
+
+@pytest.fixture(scope="module")
+def assert_same_ids(word_vocabulary):
+    own, library = BatchTokenizer(Path(word_vocabulary).read_text()), Tokenizer.from_file(word_vocabulary)
+
+    def compare(texts):
+        ids, offsets = own.ids(pa.array(texts))
+        expected = [encoding.ids for encoding in library.encode_batch_fast(texts, add_special_tokens=False)]
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+    return compare
+
+
+def test_every_character_before_every_stop_has_the_ids_of_the_library(assert_same_ids):
+    characters = (chr(point) for point in range(0x110000) if unicodedata.category(chr(point)) not in ("Cn", "Co", "Cs"))
+    assert_same_ids([" ".join(f"J{character}{stop}" for stop in ".,;:!?") for character in characters])
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.text() | st.sampled_from([*"AJsİßÿΣЯ.,'! \n\xa0\u030c\u09df", "<|endoftext|>", "<|ENDOFTEXT|>"])))
+def test_any_text_has_the_ids_of_the_library(assert_same_ids, parts):
+    assert_same_ids(["".join(parts)])
+
+
+def test_an_added_token_that_spans_words_is_found(word_vocabulary):
+    library = Tokenizer.from_file(word_vocabulary)
+    library.add_special_tokens(["New York."])
+    ids, _ = BatchTokenizer(library.to_str()).ids(pa.array(["in New York. new york."]))
+    assert ids.tolist() == library.encode("in New York. new york.", add_special_tokens=False).ids
+
+
+def test_letters_that_gain_a_mark_keep_their_ids_in_the_layout(spark, word_vocabulary):
+    rows = [(1, "GENEL BİLGİ: yok"), (2, "\u09b9\u09df,")]
+    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in library_pieces(rows, word_vocabulary, 4096)]
+    assert rows_of(lay_out(documents(spark, rows)), "doc_id", "start", "length", "doc_tokens", "ids_crc32") == expected
