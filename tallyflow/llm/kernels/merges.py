@@ -1,26 +1,38 @@
 """Byte-pair encoding from a score-ordered agenda."""
 
+from array import array
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
 
+# An entry of the agenda is one number, with the cost in its high bits, then the pair's start, then its length.
+_COST_SHIFT, _START_SHIFT = 42, 10
+_START_MASK, _LENGTH_MASK = 2**32 - 1, 2**10 - 1
 
-def merge_symbols(word: str, costs: Mapping[str, float]) -> list[str]:
+
+def merge_symbols(word: str, costs: Mapping[str, int]) -> list[str]:
     """Merge the characters of `word` into pieces: the cheapest adjacent pair first, the leftmost among equals.
 
-    A symbol sits at the position of its first character. The agenda holds `(cost, start, middle, end)` for
-    every pair that spells a piece; an entry is stale once either symbol has been merged in another way.
+    A symbol sits at the position of its first character. The agenda holds every pair that spells a piece; an entry
+    is stale once either symbol has been merged in another way. It takes about 50 bytes for each character.
     """
     cost_of, size = costs.get, len(word)
-    agenda = [(cost, at, at + 1, at + 2) for at in range(size - 1) if (cost := cost_of(word[at : at + 2])) is not None]
+    agenda = [
+        cost << _COST_SHIFT | at << _START_SHIFT | 2
+        for at in range(size - 1)
+        if (cost := cost_of(word[at : at + 2])) is not None
+    ]
     heapify(agenda)
-    ends, previous = list(range(1, size + 1)), list(range(-1, size))
+    ends, previous = array("i", range(1, size + 2)), array("i", range(-1, size))
     while agenda:
-        _, start, middle, end = heappop(agenda)
-        if ends[start] != middle or ends[middle] != end:
+        entry = heappop(agenda)
+        start = entry >> _START_SHIFT & _START_MASK
+        middle, end = ends[start], start + (entry & _LENGTH_MASK)
+        if not middle or ends[middle] != end:
             continue
         ends[start], ends[middle], previous[end] = end, 0, start
-        if start and (cost := cost_of(word[previous[start] : end])) is not None:
-            heappush(agenda, (cost, previous[start], start, end))
-        if end < size and (cost := cost_of(word[start : ends[end]])) is not None:
-            heappush(agenda, (cost, start, end, ends[end]))
-    return [word[start:end] for start, end in enumerate(ends) if end]
+        before, after = previous[start], ends[end]
+        if start and (cost := cost_of(word[before:end])) is not None:
+            heappush(agenda, cost << _COST_SHIFT | before << _START_SHIFT | end - before)
+        if end < size and (cost := cost_of(word[start:after])) is not None:
+            heappush(agenda, cost << _COST_SHIFT | start << _START_SHIFT | after - start)
+    return [word[start:end] for start, end in enumerate(ends[:size]) if end]

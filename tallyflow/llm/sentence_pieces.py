@@ -4,12 +4,15 @@ Merges come from a score-ordered agenda of adjacent symbol pairs. No merge can j
 piece holds side by side, so texts are first cut at such places and each distinct segment is merged once.
 The sentencepiece library reads the model, normalises the texts and checks every Arrow batch: all segments
 that it merged, and every whole text. A difference fails the job. Nothing is shuffled.
+
+A very long text is encoded, decoded and checked in stretches between such places, so it takes about ten times its
+size in memory. Only a run without any such place, as of one letter, takes more: about 70 bytes for each character.
 """
 
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +29,9 @@ from tallyflow.llm.kernels.ragged import flat_bytes, to_binary
 
 DEFAULT_CHECK_EVERY = 1
 
+# A text that is alone in its slice is handled in stretches of about so many bytes, or ids.
+_STRETCH = 256 * 1024
+
 _SPACE_SYMBOL = "\u2581"
 _REPLACEMENT = "\ufffd"
 # Control ids decode to nothing but end a run of byte pieces. This byte, never valid in UTF-8, stands for them.
@@ -66,7 +72,10 @@ def decode_pieces(
 def round_trip(
     docs: DataFrame, model_path: str, check_every: int = DEFAULT_CHECK_EVERY, text: str = "text"
 ) -> DataFrame:
-    """Each row's `doc_id`, `ids` and `decoded` text, in one Python worker where the two steps would take two."""
+    """Each row's `doc_id`, `ids` and `decoded` text, in one Python worker where the two steps would take two.
+
+    A null text is an empty one, and null or repeated ids stay. Other columns are left out. An empty table stays empty.
+    """
     model = _share_model(docs, model_path)
 
     def encode_and_decode(batch: pa.RecordBatch) -> Iterator[list]:
@@ -105,6 +114,7 @@ class PieceCodec:
         self._library = library = SentencePieceProcessor(model_proto=model)
         self.pieces = [piece.replace(_SPACE_SYMBOL, " ") for piece in library.id_to_piece(list(range(len(library))))]
         self._costs, self._ids, self._byte_ids, surfaces, first_surfaces = {}, {}, {}, [], []
+        ranks = np.unique(np.negative(library.get_score(list(range(len(library))))), return_inverse=True)[1].tolist()
         for number, piece in enumerate(self.pieces):
             surface = first_surface = library.decode([number]).encode()
             if library.is_byte(number):
@@ -113,7 +123,7 @@ class PieceCodec:
             elif library.is_control(number):
                 surface = first_surface = _CONTROL_BYTE
             elif not library.is_unknown(number):
-                self._costs[piece], self._ids[piece] = -library.get_score(number), TOKEN.type(number).tobytes()
+                self._costs[piece], self._ids[piece] = ranks[number], TOKEN.type(number).tobytes()
                 surface = piece.encode()
             surfaces.append(surface)
             first_surfaces.append(first_surface)
@@ -122,6 +132,7 @@ class PieceCodec:
 
         self._surfaces = pa.array(surfaces + first_surfaces, pa.large_binary())
         self._is_control = np.array([surface == _CONTROL_BYTE for surface in surfaces])
+        self._starts_character = np.array([not b"\x80" <= surface < b"\xc0" for surface in surfaces]) & ~self._is_control
         self._may_cut = np.ones((256, 256), bool)
         self._may_cut[:, 0x80:0xC0] = False
         for left, right in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
@@ -131,18 +142,15 @@ class PieceCodec:
     def encode(self, texts: pa.Array, check_every: int) -> pa.Array:
         """The packed ids of each text."""
         library, texts = self._library, texts.to_pylist()
-        normalised = [library.normalize(text).replace(_SPACE_SYMBOL, " ") for text in texts]
+        normalised = (library.normalize(text).replace(_SPACE_SYMBOL, " ") for text in texts)
         data, text_offsets = flat_bytes(pa.array(normalised, pa.large_string()))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._may_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        if len(texts) == 1 and len(data) > _STRETCH:
+            ids = np.concatenate([[library.bos_id()], *self._encode_stretches(data), [library.eos_id()]]).astype(TOKEN)
+            return to_binary(ids, np.array([0, len(ids)]))
 
-        ids, segment_offsets = self._memo.ids(to_binary(data, cuts))
-        offsets = segment_offsets[np.searchsorted(cuts, text_offsets)]
+        ids, offsets = self._encode_normalised(data, text_offsets)
         ids = np.insert(ids, offsets.repeat(2)[1:-1], [library.bos_id(), library.eos_id()] * len(texts))
         offsets += 2 * np.arange(len(offsets))
-
         for row in range(0, len(texts), check_every):
             if ids[offsets[row] : offsets[row + 1]].tolist() != library.encode(texts[row], add_bos=True, add_eos=True):
                 raise ValueError(_MISMATCH)
@@ -150,6 +158,40 @@ class PieceCodec:
 
     def decode(self, packed: pa.Array, check_every: int) -> pa.Array:
         """The text of each row of packed ids."""
+        ids = flat_bytes(packed)[0].view(TOKEN)
+        if len(packed) > 1 or len(ids) <= _STRETCH:
+            return pa.array(self._decode_rows(packed, check_every), pa.string())
+        # Each further stretch is decoded behind one character, so that it is not taken for the start of a text.
+        first, *further = np.split(ids, np.flatnonzero(self._starts_character[ids])[_STRETCH::_STRETCH])
+        rows = chain([first.tobytes()], (self._spell("x") + stretch.tobytes() for stretch in further))
+        texts = (self._decode_rows(pa.array([row]), 1)[0][bool(number) :] for number, row in enumerate(rows))
+        return pa.array([b"".join(map(str.encode, texts))], pa.string())
+
+    def _encode_normalised(self, data: np.ndarray, text_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        is_cut = self._safe_places(data)
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        ids, segment_offsets = self._memo.ids(to_binary(data, cuts))
+        return ids, segment_offsets[np.searchsorted(cuts, text_offsets)]
+
+    def _encode_stretches(self, data: np.ndarray) -> Iterator[np.ndarray]:
+        """Encode and check one long text a stretch at a time. Each ends at the first safe place after its length."""
+        while len(data):
+            end = _STRETCH
+            while end < len(data) and not (is_cut := self._safe_places(data[end - 1 : end + _STRETCH])[1:-1])[0]:
+                end += int(is_cut.argmax()) or len(is_cut)
+            stretch, data = data[:end], data[end:]
+            ids, _ = self._encode_normalised(stretch, np.array([0, len(stretch)]))
+            self._check([stretch.tobytes().decode()], [ids.tobytes()])
+            yield ids
+
+    def _safe_places(self, data: np.ndarray) -> np.ndarray:
+        """Whether no piece can span the place before each byte. The two ends are left false."""
+        is_safe = np.zeros(len(data) + 1, bool)
+        is_safe[1:-1] = self._may_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        return is_safe
+
+    def _decode_rows(self, packed: pa.Array, check_every: int) -> list[str]:
         data, byte_offsets = flat_bytes(packed)
         ids, offsets = data.view(TOKEN), byte_offsets // TOKEN.itemsize
         # The first piece of a text loses the space that encoding put before it.
@@ -163,14 +205,18 @@ class PieceCodec:
         for row in range(0, len(texts), check_every):
             if texts[row] != (self._library.decode(ids[offsets[row] : offsets[row + 1]].tolist()) or ""):
                 raise ValueError("The library decodes some ids differently")
-        return pa.array(texts, pa.string())
+        return texts
 
     def _encode_segments(self, segments: list[str]) -> list[bytes]:
         encoded = list(map(self._encode_segment, segments))
-        by_library = np.array(self._library.encode(_DIVIDER.join(["", *segments, ""])), TOKEN).tobytes()
+        self._check(segments, encoded)
+        return encoded
+
+    def _check(self, parts: list[str], encoded: list[bytes]) -> None:
+        """Have the library encode parts of normalised texts, each by itself."""
+        by_library = np.array(self._library.encode(_DIVIDER.join(["", *parts, ""])), TOKEN).tobytes()
         if not by_library.endswith(self._spell(_DIVIDER).join([b"", *encoded, b""])):
             raise ValueError(_MISMATCH)
-        return encoded
 
     def _encode_segment(self, segment: str) -> bytes:
         known = self._ids.get

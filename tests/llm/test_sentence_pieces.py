@@ -90,3 +90,19 @@ def test_round_trip_job(spark, small_data_dir, library):
         digests = (hashlib.sha256(content).hexdigest() for content in (packed(ids), library.decode(ids).encode()))
         expected.append((doc_id, len(ids), *digests))
     assert rows_of(sentence_piece_round_trip(spark, small_data_dir)) == in_order(expected)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.text() | st.text(" ▁\n.=a-the<s>é文😀", max_size=80), st.lists(st.integers(0, 300) | st.integers(0, 31_999)))
+def test_stretches_of_any_text_give_the_result_of_the_whole(codec, library, text, ids):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sentence_pieces, "_STRETCH", 3)
+        assert codec.encode(pa.array([text]), 1).to_pylist() == [packed(library.encode(text))]
+        assert codec.decode(pa.array([packed(ids)]), 1).to_pylist() == [library.decode(ids) or ""]
+
+
+def test_a_wrong_cut_deep_in_a_long_text_fails(piece_model):
+    faulty = PieceCodec(Path(piece_model).read_bytes())
+    faulty._may_cut[ord("t"), ord("h")] = True
+    with pytest.raises(ValueError, match="encodes a text differently"):
+        faulty.encode(pa.array(["an end " * 100_000 + "the end"]), sentence_pieces.DEFAULT_CHECK_EVERY)
