@@ -6,8 +6,10 @@ Spark reaches, and the files of a failed or repeated task never show.
 """
 
 import io
+import logging
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
+from contextlib import suppress
 from datetime import UTC, datetime
 from typing import BinaryIO
 from urllib.parse import quote
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import map_batches, map_partitions, text_slices
 from tallyflow.llm.joins import attach, salted_join
+from tallyflow.llm.kernels.ragged import chunks
 from tallyflow.llm.kernels.warc_format import (
     EMPTY_SKIPPABLE_FRAME,
     Record,
@@ -31,9 +34,11 @@ from tallyflow.llm.kernels.warc_format import (
 )
 from tallyflow.operators.joins import row_bytes
 from tallyflow.session import shuffle_partitions
-from tallyflow.sources.folders import change_suffixes
+from tallyflow.sources.folders import absolute_path
 from tallyflow.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 _MEBIBYTE = 1024 * 1024
 _BATCH_BYTES = 4 * _MEBIBYTE
 _HEADER_BYTES = 1024
@@ -76,7 +81,7 @@ def read_warc(
         for (name, start, end), content in zip(places, parts["content"]):
             with io.BytesIO(content.as_py()) if content.is_valid else _open_stream(name) as stream:
                 records = read_archive(stream, max_record_bytes, start, end)
-                for chunk in _chunks(records, lambda record: _HEADER_BYTES + len(record.payload or b""), _BATCH_BYTES):
+                for chunk in chunks(records, lambda record: _HEADER_BYTES + len(record.payload or b""), _BATCH_BYTES):
                     yield _record_columns(name, chunk, keep_errors)
 
     files = spark.read.format("binaryFile").load(path)
@@ -100,7 +105,8 @@ def write_warc(
 
     Of the pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id is a response,
     and the others are revisit records that refer to it and hold no payload. The ids are in the headers `Page-ID`
-    and `Refers-To-Page-ID`. An archive holds about `archive_bytes` before compression.
+    and `Refers-To-Page-ID`. An archive holds about `archive_bytes` before compression. Its name ends in `.warc.zst`
+    if `pyarrow.fs` knows the file system, and else in the `.txt` that Spark gives it; `read_warc` takes either.
 
     Null html is an empty payload, and a null or empty url is `about:blank`. A null id is less than any other.
     Repeated rows each get a record, and those that share the largest id are all responses. Without pages, the
@@ -112,14 +118,32 @@ def write_warc(
     def to_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         rows = (row for batch in batches for some in text_slices(batch["payload"]) for row in batch[some].to_pylist())
         records = (_page_record(date=date, **row) for row in rows)
-        for chunk in _chunks(records, len, archive_bytes):
+        for chunk in chunks(records, len, archive_bytes):
             yield [[format_archive(chunk)]]
 
     archives = map_partitions(_with_originals(pages, min_revisit_bytes), to_archives, "archive binary")
     # The text sink copies a row's bytes and adds a separator. As an empty skippable frame, that is part of the format.
     writer = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(folder, compression="none", lineSep=EMPTY_SKIPPABLE_FRAME.decode())
-    change_suffixes(pages.sparkSession, folder, ".txt", ".warc.zst")
+    _name_as_archives(pages.sparkSession, absolute_path(pages.sparkSession, folder))
+
+
+def _name_as_archives(spark: SparkSession, folder: str) -> None:
+    """Have tasks give the files just written their suffix. One that runs again skips those that it has renamed."""
+
+    def rename(batch: pa.RecordBatch) -> Iterator[list]:
+        for file_system, path in map(_locate, batch["path"].to_pylist()):
+            with suppress(FileNotFoundError):
+                file_system.move(path, f"{path.removesuffix('.txt')}.warc.zst")
+        yield [[len(batch)]]
+
+    try:
+        _locate(folder)
+    except (pa.ArrowException, OSError) as error:
+        logger.warning("The archives in %s keep the suffix .txt: %s", folder, error)
+        return
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.txt", ignoreMissingFiles=True)
+    map_batches(files.select("path"), rename, "renamed long").write.format("noop").mode("append").save()
 
 
 def _in_ranges(files: DataFrame, max_record_bytes: int, range_bytes: int) -> DataFrame:
@@ -171,22 +195,13 @@ def _record_id(page_id: int | None, digest: str, date: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id} {digest} {date}').urn}>"
 
 
-def _open_stream(name: str) -> BinaryIO:
-    file_system, path = pyarrow.fs.FileSystem.from_uri(quote(name.replace("s3a://", "s3://", 1), safe="/:@"))
-    return io.BufferedReader(file_system.open_input_file(path), _BATCH_BYTES)
+def _locate(name: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    return pyarrow.fs.FileSystem.from_uri(quote(name.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
-def _chunks(items: Iterable, size_of: Callable[..., int], limit: int) -> Iterator[list]:
-    """Gather items into lists, each ending with the item at which their sizes reach `limit`."""
-    chunk, total = [], 0
-    for item in items:
-        chunk.append(item)
-        total += size_of(item)
-        if total >= limit:
-            yield chunk
-            chunk, total = [], 0
-    if chunk:
-        yield chunk
+def _open_stream(name: str) -> BinaryIO:
+    file_system, path = _locate(name)
+    return io.BufferedReader(file_system.open_input_file(path), _BATCH_BYTES)
 
 
 def _record_columns(name: str, records: list[Record], keep_errors: bool) -> list:
