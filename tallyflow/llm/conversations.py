@@ -181,7 +181,8 @@ def _with_subtree_sums(nodes: DataFrame, steps: DataFrame, component_nodes: int)
     """Split components until all are small. From here on, a node's `mass` is that of its subtree in its component."""
     root = nodes.agg(F.min("conv_id")).first()[0]
     first_values = {"top_conv_id": root, "top_depth": 0, **dict.fromkeys(_SUMS, 0)}
-    nodes = nodes.withColumns({name: F.lit(value).cast("long") for name, value in first_values.items()})
+    # Stored, or Spark would fold these constants into the joins below and leave those without keys.
+    nodes = materialize(nodes.withColumns({name: F.lit(value).cast("long") for name, value in first_values.items()}))
     small = []
     while True:
         sizes = nodes.groupBy(*_TOP).agg(F.count("*").alias("size"), F.max("mass").alias("component_mass"))
