@@ -10,7 +10,7 @@ hash. No n-gram is pruned. A model is a folder of Parquet tables, none of which
 
     counts/order=N      word_1 ... word_N, count
     histories/order=N   word_1 ... word_N-1, total, backoff
-    codebook            rank, word: the frequent words, which the tables above name by their rank
+    codebook            word, count: the frequent words, which the tables above name by their rank
     summary             one row with the totals and the discounts, written last
 """
 
@@ -162,19 +162,17 @@ def _count_words(texts: DataFrame, folder: str) -> Broadcast:
     classes = sorted(counts.groupBy(count_class).count().collect(), reverse=True)
     fitting = np.cumsum([words for _, words in classes]) <= _CODEBOOK_WORDS
     lowest = min((number for (number, _), fits in zip(classes, fitting) if fits), default=math.inf)
-    frequent = counts.where((count_class >= lowest) & (F.col("word") != BOUNDARY)).toArrow()
-    words = frequent.sort_by([("count", "descending"), ("word", "ascending")])["word"]
-    ranked = pa.table({"rank": np.arange(1, len(words) + 1), "word": words})
-    spark.createDataFrame(ranked, "rank long, word long").write.parquet(f"{folder}/codebook")
+    counts.where((count_class >= lowest) & (F.col("word") != BOUNDARY)).write.parquet(f"{folder}/codebook")
 
-    codebook = spark.sparkContext.broadcast(Codebook(words.to_numpy()))
+    codebook = _share_codebook(spark, folder)
     code = map_arrays(lambda hashes: pa.array(codebook.value.shorten(hashes.to_numpy())), "long", "word")
     counts.select(code.alias("word_1"), "count").write.parquet(f"{folder}/counts/order=1")
     return codebook
 
 
 def _share_codebook(spark: SparkSession, folder: str) -> Broadcast:
-    ranked = spark.read.schema("rank long, word long").parquet(f"{folder}/codebook").toArrow().sort_by("rank")
+    frequent = spark.read.schema("word long, count long").parquet(f"{folder}/codebook").toArrow()
+    ranked = frequent.sort_by([("count", "descending"), ("word", "ascending")])
     return spark.sparkContext.broadcast(Codebook(ranked["word"].to_numpy()))
 
 
