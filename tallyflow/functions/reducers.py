@@ -1,57 +1,62 @@
 """Named statistics of a rolling frame.
 
-A reducer is handed `over`, which evaluates a built-in aggregate on the frame. Reducers are built from few
-such aggregates, so that several of them on one frame share the work.
+They are built from the few things that a `Frame` offers, so that several of them on one frame share the work.
 """
 
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Aggregate = Callable[[str], Column]
-Over = Callable[[Aggregate], Column]
 
 
-def _median(over: Over) -> Column:
-    values, count = F.sort_array(over(F.collect_list)), over(F.count).cast("int")
+class Frame(Protocol):
+    def over(self, aggregate: Aggregate) -> Column:
+        """A built-in aggregate of the frame's values."""
+
+    def central_sum(self, power: int) -> Column:
+        """The sum of the values' distances from their mean, each to the power 2, 3 or 4."""
+
+
+def _median(frame: Frame) -> Column:
+    values, count = F.sort_array(frame.over(F.collect_list)), frame.over(F.count).cast("int")
     return (F.get(values, F.shiftright(count - 1, 1)) + F.get(values, F.shiftright(count, 1))) / 2
 
 
-def _sum_of_z_powers(over: Over, power: int) -> Column:
-    """The sum of the standardised values to a power.
+def _sample_variance(frame: Frame) -> Column:
+    return F.try_divide(frame.central_sum(2), frame.over(F.count) - 1)
+
 
-    Spark's own `skewness` and `kurtosis` are many times slower than this when they run over a sliding frame.
-    """
-    mean = over(F.sum) / over(F.count)
-    total = F.aggregate(over(F.collect_list), F.lit(0.0), lambda so_far, value: so_far + (value - mean) ** power)
-    return total / over(F.var_samp) ** (power / 2)
+def _sum_of_z_powers(frame: Frame, power: int) -> Column:
+    return F.try_divide(frame.central_sum(power), _sample_variance(frame) ** (power / 2))
 
 
-def _sample_skewness(over: Over) -> Column:
-    n = over(F.count).cast("double")
-    skewness = n / ((n - 1) * (n - 2)) * _sum_of_z_powers(over, 3)
-    return F.when(n >= 3, F.when(over(F.var_samp) == 0, 0.0).otherwise(skewness))
+def _sample_skewness(frame: Frame) -> Column:
+    n = frame.over(F.count).cast("double")
+    skewness = n / ((n - 1) * (n - 2)) * _sum_of_z_powers(frame, 3)
+    return F.when(n >= 3, F.when(frame.central_sum(2) == 0, 0.0).otherwise(skewness))
 
 
-def _sample_excess_kurtosis(over: Over) -> Column:
-    n = over(F.count).cast("double")
-    kurtosis = (n * (n + 1) / (n - 1) * _sum_of_z_powers(over, 4) - 3 * (n - 1) ** 2) / ((n - 2) * (n - 3))
-    return F.when(n >= 4, F.when(over(F.var_samp) == 0, 0.0).otherwise(kurtosis))
+def _sample_excess_kurtosis(frame: Frame) -> Column:
+    n = frame.over(F.count).cast("double")
+    kurtosis = (n * (n + 1) / (n - 1) * _sum_of_z_powers(frame, 4) - 3 * (n - 1) ** 2) / ((n - 2) * (n - 3))
+    return F.when(n >= 4, F.when(frame.central_sum(2) == 0, 0.0).otherwise(kurtosis))
 
 
-REDUCERS: dict[str, Callable[[Over], Column]] = {
-    "count": lambda over: over(F.count),
-    "sum": lambda over: F.coalesce(over(F.sum), F.lit(0.0)),
-    "mean": lambda over: F.try_divide(over(F.sum), over(F.count)),
-    "prod": lambda over: F.coalesce(over(F.product), F.lit(1.0)),
-    "min": lambda over: over(F.min),
-    "max": lambda over: over(F.max),
+REDUCERS: dict[str, Callable[[Frame], Column]] = {
+    "count": lambda frame: frame.over(F.count),
+    "sum": lambda frame: F.coalesce(frame.over(F.sum), F.lit(0.0)),
+    "mean": lambda frame: F.try_divide(frame.over(F.sum), frame.over(F.count)),
+    "prod": lambda frame: F.coalesce(frame.over(F.product), F.lit(1.0)),
+    "min": lambda frame: frame.over(F.min),
+    "max": lambda frame: frame.over(F.max),
     "median": _median,
-    "nunique": lambda over: F.size(F.array_distinct(over(F.collect_list))).cast("long"),
-    "var": lambda over: over(F.var_samp),
-    "std": lambda over: F.sqrt(over(F.var_samp)),
-    "sem": lambda over: F.sqrt(F.try_divide(over(F.var_samp), over(F.count))),
+    "nunique": lambda frame: F.size(F.array_distinct(frame.over(F.collect_list))).cast("long"),
+    "var": _sample_variance,
+    "std": lambda frame: F.sqrt(_sample_variance(frame)),
+    "sem": lambda frame: F.sqrt(F.try_divide(_sample_variance(frame), frame.over(F.count))),
     "skew": _sample_skewness,
     "kurt": _sample_excess_kurtosis,
 }

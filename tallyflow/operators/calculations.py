@@ -18,7 +18,7 @@ from pyspark.sql.types import NumericType, StructType, TimestampNTZType, Timesta
 from tallyflow.functions.numbers import nan_to_null
 from tallyflow.functions.reducers import REDUCERS
 from tallyflow.functions.times import minutes_between, parse_duration
-from tallyflow.operators.frames import Frames
+from tallyflow.operators.frames import Frames, TrailingFrame
 from tallyflow.operators.sequences import Sequences
 from tallyflow.session import shuffle_partitions
 
@@ -96,8 +96,8 @@ class Rolling(Calculation):
 
     def column(self, frames: Frames, source: str, time: str, step: timedelta) -> Column:
         rows = parse_duration(self.interval) // step
-        over = partial(frames.over, source=source, rows=rows, skip=0 if self.include_current else 1)
-        return F.when(over(F.count) >= self.min_periods, REDUCERS[self.reducer](over))
+        frame = TrailingFrame(frames, source, rows, skip=0 if self.include_current else 1)
+        return F.when(frame.over(F.count) >= self.min_periods, REDUCERS[self.reducer](frame))
 
 
 # The `type` values of a "Moving_diff" entry in a configuration file.

@@ -1,13 +1,16 @@
 """Aggregates over trailing row frames, shared between the calculations that need them."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import add, mul
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyflow.functions import moments
 from tallyflow.functions.reducers import Aggregate
 from tallyflow.functions.windows import BEFORE, last_value
 
@@ -29,14 +32,14 @@ class Frames:
     Spark aggregates a sliding frame from scratch for every row. Where an aggregate allows, a long frame is
     therefore put together from short blocks that earlier rows have already aggregated. That takes about
     `2 * sqrt(n)` steps per row instead of `n` and, unlike a difference of running sums, loses no precision.
+    Moments are merged from blocks of blocks, in about `8 * log8(n)` steps.
     """
 
     def __init__(self, window: WindowSpec):
         self._window = window
         self._names: dict[tuple, str] = {}
-        self._aggregates: dict[str, Column] = {}
-        self._earlier: dict[str, Column] = {}
-        self._assembled: dict[str, Column] = {}
+        self._depths: dict[str, int] = {}
+        self._layers: defaultdict[int, dict[str, Column]] = defaultdict(dict)
 
     def over(self, aggregate: Aggregate, source: str, rows: int, skip: int = 0) -> Column:
         """An aggregate of `source` over so many rows, of which the last lies `skip` before the current one."""
@@ -44,12 +47,17 @@ class Frames:
         if aggregate not in _FROM_PARTS or rows < 2 * block:
             return F.col(self._aggregate(aggregate, source, 1 - rows - skip, -skip))
 
-        def assemble() -> Column:
-            ends = range(0, rows, block)
-            blocks = (self._aggregate(aggregate, source, 1 - min(block, rows - end), 0) for end in ends)
-            return _FROM_PARTS[aggregate]([self._lag(name, end + skip) for name, end in zip(blocks, ends, strict=True)])
+        ends = range(0, rows, block)
+        blocks = (self._aggregate(aggregate, source, 1 - min(block, rows - end), 0) for end in ends)
+        parts = [self._lag(name, end + skip) for name, end in zip(blocks, ends, strict=True)]
+        return F.col(self._once(aggregate, parts, lambda: _FROM_PARTS[aggregate](parts)))
 
-        return F.col(self._once(self._assembled, ("assembled", aggregate, source, rows, skip), assemble))
+    def central_sum(self, power: int, source: str, rows: int, skip: int = 0) -> Column:
+        """The sum of the distances from the mean of such a frame, each to a power."""
+        if power == 2 and rows < 2 * _SMALLEST_BLOCK:
+            return self.over(F.var_pop, source, rows, skip) * self.over(F.count, source, rows, skip)
+        summary = self._lag(self._summary(source, rows), skip)
+        return F.col(self._once(("central", power), [summary], lambda: moments.central_sum(summary, power)))
 
     def previous(self, source: str) -> Column:
         """The latest non-null value before the current row."""
@@ -57,21 +65,48 @@ class Frames:
 
     def evaluate(self, rows: DataFrame, results: dict[str, Column]) -> DataFrame:
         """Add `results`, which are expressions of the columns that this object has handed out."""
-        layers = filter(None, (self._aggregates, self._earlier, self._assembled, results))
+        layers = [*(self._layers[depth] for depth in sorted(self._layers)), results]
         return reduce(lambda part, layer: part.withColumns(layer), layers, rows).drop(*self._names.values())
 
+    def _summary(self, source: str, rows: int) -> str:
+        """The moments of so many rows up to the current one, from at most eight blocks that are made likewise."""
+        block = 1
+        while block * _SMALLEST_BLOCK < rows:
+            block *= _SMALLEST_BLOCK
+        if block == 1:
+            own = self._once("own", [source], lambda: F.col(source))
+            values = [own, *(self._lag(source, back) for back in range(1, rows))]
+            return self._once("summary", values, lambda: moments.summary_of(values))
+        parts = [self._lag(self._summary(source, min(block, rows - end)), end) for end in range(0, rows, block)]
+        return self._once("summary", parts, lambda: moments.merged(parts))
+
     def _aggregate(self, aggregate: Aggregate, source: str, first: int, last: int) -> str:
-        return self._once(
-            self._aggregates,
-            (aggregate, source, first, last),
-            lambda: aggregate(source).over(self._window.rowsBetween(first, last)),
-        )
+        frame = self._window.rowsBetween(first, last)
+        return self._once((aggregate, first, last), [source], lambda: aggregate(source).over(frame))
 
     def _lag(self, name: str, rows: int) -> str:
-        return self._once(self._earlier, (name, rows), lambda: F.lag(name, rows).over(self._window)) if rows else name
+        return self._once(("lag", rows), [name], lambda: F.lag(name, rows).over(self._window)) if rows else name
 
-    def _once(self, layer: dict[str, Column], identity: tuple, build: Callable[[], Column]) -> str:
-        if identity not in self._names:
+    def _once(self, operation: Hashable, inputs: Sequence[str], build: Callable[[], Column]) -> str:
+        """The name of a column, which is computed in the layer after those of its inputs."""
+        if (identity := (operation, *inputs)) not in self._names:
             name = self._names[identity] = f"_frame_{len(self._names)}"
-            layer[name] = build()
+            self._depths[name] = 1 + max(self._depths.get(source, 0) for source in inputs)
+            self._layers[self._depths[name]][name] = build()
         return self._names[identity]
+
+
+@dataclass(frozen=True)
+class TrailingFrame:
+    """The values of `source` in so many `rows`, of which the last lies `skip` before the current one."""
+
+    frames: Frames
+    source: str
+    rows: int
+    skip: int = 0
+
+    def over(self, aggregate: Aggregate) -> Column:
+        return self.frames.over(aggregate, self.source, self.rows, self.skip)
+
+    def central_sum(self, power: int) -> Column:
+        return self.frames.central_sum(power, self.source, self.rows, self.skip)

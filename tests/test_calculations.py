@@ -54,6 +54,23 @@ def test_moments_of_nearly_equal_large_values_stay_accurate(spark):
     assert last[-3:] == pytest.approx(tuple(pd.Series(small).agg(["var", "skew", "kurt"])), abs=1e-9)
 
 
+@pytest.mark.parametrize("interval, rows, is_large", [("1 week", 672, False), ("1095 minutes", 73, True)])
+def test_moments_of_long_frames_come_from_blocks_and_agree_with_pandas(spark, request, capsys, interval, rows, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    random, names = Random(rows), ["var", "std", "sem", "skew", "kurt"]
+    noise = [random.choice([NAN, 0, random.randrange(256) / 1024]) for _ in range(rows + 50)]
+    small = pd.Series([*noise[:40], 4096, *noise, *[NAN] * 70, *[0.25] * rows])
+    result = calculate(spark, list(1e9 + small), [Rolling(name, "x", interval, name) for name in names])
+    result.explain()
+    assert "collect_list" not in (plan := capsys.readouterr().out) and "var_" not in plan
+
+    found = result.toPandas()
+    for name in names:
+        expected = [getattr(part, name)() for part in small.rolling(rows)]
+        np.testing.assert_allclose(found[name].astype(float), expected, rtol=1e-9, atol=1e-10, err_msg=name)
+
+
 def test_a_rise_stays_whole_and_a_fall_is_divided_by_the_minutes_since_the_previous_row(spark):
     specs = [ElapsedMinutes("minutes", "time"), Difference("change", "x"), CounterRate("rate", "x")]
     result = calculate(spark, [None, 100.0, 130.0, NAN, 10.0], specs, slots=[0, 1, 3, 4, 6])
