@@ -1,9 +1,10 @@
 """Routes through the site that several users follow."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.operators.sequences import Sequences
@@ -12,59 +13,68 @@ from tallyflow.plans.clicks.journeys import SESSION_GAP, page_visits
 from tallyflow.workspace import materialize
 
 _START = ("user_id", "visit", "place")
+_HALVES = ("head", "tail", "shift")
 
 
 def frequent_paths(clicks: DataFrame, min_users: int = 3, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Every list of three or more successive urls that `min_users` users follow within a visit.
 
-    Each stretch of a frequent path is frequent too. So the longest frequent path from each click is extended
-    by the one that starts at its last two urls, which nearly doubles the length in each pass. Paths grow only
-    while they stay frequent, and no visit is ever gathered in one row, however long a crawler makes it.
+    Each stretch of a frequent path is frequent too. So the frequent paths of 1, 2, 4, ... urls are numbered in turn,
+    and a path of up to twice that length is named by the numbers of its overlapping head and tail, and by their
+    distance. Only such names are counted and joined, and only frequent paths are spelled out. No visit is ever
+    gathered in one row, however long a crawler makes it.
     """
-    candidates, settled, found, known_length = materialize(_triples(clicks, gap)), [], [], 2
+    candidates, name, length, found = materialize(_numbered_clicks(clicks, gap)), ["url"], 1, []
+    total = candidates.count()
+    frequent = _with_numbers(_frequent(candidates, name, min_users).withColumn("path", F.array("url")))
     while True:
-        frequent, longest = _frequent_prefixes(candidates, known_length + 1, min_users)
-        found.append(frequent)
-        settled.append(longest)
-        known_length = max(3, 2 * known_length - 2)
-        candidates = materialize(_extended(longest.where(F.size("path") == known_length), settled))
-        if candidates.isEmpty():
-            return reduce(DataFrame.union, found).select("path", F.size("path").alias("path_length"), "users", "visits")
-
-
-def _triples(clicks: DataFrame, gap: timedelta) -> DataFrame:
-    """The three urls from each click on, with the number of its `visit` and its `place` among the user's clicks."""
-    goes_on = F.col("next_ts") - F.col("ts") < F.lit(gap)
+        found.append(frequent.select("path", F.size("path").alias("path_length"), "users", "visits"))
+        longest = frequent.where(F.size("path") == length)
+        if longest.isEmpty():
+            return reduce(DataFrame.union, found).where("path_length >= 3")
+        followed = HotKeys.find(longest, name, "uses", at_most=total).join(candidates, longest.select(*name, "number"))
+        starts = materialize(followed.select(*_START, "number"))
+        counted = _frequent(_pairs(starts, F.sequence(F.lit(1), F.lit(length))), _HALVES, min_users)
+        frequent = _with_numbers(_spelled(counted, longest, total))
+        candidates, name, length = _pairs(starts, F.array(F.lit(length))), _HALVES, 2 * length
+
+
+def _numbered_clicks(clicks: DataFrame, gap: timedelta) -> DataFrame:
+    """Each click's url, with the number of its `visit` and its `place` among the user's clicks."""
     numbered = (
         Sequences.of(page_visits(clicks), ["user_id"], ["ts", "click_id"])
-        .with_next(next_ts="ts", second="url")
-        .with_columns(second=F.when(goes_on, F.col("second")))
-        .with_next(third="second")
-        .with_running_sum("visit", F.isnull("second").cast("long"))
+        .with_next(next_ts="ts")
+        .with_columns(ends=F.when(F.col("next_ts") - F.col("ts") < F.lit(gap), 0).otherwise(1))
+        .with_running_sum("ends_so_far", "ends")
         .with_running_sum("place", F.lit(1))
         .rows()
     )
-    return numbered.dropna(subset=["second", "third"]).select(*_START, F.array("url", "second", "third").alias("path"))
+    return numbered.selectExpr("user_id", "ends_so_far - ends AS visit", "place", "url")
+
+
+def _pairs(starts: DataFrame, shifts: Column) -> DataFrame:
+    """The numbered paths as `head`, each with those as `tail` that begin one of the `shifts` later in its visit."""
+    heads = starts.select(*_START, F.col("number").alias("head"), F.explode(shifts).alias("shift"))
+    tails = starts.selectExpr("user_id", "visit", "place AS joint", "number AS tail")
+    return heads.withColumn("joint", F.col("place") + F.col("shift")).join(tails, ["user_id", "visit", "joint"])
 
 
-def _frequent_prefixes(candidates: DataFrame, min_length: int, min_users: int) -> tuple[DataFrame, DataFrame]:
-    """The frequent paths among the beginnings of the candidates, and the longest of them at each start."""
-    lengths = candidates.withColumn("length", F.explode(F.sequence(F.lit(min_length), F.size("path"))))
-    prefixes = lengths.select(*_START, F.slice("path", 1, F.col("length")).alias("path"))
-    own_counts = F.count_distinct("visit").alias("visits"), F.count("*").alias("uses")
-    per_user = prefixes.groupBy("path", "user_id").agg(*own_counts)
+def _frequent(candidates: DataFrame, name: Sequence[str], min_users: int) -> DataFrame:
+    """The names that enough users follow, with their counts."""
+    per_visit = candidates.groupBy(*name, "user_id", "visit").count()
+    per_user = per_visit.groupBy(*name, "user_id").agg(F.count("*").alias("visits"), F.sum("count").alias("uses"))
     counts = F.count("*").alias("users"), F.sum("visits").alias("visits"), F.sum("uses").alias("uses")
-    frequent = materialize(per_user.groupBy("path").agg(*counts).where(F.col("users") >= min_users))
-    followed = HotKeys.find(frequent, ["path"], "uses").join(prefixes, frequent.select("path"))
-    return frequent, materialize(_longest(followed))
+    return per_user.groupBy(*name).agg(*counts).where(F.col("users") >= min_users)
 
 
-def _extended(growing: DataFrame, settled: list[DataFrame]) -> DataFrame:
-    """Continue each path by the longest known one that starts at its last two urls, if there is any."""
-    sequels = _longest(reduce(DataFrame.union, settled)).selectExpr("user_id", "place AS joint", "path AS sequel")
-    joined = growing.withColumn("joint", F.col("place") + F.size("path") - 2).join(sequels, ["user_id", "joint"])
-    return joined.selectExpr(*_START, "path || slice(sequel, 3, size(sequel)) AS path")
+def _with_numbers(paths: DataFrame) -> DataFrame:
+    """Numbers are given as the rows are stored, so that a task that runs again cannot give a path a second one."""
+    return materialize(paths.withColumn("number", F.monotonically_increasing_id()))
 
 
-def _longest(paths: DataFrame) -> DataFrame:
-    return paths.groupBy(*_START).agg(F.max_by("path", F.size("path")).alias("path"))
+def _spelled(paths: DataFrame, halves: DataFrame, clicks: int) -> DataFrame:
+    """Add each `path`: the urls of its head, and the last ones of its tail."""
+    for half in ("head", "tail"):
+        urls = halves.selectExpr(f"number AS {half}", f"path AS {half}_urls", "uses")
+        paths = HotKeys.find(urls, [half], "uses", at_most=clicks).join(paths, urls.drop("uses"))
+    return paths.withColumn("path", F.expr("head_urls || slice(tail_urls, -shift, shift)")).drop("head_urls", "tail_urls")

@@ -241,3 +241,203 @@ def test_series_load_context(run):
     tables = {"meters": [meter(7), meter(8)], "wells": [], "meter_series": series}
     assert run("series_load_context", **tables, load_audit=[(cursor, cursor)]) == [*recent, idle]
     assert run("series_load_context", **tables, load_audit=[]) == []
+
+
+def line(offset, arrival, click="k", time="noon", rest="/,North,city,browser,os,device", error=None):
+    return offset, 0, at(arrival), f"{click},u,{time},{rest}", error
+
+
+def pressures(meter_id, values):
+    return [(meter_id, at("00:00") + slot * QUARTER, value, *[None] * 6) for slot, value in enumerate(values)]
+
+
+def test_click_arrival_lag(run):
+    late, early = line(1, "10:00", time=at("09:59:00")), line(2, "10:59:59", time=at("11:00:39"))
+    unusable = [line(4, "12:00", time=at("09:00"), error="timeout"), line(5, "12:00", rest="cut")]
+    assert run("click_arrival_lag", click_lines=[late, late, early, line(3, "10:30"), line(6, "11:00"), *unusable]) == [
+        (at("10:00"), 3, 2, 10, pytest.approx(59), 60),
+        (at("11:00"), 1, 0, None, None, None),
+    ]
+
+
+def test_click_report_rollup(run):
+    views = [("/a", "North", "u", 2), ("/a", "North", "u", 2), ("/a", None, "u", 8), (None, None, None, NAN)]
+    assert run("click_report_rollup", page_views=views) == [
+        ("country", None, None, 2, 1, 8),
+        ("country", None, "North", 2, 1, 2),
+        ("total", None, None, 4, 1, 4),
+        ("url", None, None, 1, 0, None),
+        ("url", "/a", None, 3, 1, 4),
+        ("url_country", None, None, 1, 0, None),
+        ("url_country", "/a", None, 1, 1, 8),
+        ("url_country", "/a", "North", 2, 1, 2),
+    ]
+
+
+def test_click_store_changes(run):
+    stored = [*clicks(("u", "noon"), ("u", "noon")), ("k002", ("u", "noon", "/"), None, ("browser", "os", "device"))]
+    messages = [
+        line(9, "09:00", "k000", rest="/overtaken,North,city,browser,os,device"),
+        line(1, "10:00", "k000", rest="/,North,city,browser,os,device,extra"),
+        line(2, "10:00", "k001"),
+        line(3, "10:00", "k001", rest="/,north,city,browser,os,device "),
+        line(4, "11:00", "k002", rest="/,,,browser,os,device"),
+        line(5, "11:00", ""),
+        line(6, "11:00", "k009", error="timeout"),
+    ]
+    assert run("click_store_changes", click_store=stored, click_lines=messages) == [
+        ("", "insert", "", at("11:00")),
+        ("k000", "unchanged", "", at("10:00")),
+        ("k001", "update", "country,device", at("10:00")),
+        ("k002", "update", "country,city", at("11:00")),
+    ]
+
+
+def test_topic_offset_audit(run):
+    failed = line(4, "10:00", error="timeout")
+    messages = [*(line(offset, "10:00") for offset in (3, 5, 7, 20, 20)), failed, failed, (6, 1, at("10:00"), None, None)]
+    assert run("topic_offset_audit", click_lines=messages) == [
+        (0, 3, 5, 4, 1, 1, 1),
+        (0, 7, 7, 1, 0, 0, 12),
+        (0, 20, 20, 2, 1, 0, None),
+        (1, 6, 6, 1, 0, 0, None),
+    ]
+
+
+def test_top_pages_by_country(run):
+    views = [("/two", "North", user, 0) for user in ("", "u")] + [("/busy", "North", "u", 0)] * 3
+    views += [(f"/{name}", "North", "u", 0) for name in "acdefghiZ"] + [("/anonymous", "North", None, 0)] * 6
+    views += [("", "North", "u", 0), (None, "North", "u", 0), ("/a", None, None, 0)]
+    assert run("top_pages_by_country", page_views=views) == [
+        (None, 1, "/a", 0, 1, 1),
+        ("North", 1, "/two", 2, 2, 0.1),
+        ("North", 2, "/busy", 1, 3, 0.15),
+        *(("North", place, f"/{name}", 1, 1, 0.05) for place, name in enumerate("Zacdefgh", 3)),
+    ]
+
+
+def test_audience_breakdown(run):
+    stored = [*clicks(*[("u", "noon", "/", None)] * 2, ("", "noon", "/", None)), ("bare", None, None, None)]
+    assert run("audience_breakdown", click_store=stored) == [
+        row
+        for name in ("browser", "city", "device", "os")
+        for row in [(None, name, None, 1, 0, 0.25), (None, name, name, 3, 2, 0.75)]
+    ]
+
+
+def test_point_ownership_check(run):
+    meters = [(number, *[None] * 6, 7, None, None, *points) for number, points in [(1, (10, 10, 11)), (2, [None] * 3)]]
+    wells = [(7, None, None, None, 12, None), (8, None, None, None, 13, None)]
+    history = [(10, at("01:00"), 1), (10, at("01:00"), 1), (12, None, None), (13, at("02:00"), 1), (14, at("03:00"), 1)]
+    assert run("point_ownership_check", meters=meters, wells=wells, point_history=history) == [
+        (10, 2, 1, 2, at("01:00"), "shared"),
+        (11, 1, 1, 0, None, "silent"),
+        (12, 1, 2, 1, None, "ok"),
+        (13, 1, 0, 1, at("02:00"), "unreachable"),
+        (14, 0, 0, 1, at("03:00"), "unowned"),
+    ]
+
+
+def test_outlier_buckets(run):
+    readings = [("00:00", 10000), ("00:14:59", 1), ("00:14:59", 1), ("00:01", NAN), ("00:15", 10000), ("00:30", 9999.9)]
+    history = [*((1, at(clock), value) for clock, value in readings), (1, None, 99999)]
+    assert run("outlier_buckets", point_history=history) == [
+        (1, at("00:00"), 3, 1, 3334, False, 1),
+        (1, at("00:15"), 1, 1, 10000, True, None),
+    ]
+
+
+def test_reading_resolutions(run):
+    # The 7th is a Sunday.
+    readings = [("22:59", 7, 9), ("23:00", 7, 1), ("23:01", 7, 3), ("23:45", 7, 4), ("23:30", 7, 10000), ("00:00", 8, 6)]
+    assert run("reading_resolutions", point_history=[(1, at(clock, day), value) for clock, day, value in readings]) == [
+        (1, "day", at("00:00", 7), 3, 5, 2, 9, 9, 4),
+        (1, "day", at("00:00", 8), 1, 6, 6, 6, 6, 6),
+        (1, "hour", at("22:00", 7), 1, 9, 9, 9, 9, 9),
+        (1, "hour", at("23:00", 7), 2, 3, 2, 4, 2, 4),
+        (1, "hour", at("00:00", 8), 1, 6, 6, 6, 6, 6),
+        (1, "week", at("00:00", 1), 3, 5, 2, 9, 9, 4),
+        (1, "week", at("00:00", 8), 1, 6, 6, 6, 6, 6),
+    ]
+
+
+def test_reading_key_check(run):
+    readings = [("01:00", 5), ("01:00:00.000001", 5), ("02:00", None), ("02:00", NAN), ("03:00", 7), ("03:00", NAN)]
+    history = [*((1, at(clock), value) for clock, value in readings), (1, None, 2), (2, at("01:00"), 6)]
+    assert run("reading_key_check", point_history=history) == [
+        (1, None, "null_key", 1, 1, 2, 2),
+        (1, at("02:00"), "repeat", 2, 1, None, None),
+        (1, at("03:00"), "conflict", 2, 2, 7, 7),
+    ]
+
+
+def test_flow_rate_interpolation(run):
+    history = [(5, at("00:14"), 10), (5, at("00:20"), 10000), (5, at("00:45"), 40), (5, at("01:00"), NAN)]
+    series = [("00:00", 10, False), ("00:15", 20, True), ("00:30", 30, True), ("00:45", 40, False)]
+    assert run("flow_rate_interpolation", meters=[meter(1, 5), meter(2, 5), meter(3, 6)], point_history=history) == [
+        (number, at(clock), pytest.approx(rate), made_up) for number in (1, 2) for clock, rate, made_up in series
+    ]
+
+
+def test_stuck_sensor_runs(run):
+    def steady(point, *times):
+        return [(point, time, 7) for time in (at("00:00"), at("06:00"), *times)]
+
+    history = [
+        *steady(1, at("12:00"), at("00:00", 2)),
+        (1, at("03:00"), 10000),
+        *steady(2, at("12:00"), at("00:00", 2)),
+        (2, at("00:00", 2), 8),
+        *steady(3, at("12:00"), at("23:59:59")),
+        *steady(4, at("06:00"), at("00:00", 3)),
+    ]
+    assert run("stuck_sensor_runs", point_history=history) == [
+        (1, at("00:00"), at("00:00", 2), 7, 4, True),
+        (2, at("00:00"), at("00:00", 2), 7, 4, False),
+    ]
+
+
+def test_route_production_rollup(run):
+    meters = [(number, None, "r", place, *[None] * 7, 5, None) for number, place in [(1, "here"), (2, None)]]
+    february = datetime(2024, 2, 1)
+    readings = [(at("08:00", 30), 9), (at("09:00", 30), 3), (at("10:00", 30), 10000), (at("23:59", 31), 4), (february, 5)]
+    days = [(january(30), 3, 3), (january(31), 4, 7), (february.date(), 5, 5)]
+    groups = [("field", None, None, 2), ("location", "r", None, 1), ("location", "r", "here", 1), ("route", "r", None, 2)]
+    assert run("route_production_rollup", meters=meters, point_history=[(5, *reading) for reading in readings]) == [
+        (*group, day, count, count * volume, count * so_far) for *group, count in groups for day, volume, so_far in days
+    ]
+
+
+def test_series_daily_snapshots(run):
+    stored = [(1, at("10:00"), 1), (1, at("23:45"), NAN), (2, at("00:00", 2), 2), (2, at("00:00", 3), 3)]
+    found = run("series_daily_snapshots", meter_series=[(*row, *[None] * 6) for row in stored])
+    assert [row[:4] for row in found] == [
+        (1, at("00:00", 2), at("23:45"), None),
+        (1, at("00:00", 3), at("23:45"), None),
+        (1, at("00:00", 4), at("23:45"), None),
+        (2, at("00:00", 3), at("00:00", 2), 2),
+        (2, at("00:00", 4), at("00:00", 3), 3),
+    ]
+
+
+def test_pressure_spike_alerts(run):
+    # These twelve values have a mean of 10 and a deviation of 2.
+    usual = [7, 7, 13, 13, 8, 12, *[10] * 6]
+    series = [
+        *pressures(1, [*usual, NAN, 1]),
+        *pressures(2, [*usual, 17.9]),
+        *pressures(3, [*usual[:11], 500]),
+        *pressures(4, [*[10] * 12, 500]),
+        *pressures(5, [*usual, *[None] * 36, 20]),
+        *pressures(6, [*usual, *[None] * 37, 20]),
+    ]
+    assert run("pressure_spike_alerts", meter_series=series) == [
+        (1, at("03:15"), 1, 10, pytest.approx(2), pytest.approx(-4.5)),
+        (5, at("12:00"), 20, 10, pytest.approx(2), pytest.approx(5)),
+    ]
+
+
+def test_frequent_click_paths_of_endless_reloads(run):
+    reloads = [(user, at("00:00") + timedelta(seconds=number)) for user in "abc" for number in range(1000)]
+    found = run("frequent_click_paths", click_store=clicks(*reloads, *[("a", at("12:00"))] * 4))
+    assert found == [(["/"] * length, length, 3, 4 if length <= 4 else 3) for length in range(3, 1001)]
