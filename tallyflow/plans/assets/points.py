@@ -5,12 +5,14 @@ In the `meters` and `wells` tables, a metric column holds the id of a point, not
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallyflow.operators.joins import fits_broadcast, row_bytes
+from tallyflow.operators.prefilters import as_bloom_source
 from tallyflow.operators.skew import HotKeys
 
 METER = "container_id"
@@ -74,6 +76,7 @@ class PointMap:
     """The `uses` of points by their owners, and how to join them with readings.
 
     The map grows with the number of meters, so it is broadcast only if `is_small`, which comes from a count.
+    Otherwise it is joined after the readings are aggregated, and a Bloom filter of its points is put on their scan.
     """
 
     uses: DataFrame
@@ -105,23 +108,28 @@ class PointMap:
         return replace(self, uses=uses)
 
     def prefilter(self, history: DataFrame) -> DataFrame:
-        """Drop readings of other points if that takes no shuffle. Otherwise they go after aggregation."""
+        """Drop readings of other points by a broadcast. A large map does it by the filter of `in_use` or `label`."""
         return self.in_use(history) if self.is_small else history
 
     def in_use(self, rows: DataFrame) -> DataFrame:
         """The rows of points that have an owner."""
         points = self.uses.select("point_id")
-        return rows.join(F.broadcast(points) if self.is_small else points.distinct(), "point_id", "left_semi")
+        points = F.broadcast(points) if self.is_small else as_bloom_source(points.distinct(), "point_id")
+        return rows.join(points, "point_id", "left_semi")
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Repeat aggregated rows for each use of their point. Points with very many owners are salted."""
         if self.is_small:
             return rows.join(F.broadcast(self.uses), "point_id")
-        return HotKeys.find(self.uses, ["point_id"], F.lit(_ROWS_PER_USE)).join(self.uses, rows)
+        return HotKeys.find(self._stored_uses, ["point_id"], F.lit(_ROWS_PER_USE)).join(self._stored_uses, rows)
 
     def label_readings(self, readings: DataFrame, counts: DataFrame) -> DataFrame:
         """`label` for rows of which a point may have any number, up to its `count` in `counts`."""
         chatty = HotKeys(["point_id"]) if self.is_small else HotKeys.find(counts, ["point_id"], "count")
         ordinary, hot = chatty.split(readings)
         labelled = self.label(ordinary)
-        return labelled if hot is None else labelled.unionByName(chatty.join(hot, self.uses))
+        return labelled if hot is None else labelled.unionByName(chatty.join(hot, self._stored_uses))
+
+    @cached_property
+    def _stored_uses(self) -> DataFrame:
+        return as_bloom_source(self.uses, "point_id")

@@ -9,7 +9,7 @@ from tallyflow.functions.times import DAY, date_of, minutes_between
 from tallyflow.operators.grid import merge_cells
 from tallyflow.operators.sequences import Sequences
 from tallyflow.plans.assets.points import METER, PointMap
-from tallyflow.plans.readings.buckets import STEP, kept_buckets
+from tallyflow.plans.readings.buckets import STEP, downsample, kept_buckets
 from tallyflow.workspace import checkpoint
 
 
@@ -60,7 +60,7 @@ def downtime_losses(meters: DataFrame, history: DataFrame, look_back: timedelta
     missing slots do not end a run. One that has not ended counts until the end of its last slot.
     """
     points = PointMap.of_metrics(meters, "flow_rate")
-    buckets = checkpoint(kept_buckets(points.prefilter(history)).where("value >= 0").drop("readings"))
+    buckets = checkpoint(downsample(history, points).where("value >= 0").drop("readings"))
     time, turns = F.col("timestamp"), F.expr("(value = 0) <> (next_value = 0)")
     runs = (
         Sequences.of(buckets, ["point_id"], ["timestamp"])

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tallyflow.operators.joins import BROADCAST_BYTES_SETTING
+from tallyflow.operators.prefilters import BLOOM_SETTINGS
 from tallyflow.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyflow.session import build_session, session_settings
 from tests.support.odd_data import write_odd_tables
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.local.dir": str(tmp_path_factory.mktemp("shuffles")),
         # A zone with daylight saving time, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -51,7 +53,7 @@ def odd_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the plans meant for large data: keys count as hot early, and nothing fits a broadcast."""
+    """Take the plans meant for large data: keys are hot early, no scan is small, and nothing fits a broadcast."""
     settings = {HOT_KEY_ROWS_SETTING: 60, BROADCAST_BYTES_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with session_settings(spark, settings):
+    with session_settings(spark, {**settings, f"{BLOOM_SETTINGS}.applicationSideScanSizeThreshold": 0}):
         yield
