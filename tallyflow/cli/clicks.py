@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.cli.arguments import Commands, add_connector_options, add_output, deliver, read_input, stream_options
 from tallyflow.operators.keys import require_key
+from tallyflow.plans.clicks.erasure import erase_users
+from tallyflow.plans.clicks.live_report import LiveReport
 from tallyflow.plans.clicks.store import open_click_store, publish_clicks, query_store
 from tallyflow.session import build_session
 from tallyflow.sources.datasets import SCHEMAS
@@ -21,6 +23,9 @@ def add_commands(commands: Commands) -> None:
     ingest.add_argument("--index", help="where to publish the report")
     ingest.add_argument("--refresh-every", type=int, default=1, metavar="BATCHES")
     report = commands.add("report", _report, store="FOLDER", index="INDEX")
+    report.add_argument("--incremental", action="store_true", help="keep totals in the store's folder, and update them")
+    erase = commands.add("erase-users", _erase_users, users="TABLE", store="FOLDER", quarantine="FOLDER")
+    erase.add_argument("--index", help="where the report is published")
     publish = commands.add("publish", _publish, store="FOLDER", topic="TOPIC", set_aside="FOLDER")
     add_connector_options(publish, "option", "Kafka sink")
     sql = commands.add("store-sql", _store_sql, store="FOLDER")
@@ -35,7 +40,7 @@ def add_commands(commands: Commands) -> None:
         parser.add_argument("--parquet", action="store_true", help="TOPIC is a folder of click_lines files")
     for parser in (ingest, pages, visits, publish):
         parser.add_argument("--brokers", help="Kafka brokers; without them, TOPIC is a folder of text files")
-    for parser in (ingest, report):
+    for parser in (ingest, report, erase):
         parser.add_argument("--search-nodes", help="Elasticsearch nodes; without them, INDEX is a folder")
         add_connector_options(parser, "search-option", "Elasticsearch connector")
 
@@ -50,7 +55,20 @@ def _ingest(args: Namespace) -> None:
 
 def _report(args: Namespace) -> None:
     """Publish the page and country report of the store."""
-    publish_report(open_click_store(build_session(), args.store), _index(args))
+    store = open_click_store(build_session(), args.store)
+    if args.incremental:
+        LiveReport(store).refresh(_index(args))
+    else:
+        publish_report(store, _index(args))
+
+
+def _erase_users(args: Namespace) -> None:
+    """Erase the users in a table's user_id column, and print the unused folders that you must clear to finish that."""
+    spark = build_session()
+    store, quarantine = open_click_store(spark, args.store), open_quarantine(spark, args.quarantine)
+    erasure = erase_users(store, quarantine, read_input(spark, args.users), _index(args) if args.index else None)
+    for folder in erasure.old_folders:
+        print(folder)
 
 
 def _publish(args: Namespace) -> None:

@@ -15,7 +15,7 @@ from tallyflow.operators.keys import require_key
 from tallyflow.plans.assets.points import join_wells
 from tallyflow.plans.readings.buckets import SERIES_KEY
 from tallyflow.plans.series import maintenance
-from tallyflow.plans.series.audit import read_cursor, record_span
+from tallyflow.plans.series.audit import move_cursor, read_cursor, read_span, record_span
 from tallyflow.plans.series.load import SeriesLoader
 from tallyflow.plans.series.rows import CheckedAssets
 from tallyflow.plans.series.settings import LoadSettings
@@ -29,7 +29,8 @@ def add_commands(commands: Commands) -> None:
     load = commands.add("load", _load, **assets, history="TABLE", **stored)
     load.add_argument("mode", choices=["refresh", "append", "catch-up"])
     extend = commands.add("load-table", _load_table, assets="TABLE", history="TABLE", table="NAME", audit="FOLDER")
-    extend.add_argument("mode", choices=["append", "catch-up"])
+    extend.add_argument("mode", choices=["refresh", "append", "catch-up"])
+    extend.add_argument("--replace-existing", action="store_true", help="let a refresh replace the table's rows")
     extend.add_argument("--wells", metavar="TABLE", help="the assets are meters, to be joined to these wells first")
     extend.add_argument("--descriptions", type=lambda names: names.split(","), metavar="A,B", help="columns to copy")
     for parser in (load, extend):
@@ -47,6 +48,9 @@ def add_commands(commands: Commands) -> None:
     for parser in (load, mend, backfill, sync, take_over):
         parser.add_argument("--target-name", help="the name under which SQL finds the target")
 
+    cursor = commands.add("cursor", _cursor, audit="FOLDER")
+    cursor.add_argument("--move-to", type=datetime.fromisoformat, help="the slot after which the next load starts")
+
 
 def _add_window_options(parser: ArgumentParser) -> None:
     parser.add_argument("--origin", type=datetime.fromisoformat, help="the first slot of the series")
@@ -71,7 +75,7 @@ def _load(args: Namespace) -> None:
 
 
 def _load_table(args: Namespace) -> None:
-    """Append the series of any assets, keyed by container_id, to a catalog table that exists already."""
+    """Load the series of any assets, keyed by container_id, into a catalog table that exists already."""
     settings, spark = _settings(args), build_session()
     assets, history = read_input(spark, args.assets), read_input(spark, args.history)
     if args.wells:
@@ -80,7 +84,7 @@ def _load_table(args: Namespace) -> None:
         # The standard calculations need a meter's metrics.
         settings = replace(settings, calculations=())
     loader = SeriesLoader(assets, history, ExistingTable(spark, args.table), Table(spark, args.audit), settings)
-    {"append": loader.append, "catch-up": loader.catch_up}[args.mode]()
+    {"refresh": loader.refresh, "append": loader.append, "catch-up": loader.catch_up}[args.mode]()
 
 
 def _mend(args: Namespace) -> None:
@@ -113,6 +117,15 @@ def _import_series(args: Namespace) -> None:
     record_span(Table(spark, args.audit), start, args.cursor or end)
 
 
+def _cursor(args: Namespace) -> None:
+    """Show the span of the target and the slot through which it is loaded, or move the latter."""
+    audit = Table(build_session(), args.audit)
+    if args.move_to:
+        move_cursor(audit, args.move_to)
+    start, end = read_span(audit)
+    print(f"rows from {start} to {end}, loaded through {read_cursor(audit)}")
+
+
 def _assets(spark: SparkSession, args: Namespace) -> DataFrame:
     return join_wells(read_input(spark, args.meters), read_input(spark, args.wells))
 

@@ -7,6 +7,11 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyflow.operators.joins import join_matching_nulls
+
+# In a set of changes, this column is true for a key that goes.
+DELETED = "_deleted"
+
 _EXAMPLES_IN_ERROR = 5
 
 
@@ -34,3 +39,16 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
+def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The upserts and deletes that turn `old` into `new`."""
+    values = F.struct(*(name for name in new.columns if name not in keys))
+    pairs = join_matching_nulls(
+        old.select(*keys, values.alias("old")), new.select(*keys, values.alias("new")), keys, "full"
+    )
+    return (
+        pairs.where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(*keys, F.coalesce("new", "old").alias("row"), F.isnull("new").alias(DELETED))
+        .select(*keys, "row.*", DELETED)
+    )

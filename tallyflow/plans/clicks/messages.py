@@ -11,6 +11,7 @@ from tallyflow.operators.keys import latest_per_key
 from tallyflow.operators.quantiles import aggregate_ranked, quantile, row_count, value_count
 from tallyflow.operators.sequences import Sequences
 from tallyflow.operators.skew import HotKeys
+from tallyflow.sources.topics import MESSAGE_FILE
 
 # The fields of a click record, by position.
 CLICK_FIELDS = ("click_id", "user_id", "timestamp", "url", "country", "city", "browser", "os", "device")
@@ -20,6 +21,10 @@ MESSAGE_KEY = ("msg_partition", "msg_offset")
 # Records have no key, so the versions of a click may lie in any partitions. This order decides between them.
 ARRIVAL_ORDER = ("arrival_ts", *MESSAGE_KEY)
 
+# The same for messages from any topic. Only those from a folder of text files name a file.
+FULL_MESSAGE_KEY = (MESSAGE_FILE, *MESSAGE_KEY)
+FULL_ARRIVAL_ORDER = ("arrival_ts", *FULL_MESSAGE_KEY)
+
 
 def rejection_reason() -> Column:
     """Why ingestion cannot use a message; null if it can. Odd content, such as a bad timestamp, is no reason."""
@@ -30,6 +35,11 @@ def rejection_reason() -> Column:
     )
 
 
+def named_user() -> Column:
+    """The second field of a message, whether or not the message is of any use."""
+    return F.get(split_fields("value"), CLICK_FIELDS.index("user_id"))
+
+
 def accepted(messages: DataFrame) -> DataFrame:
     """The messages that hold a click."""
     return messages.where(rejection_reason().isNull())
@@ -60,14 +70,16 @@ def click_log(messages: DataFrame) -> DataFrame:
 
 def quarantined(messages: DataFrame) -> DataFrame:
     """Each rejected message once, with its raw payload, the reason and the number of `deliveries`."""
-    same_message = (*MESSAGE_KEY, "arrival_ts", "value", "msg_error", "reason", "field_count")
+    key = [name for name in FULL_MESSAGE_KEY if name in messages.columns]
+    same_message = (*key, "arrival_ts", "value", "msg_error", "reason", "field_count")
     return rejected(messages).groupBy(*same_message).agg(F.count("*").alias("deliveries"))
 
 
 def latest_clicks(messages: DataFrame) -> DataFrame:
     """The last version to arrive of each click. Only these winners are split into fields."""
-    versions = accepted(messages).select(first_field("value").alias("click_id"), *ARRIVAL_ORDER, "value")
-    return decode(latest_per_key(versions, ["click_id"], ARRIVAL_ORDER)).select(*CLICK_FIELDS, *ARRIVAL_ORDER)
+    order = [name for name in FULL_ARRIVAL_ORDER if name in messages.columns]
+    versions = accepted(messages).select(first_field("value").alias("click_id"), *order, "value")
+    return decode(latest_per_key(versions, ["click_id"], order)).select(*CLICK_FIELDS, *order)
 
 
 def compacted_log(messages: DataFrame) -> DataFrame:

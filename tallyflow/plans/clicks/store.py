@@ -1,12 +1,16 @@
 """The keyed click store: one row per click id, with its fields in three column families."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.records import join_fields
 from tallyflow.functions.times import date_of, format_timestamp, parse_timestamp
+from tallyflow.operators.joins import fits_broadcast, row_bytes
+from tallyflow.operators.skew import HotKeys
 from tallyflow.plans.clicks.journeys import with_time_spent
-from tallyflow.plans.clicks.messages import ARRIVAL_ORDER, CLICK_FIELDS, latest_clicks
+from tallyflow.plans.clicks.messages import CLICK_FIELDS, FULL_ARRIVAL_ORDER, latest_clicks
 from tallyflow.sources.datasets import SCHEMAS
 from tallyflow.sources.keyed_table import KeyedTable
 from tallyflow.sources.topics import Topic
@@ -18,11 +22,60 @@ FAMILIES = {
     "user_agent_data": ("browser", "os", "device"),
 }
 
+STORED_USER = "click_data.user_id"
+ERASED = "erased"
+
+_ORIGIN = "arrival_ts TIMESTAMP_NTZ, msg_file STRING, msg_partition INT, msg_offset BIGINT"
+
+
+class ClickStore(KeyedTable):
+    """One row per click. It remembers the message that it came from, so that an older one never displaces it.
+
+    The store takes no click of the `erased_users`, whom it knows only by digests. Of such a click it keeps just the
+    id and the place in the order of arrival, marked as `erased`, which hides the click's older versions too.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = f"{SCHEMAS['click_store']}, {_ORIGIN}, {ERASED} BOOLEAN"
+        super().__init__(spark, path, schema, keys=["click_id"], precedence=FULL_ARRIVAL_ORDER)
+        self.erased_users = KeyedTable(spark, f"{path}/_erased_users", "user_digest BINARY", ["user_digest"])
+
+    def read(self, key_filter: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        return super().read(key_filter).where(f"{ERASED} IS NOT TRUE").drop(ERASED)
+
+    def upsert(self, changes: DataFrame, label: str) -> DataFrame:
+        return super().upsert(self._blanked(changes), label)
+
+    def replace(self, rows: DataFrame, label: str = "import") -> None:
+        super().replace(self._blanked(rows), label)
+
+    def mark_erased(self, rows: DataFrame, user: Column) -> DataFrame:
+        """Add `erased` to any rows: whether `user` is among the erased users."""
+        if self.erased_users.label() is None:
+            return rows.withColumn(ERASED, F.lit(False))
+        listed = self.erased_users.read().withColumn("_listed", F.lit(True))
+        rows = rows.withColumn("user_digest", user_digest(user))
+        if fits_broadcast(self.spark, self.erased_users.read_files().count() * row_bytes(6)):
+            joined = rows.join(F.broadcast(listed), "user_digest", "left")
+        else:
+            joined = HotKeys.find(rows, ["user_digest"]).join(rows, listed, "left")
+        return joined.withColumn(ERASED, F.isnotnull("_listed")).drop("user_digest", "_listed")
+
+    def _blanked(self, clicks: DataFrame) -> DataFrame:
+        if self.erased_users.label() is None or "click_data" not in clicks.columns:
+            return clicks
+        blanks = {family: F.when(~F.col(ERASED), F.col(family)) for family in FAMILIES if family in clicks.columns}
+        return self.mark_erased(clicks, F.col(STORED_USER)).withColumns(blanks)
+
+
+def open_click_store(spark: SparkSession, path: str) -> ClickStore:
+    """The store in a folder."""
+    return ClickStore(spark, path)
+
 
-def open_click_store(spark: SparkSession, path: str) -> KeyedTable:
-    """The store in a folder. A row remembers the message it came from, so an older one never displaces it."""
-    schema = f"{SCHEMAS['click_store']}, arrival_ts TIMESTAMP_NTZ, msg_partition INT, msg_offset BIGINT"
-    return KeyedTable(spark, path, schema, keys=["click_id"], precedence=ARRIVAL_ORDER)
+def user_digest(user: Column) -> Column:
+    """What the store keeps of an erased user's id."""
+    return F.unhex(F.sha2(user, 256))
 
 
 def nest(clicks: DataFrame) -> DataFrame:
@@ -43,7 +96,7 @@ def register_clicks(store: DataFrame, view: str = "clicks") -> DataFrame:
     return clicks
 
 
-def query_store(store: KeyedTable, statement: str, view: str = "clicks") -> DataFrame:
+def query_store(store: ClickStore, statement: str, view: str = "clicks") -> DataFrame:
     """Answer Spark SQL over a live store. In `view` are its present clicks, flat and with their `time_spent`."""
     with_time_spent(flatten(store.read())).createOrReplaceTempView(view)
     return store.spark.sql(statement)

@@ -1,4 +1,8 @@
-"""The audit table: one row with the target's time span. Its end is the cursor from which the next load starts."""
+"""The audit table: one row with the target's time span, and beside it the cursor from which the next load starts.
+
+The two differ if the target holds later rows that no finished load has written, such as those of another writer.
+The cursor is therefore kept in the label of the audit table, which is replaced together with its row.
+"""
 
 from datetime import datetime
 
@@ -9,12 +13,21 @@ from tallyflow.functions.times import time_literal
 from tallyflow.plans.assets.points import METER
 from tallyflow.plans.readings.buckets import SERIES_KEY
 from tallyflow.sources.folders import VersionedFolder
-from tallyflow.sources.tables import ExistingTable, Table
+from tallyflow.sources.tables import ExistingTable, Span, Table
+
+_LOADED_THROUGH = "loaded-through-"
+_NOTHING = "nothing"
 
 
 def read_cursor(audit: Table) -> datetime | None:
-    """The last slot of the last finished load, if there was one."""
-    return cursor_of(audit.read()) if audit.exists() else None
+    """The slot through which all is loaded, if any is. An audit table that others have written gives its end date."""
+    label = audit.label() or ""
+    return _from_label(label) if label.startswith(_LOADED_THROUGH) else read_span(audit).end
+
+
+def read_span(audit: Table) -> Span:
+    """The span that the target had when a load last finished."""
+    return Span(*audit.read().agg(F.min("start_date"), F.max("end_date")).first()) if audit.exists() else Span()
 
 
 def cursor_of(audit_rows: DataFrame) -> datetime | None:
@@ -22,15 +35,25 @@ def cursor_of(audit_rows: DataFrame) -> datetime | None:
     return audit_rows.agg(F.max("end_date")).first()[0]
 
 
-def record_span(audit: Table, start: datetime | None, end: datetime | None) -> None:
-    """Make this span the audit table's only row, creating the table if need be."""
-    span = time_literal(start).alias("start_date"), time_literal(end).alias("end_date")
-    row = audit.spark.range(1, numPartitions=1).select(*span)
+def record_load(audit: Table, span: Span, cursor: datetime | None) -> None:
+    """Make `span` the audit table's only row and set the cursor, in one step. The table is created if need be."""
+    row = audit.spark.range(1, numPartitions=1).select(*map(time_literal, span)).toDF("start_date", "end_date")
+    label = _LOADED_THROUGH + _as_label(cursor)
     if audit.exists():
         audit.prepare(row.schema)
-        audit.replace(row)
+        audit.replace(row, label=label)
     else:
-        audit.create(row)
+        audit.create(row, label)
+
+
+def record_span(audit: Table, start: datetime | None, end: datetime | None) -> None:
+    """Declare the target complete for this span."""
+    record_load(audit, Span(start, end), end)
+
+
+def move_cursor(audit: Table, cursor: datetime | None) -> None:
+    """Have the next load start after another slot. Loads skip stored keys, so going back only fills gaps."""
+    record_load(audit, read_span(audit), cursor)
 
 
 def last_slots_of(series: DataFrame) -> DataFrame:
@@ -38,30 +61,45 @@ def last_slots_of(series: DataFrame) -> DataFrame:
     return series.groupBy(METER).agg(F.max("timestamp").alias("timestamp"))
 
 
-def advance_last_slots(audit: Table, target: Table | ExistingTable, cursor: datetime) -> DataFrame:
+def advance_last_slots(audit: Table, target: Table | ExistingTable, cursor: datetime) -> tuple[DataFrame, Span | None]:
     """Each meter's last stored slot up to the cursor, from a table beside the audit that this brings up to date.
 
     Only the keys since the previous call are read, so a new meter causes no search of the past. All keys are
-    read the first time, and once more after stored rows were rewritten.
+    read the first time, and once more after stored rows were rewritten. The target's span then comes with them.
     """
-    folder, revision = VersionedFolder(audit.spark, f"{audit.folder.path}/_last_slots"), target.revision()
-    keys = target.read_between(datetime.min, cursor).select(*SERIES_KEY)
-    reader = audit.spark.read.schema(keys.schema)
+    folder, revision = _last_slots_folder(audit), target.revision()
+    reader, label = audit.spark.read.schema(target.read().select(*SERIES_KEY).schema), f"{revision}-{_as_label(cursor)}"
     for saved in folder.current():
-        saved_revision, _, saved_cursor = saved.label.rpartition("-")
-        if saved_revision == revision and (since := datetime.fromisoformat(saved_cursor)) <= cursor:
+        if saved.label.rpartition("-")[0] == revision and (since := _from_label(saved.label)) <= cursor:
             keys = target.read_between(since, cursor).select(*SERIES_KEY).union(reader.parquet(saved.path))
-    written = folder.write(last_slots_of(keys).write.format("parquet"), f"{revision}-{cursor:%Y%m%dT%H%M%S}", since=0)
-    return reader.parquet(written.path)
+            return reader.parquet(folder.write(last_slots_of(keys).write.format("parquet"), label, True).path), None
+    time = F.col("timestamp")
+    last_slot = F.max(F.when(time <= time_literal(cursor), time)).alias("timestamp")
+    meters = target.read().groupBy(METER).agg(last_slot, F.min(time).alias("start"), F.max(time).alias("end"))
+    meters = audit.spark.read.schema(meters.schema).parquet(folder.write(meters.write.format("parquet"), label, True).path)
+    return meters.select(*SERIES_KEY), Span(*meters.agg(F.min("start"), F.max("end")).first())
+
+
+def forget_loads(audit: Table) -> None:
+    """Make the audit vouch for no row, as it must before the target's rows are replaced."""
+    if audit.exists():
+        record_span(audit, None, None)
+    if (folder := _last_slots_folder(audit)).current():
+        with folder.new_version(_NOTHING, is_whole=True):
+            pass
 
 
 def resync_audit(series: DataFrame, audit: Table) -> DataFrame:
-    """Set the audit row to the real span of the series, and report in one row how far off it was."""
+    """Set the audit row to the real span of the series, and report in one row how far off it was.
+
+    Later rows do not move the cursor, since they need not be complete. It does go back if the series has shrunk,
+    and if there was none, it is set to the end.
+    """
     had_row = audit.exists() and not audit.read().isEmpty()
-    cursor = time_literal(read_cursor(audit))
+    cursor = time_literal(read_span(audit).end)
     after_cursor = F.count_if(F.coalesce(F.col("timestamp") > cursor, F.lit(True)))
     start, end, rows, late_rows = series.agg(F.min("timestamp"), F.max("timestamp"), F.count("*"), after_cursor).first()
-    record_span(audit, start, end)
+    record_load(audit, Span(start, end), end and min(end, read_cursor(audit) or end))
     return audit.read().select(
         "start_date",
         "end_date",
@@ -70,3 +108,17 @@ def resync_audit(series: DataFrame, audit: Table) -> DataFrame:
         F.lit(late_rows).cast("long").alias("rows_after_cursor"),
         F.lit("update" if had_row else "insert").alias("action"),
     )
+
+
+def _last_slots_folder(audit: Table) -> VersionedFolder:
+    return VersionedFolder(audit.spark, f"{audit.folder.path}/_last_slots")
+
+
+def _as_label(moment: datetime | None) -> str:
+    return moment.isoformat().translate(str.maketrans(".", "_", "-:")) if moment else _NOTHING
+
+
+def _from_label(label: str) -> datetime | None:
+    """The time with which a label ends."""
+    text = label.rpartition("-")[2]
+    return None if text == _NOTHING else datetime.fromisoformat(text.replace("_", "."))

@@ -1,12 +1,14 @@
 """Loading the meter series: one row per meter and slot, gap-filled, with calculated columns.
 
 A load writes its rows first and the audit row last. If it stops in between, running it again is safe: it
-starts from the same cursor and skips the keys that are already stored.
+starts from the same cursor and skips the keys that are already stored. The cursor moves to the end of the window
+that was loaded, whatever later rows the target may hold.
 """
 
 import logging
 from datetime import datetime
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +17,11 @@ from tallyflow.operators.calculations import check_calculations
 from tallyflow.operators.joins import broadcast_if_fits, row_bytes
 from tallyflow.plans.assets.points import METER
 from tallyflow.plans.readings.buckets import SERIES_KEY
-from tallyflow.plans.series.audit import advance_last_slots, read_cursor, record_span
+from tallyflow.plans.series.audit import advance_last_slots, forget_loads, read_cursor, read_span, record_load
 from tallyflow.plans.series.rows import CheckedAssets, stored_context, window_rows
 from tallyflow.plans.series.settings import STANDARD_SETTINGS, LoadSettings, LoadWindow
 from tallyflow.plans.series.target import as_stored, calculated_fields
-from tallyflow.sources.tables import ExistingTable, Table
-from tallyflow.workspace import checkpoint
+from tallyflow.sources.tables import ExistingTable, Span, Table
 
 logger = logging.getLogger(__name__)
 
@@ -51,7 +52,10 @@ def load_series(
 
 
 class SeriesLoader:
-    """Loads of one target. All of them see the assets as they were, and were checked, on construction."""
+    """Loads of one target. All of them see the assets as they were, and were checked, on construction.
+
+    The target's span is looked up once, and from then on widened by what the writes are observed to add.
+    """
 
     def __init__(
         self,
@@ -68,25 +72,27 @@ class SeriesLoader:
         self.audit = audit
         self.settings = settings
         self.keep_rows = keep_rows
+        self._span: Span | None = None
+        self._loaded_through: datetime | None = None
         check_calculations(self.settings.calculations, self.assets.base_schema(), self.settings.step)
 
     def refresh(self) -> DataFrame:
-        """Replace all of the target with the first window."""
-        if isinstance(self.target, ExistingTable):
-            raise ValueError(f"A refresh would remove the files of {self.target.name}; empty it yourself, and append")
+        """Replace all of the target with the first window. Until that is computed, rows and audit stay as they are."""
+        if isinstance(self.target, ExistingTable) and not self.settings.replace_existing:
+            raise ValueError(f"A refresh would replace all rows of {self.target.name}; allow that by `replace_existing`")
         self._prepare_target()
-        rows = self._rows(self.settings.window_after(None))
-        if self.audit.exists():
-            # Should the refresh stop, the old cursor must not vouch for rows that are gone.
-            record_span(self.audit, None, None)
-        self.target.replace(as_stored(rows, self.settings.calculations))
-        self.update_audit()
+        window = self.settings.window_after(None)
+        rows = self._rows(window)
+        replace = partial(self.target.replace, before_switch=partial(forget_loads, self.audit))
+        self._span = Span.observed(as_stored(rows, self.settings.calculations), "timestamp", replace)
+        self.finish_after(None)
         return rows
 
     def append(self) -> DataFrame:
         """Add the window after the cursor, and move the cursor."""
-        rows = self.write_after(read_cursor(self.audit))
-        self.update_audit()
+        cursor = read_cursor(self.audit)
+        rows = self.write_after(cursor)
+        self.finish_after(cursor)
         return rows
 
     def catch_up(self) -> int:
@@ -94,11 +100,10 @@ class SeriesLoader:
         if self.settings.until is None:
             raise ValueError("Catching up needs an end: set `until`")
         self._prepare_target()
-        loads, cursor = 0, read_cursor(self.audit)
-        while self.assets.count and self.settings.window_after(cursor).slots:
-            self.write_after(cursor)
-            self.update_audit()
-            loads, cursor = loads + 1, read_cursor(self.audit)
+        loads = 0
+        while self.assets.count and self.settings.window_after(read_cursor(self.audit)).slots:
+            self.append()
+            loads += 1
         return loads
 
     def write_after(self, cursor: datetime | None) -> DataFrame:
@@ -107,17 +112,25 @@ class SeriesLoader:
         self._prepare_target()
         if not window.slots:
             return self._rows(window)
-        context = None
-        if cursor is not None and not self.settings.cold_start:
-            last_slots = advance_last_slots(self.audit, self.target, cursor)
-            context = stored_context(self.assets, self.target.read_between, last_slots, self.settings, cursor)
-        rows = self._rows(window, context)
+        rows = self._rows(window, None if cursor is None or self.settings.cold_start else self._context(cursor))
         self._append_missing(as_stored(rows, self.settings.calculations), window)
         return rows
 
-    def update_audit(self) -> None:
-        """The second half of any load: record the target's time span."""
-        record_span(self.audit, *self.target.time_span())
+    def finish_after(self, cursor: datetime | None) -> None:
+        """The second half of any load: record the target's span, and move the cursor past the window after it."""
+        window = self.settings.window_after(cursor)
+        if self._span is None:
+            self._span = self.target.time_span(read_span(self.audit))
+        if window.slots and self.assets.count:
+            cursor = self._loaded_through = window.last_slot
+        record_load(self.audit, self._span, cursor)
+
+    def _context(self, cursor: datetime) -> DataFrame:
+        """After a load of these very assets, each has a row at the cursor, and none needs to be looked for."""
+        last_slots = None
+        if cursor != self._loaded_through:
+            last_slots, self._span = advance_last_slots(self.audit, self.target, cursor)
+        return stored_context(self.assets, self.target.read_between, last_slots, self.settings, cursor)
 
     def _prepare_target(self) -> None:
         self.target.prepare(self.assets.base_schema(), calculated_fields(self.settings.calculations))
@@ -140,4 +153,5 @@ class SeriesLoader:
             stored = broadcast_if_fits(stored, count * row_bytes(len(SERIES_KEY)))
             rows = rows.join(stored, list(SERIES_KEY), "left_anti")
         if count != self.assets.count * window.slots:
-            self.target.append(rows)
+            written = Span.observed(rows, "timestamp", self.target.append)
+            self._span = None if self._span is None else self._span | written

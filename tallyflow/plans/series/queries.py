@@ -124,7 +124,7 @@ def meter_series_restart(spark: SparkSession, data_dir: str, folder: str | None
     stopped.write_after(read_cursor(stopped.audit))
     restarted = start()
     restarted.append()
-    audit_end_date = time_literal(read_cursor(restarted.audit)).alias("audit_end_date")
+    audit_end_date = time_literal(cursor_of(restarted.audit.read())).alias("audit_end_date")
     return without_nan(restarted.target.read()).select(*SERIES_KEY, *METRICS, audit_end_date)
 
 

@@ -90,24 +90,25 @@ def window_rows(
 def stored_context(
     assets: CheckedAssets,
     read_between: Callable[[datetime, datetime], DataFrame],
-    last_slots: DataFrame,
+    last_slots: DataFrame | None,
     settings: LoadSettings,
     cursor: datetime,
 ) -> DataFrame:
     """The stored readings that the rows after the cursor continue from.
 
     That is as many steps up to the cursor as the calculations reach back or, for a meter with no row in
-    that time, the row that `last_slots` names. Stored calculations are rounded, so they are made anew.
+    that time, the row that `last_slots`, if given, names. Stored calculations are rounded, so they are made anew.
     """
     reach = settings.step * max(rows_of_context(settings.calculations, settings.step), 1)
     columns = [*SERIES_KEY, *assets.points.metrics]
     recent = read_between(cursor - reach + MICROSECOND, cursor).select(*columns)
     context = recent.join(assets.descriptions(), METER, "left_semi")
 
-    idle = last_slots.where(F.col("timestamp") <= time_literal(cursor - reach))
-    idle = idle.join(assets.descriptions(), METER, "left_semi")
-    count, *span = idle.agg(F.count("*"), F.min("timestamp"), F.max("timestamp")).first()
-    if count:
-        keys = broadcast_if_fits(idle, count * row_bytes(len(SERIES_KEY)))
-        context = context.unionByName(read_between(*span).select(*columns).join(keys, list(SERIES_KEY), "left_semi"))
+    if last_slots is not None:
+        idle = last_slots.where(F.col("timestamp") <= time_literal(cursor - reach))
+        idle = idle.join(assets.descriptions(), METER, "left_semi")
+        count, *span = idle.agg(F.count("*"), F.min("timestamp"), F.max("timestamp")).first()
+        if count:
+            keys = broadcast_if_fits(idle, count * row_bytes(len(SERIES_KEY)))
+            context = context.unionByName(read_between(*span).select(*columns).join(keys, [*SERIES_KEY], "left_semi"))
     return checkpoint(without_nan(context, assets.points.metrics))

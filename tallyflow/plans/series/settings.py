@@ -47,6 +47,7 @@ class LoadSettings:
             last slot sees only what was read at its very start, and no later load makes up for that.
         cold_start: Let fills and calculations start afresh instead of continuing from stored rows.
         descriptions: The asset columns that are copied into the series. Any other, but the key, names a point.
+        replace_existing: Let a refresh replace the rows of a catalog table that somebody else has made.
     """
 
     origin: datetime = datetime(2006, 1, 1)
@@ -58,6 +59,7 @@ class LoadSettings:
     whole_slots: bool = True
     cold_start: bool = False
     descriptions: Sequence[str] = DESCRIPTIONS
+    replace_existing: bool = False
 
     def __post_init__(self) -> None:
         if not timedelta(0) < self.step <= self.horizon or self.horizon % self.step:
@@ -65,7 +67,7 @@ class LoadSettings:
         self._require_on_grid("origin", self.origin)
 
     def window_after(self, cursor: datetime | None) -> LoadWindow:
-        """The next load after the last stored slot, or the first one, which includes the origin."""
+        """The next load after the last loaded slot, or the first one, which includes the origin."""
         start = cursor or self.origin
         self._require_on_grid("cursor", start)
         first_slot = cursor + self.step if cursor else self.origin

@@ -11,7 +11,7 @@ _CURSOR = "(SELECT max(end_date) FROM load_audit)"
 _BY_METER = "WINDOW w AS (PARTITION BY container_id ORDER BY timestamp)"
 _MINUTES = "date_diff('microsecond', lag(timestamp) OVER w, timestamp) / 6e7"
 _CALCULATED = targets(STANDARD_CALCULATIONS)
-_ROUNDED = ", ".join(f"CAST(CAST({name} AS DECIMAL(38, 8)) AS DECIMAL(38, 2)) AS {name}" for name in _CALCULATED)
+ROUNDED_CALCULATIONS = ", ".join(f"{name}::DECIMAL(38, 8)::DECIMAL(38, 2) AS {name}" for name in _CALCULATED)
 
 _BASE_COLUMNS = f"{ASSET_COLUMNS}, timestamp"
 
@@ -79,7 +79,7 @@ METER_SERIES_APPEND = _with_load(*_APPEND_WINDOW, _APPEND_CONTEXT) + _UNROUNDED_
 METER_SERIES_APPEND_COLD = _with_load(*_APPEND_WINDOW) + _UNROUNDED_ROWS
 
 METER_SERIES_CATCH_UP = f"""{_with_load(_ORIGIN, "TIMESTAMP '2006-03-04 23:45:00'", "true")}
-SELECT {_BASE_COLUMNS}, {_ROUNDED} FROM loaded"""
+SELECT {_BASE_COLUMNS}, {ROUNDED_CALCULATIONS} FROM loaded"""
 
 METER_SERIES_RESTART = f"""{_with_load(*_APPEND_WINDOW, _APPEND_CONTEXT)}, {_STORED}
 SELECT *, max(timestamp) OVER () AS audit_end_date FROM (
@@ -97,7 +97,7 @@ SELECT min(timestamp) AS start_date, max(timestamp) AS end_date, count(*) AS row
 FROM meter_series"""
 
 SERIES_CALC_BACKFILL = f"""
-WITH {_STORED}, {_calculated("stored")} SELECT container_id, timestamp, {_ROUNDED} FROM calculated"""
+WITH {_STORED}, {_calculated("stored")} SELECT container_id, timestamp, {ROUNDED_CALCULATIONS} FROM calculated"""
 
 SERIES_PRODUCTION_RATE = f"""
 WITH {_STORED}, {_calculated("stored")}

@@ -1,12 +1,13 @@
 """Streams of Parquet files: a landing folder, or the replay of a table."""
 
 import math
+import time
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tallyflow.sources.folders import Version, VersionedFolder, date_by_name
+from tallyflow.sources.folders import Version, VersionedFolder, hadoop_path, list_names
 
 # By default Spark skips, without a word, a file that is dated a week before the newest that it has seen.
 _ANY_AGE = {"maxFileAge": "3650000d"}
@@ -48,7 +49,10 @@ def replay(
 
 
 def _split(table: DataFrame, copies: VersionedFolder, pieces: int) -> Version:
-    writer = table.write.format("parquet").option("maxRecordsPerFile", math.ceil(table.count() / pieces))
-    copy = copies.write(writer, "split", since=0)
-    date_by_name(table.sparkSession, copy.path)
+    """Modification times, which a file stream goes by, are made to follow the names. Object stores ignore that."""
+    with copies.new_version("split", is_whole=True) as copy:
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / pieces)).parquet(copy.path)
+        for millis, name in enumerate(sorted(list_names(copies.spark, copy.path)), time.time_ns() // 1_000_000):
+            file_system, path = hadoop_path(copies.spark, f"{copy.path}/{name}")
+            file_system.setTimes(path, millis, -1)
     return copy

@@ -1,29 +1,26 @@
 """Outputs that are renewed by writing a new numbered folder, never by overwriting an old one.
 
-Readers keep seeing the previous state until a write is complete, and a write that dies leaves nothing
-that they would pick up. One writer at a time is assumed. A write ends by adding a small numbered manifest
-that names the versions still needed, so nobody has to list the old ones.
+A folder counts once it holds a marker, so readers keep seeing the previous state until a write is complete,
+and a write that dies leaves nothing that they would pick up. One writer at a time is assumed.
 """
 
 import hashlib
 import re
-import time
-import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-_VERSION_NAME = re.compile(r"(\d+)-since-(\d+)-([\w-]+)")
+_VERSION_NAME = re.compile(r"(\d+)-(whole|part)-([\w-]+)")
+_MARKER = "_COMPLETE"
 
-# A manifest also names the last few versions that were replaced, by whose labels a repeated write is known.
-_RECENT_VERSIONS = 8
+_made_by_this_process: set[str] = set()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, if it exists, without the hidden ones that Spark also skips."""
-    file_system, path = _hadoop_path(spark, folder)
+    file_system, path = hadoop_path(spark, folder)
     if not file_system.exists(path):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(path))
@@ -32,151 +29,107 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, hadoop_path = _hadoop_path(spark, path)
-    return file_system.exists(hadoop_path)
+    file_system, place = hadoop_path(spark, path)
+    return file_system.exists(place)
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The one spelling of a path that includes its file system and does not depend on the working folder."""
-    file_system, hadoop_path = _hadoop_path(spark, path)
-    return file_system.makeQualified(hadoop_path).toString()
+    file_system, place = hadoop_path(spark, path)
+    return file_system.makeQualified(place).toString()
 
 
-def date_by_name(spark: SparkSession, folder: str) -> None:
-    """Make modification times, which a file stream goes by, follow the file names. Object stores ignore this."""
-    now = time.time_ns() // 1_000_000
-    for position, name in enumerate(sorted(list_names(spark, folder))):
-        file_system, path = _hadoop_path(spark, f"{folder}/{name}")
-        file_system.setTimes(path, now + position, -1)
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is a file already."""
+    file_system, place = hadoop_path(spark, path)
+    file_system.createNewFile(place)
 
 
-def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
-    """Give the files that a job has just written to a new folder the suffix of their real format."""
-    for name in list_names(spark, folder):
-        if name.endswith(old):
-            _rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix(old)}{new}")
+def hadoop_path(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects, as PySpark has no such API of its own."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
-    file_system, hadoop_path = _hadoop_path(spark, path)
-    with closing(file_system.open(hadoop_path)) as stream:
-        return stream.readAllBytes().decode()
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a new small file appear whole or not at all."""
-    draft = f"{path}.{uuid.uuid4().hex}"
-    file_system, hadoop_path = _hadoop_path(spark, draft)
-    with closing(file_system.create(hadoop_path, False)) as stream:
-        stream.write(text.encode())
-    _rename(spark, draft, path)
-
-
-def _rename(spark: SparkSession, old: str, new: str) -> None:
-    file_system, path = _hadoop_path(spark, old)
-    if not file_system.rename(path, _hadoop_path(spark, new)[1]):
-        raise OSError(f"Could not rename {old} to {new}")
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    # PySpark has no file system API of its own.
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+def fingerprint(text: str) -> str:
+    """Stands for a path or address where that would not be a valid name, or where Spark might redact it."""
+    return hashlib.sha256(text.encode()).hexdigest()[:24]
 
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One written folder. It stands in for all earlier versions numbered `since` or higher."""
+    """One written folder. A whole version stands in for all earlier ones, and any other adds to them."""
 
     number: int
-    since: int
+    is_whole: bool
     label: str
     path: str
 
-    @property
-    def is_snapshot(self) -> bool:
-        return self.since == 0
+    def discard_if_own(self, spark: SparkSession) -> bool:
+        """Remove the folder if this very process has made it, and say whether it is gone. Others are never touched."""
+        file_system, place = hadoop_path(spark, self.path)
+        return self.path in _made_by_this_process and file_system.delete(place, True)
 
 
+@dataclass(frozen=True)
 class VersionedFolder:
     """A folder of versions, each written once by one Spark job."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._manifests_seen = 0
-
-    @property
-    def fingerprint(self) -> str:
-        """Stands for the path where that would not be a valid name, or where Spark might redact it."""
-        return hashlib.sha256(self.path.encode()).hexdigest()[:24]
+    spark: SparkSession
+    path: str
 
-    def write(self, writer: DataFrameWriter, label: str, since: int | None = None) -> Version:
-        """Add a version. `since=0` makes it a snapshot; by default it replaces nothing."""
+    @contextmanager
+    def new_version(self, label: str, is_whole: bool = False) -> Iterator[Version]:
+        """A version for the `with` block to write. It counts if the block ends without an error."""
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"The label {label!r} may hold only letters, digits, '-' and '_'")
-        known = self._known()
-        # A write that died may have left a folder under the next number.
-        numbers = count(known[-1].number + 1 if known else 1)
-        names = (f"{number:08d}-since-{number if since is None else since:08d}-{label}" for number in numbers)
-        version = self._version(next(name for name in names if not path_exists(self.spark, f"{self.path}/{name}")))
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(version.path)
-
-        needed = sorted({*_live([*known, version]), *known[-_RECENT_VERSIONS:]})
-        manifest = "\n".join(kept.path.rpartition("/")[2] for kept in needed)
-        _write_text(self.spark, self._manifest_path(self._manifests_seen + 1), manifest)
+        number = max((version.number for version in self.listed()), default=0) + 1
+        version = self._version(f"{number:08d}-{'whole' if is_whole else 'part'}-{label}")
+        _made_by_this_process.add(version.path)
+        yield version
+        touch(self.spark, f"{version.path}/{_MARKER}")
+
+    def write(self, writer: DataFrameWriter, label: str, is_whole: bool = False) -> Version:
+        """Add what `writer` saves as a version."""
+        with self.new_version(label, is_whole) as version:
+            writer.save(version.path)
         return version
 
+    def listed(self) -> list[Version]:
+        """All versions, oldest first, with the replaced and the abandoned ones."""
+        return sorted(map(self._version, list_names(self.spark, self.path)))
+
+    def complete(self) -> Iterator[Version]:
+        """The versions that were finished, newest first."""
+        return (version for version in self.listed()[::-1] if path_exists(self.spark, f"{version.path}/{_MARKER}"))
+
     def current(self) -> list[Version]:
-        """The complete versions that make up the present state, oldest first."""
-        return _live(self._known())
+        """The versions that make up the present state, oldest first."""
+        versions = []
+        for version in self.complete():
+            versions.insert(0, version)
+            if version.is_whole:
+                break
+        return versions
 
     def find(self, label: str) -> Version | None:
-        """The complete version with this label, even if one of the last few writes has replaced it."""
-        return next((version for version in reversed(self._known()) if version.label == label), None)
+        """The newest complete version with this label."""
+        return next((version for version in self.complete() if version.label == label), None)
 
-    def superseded(self) -> list[str]:
-        """Replaced and abandoned folders, for a retention job to clear once no reader needs them."""
+    def superseded(self) -> list[Version]:
+        """Replaced and abandoned versions, for a retention job to clear once no reader needs them."""
         current = self.current()
-        newest = current[-1].number if current else 0
-        return [old.path for old in reversed(self._listed()) if old.number <= newest and old not in current]
-
-    def _known(self) -> list[Version]:
-        """The versions in the newest manifest, oldest first. Before the first manifest, all complete ones."""
-        stride = 1
-        while stride:
-            if path_exists(self.spark, self._manifest_path(self._manifests_seen + stride)):
-                self._manifests_seen, stride = self._manifests_seen + stride, stride * 2
-            else:
-                stride //= 2
-        if not self._manifests_seen:
-            return [version for version in self._listed() if path_exists(self.spark, f"{version.path}/_SUCCESS")]
-        return list(map(self._version, _read_text(self.spark, self._manifest_path(self._manifests_seen)).split()))
-
-    def _listed(self) -> list[Version]:
-        return sorted(map(self._version, list_names(self.spark, self.path)))
+        return [old for old in self.listed() if current and old < current[-1] and old not in current]
 
     def _version(self, name: str) -> Version:
         if not (match := _VERSION_NAME.fullmatch(name)):
             raise FileExistsError(f"{self.path} holds other data; choose a new folder, and import into that")
-        return Version(int(match[1]), int(match[2]), match[3], f"{self.path}/{name}")
-
-    def _manifest_path(self, number: int) -> str:
-        return f"{self.path}/_manifests/{number:08d}"
-
-
-def _live(versions: list[Version]) -> list[Version]:
-    """Those of the versions, oldest first, that no later one stands in for."""
-    live: list[Version] = []
-    for version in reversed(versions):
-        if not live or version.number < live[-1].since:
-            live.append(version)
-    return live[::-1]
+        return Version(int(match[1]), match[2] == "whole", match[3], f"{self.path}/{name}")
 
 
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
     """Make `rows` the newest version of the Parquet output at `path`, and return them as read back."""
-    version = VersionedFolder(rows.sparkSession, path).write(rows.write.format("parquet"), "snapshot", since=0)
+    version = VersionedFolder(rows.sparkSession, path).write(rows.write.format("parquet"), "snapshot", is_whole=True)
     return rows.sparkSession.read.schema(rows.schema).parquet(version.path)
 
 

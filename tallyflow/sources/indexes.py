@@ -1,52 +1,80 @@
 """Search indexes: Elasticsearch, or a folder of JSON documents where there is no search server."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyflow.operators.keys import DELETED, latest_per_key
 from tallyflow.sources.folders import VersionedFolder
 from tallyflow.workspace import materialize
 
 DOCUMENT_ID = "document_id"
+CONTENT_DIGEST = "content_digest"
 
+_AMENDMENTS_PER_EDITION = 16
+
+
+class Index(ABC):
+    """An index that is given over to one report, whose rows are its documents and are identified by `keys`."""
 
-class Index(Protocol):
     def publish(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Make `rows` the index's documents, identified by `keys`; all other documents are withdrawn."""
+        """Make `rows` the only documents. Just those are sent whose digest differs from the one in the index."""
+        held = self.read(rows.sparkSession, f"{DOCUMENT_ID} STRING, {CONTENT_DIGEST} STRING").toDF(DOCUMENT_ID, "_held")
+        paired = as_documents(rows, keys).join(held.where(F.isnotnull(DOCUMENT_ID)), DOCUMENT_ID, "full")
+        changes = paired.where(f"({CONTENT_DIGEST} = _held) IS NOT TRUE").drop("_held")
+        self._send_any(changes.withColumn(DELETED, F.isnull(CONTENT_DIGEST)))
 
+    def amend(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Send some rows, or withdraw those whose `_deleted` is true, without reading the index."""
+        self._send_any(as_documents(changes, keys))
+
+    @abstractmethod
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The given fields of the published documents; no rows before the first publication."""
 
+    @abstractmethod
+    def send(self, documents: DataFrame) -> None:
+        """Put documents in the place of those with their ids, or withdraw them if `_deleted` is true."""
+
+    def _send_any(self, documents: DataFrame) -> None:
+        if not (documents := materialize(documents)).isEmpty():
+            self.send(documents)
 
-def with_document_id(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add an id of fixed length that depends on the keys alone, and tells null from empty text."""
-    return rows.withColumn(DOCUMENT_ID, F.sha2(F.to_json(F.struct(*keys)), 256))
+
+def as_documents(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add an id that depends on the keys alone and tells null from empty text, and a digest of all fields.
+
+    Doubles enter the digest with twelve digits, since their last ones depend on the order of a summation.
+    """
+    fields = [
+        F.when(F.isnotnull(name), F.format_string("%.11e", name)).alias(name) if kind == "double" else name
+        for name, kind in rows.drop(DELETED).dtypes
+    ]
+    digests = {DOCUMENT_ID: keys, CONTENT_DIGEST: fields}
+    return rows.withColumns({name: F.sha2(F.to_json(F.struct(*parts)), 256) for name, parts in digests.items()})
 
 
 @dataclass(frozen=True)
-class SearchIndex:
-    """An Elasticsearch index given over to one report. `elasticsearch-spark` must be on the class path."""
+class SearchIndex(Index):
+    """An Elasticsearch index. `elasticsearch-spark` must be on the class path."""
 
     nodes: str
     name: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "org.elasticsearch.spark.sql"
 
-    def publish(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        documents = materialize(with_document_id(rows, keys))
-        self._send(documents, "index")
-        indexed = self.read(rows.sparkSession, f"{DOCUMENT_ID} STRING").dropna()
-        self._send(materialize(indexed.join(documents, DOCUMENT_ID, "left_anti")), "delete")
-
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         return spark.read.load(format=self.connector, schema=schema, **self._connection())
 
-    def _send(self, documents: DataFrame, operation: str) -> None:
-        options = {**self._connection(), "es.mapping.id": DOCUMENT_ID, "es.write.operation": operation}
-        documents.write.save(format=self.connector, mode="append", **options)
+    def send(self, documents: DataFrame) -> None:
+        kept, withdrawn = documents.where(~F.col(DELETED)).drop(DELETED), documents.where(DELETED).select(DOCUMENT_ID)
+        for operation, rows in {"index": kept, "delete": withdrawn}.items():
+            options = {**self._connection(), "es.mapping.id": DOCUMENT_ID, "es.write.operation": operation}
+            rows.write.save(format=self.connector, mode="append", **options)
 
     def _connection(self) -> dict[str, str]:
         address = {"es.nodes": self.nodes, "es.resource": self.name, "es.index.read.missing.as.empty": "true"}
@@ -54,15 +82,30 @@ class SearchIndex:
 
 
 @dataclass(frozen=True)
-class JsonFolder:
-    """Documents as JSON lines. Each publication is a new edition, which takes over once it is complete."""
+class JsonFolder(Index):
+    """Documents as JSON lines: a whole edition, and a few amendments to it, each of which counts once complete."""
 
     path: str
 
     def publish(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        writer = with_document_id(rows, keys).write.format("json")
-        VersionedFolder(rows.sparkSession, self.path).write(writer, "edition", since=0)
+        if VersionedFolder(rows.sparkSession, self.path).current():
+            super().publish(rows, keys)
+        else:
+            self._write_edition(as_documents(rows, keys))
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        editions = VersionedFolder(spark, self.path).current()
-        return spark.read.schema(schema).json([edition.path for edition in editions])
+        versions, wanted = VersionedFolder(spark, self.path).current(), StructType.fromDDL(schema)
+        fields = {each.name: each for each in StructType.fromDDL(f"{schema}, {DOCUMENT_ID} STRING, {DELETED} BOOLEAN")}
+        rows = spark.read.schema(StructType([*fields.values()])).json([version.path for version in versions])
+        if len(versions) > 1:
+            rows = latest_per_key(rows, [DOCUMENT_ID], ["_metadata.file_path"])
+        return rows.where(f"{DELETED} IS NOT TRUE").select(*wanted.names)
+
+    def send(self, documents: DataFrame) -> None:
+        folder = VersionedFolder(documents.sparkSession, self.path)
+        folder.write(documents.write.format("json"), "amendment")
+        if len(folder.current()) > _AMENDMENTS_PER_EDITION:
+            self._write_edition(self.read(folder.spark, documents.drop(DELETED).schema.toNullable().toDDL()))
+
+    def _write_edition(self, documents: DataFrame) -> None:
+        VersionedFolder(documents.sparkSession, self.path).write(documents.write.format("json"), "edition", True)

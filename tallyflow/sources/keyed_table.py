@@ -1,23 +1,33 @@
-"""Upserts and deletes on plain Parquet: a snapshot, plus a log of the changes made since."""
+"""Upserts and deletes on plain Parquet: a bucketed catalog table, plus a folder of changes for each batch since.
 
-from collections.abc import Sequence
+A read shuffles the changes into the buckets of the snapshot and keeps each key's latest row there. The snapshot
+itself is never shuffled, not by a compaction either.
+"""
+
+import math
+from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import islice, takewhile
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyflow.operators.joins import broadcast_if_fits, fits_broadcast, join_matching_nulls, measure
-from tallyflow.operators.keys import latest_per_key
-from tallyflow.sources.folders import Version, VersionedFolder
+from tallyflow.operators.joins import broadcast_if_fits, measure
+from tallyflow.operators.keys import DELETED, latest_per_key
+from tallyflow.session import shuffle_partitions
+from tallyflow.sources.folders import Version, VersionedFolder, absolute_path, fingerprint, list_names
+from tallyflow.sources.metastore import quoted
 
-DELETED = "_deleted"
-_VERSION = "_version"
+_BATCH = "_batch"
 
 # The snapshot is rewritten once the log holds this share of its rows, which keeps the cost of compaction
 # in proportion to the changes instead of the table.
 _REWRITE_SHARE = 0.25
 
+_ROWS_PER_BUCKET = 4_000_000
+
 # So many of the owners that reach furthest back are named in the scans' filter.
 _NAMED_OWNERS = 100
 
@@ -38,25 +48,18 @@ class KeyedTable:
         compact_after: int = 16,
     ):
         self.spark = spark
-        self.folder = VersionedFolder(spark, path)
+        self.path = absolute_path(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.columns = self.schema.names
-        self._change_schema = StructType([*self.schema]).add(DELETED, "boolean")
         self.keys = list(keys)
         self.precedence = list(precedence)
         self.compact_after = compact_after
+        self._snapshots = VersionedFolder(spark, self.path)
+        self._log_schema = StructType([*self.schema]).add(DELETED, "boolean").add(_BATCH, "integer")
 
-    def read(self, key_filter: Column | None = None) -> DataFrame:
-        """The present rows. `key_filter` is a condition on key columns that is applied in the file scans."""
-        key_filter = F.lit(True) if key_filter is None else key_filter
-        versions = self.folder.current()
-        if not versions:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows, *later = (self._scan(version).where(key_filter) for version in versions)
-        if later:
-            log = reduce(DataFrame.unionByName, later)
-            rows = self._overlay(rows, log) if versions[0].is_snapshot else self._one_per_key(rows.unionByName(log))
-        return rows.where(~F.col(DELETED)).select(*self.columns)
+    def read(self, key_filter: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The present rows. `key_filter` keeps rows by their key columns, and is applied before any shuffle."""
+        return self._present(key_filter)
 
     def read_since(self, bounds: DataFrame) -> DataFrame:
         """The present rows of some owners from a time on. `bounds` has an owner and a time, named like two keys.
@@ -67,96 +70,151 @@ class KeyedTable:
         owner, time = bounds.columns
         as_text = bounds.orderBy(time).limit(_NAMED_OWNERS + 1).select(owner, F.col(time).cast("string")).collect()
         if not as_text:
-            return self.read(F.lit(False))
+            return self.read().limit(0)
         owners, times = zip(*as_text)
         earliest, usual = (F.col(time) >= F.lit(times[at]).cast(self.schema[time].dataType) for at in (0, -1))
         of_named = F.col(owner).isin(*owners) & earliest
-        rows = self.read(of_named | usual if len(owners) > _NAMED_OWNERS else of_named)
+        rows = self.read(lambda part: part.where(of_named | usual if len(owners) > _NAMED_OWNERS else of_named))
         starts = broadcast_if_fits(bounds.withColumnRenamed(time, "_since"), measure(bounds)[1])
         return rows.join(starts, owner).where(F.col(time) >= F.col("_since")).select(*self.columns)
 
+    def read_files(self) -> DataFrame:
+        """All rows in the files that a read needs, with those that later ones replace."""
+        return reduce(DataFrame.union, self._parts(self._snapshot())).select(*self.columns)
+
     def upsert(self, changes: DataFrame, label: str) -> DataFrame:
         """Store at most one row per key; a row whose optional `_deleted` column is true removes its key.
 
-        A `label` is applied only once, so a repeated micro-batch does no harm. Returns the changes that
-        are stored under the label.
+        Columns that `changes` lacks are null. A `label` is applied only once, so a repeated micro-batch does
+        no harm. Returns the changes that are stored under the label.
         """
-        version = self.folder.find(label)
-        if version is None:
+        changes = changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False))
+        if label != self.label() and self.changes_of(label) is None:
             self._keep_log_short()
-            deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-            version = self._write(changes.select(*self.columns, deleted.alias(DELETED)).to(self._change_schema), label)
-        return self._scan(version).drop(_VERSION)
+            with self._log(self._snapshot()).new_version(label) as version:
+                changes.withColumn(_BATCH, F.lit(version.number)).to(self._log_schema).write.parquet(version.path)
+        return self.changes_of(label) or changes
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, label: str = "import") -> None:
         """Make `rows`, which must have unique keys, the whole table. Columns that they lack are null."""
-        self._write(rows.to(self.schema), "snapshot", since=0)
+        self._write_snapshot(rows.to(self.schema), rows.count(), f"replaced-{label}")
 
     def compact(self) -> str:
-        """Fold the log into a new snapshot, clustered by key so that key filters can skip most of it.
+        """Fold the log into a snapshot. Returns its folder, in which any Parquet reader finds each key once."""
+        if self._log(snapshot := self._snapshot()).current() or not snapshot:
+            self._write_snapshot(self._present(), self.read_files().count(), f"compacted-{self.label() or 'empty'}")
+        return self._snapshot().path
+
+    def label(self) -> str | None:
+        """The label of the last upsert or replacement; None for a table that has had neither."""
+        if last := next(self._log(snapshot := self._snapshot()).complete(), None):
+            return last.label
+        return snapshot and snapshot.label.split("-", 2)[2]
+
+    def changes_of(self, label: str) -> DataFrame | None:
+        """What a recent upsert has stored under this label, if there was one."""
+        for log in map(self._log, [*islice(self._snapshots.complete(), 2), None][:2]):
+            for version in islice(log.complete(), 2 * self.compact_after):
+                if version.label == label and not version.is_whole:
+                    return self._scan([version]).drop(_BATCH)
+        return None
+
+    def position(self) -> str:
+        """Names the present state, for `keys_changed_since`."""
+        last = next(self._log(snapshot := self._snapshot()).complete(), None)
+        return "-".join(str(version.number if version else 0) for version in (snapshot, last))
+
+    def keys_changed_since(self, position: str) -> DataFrame | None:
+        """The keys of all later upserts; None if the table was replaced since, or the logs have been cleared."""
+        start, batch = map(int, position.split("-"))
+        later = list(takewhile(lambda snapshot: snapshot.number > start, self._snapshots.complete()))[::-1]
+        logs = [log.current() for log in (self._log_named(start), *map(self._log, later))]
+        if not all(logs[:-1]) or any(snapshot.label.split("-")[1] != "compacted" for snapshot in later):
+            return None
+        first = self._scan(logs[0]).where(F.col(_BATCH) > batch)
+        return reduce(DataFrame.union, map(self._scan, logs[1:]), first).select(*self.keys)
+
+    def superseded(self) -> list[Version]:
+        """The folders that the table no longer needs, to be cleared when nothing is reading or writing it."""
+        folders = [self._snapshots, *map(self._log_named, list_names(self.spark, f"{self.path}/_log"))]
+        needed = [snapshot := self._snapshot(), *self._log(snapshot).current()]
+        return [version for folder in folders for version in folder.listed() if version not in needed]
+
+    def _present(self, key_filter: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        log, *bucketed = map(key_filter, self._parts(snapshot := self._snapshot()))
+        batches = len(self._log(snapshot).current())
+        # Spark sees that the two sides are partitioned alike only if the side without a table name comes first.
+        rows = log.repartition(_buckets(snapshot), *self.keys).union(*bucketed) if snapshot else log
+        rows = self._one_per_key(rows) if batches + len(bucketed) > 1 else rows
+        return rows.where(~F.col(DELETED)).select(*self.columns)
 
-        Returns its folder, in which any Parquet reader finds each present row once and nothing else.
-        """
-        return self._write(self._clustered(self.read()), "snapshot", since=0).path
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, [*self.precedence, _BATCH])
 
     def _keep_log_short(self) -> None:
-        versions = self.folder.current()
-        if len(versions) <= self.compact_after:
+        if len(self._log(snapshot := self._snapshot()).current()) < self.compact_after:
             return
-        log = reduce(DataFrame.unionByName, map(self._scan, versions[1:]))
-        if log.count() >= _REWRITE_SHARE * self._scan(versions[0]).count():
+        log, *bucketed = self._parts(snapshot)
+        if log.count() >= _REWRITE_SHARE * sum(rows.count() for rows in bucketed):
             self.compact()
         else:
-            self._write(self._clustered(self._one_per_key(log).drop(_VERSION)), "merged", since=versions[1].since)
-
-    def _overlay(self, snapshot: DataFrame, log: DataFrame) -> DataFrame:
-        """Beside a small log the snapshot is not shuffled. Beside a large one it is scanned and shuffled once."""
-        touched = log.select(*self.keys)
-        if not fits_broadcast(self.spark, measure(touched)[1]):
-            return self._one_per_key(snapshot.unionByName(log))
-        touched = F.broadcast(touched)
-        untouched = join_matching_nulls(snapshot, touched, self.keys, "left_anti")
-        if self._keeps_older_values():
-            log = log.unionByName(join_matching_nulls(snapshot, touched, self.keys, "left_semi"))
-        return untouched.unionByName(self._one_per_key(log))
-
-    def _keeps_older_values(self) -> bool:
-        return bool(self.precedence)
+            self._log(snapshot).write(self._one_per_key(log).write.format("parquet"), self.label(), is_whole=True)
+
+    def _write_snapshot(self, rows: DataFrame, count: int, label: str) -> None:
+        """The buckets double in number as the table grows, so that most compactions find the rows in place."""
+        old, usual = self._snapshot(), shuffle_partitions(self.spark)
+        buckets = usual * 2 ** math.ceil(math.log2(max(count / _ROWS_PER_BUCKET / usual, 1)))
+        buckets = min(buckets, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        if not old or buckets != _buckets(old) or label.startswith("replaced"):
+            rows = rows.repartition(buckets, *self.keys)
+        with self._snapshots.new_version(f"{buckets}-{label}", is_whole=True) as new:
+            self.spark.sql(f"DROP TABLE IF EXISTS {_table_name(new)}")
+            rows.write.bucketBy(buckets, *self.keys).sortBy(*self.keys).saveAsTable(
+                _table_name(new), "parquet", path=new.path
+            )
+        if old:
+            # The table is external, so its files stay for those who are still reading them.
+            self.spark.sql(f"DROP TABLE IF EXISTS {_table_name(old)}")
+
+    def _parts(self, snapshot: Version | None) -> list[DataFrame]:
+        """The rows of the log, and then those of the snapshot if there is one."""
+        log = self._scan(self._log(snapshot).current())
+        if not snapshot:
+            return [log]
+        if not self.spark.catalog.tableExists(name := _table_name(snapshot)):
+            layout = "CLUSTERED BY ({0}) SORTED BY ({0}) INTO {1} BUCKETS".format(", ".join(self.keys), _buckets(snapshot))
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet {layout} LOCATION {quoted(snapshot.path)}"
+            )
+        return [log, self.spark.table(name).withColumns({DELETED: F.lit(False), _BATCH: F.lit(0)})]
+
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        rows = self.spark.read.schema(self._log_schema).parquet(*(version.path for version in versions))
+        return rows if versions else rows.limit(0)
+
+    def _snapshot(self) -> Version | None:
+        return next(self._snapshots.complete(), None)
+
+    def _log(self, snapshot: Version | None) -> VersionedFolder:
+        return self._log_named(snapshot.number if snapshot else 0)
+
+    def _log_named(self, snapshot_number: int | str) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.path}/_log/{snapshot_number}")
 
-    def _one_per_key(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, [*self.precedence, _VERSION])
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
 
-    def _scan(self, version: Version) -> DataFrame:
-        rows = self.spark.read.schema(self._change_schema).parquet(version.path)
-        deleted = F.lit(False) if version.is_snapshot else F.col(DELETED)
-        return rows.withColumns({DELETED: deleted, _VERSION: F.lit(version.number)})
+class CounterTable(KeyedTable):
+    """A keyed table in which an upsert adds to the stored numbers without reading them. A key goes when all are 0."""
 
-    def _write(self, rows: DataFrame, label: str, since: int | None = None) -> Version:
-        return self.folder.write(rows.write.format("parquet"), label, since)
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        totals: dict[str, Column] = {name: F.sum(name) for name in self.columns if name not in self.keys}
+        totals |= {DELETED: reduce(and_, (total == 0 for total in totals.values())), _BATCH: F.max(_BATCH)}
+        return rows.groupBy(*self.keys).agg(*(total.alias(name) for name, total in totals.items()))
 
 
-class CounterTable(KeyedTable):
-    """A keyed table in which an upsert adds to the stored numbers, without having to read them."""
+def _buckets(snapshot: Version) -> int:
+    """A snapshot's label is its number of buckets, whether it was compacted or replaced, and the table's label."""
+    return int(snapshot.label.partition("-")[0])
 
-    def _keeps_older_values(self) -> bool:
-        return True
 
-    def _one_per_key(self, rows: DataFrame) -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in self.columns if name not in self.keys)
-        return rows.groupBy(*self.keys).agg(*totals, F.lit(False).alias(DELETED), F.max(_VERSION).alias(_VERSION))
-
-
-def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The upserts and deletes that turn `old` into `new`, in the form that `KeyedTable.upsert` takes."""
-    values = F.struct(*(name for name in new.columns if name not in keys))
-    pairs = join_matching_nulls(
-        old.select(*keys, values.alias("old")), new.select(*keys, values.alias("new")), keys, "full"
-    )
-    return (
-        pairs.where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(*keys, F.coalesce("new", "old").alias("row"), F.isnull("new").alias(DELETED))
-        .select(*keys, "row.*", DELETED)
-    )
+def _table_name(snapshot: Version) -> str:
+    return f"tallyflow_{fingerprint(snapshot.path)}"

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyflow.sources.folders import Version, VersionedFolder, list_names
+from tallyflow.sources.folders import Version, VersionedFolder, fingerprint, list_names
 
 # Table properties: the folder that an entry belongs to, and the latest version that it has been pointed to.
 _FOLDER_PROPERTY = "tallyflow.folder"
@@ -17,7 +17,7 @@ _VERSION_PROPERTY = "tallyflow.version"
 class CatalogEntry:
     """The external Parquet table `name`, perhaps partitioned by a date column.
 
-    A snapshot version is all of the table. Any other takes the place of just the partitions that it holds.
+    A whole version is all of the table. Any other takes the place of just the partitions that it holds.
     """
 
     spark: SparkSession
@@ -44,26 +44,26 @@ class CatalogEntry:
                 return
             self._create(schema, versions[0])
         properties = dict(self._sql("SHOW TBLPROPERTIES").collect())
-        if properties.get(_FOLDER_PROPERTY) != self.folder.fingerprint:
+        if properties.get(_FOLDER_PROPERTY) != fingerprint(self.folder.path):
             raise ValueError(f"The catalog already has a table {self.name}, which is not kept in {self.folder.path}")
         for version in versions:
             if version.number > int(properties[_VERSION_PROPERTY]):
                 self._point_to(version)
-            elif version.is_snapshot and self.partition_column:
+            elif version.is_whole and self.partition_column:
                 # An append that was stopped may have left a partition folder that the catalog does not know.
                 self._add_partitions(version, self._dates_in(version) - set(self.partitions()))
 
     def _create(self, schema: StructType, snapshot: Version) -> None:
         self._sql(
             "CREATE TABLE",
-            f"({schema.toNullable().toDDL()}) USING parquet LOCATION {_quoted(snapshot.path)}",
+            f"({schema.toNullable().toDDL()}) USING parquet LOCATION {quoted(snapshot.path)}",
             f"PARTITIONED BY ({self.partition_column})" if self.partition_column else "",
-            f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = '{self.folder.fingerprint}', '{_VERSION_PROPERTY}' = '0')",
+            f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = '{fingerprint(self.folder.path)}', '{_VERSION_PROPERTY}' = '0')",
         )
 
     def _point_to(self, version: Version) -> None:
-        if version.is_snapshot:
-            self._sql("ALTER TABLE", f"SET LOCATION {_quoted(version.path)}")
+        if version.is_whole:
+            self._sql("ALTER TABLE", f"SET LOCATION {quoted(version.path)}")
         if self.partition_column:
             self._point_partitions_to(version)
         self._sql("ALTER TABLE", f"SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{version.number}')")
@@ -74,7 +74,7 @@ class CatalogEntry:
         for date in written & known:
             self._sql("ALTER TABLE", self._partition(date), "SET", self._location(version, date))
         self._add_partitions(version, written - known)
-        if version.is_snapshot and (gone := known - written):
+        if version.is_whole and (gone := known - written):
             # The table is external, so this makes the catalog forget the partitions and leaves their files.
             self._sql("ALTER TABLE", "DROP", ", ".join(map(self._partition, gone)))
 
@@ -84,10 +84,10 @@ class CatalogEntry:
             self._sql("ALTER TABLE", "ADD", *places)
 
     def _partition(self, date: str) -> str:
-        return f"PARTITION ({self.partition_column} = {_quoted(date)})"
+        return f"PARTITION ({self.partition_column} = {quoted(date)})"
 
     def _location(self, version: Version, date: str) -> str:
-        return "LOCATION " + _quoted(f"{version.path}/{self.partition_column}={date}")
+        return "LOCATION " + quoted(f"{version.path}/{self.partition_column}={date}")
 
     def _dates_in(self, version: Version) -> set[str]:
         return {name.partition("=")[2] for name in list_names(self.spark, version.path)}
@@ -103,5 +103,6 @@ class CatalogEntry:
         return self.spark.sql(" ".join([command, self.name, *clauses]))
 
 
-def _quoted(text: str) -> str:
+def quoted(text: str) -> str:
+    """A SQL string constant."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

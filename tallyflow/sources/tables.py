@@ -4,28 +4,60 @@ Nothing is overwritten in place. New contents go to a new folder, and the catalo
 are complete, so a write that dies leaves the table as it was.
 """
 
+import json
+import logging
 import re
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, DecimalType, DoubleType, StructField, StructType
 
 from tallyflow.functions.times import date_of, time_literal
 from tallyflow.session import session_settings
-from tallyflow.sources.folders import VersionedFolder, absolute_path
-from tallyflow.sources.metastore import CatalogEntry
+from tallyflow.sources.folders import VersionedFolder, absolute_path, fingerprint, hadoop_path
+from tallyflow.sources.metastore import CatalogEntry, quoted
+
+logger = logging.getLogger(__name__)
 
 # A task that writes to no more than four partitions keeps a file open for each instead of sorting its rows.
 _WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": 4}
 
+# The formats in which a table is just the files in its folder.
+_FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet")
+
 
 class SchemaMismatch(ValueError):
     """An existing table cannot take the rows that a job is about to write."""
 
 
+class Span(NamedTuple):
+    """The least and the greatest of some times; both None if there are none."""
+
+    start: datetime | None = None
+    end: datetime | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str) -> "Span":
+        return cls(*rows.agg(F.min(time), F.max(time)).first())
+
+    @classmethod
+    def observed(cls, rows: DataFrame, time: str, write: Callable[[DataFrame], object]) -> "Span":
+        """Have `write` store the rows as they are, and take their span on the way instead of reading them again."""
+        seen = Observation()
+        write(rows.observe(seen, F.min(time).alias("start"), F.max(time).alias("end")))
+        return cls(**seen.get)
+
+    def __or__(self, other: "Span") -> "Span":
+        times = list(filter(None, (*self, *other)))
+        return Span(min(times, default=None), max(times, default=None))
+
+
 @dataclass(frozen=True)
 class TimePartitioning:
     """A partition column, `name`, that holds the first date of the day, week, month or year of `time`."""
@@ -51,7 +83,7 @@ class Table:
         self.spark = spark
         self.folder = VersionedFolder(spark, absolute_path(spark, path))
         self.partitioning = partitioning
-        self.name = name or f"tallyflow_{self.folder.fingerprint}"
+        self.name = name or f"tallyflow_{fingerprint(self.folder.path)}"
         self._entry = CatalogEntry(spark, self.name, self.folder, partitioning and partitioning.name)
         self._entry.sync()
 
@@ -60,7 +92,7 @@ class Table:
 
     def revision(self) -> str:
         """A label that changes whenever stored rows are rewritten, but not when rows are appended."""
-        return f"{self.folder.fingerprint}_{max((version.number for version in self.folder.current()), default=0)}"
+        return f"{fingerprint(self.folder.path)}_{max((part.number for part in self.folder.current()), default=0)}"
 
     def read(self) -> DataFrame:
         rows = self.spark.table(self.name)
@@ -69,23 +101,26 @@ class Table:
     def read_between(self, first: datetime | None, last: datetime | None) -> DataFrame:
         return rows_between(self.spark.table(self.name), self.partitioning.time, first, last, self.partitioning)
 
-    def time_span(self) -> tuple[datetime | None, datetime | None]:
-        """The least and greatest time, for which only the first and the last partition are read."""
+    def time_span(self, expected: Span = Span()) -> Span:
+        """The least and greatest time. Only the first and the last partition are read, whatever is `expected`."""
         dates = self._entry.partitions()
-        edges = self._read_partitions(dates[:1] + dates[-1:])
-        return tuple(edges.agg(F.min(self.partitioning.time), F.max(self.partitioning.time)).first())
+        return Span.of(self._read_partitions(dates[:1] + dates[-1:]), self.partitioning.time)
+
+    def label(self) -> str | None:
+        """The label that the table was last created or replaced with. It changes together with the rows."""
+        return next((version.label for version in self.folder.current()), None)
 
-    def create(self, rows: DataFrame) -> None:
+    def create(self, rows: DataFrame, label: str = "snapshot") -> None:
         """Create the table with the schema and content of `rows`."""
         if self.exists():
             raise FileExistsError(f"{self.folder.path} already holds a table")
-        self._write(_with_partition(rows, self.partitioning), is_whole=True)
+        self._write(_with_partition(rows, self.partitioning), label, is_whole=True)
 
     def prepare(self, required: StructType, addable: Sequence[StructField] = ()) -> None:
         """Make sure that the table can take these columns, before anything is written.
 
         An absent table is created empty. An existing one must have every `required` column with the same
-        type, may have others too, and gains the `addable` ones that it lacks.
+        type, and may have others too. It gains the `addable` ones that it lacks, and must not have one too narrow.
         """
         if not self.exists():
             self.create(self.spark.createDataFrame([], StructType([*required, *addable])).limit(0))
@@ -97,16 +132,23 @@ class Table:
         with session_settings(self.spark, _WITHOUT_SORTING):
             self._aligned(rows).write.insertInto(self.name)
 
-    def replace(self, rows: DataFrame, cluster_by: Sequence[str] = ()) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        cluster_by: Sequence[str] = (),
+        label: str = "snapshot",
+        before_switch: Callable[[], object] = lambda: None,
+    ) -> None:
         """Make `rows`, which may be derived from the table itself, its whole content.
 
         With `cluster_by`, the files of each partition are sorted by these columns and do not overlap in them.
+        `before_switch` is called when the new rows are stored, and the old ones still count.
         """
         rows = self._aligned(rows)
         if cluster_by:
             order = [*self._partition_columns(), *cluster_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        self._write(rows, is_whole=True, is_sorted=bool(cluster_by))
+        self._write(rows, label, is_whole=True, is_sorted=bool(cluster_by), then=before_switch)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace whole rows by key, rewriting only the partitions that `changes` touches."""
@@ -114,12 +156,15 @@ class Table:
         dates = [str(date) for (date,) in changes.select(self.partitioning.name).distinct().collect()]
         if dates:
             unchanged = self._read_partitions(dates).join(changes, list(keys), "left_anti")
-            self._write(changes.unionByName(unchanged), is_whole=False)
-
-    def _write(self, rows: DataFrame, is_whole: bool, is_sorted: bool = False) -> None:
-        writer = rows.write.format("parquet").partitionBy(self._partition_columns())
-        with session_settings(self.spark, {} if is_sorted else _WITHOUT_SORTING):
-            self.folder.write(writer, "snapshot" if is_whole else "partitions", since=0 if is_whole else None)
+            self._write(changes.unionByName(unchanged), "partitions", is_whole=False)
+
+    def _write(
+        self, rows: DataFrame, label: str, is_whole: bool, is_sorted: bool = False, then: Callable = lambda: None
+    ) -> None:
+        with self.folder.new_version(label, is_whole) as version:
+            with session_settings(self.spark, {} if is_sorted else _WITHOUT_SORTING):
+                rows.write.partitionBy(self._partition_columns()).parquet(version.path)
+            then()
         self._entry.sync(rows.schema)
 
     def _read_partitions(self, dates: Sequence[str]) -> DataFrame:
@@ -134,7 +179,7 @@ class Table:
 
 @dataclass(frozen=True)
 class ExistingTable:
-    """A catalog table, in any format, that somebody else has made. It is widened and appended to, never replaced.
+    """A catalog table, in any format, that somebody else has made. It is changed in place, and loses no file.
 
     If it is partitioned by the day, week, month or year of `time`, `partitioning` fills and prunes that column.
     """
@@ -145,7 +190,7 @@ class ExistingTable:
     partitioning: TimePartitioning | None = None
 
     def revision(self) -> str:
-        """Only appends are expected, so this label stays the same."""
+        """A label for the table. It stays the same when the rows are replaced."""
         return re.sub(r"\W", "_", self.name)
 
     def read(self) -> DataFrame:
@@ -154,9 +199,12 @@ class ExistingTable:
     def read_between(self, first: datetime | None, last: datetime | None) -> DataFrame:
         return rows_between(self.read(), self.time, first, last, self.partitioning)
 
-    def time_span(self) -> tuple[datetime | None, datetime | None]:
-        """The least and greatest time, for which that one column is read."""
-        return tuple(self.read().agg(F.min(self.time), F.max(self.time)).first())
+    def time_span(self, expected: Span = Span()) -> Span:
+        """The least and greatest time. Rows within the `expected` span are read only if the table has shrunk."""
+        edges = self.read_between(datetime.min, expected.start).union(self.read_between(expected.end, datetime.max))
+        if all(expected) and (found := Span.of(edges, self.time)) | expected == found:
+            return found
+        return Span.of(self.read(), self.time)
 
     def prepare(self, required: StructType, addable: Sequence[StructField] = ()) -> None:
         """Insist on every `required` column, and add the `addable` ones that the table lacks."""
@@ -166,6 +214,35 @@ class ExistingTable:
         """Add rows in place. Columns are matched by name, and those that `rows` lacks are null."""
         _with_partition(rows, self.partitioning).to(self.read().schema).write.insertInto(self.name)
 
+    def replace(self, rows: DataFrame, before_switch: Callable[[], object] = lambda: None) -> None:
+        """Make `rows` the whole content. The table keeps its name, location, properties, layout and other columns.
+
+        The rows are written beside the table's folder. Then `before_switch` is called, and the two folders change
+        places. The old one stays as `<location>.replaced-<id>`, for the owner to restore or clear.
+        """
+        facts = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
+        if facts.get("provider", "").lower() not in _FILE_FORMATS:
+            raise ValueError(f"{self.name} is not a table of plain files; empty it yourself, and append")
+        home, token = absolute_path(self.spark, unquote(facts["location"])), uuid.uuid4().hex
+        folders = {unquote(file).rpartition("/")[0] for file in self.read().inputFiles()}
+        if any(not f"{absolute_path(self.spark, folder)}/".startswith(f"{home}/") for folder in folders):
+            raise ValueError(f"{self.name} has files outside {home}; empty it yourself, and append")
+        draft = ExistingTable(self.spark, f"tallyflow_{token}", self.time, self.partitioning)
+        self.spark.sql(f"CREATE TABLE {draft.name} LIKE {self.name} LOCATION {quoted(f'{home}.new-{token}')}")
+        try:
+            draft.append(rows)
+        finally:
+            self.spark.sql(f"DROP TABLE {draft.name}")
+        before_switch()
+        for old, new in ((home, f"{home}.replaced-{token}"), (f"{home}.new-{token}", home)):
+            file_system, source = hadoop_path(self.spark, old)
+            if file_system.exists(source) and not file_system.rename(source, hadoop_path(self.spark, new)[1]):
+                raise OSError(f"Could not rename {old} to {new}")
+        logger.warning("The former rows of %s are kept in %s.replaced-%s", self.name, home, token)
+        if facts.get("partition_columns"):
+            self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+        self.spark.catalog.refreshTable(self.name)
+
 
 def rows_between(
     rows: DataFrame, time: str, first: datetime | None, last: datetime | None, by: TimePartitioning | None = None
@@ -177,12 +254,13 @@ def rows_between(
 
 
 def _admit_columns(spark: SparkSession, table: str, required: StructType, addable: Sequence[StructField]) -> None:
-    actual = _types(spark.table(table).schema)
-    faults = [
-        f"{name} is {actual.get(name, 'missing')}, expected {expected}"
-        for name, expected in _types(required).items()
-        if actual.get(name) != expected
-    ]
+    actual = {field.name.lower(): field.dataType for field in spark.table(table).schema}
+    faults = []
+    for field in (*required, *addable):
+        found, is_addable = actual.get(field.name.lower()), field in addable
+        if found != field.dataType and not (is_addable and (found is None or _is_wider(found, field.dataType))):
+            found_name = found.simpleString() if found else "missing"
+            faults.append(f"{field.name.lower()} is {found_name}, expected {field.dataType.simpleString()}")
     if faults:
         raise SchemaMismatch(f"In {table}, {'; '.join(faults)}")
     if missing := [field for field in addable if field.name.lower() not in actual]:
@@ -193,5 +271,8 @@ def _with_partition(rows: DataFrame, by: TimePartitioning | None) -> DataFrame:
     return rows.withColumn(by.name, by.of(F.col(by.time))) if by else rows
 
 
-def _types(fields: Iterable[StructField]) -> dict[str, str]:
-    return {field.name.lower(): field.dataType.simpleString() for field in fields}
+def _is_wider(found: DataType, wanted: DataType) -> bool:
+    """Whether a column of another type keeps all digits of calculated values, which are doubles to begin with."""
+    if isinstance(found, DecimalType) and isinstance(wanted, DecimalType):
+        return found.scale >= wanted.scale and found.precision - found.scale >= wanted.precision - wanted.scale
+    return found == DoubleType() and isinstance(wanted, DecimalType)

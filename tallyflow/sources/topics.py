@@ -1,17 +1,17 @@
 """Message topics: Kafka, or a folder of text files where there is no broker."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.times import in_utc
 from tallyflow.sources.feeds import file_stream
 
+MESSAGE_FILE = "msg_file"
+
 # A backlog is read in batches of at most so many messages.
 _MESSAGES_PER_BATCH = 50_000_000
 
@@ -53,8 +53,8 @@ class KafkaTopic:
 class TextFolder:
     """A folder of text files with one record per line.
 
-    A record arrives when its file is written, and the lines of a file keep their order. Files may be of any
-    size and age. `options` go to Spark's file source, such as `maxBytesPerTrigger`.
+    A record arrives when its file is written. Files of one time are ordered by name, and lines keep their order.
+    Files may be of any size and age. `options` go to Spark's file source, such as `maxBytesPerTrigger`.
     """
 
     path: str
@@ -65,31 +65,27 @@ class TextFolder:
         records.select("value").write.mode("append").option("maxRecordsPerFile", self.records_per_file).text(self.path)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
+        """Each message also names its `msg_file`. Its offset is that of its block, until `number_lines` refines it."""
         records = file_stream(spark, self.options).text(self.path).select("value", F.col("_metadata").alias("file"))
-        # A block of a file has no more lines than bytes, so the position rises through the whole file.
-        block_start = F.col("file.file_block_start")
-        position = block_start + _line_in_block(F.xxhash64("file.file_path", block_start))
-        # Two hashes of the file name, together, tell its messages from those of any other file.
-        offset = F.shiftleft(F.shiftrightunsigned(F.xxhash64("file.file_name"), 34), 32) + position
-        return _as_messages(records, offset, F.hash("file.file_name"), F.col("file.file_modification_time"))
-
+        file = F.col("file")
+        place = file["file_block_start"], F.lit(0), file["file_modification_time"]
+        return _as_messages(records, *place, file["file_path"].alias(MESSAGE_FILE))
 
-def _line_in_block(block: Column) -> Column:
-    """Number the lines of each block as a task reads them. Spark has no such counter for streams."""
 
-    def count_lines(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        open_block, lines_before = None, 0
-        for batch in batches:
-            blocks, rows = batch.to_numpy(), np.arange(len(batch))
-            opens = np.append(blocks[0] != open_block, blocks[1:] != blocks[:-1])
-            lines = rows - np.maximum.accumulate(np.where(opens, rows, -lines_before))
-            open_block, lines_before = blocks[-1], lines[-1] + 1
-            yield pa.array(lines)
+def number_lines(batch: DataFrame) -> DataFrame:
+    """Give the messages in a micro-batch from a text folder offsets that rise with their lines. Others have theirs.
 
-    return F.arrow_udf(count_lines, "long").asNondeterministic()(block)
+    Spark counts rows only within a batch. A block of a file has no more lines than bytes, so its start plus a line's
+    number rises through the whole file. A block is what one task reads, which bounds the window.
+    """
+    if MESSAGE_FILE not in batch.columns:
+        return batch
+    line = F.row_number().over(Window.partitionBy(MESSAGE_FILE, "msg_offset").orderBy("_read_as")) - 1
+    as_read = batch.withColumn("_read_as", F.monotonically_increasing_id())
+    return as_read.withColumn("msg_offset", F.col("msg_offset") + line).drop("_read_as")
 
 
-def _as_messages(records: DataFrame, offset: Column, partition: Column, arrival: Column) -> DataFrame:
+def _as_messages(records: DataFrame, offset: Column, partition: Column, arrival: Column, *more: Column) -> DataFrame:
     """Spark's sources retry or fail on a transport error, so no message that they deliver carries one."""
     return records.select(
         offset.alias("msg_offset"),
@@ -97,4 +93,5 @@ def _as_messages(records: DataFrame, offset: Column, partition: Column, arrival:
         in_utc(arrival).alias("arrival_ts"),
         F.col("value").cast("string"),
         F.lit(None).cast("string").alias("msg_error"),
+        *more,
     )

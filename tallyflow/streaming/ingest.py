@@ -6,25 +6,27 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyflow.plans.clicks.messages import MESSAGE_KEY, latest_clicks, quarantined
+from tallyflow.plans.clicks.live_report import LiveReport
+from tallyflow.plans.clicks.messages import FULL_MESSAGE_KEY, latest_clicks, named_user, quarantined
 from tallyflow.plans.clicks.reports import REPORT_KEY, page_report
-from tallyflow.plans.clicks.store import flatten, nest
+from tallyflow.plans.clicks.store import ERASED, ClickStore, flatten, nest
 from tallyflow.sources.datasets import SCHEMAS
 from tallyflow.sources.indexes import Index
 from tallyflow.sources.keyed_table import KeyedTable
+from tallyflow.sources.topics import MESSAGE_FILE, number_lines
 from tallyflow.streaming.runner import StreamOptions, start_stream
 
 
 def open_quarantine(spark: SparkSession, path: str) -> KeyedTable:
     """The table of rejected messages in a folder."""
-    return KeyedTable(spark, path, f"{SCHEMAS['click_lines']}, reason STRING, field_count INT", MESSAGE_KEY)
+    schema = f"{SCHEMAS['click_lines']}, {MESSAGE_FILE} STRING, reason STRING, field_count INT"
+    return KeyedTable(spark, path, schema, FULL_MESSAGE_KEY)
 
 
-def publish_report(store: KeyedTable, index: Index) -> None:
-    """Publish the page and country report of the whole store.
+def publish_report(store: ClickStore, index: Index) -> None:
+    """Compute the page and country report of the whole store, and send the documents that the index lacks.
 
-    It is computed afresh because a corrected click leaves its old group and changes the time spent on its
-    user's previous click, neither of which a running aggregate could take back.
+    This keeps nothing between runs. For a report that is published often, see `LiveReport`.
     """
     index.publish(page_report(flatten(store.read())), REPORT_KEY)
 
@@ -39,33 +41,34 @@ class ReportRefresh:
 
 def ingest_clicks(
     messages: DataFrame,
-    store: KeyedTable,
+    store: ClickStore,
     quarantine: KeyedTable,
     options: StreamOptions,
     refresh: ReportRefresh | None = None,
 ) -> StreamingQuery:
     """Upsert the clicks in a stream of messages into the store, and quarantine the other messages.
 
-    The stream keeps no state and never reads the store, so a batch costs the same however large that is.
-    A run with a `refresh` and no interval is awaited here, so that it always leaves the report current.
+    The stream keeps no state, and an upsert does not read the store. Nothing of the store's erased users is kept.
+    A `refresh` recounts only around the clicks that have changed, and sends only the documents that they change.
+    A run with one and no interval is awaited here, so that it always leaves the report current.
     """
     batches_done, is_published = count(), False
 
     def write(batch: DataFrame, label: str) -> None:
         nonlocal is_published
-        batch.persist()
+        batch = number_lines(batch).persist()
         try:
-            quarantine.upsert(quarantined(batch), label)
+            quarantine.upsert(store.mark_erased(quarantined(batch), named_user()).where(f"NOT {ERASED}"), label)
             store.upsert(nest(latest_clicks(batch)), label)
         finally:
             batch.unpersist()
         is_published = bool(refresh) and next(batches_done) % refresh.every == 0
         if is_published:
-            publish_report(store, refresh.index)
+            LiveReport(store).refresh(refresh.index)
 
     stream = start_stream(messages, write, options)
     if refresh and options.interval is None:
         stream.awaitTermination()
         if not is_published:
-            publish_report(store, refresh.index)
+            LiveReport(store).refresh(refresh.index)
     return stream

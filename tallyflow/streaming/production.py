@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyflow.functions.windows import ALL_ROWS, SO_FAR, last_value
 from tallyflow.operators.calculations import CounterRate, Rolling, calculate, rows_of_context
 from tallyflow.operators.grid import last_slot_before, repeat_per_slot
+from tallyflow.operators.keys import DELETED
 from tallyflow.operators.sequences import Sequences
 from tallyflow.plans.assets.points import METER, PointMap
 from tallyflow.plans.readings.buckets import STEP
 from tallyflow.session import shuffle_partitions
-from tallyflow.sources.keyed_table import DELETED, KeyedTable
+from tallyflow.sources.keyed_table import KeyedTable
 from tallyflow.streaming.runner import StreamOptions, start_stream
 from tallyflow.streaming.sensors import bucket_updates
 from tallyflow.workspace import checkpoint

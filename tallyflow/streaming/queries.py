@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyflow.plans.assets.points import PointMap
 from tallyflow.plans.clicks.messages import CLICK_FIELDS
 from tallyflow.plans.clicks.reports import REPORT_SCHEMA
-from tallyflow.plans.clicks.store import flatten, open_click_store, publish_clicks, query_store
+from tallyflow.plans.clicks.store import ClickStore, flatten, open_click_store, publish_clicks, query_store
 from tallyflow.sources.datasets import SCHEMAS, read_table, read_tables, table_path
 from tallyflow.sources.feeds import replay
 from tallyflow.sources.folders import path_exists, write_snapshot
@@ -38,16 +38,16 @@ def _replayed(
     return rows, StreamOptions(f"{folder}/progress"), folder
 
 
-def _store_and_quarantine(spark: SparkSession, folder: str) -> tuple[KeyedTable, KeyedTable]:
+def _store_and_quarantine(spark: SparkSession, folder: str) -> tuple[ClickStore, KeyedTable]:
     return open_click_store(spark, f"{folder}/store"), ingest.open_quarantine(spark, f"{folder}/quarantine")
 
 
 def _ingested_copy(
     spark: SparkSession, data_dir: str, folder: str | None, source_options: Mapping[str, str] | None = None
-) -> KeyedTable:
+) -> ClickStore:
     messages, options, folder = _replayed(spark, data_dir, "click_lines", folder, source_options)
     store, quarantine = _store_and_quarantine(spark, folder)
-    if not store.folder.current():
+    if store.label() is None:
         store.replace(read_table(spark, data_dir, "click_store"))
     ingest.ingest_clicks(messages, store, quarantine, options).awaitTermination()
     return store

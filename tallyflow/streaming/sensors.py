@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyflow.functions.numbers import nan_to_null
 from tallyflow.functions.times import DAY, seconds_between
 from tallyflow.operators.grid import slot_means
+from tallyflow.operators.keys import DELETED, changes_between
 from tallyflow.plans.assets.points import METER, PointMap
 from tallyflow.plans.readings.buckets import CEILING, STEP, slotted
 from tallyflow.plans.readings.signals import usable
 from tallyflow.sources.datasets import SCHEMAS
-from tallyflow.sources.keyed_table import DELETED, KeyedTable, changes_between
+from tallyflow.sources.keyed_table import KeyedTable
 from tallyflow.streaming.runner import EVENT_TIME, StreamOptions, start_stream
 from tallyflow.streaming.spans import absorb_events
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.times import slot_start
 from tallyflow.functions.windows import BEFORE
-from tallyflow.sources.keyed_table import DELETED, KeyedTable
+from tallyflow.operators.keys import DELETED
+from tallyflow.sources.keyed_table import KeyedTable
 from tallyflow.workspace import checkpoint
 
 

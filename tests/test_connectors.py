@@ -18,7 +18,7 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from tallyflow.sources.indexes import DOCUMENT_ID, SearchIndex
+from tallyflow.sources.indexes import CONTENT_DIGEST, DOCUMENT_ID, SearchIndex
 from tallyflow.sources.topics import KafkaTopic
 from tests.support.rows import frame, rows_of
 
@@ -69,7 +69,7 @@ class FolderSearch(DataSource, DataSourceReader, DataSourceWriter):
     """An index is a folder under the "node" folder, with one file per document id."""
 
     def schema(self):
-        return f"{DOCUMENT_ID} STRING"
+        return f"{DOCUMENT_ID} STRING, {CONTENT_DIGEST} STRING"
 
     def reader(self, schema):
         return self
@@ -78,7 +78,7 @@ class FolderSearch(DataSource, DataSourceReader, DataSourceWriter):
         return self
 
     def read(self, partition):
-        yield from ((file.name,) for file in self._index().iterdir())
+        yield from ((file.name, json.loads(file.read_text())[CONTENT_DIGEST]) for file in self._index().iterdir())
 
     def write(self, iterator):
         for row in iterator:
@@ -114,3 +114,7 @@ def test_a_search_index_ends_up_with_exactly_the_last_published_documents(spark,
         index.publish(frame(spark, rows, "url STRING, clicks INT"), ["url"])
         documents = [json.loads(file.read_text()) for file in (tmp_path / "report").iterdir()]
         assert sorted((document["url"], document["clicks"]) for document in documents) == rows
+
+    written = {file: file.stat().st_mtime_ns for file in (tmp_path / "report").iterdir()}
+    index.publish(frame(spark, [("/b", 3), ("/c", 5)], "url STRING, clicks INT"), ["url"])
+    assert [json.loads(file.read_text())["url"] for file in written if file.stat().st_mtime_ns != written[file]] == ["/c"]

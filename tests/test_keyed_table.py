@@ -3,8 +3,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyflow.sources import folders
-from tallyflow.sources.keyed_table import CounterTable, KeyedTable, changes_between
+from tallyflow.operators.keys import changes_between
+from tallyflow.sources import folders, keyed_table
+from tallyflow.sources.keyed_table import CounterTable, KeyedTable
 from tests.support.rows import frame, rows_of
 
 SCHEMA = "key STRING, value INT"
@@ -20,7 +21,7 @@ def test_a_new_table_is_empty(table):
     assert rows_of(table.read()) == []
 
 
-@pytest.mark.parametrize("snapshot_rows, compaction", [(0, "snapshot"), (500, "merged")])
+@pytest.mark.parametrize("snapshot_rows, compaction", [(0, "-compacted-"), (500, "-whole-batch-")])
 @pytest.mark.parametrize("is_large", [False, True])
 def test_behaves_like_a_dictionary_through_compactions(spark, request, table, snapshot_rows, compaction, is_large):
     if is_large:
@@ -36,8 +37,8 @@ def test_behaves_like_a_dictionary_through_compactions(spark, request, table, sn
         assert sorted(table.read().collect(), key=lambda row: str(row[0])) == sorted(
             ((key, value) for key, value in expected.items() if value is not None), key=lambda row: str(row[0])
         )
-    labels = [version.label for version in table.folder.current()]
-    assert compaction in labels and len(labels) <= 4
+    in_use = {file.rpartition("/")[0] for file in table.read().inputFiles()}
+    assert any(compaction in folder for folder in in_use) and len(in_use) <= 4
 
 
 def test_a_label_is_applied_once(spark, table):
@@ -70,32 +71,32 @@ def test_a_write_that_did_not_finish_is_ignored_and_can_be_repeated(spark, table
 
     table.upsert(frame(spark, [("a", 1)], SCHEMA), "first")
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(folders, "_rename", fail)
+        patch.setattr(folders, "touch", fail)
         table.upsert(frame(spark, [("a", 2)], SCHEMA), "second")
     assert rows_of(table.read()) == [("a", 1)]
 
     table.upsert(frame(spark, [("a", 3)], SCHEMA), "second")
     assert rows_of(table.read()) == [("a", 3)]
-    (unfinished,) = table.folder.superseded()
-    assert rows_of(spark.read.parquet(unfinished)) == [("a", 2, False)]
+    (unfinished,) = table.superseded()
+    assert rows_of(spark.read.parquet(unfinished.path), "key", "value", "_deleted") == [("a", 2, False)]
 
 
 def test_the_file_system_calls_of_an_upsert_do_not_grow_with_old_versions(spark, table, monkeypatch):
-    rows, calls, hadoop_path = frame(spark, [("a", 1)], SCHEMA), [], folders._hadoop_path
+    rows, calls, hadoop_path = frame(spark, [("a", 1)], SCHEMA), [], folders.hadoop_path
 
     def calls_of_an_upsert(label):
         calls.clear()
         table.upsert(rows, label)
         return len(calls)
 
-    table.replace(rows)
-    monkeypatch.setattr(folders, "_hadoop_path", lambda *place: calls.append(place) or hadoop_path(*place))
-    monkeypatch.delattr(folders, "list_names")
+    for _ in range(2):
+        table.replace(rows)
+    monkeypatch.setattr(folders, "hadoop_path", lambda *place: calls.append(place) or hadoop_path(*place))
     at_first = calls_of_an_upsert("early")
     for _ in range(20):
         table.replace(rows)
     assert calls_of_an_upsert("late") == at_first
-    assert KeyedTable(spark, table.folder.path, SCHEMA, ["key"]).folder.current() == table.folder.current()
+    assert KeyedTable(spark, table.path, SCHEMA, ["key"]).position() == table.position()
 
 
 def test_each_owner_is_read_from_its_own_time_on(spark, tmp_path):
@@ -109,7 +110,7 @@ def test_each_owner_is_read_from_its_own_time_on(spark, tmp_path):
 def test_compaction_leaves_plain_parquet_and_does_not_disturb_readers(spark, table):
     table.upsert(frame(spark, [("a", 1), ("b", 1)], SCHEMA), "first")
     table.upsert(frame(spark, [("a", 2, False), ("b", 1, True)], CHANGES), "second")
-    reader = table.read(F.col("key") <= "b")
+    reader = table.read(lambda rows: rows.where(F.col("key") <= "b"))
     assert rows_of(spark.read.parquet(table.compact())) == rows_of(reader) == [("a", 2)]
 
 
@@ -117,3 +118,30 @@ def test_changes_between_two_states(spark):
     old = frame(spark, [("same", None), ("gone", 1), (None, 2)], SCHEMA)
     new = frame(spark, [("same", None), ("new", 3), (None, None)], SCHEMA)
     assert rows_of(changes_between(old, new, ["key"])) == [(None, None, False), ("gone", 1, True), ("new", 3, False)]
+
+
+def test_a_new_catalog_finds_the_buckets_again_and_they_grow_with_the_rows(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_ROWS_PER_BUCKET", 100)
+    known = set(rows_of(spark.sql("SHOW TABLES"), "tableName"))
+    table.replace(spark.range(300).selectExpr("string(id) AS key", "1 AS value"))
+    for batch, buckets in enumerate([4, 8]):
+        table.upsert(spark.range(250, 300 + 200 * batch).selectExpr("string(id) AS key", "2 AS value"), str(batch))
+        assert len(spark.read.parquet(table.compact()).inputFiles()) == buckets
+    ((name,),) = set(rows_of(spark.sql("SHOW TABLES"), "tableName")) - known
+    spark.sql(f"DROP TABLE {name}")
+    table.upsert(spark.range(50).selectExpr("string(id) AS key", "3 AS value"), "last")
+    assert rows_of(table.read().groupBy("value").count()) == [(1, 200), (2, 250), (3, 50)]
+
+
+def test_changed_keys_are_known_through_merges_and_compactions_but_not_a_replacement(spark, table):
+    table.replace(spark.range(100).selectExpr("string(id) AS key"))
+    positions = []
+    for key in "abcde":
+        positions.append(table.position())
+        table.upsert(frame(spark, [(key, 1)], SCHEMA), key)
+        if key == "d":
+            table.compact()
+    for skipped, position in enumerate([*positions, table.position()]):
+        assert rows_of(table.keys_changed_since(position)) == list(zip("abcde"[skipped:]))
+    table.replace(table.read())
+    assert table.keys_changed_since(positions[-1]) is None

@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from tallyflow import workspace
 from tallyflow.operators import skew
 from tallyflow.operators.grid import repeat_per_slot
+from tallyflow.operators.prefilters import BLOOM_SETTINGS, KeyFilter
 from tallyflow.operators.sequences import Sequences
 from tallyflow.plans.assets.points import join_wells
+from tallyflow.plans.clicks.store import flatten, open_click_store
 from tallyflow.plans.series.rows import CheckedAssets, window_rows
 from tallyflow.plans.series.settings import LoadSettings
 from tallyflow.plans.series.target import open_series
 from tallyflow.registry import all_queries
+from tallyflow.session import session_settings
 from tallyflow.sources.datasets import read_table, read_tables
-from tallyflow.sources.keyed_table import KeyedTable
+from tallyflow.sources.keyed_table import CounterTable, KeyedTable
+from tests.support.clicks import stored_clicks
 from tests.support.rows import at, frame, rows_of
 
 
@@ -110,15 +114,55 @@ def logged_table(spark, tmp_path):
     return table
 
 
-def test_a_small_log_leaves_the_snapshot_unshuffled(logged_table, explain):
-    operators = steps(explain(logged_table.read()))
-    assert "Exchange" not in operators[: operators.index("BroadcastHashJoin")]
+def below_the_first_shuffle(plan: str, scan: str) -> list[str]:
+    """The details of the operators from a scan up to its first shuffle, or up to the result if there is none."""
+    details = dict(re.findall(r"^\((\d+)\) (.*?)\n\n", plan, re.MULTILINE | re.DOTALL))
+    tree = re.findall(r"^([ :+*-]*).*?\((\d+)\)$", plan.partition("\n\n")[0], re.MULTILINE)
+    path, depth = [], None
+    for indent, number in reversed(tree):
+        if len(indent) < depth if path else details[number].startswith("Scan") and scan in details[number]:
+            path.append(details[number])
+            depth = len(indent)
+            if path[-1].startswith("Exchange"):
+                break
+    return path
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_only_the_log_is_shuffled_whatever_its_size(request, logged_table, explain, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    plan = explain(logged_table.read())
+    assert (steps(plan).count("Scan"), steps(plan).count("Exchange")) == (2, 1)
+    assert below_the_first_shuffle(plan, "Bucketed: true")[-1].startswith("AdaptiveSparkPlan")
+
+
+def test_the_click_store_and_counters_leave_their_snapshots_in_place_too(spark, tmp_path, explain):
+    store, clicks = open_click_store(spark, f"{tmp_path}/store"), stored_clicks(spark, ("k1", "u1", None, None))
+    counters = CounterTable(spark, f"{tmp_path}/counters", "click_id STRING, url STRING, n BIGINT", ["click_id", "url"])
+    for table in (store, counters):
+        table.replace(clicks)
+        table.upsert(clicks, "change")
+    for rows in (flatten(store.read()).select("url", "ts"), counters.read()):
+        assert below_the_first_shuffle(explain(rows), "Bucketed: true")[-1].startswith("AdaptiveSparkPlan")
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["load", "reading_downsample", "meter_readings_wide", "production_decline_forecast"])
+def test_without_a_broadcast_a_bloom_filter_drops_unowned_points_before_the_first_shuffle(request, plan, name):
+    found = request.getfixturevalue("load_plan") if name == "load" else plan(name)
+    path = below_the_first_shuffle(found, "point_history")
+    assert path[-1].startswith("Exchange") and re.search(r"might_contain\(.*xxhash64\(point_id", path[1])
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_with_a_large_log_the_snapshot_is_scanned_and_shuffled_once(logged_table, explain):
-    operators = steps(explain(logged_table.read()))
-    assert (operators.count("Scan"), operators.count("Exchange")) == (2, 1)
+def test_the_bloom_filter_grows_with_the_keys(spark, explain):
+    limits = ("expectedNumItems", "maxNumItems", "numBits", "maxNumBits", "creationSideThreshold")
+    rows = workspace.materialize(spark.range(9000).selectExpr("nullif(id, 0) AS key"))
+    with session_settings(spark, {f"{BLOOM_SETTINGS}.{name}": 100 for name in limits}):
+        kept = KeyFilter.of(rows.where("key IS NULL OR key % 3 = 0"), ["key"], 9000)(rows)
+        assert re.search(r"bloom_filter_agg\(.*, 3000, 30000,", explain(kept))
+        assert kept.count() == 3000
 
 
 @pytest.mark.usefixtures("as_if_large")

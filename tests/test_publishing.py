@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tallyflow.plans.clicks import queries, store
 from tallyflow.plans.clicks.messages import ARRIVAL_ORDER, CLICK_FIELDS, compacted_log, decode
 from tallyflow.session import session_settings
+from tallyflow.sources import indexes
 from tallyflow.sources.datasets import read_table
 from tallyflow.sources.folders import read_snapshot, write_snapshot
 from tallyflow.sources.indexes import DOCUMENT_ID, JsonFolder
 from tallyflow.sources.topics import TextFolder
+from tests.support.clicks import WatchedIndex
 from tests.support.comparison import assert_same_rows
 from tests.support.rows import frame, rows_of
 
@@ -48,6 +50,23 @@ def test_publishing_again_replaces_and_withdraws_documents(spark, tmp_path):
     assert publish([(None, "", 7)]) == [ids[1]]
 
 
+def test_only_documents_that_differ_are_sent(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(indexes, "_AMENDMENTS_PER_EDITION", 2)
+    schema, index = "url STRING, mean DOUBLE", WatchedIndex(str(tmp_path / "index"))
+    reports = [
+        [("/a", 0.1 + 0.2), ("/b", None)],
+        [("/a", 0.3), ("/b", None)],
+        [("/a", 0.3), ("/b", 0.0)],
+        [("/b", 0.0)],
+        [("/a", 0.3000001), ("/b", 0.0)],
+    ]
+    for rows in reports:
+        index.publish(frame(spark, rows, schema), ["url"])
+    assert index.sent == [[("/b", False)], [(None, True)], [("/a", False)]]
+    assert rows_of(index.read(spark, schema)) == reports[-1]
+    assert len({file.rpartition("/")[0] for file in index.read(spark, schema).inputFiles()}) == 2
+
+
 def test_a_log_stays_readable_through_a_failed_compaction_and_compacts_to_itself(spark, odd_dir, tmp_path):
     path, message = str(tmp_path / "log"), ["click_id", *ARRIVAL_ORDER, "value"]
     once = write_snapshot(compacted_log(read_table(spark, odd_dir, "click_lines")), path)

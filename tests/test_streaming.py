@@ -19,7 +19,7 @@ from tallyflow.sources.datasets import SCHEMAS, read_table, table_path
 from tallyflow.sources.feeds import read_feed, replay
 from tallyflow.sources.indexes import JsonFolder
 from tallyflow.sources.keyed_table import KeyedTable
-from tallyflow.sources.topics import TextFolder
+from tallyflow.sources.topics import TextFolder, number_lines
 from tallyflow.streaming import ingest, production, queries, sensors, sql, traffic
 from tallyflow.streaming.runner import StreamOptions, start_stream
 from tests.support.comparison import assert_same_rows, run_sql
@@ -126,6 +126,38 @@ def test_the_last_line_of_a_text_topic_wins(spark, tmp_path, block_bytes):
     assert rows_of(rejected.read(), "value") == [("",), ("k2,cut short",)]
 
 
+@pytest.mark.parametrize("arrivals", [["abcdefgh"], ["hb", "g"]], ids=["together", "the last name first"])
+def test_of_files_with_one_time_the_last_name_wins(spark, tmp_path, arrivals):
+    (tmp_path / "topic").mkdir()
+    store, rejected = open_click_store(spark, f"{tmp_path}/store"), ingest.open_quarantine(spark, f"{tmp_path}/bad")
+    for names in arrivals:
+        for name in names:
+            file = tmp_path / "topic" / f"{name}.txt"
+            file.write_text("cut short\n" + f"k1,u1,noon,/{name},North,,,,\n" * (ord("i") - ord(name)))
+            os.utime(file, (1_700_000_000, 1_700_000_000))
+        messages = TextFolder(f"{tmp_path}/topic").subscribe(spark)
+        ingest.ingest_clicks(messages, store, rejected, StreamOptions(f"{tmp_path}/progress")).awaitTermination()
+    assert rows_of(flatten(store.read()), "url") == [("/h",)]
+    assert rejected.read().count() == len("".join(arrivals))
+
+
+def test_lines_are_numbered_without_python_workers(spark, tmp_path, capsys):
+    (tmp_path / "topic").mkdir()
+    (tmp_path / "topic" / "clicks.txt").write_text("c\nb\nb\na\n")
+    numbered = []
+
+    def write(batch, _):
+        number_lines(batch).explain()
+        numbered.extend(rows_of(number_lines(batch), "msg_offset", "value"))
+
+    job = start_stream(TextFolder(f"{tmp_path}/topic").subscribe(spark), write, StreamOptions(f"{tmp_path}/progress"))
+    job.awaitTermination()
+    job.explain()
+    plans = capsys.readouterr().out
+    assert numbered == list(enumerate("cbba"))
+    assert "FileScan text" in plans and "Window" in plans and "Python" not in plans and "Arrow" not in plans
+
+
 def test_a_finished_run_leaves_the_report_current(spark, odd_dir, tmp_path):
     store, rejected = open_click_store(spark, f"{tmp_path}/store"), ingest.open_quarantine(spark, f"{tmp_path}/bad")
     messages = replay(spark, table_path(odd_dir, "click_lines"), SCHEMAS["click_lines"], f"{tmp_path}/feed")
