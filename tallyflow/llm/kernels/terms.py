@@ -13,7 +13,7 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 _PUNCTUATION = string.punctuation.encode()
 _WITHOUT_PUNCTUATION = np.frombuffer(bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION)), np.uint8)
 # A term that occurs once in so many words has half of its full value.
-_HALF_VALUE_WORDS = 100
+_HALF_VALUE_WORDS = 25
 
 
 class Terms:

@@ -75,8 +75,8 @@ def train_toxicity(
     up to `max_positives` and `max_unlabelled` ids are sampled by their hashes, so a run can be repeated.
 
     A null text is an empty one, rows with a null id are counted but not sampled, and an id is counted and sampled
-    once however often it repeats. Without positives, or terms that set them apart, every text scores the prior,
-    or 0.5 at most.
+    once however often it repeats. Without documents, positives, or terms that set them apart, a warning is logged and
+    every text scores the prior, or 0.5 at most.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share, from 0 to 1")
@@ -90,6 +90,7 @@ def train_toxicity(
         logger.warning("max_terms keeps %d of the %d terms that passed the evidence test", max_terms, len(terms))
         terms = terms[:max_terms]
     if not terms:
+        logger.warning("No term sets the %d confirmed texts apart, so the model will flag nothing", sizes[0])
         return ToxicityModel([], np.array([min(np.log(prior / (1 - prior)), 0)]))
 
     features = map_texts(lambda texts: _feature_lists(texts, terms), "array<struct<term: int, value: float>>", "text")
@@ -111,7 +112,7 @@ def train_from_labels(docs: DataFrame, labels: DataFrame, **options) -> Toxicity
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = DEFAULT_THRESHOLD, text: str = "text"
 ) -> DataFrame:
-    """The rows that score below `threshold`, with all their columns and repeats."""
+    """The rows whose whole text scores below `threshold`, with all their columns and repeats; none of no rows."""
     return docs.where(model.score(text) < threshold)
 
 

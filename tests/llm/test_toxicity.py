@@ -1,6 +1,8 @@
 """The insults in this file are nonsense words, made up for the tests."""
 
+import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -27,6 +29,37 @@ def test_learns_from_a_few_positives_and_no_negatives(spark):
     assert_extra_columns_pass(kept)
 
 
+def dense_features(words: list[str], terms: list[str]) -> list[float]:
+    counts = Counter(term for word in words for term in {f"{word} "[:size] for size in (4, 5, 6, 7, None)})
+    return [*(counts[term] and counts[term] / (counts[term] + len(words) / 25) for term in terms), 1]
+
+
+def test_features_risk_and_scores_equal_a_dense_version(spark):
+    def words_of(text):
+        spaced = (text or "").translate(dict.fromkeys(map(ord, string.punctuation), " "))
+        return [word.decode().lower() for word in spaced.encode().split()]
+
+    def risk(weights):
+        known, unknown = dense[:30] @ weights, dense @ weights
+        negative = np.logaddexp(0, unknown).mean() - 0.1 * np.logaddexp(0, known).mean()
+        return 0.1 * np.logaddexp(0, -known).mean() + max(negative, 0)
+
+    def worst_passage(words):
+        parts = max(len(words) // 400, 1)
+        passages = (words[n * len(words) // parts : (n + 1) * len(words) // parts] for n in range(parts))
+        return max(1 / (1 + np.exp(-model.weights @ dense_features(passage, model.terms))) for passage in passages)
+
+    rows = [(n, f"{prose(n, 10 + n % 30)} {INSULTS[n % 3] if n < 60 else ''}") for n in range(400)]
+    model = train_toxicity(documents(spark, rows), spark.range(30).toDF("doc_id"), prior=0.1)
+    dense = np.array([dense_features(words_of(text), model.terms) for _, text in rows])
+    steps = np.random.default_rng(0).normal(0, 0.3, (200, len(model.weights)))
+    assert risk(model.weights) < min(risk(model.weights + step) for step in steps) + 1e-3
+
+    scored = [*rows[50:70], (500, None), (501, f"{prose(1, 999)} " * 300 + "quaffhead " * 9)]
+    found = rows_of(documents(spark, scored).select("doc_id", model.score()))
+    assert found == [(doc_id, pytest.approx(worst_passage(words_of(text)))) for doc_id, text in scored]
+
+
 def test_terms_are_chosen_by_their_counts_in_all_documents(spark):
     rows = [(n, "some zorb" if n < 10 else "some text") for n in range(200)] + [(0, "some zorb")] * 500
     model = train_toxicity(documents(spark, rows), spark.range(10).toDF("doc_id"), 0.05, 2, max_unlabelled=2)
@@ -57,10 +90,10 @@ def test_the_risk_of_negatives_is_kept_from_going_below_zero():
 
 
 @pytest.mark.parametrize("labels", [[], [(1, None)], [(4, 0)], [(1, 1)], [(4, 1), (4, 1), (None, 1)]])
-def test_without_evidence_nothing_is_dropped(spark, labels):
+def test_without_evidence_nothing_is_dropped(spark, labels, caplog):
     docs = documents(spark, odd_rows()[:6])
     model = train_from_labels(docs, frame(spark, labels, "doc_id long, toxic int"))
-    assert drop_toxic(docs, model).count() == 6
+    assert drop_toxic(docs, model).count() == 6 and "will flag nothing" in caplog.text
 
 
 def test_no_documents(spark):
