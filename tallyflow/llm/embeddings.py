@@ -51,7 +51,8 @@ def near_duplicate_vectors(
 
     A row links with nothing if its label or id is null, or its vector is null, empty, zero or has a null or
     non-finite component. Vectors of different lengths do not link, and equal ones always do. Repeated rows
-    are returned as often as they occur, and link with each other. Other columns are ignored.
+    are returned as often as they occur, and link with each other. Other columns are ignored. An empty table gives no
+    rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("The threshold is a cosine, from -1 to 1")

@@ -28,7 +28,7 @@ def with_fingerprints(
 
     Texts without a word, null ones included, have a fingerprint of zeros, and are thus like each other and
     nothing else. Every row is treated by itself, repeated ones too. Other columns pass through, except that
-    one named `output` is replaced.
+    one named `output` is replaced. A very long text is read whole, by one task. An empty table gives no rows.
     """
     if samples < 1:
         raise ValueError("A fingerprint needs at least one sample")

@@ -44,7 +44,8 @@ def drop_shared_lines(
 
     Every row stays. A null or empty text is one empty line, and stays as it is. Rows with the same id count as
     one document. A row with a null id is not counted, and loses the lines that others share. Other columns
-    pass through, except that those named like the two new ones are replaced.
+    pass through, except that those named like the two new ones are replaced. A very long text is read whole, by one
+    task. An empty table gives no rows.
     """
     lines = _hashed_lines(docs, min_chars, text)
     by_key = lines.where("doc_id IS NOT NULL").groupBy("hash", "fingerprint")

@@ -37,7 +37,7 @@ def cut_into_pieces(
 
     A piece has `doc_id`, `start`, `length`, `doc_tokens` and its `ids` as little-endian 32-bit integers.
     A null or empty text is one piece with the end id. Each row is a document, repeated rows and rows with a
-    null id too. Other columns are ignored.
+    null id too. Other columns are ignored. A very long text is read whole, by one task. An empty table gives no rows.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
@@ -80,7 +80,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFram
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """One row per sequence: its padded `ids`, the `tokens` before the padding, and its `piece_lengths`."""
+    """One row per sequence: its padded `ids`, the `tokens` before the padding, and its `piece_lengths`.
+
+    `packed` is a result of `pack_pieces` that still has its `ids`. Other columns are ignored, and no pieces give no
+    rows.
+    """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("tokens"))
     missing = (padded_length(F.col("tokens"), capacity) - F.col("tokens")).cast("int")

@@ -63,7 +63,8 @@ def remove_repeats(
     A cut may fall inside a character, so `kept` is binary. A bucket has at most `bucket_stretches` stretches.
 
     Every row stays, and a null text is an empty one. Repeated rows are copies like any others, and ids may be
-    null. Other columns pass through, except that those named like the two new ones are replaced.
+    null. Other columns pass through, except that those named like the two new ones are replaced. A very long text is
+    read whole, by one task. An empty table gives no rows.
     """
     marked, found = _with_repeats(docs, min_bytes, bucket_stretches, text)
     removed = F.coalesce(F.col(found)["spans"], F.array())

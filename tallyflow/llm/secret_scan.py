@@ -57,7 +57,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, text: s
 
     Positions count code points from 0, and ends are exclusive. A null or empty text has an empty list.
     Every row is scanned whole and by itself, repeated ones too. Other columns pass through, except that
-    one named `secrets` is replaced.
+    one named `secrets` is replaced. A very long text is read whole, by one task. An empty table gives no rows.
     """
     return docs.withColumn("secrets", map_texts(_scanner(tuple(rules)).spans, _SPANS, text))
 

@@ -50,7 +50,7 @@ def encode_pieces(
     The first text of each batch and every `check_every`th after it are also checked whole; the default checks
     them all. A null text is an empty one and has just the two ids. Every row is treated by itself, repeated
     ones too. Other columns pass through, except that one named `ids` is replaced. A model of another type
-    raises a `ValueError` at once.
+    raises a `ValueError` at once. An empty table gives no rows.
     """
     model = _share_model(docs, model_path)
     ids = map_texts(lambda texts: _codec(model.value).encode(texts, check_every), "binary", text)

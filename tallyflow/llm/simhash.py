@@ -47,7 +47,8 @@ def simhash_groups(
     Fingerprints link if they differ in at most `radius` bits. They are made from the shingles of the whole
     text, with A-Z in lower case; a shorter text is one shingle. A text without words, or a null one, has the
     fingerprint 0, which links like any other. Repeated rows are returned as often as they occur. A null id
-    is never the least, unless a group has no other. Other columns are ignored.
+    is never the least, unless a group has no other. Other columns are ignored. A very long text is read whole, by one
+    task. An empty table gives no rows.
     """
     grouped = _with_leaders(docs, shingle_words, radius, text)
     return grouped.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
