@@ -1,7 +1,5 @@
 """Suggesting pages from months of history: what other users came to at about the time of the pages that one knows."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -12,8 +10,9 @@ from tallyflow.workspace import materialize
 
 # Votes are whole millionths, so that no score or tie depends on the order in which they are added.
 _FULL_VOTE = 1_000_000
-# Each pass reads so many times as far down the pages' votes as the one before.
-_DEEPENING = 8
+_GRADES_PER_HALVING = 4
+# The slack may be this share of the bar. Nearer to 1, fewer votes are cast, and many more are looked up.
+_SLACK_SHARE = 0.7
 
 
 def recommend_by_interest(clicks: DataFrame, places: int = 10, reach: int = 10, neighbours: int = 20) -> DataFrame:
@@ -25,7 +24,7 @@ def recommend_by_interest(clicks: DataFrame, places: int = 10, reach: int = 10,
     of pages like anybody else.
 
     The result is that of adding up all votes. `neighbours` has no effect on it: so many of each page's strongest
-    votes are read first, and more only for the users whose best pages are still in doubt.
+    votes are read first, to see how many more each user needs.
 
     Clicks without a user or a url are left out, and a page with no dated click comes first. A user whose pages
     vote for nothing new gets no row.
@@ -40,66 +39,81 @@ def recommend_by_interest(clicks: DataFrame, places: int = 10, reach: int = 10,
     names = pages.select("url", "page")
     known = materialize(HotKeys.find(pages, ["url"], "users").join(seen, names).drop("url"))
 
-    votes, hot_pages = _ranked_votes(known, pages, reach), HotKeys.find(pages, ["page"], "users")
+    votes, hot_pages = _graded_votes(known, pages, reach), HotKeys.find(pages, ["page"], "users")
     scores = _leading_scores(known.drop("ts"), votes, hot_pages, places, neighbours)
     best = materialize(_best(scores, "user_id", "score", "page", places))
     return HotKeys.find(best, ["page"]).join(best, names).select("user_id", "place", "url", "score")
 
 
-def _ranked_votes(known: DataFrame, pages: DataFrame, reach: int) -> DataFrame:
-    """The `vote` of each `page` for each `other`, with its `rank` among that page's votes, the strongest first."""
+def _graded_votes(known: DataFrame, pages: DataFrame, reach: int) -> DataFrame:
+    """The `vote` of each `page` for each `other`, with a `grade` that rises as votes get weaker."""
     related = materialize(_related_pages(known, reach))
     votes = HotKeys.find(related, ["page"]).join(related, pages.select("page", "users"))
-    votes = votes.selectExpr("page", "other", f"together * {_FULL_VOTE} DIV users AS vote", "-together AS lack")
-    ranked = Sequences.of(votes, ["page"], ["lack", "other"]).with_running_sum("rank", F.lit(1))
-    return materialize(ranked.rows().drop("lack"))
+    votes = votes.selectExpr("page", "other", f"together * {_FULL_VOTE} DIV users AS vote")
+    return materialize(votes.withColumn("grade", F.floor(-_GRADES_PER_HALVING * F.log2(F.col("vote") + 1))))
 
 
-def _leading_scores(known: DataFrame, votes: DataFrame, hot_pages: HotKeys, places: int, depth: int) -> DataFrame:
+def _leading_scores(known: DataFrame, votes: DataFrame, hot_pages: HotKeys, places: int, neighbours: int) -> DataFrame:
     """The whole `score` of each unseen `page` that may be among a user's best `places`.
 
-    Casting all votes would pair nearly every user with every page, by way of the home page. But below `depth`, no
-    page gives more than its next vote, and the sum of these is the user's `slack`. Once `places` unseen pages have
-    reached a `bar` above the slack, a page without a vote so far can neither beat nor tie them. The pages that can
-    still reach the bar then have their remaining votes looked up. All other users go on to a deeper pass.
+    Casting all votes would pair nearly every user with every page, by way of the home page. So a few votes of each
+    page first give a `bar` that the user's best pages are sure to reach. Votes are then cast from the strongest grade
+    on, until the user's `slack`, the sum of each known page's next vote, is well below the bar. A page without a vote
+    so far can then neither beat nor tie the best. Those that still can have their remaining votes looked up.
     """
-    hot_users, counted, missing = HotKeys.find(known, ["user_id"]), [], []
-    while True:
-        next_votes = votes.where(F.col("rank") == depth + 1).selectExpr("page", "vote AS next_vote")
-        voters = materialize(hot_pages.join(known, next_votes, "left"))
-        unseen = _partial_scores(voters, votes.where(F.col("rank") <= depth), hot_pages)
-        bounds = _bounds(voters, unseen, places)
-
-        contenders = hot_users.join(unseen, bounds.where("settled"))
-        contenders = contenders.where("surplus + zeroifnull(slack) >= bar").select("user_id", "other", "vote")
-        counted.append(contenders := materialize(contenders))
-        unfinished = voters.where("next_vote IS NOT NULL").select("user_id", "page", F.lit(depth).alias("depth"))
-        missing.append(hot_users.join(unfinished, contenders.drop("vote")))
-
-        in_doubt = bounds.where("NOT settled").select("user_id")
-        if in_doubt.isEmpty():
-            break
-        known, depth = hot_users.join(voters.drop("next_vote"), in_doubt), depth * _DEEPENING
-
-    wanted = materialize(reduce(DataFrame.unionByName, missing))
-    found = HotKeys.find(wanted, ["page", "other"]).join(wanted, votes).where("rank > depth")
-    cast = reduce(DataFrame.unionByName, counted, found.select("user_id", "other", "vote"))
-    return cast.groupBy("user_id", F.col("other").alias("page")).agg((F.sum("vote") / _FULL_VOTE).alias("score"))
-
-
-def _partial_scores(voters: DataFrame, votes: DataFrame, hot_pages: HotKeys) -> DataFrame:
-    """For each user and unseen `other`, the total `vote`, and its `surplus` over its voters' next votes."""
-    sums = F.expr("sum(vote) AS vote"), F.expr("sum(vote - zeroifnull(next_vote)) AS surplus")
-    scores = hot_pages.join(voters, votes).groupBy("user_id", "other").agg(*sums)
-    return materialize(scores.join(voters.selectExpr("user_id", "page AS other"), ["user_id", "other"], "left_anti"))
-
-
-def _bounds(voters: DataFrame, unseen: DataFrame, places: int) -> DataFrame:
-    """Each user's `slack`, null if no vote is left, and `bar`, 0 if places are free, and whether they are `settled`."""
+    hot_users = HotKeys.find(known, ["user_id"])
+    strongest = _best(votes, "page", "vote", "other", neighbours)
+    first_bars = _bars(_unseen_sums(hot_pages.join(known, strongest), known, "vote"), places)
+    steps = materialize(hot_pages.join(known, _steps(votes)))
+    depths = materialize(_depths(steps, first_bars))
+
+    next_vote = F.max(F.expr("if(grade > depth, top_vote, NULL)")).over(Window.partitionBy("user_id", "page"))
+    steps = materialize(hot_users.join(steps, depths.drop("bar")).withColumn("next_vote", next_vote))
+    read = hot_pages.salt(steps.where("grade <= depth").select("user_id", "page", "grade", "next_vote"))
+    cast = read.join(hot_pages.copy_per_salt(votes), [*hot_pages.salted_keys, "grade"])
+    cast = cast.withColumn("surplus", F.col("vote") - F.zeroifnull("next_vote"))
+    unseen = materialize(_unseen_sums(cast, known, "vote", "surplus"))
+
+    unfinished = steps.where("top_vote = next_vote").select("user_id", "page", "depth", "next_vote")
+    slacks = unfinished.groupBy("user_id").agg(F.sum("next_vote").alias("slack"))
+    bars = _bars(unseen, places).union(depths.drop("depth")).groupBy("user_id").agg(F.max("bar").alias("bar"))
+    contenders = hot_users.join(unseen, materialize(bars.join(slacks, "user_id", "left")))
+    contenders = materialize(contenders.where("surplus + zeroifnull(slack) >= bar").select("user_id", "other", "vote"))
+
+    wanted = materialize(hot_users.join(unfinished.drop("next_vote"), contenders.drop("vote")))
+    found = HotKeys.find(wanted, ["page", "other"]).join(wanted, votes).where("grade > depth")
+    whole = contenders.union(found.select(*contenders.columns))
+    return whole.groupBy("user_id", F.col("other").alias("page")).agg((F.sum("vote") / _FULL_VOTE).alias("score"))
+
+
+def _steps(votes: DataFrame) -> DataFrame:
+    """For each page and grade, the `top_vote`, and the `fall` from it to the top vote of the page's next grade."""
+    tops = votes.groupBy("page", "grade").agg(F.max("vote").alias("top_vote"))
+    following = F.lead("top_vote", default=0).over(Window.partitionBy("page").orderBy("grade"))
+    return tops.withColumn("fall", F.col("top_vote") - following)
+
+
+def _depths(steps: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each user's `bar`, 0 if places are free, and the `depth`: the last grade of votes to cast."""
+    falls = steps.groupBy("user_id", "grade").agg(F.sum("fall").alias("fall")).join(bars, "user_id", "left")
+    slack_before = F.sum("fall").over(Window.partitionBy("user_id").orderBy(F.desc("grade")))
+    needed = falls.fillna(0, "bar").withColumn("slack", slack_before).where(f"slack >= {_SLACK_SHARE} * bar")
+    return needed.groupBy("user_id", "bar").agg(F.max("grade").alias("depth"))
+
+
+def _unseen_sums(cast: DataFrame, known: DataFrame, *amounts: str) -> DataFrame:
+    """The sums for each user and `other` page that they do not know."""
+    seen = known.selectExpr("user_id", "page AS other", "true AS is_known")
+    together = cast.select("user_id", "other", *amounts).unionByName(seen, allowMissingColumns=True)
+    sums = (F.sum(name).alias(name) for name in amounts)
+    summed = together.groupBy("user_id", "other").agg(*sums, F.count("is_known").alias("known"))
+    return summed.where("known = 0").drop("known")
+
+
+def _bars(unseen: DataFrame, places: int) -> DataFrame:
+    """The votes of the last of each user's best pages, if they have that many."""
     last = _best(unseen, "user_id", "vote", "other", places).where(F.col("place") == places)
-    bounds = voters.groupBy("user_id").agg(F.sum("next_vote").alias("slack")).join(last, "user_id", "left")
-    bounds = bounds.selectExpr("user_id", "slack", "zeroifnull(vote) AS bar")
-    return materialize(bounds.withColumn("settled", F.expr("slack IS NULL OR bar > slack")))
+    return last.selectExpr("user_id", "vote AS bar")
 
 
 def _related_pages(known: DataFrame, reach: int) -> DataFrame:
