@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tallyflow.functions.columns import ColumnOrName, as_column
 from tallyflow.llm.kernels.ragged import bounded_slices, run_offsets
+from tallyflow.llm.workers import forget_other_stages, return_free_memory
 
 # The kernels need some tens of bytes for each byte of text, and Spark's batches may hold many megabytes.
 TEXT_BYTES_AT_ONCE = 2 * 1024 * 1024
@@ -53,7 +54,10 @@ def map_arrays(function: Callable[..., pa.Array], returns: str, *columns: Column
     """A column computed by `function` from whole batches of `columns`."""
 
     def on_batch(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+        forget_other_stages()
+        result = function(*arrays)
+        return_free_memory()
+        return result
 
     _prepare_workers(SparkSession.active())
     return F.arrow_udf(on_batch, returns)(*columns)
@@ -65,7 +69,13 @@ def map_partitions(
     """Turn the batches of each partition into lists of arrays, one array for each column of `returns`."""
     _prepare_workers(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(returns))
-    return rows.mapInArrow(lambda batches: (pa.record_batch(arrays, schema) for arrays in function(batches)), returns)
+
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_other_stages()
+        yield from (pa.record_batch(arrays, schema) for arrays in function(batches))
+        return_free_memory()
+
+    return rows.mapInArrow(on_partition, returns)
 
 
 def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[list]], returns: str) -> DataFrame:

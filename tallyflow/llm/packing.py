@@ -6,7 +6,6 @@ rank among the pieces of its length.
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +18,7 @@ from tallyflow.llm.kernels.cutting_stock import plan_patterns
 from tallyflow.llm.kernels.memo import TOKEN
 from tallyflow.llm.kernels.ragged import offsets_of, owners, ranges, to_binary
 from tallyflow.llm.kernels.tokens import BatchTokenizer
+from tallyflow.llm.workers import kept_for_stage
 from tallyflow.operators.joins import broadcast_if_fits, row_bytes
 from tallyflow.workspace import materialize
 
@@ -43,7 +43,7 @@ def cut_into_pieces(
 
     def cut(batch: pa.RecordBatch) -> Iterator[list]:
         for rows in text_slices(batch["text"]):
-            ids, offsets = _tokenizer(definition.value).ids(batch["text"][rows])
+            ids, offsets = kept_for_stage(BatchTokenizer, definition.value).ids(batch["text"][rows])
             doc_tokens = np.diff(offsets) + 1
             counts = -(-doc_tokens // capacity)
             doc, starts = owners(offsets_of(counts)), ranges(np.zeros_like(counts), counts) * capacity
@@ -123,8 +123,3 @@ def _slots(spark: SparkSession, histogram: dict[int, int], room: int) -> DataFra
         ranks, sequence = ends, sequence + times
     names = ["size", "first_rank", "end_rank", "per_sequence", "first_sequence"]
     return spark.createDataFrame(pa.table(list(np.array(slots, np.int64).reshape(-1, len(names)).T), names))
-
-
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> BatchTokenizer:
-    return BatchTokenizer(definition)

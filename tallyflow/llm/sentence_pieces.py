@@ -26,6 +26,7 @@ from tallyflow.llm.batches import map_arrays, map_batches, map_texts, text_or_em
 from tallyflow.llm.kernels.memo import TOKEN, WordMemo
 from tallyflow.llm.kernels.merges import merge_symbols
 from tallyflow.llm.kernels.ragged import flat_bytes, to_binary
+from tallyflow.llm.workers import kept_for_stage
 
 DEFAULT_CHECK_EVERY = 1
 
@@ -102,9 +103,8 @@ def _require_merge_type(model: bytes) -> None:
     codec.encode(pa.array(codec.pieces, pa.string()), check_every=1)
 
 
-@lru_cache(maxsize=1)
 def _codec(model: bytes) -> "PieceCodec":
-    return PieceCodec(model)
+    return kept_for_stage(PieceCodec, model)
 
 
 class PieceCodec:
