@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.llm.batches import map_groups, map_partitions, text_or_empty
+from tallyflow.llm.batches import map_partitions, text_or_empty
 from tallyflow.llm.joins import salted_join
 from tallyflow.llm.kernels.centroids import subtree_sums
 from tallyflow.llm.kernels.ragged import chunks, run_offsets
@@ -78,8 +78,8 @@ class PrefixTrie:
             return (list(zip(*chunk)) for chunk in chunks(found, lambda _: 1, _DIGESTS_PER_BATCH))
 
         pieces = self.ends().groupBy(*NODE, F.shiftright("member", _ID_BITS_PER_PIECE).alias("piece"))
-        pieces = pieces.agg(F.array_join(F.sort_array(F.collect_list("member")).cast("array<string>"), ",").alias("ids"))
-        in_order = pieces.repartition(*NODE).sortWithinPartitions(*NODE, "piece")
+        ids = F.array_join(F.sort_array(F.collect_list("member")).cast("array<string>"), ",")
+        in_order = pieces.agg(ids.alias("ids")).repartition(*NODE).sortWithinPartitions(*NODE, "piece")
         return map_partitions(in_order, digests, "conv_id long, depth long, ends_sha256 string")
 
     def with_turns(self, conversations: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ hash. No n-gram is pruned. A model is a folder of Parquet tables, none of which
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -136,14 +136,12 @@ def train_katz(
         codebook = _count_words(texts, folder)
         size, tokens, losses, set_aside = _discounts(_read(spark, f"{folder}/counts/order=1", 1, "count long"), cutoff)
         total = tokens if set_aside else tokens + 1
-        sizes, all_losses = [size], [losses]
-        model = KatzModel(spark, folder, tokens, total, (set_aside or 1) / total, sizes, all_losses)
+        model = KatzModel(spark, folder, tokens, total, (set_aside or 1) / total, [size], [losses])
         for length in range(2, order + 1):
             counts = count_keys(texts, _grams_of(codebook, length), _words(length), shard_count(texts, tokens))
             counts.write.parquet(f"{folder}/counts/order={length}")
             size, _, losses, _ = _discounts(model.counts(length), cutoff)
-            sizes.append(size)
-            all_losses.append(losses)
+            model = replace(model, sizes=[*model.sizes, size], losses=[*model.losses, losses])
             _backoff_weights(model, length).write.parquet(f"{folder}/histories/order={length}")
     summary = {name: getattr(model, name) for name in ("tokens", "total", "unknown", "sizes", "losses")}
     spark.createDataFrame(pa.Table.from_pylist([summary]), _SUMMARY).write.parquet(f"{folder}/summary")

@@ -132,7 +132,7 @@ class PieceCodec:
 
         self._surfaces = pa.array(surfaces + first_surfaces, pa.large_binary())
         self._is_control = np.array([surface == _CONTROL_BYTE for surface in surfaces])
-        self._starts_character = np.array([not b"\x80" <= surface < b"\xc0" for surface in surfaces]) & ~self._is_control
+        self._starts_character = ~(self._is_control | [b"\x80" <= surface < b"\xc0" for surface in surfaces])
         self._may_cut = np.ones((256, 256), bool)
         self._may_cut[:, 0x80:0xC0] = False
         for left, right in {pair for piece in self._ids for pair in pairwise(piece.encode())}:

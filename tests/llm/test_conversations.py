@@ -42,8 +42,8 @@ def brute_force(talks):
         saved[prefix[:-1]] += totals[1]
         parent = members[prefix[:-1]][0] if prefix else None
         nodes.append((ids[0], len(prefix), parent, len(ids), children[prefix], tokens, *totals))
-    digests = [(members[at][0], len(at), hashlib.sha256(",".join(ids).encode()).hexdigest()) for at, ids in ends.items()]
-    return in_order(nodes), in_order(digests)
+    digests = {prefix: hashlib.sha256(",".join(ids).encode()).hexdigest() for prefix, ids in ends.items()}
+    return in_order(nodes), in_order((members[prefix][0], len(prefix), digest) for prefix, digest in digests.items())
 
 
 def assert_equals_brute_force(spark, talks, **options):

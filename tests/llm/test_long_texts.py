@@ -76,7 +76,7 @@ def test_sentence_pieces(docs, rows, piece_model):
 
 def test_archived_pages(spark, tmp_path, body):
     pages = {1: body, 2: None, 3: body, 4: "", 5: f"{body}."}
-    table = arrow_table([(page_id, None, html) for page_id, html in pages.items()], "page_id long, url string, html string")
+    table = arrow_table([(*page, None) for page in pages.items()], "page_id long, html string, url string")
     pq.write_table(table, table_path(str(tmp_path), "pages"))
     payloads, originals = {page_id: (html or "").encode() for page_id, html in pages.items()}, {1: 3, 2: 4}
     assert rows_of(queries.archive_pages(spark, str(tmp_path))) == [

@@ -69,7 +69,7 @@ def test_directions_without_variance_get_no_component(spark):
     rows = table(spark, [[step, 2.0 * step, 0.1] for step in (1.0, 3.0, 5.0)])
     model = fit_whitening(rows)
     assert model.components == pytest.approx(np.array([[1, 2, 0]]) / np.sqrt(5))
-    assert [value for ((value,),) in rows_of(model.apply(rows), "whitened")] == pytest.approx([-(1.5**0.5), 0, 1.5**0.5])
+    assert np.ravel(rows_of(model.apply(rows), "whitened")) == pytest.approx([-(1.5**0.5), 0, 1.5**0.5])
 
 
 @pytest.mark.parametrize(
