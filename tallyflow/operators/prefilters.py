@@ -1,5 +1,6 @@
 """Dropping the rows of unwanted keys before they are shuffled, also when the wanted keys are too many to broadcast."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -57,10 +58,14 @@ def _make_room(spark: SparkSession, keys: int, size: int) -> None:
 
     Spark reads them only when a plan is finally run, so they cannot be put back here.
     """
-    if keys <= int(spark.conf.get(f"{BLOOM_SETTINGS}.expectedNumItems")):
-        return
     bits = min(keys * _BITS_PER_KEY, _MOST_BITS)
     limits = {"expectedNumItems": keys, "maxNumItems": keys, "numBits": bits, "maxNumBits": bits}
-    for name, needed in limits.items():
-        spark.conf.set(f"{BLOOM_SETTINGS}.{name}", max(needed, int(spark.conf.get(f"{BLOOM_SETTINGS}.{name}"))))
-    spark.conf.set(f"{BLOOM_SETTINGS}.creationSideThreshold", size)
+    for name, needed in {**limits, "creationSideThreshold": size}.items():
+        if _as_number(spark.conf.get(f"{BLOOM_SETTINGS}.{name}")) < needed:
+            spark.conf.set(f"{BLOOM_SETTINGS}.{name}", needed)
+
+
+def _as_number(setting: str) -> int:
+    """A count, or a size such as `10MB`."""
+    digits, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(digits) * 1024 ** "bkmgtp".index(unit)

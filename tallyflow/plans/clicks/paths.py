@@ -77,4 +77,5 @@ def _spelled(paths: DataFrame, halves: DataFrame, clicks: int) -> DataFrame:
     for half in ("head", "tail"):
         urls = halves.selectExpr(f"number AS {half}", f"path AS {half}_urls", "uses")
         paths = HotKeys.find(urls, [half], "uses", at_most=clicks).join(paths, urls.drop("uses"))
-    return paths.withColumn("path", F.expr("head_urls || slice(tail_urls, -shift, shift)")).drop("head_urls", "tail_urls")
+    path = F.expr("head_urls || slice(tail_urls, -shift, shift)")
+    return paths.withColumn("path", path).drop("head_urls", "tail_urls")

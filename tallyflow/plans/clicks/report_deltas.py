@@ -34,7 +34,8 @@ def totals_of(clicks: DataFrame) -> DataFrame:
     """The totals of each page and country, from all clicks."""
     followed = Sequences.of(clicks, ["user_id"], _ORDER).with_next(next_ts="ts").rows()
     spent = F.when(is_tracked(), _micros_to_next())
-    return followed.groupBy(*REPORT_KEY).agg(*clicks_and_users(), F.count(spent), F.sum(spent)).toDF(*REPORT_KEY, *TOTALS)
+    totals = followed.groupBy(*REPORT_KEY).agg(*clicks_and_users(), F.count(spent), F.sum(spent))
+    return totals.toDF(*REPORT_KEY, *TOTALS)
 
 
 def as_report(totals: DataFrame) -> DataFrame:

@@ -68,15 +68,18 @@ def advance_last_slots(audit: Table, target: Table | ExistingTable, cursor: date
     read the first time, and once more after stored rows were rewritten. The target's span then comes with them.
     """
     folder, revision = _last_slots_folder(audit), target.revision()
-    reader, label = audit.spark.read.schema(target.read().select(*SERIES_KEY).schema), f"{revision}-{_as_label(cursor)}"
+
+    def save(rows: DataFrame) -> DataFrame:
+        version = folder.write(rows.write.format("parquet"), f"{revision}-{_as_label(cursor)}", is_whole=True)
+        return audit.spark.read.schema(rows.schema).parquet(version.path)
+
     for saved in folder.current():
         if saved.label.rpartition("-")[0] == revision and (since := _from_label(saved.label)) <= cursor:
-            keys = target.read_between(since, cursor).select(*SERIES_KEY).union(reader.parquet(saved.path))
-            return reader.parquet(folder.write(last_slots_of(keys).write.format("parquet"), label, True).path), None
+            keys = target.read_between(since, cursor).select(*SERIES_KEY)
+            return save(last_slots_of(keys.union(audit.spark.read.schema(keys.schema).parquet(saved.path)))), None
     time = F.col("timestamp")
     last_slot = F.max(F.when(time <= time_literal(cursor), time)).alias("timestamp")
-    meters = target.read().groupBy(METER).agg(last_slot, F.min(time).alias("start"), F.max(time).alias("end"))
-    meters = audit.spark.read.schema(meters.schema).parquet(folder.write(meters.write.format("parquet"), label, True).path)
+    meters = save(target.read().groupBy(METER).agg(last_slot, F.min(time).alias("start"), F.max(time).alias("end")))
     return meters.select(*SERIES_KEY), Span(*meters.agg(F.min("start"), F.max("end")).first())
 
 

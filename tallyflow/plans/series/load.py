@@ -79,7 +79,7 @@ class SeriesLoader:
     def refresh(self) -> DataFrame:
         """Replace all of the target with the first window. Until that is computed, rows and audit stay as they are."""
         if isinstance(self.target, ExistingTable) and not self.settings.replace_existing:
-            raise ValueError(f"A refresh would replace all rows of {self.target.name}; allow that by `replace_existing`")
+            raise ValueError(f"A refresh would replace all rows of {self.target.name}, and needs `replace_existing`")
         self._prepare_target()
         window = self.settings.window_after(None)
         rows = self._rows(window)

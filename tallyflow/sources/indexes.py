@@ -108,4 +108,5 @@ class JsonFolder(Index):
             self._write_edition(self.read(folder.spark, documents.drop(DELETED).schema.toNullable().toDDL()))
 
     def _write_edition(self, documents: DataFrame) -> None:
-        VersionedFolder(documents.sparkSession, self.path).write(documents.write.format("json"), "edition", True)
+        folder = VersionedFolder(documents.sparkSession, self.path)
+        folder.write(documents.write.format("json"), "edition", is_whole=True)

@@ -182,9 +182,10 @@ class KeyedTable:
         if not snapshot:
             return [log]
         if not self.spark.catalog.tableExists(name := _table_name(snapshot)):
-            layout = "CLUSTERED BY ({0}) SORTED BY ({0}) INTO {1} BUCKETS".format(", ".join(self.keys), _buckets(snapshot))
+            keys = ", ".join(self.keys)
             self.spark.sql(
-                f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet {layout} LOCATION {quoted(snapshot.path)}"
+                f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}) USING parquet CLUSTERED BY ({keys}) "
+                f"SORTED BY ({keys}) INTO {_buckets(snapshot)} BUCKETS LOCATION {quoted(snapshot.path)}"
             )
         return [log, self.spark.table(name).withColumns({DELETED: F.lit(False), _BATCH: F.lit(0)})]
 

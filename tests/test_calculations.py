@@ -55,7 +55,7 @@ def test_moments_of_nearly_equal_large_values_stay_accurate(spark):
 
 
 @pytest.mark.parametrize("interval, rows, is_large", [("1 week", 672, False), ("1095 minutes", 73, True)])
-def test_moments_of_long_frames_come_from_blocks_and_agree_with_pandas(spark, request, capsys, interval, rows, is_large):
+def test_long_frames_merge_blocks_and_agree_with_pandas(spark, request, capsys, interval, rows, is_large):
     if is_large:
         request.getfixturevalue("as_if_large")
     random, names = Random(rows), ["var", "std", "sem", "skew", "kurt"]

@@ -117,4 +117,5 @@ def test_a_search_index_ends_up_with_exactly_the_last_published_documents(spark,
 
     written = {file: file.stat().st_mtime_ns for file in (tmp_path / "report").iterdir()}
     index.publish(frame(spark, [("/b", 3), ("/c", 5)], "url STRING, clicks INT"), ["url"])
-    assert [json.loads(file.read_text())["url"] for file in written if file.stat().st_mtime_ns != written[file]] == ["/c"]
+    sent_again = [file for file in written if file.stat().st_mtime_ns != written[file]]
+    assert [json.loads(file.read_text())["url"] for file in sent_again] == ["/c"]

@@ -116,5 +116,5 @@ def test_the_folders_of_other_runs_are_named_and_left_to_the_caller(site, monkey
     named = {urlparse(line).path for line in capsys.readouterr().out.splitlines()}
     assert files < site.files()
     assert {str(file.parent) for file in site.files_naming(GONE)} <= named
-    assert not any(file.startswith(tuple(f"file://{folder}" for folder in named)) for file in site.store.read().inputFiles())
+    assert not named & {urlparse(file).path.rpartition("/")[0] for file in site.store.read().inputFiles()}
     assert rows_of(flatten(site.store.read()), "click_id", "user_id") == KEPT

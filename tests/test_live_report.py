@@ -88,7 +88,7 @@ def test_a_correction_sends_only_the_groups_that_it_changes(store, index, upsert
 
 
 @pytest.mark.parametrize("owner, step", [(CounterTable, "upsert"), (WatchedIndex, "send"), (live_report, "touch")])
-def test_a_refresh_that_stopped_is_finished_even_if_its_change_is_undone(store, index, upsert, monkeypatch, owner, step):
+def test_a_stopped_refresh_is_finished_even_if_its_change_is_undone(store, index, upsert, monkeypatch, owner, step):
     def fail(*_):
         raise OSError("power cut")
 

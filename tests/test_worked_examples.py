@@ -294,8 +294,8 @@ def test_click_store_changes(run):
 
 
 def test_topic_offset_audit(run):
-    failed = line(4, "10:00", error="timeout")
-    messages = [*(line(offset, "10:00") for offset in (3, 5, 7, 20, 20)), failed, failed, (6, 1, at("10:00"), None, None)]
+    failed, elsewhere = line(4, "10:00", error="timeout"), (6, 1, at("10:00"), None, None)
+    messages = [*(line(offset, "10:00") for offset in (3, 5, 7, 20, 20)), failed, failed, elsewhere]
     assert run("topic_offset_audit", click_lines=messages) == [
         (0, 3, 5, 4, 1, 1, 1),
         (0, 7, 7, 1, 0, 0, 12),
@@ -349,8 +349,9 @@ def test_outlier_buckets(run):
 
 def test_reading_resolutions(run):
     # The 7th is a Sunday.
-    readings = [("22:59", 7, 9), ("23:00", 7, 1), ("23:01", 7, 3), ("23:45", 7, 4), ("23:30", 7, 10000), ("00:00", 8, 6)]
-    assert run("reading_resolutions", point_history=[(1, at(clock, day), value) for clock, day, value in readings]) == [
+    readings = [("22:59", 9), ("23:00", 1), ("23:01", 3), ("23:45", 4), ("23:30", 10000)]
+    history = [*((1, at(clock, 7), value) for clock, value in readings), (1, at("00:00", 8), 6)]
+    assert run("reading_resolutions", point_history=history) == [
         (1, "day", at("00:00", 7), 3, 5, 2, 9, 9, 4),
         (1, "day", at("00:00", 8), 1, 6, 6, 6, 6, 6),
         (1, "hour", at("22:00", 7), 1, 9, 9, 9, 9, 9),
@@ -400,9 +401,11 @@ def test_stuck_sensor_runs(run):
 def test_route_production_rollup(run):
     meters = [(number, None, "r", place, *[None] * 7, 5, None) for number, place in [(1, "here"), (2, None)]]
     february = datetime(2024, 2, 1)
-    readings = [(at("08:00", 30), 9), (at("09:00", 30), 3), (at("10:00", 30), 10000), (at("23:59", 31), 4), (february, 5)]
+    readings = [(at("08:00", 30), 9), (at("09:00", 30), 3), (at("10:00", 30), 10000)]
+    readings += [(at("23:59", 31), 4), (february, 5)]
     days = [(january(30), 3, 3), (january(31), 4, 7), (february.date(), 5, 5)]
-    groups = [("field", None, None, 2), ("location", "r", None, 1), ("location", "r", "here", 1), ("route", "r", None, 2)]
+    places = [("location", "r", None, 1), ("location", "r", "here", 1)]
+    groups = [("field", None, None, 2), *places, ("route", "r", None, 2)]
     assert run("route_production_rollup", meters=meters, point_history=[(5, *reading) for reading in readings]) == [
         (*group, day, count, count * volume, count * so_far) for *group, count in groups for day, volume, so_far in days
     ]
