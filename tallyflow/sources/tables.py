@@ -223,7 +223,7 @@ class ExistingTable:
         facts = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
         if facts.get("provider", "").lower() not in _FILE_FORMATS:
             raise ValueError(f"{self.name} is not a table of plain files; empty it yourself, and append")
-        home, token = absolute_path(self.spark, unquote(facts["location"])), uuid.uuid4().hex
+        home, token = absolute_path(self.spark, facts["location"]), uuid.uuid4().hex
         folders = {unquote(file).rpartition("/")[0] for file in self.read().inputFiles()}
         if any(not f"{absolute_path(self.spark, folder)}/".startswith(f"{home}/") for folder in folders):
             raise ValueError(f"{self.name} has files outside {home}; empty it yourself, and append")

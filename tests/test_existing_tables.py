@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from tallyflow import cli
 from tallyflow.operators.calculations import Rolling
-from tallyflow.plans.series import load
+from tallyflow.plans.series import load, queries, sql
 from tallyflow.plans.series.audit import read_cursor, record_span, resync_audit
 from tallyflow.plans.series.load import SeriesLoader
 from tallyflow.plans.series.settings import LoadSettings
 from tallyflow.plans.series.target import BY_MONTH
 from tallyflow.sources.datasets import SCHEMAS
 from tallyflow.sources.tables import ExistingTable, SchemaMismatch, Span, Table
+from tests.support.comparison import assert_same_rows, run_sql
 from tests.support.rows import frame, rows_of
 
 DAY = timedelta(days=1)
@@ -43,7 +44,8 @@ def audit(spark, tmp_path):
 def their_table(spark, tmp_path):
     def create(*times, layout="plain", more=""):
         """A table with a row of an unknown meter at each of the times."""
-        name, place = f"theirs_{uuid4().hex}", f"LOCATION '{tmp_path}/their rows'" if layout != "bucketed" else ""
+        name = f"theirs_{uuid4().hex}"
+        place = f"LOCATION '{tmp_path}/their 100%25 rows'" if layout != "bucketed" else ""
         spark.sql(f"CREATE TABLE {name} ({COLUMNS}{more}) {LAYOUTS[layout]} {place} TBLPROPERTIES ('team' = 'north')")
         table = ExistingTable(spark, name, partitioning=BY_MONTH if layout == "by month" else None)
         table.append(frame(spark, [("theirs", time, 0.0, 99) for time in times], COLUMNS))
@@ -79,7 +81,16 @@ def test_a_later_row_makes_no_load_skip_a_month(their_table, loader, audit, late
     assert (rows_of(audit.read()), read_cursor(audit)) == ([(FIRST, max(later, LAST))], LAST)
 
 
-def test_nor_do_restarts_and_a_resynchronised_audit(spark, their_table, loader, audit, monkeypatch):
+def test_the_wells_are_loaded_whole_beside_a_later_row(spark, small_data_dir, tmp_path):
+    values = ", ".join(f"{name} DOUBLE" for name in ("lat", "long", "casing_pressure", "tubing_pressure"))
+    row = (-1, datetime(2006, 3, 1), "theirs", *[None] * 5)
+    columns = f"container_id BIGINT, timestamp TIMESTAMP_NTZ, note STRING, name STRING, {values}"
+    frame(spark, [row], columns).write.saveAsTable("their_wells")
+    loaded = queries.asset_catalog_load(spark, small_data_dir, str(tmp_path), "their_wells")
+    assert_same_rows(loaded.where("note IS NULL"), run_sql(sql.ASSET_CATALOG_LOAD, small_data_dir))
+
+
+def test_restarts_and_a_resynchronised_audit_skip_nothing(spark, their_table, loader, audit, monkeypatch):
     table = their_table(datetime(2024, 3, 5))
     for _ in range(2):
         with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
