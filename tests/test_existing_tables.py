@@ -172,7 +172,7 @@ def test_a_refresh_on_request_keeps_the_table_and_its_old_files(spark, their_tab
         loader(table).refresh()
     loader(table, replace_existing=True).refresh()
     assert rows_of(audit.read()) == [(FIRST, FIRST + 30 * DAY)] and facts() == before
-    home = Path(unquote(urlparse(before[0]).path))
+    home = Path(urlparse(before[0]).path)
     assert {file.name for file in home.parent.glob(f"{home.name}.replaced-*/**/part-*")} == old_files
 
     assert loader(table, horizon=50 * DAY).catch_up() == 1
