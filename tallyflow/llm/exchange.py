@@ -27,6 +27,7 @@ from tallyflow.session import shuffle_partitions
 
 # About so many keys are in memory at once, in a block or in a shard.
 KEYS_AT_ONCE = 1_000_000
+_HASHED_AT_ONCE = 16_384
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -115,21 +116,21 @@ def look_up(
 
 def pack(rows: np.ndarray, offsets: Sequence[int]) -> pa.Array:
     """A cell for each range of rows."""
-    data, byte_offsets = varints.encode(rows.ravel())
-    return to_binary(data, byte_offsets[np.multiply(offsets, rows.shape[1])])
+    return to_binary(*varints.encode(rows.ravel(), np.multiply(offsets, rows.shape[1])))
 
 
 def unpack(cells: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows of all cells, and the offsets of each cell's rows."""
-    data, byte_offsets = flat_bytes(cells)
-    numbers, ends = varints.decode(data)
-    return numbers.reshape(-1, width), np.searchsorted(ends, byte_offsets) // width
+    numbers, cuts = varints.decode(*flat_bytes(cells))
+    return numbers.reshape(-1, width), cuts // width
 
 
 def _hashes(keys: np.ndarray) -> np.ndarray:
     hashes = np.zeros(len(keys), np.uint64)
-    for part in keys.T:
-        hashes = mix(hashes ^ part.view(np.uint64))
+    for start in range(0, len(keys), _HASHED_AT_ONCE):
+        rows = slice(start, start + _HASHED_AT_ONCE)
+        for part in keys[rows].T:
+            hashes[rows] = mix(hashes[rows] ^ part.view(np.uint64))
     return hashes
 
 
@@ -142,10 +143,15 @@ def _by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _summed(counted: np.ndarray) -> np.ndarray:
-    """Merge the rows that are equal but for their last column, which is added up. They come out sorted."""
-    counted = counted.take(np.lexsort(counted.T[-2::-1]), axis=0)
-    starts = run_offsets(*counted.T[:-1])[:-1]
-    return np.column_stack([counted[starts, :-1], np.add.reduceat(counted[:, -1], starts)])
+    """Merge the rows that are equal but for their last column, which is added up, and sort them by their first."""
+    numbers, hashes = pd.factorize(_hashes(counted[:, :-1]))
+    samples, sums = np.empty(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
+    samples[numbers] = np.arange(len(counted))
+    np.add.at(sums, numbers, counted[:, -1])
+    order = np.argsort(counted[samples, 0])
+    merged = counted.take(samples[order], axis=0)
+    merged[:, -1] = sums[order]
+    return merged
 
 
 def _as_matrix(batch: pa.RecordBatch) -> np.ndarray:

@@ -45,7 +45,7 @@ class Codebook:
 
 def grams(tokens: np.ndarray, length: int) -> np.ndarray:
     """A row for each token, with the `length` tokens that end in it. None reaches into an earlier text."""
-    rows = np.full((len(tokens), length), BOUNDARY, np.int64, order="F")
+    rows = np.full((len(tokens), length), BOUNDARY, np.int64)
     rows[:, -1] = tokens
     for place in range(length - 2, -1, -1):
         rows[1:, place] = np.where(tokens[:-1] == BOUNDARY, BOUNDARY, rows[:-1, place + 1])

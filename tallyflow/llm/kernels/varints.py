@@ -5,32 +5,52 @@ import numpy as np
 from tallyflow.llm.kernels.ragged import offsets_of
 
 _MORE = 0x80
+# So many numbers are handled at once, which keeps the arrays in between within the processor's cache.
+_AT_ONCE = 16_384
 
 
-def encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all numbers, and the offsets of each number's bytes."""
+def encode(numbers: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all numbers, and how many of them come before each of the ascending `cuts` between numbers."""
+    parts, byte_cuts, size = [np.empty(0, np.uint8)], np.zeros(len(cuts), np.int64), 0
+    for start in range(0, len(numbers), _AT_ONCE):
+        data, offsets = _encode(numbers[start : start + _AT_ONCE])
+        own = slice(*np.searchsorted(cuts, [start, start + _AT_ONCE], "right"))
+        byte_cuts[own] = size + offsets[cuts[own] - start]
+        parts.append(data)
+        size += len(data)
+    return np.concatenate(parts), byte_cuts
+
+
+def decode(data: np.ndarray, byte_cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers, and how many of them come before each of the `byte_cuts`."""
+    numbers = np.flatnonzero(data < _MORE)
+    cuts = np.searchsorted(numbers, byte_cuts)
+    for start in range(0, len(numbers), _AT_ONCE):
+        numbers[start : start + _AT_ONCE] = _ending_at(data, numbers[start : start + _AT_ONCE])
+    return numbers, cuts
+
+
+def _encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.ones(len(numbers), np.uint8)
-    for bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
-        lengths += numbers >= 1 << bits
-    offsets = offsets_of(lengths)
+    for bits in range(7, int(numbers.max()).bit_length(), 7):
+        lengths += (numbers >= 1 << bits).view(np.uint8)
+    offsets = offsets_of(lengths.astype(np.int64))
     data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
     while len(numbers):
         goes_on = numbers >= _MORE
-        data[places] = numbers.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        data[places] = numbers.astype(np.uint8) | goes_on.view(np.uint8) * _MORE
         longer = np.flatnonzero(goes_on)
-        numbers, places = numbers[longer] >> 7, places[longer] + 1
+        numbers, places = numbers.take(longer) >> 7, places.take(longer) + 1
     return data, offsets
 
 
-def decode(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers, and the place of each one's last byte."""
-    ends = np.flatnonzero(data < _MORE)
-    numbers = data[ends].astype(np.int64)
-    # The byte before the first number is the last of the data, which ends a number too.
-    longer = np.flatnonzero(data[ends - 1] >= _MORE)
-    places = ends[longer] - 1
+def _ending_at(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Read numbers backwards. The byte before the first one is the last of the data, which ends a number too."""
+    numbers = data.take(ends).astype(np.int64)
+    longer = np.flatnonzero(data.take(ends - 1) >= _MORE)
+    places = ends.take(longer) - 1
     while len(longer):
-        numbers[longer] = numbers[longer] << 7 | data[places] & _MORE - 1
-        goes_on = np.flatnonzero(data[places - 1] >= _MORE)
-        longer, places = longer[goes_on], places[goes_on] - 1
-    return numbers, ends
+        numbers[longer] = numbers.take(longer) << 7 | data.take(places) & _MORE - 1
+        goes_on = np.flatnonzero(data.take(places - 1) >= _MORE)
+        longer, places = longer.take(goes_on), places.take(goes_on) - 1
+    return numbers
