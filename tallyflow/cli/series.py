@@ -17,6 +17,7 @@ from tallyflow.plans.readings.buckets import SERIES_KEY
 from tallyflow.plans.series import maintenance
 from tallyflow.plans.series.audit import move_cursor, read_cursor, read_span, record_span
 from tallyflow.plans.series.load import SeriesLoader
+from tallyflow.plans.series.recalculation import recalculate_stale
 from tallyflow.plans.series.rows import CheckedAssets
 from tallyflow.plans.series.settings import LoadSettings
 from tallyflow.plans.series.target import open_series
@@ -93,7 +94,8 @@ def _mend(args: Namespace) -> None:
     mend = maintenance.merge_late_readings if args.what == "late-readings" else maintenance.repair_gaps
     history, cursor = read_input(spark, args.history), read_cursor(Table(spark, args.audit))
     target, assets = _target(spark, args), CheckedAssets.of(_assets(spark, args))
-    maintenance.recalculate(target, mend(target, assets, history, cursor, settings), settings)
+    mend(target, assets, history, cursor, settings)
+    recalculate_stale(target, settings)
 
 
 def _backfill(args: Namespace) -> None:

@@ -170,6 +170,11 @@ def inputs(calculations: Sequence[Calculation]) -> set[str]:
     return {_known(spec).source for spec in calculations} - set(targets(calculations))
 
 
+def carried_inputs(calculations: Sequence[Calculation]) -> dict[str, Column]:
+    """The columns, as the specs read them, of which some spec takes the latest value however far back it lies."""
+    return {spec.source: _input(spec) for spec in calculations if not isinstance(spec, Rolling)}
+
+
 def _known(spec: object) -> Calculation:
     if not isinstance(spec, Calculation):
         raise ValueError(f"Unknown operation: {spec!r}")

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tallyflow.functions.times import floor_to_step, time_literal
 from tallyflow.operators.calculations import apply_calculations, targets
 from tallyflow.operators.grid import repeat_per_slot
-from tallyflow.operators.joins import broadcast_if_fits, row_bytes
 from tallyflow.operators.keys import require_key
 from tallyflow.operators.sequences import Sequences
 from tallyflow.operators.skew import HotKeys, hot_key_rows
 from tallyflow.plans.assets.points import METER
 from tallyflow.plans.readings.buckets import SERIES_KEY, measured_series
 from tallyflow.plans.series.checks import missing_stretches
+from tallyflow.plans.series.recalculation import mark_stale
 from tallyflow.plans.series.rows import CheckedAssets
 from tallyflow.plans.series.settings import STANDARD_SETTINGS, LoadSettings
 from tallyflow.plans.series.target import as_stored, calculated_fields, without_nan
@@ -31,22 +31,6 @@ def backfill_calculations(target: Table, settings: LoadSettings = STANDARD_SETTI
     target.replace(as_stored(calculated, calculations))
 
 
-def recalculate(target: Table, changed: DataFrame, settings: LoadSettings = STANDARD_SETTINGS) -> None:
-    """Bring the calculated columns up to date for the meters in `changed`, as after a late merge or a repair.
-
-    Their rows become what a backfill would make them, but only partitions in which a value differs are rewritten.
-    A target that lacks a calculated column stays as it is, since all its meters need that backfill.
-    """
-    calculations, names, stored = settings.calculations, targets(settings.calculations), target.read()
-    if not names or not set(map(str.lower, names)) <= set(map(str.lower, stored.columns)):
-        return
-    meters = materialize(changed.select(METER).distinct())
-    own = stored.join(broadcast_if_fits(meters, meters.count() * row_bytes(1)), METER, "left_semi")
-    base = own.withColumn("_before", F.struct(*names)).drop(*names)
-    calculated = as_stored(apply_calculations(base, calculations, METER, "timestamp", settings.step), calculations)
-    target.upsert(materialize(calculated.where(F.struct(*names) != F.col("_before")).drop("_before")), SERIES_KEY)
-
-
 def merge_late_readings(
     target: Table,
     assets: CheckedAssets,
@@ -57,7 +41,7 @@ def merge_late_readings(
     """Upsert the buckets at or before the cursor, which no append will read. Returns each key's `action`.
 
     A stored row takes the late metrics and keeps its others. A missing row is inserted with the meter's
-    present descriptions. Nothing is carried forward or calculated; `recalculate` does the latter.
+    present descriptions. Nothing is carried forward or calculated; `recalculate_stale` does the latter.
     """
     metrics, descriptions, step = assets.points.metrics, assets.description_names, settings.step
     is_late = F.col("capture_date") < time_literal(cursor and floor_to_step(cursor, step) + step)
@@ -74,6 +58,7 @@ def merge_late_readings(
         .fillna({"action": "inserted"})
     )
     changes = materialize(merged.drop("late"))
+    mark_stale(target, changes, settings)
     target.upsert(changes, SERIES_KEY)
     return changes.select(*SERIES_KEY, "action")
 
@@ -89,7 +74,7 @@ def repair_gaps(
 
     A slot is `measured` if the history has a bucket for it, and `carried` if all its values come from earlier
     rows. One with neither is `empty`: it is not stored, and so still shows as a gap. Stored rows stay as they
-    are, and calculated columns are left to `recalculate`.
+    are, and calculated columns are left to `recalculate_stale`.
     """
     metrics, step, gap_key = assets.points.metrics, settings.step, [METER, "first_missing"]
     gaps = materialize(missing_stretches(assets.rows, target.read(), cursor, step))
@@ -110,7 +95,9 @@ def repair_gaps(
     filled = seeded.carry_forward(metrics).rows().where("timestamp >= first_missing")
     origin = F.when(F.coalesce(*metrics).isNull(), "empty").otherwise(F.coalesce("origin", F.lit("carried")))
     filled = materialize(filled.withColumn("origin", origin))
-    target.append(filled.where("origin <> 'empty'").select(*SERIES_KEY, *metrics).join(assets.descriptions(), METER))
+    added = filled.where("origin <> 'empty'").select(*SERIES_KEY, *metrics)
+    mark_stale(target, added, settings)
+    target.append(added.join(assets.descriptions(), METER))
     return filled.select(*SERIES_KEY, "origin")
 
 

@@ -10,6 +10,7 @@ from tallyflow.plans.assets.points import DESCRIPTIONS, METER, METRICS, join_wel
 from tallyflow.plans.readings.buckets import SERIES_KEY
 from tallyflow.plans.series import maintenance
 from tallyflow.plans.series.checks import missing_stretches
+from tallyflow.plans.series.recalculation import recalculate
 from tallyflow.plans.series.rows import CheckedAssets
 from tallyflow.plans.series.settings import LoadSettings
 from tallyflow.plans.series.target import BY_DATE, open_series
@@ -85,12 +86,12 @@ def test_recalculating_rewrites_only_what_differs_for_the_changed_meters(spark,
     stored = [(meter, day * day, at("00:00", day)) for meter in (1, 2) for day in (1, 3, 4)]
     target.create(frame(spark, stored, schema))
     added = frame(spark, [(meter, 4, at("00:00", 2)) for meter in (1, 2)], schema)
-    maintenance.recalculate(target, added, settings)
+    recalculate(target, added, settings)
     assert "rise" not in target.read().columns
 
     def rewritten_days():
         files = set(target.read().inputFiles())
-        maintenance.recalculate(target, added.where("container_id = 1"), settings)
+        recalculate(target, added.where("container_id = 1"), settings)
         return {file.split("/")[-2][-2:] for file in set(target.read().inputFiles()) - files}
 
     maintenance.backfill_calculations(target, settings)
