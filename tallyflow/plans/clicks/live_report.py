@@ -48,6 +48,19 @@ class LiveReport:
         if since != position:
             self._finish(self._follow_store(since, position), index)
 
+    def distrust_indexes(self) -> None:
+        """Call this before publishing to an index in any other way.
+
+        The index may then hold documents that no refresh has sent, and that no amendment would therefore withdraw. So
+        the next refresh that publishes anything compares it with the whole report.
+        """
+        if step := self.counted.label():
+            for position in step.split("_"):
+                touch(self.store.spark, self._distrust_marker(position))
+
+    def _distrust_marker(self, position: str) -> str:
+        return f"{self._folder}/distrusted/{position}"
+
     def _follow_store(self, since: str | None, position: str) -> str:
         changed = since and self.store.keys_changed_since(since)
         if changed is None:
@@ -76,7 +89,8 @@ class LiveReport:
         had, has = (f"{self._folder}/published/{fingerprint(repr(index))}/{position}" for position in step.split("_"))
         if path_exists(spark, has):
             return
-        if path_exists(spark, had) and (changes := self.totals.changes_of(step)) is not None:
+        is_known = path_exists(spark, had) and not path_exists(spark, self._distrust_marker(step.partition("_")[0]))
+        if is_known and (changes := self.totals.changes_of(step)) is not None:
             groups = changes.select(*REPORT_KEY)
             rows = as_report(self.totals.read(KeyFilter.of(groups, REPORT_KEY, groups.count())))
             rows = join_matching_nulls(groups, rows, REPORT_KEY, "left")

@@ -26,8 +26,9 @@ def open_quarantine(spark: SparkSession, path: str) -> KeyedTable:
 def publish_report(store: ClickStore, index: Index) -> None:
     """Compute the page and country report of the whole store, and send the documents that the index lacks.
 
-    This keeps nothing between runs. For a report that is published often, see `LiveReport`.
+    This keeps no counts between runs. For a report that is published often, see `LiveReport`; the two may alternate.
     """
+    LiveReport(store).distrust_indexes()
     index.publish(page_report(flatten(store.read())), REPORT_KEY)
 
 

@@ -13,6 +13,7 @@ from tallyflow.plans.clicks.reports import REPORT_SCHEMA, page_report
 from tallyflow.plans.clicks.store import flatten, open_click_store
 from tallyflow.sources.indexes import JsonFolder
 from tallyflow.sources.keyed_table import CounterTable
+from tallyflow.streaming.ingest import publish_report
 from tests.support.clicks import WatchedIndex, stored_clicks
 from tests.support.comparison import assert_same_rows
 from tests.support.rows import at, rows_of
@@ -115,6 +116,16 @@ def test_a_replaced_store_is_counted_anew_and_an_index_that_missed_steps_catches
     assert_is_current(store, index)
 
 
+def test_a_group_that_only_a_whole_publication_has_seen_is_withdrawn(store, index, upsert):
+    upsert(*JOURNEYS)
+    LiveReport(store).refresh(index)
+    upsert(("k2", "u1", at("10:01"), "/passing"))
+    publish_report(store, index)
+    upsert(("k2", "u1", at("10:01"), "/final"))
+    LiveReport(store).refresh(index)
+    assert_is_current(store, index)
+
+
 @pytest.mark.parametrize("user, is_large", [("crawler", False), ("u7", True)])
 def test_neither_other_users_nor_a_crawler_s_past_are_shuffled(spark, request, store, upsert, user, is_large):
     def bytes_shuffled_by_a_refresh():
