@@ -75,13 +75,17 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
 
 
 def _starting_basis(sizes: np.ndarray, left: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns of one or two sizes and their bins. Each uses up one size, so they are independent."""
+    """Patterns and their bins. Each uses up one size, so they are independent.
+
+    A pattern is the largest size that is left, and what fills its bin best. For the lengths of most corpora, which have
+    many short items to fill up with, that leaves the simplex method little to do.
+    """
     basis, bins = np.zeros((len(sizes), len(sizes)), np.int64), np.zeros(len(sizes))
     unserved = np.argsort(-sizes)
     while len(unserved):
-        pattern = np.zeros_like(sizes)
-        pattern[unserved[0]], room = divmod(capacity, sizes[unserved[0]])
-        pattern[unserved[sizes[unserved] <= room][:1]] = 1
+        falling = sizes[unserved].tolist()
+        items = [falling[0], *_fill(falling, int(capacity) - falling[0])]
+        pattern = np.bincount(items, minlength=capacity + 1)[sizes]
         used = np.flatnonzero(pattern)
         row = used[(left[used] / pattern[used]).argmin()]
         basis[row], bins[row] = pattern, left[row] / pattern[row]
@@ -89,6 +93,24 @@ def _starting_basis(sizes: np.ndarray, left: np.ndarray, capacity: int) -> tuple
     return basis, bins
 
 
+def _fill(falling: list[int], room: int) -> list[int]:
+    """Sizes, with repeats, whose sum comes closest to `room`. Small ones are spared, as they fit anywhere.
+
+    The sums that can be reached are the set bits of a number.
+    """
+    reached, within, steps = 1, (2 << room) - 1, []
+    for size in falling:
+        while new_sums := reached << size & within & ~reached:
+            reached |= new_sums
+            steps.append((size, new_sums))
+    total, chosen = reached.bit_length() - 1, []
+    for size, new_sums in reversed(steps):
+        if new_sums >> total & 1:
+            chosen.append(size)
+            total -= size
+    return chosen
+
+
 def _pivot(inverse: np.ndarray, bins: np.ndarray, column: np.ndarray) -> int:
     """Bring `column` into the basis, in place, and return the row that it takes."""
     direction = _direction(inverse, column)

@@ -3,6 +3,7 @@ import unicodedata
 import zlib
 from collections import defaultdict
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyflow.llm import packing
+from tallyflow.llm.kernels import cutting_stock
 from tallyflow.llm.kernels.cutting_stock import plan_patterns, solve_relaxation
 from tallyflow.llm.kernels.tokens import BatchTokenizer
 from tallyflow.llm.queries import lay_out, packing_layout
@@ -52,6 +54,17 @@ def test_a_slowly_converging_histogram_is_solved_until_the_gap_closes():
     assert solve_relaxation(sizes, demand, 200)[1].sum() == pytest.approx(sizes @ demand / 200, rel=2e-5)
 
 
+def test_lengths_with_a_long_tail_need_few_pricings(monkeypatch):
+    sizes, pricing = np.arange(1, 513), Mock(wraps=cutting_stock.best_patterns)
+    demand = (10**7 * np.exp(-((np.log(sizes) - 4.8) ** 2) / 0.8) / sizes).astype(int) + 1
+    monkeypatch.setattr(cutting_stock, "best_patterns", pricing)
+    patterns, bins = solve_relaxation(sizes, demand, 512)
+    assert bins @ patterns == pytest.approx(demand, abs=1e-4) and (patterns @ sizes <= 512).all()
+    # Some room stays empty in any plan, as there are too few tiny items to go with the largest.
+    assert bins.sum() == pytest.approx(sizes @ demand / 512, rel=1e-4)
+    assert pricing.call_count < 10
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 10**9), min_size=1))
 def test_patterns_fit_and_meet_the_demand_exactly(histogram):
