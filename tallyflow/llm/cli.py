@@ -35,8 +35,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     pack = commands.add("pack", _pack, **places, tokenizer="FILE")
     pack.add_argument("--end-id", type=int, required=True, help="the id that ends each document, and pads")
     pack.add_argument("--capacity", type=int, default=packing.DEFAULT_CAPACITY, help="the tokens in a sequence")
-    whiten = commands.add("whiten", _whiten, **places)
-    whiten.add_argument("--components", type=int, help="how many to keep; default: all")
+    whiten = commands.add("whiten", _whiten, **places).add_mutually_exclusive_group()
+    whiten.add_argument("--model", metavar="FOLDER", help="a stored fit; default: fit the input itself")
+    fit = commands.add("fit-whitening", _fit_whitening, **places)
+    fit.add_argument("--extend", metavar="FOLDER", help="a stored fit of earlier vectors, which then count too")
+    for command in (whiten, fit):
+        command.add_argument("--components", type=int, help="how many to keep; default: all")
     train = commands.add("train-language-model", _train_language_model, **places)
     train.add_argument("--order", type=int, default=language_model.DEFAULT_ORDER, help="the words in an n-gram")
     commands.add("score", _score, **places, model="FOLDER")
@@ -110,7 +114,16 @@ def _read_warc(args: Namespace) -> None:
 def _whiten(args: Namespace) -> None:
     """Add to each embedding its uncorrelated components of variance 1."""
     vectors = _read(args.input)
-    whitening.fit_whitening(vectors, args.components).apply(vectors).write.parquet(args.output)
+    stored = args.model and whitening.Whitening.load(vectors.sparkSession, args.model)
+    (stored or whitening.fit_whitening(vectors, args.components)).apply(vectors).write.parquet(args.output)
+
+
+def _fit_whitening(args: Namespace) -> None:
+    """Store the mean and the principal components of embeddings, for `whiten --model`."""
+    vectors = _read(args.input)
+    spark = vectors.sparkSession
+    fit = whitening.Whitening.load(spark, args.extend).extended if args.extend else whitening.fit_whitening
+    fit(vectors, args.components).save(spark, args.output)
 
 
 def _train_language_model(args: Namespace) -> None:

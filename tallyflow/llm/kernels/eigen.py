@@ -14,12 +14,14 @@ _EPSILON = np.finfo(np.float64).eps
 _NOISE_EPSILONS = 32
 # Jacobi's method converges quadratically, and takes about ten sweeps.
 _MOST_SWEEPS = 60
+# About so many entries are rotated at once, which keeps them within the processor's cache.
+_ENTRIES_AT_ONCE = 49_152
 
 
 def principal_axes(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positive eigenvalues in falling order, and a row with each one's unit vector, its largest entry positive."""
     columns = orthogonalise(pivoted_cholesky(matrix))
-    values = _dots(columns, columns)
+    values = np.vecdot(columns, columns)
     order = np.argsort(-values, kind="stable")
     axes = columns[order] / np.sqrt(values[order, None])
     return values[order], axes * np.where(axes.max(axis=1, initial=0) < -axes.min(axis=1, initial=0), -1, 1)[:, None]
@@ -47,34 +49,33 @@ def pivoted_cholesky(matrix: np.ndarray) -> np.ndarray:
 def orthogonalise(vectors: np.ndarray) -> np.ndarray:
     """One-sided Jacobi: rotate pairs of rows, many disjoint pairs at once, until all rows are orthogonal."""
     vectors, tolerance = vectors.copy(), 2 * np.sqrt(vectors.shape[1]) * _EPSILON
+    parts = 1 + vectors.size // _ENTRIES_AT_ONCE
     for _ in range(_MOST_SWEEPS):
-        if not sum(_rotate(vectors, first, second, tolerance) for first, second in _tournament(len(vectors))):
+        groups = (part for pairs in _tournament(len(vectors)) for part in np.array_split(pairs, parts))
+        if not sum(_rotate(vectors, pairs, tolerance) for pairs in groups):
             return vectors
     raise ArithmeticError(f"The Jacobi rotations did not converge in {_MOST_SWEEPS} sweeps")
 
 
-def _rotate(vectors: np.ndarray, first: np.ndarray, second: np.ndarray, tolerance: float) -> int:
+def _rotate(vectors: np.ndarray, pairs: np.ndarray, tolerance: float) -> int:
     """Make the rows of each pair orthogonal, by the smaller of the two angles that do. Returns how many were not."""
-    a, b = vectors[first], vectors[second]
-    aa, bb, ab = _dots(a, a), _dots(b, b), _dots(a, b)
+    both = vectors[pairs]
+    a, b = both[:, 0], both[:, 1]
+    aa, bb, ab = np.vecdot(a, a), np.vecdot(b, b), np.vecdot(a, b)
     askew = np.abs(ab) > tolerance * np.sqrt(aa) * np.sqrt(bb)
-    cotangent = (bb - aa)[askew, None] / (2 * ab[askew, None])
-    tangent = np.copysign(1, cotangent) / (np.abs(cotangent) + np.hypot(1, cotangent))
-    cosine = 1 / np.hypot(1, tangent)
-    vectors[first[askew]] = cosine * (a[askew] - tangent * b[askew])
-    vectors[second[askew]] = cosine * (b[askew] + tangent * a[askew])
+    if askew.any():
+        cotangent = (bb - aa) / (2 * np.where(askew, ab, 1))
+        tangent = askew * np.copysign(1, cotangent) / (np.abs(cotangent) + np.hypot(1, cotangent))
+        cosine = 1 / np.hypot(1, tangent)
+        sine = cosine * tangent
+        vectors[pairs] = np.column_stack([cosine, -sine, sine, cosine]).reshape(-1, 2, 2) @ both
     return int(askew.sum())
 
 
-def _tournament(size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _tournament(size: int) -> Iterator[np.ndarray]:
     """All pairs of numbers below `size`, in groups in which no number occurs twice."""
     seats = np.arange(size + size % 2)
     for _ in range(len(seats) - 1):
-        first, second = seats[: len(seats) // 2], seats[::-1][: len(seats) // 2]
-        is_real = np.maximum(first, second) < size
-        yield first[is_real], second[is_real]
+        pairs = np.column_stack([seats, seats[::-1]])[: len(seats) // 2]
+        yield pairs[pairs.max(axis=1) < size]
         seats[1:] = np.roll(seats[1:], 1)
-
-
-def _dots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", first, second)

@@ -4,6 +4,8 @@ Fitting reads the vectors for their mean, and again for their scatter around it.
 and the matrices are added up row by row in a shuffle. Only their sum, whose size depends on the width of the
 vectors alone, is collected and factorised. The vectors themselves are never shuffled.
 
+The moments of two tables add up to those of both, so a stored fit takes in new vectors without reading the old ones.
+
 A vector is usable if it has the fitted width, and no entry that is null or not finite.
 """
 
@@ -12,7 +14,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import map_arrays, map_groups, map_partitions
@@ -22,6 +25,7 @@ from tallyflow.llm.kernels.ragged import flat_lists, offsets_of, to_lists
 # Tasks for each core, so that the number of partial matrices follows the cluster instead of the data.
 _TASKS_PER_CORE = 4
 _MATRIX_ROWS = "row long, entries array<double>"
+_STORED_ROWS = f"part string, {_MATRIX_ROWS}"
 
 
 @dataclass(frozen=True)
@@ -45,6 +49,18 @@ class Moments:
         """How far the vectors are from white: the largest absolute entry of their covariance minus the identity."""
         return float(np.abs(self.covariance - np.eye(len(self.sums))).max(initial=0))
 
+    def __add__(self, other: "Moments") -> "Moments":
+        """The moments of both sets of vectors, which must have one width (Chan, Golub and LeVeque, 1979)."""
+        if not (self.count and other.count):
+            return self if self.count else other
+        if len(self.sums) != len(other.sums):
+            raise ValueError(f"The vectors differ in width: {len(self.sums)} and {len(other.sums)}")
+        count, scatter, shift = self.count + other.count, self.scatter + other.scatter, other.mean - self.mean
+        # The two means of a constant dimension may differ by rounding, which is no variance.
+        shift[(scatter.diagonal() == 0) & (np.abs(shift) <= 1e-12 * np.abs(self.mean))] = 0
+        between = np.outer(shift, shift) * (self.count * other.count / count)
+        return Moments(count, self.sums + other.sums, scatter + between)
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -54,6 +70,35 @@ class Whitening:
     variances: np.ndarray
     components: np.ndarray
 
+    @classmethod
+    def of(cls, moments: Moments, components: int | None = None) -> "Whitening":
+        """The leading `components` of the vectors with these moments, by default all of them."""
+        _check_components(components)
+        values, axes = principal_axes(moments.scatter)
+        return cls(moments, values[:components] / max(moments.count, 1), axes[:components])
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Whitening":
+        """The fit that `save` has left in a folder, exact to the last bit."""
+        stored = spark.read.schema(_STORED_ROWS).parquet(folder).toArrow().sort_by("row")
+
+        def part(name: str) -> np.ndarray:
+            return pc.list_flatten(stored.filter(pc.field("part") == name)["entries"]).to_numpy()
+
+        (count,), sums, variances = part("count"), part("sums"), part("variances")
+        moments = Moments(int(count), sums, part("scatter").reshape(len(sums), len(sums)))
+        return cls(moments, variances, part("components").reshape(len(variances), len(sums)))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the fit in a new folder, so that later vectors, such as search queries, are whitened alike."""
+        parts = {**vars(self.moments), "variances": self.variances, "components": self.components}
+        rows = [
+            {"part": name, "row": number, "entries": entries}
+            for name, values in parts.items()
+            for number, entries in enumerate(np.atleast_2d(values).astype(float))
+        ]
+        spark.createDataFrame(pa.Table.from_pylist(rows), _STORED_ROWS).write.parquet(folder)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the variance of all dimensions."""
@@ -64,16 +109,21 @@ class Whitening:
 
         It is null for a vector that is not usable. All rows stay, repeated ones too, and so do other columns.
         """
-        fitted = self.moments.mean, self.components.T / np.sqrt(self.variances)
-        shared = rows.sparkSession.sparkContext.broadcast(fitted)
+        return _transformed(rows, vector, output, self.moments.mean, self.components.T / np.sqrt(self.variances), 0)
+
+    def restore(self, rows: DataFrame, vector: str = "whitened", output: str = "restored") -> DataFrame:
+        """Undo `apply`, with the same rule for nulls. What lay outside the components is lost."""
+        weights = np.sqrt(self.variances)[:, None] * self.components
+        return _transformed(rows, vector, output, 0, weights, self.moments.mean)
 
-        def project(vectors: pa.Array) -> pa.Array:
-            mean, weights = shared.value
-            matrix, is_usable = _usable(vectors, len(mean))
-            offsets = pa.array(offsets_of(is_usable * weights.shape[1]), pa.int32())
-            return pa.ListArray.from_arrays(offsets, ((matrix - mean) @ weights).ravel(), mask=pa.array(~is_usable))
+    def extended(self, rows: DataFrame, components: int | None = None, vector: str = "embedding") -> "Whitening":
+        """The fit of the vectors so far together with the usable ones of `rows`. Only the latter are read.
 
-        return rows.withColumn(output, map_arrays(project, "array<double>", _as_doubles(vector)))
+        The components move, so vectors that were whitened before must be whitened again to be comparable.
+        """
+        _check_components(components)
+        width = len(self.moments.sums) if self.moments.count else None
+        return Whitening.of(self.moments + vector_moments(rows, vector, width), components)
 
 
 def fit_whitening(
@@ -85,11 +135,8 @@ def fit_whitening(
     covariance has rank: none for an empty table, or for copies of one vector. Equal eigenvalues get any orthogonal
     directions in their space. `vector_moments` says which rows count.
     """
-    if components is not None and components < 1:
-        raise ValueError(f"At least one component is needed, not {components}")
-    moments = vector_moments(rows, vector, width)
-    values, axes = principal_axes(moments.scatter)
-    return Whitening(moments, values[:components] / max(moments.count, 1), axes[:components])
+    _check_components(components)
+    return Whitening.of(vector_moments(rows, vector, width), components)
 
 
 def vector_moments(rows: DataFrame, vector: str = "embedding", width: int | None = None) -> Moments:
@@ -122,6 +169,27 @@ def is_finite_vector(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, lambda entry: F.abs(entry) < float("inf")), F.lit(False))
 
 
+def _check_components(components: int | None) -> None:
+    if components is not None and components < 1:
+        raise ValueError(f"At least one component is needed, not {components}")
+
+
+def _transformed(
+    rows: DataFrame, vector: str, output: str, centre: np.ndarray | int, weights: np.ndarray, shift: np.ndarray | int
+) -> DataFrame:
+    """Set `output` to `(vector - centre) @ weights + shift`, or to null where the vector is not usable."""
+    shared = rows.sparkSession.sparkContext.broadcast((centre, weights, shift))
+
+    def transform(vectors: pa.Array) -> pa.Array:
+        centre, weights, shift = shared.value
+        matrix, is_usable = _usable(vectors, len(weights))
+        offsets = pa.array(offsets_of(is_usable * weights.shape[1]), pa.int32())
+        entries = ((matrix - centre) @ weights + shift).ravel()
+        return pa.ListArray.from_arrays(offsets, entries, mask=pa.array(~is_usable))
+
+    return rows.withColumn(output, map_arrays(transform, "array<double>", _as_doubles(vector)))
+
+
 def _as_doubles(vector: str) -> Column:
     return F.col(vector).cast("array<double>")
 

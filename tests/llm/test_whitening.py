@@ -1,9 +1,12 @@
+from dataclasses import astuple
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyflow.llm import cli
 from tallyflow.llm.kernels.eigen import pivoted_cholesky, principal_axes
-from tallyflow.llm.whitening import fit_whitening, vector_moments
+from tallyflow.llm.whitening import Moments, Whitening, fit_whitening, vector_moments
 from tallyflow.session import session_settings
 from tests.support.rows import INF, NAN, frame, rows_of
 
@@ -14,7 +17,7 @@ def table(spark, vectors):
     return frame(spark, enumerate(vectors), VECTORS)
 
 
-@pytest.mark.parametrize("rows, size", [(1, 1), (9, 2), (40, 7), (5, 12), (300, 64), (20, 64)])
+@pytest.mark.parametrize("rows, size", [(1, 1), (9, 2), (40, 7), (5, 12), (300, 64), (20, 64), (700, 225)])
 def test_axes_equal_those_of_the_dense_solver(rows, size):
     points = np.random.default_rng(size).normal(size=(rows, size))
     matrix, rank = points.T @ points, min(rows, size)
@@ -82,6 +85,44 @@ def test_without_any_variance_there_are_no_components(spark, vectors, expected):
     assert [vector for (vector,) in rows_of(model.apply(rows), "whitened")] == expected
 
 
+def moments_of(points):
+    centred = points - points.mean(axis=0)
+    return Moments(len(points), points.sum(axis=0), centred.T @ centred)
+
+
+def test_a_stored_fit_takes_in_new_vectors_as_if_all_were_fitted_at_once(spark, tmp_path):
+    random = np.random.default_rng(5)
+    points = random.normal(size=(90, 5)) @ random.normal(size=(5, 5)) + 1e4
+    # One dimension never varies, and one does only from the old vectors to the new.
+    points[:, 3], points[:, 4] = 0.1, np.arange(90) < 67
+    for name, vectors in (("old", points[:67].tolist()), ("new", [*points[67:].tolist(), None, *[[1.0]] * 30])):
+        table(spark, vectors).coalesce(1).write.parquet(f"{tmp_path}/{name}")
+    cli.main(["fit-whitening", f"--input={tmp_path}/old", f"--output={tmp_path}/first", "--components=1"])
+    cli.main(["fit-whitening", f"--input={tmp_path}/new", f"--output={tmp_path}/both", f"--extend={tmp_path}/first"])
+    cli.main(["whiten", f"--input={tmp_path}/new", f"--output={tmp_path}/white", f"--model={tmp_path}/both"])
+
+    model = Whitening.load(spark, f"{tmp_path}/both")
+    assert model.moments.count == 90
+    assert model.variances == pytest.approx(np.linalg.eigvalsh(np.cov(points.T, bias=True))[:0:-1], rel=1e-9)
+    restored = rows_of(model.restore(spark.read.parquet(f"{tmp_path}/white")), "vec_id", "restored")
+    assert np.array([vector for _, vector in restored[:23]]) == pytest.approx(points[67:], abs=1e-9)
+    assert [vector for _, vector in restored[23:]] == [None] * 31
+
+
+@pytest.mark.parametrize("rows, width", [(20, 4), (1, 3), (1, 0)])
+def test_a_fit_comes_back_exactly_also_without_components(spark, tmp_path, rows, width):
+    model = Whitening.of(moments_of(np.random.default_rng(6).normal(size=(rows, width))), components=2)
+    model.save(spark, f"{tmp_path}/fit")
+    np.testing.assert_equal(astuple(Whitening.load(spark, f"{tmp_path}/fit")), astuple(model))
+
+
+def test_moments_of_no_vectors_add_nothing_and_those_of_another_width_are_refused():
+    nothing, some = Moments(0, np.zeros(0), np.zeros((0, 0))), moments_of(np.eye(3))
+    assert nothing + some is some and some + nothing is some
+    with pytest.raises(ValueError, match="width"):
+        some + moments_of(np.eye(2))
+
+
 def test_impossible_requests_are_refused(spark):
     with pytest.raises(ValueError, match="component"):
         fit_whitening(table(spark, []), components=0)
