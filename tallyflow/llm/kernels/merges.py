@@ -1,13 +1,20 @@
-"""Byte-pair encoding from a score-ordered agenda."""
+"""Byte-pair encoding from a score-ordered agenda: a heap for one word, or the rows of a matrix for many short ones."""
 
 from array import array
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from heapq import heapify, heappop, heappush
 
+import numpy as np
+
+from tallyflow.llm.kernels.ragged import offsets_of
+
 # An entry of the agenda is one number, with the cost in its high bits, then the pair's start, then its length.
 _COST_SHIFT, _START_SHIFT = 42, 10
 _START_MASK, _LENGTH_MASK = 2**32 - 1, 2**10 - 1
 
+_CODE_POINTS = 0x110000
+_NEVER, _ABSORBED = 2**62, -1
+
 
 def merge_symbols(word: str, costs: Mapping[str, int]) -> list[str]:
     """Merge the characters of `word` into pieces: the cheapest adjacent pair first, the leftmost among equals.
@@ -36,3 +43,53 @@ def merge_symbols(word: str, costs: Mapping[str, int]) -> list[str]:
         if end < size and (cost := cost_of(word[start:after])) is not None:
             heappush(agenda, cost << _COST_SHIFT | start << _START_SHIFT | after - start)
     return [word[start:end] for start, end in enumerate(ends[:size]) if end]
+
+
+class MergeTable:
+    """The pairs of symbols that spell a piece. A character's symbol is its code point, and longer pieces follow."""
+
+    def __init__(self, costs: Mapping[str, int]):
+        self._pieces = [piece for piece in costs if len(piece) > 1]
+        symbols = {character: ord(character) for character in set("".join(costs))}
+        symbols |= {piece: symbol for symbol, piece in enumerate(self._pieces, _CODE_POINTS)}
+        pairs = [
+            (left << 32 | right, costs[piece], symbols[piece])
+            for piece in self._pieces
+            for cut in range(1, len(piece))
+            if (left := symbols.get(piece[:cut])) is not None and (right := symbols.get(piece[cut:])) is not None
+        ]
+        table = np.array([*pairs, (_NEVER, _NEVER, _ABSORBED)])
+        self._keys, self._costs, self._merged = table[table[:, 0].argsort()].T.copy()
+
+    def text_of(self, symbol: int) -> str:
+        return chr(symbol) if symbol < _CODE_POINTS else self._pieces[symbol - _CODE_POINTS]
+
+    def merge(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of what `merge_symbols` makes of each word, and the offsets of each word's symbols.
+
+        The words with one number of symbols are the rows of a matrix. All take the cheapest pair of their agenda at
+        once, and then join the words that are one shorter. The time for a word grows with the square of its length.
+        """
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        symbols = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64)
+        costs, merged = self._look_up(symbols[:-1], symbols[1:])
+        offsets, places = offsets_of(lengths), np.empty((0, lengths.max(initial=0)), np.int64)
+        for width in range(places.shape[1], 1, -1):
+            places = np.vstack([places, offsets[:-1][lengths == width, None] + np.arange(width)])
+            agendas = costs[places[:, :-1]]
+            goes_on = agendas.min(axis=1) < _NEVER
+            places, best, rows = places[goes_on], agendas.argmin(axis=1)[goes_on], np.arange(goes_on.sum())
+            symbols[places[rows, best]], symbols[places[rows, best + 1]] = merged[places[rows, best]], _ABSORBED
+            places = places[np.arange(width) != best[:, None] + 1].reshape(-1, width - 1)
+            for column in (best - 1, best):
+                paired = rows[(column >= 0) & (column < width - 2)]
+                left, right = places[paired, column[paired]], places[paired, column[paired] + 1]
+                costs[left], merged[left] = self._look_up(symbols[left], symbols[right])
+        stays = symbols != _ABSORBED
+        return symbols[stays], offsets_of(stays)[offsets]
+
+    def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair's cost, and the symbol that it merges into."""
+        keys = left << 32 | right
+        found = np.searchsorted(self._keys, keys)
+        return np.where(self._keys[found] == keys, self._costs[found], _NEVER), self._merged[found]

@@ -10,7 +10,7 @@ size in memory. Only a run without any such place, as of one letter, takes more:
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tallyflow.llm.batches import map_arrays, map_batches, map_texts, text_or_empty, text_slices
 from tallyflow.llm.kernels.memo import TOKEN, WordMemo
-from tallyflow.llm.kernels.merges import merge_symbols
+from tallyflow.llm.kernels.merges import MergeTable, merge_symbols
 from tallyflow.llm.kernels.ragged import flat_bytes, to_binary
 from tallyflow.llm.workers import kept_for_stage
 
@@ -32,6 +32,8 @@ DEFAULT_CHECK_EVERY = 1
 
 # A text that is alone in its slice is handled in stretches of about so many bytes, or ids.
 _STRETCH = 256 * 1024
+# Segments of up to so many characters are merged many at once.
+_SHORT_SEGMENT = 64
 
 _SPACE_SYMBOL = "\u2581"
 _REPLACEMENT = "\ufffd"
@@ -137,7 +139,7 @@ class PieceCodec:
         self._may_cut[:, 0x80:0xC0] = False
         for left, right in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
             self._may_cut[left, right] = False
-        self._memo = WordMemo(self._encode_segments)
+        self._merges, self._memo = MergeTable(self._costs), WordMemo(self._encode_segments)
 
     def encode(self, texts: pa.Array, check_every: int) -> pa.Array:
         """The packed ids of each text."""
@@ -208,7 +210,8 @@ class PieceCodec:
         return texts
 
     def _encode_segments(self, segments: list[str]) -> list[bytes]:
-        encoded = list(map(self._encode_segment, segments))
+        short = iter(self._encode_short([segment for segment in segments if len(segment) <= _SHORT_SEGMENT]))
+        encoded = [next(short) if len(part) <= _SHORT_SEGMENT else self._encode_long(part) for part in segments]
         self._check(segments, encoded)
         return encoded
 
@@ -218,9 +221,19 @@ class PieceCodec:
         if not by_library.endswith(self._spell(_DIVIDER).join([b"", *encoded, b""])):
             raise ValueError(_MISMATCH)
 
-    def _encode_segment(self, segment: str) -> bytes:
+    def _encode_short(self, segments: list[str]) -> list[bytes]:
+        symbols, offsets = self._merges.merge(segments)
+        coded = pa.array(symbols).dictionary_encode()
+        distinct = self._packed(map(self._merges.text_of, coded.dictionary.to_numpy().tolist()))
+        data, symbol_offsets = flat_bytes(pa.array(distinct, pa.large_binary()).take(coded.indices))
+        return to_binary(data, symbol_offsets[offsets]).to_numpy(zero_copy_only=False).tolist()
+
+    def _encode_long(self, segment: str) -> bytes:
+        return b"".join(self._packed(merge_symbols(segment, self._costs)))
+
+    def _packed(self, pieces: Iterable[str]) -> list[bytes]:
         known = self._ids.get
-        return b"".join([known(piece) or self._spell(piece) for piece in merge_symbols(segment, self._costs)])
+        return [known(piece) or self._spell(piece) for piece in pieces]
 
     def _spell(self, character: str) -> bytes:
         return b"".join(self._byte_ids[byte] for byte in character.encode())

@@ -1,4 +1,5 @@
 import hashlib
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from tallyflow.llm import sentence_pieces
-from tallyflow.llm.kernels.merges import merge_symbols
+from tallyflow.llm.kernels.merges import MergeTable, merge_symbols
 from tallyflow.llm.queries import sentence_piece_round_trip
 from tallyflow.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces
 from tests.llm.corpora import assert_extra_columns_pass, documents, in_order, odd_rows, stored_rows
@@ -36,6 +37,18 @@ def test_the_best_pair_merges_first_and_the_leftmost_among_equals():
     assert merge_symbols("abcd", {"bc": 1, "ab": 2, "cd": 2, "abc": 4, "bcd": 3}) == ["a", "bcd"]
 
 
+@settings(max_examples=300, deadline=None)
+@given(
+    st.lists(st.text("ab\0😀x", max_size=12), max_size=8),
+    st.dictionaries(st.text("ab\0😀", min_size=1, max_size=3), st.integers(0, 3), min_size=20) | st.just({}),
+)
+def test_many_words_at_once_merge_as_each_does_alone(words, costs):
+    table = MergeTable(costs)
+    symbols, offsets = table.merge(words)
+    merged = [list(map(table.text_of, symbols[start:end])) for start, end in pairwise(offsets)]
+    assert merged == [merge_symbols(word, costs) for word in words]
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text() | st.text(" ▁\n\r.=-the<s>é文", max_size=80), min_size=1, max_size=5))
 def test_encodes_like_the_library(codec, library, texts):
@@ -48,10 +61,14 @@ def test_decodes_any_ids_like_the_library(codec, library, rows):
     assert codec.decode(pa.array(map(packed, rows)), 100).to_pylist() == [library.decode(ids) or "" for ids in rows]
 
 
-def test_a_difference_from_the_library_fails(piece_model, monkeypatch):
-    monkeypatch.setattr(sentence_pieces, "merge_symbols", lambda word, costs: list(word))
+@pytest.mark.parametrize(
+    "name, merging_nothing, text",
+    [("MergeTable", lambda costs: MergeTable({}), "the end"), ("merge_symbols", lambda word, _: [*word], "the" * 30)],
+)
+def test_a_difference_from_the_library_fails(piece_model, monkeypatch, name, merging_nothing, text):
+    monkeypatch.setattr(sentence_pieces, name, merging_nothing)
     with pytest.raises(ValueError, match="encodes a text differently"):
-        PieceCodec(Path(piece_model).read_bytes()).encode(pa.array(["the end"]), 1)
+        PieceCodec(Path(piece_model).read_bytes()).encode(pa.array([text]), 1)
 
 
 def test_a_wrong_cut_in_any_text_fails(piece_model):
