@@ -143,13 +143,15 @@ class KeyedTable:
     def _present(self, key_filter: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         log, *bucketed = map(key_filter, self._parts(snapshot := self._snapshot()))
         batches = len(self._log(snapshot).current())
-        # Spark sees that the two sides are partitioned alike only if the side without a table name comes first.
-        rows = log.repartition(_buckets(snapshot), *self.keys).union(*bucketed) if snapshot else log
-        rows = self._one_per_key(rows) if batches + len(bucketed) > 1 else rows
-        return rows.where(~F.col(DELETED)).select(*self.columns)
+        parts = [log.repartition(_buckets(snapshot), *self.keys), *bucketed] if snapshot else [log]
+        # Unless the keys are renamed, a filter on them hides from Spark that the two sides are partitioned alike.
+        renamed = [f"_key_{key}" for key in self.keys]
+        rows = reduce(DataFrame.union, (part.withColumnsRenamed(dict(zip(self.keys, renamed))) for part in parts))
+        rows = self._one_per_key(rows, renamed) if batches + len(bucketed) > 1 else rows
+        return rows.where(~F.col(DELETED)).withColumnsRenamed(dict(zip(renamed, self.keys))).select(*self.columns)
 
-    def _one_per_key(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, [*self.precedence, _BATCH])
+    def _one_per_key(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return latest_per_key(rows, keys, [*self.precedence, _BATCH])
 
     def _keep_log_short(self) -> None:
         if len(self._log(snapshot := self._snapshot()).current()) < self.compact_after:
@@ -158,7 +160,8 @@ class KeyedTable:
         if log.count() >= _REWRITE_SHARE * sum(rows.count() for rows in bucketed):
             self.compact()
         else:
-            self._log(snapshot).write(self._one_per_key(log).write.format("parquet"), self.label(), is_whole=True)
+            merged = self._one_per_key(log, self.keys)
+            self._log(snapshot).write(merged.write.format("parquet"), self.label(), is_whole=True)
 
     def _write_snapshot(self, rows: DataFrame, count: int, label: str) -> None:
         """The buckets double in number as the table grows, so that most compactions find the rows in place."""
@@ -206,10 +209,10 @@ class KeyedTable:
 class CounterTable(KeyedTable):
     """A keyed table in which an upsert adds to the stored numbers without reading them. A key goes when all are 0."""
 
-    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+    def _one_per_key(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         totals: dict[str, Column] = {name: F.sum(name) for name in self.columns if name not in self.keys}
         totals |= {DELETED: reduce(and_, (total == 0 for total in totals.values())), _BATCH: F.max(_BATCH)}
-        return rows.groupBy(*self.keys).agg(*(total.alias(name) for name, total in totals.items()))
+        return rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
 
 
 def _buckets(snapshot: Version) -> int:

@@ -143,7 +143,8 @@ def test_the_click_store_and_counters_leave_their_snapshots_in_place_too(spark,
     for table in (store, counters):
         table.replace(clicks)
         table.upsert(clicks, "change")
-    for rows in (flatten(store.read()).select("url", "ts"), counters.read()):
+    filtered = store.read().where("click_id > 'k'"), counters.read(lambda rows: rows.dropna(subset="url"))
+    for rows in (flatten(store.read()).select("url", "ts"), counters.read(), *filtered):
         assert below_the_first_shuffle(explain(rows), "Bucketed: true")[-1].startswith("AdaptiveSparkPlan")
 
 
