@@ -1,13 +1,14 @@
 """Dropping the rows of unwanted keys before they are shuffled, also when the wanted keys are too many to broadcast."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators.joins import fits_broadcast, row_bytes
+from tallyflow.operators.skew import HotKeys
 from tallyflow.workspace import materialize
 
 BLOOM_SETTINGS = "spark.sql.optimizer.runtime.bloomFilter"
@@ -17,6 +18,12 @@ BLOOM_SETTINGS = "spark.sql.optimizer.runtime.bloomFilter"
 _BITS_PER_KEY = 10
 _MOST_BITS = 8 * 64 * 1024 * 1024
 
+# Up to so many keys are named in a scan's filter, if none has more than so many bytes.
+_NAMED_KEYS = 200
+_NAMED_KEY_BYTES = 1024
+
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 def as_bloom_source(rows: DataFrame, key: str) -> DataFrame:
     """The rows with a whole-number `key`, stored such that Spark builds a Bloom filter when they are joined on it.
@@ -40,18 +47,52 @@ class KeyFilter:
 
     columns: Sequence[str]
     hashes: DataFrame
+    is_broadcast: bool
 
     @classmethod
     def of(cls, wanted: DataFrame, columns: Sequence[str], at_most: int) -> "KeyFilter":
-        """`at_most` is a measured bound on the number of `wanted` rows."""
-        hashes = wanted.select(F.xxhash64(*columns).alias("_wanted"))
-        if fits_broadcast(wanted.sparkSession, at_most * row_bytes(1)):
-            return cls(columns, F.broadcast(hashes))
-        return cls(columns, as_bloom_source(hashes.distinct(), "_wanted"))
+        """`at_most` is a measured bound on the number of `wanted` rows. If that is large, their keys are counted."""
+        spark, hashes = wanted.sparkSession, wanted.select(F.xxhash64(*columns).alias("_wanted"))
+        if not fits_broadcast(spark, at_most * row_bytes(1)):
+            hashes = as_bloom_source(hashes.distinct(), "_wanted")
+            if not fits_broadcast(spark, hashes.count() * row_bytes(1)):
+                return cls(columns, hashes, is_broadcast=False)
+        return cls(columns, F.broadcast(hashes), is_broadcast=True)
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.hashes, F.xxhash64(*self.columns) == F.col("_wanted"), "left_semi")
 
+    def by_heat(self, rows: DataFrame) -> list[RowFilter]:
+        """Filters that share this one's keys among them, such that no hot key of `rows` is shuffled for a join.
+
+        Without a broadcast, the join would bring all rows of a key to one task. So the first filter leaves out the hot
+        keys beforehand, and a second one, if any of them are wanted, picks those by name.
+        """
+        if self.is_broadcast or not (hot := HotKeys.estimate(rows, self.columns)):
+            return [self]
+        wanted = self.hashes.where(F.col("_wanted").isin(*hot.hashes)).collect()
+        named = HotKeys(self.columns, [value for (value,) in wanted])
+        filters = [lambda part: self(hot.split(part)[0])]
+        return [*filters, lambda part: named.split(part)[1]] if named else filters
+
+
+def text_key_filter(wanted: DataFrame, key: str) -> RowFilter:
+    """A `KeyFilter` on one text column that also lets scans skip files, buckets and pages without a wanted key.
+
+    A few keys are named. Of more, the range is given, which helps where new keys follow old ones. Keys that are null,
+    very long or not UTF-8 cannot be handed to a scan; with one of those, all rows are read and compared.
+    """
+    is_plain = F.isnotnull(key) & F.is_valid_utf8(key) & (F.octet_length(key) <= _NAMED_KEY_BYTES)
+    count, others = wanted.agg(F.count("*"), F.count_if(~is_plain)).first()
+    if others:
+        return KeyFilter.of(wanted, [key], count)
+    if count <= _NAMED_KEYS:
+        is_named = F.col(key).isin([value for (value,) in wanted.select(key).collect()])
+        return lambda rows: rows.where(is_named)
+    in_range = F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first())
+    by_hash = KeyFilter.of(wanted, [key], count)
+    return lambda rows: by_hash(rows.where(in_range))
+
 
 def _make_room(spark: SparkSession, keys: int, size: int) -> None:
     """Raise the session's limits for runtime filters if they are meant for fewer keys, by default a million.

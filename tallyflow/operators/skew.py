@@ -1,7 +1,7 @@
 """Finding the keys that hold too many rows for one task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,9 @@ _DEFAULT_HOT_KEY_ROWS = 100_000
 # ordinary route with all its rows.
 _MOST_HOT_KEYS = 10_000
 
+# A sketch with n counters finds every key that holds more than about 3 / n of the rows, and takes 16 bytes for each.
+_FEWEST_COUNTERS, _MOST_COUNTERS = 48, 3_000
+
 _PIECES_PER_TASK = 4
 _MOST_SLICES = 100_000
 _MOST_SALTS = 1_024
@@ -69,13 +72,31 @@ class HotKeys:
         if hot and rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None) is None:
             partition_rows = rows.agg(size).first()[0] / shuffle_partitions(rows.sparkSession)
             hot = [row for row in hot if row["size"] > partition_rows]
-        if not hot:
+        return cls._of_sizes(rows.sparkSession, keys, dict(hot))
+
+    @classmethod
+    def estimate(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Find the keys with more than `hot_key_rows` by a frequent-items sketch. This reads the key columns only.
+
+        `find` shuffles a count for every key, and this one small sketch for each core. It may miss a key that is
+        smaller than an average shuffle partition, or than a thousandth of the rows.
+        """
+        spark = rows.sparkSession
+        counters = min(max(3 * shuffle_partitions(spark), _FEWEST_COUNTERS), _MOST_COUNTERS)
+        hashes = rows.select(F.xxhash64(*keys).alias("hash")).coalesce(spark.sparkContext.defaultParallelism)
+        frequent = hashes.selectExpr(f"approx_top_k(hash, {counters}, {counters})").first()[0]
+        limit = hot_key_rows(spark)
+        return cls._of_sizes(spark, keys, {value: size for value, size in frequent if size > limit})
+
+    @classmethod
+    def _of_sizes(cls, spark: SparkSession, keys: Sequence[str], sizes: Mapping[int, int]) -> "HotKeys":
+        if not sizes:
             return cls(keys)
-        pieces = [math.ceil(row["size"] / slice_rows(rows.sparkSession)) for row in hot]
+        rows_per_piece = slice_rows(spark)
+        pieces = [math.ceil(size / rows_per_piece) for size in sizes.values()]
         # Beyond a few pieces for each task of a shuffle, more would balance nothing.
-        most_pieces = min(_PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), _MOST_SLICES)
-        slices, salts = min(sum(pieces), most_pieces), min(max(pieces), most_pieces, _MOST_SALTS)
-        return cls(keys, [row["hash"] for row in hot], slices, salts)
+        most_pieces = min(_PIECES_PER_TASK * shuffle_partitions(spark), _MOST_SLICES)
+        return cls(keys, list(sizes), min(sum(pieces), most_pieces), min(max(pieces), most_pieces, _MOST_SALTS))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators.joins import join_matching_nulls
 from tallyflow.operators.keys import DELETED
-from tallyflow.operators.prefilters import KeyFilter
+from tallyflow.operators.prefilters import KeyFilter, text_key_filter
 from tallyflow.plans.clicks.report_deltas import REPORTED_FIELDS, as_report, change_in_totals, totals_of
 from tallyflow.plans.clicks.reports import REPORT_KEY
 from tallyflow.plans.clicks.store import ClickStore, flatten
@@ -66,7 +66,7 @@ class LiveReport:
         if changed is None:
             self.counted.replace(flatten(self.store.read()), f"{_FROM_NOTHING}_{position}")
         else:
-            by_id = KeyFilter.of(changed, ["click_id"], changed.count())
+            by_id = text_key_filter(changed, "click_id")
             now = flatten(self.store.read(by_id)).selectExpr(*REPORTED_FIELDS, "1 AS sign")
             before = self.counted.read(by_id).selectExpr(*REPORTED_FIELDS, "-1")
             moves = now.union(before).groupBy(*REPORTED_FIELDS).agg(F.sum("sign").alias("sign")).where("sign <> 0")
@@ -79,7 +79,7 @@ class LiveReport:
                 self.totals.replace(totals_of(self.counted.read()), step)
             else:
                 moves = changes.selectExpr(*REPORTED_FIELDS, f"if({DELETED}, -1, 1) AS sign")
-                self.totals.upsert(change_in_totals(moves, self.counted.read), step)
+                self.totals.upsert(change_in_totals(moves, self.counted), step)
         if index:
             self._publish(step, index)
 

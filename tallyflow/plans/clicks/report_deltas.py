@@ -4,7 +4,6 @@ A change is a set of `moves`: clicks with a `sign` of 1 if they come and of -1 i
 The totals are whole numbers, so no error builds up however many changes are applied.
 """
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +16,7 @@ from tallyflow.operators.sequences import Sequences
 from tallyflow.operators.skew import HotKeys
 from tallyflow.plans.clicks.journeys import is_tracked
 from tallyflow.plans.clicks.reports import REPORT_KEY, clicks_and_users
+from tallyflow.sources.keyed_table import KeyedTable
 from tallyflow.workspace import materialize
 
 # What the report needs to know of a click.
@@ -26,9 +26,6 @@ TOTALS = ("num_clicks", "num_unique_users", "timed_clicks", "micros_spent")
 _VISITOR = ("user_id", *REPORT_KEY)
 _ORDER = ("ts", "click_id")
 
-# Reads the clicks as they are after the moves, through a filter.
-ReadClicks = Callable[[KeyFilter], DataFrame]
-
 
 def totals_of(clicks: DataFrame) -> DataFrame:
     """The totals of each page and country, from all clicks."""
@@ -44,32 +41,41 @@ def as_report(totals: DataFrame) -> DataFrame:
     return totals.select(*REPORT_KEY, "num_clicks", "num_unique_users", mean.alias("avg_time_spent"))
 
 
-def change_in_totals(moves: DataFrame, read_clicks: ReadClicks) -> DataFrame:
-    """What stored `moves` add to the totals that they change. No clicks are asked for but those of their users."""
+def change_in_totals(moves: DataFrame, clicks: KeyedTable) -> DataFrame:
+    """What stored `moves` add to the totals that they change, given all `clicks` as they are after the moves.
+
+    Other users' clicks are dropped at the scan. However many the moves are, the past of a user who holds a large
+    share of all clicks takes a route of its own, on which it is reduced in the tasks that read it.
+    """
     count = moves.count()
     parts = [
         moves.select(*REPORT_KEY, F.col("sign").alias("num_clicks")),
-        _change_in_users(moves, read_clicks(KeyFilter.of(moves.dropna(subset="user_id"), _VISITOR, count))),
-        _change_in_time(moves.where(is_tracked()), read_clicks, count),
+        _change_in_users(moves.dropna(subset="user_id"), clicks, count),
+        _change_in_time(moves.where(is_tracked()), clicks, count),
     ]
     together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     summed = together.groupBy(*REPORT_KEY).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in TOTALS))
     return summed.where(" OR ".join(f"{name} <> 0" for name in TOTALS))
 
 
-def _change_in_users(moves: DataFrame, clicks: DataFrame) -> DataFrame:
+def _change_in_users(moves: DataFrame, clicks: KeyedTable, count: int) -> DataFrame:
     """A user joins a group with their first click in it, and leaves it with their last."""
-    counted = clicks.selectExpr(*_VISITOR, "1 AS now", "0 AS gained").union(moves.selectExpr(*_VISITOR, "0", "sign"))
+    routes = KeyFilter.of(moves, _VISITOR, count).by_heat(clicks.read_files())
+    theirs = reduce(DataFrame.union, map(clicks.read, routes))
+    counted = theirs.selectExpr(*_VISITOR, "1 AS now", "0 AS gained").union(moves.selectExpr(*_VISITOR, "0", "sign"))
     visitors = counted.dropna(subset="user_id").groupBy(*_VISITOR)
     return visitors.agg(F.expr("int(sum(now) > 0) - int(sum(now) > sum(gained)) AS num_unique_users")).drop("user_id")
 
 
-def _change_in_time(moves: DataFrame, read_clicks: ReadClicks, count: int) -> DataFrame:
+def _change_in_time(moves: DataFrame, clicks: KeyedTable, count: int) -> DataFrame:
     """The time spent along the users' journeys as they are, less that along them as they were.
 
     A click that comes or goes also changes the time spent on the one before it, which may be in any group.
     """
-    near = _near_moves(read_clicks(KeyFilter.of(moves, ["user_id"], count)).where(is_tracked()), moves, count)
+    routes = KeyFilter.of(moves, ["user_id"], count).by_heat(clicks.read_files())
+    own_moves = [route(moves) for route in routes] if len(routes) > 1 else [moves]
+    parts = (_near_moves(clicks.read(route).where(is_tracked()), own, count) for route, own in zip(routes, own_moves))
+    near = reduce(DataFrame.union, parts)
     marked = near.selectExpr(*REPORTED_FIELDS, "1 AS now", "1 AS before")
     marked = marked.union(moves.selectExpr(*REPORTED_FIELDS, "0", "-sign")).groupBy(*REPORTED_FIELDS)
     sides = marked.agg(F.array(F.sum("now"), -F.sum("before")).alias("signs"))
@@ -87,6 +93,9 @@ def _near_moves(clicks: DataFrame, moves: DataFrame, count: int) -> DataFrame:
     """
     user, day = F.xxhash64("user_id").alias("user_hash"), date_of("ts")
     days, clicks = moves.groupBy(user).agg(F.collect_set(day).alias("days")), clicks.select("*", user, day.alias("day"))
+    if not fits_broadcast(moves.sparkSession, count * row_bytes(5)):
+        days = materialize(days)
+        count = days.agg(F.sum(F.size("days"))).first()[0] or 0
     if fits_broadcast(moves.sparkSession, count * row_bytes(5)):
         clicks = clicks.join(F.broadcast(days), "user_hash")
     else:

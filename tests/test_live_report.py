@@ -7,10 +7,13 @@ from random import Random
 
 import pytest
 
+from tallyflow.operators.joins import BROADCAST_BYTES_SETTING
+from tallyflow.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyflow.plans.clicks import live_report
 from tallyflow.plans.clicks.live_report import LiveReport
 from tallyflow.plans.clicks.reports import REPORT_SCHEMA, page_report
 from tallyflow.plans.clicks.store import flatten, open_click_store
+from tallyflow.session import session_settings
 from tallyflow.sources.indexes import JsonFolder
 from tallyflow.sources.keyed_table import CounterTable
 from tallyflow.streaming.ingest import publish_report
@@ -126,15 +129,16 @@ def test_a_group_that_only_a_whole_publication_has_seen_is_withdrawn(store, inde
     assert_is_current(store, index)
 
 
-@pytest.mark.parametrize("user, is_large", [("crawler", False), ("u7", True)])
-def test_neither_other_users_nor_a_crawler_s_past_are_shuffled(spark, request, store, upsert, user, is_large):
-    def bytes_shuffled_by_a_refresh():
-        earlier = set(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*.data"))
-        LiveReport(store).refresh()
-        files = set(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*.data")) - earlier
-        return sum(file.stat().st_size for file in files if file.exists())
-
-    # Made-up clicks over 200 days, half of them in the snapshot and half in the log.
+def bytes_shuffled_by_a_refresh(store):
+    folder = Path(store.spark.conf.get("spark.local.dir"))
+    earlier = set(folder.rglob("shuffle_*.data"))
+    LiveReport(store).refresh()
+    return sum(file.stat().st_size for file in set(folder.rglob("shuffle_*.data")) - earlier if file.exists())
+
+
+@pytest.fixture
+def long_past(spark, store):
+    """Made-up clicks over 200 days, half of them in the snapshot and half in the log. A third are a crawler's."""
     clicks = spark.range(60_000).selectExpr(
         "md5(string(id)) AS click_id",
         "struct(if(id % 3 = 0, 'crawler', 'u' || id % 2000) AS user_id, "
@@ -143,9 +147,21 @@ def test_neither_other_users_nor_a_crawler_s_past_are_shuffled(spark, request, s
     store.replace(clicks.where("click_id < '8'"))
     store.upsert(clicks.where("click_id >= '8'"), "backlog")
     LiveReport(store).refresh()
+
+
+@pytest.mark.parametrize("user, is_large", [("crawler", False), ("u7", True)])
+def test_neither_other_users_nor_a_crawler_s_past_are_shuffled(request, store, upsert, long_past, user, is_large):
     upsert(("new", user, at("10:00"), "/3", None))
     if is_large:
         request.getfixturevalue("as_if_large")
     # The ids alone would take two million bytes.
-    assert bytes_shuffled_by_a_refresh() < 150_000
+    assert bytes_shuffled_by_a_refresh(store) < 150_000
+    assert_same_rows(LiveReport(store).read(), page_report(flatten(store.read())))
+
+
+def test_a_crawler_s_past_stays_in_place_among_users_too_many_to_broadcast(store, upsert, long_past, as_if_large):
+    upsert(*((f"new-{user}", user, at("10:00"), "/3", None) for user in ("crawler", "u1", "u2", "u4", "u5", "u7")))
+    with session_settings(store.spark, {BROADCAST_BYTES_SETTING: 100, HOT_KEY_ROWS_SETTING: 2000}):
+        # The ids of the crawler's clicks alone would take 640,000 bytes.
+        assert bytes_shuffled_by_a_refresh(store) < 300_000
     assert_same_rows(LiveReport(store).read(), page_report(flatten(store.read())))
