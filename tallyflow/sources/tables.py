@@ -20,7 +20,7 @@ from pyspark.sql.types import DataType, DecimalType, DoubleType, StructField, St
 
 from tallyflow.functions.times import date_of, time_literal
 from tallyflow.session import session_settings
-from tallyflow.sources.folders import VersionedFolder, absolute_path, fingerprint, hadoop_path
+from tallyflow.sources.folders import VersionedFolder, absolute_path, fingerprint, hadoop_path, path_exists
 from tallyflow.sources.metastore import CatalogEntry, quoted
 
 logger = logging.getLogger(__name__)
@@ -234,10 +234,7 @@ class ExistingTable:
         finally:
             self.spark.sql(f"DROP TABLE {draft.name}")
         before_switch()
-        for old, new in ((home, f"{home}.replaced-{token}"), (f"{home}.new-{token}", home)):
-            file_system, source = hadoop_path(self.spark, old)
-            if file_system.exists(source) and not file_system.rename(source, hadoop_path(self.spark, new)[1]):
-                raise OSError(f"Could not rename {old} to {new}")
+        _exchange_folders(self.spark, home, f"{home}.new-{token}", f"{home}.replaced-{token}")
         logger.warning("The former rows of %s are kept in %s.replaced-%s", self.name, home, token)
         if facts.get("partition_columns"):
             self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
@@ -253,6 +250,22 @@ def rows_between(
     return rows.where(F.col(by.name).between(*map(by.of, bounds))).drop(by.name) if by else rows
 
 
+def _exchange_folders(spark: SparkSession, home: str, new: str, aside: str) -> None:
+    """Move `home` aside and `new` into its place. If only the first succeeds, it is undone."""
+
+    def move(source: str, target: str) -> None:
+        file_system, path = hadoop_path(spark, source)
+        if file_system.exists(path) and not file_system.rename(path, hadoop_path(spark, target)[1]):
+            raise OSError(f"Could not rename {source} to {target}")
+
+    move(home, aside)
+    try:
+        move(new, home)
+    finally:
+        if not path_exists(spark, home) and path_exists(spark, new):
+            move(aside, home)
+
+
 def _admit_columns(spark: SparkSession, table: str, required: StructType, addable: Sequence[StructField]) -> None:
     actual = {field.name.lower(): field.dataType for field in spark.table(table).schema}
     faults = []

@@ -18,6 +18,7 @@ from tallyflow.plans.series.audit import read_cursor, record_span, resync_audit
 from tallyflow.plans.series.load import SeriesLoader
 from tallyflow.plans.series.settings import LoadSettings
 from tallyflow.plans.series.target import BY_MONTH
+from tallyflow.sources import tables
 from tallyflow.sources.datasets import SCHEMAS
 from tallyflow.sources.tables import ExistingTable, SchemaMismatch, Span, Table
 from tests.support.comparison import assert_same_rows, run_sql
@@ -189,6 +190,21 @@ def test_a_refresh_that_fails_leaves_rows_and_audit_alone(spark, tmp_path, their
     assert (rows_of(table.read()), rows_of(audit.read()), read_cursor(audit)) == before
 
 
+def test_the_old_rows_are_put_back_if_the_new_folder_cannot_take_their_place(their_table, loader, monkeypatch):
+    def refuse_new_folders(spark, path, find=tables.hadoop_path):
+        if ".new-" in path:
+            raise OSError("no lease")
+        return find(spark, path)
+
+    table = their_table(LAST)
+    before = rows_of(table.read())
+    monkeypatch.setattr(tables, "hadoop_path", refuse_new_folders)
+    with pytest.raises(OSError, match="no lease"):
+        loader(table, replace_existing=True).refresh()
+    table.spark.catalog.refreshTable(table.name)
+    assert rows_of(table.read().drop("mean")) == before
+
+
 def test_a_table_with_a_partition_elsewhere_is_not_refreshed(spark, tmp_path, their_table, loader):
     table = their_table(layout="by month")
     spark.sql(f"ALTER TABLE {table.name} ADD PARTITION (series_month = '2024-01-01') LOCATION '{tmp_path}/elsewhere'")
