@@ -30,6 +30,8 @@ KEYS_AT_ONCE = 1_000_000
 _HASHED_AT_ONCE = 16_384
 
 Batches = Iterator[pa.RecordBatch]
+# Keys, and how often each occurs; once if that is None.
+WeightedKeys = tuple[np.ndarray, np.ndarray | None]
 
 
 class DistinctKeys:
@@ -49,14 +51,14 @@ def shard_count(rows: DataFrame, keys: int) -> int:
 
 
 def count_keys(
-    rows: DataFrame, keys_of: Callable[[Batches], Iterator[np.ndarray]], names: Sequence[str], shards: int
+    rows: DataFrame, keys_of: Callable[[Batches], Iterator[WeightedKeys]], names: Sequence[str], shards: int
 ) -> DataFrame:
     """Each distinct key, in the columns `names`, with its `count`. `keys_of` turns a partition into blocks of keys."""
 
     def count_in_blocks(batches: Batches) -> Iterator[list]:
-        for block in keys_of(batches):
+        for block, weights in keys_of(batches):
             distinct = DistinctKeys(block, shards)
-            counted = np.column_stack([distinct.keys, np.bincount(distinct.places)])
+            counted = np.column_stack([distinct.keys, np.asarray(np.bincount(distinct.places, weights), np.int64)])
             yield [distinct.shards, pack(counted, distinct.offsets)]
 
     def count_in_shard(_: int, batches: Batches) -> Iterator[list]:

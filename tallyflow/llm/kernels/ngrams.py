@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyflow.llm.kernels.hashing import hash64
-from tallyflow.llm.kernels.ragged import split_words
+from tallyflow.llm.kernels.ragged import offsets_of, split_words
 
 # The token after a text's last word. In a history it stands for the places before the first one.
 BOUNDARY = 0
@@ -26,13 +27,6 @@ class Codebook:
     def __init__(self, frequent: Sequence[int] = ()):
         self.frequent = np.asarray(frequent, np.int64)
 
-    def tokens(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the codes of its words with A-Z in lower case, and a boundary."""
-        words, offsets = split_words(pc.ascii_lower(texts))
-        coded = words.dictionary_encode()
-        hashes = (hash64(coded.dictionary) >> np.uint64(2)).view(np.int64) | _HASH_MARK
-        return np.insert(self.shorten(hashes)[coded.indices.to_numpy()], offsets[1:], BOUNDARY)
-
     def shorten(self, codes: np.ndarray) -> np.ndarray:
         """Turn the codes of an empty book into those of this one."""
         ranks = self._index.get_indexer(codes) + 1
@@ -43,6 +37,34 @@ class Codebook:
         return pd.Index(self.frequent)
 
 
+class TokenBlock(NamedTuple):
+    """The codes of the distinct `words` of some texts, the boundary first, and each token's place among them."""
+
+    words: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "TokenBlock":
+        """For each text, its words with A-Z in lower case, and a boundary. The codes are those of an empty book."""
+        words, offsets = split_words(pc.ascii_lower(texts))
+        coded = words.dictionary_encode()
+        hashes = (hash64(coded.dictionary) >> np.uint64(2)).view(np.int64) | _HASH_MARK
+        return cls(np.append(BOUNDARY, hashes), np.insert(coded.indices.to_numpy() + 1, offsets[1:], BOUNDARY))
+
+    @classmethod
+    def joined(cls, parts: Sequence["TokenBlock"]) -> "TokenBlock":
+        """The texts of all parts. Frequent words come first, so that most places are small numbers."""
+        numbers, words = pd.factorize(np.concatenate([part.words for part in parts]))
+        counts = np.bincount(numbers, np.concatenate([np.bincount(part.places) for part in parts]))
+        order = np.append(BOUNDARY, 1 + np.argsort(-counts[1:], kind="stable"))
+        ranks, starts = np.argsort(order)[numbers], offsets_of(np.array([len(part.words) for part in parts]))
+        return cls(words[order], np.concatenate([ranks[at:].take(part.places) for at, part in zip(starts, parts)]))
+
+    @property
+    def tokens(self) -> np.ndarray:
+        return self.words.take(self.places)
+
+
 def grams(tokens: np.ndarray, length: int) -> np.ndarray:
     """A row for each token, with the `length` tokens that end in it. None reaches into an earlier text."""
     rows = np.full((len(tokens), length), BOUNDARY, np.int64)

@@ -26,11 +26,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm import exchange
-from tallyflow.llm.batches import map_arrays, map_groups, map_partitions, text_or_empty, text_slices
-from tallyflow.llm.exchange import Batches, DistinctKeys, count_keys, look_up, pack, shard_count, unpack
+from tallyflow.llm.batches import map_arrays, map_groups
+from tallyflow.llm.exchange import Batches, DistinctKeys, WeightedKeys, count_keys, look_up, shard_count, unpack
 from tallyflow.llm.kernels.ngrams import BOUNDARY, Codebook, discounted, good_turing_losses, grams
-from tallyflow.llm.kernels.ragged import chunks
+from tallyflow.llm.tokenized import TokenizedTexts, read_block, read_words, stored_rows
 from tallyflow.operators.skew import HotKeys
 from tallyflow.session import session_settings
 from tallyflow.workspace import materialize, new_folder
@@ -51,6 +50,9 @@ _BETWEEN_STEPS = {
 }
 _SUMMARY = "tokens long, total long, unknown double, sizes array<long>, losses array<array<double>>"
 
+# Documents that are both learned from and scored are best tokenized beforehand, which is then done only once.
+Texts = DataFrame | TokenizedTexts
+
 
 @dataclass(frozen=True)
 class KatzModel:
@@ -88,7 +90,7 @@ class KatzModel:
         """The histories of the n-grams of an order from 2 on."""
         return _read(self.spark, f"{self.folder}/histories/order={order}", order - 1, "total long, backoff double")
 
-    def score(self, docs: DataFrame, text: str = "text", pseudo_count: float = DEFAULT_PSEUDO_COUNT) -> DataFrame:
+    def score(self, docs: Texts, text: str = "text", pseudo_count: float = DEFAULT_PSEUDO_COUNT) -> DataFrame:
         """For each row, its `doc_id` and the log10 probability of its whole text as `score`.
 
         Of its `n_tokens`, `n_known` occur in the training texts. `base_score` is for comparison: the log10
@@ -98,25 +100,26 @@ class KatzModel:
         or repeated. Other columns are left out, and an empty table gives no rows. A task holds about a million
         tokens at once, or one longer text.
         """
+        texts = docs if isinstance(docs, TokenizedTexts) else TokenizedTexts.of(docs, text)
+        codebook = _share_codebook(self.spark, self.folder)
+        shards = shard_count(texts.blocks, max(texts.tokens, *self.sizes))
+        parts = [texts.blocks.drop("tokens")]
         with session_settings(self.spark, _BETWEEN_STEPS):
-            blocks = _token_blocks(docs, text, _share_codebook(self.spark, self.folder))
-            shards = shard_count(blocks, max(blocks.agg(F.sum("tokens")).first()[0] or 0, *self.sizes))
-            parts = [blocks.selectExpr("0L AS shard", "block", "doc_ids", "cell")]
             for order in range(1, self.order + 1):
-                parts.append(_answers(blocks, self.counts(order), order, order, shards))
+                parts.append(_answers(texts, codebook, self.counts(order), order, order, shards))
                 if order > 1:
-                    parts.append(_answers(blocks, self.histories(order), order, order - 1, shards))
+                    parts.append(_answers(texts, codebook, self.histories(order), order, order - 1, shards))
         numbered = (part.withColumn("part", F.lit(number)) for number, part in enumerate(parts))
         together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), numbered)
         base_total = self.tokens + pseudo_count * (self.sizes[0] + 1)
-        scorer = _BlockScorer(shards, self.total, self.unknown, self.losses, pseudo_count, base_total)
+        scorer = _BlockScorer(codebook, shards, self.total, self.unknown, self.losses, pseudo_count, base_total)
         columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
         scores = map_groups(together, "block", scorer, columns, ["part", "shard"])
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
 def train_katz(
-    docs: DataFrame,
+    docs: Texts,
     folder: str | None = None,
     order: int = DEFAULT_ORDER,
     cutoff: int = DEFAULT_CUTOFF,
@@ -125,52 +128,74 @@ def train_katz(
     """Count the n-grams up to `order` in all whole texts, and store a model in a new `folder`, or a scratch folder.
 
     Counts up to `cutoff` are discounted. A null text is an empty one, and repeated rows count again. From an
-    empty table every token is unknown, and has probability 1. The documents are read once for each order and once
-    more, so they are best given as a stored table.
+    empty table every token is unknown, and has probability 1. The documents are read once, and need no `doc_id`.
     """
     if order < 1 or cutoff < 0:
         raise ValueError("The order must be at least 1, and the cutoff at least 0")
-    spark, texts = docs.sparkSession, docs.select(text_or_empty(text).alias("text"))
+    texts = _for_training(docs, text)
+    spark = texts.blocks.sparkSession
     folder = folder or new_folder(spark, "language-model")
     with session_settings(spark, _BETWEEN_STEPS):
-        codebook = _count_words(texts, folder)
-        size, tokens, losses, set_aside = _discounts(_read(spark, f"{folder}/counts/order=1", 1, "count long"), cutoff)
-        total = tokens if set_aside else tokens + 1
-        model = KatzModel(spark, folder, tokens, total, (set_aside or 1) / total, [size], [losses])
-        for length in range(2, order + 1):
-            counts = count_keys(texts, _grams_of(codebook, length), _words(length), shard_count(texts, tokens))
-            counts.write.parquet(f"{folder}/counts/order={length}")
-            size, _, losses, _ = _discounts(model.counts(length), cutoff)
-            model = replace(model, sizes=[*model.sizes, size], losses=[*model.losses, losses])
-            _backoff_weights(model, length).write.parquet(f"{folder}/histories/order={length}")
+        by_hash = materialize(_count_grams(texts, spark.sparkContext.broadcast(Codebook()), 1).toDF("word", "count"))
+        _frequent_words(by_hash).write.parquet(f"{folder}/codebook")
+        codebook = _share_codebook(spark, folder)
+        code = map_arrays(lambda hashes: pa.array(codebook.value.shorten(hashes.to_numpy())), "long", "word")
+        words = by_hash.select(code.alias("word_1"), "count")
+        return _estimate(spark, folder, lambda n: _count_grams(texts, codebook, n) if n > 1 else words, order, cutoff)
+
+
+def _for_training(docs: Texts, text: str) -> TokenizedTexts:
+    if isinstance(docs, TokenizedTexts):
+        return docs
+    return TokenizedTexts.of(docs.select(F.lit(None).alias("doc_id"), F.col(text).alias("text")))
+
+
+def _estimate(
+    spark: SparkSession, folder: str, counts_of: Callable[[int], DataFrame], order: int, cutoff: int
+) -> KatzModel:
+    """Store the counts of each order with the backoff weights that follow from them, and then the summary."""
+    counts_of(1).write.parquet(f"{folder}/counts/order=1")
+    size, tokens, losses, set_aside = _discounts(_read(spark, f"{folder}/counts/order=1", 1, "count long"), cutoff)
+    total = tokens if set_aside else tokens + 1
+    model = KatzModel(spark, folder, tokens, total, (set_aside or 1) / total, [size], [losses])
+    for length in range(2, order + 1):
+        counts_of(length).write.parquet(f"{folder}/counts/order={length}")
+        size, _, losses, _ = _discounts(model.counts(length), cutoff)
+        model = replace(model, sizes=[*model.sizes, size], losses=[*model.losses, losses])
+        _backoff_weights(model, length).write.parquet(f"{folder}/histories/order={length}")
     summary = {name: getattr(model, name) for name in ("tokens", "total", "unknown", "sizes", "losses")}
     spark.createDataFrame(pa.Table.from_pylist([summary]), _SUMMARY).write.parquet(f"{folder}/summary")
     return model
 
 
-def _count_words(texts: DataFrame, folder: str) -> Broadcast:
-    """Store the codebook and the counts of single words, and share the former."""
-    spark = texts.sparkSession
-    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    by_hash = _grams_of(spark.sparkContext.broadcast(Codebook()), 1)
-    counts = materialize(count_keys(texts, by_hash, ["word"], shard_count(texts, size // _BYTES_PER_TOKEN)))
+def _count_grams(texts: TokenizedTexts, codebook: Broadcast, order: int) -> DataFrame:
+    """Each distinct n-gram of an order with its `count`. For single words, the blocks' own counts are enough."""
+
+    def keys_of(batches: Batches) -> Iterator[WeightedKeys]:
+        for row in stored_rows(batches):
+            if order == 1:
+                yield read_words(row, codebook.value)
+            else:
+                yield grams(read_block(row, codebook.value).tokens, order), None
+
+    return count_keys(_columns_for(texts, order), keys_of, _words(order), shard_count(texts.blocks, texts.tokens))
+
 
-    # Whole classes of similar counts are taken while they fit, which needs no sort of all words.
+def _frequent_words(counts: DataFrame) -> DataFrame:
+    """The words for the codebook. Whole classes of similar counts are taken while they fit, which needs no sort."""
     count_class = F.floor(4 * F.log2("count"))
     classes = sorted(counts.groupBy(count_class).count().collect(), reverse=True)
     fitting = np.cumsum([words for _, words in classes]) <= _CODEBOOK_WORDS
     lowest = min((number for (number, _), fits in zip(classes, fitting) if fits), default=math.inf)
-    counts.where((count_class >= lowest) & (F.col("word") != BOUNDARY)).write.parquet(f"{folder}/codebook")
+    return counts.where((count_class >= lowest) & (F.col("word") != BOUNDARY))
+
 
-    codebook = _share_codebook(spark, folder)
-    code = map_arrays(lambda hashes: pa.array(codebook.value.shorten(hashes.to_numpy())), "long", "word")
-    counts.select(code.alias("word_1"), "count").write.parquet(f"{folder}/counts/order=1")
-    return codebook
+def _read_codebook(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("word long, count long").parquet(f"{folder}/codebook")
 
 
 def _share_codebook(spark: SparkSession, folder: str) -> Broadcast:
-    frequent = spark.read.schema("word long, count long").parquet(f"{folder}/codebook").toArrow()
-    ranked = frequent.sort_by([("count", "descending"), ("word", "ascending")])
+    ranked = _read_codebook(spark, folder).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     return spark.sparkContext.broadcast(Codebook(ranked["word"].to_numpy()))
 
 
@@ -214,47 +239,35 @@ def _backoff_weights(model: KatzModel, order: int) -> DataFrame:
     return sums.select(*words[:-1], total.alias("total"), backoff.alias("backoff"))
 
 
-def _blocks(batches: Batches, codebook: Codebook) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Whole texts in blocks of bounded size: the other columns of their rows, and their tokens."""
-    slices = (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
-    coded = ((some.drop_columns("text").take(np.arange(len(some))), codebook.tokens(some["text"])) for some in slices)
-    for block in chunks(coded, lambda part: len(part[1]), exchange.KEYS_AT_ONCE):
-        rows, tokens = zip(*block)
-        yield pa.Table.from_batches(rows), np.concatenate(tokens)
-
-
-def _grams_of(codebook: Broadcast, order: int) -> Callable[[Batches], Iterator[np.ndarray]]:
-    return lambda batches: (grams(tokens, order) for _, tokens in _blocks(batches, codebook.value))
-
+def _columns_for(texts: TokenizedTexts, key_words: int) -> DataFrame:
+    """What is needed of the blocks to make keys of so many words."""
+    return texts.blocks.select("block", "words", *(["places"] if key_words > 1 else []))
 
-def _token_blocks(docs: DataFrame, text: str, codebook: Broadcast) -> DataFrame:
-    """A stored row for each block, so that questions and answers refer to the same blocks whatever is retried."""
 
-    def packed(batches: Batches) -> Iterator[list]:
-        for rows, tokens in _blocks(batches, codebook.value):
-            doc_ids = pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"].combine_chunks())
-            yield [doc_ids, [len(tokens)], pack(tokens[:, None], [0, len(tokens)])]
+def _answers(
+    texts: TokenizedTexts, codebook: Broadcast, table: DataFrame, order: int, key_words: int, shards: int
+) -> DataFrame:
+    """What a table holds for the first `key_words` of the blocks' n-grams of an order.
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty(text).alias("text"))
-    blocks = map_partitions(texts, packed, "doc_ids array<long>, tokens long, cell binary")
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-
-
-def _answers(blocks: DataFrame, table: DataFrame, order: int, key_words: int, shards: int) -> DataFrame:
-    """What a table holds for the first `key_words` of the blocks' n-grams of an order."""
+    A table with keys of one word is asked about each block's list of words instead.
+    """
 
     def keys_of(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
-        for batch in batches:
-            for row, block in enumerate(batch["block"].to_pylist()):
-                yield block, grams(unpack(batch["cell"][row : row + 1], 1)[0].ravel(), order)[:, :key_words]
+        for row in stored_rows(batches):
+            if key_words == 1:
+                keys, _ = read_words(row, codebook.value)
+            else:
+                keys = grams(read_block(row, codebook.value).tokens, order)[:, :key_words]
+            yield row["block"][0].as_py(), keys
 
-    return materialize(look_up(blocks.select("block", "cell"), keys_of, table, _words(key_words), shards))
+    return materialize(look_up(_columns_for(texts, key_words), keys_of, table, _words(key_words), shards))
 
 
 @dataclass(frozen=True)
 class _BlockScorer:
     """Scores a block from its parts: the tokens, the counts of words, and then each order's counts and histories."""
 
+    codebook: Broadcast
     shards: int
     total: int
     unknown: float
@@ -263,30 +276,33 @@ class _BlockScorer:
     base_total: float
 
     def __call__(self, _: int, batches: Batches) -> Iterator[list]:
-        parts = pa.Table.from_batches(batches)
-
-        def part(number: int, width: int) -> np.ndarray:
-            return unpack(parts["cell"].filter(pc.equal(parts["part"], number)).combine_chunks(), width)[0]
+        first = next(batches)
+        block, parts = read_block(first[:1], self.codebook.value), pa.Table.from_batches([first, *batches])
 
         def answers(number: int, keys: np.ndarray, width: int) -> np.ndarray:
-            return part(number, width).take(DistinctKeys(keys, self.shards).places, axis=0).T
+            rows, _ = unpack(parts["cell"].filter(pc.equal(parts["part"], number)).combine_chunks(), width)
+            return rows.take(DistinctKeys(keys, self.shards).places, axis=0).T
 
         def probabilities(order: int) -> np.ndarray:
             if order == 1:
-                return np.where(word_counts > 0, discounted(word_counts, self.losses[0]) / self.total, self.unknown)
-            shorter, keys = probabilities(order - 1), grams(tokens, order)
+                by_word = np.where(word_counts > 0, discounted(word_counts, self.losses[0]) / self.total, self.unknown)
+                return by_word.take(block.places)
+            shorter, keys = probabilities(order - 1), grams(block.tokens, order)
             (counts,) = answers(2 * order - 2, keys, 1)
-            totals, weights = answers(2 * order - 1, keys[:, :-1], 2)
+            if order == 2:
+                # A block ends with a boundary, which is also the history of its first token.
+                totals, weights = answers(3, block.words[:, None], 2).take(np.roll(block.places, 1), axis=1)
+            else:
+                totals, weights = answers(2 * order - 1, keys[:, :-1], 2)
             backed_off = shorter * np.where(totals > 0, weights.view(np.float64), 1)
             return np.divide(discounted(counts, self.losses[order - 1]), totals, out=backed_off, where=counts > 0)
 
-        tokens = part(0, 1).ravel()
-        (word_counts,) = answers(1, tokens[:, None], 1)
-        ends = np.flatnonzero(tokens == BOUNDARY) + 1
+        (word_counts,) = answers(1, block.words[:, None], 1)
+        ends = np.flatnonzero(block.places == BOUNDARY) + 1
         lengths = np.diff(ends, prepend=0)
-        base = np.log10((word_counts + self.pseudo_count) / self.base_total)
-        per_token = np.sign(word_counts), base, np.log10(probabilities(len(self.losses)))
-        yield [parts["doc_ids"][0].values, lengths, *(np.add.reduceat(values, ends - lengths) for values in per_token)]
+        is_known, base = np.sign(word_counts), np.log10((word_counts + self.pseudo_count) / self.base_total)
+        per_token = is_known.take(block.places), base.take(block.places), np.log10(probabilities(len(self.losses)))
+        yield [first["doc_ids"][0].values, lengths, *(np.add.reduceat(values, ends - lengths) for values in per_token)]
 
 
 def _words(order: int) -> list[str]:

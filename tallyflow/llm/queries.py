@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyflow.llm import embeddings, lines, packing, repeats, secret_scan, sentence_pieces, simhash, toxicity, warc
 from tallyflow.llm.batches import text_or_empty
 from tallyflow.llm.language_model import train_katz
+from tallyflow.llm.tokenized import TokenizedTexts
 from tallyflow.sources.datasets import read_table
 from tallyflow.workspace import new_folder
 
@@ -108,8 +109,9 @@ def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Score every document with a Katz model, which is kept in `folder` and learns from all but a tenth of them."""
     docs, is_held_out = _documents(spark, data_dir), _is_held_out(folds=10, fold=0)
-    model = train_katz(docs.where(~is_held_out), folder)
-    return model.score(docs).select(
+    training, held_out = (TokenizedTexts.of(docs.where(side)) for side in (~is_held_out, is_held_out))
+    model = train_katz(training, folder)
+    return model.score(training + held_out).select(
         "doc_id",
         is_held_out.alias("held_out"),
         "n_tokens",

@@ -5,13 +5,15 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyflow.llm import exchange, queries
-from tallyflow.llm.kernels.ngrams import good_turing_losses
+from tallyflow.llm.kernels.ngrams import TokenBlock, good_turing_losses
 from tallyflow.llm.language_model import KatzModel, train_katz
+from tallyflow.llm.tokenized import TokenizedTexts
 from tallyflow.session import session_settings
 from tests.llm.corpora import documents, in_order, odd_rows, prose, stored_rows
 from tests.support.rows import rows_of
@@ -90,6 +92,13 @@ def test_packed_cells_come_back_exactly(rows, data):
     assert (list(map(tuple, found.tolist())), found_offsets.tolist()) == (rows, offsets)
 
 
+@given(st.lists(st.lists(st.text("abA \n", max_size=12), min_size=1, max_size=4), min_size=1, max_size=4))
+def test_joined_blocks_keep_their_tokens_and_list_frequent_words_first(parts):
+    block = TokenBlock.joined([TokenBlock.of(pa.array(texts)) for texts in parts])
+    assert np.array_equal(block.tokens, TokenBlock.of(pa.array(sum(parts, []))).tokens)
+    assert len(set(block.words)) == len(block.words) and (np.diff(np.bincount(block.places)[1:]) <= 0).all()
+
+
 def test_a_frequent_word_does_not_load_one_shard():
     keys = np.column_stack([np.full(90_000, 7), np.maximum(np.arange(90_000), 30_000)])
     distinct = exchange.DistinctKeys(keys, 20)
