@@ -41,10 +41,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     fit.add_argument("--extend", metavar="FOLDER", help="a stored fit of earlier vectors, which then count too")
     for command in (whiten, fit):
         command.add_argument("--components", type=int, help="how many to keep; default: all")
-    train = commands.add("train-language-model", _train_language_model, **places)
+    train = commands.add("train-language-model", _train_language_model, **places).add_mutually_exclusive_group()
     train.add_argument("--order", type=int, default=language_model.DEFAULT_ORDER, help="the words in an n-gram")
+    train.add_argument("--extend", metavar="FOLDER", help="a stored model of earlier texts, which then count too")
     commands.add("score", _score, **places, model="FOLDER")
     commands.add("prefix-trie", _prefix_trie, **places)
+    commands.add("prefix-reuse", _prefix_reuse, **places)
     args = parser.parse_args(arguments)
     args.run(args)
 
@@ -128,7 +130,11 @@ def _fit_whitening(args: Namespace) -> None:
 
 def _train_language_model(args: Namespace) -> None:
     """Count the n-grams of documents, and store a model with Katz backoff."""
-    language_model.train_katz(_read(args.input), args.output, args.order)
+    docs = _read(args.input)
+    if args.extend:
+        language_model.KatzModel.load(docs.sparkSession, args.extend).extended(docs, args.output)
+    else:
+        language_model.train_katz(docs, args.output, args.order)
 
 
 def _score(args: Namespace) -> None:
@@ -140,3 +146,8 @@ def _prefix_trie(args: Namespace) -> None:
     """List the openings of conversations with their last turns, and the tokens that sharing them saves."""
     turns = _read(args.input)
     conversations.prefix_trie(turns).with_turns(turns).write.parquet(args.output)
+
+
+def _prefix_reuse(args: Namespace) -> None:
+    """Say for each conversation how much of it an earlier one has left in a prefix cache."""
+    conversations.prefix_trie(_read(args.input)).reuse().write.parquet(args.output)

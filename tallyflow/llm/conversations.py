@@ -55,7 +55,7 @@ class PrefixTrie:
             `n_children`; `n_tokens`, the words of its last turn; `n_leaves`, the childless nodes in its subtree; and
             `saved_tokens`, the words in its subtree that members after the first need not have processed again.
         paths: For each conversation, `member`, and each `depth` that it reaches: the `conv_id` of the node there,
-            that node's `parent_conv_id`, and the `turns_left` after it.
+            that node's `parent_conv_id` and `n_tokens`, and the `turns_left` after it.
     """
 
     nodes: DataFrame
@@ -65,6 +65,23 @@ class PrefixTrie:
         """For each `member`, the node at which it ends. Equal conversations end at the same one."""
         return self.paths.where("turns_left = 0").select("member", *NODE)
 
+    def reuse(self) -> DataFrame:
+        """What a prefix cache saves each `member`, if conversations are processed in the order of their ids.
+
+        Of its `n_turns` and `n_tokens`, the first `cached_turns` and `cached_tokens` are those of an earlier one.
+        `cached_from` is the earliest that has them all, or null if there are none. A conversation without turns has
+        zeros. The cached tokens of all members add up to the root's `saved_tokens`.
+        """
+        is_cached = (F.col("conv_id") != F.col("member")) & (F.col("depth") > 0)
+        return self.paths.groupBy("member").agg(
+            F.max("depth").alias("n_turns"),
+            F.sum("n_tokens").alias("n_tokens"),
+            F.count_if(is_cached).alias("cached_turns"),
+            F.sum(F.when(is_cached, F.col("n_tokens")).otherwise(0)).alias("cached_tokens"),
+            # Deeper nodes have fewer members, so the greatest name is that of the deepest.
+            F.max(F.when(is_cached, F.col("conv_id"))).alias("cached_from"),
+        )
+
     def end_digests(self) -> DataFrame:
         """For each node at which members end, `ends_sha256` of their ids in ascending order, joined by commas.
 
@@ -121,7 +138,8 @@ def prefix_trie(
     summed = _join_measured(_with_subtree_sums(nodes, steps, component_nodes), forks, NODE)
     summed = summed.withColumn("n_children", F.coalesce("n_children", 1 - F.col("own_leaves")))
     columns = [*NODE, "parent_conv_id", "n_convs", "n_children", "n_tokens", *_SUMS]
-    return PrefixTrie(summed.select(*columns), steps.select("member", *NODE, "parent_conv_id", "turns_left"))
+    paths = steps.select("member", *NODE, "parent_conv_id", "n_tokens", "turns_left")
+    return PrefixTrie(summed.select(*columns), paths)
 
 
 def _list_digest(pieces: Iterator[str]) -> str:

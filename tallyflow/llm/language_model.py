@@ -83,6 +83,10 @@ class KatzModel:
     def order(self) -> int:
         return len(self.sizes)
 
+    @property
+    def cutoff(self) -> int:
+        return len(self.losses[0]) - 2
+
     def counts(self, order: int) -> DataFrame:
         return _read(self.spark, f"{self.folder}/counts/order={order}", order, "count long")
 
@@ -90,6 +94,23 @@ class KatzModel:
         """The histories of the n-grams of an order from 2 on."""
         return _read(self.spark, f"{self.folder}/histories/order={order}", order - 1, "total long, backoff double")
 
+    def extended(self, docs: Texts, folder: str | None = None, text: str = "text") -> "KatzModel":
+        """The model of the texts so far together with `docs`, in a new `folder`. Only the latter are read.
+
+        Counts add up, and the discounts and weights are estimated anew from their sums. So the result scores like a
+        model trained on all texts at once, by the rules of `train_katz`. This model stays as it is.
+        """
+        texts, folder = _for_training(docs, text), folder or new_folder(self.spark, "language-model")
+        with session_settings(self.spark, _BETWEEN_STEPS):
+            _read_codebook(self.spark, self.folder).write.parquet(f"{folder}/codebook")
+            codebook = _share_codebook(self.spark, folder)
+
+            def summed(order: int) -> DataFrame:
+                both = _count_grams(texts, codebook, order).union(self.counts(order))
+                return both.groupBy(*_words(order)).agg(F.sum("count").alias("count"))
+
+            return _estimate(self.spark, folder, summed, self.order, self.cutoff)
+
     def score(self, docs: Texts, text: str = "text", pseudo_count: float = DEFAULT_PSEUDO_COUNT) -> DataFrame:
         """For each row, its `doc_id` and the log10 probability of its whole text as `score`.
 

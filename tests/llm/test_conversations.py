@@ -113,3 +113,19 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize("talks", [{}, {4: [], 10: []}])
 def test_without_turns_there_is_at_most_the_root(spark, talks):
     assert_equals_brute_force(spark, talks)
+
+
+def test_each_conversation_reuses_the_longest_opening_of_an_earlier_one(spark):
+    draw, turns = random.Random(8), [("user", "hello there"), ("user", ""), ("assistant", "how can I help")]
+    talks = {conv_id: draw.choices(turns, k=draw.randrange(6)) for conv_id in draw.sample(range(-50, 500), 80)}
+    first_with, expected = {}, []
+    for conv_id, talk in sorted(talks.items()):
+        openings, tokens = [tuple(talk[: n + 1]) for n in range(len(talk))], [len(text.split()) for _, text in talk]
+        cached = sum(opening in first_with for opening in openings)
+        lender = first_with.get(tuple(talk[:cached]))
+        expected.append((conv_id, len(talk), sum(tokens), cached, sum(tokens[:cached]), lender))
+        first_with = dict.fromkeys(openings, conv_id) | first_with
+
+    trie = prefix_trie(table(spark, talks), frame(spark, zip(talks), "conv_id long"))
+    assert rows_of(trie.reuse()) == expected
+    assert rows_of(trie.nodes.where("depth = 0"), "saved_tokens") == [(sum(row[4] for row in expected),)]

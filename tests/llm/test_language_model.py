@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyflow.llm import exchange, queries
+from tallyflow.llm import cli, exchange, queries
 from tallyflow.llm.kernels.ngrams import TokenBlock, good_turing_losses
 from tallyflow.llm.language_model import KatzModel, train_katz
 from tallyflow.llm.tokenized import TokenizedTexts
@@ -153,6 +153,20 @@ def test_a_text_longer_than_a_block_is_counted_and_scored_whole(spark):
     assert_scores(train_katz(docs).score(docs), PlainKatz([text for _, text in rows], 2).scores(rows))
 
 
+def test_an_extended_model_equals_one_of_all_texts(spark, tmp_path):
+    old, new = list(enumerate(chatter(4, 120, 40))), [*enumerate(chatter(5, 150, 400)), (None, None), (7, "")]
+    model = train_katz(documents(spark, old).drop("doc_id"), f"{tmp_path}/old", order=3, cutoff=3)
+    documents(spark, new).write.parquet(f"{tmp_path}/texts")
+    places = ["--input", f"{tmp_path}/texts", "--output", f"{tmp_path}/both"]
+    cli.main(["train-language-model", "--extend", model.folder, *places])
+
+    scored = [*enumerate(chatter(6, 40, 600)), (None, None)]
+    texts = TokenizedTexts.of(documents(spark, scored))
+    plain = PlainKatz([text for _, text in old + new], 3, cutoff=3)
+    assert_scores(KatzModel.load(spark, f"{tmp_path}/both").score(texts + texts), plain.scores(scored * 2))
+    assert KatzModel.load(spark, model.folder) == model
+
+
 def test_empty_tables(spark):
     model = train_katz(documents(spark, []))
     assert model.score(documents(spark, [])).isEmpty()
