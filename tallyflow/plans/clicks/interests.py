@@ -1,18 +1,37 @@
 """Suggesting pages from months of history: what other users came to at about the time of the pages that one knows."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import has_text
+from tallyflow.operators.joins import broadcast_if_fits, measure
+from tallyflow.operators.prefilters import KeyFilter
 from tallyflow.operators.sequences import Sequences
-from tallyflow.operators.skew import HotKeys
+from tallyflow.operators.sizing import share_out, tasks_for
+from tallyflow.operators.skew import HotKeys, hot_key_rows
 from tallyflow.workspace import materialize
 
 # Votes are whole millionths, so that no score or tie depends on the order in which they are added.
 _FULL_VOTE = 1_000_000
-_GRADES_PER_HALVING = 4
-# The slack may be this share of the bar. Nearer to 1, fewer votes are cast, and many more are looked up.
+# A ballot is a row with up to so many votes of one page. A page that may have more votes is popular.
+_BALLOT_VOTES = 4096
+# Room for so many votes in a ballot counts as one row when tasks are sized.
+_VOTES_PER_ROW = 32
+# Each further pass casts so many times more votes of a popular page.
+_DEEPER = 16
+# With many popular pages, the slack may be this share of the bar. Nearer to 1, many more votes are looked up.
 _SLACK_SHARE = 0.7
+# In a ballot, a page's number is a `high` multiple of this and a `low` rest, which with few pages take three bytes.
+_LOW_RANGE = 2**16
+_FEW_PAGES = 127 * _LOW_RANGE
+_BALLOT_ARRAYS = ("vote", "high", "low")
+# `monotonically_increasing_id` counts a partition's rows in so many low bits.
+_ROW_BITS = 33
 
 
 def recommend_by_interest(clicks: DataFrame, places: int = 10, reach: int = 10, neighbours: int = 20) -> DataFrame:
@@ -23,8 +42,8 @@ def recommend_by_interest(clicks: DataFrame, places: int = 10, reach: int = 10,
     and a score is the sum of the votes from all pages that the user knows. A crawler thus counts once for a pair
     of pages like anybody else.
 
-    The result is that of adding up all votes. `neighbours` has no effect on it: so many of each page's strongest
-    votes are read first, to see how many more each user needs.
+    The result is that of adding up all votes. `neighbours` has no effect on it: so many of each popular page's
+    strongest votes are read first, to see which users need more.
 
     Clicks without a user or a url are left out, and a page with no dated click comes first. A user whose pages
     vote for nothing new gets no row.
@@ -33,99 +52,178 @@ def recommend_by_interest(clicks: DataFrame, places: int = 10, reach: int = 10,
         raise ValueError("The places, the reach and the neighbours must each be at least 1")
     seen = clicks.where(has_text("user_id") & has_text("url")).groupBy("user_id", "url")
     seen = materialize(seen.agg(F.min("ts").alias("ts")))
-    # Urls may be long, so pairs and votes carry numbers, which are in the order of the urls.
+    pages = _numbered_pages(seen)
+    known = materialize(HotKeys.find(pages, ["url"], "users").join(seen, pages).drop("url"))
+
+    most_votes = 2 * reach * F.col("users")
+    is_popular = most_votes > min(_BALLOT_VOTES, hot_key_rows(clicks.sparkSession))
+    relations = _relations(known, reach)
+    ballots = materialize(_ballots(_votes(share_out(relations.where(~is_popular), known.count() * reach, "page"))))
+    ranked = _ranked(_votes(relations.where(is_popular)))
+
+    known = known.select("user_id", "page", F.when(~is_popular, most_votes).alias("most_votes"))
+    passes = _leading_scores(known, ballots, ranked, HotKeys.find(pages, ["page"], "users"), places, neighbours)
+    best = materialize(_best(reduce(DataFrame.union, passes), "user_id", "score", "page", places))
+    named = HotKeys.find(best, ["page"]).join(best, pages.select("url", "page"))
+    return named.select("user_id", "place", "url", "score")
+
+
+def _numbered_pages(seen: DataFrame) -> DataFrame:
+    """Each url with its `users`. Urls may be long, so votes carry a small number, `page`, in the order of the urls."""
     pages = seen.groupBy("url").agg(F.count("*").alias("users")).orderBy("url")
     pages = materialize(pages.withColumn("page", F.monotonically_increasing_id()))
-    names = pages.select("url", "page")
-    known = materialize(HotKeys.find(pages, ["url"], "users").join(seen, names).drop("url"))
+    partition = F.shiftright("page", _ROW_BITS).cast("int")
+    sizes = dict(pages.groupBy(partition).count().collect())
+    starts = np.cumsum([0, *(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))])
+    number = F.get(F.lit(starts.tolist()), partition) + F.col("page") % 2**_ROW_BITS
+    return pages.withColumn("page", number.cast("int" if starts[-1] <= _FEW_PAGES else "long"))
 
-    votes, hot_pages = _graded_votes(known, pages, reach), HotKeys.find(pages, ["page"], "users")
-    scores = _leading_scores(known.drop("ts"), votes, hot_pages, places, neighbours)
-    best = materialize(_best(scores, "user_id", "score", "page", places))
-    return HotKeys.find(best, ["page"]).join(best, names).select("user_id", "place", "url", "score")
 
+def _relations(known: DataFrame, reach: int) -> DataFrame:
+    """A row for each user, `page` and `other` page that they relate, in both orders, with the `users` of `page`."""
 
-def _graded_votes(known: DataFrame, pages: DataFrame, reach: int) -> DataFrame:
-    """The `vote` of each `page` for each `other`, with a `grade` that rises as votes get weaker."""
-    related = materialize(_related_pages(known, reach))
-    votes = HotKeys.find(related, ["page"]).join(related, pages.select("page", "users"))
-    votes = votes.selectExpr("page", "other", f"together * {_FULL_VOTE} DIV users AS vote")
-    return materialize(votes.withColumn("grade", F.floor(-_GRADES_PER_HALVING * F.log2(F.col("vote") + 1))))
+    def with_earlier(part: DataFrame, window: WindowSpec) -> DataFrame:
+        earlier = F.collect_list(F.struct("page", "users")).over(window.rowsBetween(-reach, -1))
+        return part.withColumn("earlier", earlier)
 
+    listed = Sequences.of(known, ["user_id"], ["ts", "page"]).look_back(with_earlier, rows=reach).rows()
+    pairs = listed.select("page", "users", F.inline("earlier").alias("other", "other_users"))
+    return pairs.selectExpr("stack(2, page, users, other, other, other_users, page) AS (page, users, other)")
 
-def _leading_scores(known: DataFrame, votes: DataFrame, hot_pages: HotKeys, places: int, neighbours: int) -> DataFrame:
-    """The whole `score` of each unseen `page` that may be among a user's best `places`.
 
-    Casting all votes would pair nearly every user with every page, by way of the home page. So a few votes of each
-    page first give a `bar` that the user's best pages are sure to reach. Votes are then cast from the strongest grade
-    on, until the user's `slack`, the sum of each known page's next vote, is well below the bar. A page without a vote
-    so far can then neither beat nor tie the best. Those that still can have their remaining votes looked up.
-    """
-    hot_users = HotKeys.find(known, ["user_id"])
-    strongest = _best(votes, "page", "vote", "other", neighbours)
-    first_bars = _bars(_unseen_sums(hot_pages.join(known, strongest), known, "vote"), places)
-    steps = materialize(hot_pages.join(known, _steps(votes)))
-    depths = materialize(_depths(steps, first_bars))
-
-    next_vote = F.max(F.expr("if(grade > depth, top_vote, NULL)")).over(Window.partitionBy("user_id", "page"))
-    steps = materialize(hot_users.join(steps, depths.drop("bar")).withColumn("next_vote", next_vote))
-    read = hot_pages.salt(steps.where("grade <= depth").select("user_id", "page", "grade", "next_vote"))
-    cast = read.join(hot_pages.copy_per_salt(votes), [*hot_pages.salted_keys, "grade"])
-    cast = cast.withColumn("surplus", F.col("vote") - F.zeroifnull("next_vote"))
-    unseen = materialize(_unseen_sums(cast, known, "vote", "surplus"))
-
-    unfinished = steps.where("top_vote = next_vote").select("user_id", "page", "depth", "next_vote")
-    slacks = unfinished.groupBy("user_id").agg(F.sum("next_vote").alias("slack"))
-    bars = _bars(unseen, places).union(depths.drop("depth")).groupBy("user_id").agg(F.max("bar").alias("bar"))
-    contenders = hot_users.join(unseen, materialize(bars.join(slacks, "user_id", "left")))
-    contenders = materialize(contenders.where("surplus + zeroifnull(slack) >= bar").select("user_id", "other", "vote"))
-
-    wanted = materialize(hot_users.join(unfinished.drop("next_vote"), contenders.drop("vote")))
-    found = HotKeys.find(wanted, ["page", "other"]).join(wanted, votes).where("grade > depth")
-    whole = contenders.union(found.select(*contenders.columns))
-    return whole.groupBy("user_id", F.col("other").alias("page")).agg((F.sum("vote") / _FULL_VOTE).alias("score"))
-
-
-def _steps(votes: DataFrame) -> DataFrame:
-    """For each page and grade, the `top_vote`, and the `fall` from it to the top vote of the page's next grade."""
-    tops = votes.groupBy("page", "grade").agg(F.max("vote").alias("top_vote"))
-    following = F.lead("top_vote", default=0).over(Window.partitionBy("page").orderBy("grade"))
-    return tops.withColumn("fall", F.col("top_vote") - following)
-
-
-def _depths(steps: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each user's `bar`, 0 if places are free, and the `depth`: the last grade of votes to cast."""
-    falls = steps.groupBy("user_id", "grade").agg(F.sum("fall").alias("fall")).join(bars, "user_id", "left")
-    slack_before = F.sum("fall").over(Window.partitionBy("user_id").orderBy(F.desc("grade")))
-    needed = falls.fillna(0, "bar").withColumn("slack", slack_before).where(f"slack >= {_SLACK_SHARE} * bar")
-    return needed.groupBy("user_id", "bar").agg(F.max("grade").alias("depth"))
-
-
-def _unseen_sums(cast: DataFrame, known: DataFrame, *amounts: str) -> DataFrame:
-    """The sums for each user and `other` page that they do not know."""
-    seen = known.selectExpr("user_id", "page AS other", "true AS is_known")
-    together = cast.select("user_id", "other", *amounts).unionByName(seen, allowMissingColumns=True)
-    sums = (F.sum(name).alias(name) for name in amounts)
-    summed = together.groupBy("user_id", "other").agg(*sums, F.count("is_known").alias("known"))
-    return summed.where("known = 0").drop("known")
+def _votes(relations: DataFrame) -> DataFrame:
+    """The `vote` of each `page` for each `other`."""
+    counted = relations.groupBy("page", "users", "other").count()
+    return counted.selectExpr("page", "other", f"int(count * {_FULL_VOTE} DIV users) AS vote")
 
 
-def _bars(unseen: DataFrame, places: int) -> DataFrame:
-    """The votes of the last of each user's best pages, if they have that many."""
-    last = _best(unseen, "user_id", "vote", "other", places).where(F.col("place") == places)
-    return last.selectExpr("user_id", "vote AS bar")
+def _ranked(votes: DataFrame) -> DataFrame:
+    """Each vote with its `rank` among those of its page: the strongest first, and then by the other page."""
+    strongest_first = Sequences.of(materialize(votes).withColumn("lack", -F.col("vote")), ["page"], ["lack", "other"])
+    return materialize(strongest_first.with_running_sum("rank", F.lit(1)).rows().drop("lack"))
 
 
-def _related_pages(known: DataFrame, reach: int) -> DataFrame:
-    """Each `page` and `other`, in both orders, with the number of users who have them close `together`."""
+def _ballots(votes: DataFrame, *apart: Column) -> DataFrame:
+    """Each page's votes and the other pages that get them, as arrays. Equal votes stand together, to compress well."""
+    high = F.floor(F.col("other") / _LOW_RANGE + 0.5).cast("byte" if dict(votes.dtypes)["other"] == "int" else "int")
+    low = (F.col("other") - high.cast("long") * _LOW_RANGE).cast("short")
+    entries = F.sort_array(F.collect_list(F.struct("vote", high.alias("high"), low.alias("low"))))
+    packed = votes.groupBy("page", *apart).agg(entries.alias("entries"))
+    return packed.withColumns({name: F.col("entries")[name] for name in _BALLOT_ARRAYS}).drop("entries")
 
-    def with_earlier(part: DataFrame, window: WindowSpec) -> DataFrame:
-        return part.withColumn("earlier", F.collect_list("page").over(window.rowsBetween(-reach, -1)))
 
-    listed = Sequences.of(known, ["user_id"], ["ts", "page"]).look_back(with_earlier, rows=reach).rows()
-    pairs = listed.select("page", F.explode("earlier").alias("other"))
-    counted = pairs.groupBy(F.least("page", "other").alias("low"), F.greatest("page", "other").alias("high")).count()
-    return counted.selectExpr("stack(2, low, high, high, low) AS (page, other)", "count AS together")
+def _leading_scores(
+    known: DataFrame, ballots: DataFrame, ranked: DataFrame, hot_pages: HotKeys, places: int, depth: int
+) -> Iterator[DataFrame]:
+    """The whole `score` of each unseen `page` that may be among a user's best `places`, for some users at a time.
+
+    Casting all votes would pair nearly every user with every page, by way of the home page. So popular pages cast
+    only their first `depth` votes. That gives a `bar` that the user's best pages are sure to reach, and a `slack`,
+    the sum of those pages' last votes, which is the most that any page can still gain. A user is settled once a page
+    without a vote so far cannot displace the best. The pages that still can have their remaining votes looked up.
+    The other users get another pass, which goes deeper.
+    """
+    hot_users, needed = HotKeys.find(known, ["user_id"]), ballots
+    is_settled = F.expr(
+        f"(slack IS NULL OR slack < {_SLACK_SHARE} * bar OR "
+        f"unfinished <= {_DEEPER} AND (slack < bar OR slack = bar AND bar_page <= ties_after)) IS TRUE"
+    )
+    while True:
+        rank = F.col("rank")
+        last_vote = F.when(rank == depth, F.col("vote")).alias("last_vote")
+        strongest = _ballots(ranked.where(rank <= depth), F.floor(rank / _BALLOT_VOTES).alias("sheet"), last_vote)
+        cast = needed.unionByName(strongest.drop("sheet"), allowMissingColumns=True)
+        unseen = materialize(_unseen_sums(known, cast, hot_pages, places, depth))
+
+        last = ranked.where(rank == depth).selectExpr("page", "vote AS last_vote", "other AS last_other")
+        unfinished = hot_pages.join(known.where("most_votes IS NULL"), last)
+        slacks = unfinished.groupBy("user_id").agg(
+            F.count("*").alias("unfinished"),
+            F.sum("last_vote").alias("slack"),
+            # A page that gains the whole slack ties with each of the last votes, and so has a later url.
+            F.max(F.when(F.col("last_vote") > 0, F.col("last_other"))).alias("ties_after"),
+        )
+        users = _bars(unseen, places).join(slacks, "user_id", "full")
+        least = F.zeroifnull("bar") - F.zeroifnull("slack")
+        users = materialize(users.select("user_id", least.alias("least"), is_settled.alias("is_settled")))
+
+        # A user with neither a bar nor slack has all their votes, and a place for every page.
+        judged = hot_users.join(unseen, users, "left").where("is_settled IS NOT FALSE")
+        contenders = materialize(judged.where("vote >= zeroifnull(least)").select(*unseen.columns))
+        wanted = hot_users.join(unfinished.select("user_id", "page"), contenders.drop("vote"))
+        found = HotKeys.find(wanted, ["page", "other"]).join(wanted, ranked.where(rank > depth))
+        whole = contenders.union(found.select(*contenders.columns)).withColumnRenamed("other", "page")
+        yield whole.groupBy("user_id", "page").agg((F.sum("vote") / _FULL_VOTE).alias("score"))
+
+        if (unsettled := users.where("NOT is_settled").select("user_id")).isEmpty():
+            return
+        known, depth = materialize(hot_users.join(known, unsettled)), depth * _DEEPER
+        needed = KeyFilter.of(known, ["page"], known.count())(ballots)
+
+
+def _unseen_sums(known: DataFrame, ballots: DataFrame, hot_pages: HotKeys, places: int, depth: int) -> DataFrame:
+    """Each user's summed `vote` for each `other` page that they do not know, or at least for all that may lead.
+
+    Ballots travel whole to their users and are added up there. Only those of a user who gets too many for one task,
+    such as a crawler, are unpacked into rows.
+    """
+    spark, load = known.sparkSession, F.sum(F.coalesce("most_votes", F.lit(depth))) / _VOTES_PER_ROW
+    tasks = tasks_for(spark, int(known.agg(load).first()[0] or 0))
+    crawlers = known.groupBy("user_id").agg(load.alias("load")).where(F.col("load") > hot_key_rows(spark)).drop("load")
+    count, size = measure(crawlers)
+
+    def cast_for(some: DataFrame) -> DataFrame:
+        sides = hot_pages.salt(some.drop("most_votes")), hot_pages.copy_per_salt(ballots)
+        voters, copies = (side.repartition(tasks, *hot_pages.salted_keys) for side in sides)
+        return voters.join(copies.hint("merge"), hot_pages.salted_keys)
+
+    def leading_sums(some: DataFrame) -> DataFrame:
+        # Users who share their best-known ordinary page are few, and get many of the same ballots. Sent to one task,
+        # those copies compress to almost nothing.
+        top = F.max(F.struct("most_votes", "page")).over(Window.partitionBy("user_id"))
+        circle = F.when(F.isnotnull(top["most_votes"]), top["page"]).otherwise(F.hash("user_id"))
+        return _leading_sums(cast_for(some.withColumn("circle", circle)).repartition(tasks, "circle"), places)
+
+    if not count:
+        return leading_sums(known)
+    ordinary, crawled = (known.join(broadcast_if_fits(crawlers, size), "user_id", how) for how in ("anti", "semi"))
+    votes = cast_for(crawled).select("user_id", F.inline(F.arrays_zip(*_BALLOT_ARRAYS)))
+    votes = votes.selectExpr("user_id", f"bigint(high) * {_LOW_RANGE} + low AS other", "vote")
+    together = votes.union(crawled.selectExpr("user_id", "page", "NULL")).groupBy("user_id", "other")
+    sums = together.agg(F.sum("vote").alias("vote"), F.bool_or(F.isnull("vote")).alias("is_known"))
+    return leading_sums(ordinary).union(sums.where("NOT is_known").drop("is_known"))
+
+
+def _leading_sums(cast: DataFrame, places: int) -> DataFrame:
+    """Add up each user's ballots, and keep the unseen pages that are within the slack of their best `places`."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            leaders = []
+            for row, (slack, *arrays) in enumerate(zip(*batch.columns[1:])):
+                known, votes, high, low = (array.values.to_numpy() for array in arrays)
+                pages, positions = np.unique(high.astype(known.dtype) * _LOW_RANGE + low, return_inverse=True)
+                sums = np.bincount(positions, votes).astype(np.int64)
+                kept = np.flatnonzero(~np.isin(pages, known, kind="sort"))
+                if len(kept) > places:
+                    kept = kept[sums[kept] + slack.as_py() >= np.partition(sums[kept], -places)[-places]]
+                leaders.append((np.full(len(kept), row), pages[kept], sums[kept]))
+            rows, pages, sums = map(np.concatenate, zip(*leaders))
+            yield pa.record_batch({"user_id": batch["user_id"].take(rows), "other": pages, "vote": sums})
+
+    gathered = cast.groupBy("circle", "user_id").agg(
+        F.collect_list(F.struct("page", *_BALLOT_ARRAYS)).alias("ballots"),
+        F.zeroifnull(F.sum("last_vote")).alias("slack"),
+    )
+    arrays = (F.flatten(f"ballots.{name}").alias(name) for name in _BALLOT_ARRAYS)
+    flat = gathered.select("user_id", "slack", "ballots.page", *arrays)
+    return flat.mapInArrow(add_up, cast.selectExpr("user_id", "page AS other", "bigint(NULL) AS vote").schema)
+
+
+def _bars(unseen: DataFrame, places: int) -> DataFrame:
+    """The last of each user's best pages and its votes, if they have that many."""
+    last = _best(unseen, "user_id", "vote", "other", places).where(F.col("place") == places)
+    return last.selectExpr("user_id", "vote AS bar", "other AS bar_page")
 
 
 def _best(rows: DataFrame, key: str, merit: str, tie: str, places: int) -> DataFrame:

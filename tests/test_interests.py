@@ -1,7 +1,18 @@
+from random import Random
+
+import duckdb
+import pytest
+
+from tallyflow.operators.skew import HOT_KEY_ROWS_SETTING
+from tallyflow.plans.clicks import interests
 from tallyflow.plans.clicks.interests import recommend_by_interest
 from tallyflow.plans.clicks.recommendations import recommend_pages
+from tallyflow.plans.clicks.sql import INTEREST_RECOMMENDATIONS
+from tallyflow.session import session_settings
 from tallyflow.sources.datasets import read_table
-from tests.support.rows import at, frame, rows_of
+from tallyflow.workspace import materialize
+from tests.support.comparison import assert_same_rows
+from tests.support.rows import arrow_table, at, frame, rows_of
 
 CLICKS = "user_id STRING, url STRING, ts TIMESTAMP_NTZ"
 
@@ -47,6 +58,34 @@ def test_weak_votes_add_up_and_outlast_the_strong_ones(spark):
     ]
 
 
+def all_votes_added_up(rows):
+    with duckdb.connect() as connection:
+        connection.register("click_history", arrow_table(rows, CLICKS))
+        return connection.sql(INTEREST_RECOMMENDATIONS).to_arrow_table()
+
+
+def test_a_home_page_with_equal_votes_does_not_pair_every_user_with_every_page(spark, monkeypatch):
+    # Each made-up user knows the home page and a page of their own.
+    rows, stored = [(f"u{user}", url, at("01:00")) for user in range(300) for url in ("/", f"/{user}")], []
+    monkeypatch.setattr(interests, "materialize", lambda table: stored.append(materialize(table)) or stored[-1])
+    assert_same_rows(recommend_by_interest(frame(spark, rows, CLICKS)), all_votes_added_up(rows))
+    assert max(table.count() for table in stored) <= 300 * 20
+
+
+@pytest.mark.parametrize("low_range, few_pages", [(16, 2000), (1, 0)])
+def test_deeper_passes_and_a_crawler_give_the_sum_of_all_votes(spark, monkeypatch, low_range, few_pages):
+    monkeypatch.setattr(interests, "_LOW_RANGE", low_range)
+    monkeypatch.setattr(interests, "_FEW_PAGES", few_pages)
+    # Made-up clicks, in which a few pages are far more popular than the rest.
+    random, urls = Random(1), [f"/{number}" for number in range(200)]
+    weights = [1 / rank for rank in range(1, 201)]
+    visits = [(f"u{user}", url) for user in range(150) for url in random.choices(urls, weights, k=1 + user % 9)]
+    visits += [("crawler", url) for url in urls[::2]]
+    rows = [(*visit, at(f"0{random.randrange(10)}:00")) for visit in visits]
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: 100}):
+        assert_same_rows(recommend_by_interest(frame(spark, rows, CLICKS), neighbours=13), all_votes_added_up(rows))
+
+
 def test_no_clicks(spark):
     assert rows_of(recommend_by_interest(frame(spark, [], CLICKS))) == []
 
