@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import ColumnOrName, as_column
 from tallyflow.functions.windows import ALL_ROWS, BEFORE, SO_FAR, last_value
+from tallyflow.operators.sizing import share_out, task_rows, tasks_for
 from tallyflow.operators.skew import HotKeys, slice_rows
 from tallyflow.workspace import checkpoint
 
@@ -35,6 +36,7 @@ class Sequences:
         sliced: The rows of hot keys with their slice, if there are any.
         even_slice_rows: The size of all slices but a key's last, once they have been cut by row number.
         is_saved: Whether `sliced` can be read again without repeating a shuffle.
+        sliced_rows: A bound on the number of rows in `sliced`, which sets the width of their shuffles.
     """
 
     keys: Sequence[str]
@@ -43,6 +45,7 @@ class Sequences:
     sliced: DataFrame | None
     even_slice_rows: int = 0
     is_saved: bool = True
+    sliced_rows: int = 0
 
     @classmethod
     def of(
@@ -57,11 +60,13 @@ class Sequences:
         """Arrange `rows`, looking for hot keys in them unless `hot` is given.
 
         `condense` is an aggregation, by the keys and more, to apply first. For ordinary keys it shares one
-        shuffle with the windows that follow. `partitions` fixes the width of that shuffle, for work that
-        is too heavy per byte to let Spark merge small partitions.
+        shuffle with the windows that follow, which gets wider with their number of rows. `partitions` is its
+        least width, for work that is too heavy per byte to let Spark merge small partitions.
         """
         hot = HotKeys.find(rows, keys) if hot is None else hot
         whole, sliced = hot.split(rows)
+        if hot.other_rows > task_rows(rows.sparkSession):
+            partitions = max(partitions or 0, tasks_for(rows.sparkSession, hot.other_rows))
         if partitions:
             whole = whole.repartition(partitions, *keys)
         elif condense:
@@ -71,7 +76,7 @@ class Sequences:
             # Range bounds come from a sample. The checkpoint makes every later step see the same slices.
             ranged = condense(sliced).repartitionByRange(hot.slices, *keys, *order)
             sliced = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(keys, order, condense(whole), sliced)
+        return cls(keys, order, condense(whole), sliced, sliced_rows=hot.hot_rows)
 
     @classmethod
     def of_bounded(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
@@ -160,10 +165,11 @@ class Sequences:
         # Only a slice's first piece and its unfinished last one can belong to a longer run. Those of a key
         # meet in one group, and all other pieces stay with their slice.
         at_edge = (F.col("_run") == 0) | (F.col("_ends") == 0)
-        pieces = collapse(marked.sliced, [*self.keys, _SLICE], self.order).withColumns(
+        slices = self._shared_out(marked.sliced, _SLICE) if self.is_saved else marked.sliced
+        pieces = collapse(slices, [*self.keys, _SLICE], self.order).withColumns(
             {"_group": F.when(~at_edge, F.col(_SLICE)), "_piece": F.col("_run")}
         )
-        stitched = collapse(pieces, [*self.keys, "_group"], [_SLICE, "_piece"])
+        stitched = collapse(self._shared_out(pieces, "_group"), [*self.keys, "_group"], [_SLICE, "_piece"])
         return runs.unionByName(stitched.select(*self.keys, *measures))
 
     def _apply(self, compute: WindowTransform, borrow: Callable[[DataFrame], Iterator[DataFrame]]) -> "Sequences":
@@ -175,6 +181,7 @@ class Sequences:
         padded = own.withColumn(_SIDE, F.lit(0))
         for borrowed in borrow(own):
             padded = padded.unionByName(borrowed, allowMissingColumns=True)
+        padded = self._shared_out(padded, _SLICE)
         computed = compute(padded, Window.partitionBy(*self.keys, _SLICE).orderBy(_SIDE, *self.order))
         return replace(self, whole=whole, sliced=computed.where(F.col(_SIDE) == 0).drop(_SIDE), is_saved=False)
 
@@ -189,6 +196,9 @@ class Sequences:
         )
         return replace(self, sliced=checkpoint(numbered.drop("_number")), even_slice_rows=size, is_saved=True)
 
+    def _shared_out(self, part: DataFrame, piece: str) -> DataFrame:
+        return share_out(part, self.sliced_rows, *self.keys, piece)
+
     def _per_slice(self, part: DataFrame, summaries: dict[str, Column]) -> DataFrame:
         return part.groupBy(*self.keys, _SLICE).agg(*(summary.alias(name) for name, summary in summaries.items()))
 

@@ -2,12 +2,13 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import ColumnOrName
+from tallyflow.operators.sizing import task_rows
 from tallyflow.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.tallyflow.hotKeyRows"
@@ -40,13 +41,16 @@ class HotKeys:
     """The values of `keys` that need splitting; false if there are none.
 
     They only choose between two exact plans. Keys are therefore known by their hash, and may be taken
-    from any table that bounds the real one, such as its rows before a filter or an aggregation.
+    from any table that bounds the real one, such as its rows before a filter or an aggregation. That table has
+    `hot_rows` of these keys and `other_rows`, each 0 if they were not counted.
     """
 
     keys: Sequence[str]
     hashes: Sequence[int] = ()
     slices: int = 1
     salts: int = 1
+    hot_rows: int = 0
+    other_rows: int = 0
 
     @classmethod
     def find(
@@ -59,7 +63,7 @@ class HotKeys:
         """Count rows per key, each standing for `weight` rows. This reads the key columns only.
 
         A key is hot if it has more than `hot_key_rows` and, unless that number was set by hand, more than an
-        average shuffle partition. Many keys of equal size thus stay whole however large they are.
+        average shuffle partition or than `task_rows`. Many keys of equal size thus stay whole while each fits a task.
 
         If the caller knows that a key has `at_most` so many rows, and that is few, nothing is read.
         """
@@ -68,11 +72,16 @@ class HotKeys:
             return cls(keys)
         size = F.count("*") if weight is None else F.sum(weight)
         sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(size.alias("size"))
-        hot = sizes.where(F.col("size") > limit).orderBy(F.desc("size")).take(_MOST_HOT_KEYS)
+        # All small keys are added up under a null hash, so that the same pass gives the total.
+        sizes = sizes.groupBy(F.when(F.col("size") > limit, F.col("hash")).alias("hash"))
+        largest = sizes.agg(F.zeroifnull(F.sum("size")).alias("size")).orderBy(F.desc("size")).take(_MOST_HOT_KEYS)
+        total = sum(row["size"] for row in largest) if len(largest) < _MOST_HOT_KEYS else rows.agg(size).first()[0]
+        hot = [row for row in largest if row["hash"] is not None]
         if hot and rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None) is None:
-            partition_rows = rows.agg(size).first()[0] / shuffle_partitions(rows.sparkSession)
+            partition_rows = min(total / shuffle_partitions(rows.sparkSession), task_rows(rows.sparkSession))
             hot = [row for row in hot if row["size"] > partition_rows]
-        return cls._of_sizes(rows.sparkSession, keys, dict(hot))
+        found = cls._of_sizes(rows.sparkSession, keys, dict(hot))
+        return replace(found, other_rows=total - found.hot_rows)
 
     @classmethod
     def estimate(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -92,11 +101,12 @@ class HotKeys:
     def _of_sizes(cls, spark: SparkSession, keys: Sequence[str], sizes: Mapping[int, int]) -> "HotKeys":
         if not sizes:
             return cls(keys)
-        rows_per_piece = slice_rows(spark)
+        rows_per_piece, total = slice_rows(spark), sum(sizes.values())
         pieces = [math.ceil(size / rows_per_piece) for size in sizes.values()]
         # Beyond a few pieces for each task of a shuffle, more would balance nothing.
-        most_pieces = min(_PIECES_PER_TASK * shuffle_partitions(spark), _MOST_SLICES)
-        return cls(keys, list(sizes), min(sum(pieces), most_pieces), min(max(pieces), most_pieces, _MOST_SALTS))
+        tasks = max(shuffle_partitions(spark), math.ceil(total / task_rows(spark)))
+        most_pieces = min(_PIECES_PER_TASK * tasks, _MOST_SLICES)
+        return cls(keys, list(sizes), min(sum(pieces), most_pieces), min(max(pieces), most_pieces, _MOST_SALTS), total)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
