@@ -49,3 +49,9 @@ def test_runs_are_found_in_as_many_tasks_as_the_readings_need(checked_plan):
     plan = checked_plan("stuck_sensor_runs")
     assert 12 in widths(plan, "point_id")
     assert widths(plan, "point_id", "_group") == {8}
+
+
+def test_weighted_means_get_enough_tasks_for_ordinary_and_chatty_points(checked_plan):
+    plan = checked_plan("time_weighted_means")
+    assert 12 in widths(plan, "point_id")
+    assert 8 in widths(plan, "point_id", "_slice")
