@@ -1,12 +1,16 @@
 """Buckets: the mean of one point's readings over one clock-aligned slot."""
 
+from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.times import midnight, slot_start, week_of
 from tallyflow.operators.grid import in_slots, merge_cells, one_column_per, slot_means
+from tallyflow.operators.sizing import share_out, task_rows
+from tallyflow.operators.skew import HotKeys
 from tallyflow.plans.assets.points import METER, PointMap
 
 STEP = timedelta(minutes=15)
@@ -22,13 +26,26 @@ def slotted(history: DataFrame, step: timedelta = STEP) -> DataFrame:
     return in_slots(history, "capture_date", "value", step)
 
 
-def kept_buckets(history: DataFrame, step: timedelta = STEP, ceiling: float | None = CEILING) -> DataFrame:
+def chatty_points(history: DataFrame) -> HotKeys:
+    """The points with too many readings for one task, and how many readings there are. A stream is not counted."""
+    return HotKeys(["point_id"]) if history.isStreaming else HotKeys.find(history, ["point_id"])
+
+
+def kept_buckets(
+    history: DataFrame, step: timedelta = STEP, ceiling: float | None = CEILING, chatty: HotKeys | None = None
+) -> DataFrame:
     """All buckets below the ceiling, if there is one. It applies to the mean and never to single readings.
 
-    This is also what tames a chatty point: tasks combine its readings before the shuffle, and from here on
-    it has at most one row per slot like any other.
+    This is also what tames a `chatty` point: tasks combine its readings before the shuffle, and from here on
+    it has at most one row per slot like any other. Other points may have nearly as many buckets as readings, so in
+    a large history they are first shuffled to as many tasks as they need.
     """
-    buckets = slot_means(slotted(history, step), ["point_id"], "value")
+    chatty = chatty_points(history) if chatty is None else chatty
+    parts = [slotted(history, step)]
+    if chatty.other_rows > task_rows(history.sparkSession):
+        ordinary, hot = chatty.split(*parts)
+        parts = [share_out(ordinary, chatty.other_rows, "point_id"), hot]
+    buckets = reduce(DataFrame.union, (slot_means(part, ["point_id"], "value") for part in parts if part is not None))
     return buckets if ceiling is None else buckets.where(F.col("value") < ceiling)
 
 
@@ -68,7 +85,9 @@ def buckets_with_outliers(history: DataFrame, ceiling: float = CEILING) -> DataF
 
 def resolutions(history: DataFrame) -> DataFrame:
     """Each point's kept buckets summarised by hour, day and week. One shuffle by week serves all three."""
-    buckets = kept_buckets(history).withColumn("week", week_of("timestamp")).repartition("point_id", "week")
+    chatty, keys = chatty_points(history), ("point_id", "week")
+    buckets = kept_buckets(history, chatty=chatty).withColumn("week", week_of("timestamp"))
+    buckets = share_out(buckets.repartition(*keys), chatty.hot_rows + chatty.other_rows, *keys)
     buckets = buckets.withColumn("hour", slot_start("timestamp", timedelta(hours=1)))
     starts = F.array("hour", midnight("timestamp"), midnight("week"))
     periods = F.explode(F.map_from_arrays(F.lit(["hour", "day", "week"]), starts))

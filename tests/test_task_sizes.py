@@ -55,3 +55,8 @@ def test_weighted_means_get_enough_tasks_for_ordinary_and_chatty_points(checked_
     plan = checked_plan("time_weighted_means")
     assert 12 in widths(plan, "point_id")
     assert 8 in widths(plan, "point_id", "_slice")
+
+
+def test_buckets_are_made_and_rolled_up_in_as_many_tasks_as_they_need(checked_plan):
+    plan = checked_plan("reading_resolutions")
+    assert (widths(plan, "point_id"), widths(plan, "point_id", "week")) == ({12}, {20})
