@@ -13,6 +13,7 @@ from pyspark.sql.types import NumericType
 
 from tallyflow.operators.joins import fits_broadcast, row_bytes
 from tallyflow.operators.prefilters import as_bloom_source
+from tallyflow.operators.sizing import share_out
 from tallyflow.operators.skew import HotKeys
 
 METER = "container_id"
@@ -117,11 +118,16 @@ class PointMap:
         points = F.broadcast(points) if self.is_small else as_bloom_source(points.distinct(), "point_id")
         return rows.join(points, "point_id", "left_semi")
 
-    def label(self, rows: DataFrame) -> DataFrame:
-        """Repeat aggregated rows for each use of their point. Points with very many owners are salted."""
+    def label(self, rows: DataFrame, count: int = 0) -> DataFrame:
+        """Repeat aggregated rows for each use of their point. Points with very many owners are salted.
+
+        A bound on the `count` of the rows, if one is known, sets the width of a join that needs a shuffle.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.uses), "point_id")
-        return HotKeys.find(self._stored_uses, ["point_id"], F.lit(_ROWS_PER_USE)).join(self._stored_uses, rows)
+        shared = HotKeys.find(self._stored_uses, ["point_id"], F.lit(_ROWS_PER_USE))
+        copies = share_out(shared.copy_per_salt(rows), count, *shared.salted_keys)
+        return shared.salt(self._stored_uses).join(copies, shared.salted_keys).drop("_salt")
 
     def label_readings(self, readings: DataFrame, counts: DataFrame) -> DataFrame:
         """`label` for rows of which a point may have any number, up to its `count` in `counts`."""

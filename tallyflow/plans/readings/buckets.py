@@ -56,10 +56,21 @@ def downsample(history: DataFrame, points: PointMap, step: timedelta = STEP, cei
 
 
 def metric_cells(
-    history: DataFrame, points: PointMap, step: timedelta = STEP, ceiling: float | None = CEILING
+    history: DataFrame,
+    points: PointMap,
+    step: timedelta = STEP,
+    ceiling: float | None = CEILING,
+    shuffle_by: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per meter, metric and kept bucket, with the value in that metric's column."""
-    labelled = points.label(kept_buckets(points.prefilter(history), step, ceiling))
+    """One row per meter, metric and kept bucket, with the value in that metric's column.
+
+    With `shuffle_by`, the rows come partitioned by those columns, over as many tasks as the readings need.
+    """
+    chatty = chatty_points(history := points.prefilter(history))
+    readings = chatty.hot_rows + chatty.other_rows
+    labelled = points.label(kept_buckets(history, step, ceiling, chatty), readings)
+    if shuffle_by:
+        labelled = share_out(labelled.repartition(*shuffle_by), readings, *shuffle_by)
     return labelled.select(*SERIES_KEY, *one_column_per("operation", points.metrics, "value"))
 
 
@@ -67,7 +78,7 @@ def measured_series(
     history: DataFrame, points: PointMap, step: timedelta = STEP, ceiling: float = CEILING
 ) -> DataFrame:
     """One row per meter and slot in which anything was measured, with a column per metric."""
-    return merge_cells(metric_cells(history, points, step, ceiling), SERIES_KEY)
+    return merge_cells(metric_cells(history, points, step, ceiling, shuffle_by=SERIES_KEY), SERIES_KEY)
 
 
 def buckets_with_outliers(history: DataFrame, ceiling: float = CEILING) -> DataFrame:

@@ -38,9 +38,9 @@ def score_faults(history: DataFrame, points: PointMap, threshold: float = 6.0, c
     A meter has one model, fitted on one row per slot however many readings it has, and on nobody else's rows.
     """
     metrics = list(points.metrics)
-    cells = metric_cells(history, points, ceiling=None)
+    cells = metric_cells(history, points, ceiling=None, shuffle_by=[METER])
     # In pandas, a mean of NaN, as infinities of both signs give, would pass for a missing one.
-    measured = merge_cells(cells.repartition(METER), SERIES_KEY).replace(float("nan"), float("inf"), metrics)
+    measured = merge_cells(cells, SERIES_KEY).replace(float("nan"), float("inf"), metrics)
     scores = measured.groupBy(METER).applyInPandas(lambda rows: _score(rows, metrics, ceiling, 2 * threshold), _SCHEMA)
     return scores.withColumn("is_fault", F.col("fault_score") > threshold)
 

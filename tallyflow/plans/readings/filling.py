@@ -1,5 +1,7 @@
 """Making each meter's history regular by filling the slots between its buckets."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ def _measured_in_order(history: DataFrame, points: PointMap) -> tuple[Sequences,
     is_long = slots > hot_key_rows(history.sparkSession)
     most_buckets = F.least("readings", steps_between("first", "last", STEP) + 2)
     hot = HotKeys.find(points.uses.join(spans, "point_id"), [METER], most_buckets, at_most=slots)
+    hot = replace(hot, other_rows=hot.other_rows or history.count())
     cells = metric_cells(history, points)
     return Sequences.of(cells, [METER], ["timestamp"], hot, lambda part: merge_cells(part, SERIES_KEY)), is_long
 

@@ -60,3 +60,14 @@ def test_weighted_means_get_enough_tasks_for_ordinary_and_chatty_points(checked_
 def test_buckets_are_made_and_rolled_up_in_as_many_tasks_as_they_need(checked_plan):
     plan = checked_plan("reading_resolutions")
     assert (widths(plan, "point_id"), widths(plan, "point_id", "week")) == ({12}, {20})
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_buckets_are_labelled_and_merged_in_as_many_tasks_as_they_need(request, checked_plan, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    plan = checked_plan("meter_readings_wide")
+    assert widths(plan, "container_id", "timestamp") == {20}
+    if is_large:
+        assert widths(plan, "point_id", "_salt") == {20}
+        assert "might_contain" in plan
