@@ -13,6 +13,7 @@ from tallyflow.plans.clicks.messages import named_user
 from tallyflow.plans.clicks.store import ERASED, STORED_USER, ClickStore, user_digest
 from tallyflow.sources.indexes import Index
 from tallyflow.sources.keyed_table import KeyedTable
+from tallyflow.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -47,8 +48,9 @@ def erase_users(store: ClickStore, quarantine: KeyedTable, users: DataFrame, ind
         if not of_erased(table.read_files().select(user.alias("user")), F.col("user")).isEmpty():
             table.compact()
 
-    # The store blanks these clicks as it takes them, like any that later ingestion brings.
-    clicks = _upsert_any(store, of_erased(store.read(), F.col(STORED_USER)))
+    # This is all that the store keeps of an erased click. It names no user, so it may be saved.
+    blanks = of_erased(store.read(), F.col(STORED_USER)).select(*store.keys, *store.precedence)
+    clicks = _upsert_any(store, materialize(blanks).withColumn(ERASED, F.lit(True)))
     gone = of_erased(quarantine.read(), named_user()).select(*quarantine.keys, F.lit(True).alias(DELETED))
     messages = _upsert_any(quarantine, gone)
     rewrite(store, F.col(STORED_USER))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyflow.operators.joins import join_matching_nulls
 from tallyflow.operators.keys import DELETED
 from tallyflow.operators.prefilters import KeyFilter, text_key_filter
-from tallyflow.plans.clicks.report_deltas import REPORTED_FIELDS, as_report, change_in_totals, totals_of
+from tallyflow.operators.sizing import task_rows
+from tallyflow.plans.clicks.report_deltas import REPORTED_FIELDS, as_report, change_between, change_in_totals, totals_of
 from tallyflow.plans.clicks.reports import REPORT_KEY
 from tallyflow.plans.clicks.store import ClickStore, flatten
 from tallyflow.sources.folders import fingerprint, path_exists, touch
@@ -20,6 +21,9 @@ _TOTALS = (
 )
 _FROM_NOTHING = "new"
 
+# Following a changed click takes several joins. Beyond this share of a large store, counting anew moves less data.
+_RECOUNT_SHARE = 0.2
+
 
 class LiveReport:
     """The page and country report of a store, with its working tables in the store's folder.
@@ -27,7 +31,8 @@ class LiveReport:
     A refresh is a step from one position of the store to a later one, which passes through three places in turn:
     `counted`, the clicks that the report stands for, by user; their `totals`; and the index. Each records the
     step that it has taken, so a refresh that stops anywhere is finished by the next one. It does not matter who has
-    changed the store, or how often. Only the first refresh, and one after the store was replaced, count all clicks.
+    changed the store, or how often. All clicks are counted only by the first refresh, and by one after the store was
+    replaced or much of a large store has changed.
     """
 
     def __init__(self, store: ClickStore):
@@ -65,6 +70,8 @@ class LiveReport:
         changed = since and self.store.keys_changed_since(since)
         if changed is None:
             self.counted.replace(flatten(self.store.read()), f"{_FROM_NOTHING}_{position}")
+        elif self._is_sweeping(changed):
+            self.counted.replace(flatten(self.store.read()), f"{since}_{position}")
         else:
             by_id = text_key_filter(changed, "click_id")
             now = flatten(self.store.read(by_id)).selectExpr(*REPORTED_FIELDS, "1 AS sign")
@@ -73,10 +80,16 @@ class LiveReport:
             self.counted.upsert(moves.withColumn(DELETED, F.col("sign") < 0), f"{since}_{position}")
         return self.counted.label()
 
+    def _is_sweeping(self, changed: DataFrame) -> bool:
+        clicks = self.counted.read_files().count()
+        return clicks > task_rows(self.store.spark) and changed.count() > _RECOUNT_SHARE * clicks
+
     def _finish(self, step: str, index: Index | None) -> None:
         if self.totals.label() != step:
-            if (changes := self.counted.changes_of(step)) is None:
+            if step.startswith(_FROM_NOTHING):
                 self.totals.replace(totals_of(self.counted.read()), step)
+            elif (changes := self.counted.changes_of(step)) is None:
+                self.totals.upsert(change_between(self.totals.read(), totals_of(self.counted.read())), step)
             else:
                 moves = changes.selectExpr(*REPORTED_FIELDS, f"if({DELETED}, -1, 1) AS sign")
                 self.totals.upsert(change_in_totals(moves, self.counted), step)

@@ -53,6 +53,15 @@ def change_in_totals(moves: DataFrame, clicks: KeyedTable) -> DataFrame:
         _change_in_users(moves.dropna(subset="user_id"), clicks, count),
         _change_in_time(moves.where(is_tracked()), clicks, count),
     ]
+    return _net_change(*parts)
+
+
+def change_between(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What turns the `old` totals into the `new` ones, for the groups in which they differ."""
+    return _net_change(new, old.withColumns({name: -F.col(name) for name in TOTALS}))
+
+
+def _net_change(*parts: DataFrame) -> DataFrame:
     together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     summed = together.groupBy(*REPORT_KEY).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in TOTALS))
     return summed.where(" OR ".join(f"{name} <> 0" for name in TOTALS))

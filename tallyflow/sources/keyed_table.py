@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallyflow.operators.joins import broadcast_if_fits, measure
 from tallyflow.operators.keys import DELETED, latest_per_key
+from tallyflow.operators.sizing import task_rows
 from tallyflow.session import shuffle_partitions
 from tallyflow.sources.folders import Version, VersionedFolder, absolute_path, fingerprint, list_names
 from tallyflow.sources.metastore import quoted
@@ -28,6 +29,9 @@ _REWRITE_SHARE = 0.25
 
 _ROWS_PER_BUCKET = 4_000_000
 
+# Keys are often random text, which Snappy hardly shrinks.
+_CODEC = "zstd"
+
 # So many of the owners that reach furthest back are named in the scans' filter.
 _NAMED_OWNERS = 100
 
@@ -92,7 +96,8 @@ class KeyedTable:
         if label != self.label() and self.changes_of(label) is None:
             self._keep_log_short()
             with self._log(self._snapshot()).new_version(label) as version:
-                changes.withColumn(_BATCH, F.lit(version.number)).to(self._log_schema).write.parquet(version.path)
+                numbered = changes.withColumn(_BATCH, F.lit(version.number)).to(self._log_schema)
+                numbered.write.parquet(version.path, compression=_CODEC)
         return self.changes_of(label) or changes
 
     def replace(self, rows: DataFrame, label: str = "import") -> None:
@@ -160,20 +165,29 @@ class KeyedTable:
         if log.count() >= _REWRITE_SHARE * sum(rows.count() for rows in bucketed):
             self.compact()
         else:
-            merged = self._one_per_key(log, self.keys)
-            self._log(snapshot).write(merged.write.format("parquet"), self.label(), is_whole=True)
+            merged = self._one_per_key(log, self.keys).write.format("parquet").option("compression", _CODEC)
+            self._log(snapshot).write(merged, self.label(), is_whole=True)
 
     def _write_snapshot(self, rows: DataFrame, count: int, label: str) -> None:
-        """The buckets double in number as the table grows, so that most compactions find the rows in place."""
+        """The buckets double in number as the table grows, so that most compactions find the rows in place.
+
+        Rows that must be shuffled anyway get buckets that a task can sort without spilling, with room to grow.
+        """
         old, usual = self._snapshot(), shuffle_partitions(self.spark)
-        buckets = usual * 2 ** math.ceil(math.log2(max(count / _ROWS_PER_BUCKET / usual, 1)))
-        buckets = min(buckets, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-        if not old or buckets != _buckets(old) or label.startswith("replaced"):
+        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+
+        def buckets_of(size: int) -> int:
+            return min(usual * 2 ** math.ceil(math.log2(max(count / size / usual, 1))), most)
+
+        buckets = buckets_of(min(task_rows(self.spark), _ROWS_PER_BUCKET))
+        if old and buckets_of(_ROWS_PER_BUCKET) <= _buckets(old) <= buckets and not label.startswith("replaced"):
+            buckets = _buckets(old)
+        else:
             rows = rows.repartition(buckets, *self.keys)
         with self._snapshots.new_version(f"{buckets}-{label}", is_whole=True) as new:
             self.spark.sql(f"DROP TABLE IF EXISTS {_table_name(new)}")
             rows.write.bucketBy(buckets, *self.keys).sortBy(*self.keys).saveAsTable(
-                _table_name(new), "parquet", path=new.path
+                _table_name(new), "parquet", path=new.path, compression=_CODEC
             )
         if old:
             # The table is external, so its files stay for those who are still reading them.

@@ -8,18 +8,20 @@ from random import Random
 import pytest
 
 from tallyflow.operators.joins import BROADCAST_BYTES_SETTING
+from tallyflow.operators.sizing import TASK_ROWS_SETTING
 from tallyflow.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyflow.plans.clicks import live_report
+from tallyflow.plans.clicks.erasure import erase_users
 from tallyflow.plans.clicks.live_report import LiveReport
 from tallyflow.plans.clicks.reports import REPORT_SCHEMA, page_report
 from tallyflow.plans.clicks.store import flatten, open_click_store
 from tallyflow.session import session_settings
 from tallyflow.sources.indexes import JsonFolder
 from tallyflow.sources.keyed_table import CounterTable
-from tallyflow.streaming.ingest import publish_report
+from tallyflow.streaming.ingest import open_quarantine, publish_report
 from tests.support.clicks import WatchedIndex, stored_clicks
 from tests.support.comparison import assert_same_rows
-from tests.support.rows import at, rows_of
+from tests.support.rows import at, frame, rows_of
 
 JOURNEYS = [
     ("k1", "u1", at("10:00"), "/a"),
@@ -129,6 +131,27 @@ def test_a_group_that_only_a_whole_publication_has_seen_is_withdrawn(store, inde
     assert_is_current(store, index)
 
 
+def test_a_sweeping_erasure_is_counted_anew_and_amends_the_index_after_a_stop(spark, store, index, upsert, monkeypatch):
+    def fail(*_):
+        raise OSError("power cut")
+
+    def erase():
+        users = frame(spark, [("u1",)], "user_id STRING")
+        erase_users(store, open_quarantine(spark, f"{store.path}-quarantine"), users, index)
+
+    upsert(*JOURNEYS, ("k5", "u3", at("10:00"), "/a"))
+    LiveReport(store).refresh(index)
+    monkeypatch.setattr(live_report, "change_in_totals", lambda *_: pytest.fail("Clicks were followed one by one"))
+    with session_settings(spark, {TASK_ROWS_SETTING: 4}):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+            patch.setattr(CounterTable, "upsert", fail)
+            erase()
+        erase()
+    assert index.sent == [[("/a", False), ("/b", True), ("/c", True)]] and not index.reads
+    assert rows_of(LiveReport(store).counted.read_files(), "user_id") == [("u2",), ("u3",)]
+    assert_is_current(store, index)
+
+
 def bytes_shuffled_by_a_refresh(store):
     folder = Path(store.spark.conf.get("spark.local.dir"))
     earlier = set(folder.rglob("shuffle_*.data"))
