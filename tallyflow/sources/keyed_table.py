@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallyflow.operators.joins import broadcast_if_fits, measure
 from tallyflow.operators.keys import DELETED, latest_per_key
-from tallyflow.operators.sizing import task_rows
+from tallyflow.operators.sizing import share_out, task_rows
 from tallyflow.session import shuffle_partitions
 from tallyflow.sources.folders import Version, VersionedFolder, absolute_path, fingerprint, list_names
 from tallyflow.sources.metastore import quoted
@@ -40,6 +40,9 @@ class KeyedTable:
     """A table with one row per key, where a write costs only as much as the rows that it changes.
 
     Of two rows with one key, that with the greater `precedence` columns wins, and else the later written.
+
+    Until there is a snapshot, a large log is shuffled by `spread_by`: all keys, or some that no large share of the
+    rows have in common. Rows that are alike then stay together, and compress better.
     """
 
     def __init__(
@@ -50,6 +53,7 @@ class KeyedTable:
         keys: Sequence[str],
         precedence: Sequence[str] = (),
         compact_after: int = 16,
+        spread_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = absolute_path(spark, path)
@@ -58,6 +62,7 @@ class KeyedTable:
         self.keys = list(keys)
         self.precedence = list(precedence)
         self.compact_after = compact_after
+        self.spread_by = list(spread_by or keys)
         self._snapshots = VersionedFolder(spark, self.path)
         self._log_schema = StructType([*self.schema]).add(DELETED, "boolean").add(_BATCH, "integer")
 
@@ -146,8 +151,11 @@ class KeyedTable:
         return [version for folder in folders for version in folder.listed() if version not in needed]
 
     def _present(self, key_filter: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        log, *bucketed = map(key_filter, self._parts(snapshot := self._snapshot()))
+        stored = self._parts(snapshot := self._snapshot())
+        log, *bucketed = map(key_filter, stored)
         batches = len(self._log(snapshot).current())
+        if batches > 1 and not snapshot:
+            log = share_out(log, stored[0].count(), *self.spread_by)
         parts = [log.repartition(_buckets(snapshot), *self.keys), *bucketed] if snapshot else [log]
         # Unless the keys are renamed, a filter on them hides from Spark that the two sides are partitioned alike.
         renamed = [f"_key_{key}" for key in self.keys]

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyflow.functions.times import steps_between
 from tallyflow.functions.windows import ALL_ROWS, SO_FAR, last_value
 from tallyflow.operators.calculations import CounterRate, Rolling, calculate, rows_of_context
 from tallyflow.operators.grid import last_slot_before, repeat_per_slot
 from tallyflow.operators.keys import DELETED
 from tallyflow.operators.sequences import Sequences
+from tallyflow.operators.sizing import tasks_for
 from tallyflow.plans.assets.points import METER, PointMap
 from tallyflow.plans.readings.buckets import STEP
 from tallyflow.session import shuffle_partitions
@@ -27,7 +29,7 @@ def open_production(spark: SparkSession, path: str) -> KeyedTable:
         f"{METER} BIGINT, timestamp TIMESTAMP_NTZ, flow_today DOUBLE, prod_rate DOUBLE, "
         "prod_rate_4h_mean DOUBLE, measured_at TIMESTAMP_NTZ"
     )
-    return KeyedTable(spark, path, schema, keys=["timestamp", METER])
+    return KeyedTable(spark, path, schema, keys=["timestamp", METER], spread_by=[METER])
 
 
 def open_series_ends(spark: SparkSession, path: str) -> KeyedTable:
@@ -64,15 +66,19 @@ def _buckets_to_revise(changed: DataFrame, series: KeyedTable, ends: DataFrame)
     Each stored row names the bucket that it carries, so the series itself supplies the unchanged buckets,
     including the one, of whatever age, that holds at the start of the revision.
     """
-    revisions = changed.groupBy(METER).agg(F.min("measured_at").alias("first_change")).join(ends, METER, "left")
+    span = F.min("measured_at").alias("first_change"), F.max("measured_at").alias("last_change")
+    revisions = changed.groupBy(METER).agg(*span).join(ends, METER, "left")
     revise_from = F.least("first_change", F.col("last_slot") + F.lit(STEP))
-    revisions = checkpoint(revisions.select(METER, revise_from.alias("revise_from")))
+    slots = steps_between(revise_from - F.lit(_REACH), F.greatest("last_change", "last_slot"), STEP) + 1
+    revisions = checkpoint(revisions.select(METER, revise_from.alias("revise_from"), slots.alias("slots")))
+    # The buckets are filled out to a grid where they land, so tasks are sized by the slots that they will produce.
+    tasks = tasks_for(changed.sparkSession, revisions.agg(F.sum("slots")).first()[0] or 0)
 
     stored = series.read_since(revisions.select(METER, (F.col("revise_from") - F.lit(_REACH)).alias("timestamp")))
     both = changed.unionByName(stored.select(*changed.columns, "timestamp"), allowMissingColumns=True)
     is_change = F.isnull("timestamp")
     return (
-        both.repartition(shuffle_partitions(changed.sparkSession), METER)
+        both.repartition(max(tasks, shuffle_partitions(changed.sparkSession)), METER)
         .join(revisions, METER)
         .groupBy(METER, "revise_from", "measured_at")
         .agg(F.max_by("flow_today", is_change).alias("flow_today"), F.bool_or(~is_change).alias("was_stored"))

@@ -71,3 +71,9 @@ def test_buckets_are_labelled_and_merged_in_as_many_tasks_as_they_need(request,
     if is_large:
         assert widths(plan, "point_id", "_salt") == {20}
         assert "might_contain" in plan
+
+
+def test_a_live_series_is_filled_and_read_in_as_many_tasks_as_its_slots_need(checked_plan):
+    plan = checked_plan("stream_production_rate")
+    # The meters have 5,007 slots in all.
+    assert min(widths(plan, "container_id"), default=0) > 50
