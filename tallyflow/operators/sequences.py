@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.columns import ColumnOrName, as_column
 from tallyflow.functions.windows import ALL_ROWS, BEFORE, SO_FAR, last_value
-from tallyflow.operators.sizing import share_out, task_rows, tasks_for
+from tallyflow.operators.sizing import share_out, shuffles_sized_for, task_rows, tasks_for
 from tallyflow.operators.skew import HotKeys, slice_rows
 from tallyflow.workspace import checkpoint
 
@@ -74,8 +74,9 @@ class Sequences:
         condense = condense or (lambda part: part)
         if sliced is not None:
             # Range bounds come from a sample. The checkpoint makes every later step see the same slices.
-            ranged = condense(sliced).repartitionByRange(hot.slices, *keys, *order)
-            sliced = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
+            with shuffles_sized_for(rows.sparkSession, hot.hot_rows):
+                ranged = condense(sliced).repartitionByRange(hot.slices, *keys, *order)
+                sliced = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
         return cls(keys, order, condense(whole), sliced, sliced_rows=hot.hot_rows)
 
     @classmethod

@@ -5,10 +5,12 @@ a hash table, narrow rows take twenty times those bytes.
 """
 
 import math
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.functions.columns import ColumnOrName
+from tallyflow.session import session_settings, shuffle_partitions
 
 TASK_ROWS_SETTING = "spark.tallyflow.taskRows"
 _DEFAULT_TASK_ROWS = 500_000
@@ -29,3 +31,13 @@ def share_out(rows: DataFrame, count: int, *keys: ColumnOrName) -> DataFrame:
     """Shuffle about `count` rows for the work by `keys` that follows. Those that fit one task are left to Spark."""
     spark = rows.sparkSession
     return rows.repartition(tasks_for(spark, count), *keys) if count > task_rows(spark) else rows
+
+
+def shuffles_sized_for(spark: SparkSession, count: int) -> AbstractContextManager[None]:
+    """Widen Spark's own shuffles for about `count` rows, in the work that runs within a `with` block.
+
+    Unlike `share_out`, this lets an aggregation combine copies before they are shuffled.
+    """
+    tasks = max(tasks_for(spark, count), shuffle_partitions(spark))
+    wide = {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return session_settings(spark, wide if count > task_rows(spark) else {})

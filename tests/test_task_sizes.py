@@ -5,14 +5,16 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tallyflow.operators.sequences import Sequences
 from tallyflow.operators.sizing import TASK_ROWS_SETTING
 from tallyflow.operators.skew import HOT_KEY_ROWS_SETTING
 from tallyflow.registry import all_queries
 from tallyflow.session import session_settings
 from tallyflow.sources.datasets import SCHEMAS, table_path
 from tests.support.comparison import assert_same_rows, run_sql
-from tests.support.rows import arrow_table, at
+from tests.support.rows import arrow_table, at, rows_of
 
 
 @pytest.fixture
@@ -57,6 +59,18 @@ def test_weighted_means_get_enough_tasks_for_ordinary_and_chatty_points(checked_
     assert 8 in widths(plan, "point_id", "_slice")
 
 
+def test_a_hot_key_is_condensed_in_as_many_tasks_as_its_rows_need(spark):
+    def count_copies(part):
+        return part.groupBy("key", "position").count().withColumn("task", F.spark_partition_id())
+
+    rows = spark.range(4000).selectExpr("id DIV 4000 AS key", "id DIV 2 AS position")
+    with session_settings(spark, {TASK_ROWS_SETTING: 200, HOT_KEY_ROWS_SETTING: 1000}):
+        condensed = Sequences.of(rows, ["key"], ["position"], condense=count_copies).rows()
+    assert rows_of(condensed, "position", "count") == [(position, 2) for position in range(2000)]
+    assert max(size for _, size in condensed.groupBy("task").count().collect()) <= 200
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
 def test_buckets_are_made_and_rolled_up_in_as_many_tasks_as_they_need(checked_plan):
     plan = checked_plan("reading_resolutions")
     assert (widths(plan, "point_id"), widths(plan, "point_id", "week")) == ({12}, {20})
