@@ -30,7 +30,9 @@ def to_stored_decimal(value: ColumnOrName) -> Column:
     value = as_column(value)
     # A double too large for eight decimals is a whole number, which that step would not change.
     by_the_rule = F.coalesce(value.try_cast("decimal(38,8)").cast(STORED_DECIMAL), value.try_cast(STORED_DECIMAL))
-    # Those casts print and parse the double. Far from a tie, the nearest hundredth is the same and much cheaper.
-    hundredths = F.rint(value * 100)
-    is_clear = (F.abs(value) < 1e9) & (F.abs(value * 100 - hundredths) < 0.499)
+    # Those casts print and parse the double. Arithmetic is much cheaper, and the same wherever its own error
+    # cannot cross the turning point, which the first rounding moves from a tie towards zero by 5e-7 hundredths.
+    scaled = value * 100.0 + F.signum(value) * 5e-7
+    hundredths = F.rint(scaled)
+    is_clear = F.abs(scaled - hundredths) + F.abs(value) * 1e-12 < 0.5
     return F.when(is_clear, hundredths.cast("long") * F.lit(Decimal("0.01"))).otherwise(by_the_rule)

@@ -5,20 +5,22 @@ null, and whatever is undefined comes out as null.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType, TimestampNTZType, TimestampType
 
 from tallyflow.functions.numbers import nan_to_null
 from tallyflow.functions.reducers import REDUCERS
 from tallyflow.functions.times import minutes_between, parse_duration
-from tallyflow.operators.frames import Frames, TrailingFrame
+from tallyflow.functions.windows import BEFORE, last_value
+from tallyflow.operators.frames import Frames, PreviousValues, TrailingFrame
+from tallyflow.operators.grid import HELD_UNTIL, slots_of
 from tallyflow.operators.sequences import Sequences
 from tallyflow.session import shuffle_partitions
 
@@ -43,7 +45,7 @@ class Calculation(ABC):
 class ElapsedMinutes(Calculation):
     """Fractional minutes since the previous value of a timestamp column."""
 
-    def column(self, frames: Frames, source: str, time: str, step: timedelta) -> Column:
+    def column(self, frames: Frames | PreviousValues, source: str, time: str, step: timedelta) -> Column:
         return minutes_between(frames.previous(source), source)
 
 
@@ -51,7 +53,7 @@ class ElapsedMinutes(Calculation):
 class Difference(Calculation):
     """The value minus the latest earlier non-null one."""
 
-    def column(self, frames: Frames, source: str, time: str, step: timedelta) -> Column:
+    def column(self, frames: Frames | PreviousValues, source: str, time: str, step: timedelta) -> Column:
         return F.col(source) - frames.previous(source)
 
 
@@ -62,7 +64,7 @@ class CounterRate(Difference):
     A counter falls when it is reset, and the division damps what that does to rolling means.
     """
 
-    def column(self, frames: Frames, source: str, time: str, step: timedelta) -> Column:
+    def column(self, frames: Frames | PreviousValues, source: str, time: str, step: timedelta) -> Column:
         change = super().column(frames, source, time, step)
         minutes = minutes_between(frames.previous(time), time)
         return F.when(change < 0, F.try_divide(change, minutes)).otherwise(change)
@@ -160,6 +162,21 @@ def calculate(series: Sequences, calculations: Sequence[Calculation], step: time
     return series
 
 
+def calculate_slots(stretches: DataFrame, calculations: Sequence[Calculation], key: str, step: timedelta) -> DataFrame:
+    """Make a row for every slot of the stretches that `fill_window` gives, and apply checked specs to those rows.
+
+    Readings do not change within a stretch. A difference of them, or of the time, thus has one value in its first
+    slot and one in all the others. Both are worked out once per stretch, which saves a pass over all slots.
+    """
+    differences = [
+        spec for spec in calculations if type(spec) in _MOVING_DIFFERENCES.values() and spec.source in stretches.columns
+    ]
+    openings = {spec.target: _opening_name(spec) for spec in differences}
+    slots = slots_of(_per_stretch(stretches, differences, key, step), step, openings)
+    others = [spec for spec in calculations if spec.target not in openings]
+    return calculate(Sequences.of_bounded(slots, [key], ["timestamp"]), others, step).rows()
+
+
 def targets(calculations: Sequence[Calculation]) -> list[str]:
     """The names of the calculated columns."""
     return [_known(spec).target for spec in calculations]
@@ -192,8 +209,34 @@ def _passes(calculations: Sequence[Calculation]) -> list[list[Calculation]]:
 def _one_pass(rows: DataFrame, window: WindowSpec, specs: list[Calculation], time: str, step: timedelta) -> DataFrame:
     frames = Frames(window)
     results = {spec.target: spec.column(frames, _input_name(spec), time, step) for spec in specs}
-    defined = {name: F.when(~F.isnan(name), F.col(name)) for name in results}
-    return frames.evaluate(rows, results).withColumns(defined).drop(*map(_input_name, specs))
+    return frames.evaluate(rows, results).withColumns(_defined(results)).drop(*map(_input_name, specs))
+
+
+def _per_stretch(stretches: DataFrame, specs: list[Calculation], key: str, step: timedelta) -> DataFrame:
+    """Add the differences as they are in a stretch's later slots, and under their opening names as in its first."""
+    earlier = Window.partitionBy(key).orderBy("timestamp").rowsBetween(*BEFORE)
+    before = {"timestamp": last_value(HELD_UNTIL).over(earlier)}
+    within = {"timestamp": F.col("timestamp") - F.lit(step)}
+    sources = {spec: "timestamp" if spec.source == "timestamp" else _input_name(spec) for spec in specs}
+    readings = {name: _input(spec) for spec, name in sources.items() if name != "timestamp"}
+    before |= {name: last_value(name).over(earlier) for name in readings}
+    within |= {name: F.col(name) for name in readings}
+
+    at_opening = PreviousValues({name: F.col(f"_before_{name}") for name in before})
+    results = {}
+    for spec, source in sources.items():
+        results[_opening_name(spec)] = spec.column(at_opening, source, "timestamp", step)
+        results[spec.target] = spec.column(PreviousValues(within), source, "timestamp", step)
+    known = stretches.withColumns(readings).withColumns({f"_before_{name}": value for name, value in before.items()})
+    return known.withColumns(results).withColumns(_defined(results)).select(*stretches.columns, *results)
+
+
+def _defined(names: Iterable[str]) -> dict[str, Column]:
+    return {name: F.when(~F.isnan(name), F.col(name)) for name in names}
+
+
+def _opening_name(spec: Calculation) -> str:
+    return f"_opening_{spec.target}"
 
 
 def _input_name(spec: Calculation) -> str:

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add, mul
@@ -96,6 +96,16 @@ class Frames:
         return self._names[identity]
 
 
+@dataclass(frozen=True)
+class PreviousValues:
+    """Stands in for `Frames` where only the latest earlier values are asked for, and those are already known."""
+
+    values: Mapping[str, Column]
+
+    def previous(self, source: str) -> Column:
+        return self.values[source]
+
+
 @dataclass(frozen=True)
 class TrailingFrame:
     """The values of `source` in so many `rows`, of which the last lies `skip` before the current one."""

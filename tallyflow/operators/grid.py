@@ -1,6 +1,6 @@
 """From irregular readings to rows on a regular time grid."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,9 @@ from tallyflow.session import shuffle_partitions
 # Long stretches are generated in blocks of this many slots, so that no array grows with a gap.
 _BLOCK_SLOTS = 10_000
 
+# A stretch is a row that stands for every slot from its `timestamp` through this one.
+HELD_UNTIL = "_held_until"
+
 
 def in_slots(readings: DataFrame, time: str, value: str, step: timedelta) -> DataFrame:
     """Label readings with the start of their slot, as `timestamp`. Those without a time or a value go."""
@@ -62,10 +65,10 @@ def last_slot_before(next_time: ColumnOrName, otherwise: ColumnOrName, step: tim
 
 
 def fill_window(sparse: DataFrame, key: str, first_slot: Column, last_slot: Column, step: timedelta) -> DataFrame:
-    """Give each key a row for every slot of a window, carrying the values of all other columns forward.
+    """Cover every slot of a window with one stretch of each key, carrying the values of all other columns forward.
 
-    Each key needs a row, if only of nulls, at `first_slot`. Rows before that are context: they pass through
-    as they are, and only the last of them hands its values on to the window.
+    Each key needs a row, if only of nulls, at `first_slot`. Rows before that are context: they stand for
+    themselves alone, and only the last of them hands its values on to the window.
     """
     values = [name for name in sparse.columns if name not in (key, "timestamp")]
     in_order = Window.partitionBy(key).orderBy("timestamp")
@@ -78,5 +81,12 @@ def fill_window(sparse: DataFrame, key: str, first_slot: Column, last_slot: Colu
     filled = filled.withColumns({name: carried(name) for name in values})
     time = F.col("timestamp")
     stands_until = F.when(time < first_slot, time).otherwise(last_slot_before("_next", last_slot, step))
-    slots = repeat_per_slot(filled, time, stands_until, step, "_slot")
-    return slots.select(key, F.col("_slot").alias("timestamp"), *values)
+    return filled.select(key, "timestamp", *values, stands_until.alias(HELD_UNTIL))
+
+
+def slots_of(stretches: DataFrame, step: timedelta, openings: Mapping[str, str]) -> DataFrame:
+    """A row for every slot of the stretches. In their first, a column in `openings` takes the one named there."""
+    slots = repeat_per_slot(stretches, "timestamp", HELD_UNTIL, step, "_slot")
+    is_first = F.col("_slot") == F.col("timestamp")
+    chosen = {name: F.when(is_first, F.col(opening)).otherwise(F.col(name)) for name, opening in openings.items()}
+    return slots.withColumns({**chosen, "timestamp": F.col("_slot")}).drop("_slot", HELD_UNTIL, *openings.values())

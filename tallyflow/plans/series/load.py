@@ -54,7 +54,7 @@ def load_series(
 class SeriesLoader:
     """Loads of one target. All of them see the assets as they were, and were checked, on construction.
 
-    The target's span is looked up once, and from then on widened by what the writes are observed to add.
+    The target's span is looked up once, and from then on widened by the windows that are loaded.
     """
 
     def __init__(
@@ -83,8 +83,9 @@ class SeriesLoader:
         self._prepare_target()
         window = self.settings.window_after(None)
         rows = self._rows(window)
-        replace = partial(self.target.replace, before_switch=partial(forget_loads, self.audit))
-        self._span = Span.observed(as_stored(rows, self.settings.calculations), "timestamp", replace)
+        stored = as_stored(rows, self.settings.calculations)
+        self.target.replace(stored, before_switch=partial(forget_loads, self.audit))
+        self._span = self._span_of(window)
         self.finish_after(None)
         return rows
 
@@ -153,5 +154,9 @@ class SeriesLoader:
             stored = broadcast_if_fits(stored, count * row_bytes(len(SERIES_KEY)))
             rows = rows.join(stored, list(SERIES_KEY), "left_anti")
         if count != self.assets.count * window.slots:
-            written = Span.observed(rows, "timestamp", self.target.append)
-            self._span = None if self._span is None else self._span | written
+            self.target.append(rows)
+            self._span = None if self._span is None else self._span | self._span_of(window)
+
+    def _span_of(self, window: LoadWindow) -> Span:
+        """Once a window is loaded, every asset has a row in each of its slots."""
+        return Span(window.first_slot, window.last_slot) if window.slots and self.assets.count else Span()

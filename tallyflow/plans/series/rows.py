@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyflow.functions.times import MICROSECOND, time_literal
-from tallyflow.operators.calculations import calculate, rows_of_context, targets
+from tallyflow.operators.calculations import calculate_slots, rows_of_context, targets
 from tallyflow.operators.grid import fill_window, merge_cells
 from tallyflow.operators.joins import broadcast_if_fits, measure, row_bytes
 from tallyflow.operators.keys import require_key
-from tallyflow.operators.sequences import Sequences
+from tallyflow.operators.sizing import tasks_for
 from tallyflow.plans.assets.points import DESCRIPTIONS, METER, PointMap
 from tallyflow.plans.readings.buckets import SERIES_KEY, metric_cells
 from tallyflow.plans.series.settings import LoadSettings, LoadWindow
@@ -22,7 +22,8 @@ from tallyflow.plans.series.target import without_nan
 from tallyflow.workspace import checkpoint
 
 # The grid is far larger than the shuffled readings, so tasks are sized by the rows that they will produce.
-_GRID_ROWS_PER_TASK = 2_000_000
+# They take so many times the usual number, as the rows compress well and would otherwise make small files.
+_GRID_TASK_FACTOR = 4
 
 
 @dataclass(frozen=True)
@@ -77,12 +78,11 @@ def window_rows(
     if context is not None:
         cells = cells.unionByName(context)
 
-    cores = history.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(assets.count * window.slots / _GRID_ROWS_PER_TASK), cores)
+    tasks = tasks_for(history.sparkSession, math.ceil(assets.count * window.slots / _GRID_TASK_FACTOR))
     sparse = merge_cells(cells.repartition(tasks, METER), SERIES_KEY)
-    grid = fill_window(sparse, METER, first_slot, last_slot, settings.step)
-    series = Sequences.of_bounded(grid, [METER], ["timestamp"])
-    rows = calculate(series, settings.calculations, settings.step).rows().where(F.col("timestamp") >= first_slot)
+    stretches = fill_window(sparse, METER, first_slot, last_slot, settings.step)
+    grid = calculate_slots(stretches, settings.calculations, METER, settings.step)
+    rows = grid.where(F.col("timestamp") >= first_slot)
     columns = [*assets.rows.columns, "timestamp", *targets(settings.calculations)]
     return (checkpoint(rows) if keep else rows).join(assets.descriptions(), METER).select(*columns)
 

@@ -1,3 +1,4 @@
+import math
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
@@ -91,6 +92,16 @@ def test_stored_decimals_follow_one_rule_at_every_size(spark):
     assert evaluate(spark, to_stored_decimal("x"), [*values, 1e36], "DOUBLE") == [*expected, None]
 
 
+def test_stored_decimals_follow_the_rule_on_both_sides_of_its_turning_point(spark):
+    wholes = [0, *(7**power for power in range(16))]
+    marks = [float(f"{whole}.{cents:02d}{rest}") for whole in wholes for cents in (0, 67) for rest in ("5", "4999995")]
+    distances = (-5000, -30, -2, -1, 0, 1, 2, 30, 5000)
+    values = [sign * (mark + away * math.ulp(mark)) for sign in (1, -1) for mark in marks for away in distances]
+    with localcontext(prec=60, rounding=ROUND_HALF_UP):
+        expected = [Decimal(repr(value)).quantize(Decimal("1e-8")).quantize(Decimal("0.01")) for value in values]
+    assert evaluate(spark, to_stored_decimal("x"), values, "DOUBLE") == expected
+
+
 def test_records_split_at_every_comma(spark):
     lines = ['a,"b,c",', "", "é, x\n"]
     assert evaluate(spark, records.split_fields("x"), lines, "STRING") == [line.split(",") for line in lines]

@@ -60,6 +60,14 @@ def test_a_load_reads_only_its_window_and_never_shuffles_the_grid(load_plan):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", load_plan)
 
 
+def test_a_load_passes_over_the_grid_only_for_its_rolling_frames(spark, explain):
+    assets = frame(spark, [(1, 2, 3)], "container_id BIGINT, differential_pressure BIGINT, flow_today BIGINT")
+    history = frame(spark, [(3, at("01:00"), 5)], "point_id BIGINT, capture_date TIMESTAMP_NTZ, value DOUBLE")
+    settings = LoadSettings(origin=at("00:00"))
+    operators = steps(explain(window_rows(CheckedAssets.of(assets), history, settings, settings.window_after(None))))
+    assert operators[operators.index("Generate") :].count("Window") == 2
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_load_broadcasts_nothing_that_is_too_large(load_plan):
     assert "Broadcast" not in load_plan
