@@ -188,7 +188,9 @@ def _unseen_sums(known: DataFrame, ballots: DataFrame, hot_pages: HotKeys, place
         return leading_sums(known)
     ordinary, crawled = (known.join(broadcast_if_fits(crawlers, size), "user_id", how) for how in ("anti", "semi"))
     votes = cast_for(crawled).select("user_id", F.inline(F.arrays_zip(*_BALLOT_ARRAYS)))
-    votes = votes.selectExpr("user_id", f"bigint(high) * {_LOW_RANGE} + low AS other", "vote")
+    # Hot pages are known by their hash, which depends on the type of their number.
+    other = F.expr(f"bigint(high) * {_LOW_RANGE} + low").cast(known.schema["page"].dataType)
+    votes = votes.select("user_id", other.alias("other"), "vote")
     together = votes.union(crawled.selectExpr("user_id", "page", "NULL")).groupBy("user_id", "other")
     sums = together.agg(F.sum("vote").alias("vote"), F.bool_or(F.isnull("vote")).alias("is_known"))
     return leading_sums(ordinary).union(sums.where("NOT is_known").drop("is_known"))
